@@ -1,0 +1,61 @@
+"""Arithmetic that gives null instead of an error or an infinity, whatever the session's ANSI mode."""
+
+import operator
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+ColumnOrName = Column | str
+
+
+def as_column(column: ColumnOrName) -> Column:
+    """The column itself, or the column of that name."""
+    return F.col(column) if isinstance(column, str) else column
+
+
+def finite(value: Column) -> Column:
+    """The value, or null if it is NaN or infinite."""
+    # Infinity times zero is NaN. Unlike a ``when``, this form lets Spark evaluate ``value`` only once.
+    return F.nanvl(value * 0.0 + value, F.lit(None))
+
+
+def change(new: ColumnOrName, old: ColumnOrName) -> Column:
+    """``new / old - 1``; null if ``old`` is 0."""
+    return F.try_divide(new, old) - 1
+
+
+def share(part: ColumnOrName, whole: ColumnOrName) -> Column:
+    """``part / whole``, with 0 where there is nothing to divide by."""
+    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+
+
+def is_true(condition: Column) -> Column:
+    """The condition with null read as false, so that it can be negated and counted."""
+    return F.coalesce(condition, F.lit(False))
+
+
+def any_of(conditions: Iterable[ColumnOrName]) -> Column:
+    """The conditions joined by OR."""
+    return reduce(operator.or_, map(as_column, conditions))
+
+
+def all_of(conditions: Iterable[ColumnOrName]) -> Column:
+    """The conditions joined by AND."""
+    return reduce(operator.and_, map(as_column, conditions))
+
+
+def sum_of(terms: Iterable[ColumnOrName]) -> Column:
+    """The terms added up within a row."""
+    return reduce(operator.add, map(as_column, terms))
+
+
+def total(count: ColumnOrName) -> Column:
+    """Aggregate: the sum of a count, 0 rather than null over no rows."""
+    return F.coalesce(F.sum(count), F.lit(0))
+
+
+def fraction(condition: Column) -> Column:
+    """Aggregate: the fraction of rows that meet the condition, null over no rows."""
+    return F.avg(condition.cast("double"))

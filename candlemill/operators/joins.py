@@ -1,0 +1,77 @@
+"""Lookups that stay balanced when one key holds a large share of the rows."""
+
+import math
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from candlemill.sources.literals import small_table
+
+PROBE_FRACTION = 0.01
+ROWS_PER_SALT = 20_000
+MAX_SALTS = 4096
+MAX_HOT_KEYS = 1000
+
+
+def lookup(
+    rows: DataFrame,
+    *tables: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    spread_by: Sequence[str] = (),
+    probe: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows`` to each of ``tables`` on the same key, ``left`` or ``inner``.
+
+    Tables within the session's broadcast limit need no shuffle, so skew cannot hurt. Otherwise the hot keys of
+    ``rows`` are split over several tasks and their table rows copied to each. The result is that of plain joins.
+
+    ``spread_by`` names columns that tell rows of one key apart, for a finer split. ``probe`` is a cheaper frame
+    with the same keys as ``rows``, to find the hot ones in.
+    """
+    keys = list(on)
+    salts = {} if all(map(fits_broadcast, tables)) else hot_keys(rows if probe is None else probe, keys)
+    if not salts:
+        return reduce(lambda joined, table: joined.join(table, keys, how), tables, rows)
+
+    hot = F.broadcast(small_table(rows.sparkSession, salts.items(), "_key_hash bigint, _salts int"))
+
+    def with_salt_count(frame: DataFrame) -> DataFrame:
+        hashed = frame.withColumn("_key_hash", F.xxhash64(*keys))
+        return hashed.join(hot, "_key_hash", "left").drop("_key_hash").fillna({"_salts": 1})
+
+    # No random numbers: a task that is rerun must send each row where it went the first time.
+    own_salt = F.pmod(F.hash(F.spark_partition_id(), *spread_by), F.col("_salts"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    joined = with_salt_count(rows).withColumn("_salt", own_salt).drop("_salts")
+    for table in tables:
+        copies = with_salt_count(table).withColumn("_salt", every_salt).drop("_salts")
+        joined = joined.join(copies, [*keys, "_salt"], how)
+    return joined.drop("_salt")
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """Hashes of the most frequent keys, each with the number of tasks to split it over.
+
+    The counts come from a sample. They only steer the partitioning: a key that is left out still joins, and
+    holds either few rows or under a thousandth of all.
+    """
+    sampled_per_salt = ROWS_PER_SALT * PROBE_FRACTION
+    frequent = (
+        rows.select(F.xxhash64(*keys).alias("key_hash"))
+        .sample(PROBE_FRACTION, seed=0)
+        .groupBy("key_hash")
+        .agg(F.count("*").alias("sampled"))
+        .where(F.col("sampled") > sampled_per_salt)
+        .orderBy(F.desc("sampled"))
+        .take(MAX_HOT_KEYS)
+    )
+    return {key.key_hash: min(MAX_SALTS, math.ceil(key.sampled / sampled_per_salt)) for key in frequent}
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's size estimate of ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
