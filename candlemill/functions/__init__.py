@@ -1 +1 @@
-"""Column expressions: reading cells, arithmetic, bar rules and trading signals."""
+"""Column expressions: reading cells, CSV and JSON, bar rules and trading signals."""

@@ -1,94 +1,100 @@
-"""Reading text cells as symbols, numbers and times. What cannot be read becomes null, never an error."""
+"""Reading columns of text as symbols, numbers and times. What cannot be read becomes null, never an error."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from candlemill.functions.arithmetic import ColumnOrName, as_column, finite
+from candlemill.functions.formulas import sql_name, sql_texts
 
 WHITESPACE = " \t\r\n"
 
 # Texts that exports write in place of a value. Case matters.
 MISSING_MARKERS = ("", "NULL", "NaN", "nan", "None")
 
-# Spark's casts also take ``18d``, ``inf`` or a bare year, so the shape is checked first.
+# Spark's casts also take ``18d``, ``0x1p3``, ``inf`` or a bare year, so the shape is checked first.
 _PAD = r"[ \t\r\n]*+"
 _NUMBER = rf"\A{_PAD}[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+{_PAD}\z"
+_INTEGER = rf"\A{_PAD}[+-]?+\d++{_PAD}\z"
 _TIME = rf"\A{_PAD}(?!0000)\d{{4}}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?+{_PAD}\z"
 
 
-def trimmed(cell: ColumnOrName) -> Column:
+def trimmed(column: str) -> Column:
     """The cell without spaces, tabs and line ends around it."""
-    return F.btrim(cell, F.lit(WHITESPACE))
+    return F.expr(_trimmed(column))
 
 
-def null_if_in(cell: Column, texts: tuple[str, ...]) -> Column:
-    """The cell, or null if it is one of ``texts``."""
-    return F.when(~cell.isin(*texts), cell)
+def trimmed_unless(column: str, *placeholders: str) -> Column:
+    """The trimmed cell, or null if that is empty or one of ``placeholders``."""
+    return F.expr(f"if({_trimmed(column)} IN ({sql_texts('', *placeholders)}), NULL, {_trimmed(column)})")
 
 
-def non_blank(cell: ColumnOrName) -> Column:
-    """The trimmed cell, or null if nothing is left."""
-    return F.nullif(trimmed(cell), F.lit(""))
+def is_missing(*columns: str) -> Column:
+    """True if any of the cells is null or exactly a missing marker; never null."""
+    return F.expr(" OR ".join(map(_is_missing, columns)))
 
 
-def is_missing(cell: ColumnOrName) -> Column:
-    """True if the cell is null or exactly one of the missing markers; never null."""
-    cell = as_column(cell)
-    return cell.isNull() | cell.isin(*MISSING_MARKERS)
+def comparable(column: str) -> Column:
+    """The cell as stored, except that all missing cells become the empty text and so equal each other."""
+    return F.expr(f"if({_is_missing(column)}, '', {sql_name(column)})")
 
 
-def tidy_symbol(cell: ColumnOrName = "symbol") -> Column:
+def tidy_symbol(column: str = "symbol") -> Column:
     """The symbol trimmed and in upper case."""
-    return F.upper(trimmed(cell))
+    return F.expr(f"upper({_trimmed(column)})")
 
 
-def read_symbol(cell: ColumnOrName = "symbol") -> Column:
+def read_symbol(column: str = "symbol") -> Column:
     """The tidy symbol, or null if the cell is missing."""
-    return F.when(~is_missing(cell), tidy_symbol(cell))
+    return F.expr(f"if({_is_missing(column)}, NULL, upper({_trimmed(column)}))")
 
 
-def read_number(cell: ColumnOrName) -> Column:
+def read_number(column: str) -> Column:
     """The cell as a double if it is a finite decimal with optional sign and exponent."""
-    cell = as_column(cell)
-    return finite(F.when(cell.rlike(_NUMBER), cell.try_cast("double")))
+    return F.expr(f"nullif(nullif({_decimal(column)}, double('inf')), double('-inf'))")
 
 
-def read_integer(cell: ColumnOrName) -> Column:
+def read_integer(column: str) -> Column:
     """The cell as a bigint: a whole number such as ``3`` or ``3.0``, 1 for true or yes, 0 for false or no."""
-    word = F.lower(trimmed(cell))
-    number = read_number(cell)
-    return (
-        F.when(word.isin("true", "yes"), F.lit(1))
-        .when(word.isin("false", "no"), F.lit(0))
-        .when(word.rlike(r"\A[+-]?\d++\z"), word.try_cast("bigint"))
-        .when(number % 1 == 0, number.try_cast("bigint"))
+    word = f"lower({_trimmed(column)})"
+    return F.expr(
+        f"""CASE WHEN {sql_name(column)} RLIKE r'{_INTEGER}' THEN try_cast({sql_name(column)} AS bigint)
+            WHEN {word} IN ('true', 'yes') THEN 1
+            WHEN {word} IN ('false', 'no') THEN 0
+            WHEN {_decimal(column)} % 1 = 0 THEN try_cast({_decimal(column)} AS bigint) END"""
     )
 
 
-def read_time(cell: ColumnOrName) -> Column:
+def read_time(column: str) -> Column:
     """The cell as a zone-less timestamp if it is a real ``yyyy-MM-dd`` with an optional ``HH:mm:ss``."""
-    cell = as_column(cell)
-    return F.when(cell.rlike(_TIME), cell.try_cast("timestamp_ntz"))
+    cell = sql_name(column)
+    return F.expr(f"CASE WHEN {cell} RLIKE r'{_TIME}' THEN try_cast({cell} AS timestamp_ntz) END")
 
 
-def read_date(cell: ColumnOrName) -> Column:
-    """The day of a readable time."""
-    return read_time(cell).cast("date")
-
-
-def read_as(cell: ColumnOrName, data_type: str) -> Column:
+def read_as(column: str, data_type: str) -> Column:
     """The cell read as the given Spark SQL type."""
     match data_type:
         case "string":
-            return as_column(cell)
+            return F.col(column)
         case "double":
-            return read_number(cell)
+            return read_number(column)
         case "bigint" | "int":
-            return read_integer(cell).try_cast(data_type)
+            return read_integer(column).try_cast(data_type)
         case "boolean":
-            return read_integer(cell) != 0
-        case "timestamp_ntz":
-            return read_time(cell)
-        case "date":
-            return read_date(cell)
+            return read_integer(column) != 0
+        case "timestamp_ntz" | "date":
+            return read_time(column).cast(data_type)
     raise ValueError(f"cannot read text cells as {data_type}")
+
+
+def _trimmed(column: str) -> str:
+    return f"btrim({sql_name(column)}, '{WHITESPACE}')"
+
+
+def _is_missing(column: str) -> str:
+    return f"coalesce({sql_name(column)} IN ({sql_texts(*MISSING_MARKERS)}), true)"
+
+
+def _decimal(column: str) -> str:
+    cell = sql_name(column)
+    # The cast is only too lenient about how a cell starts and ends, so most cells can skip the costly pattern.
+    is_plain = f"{cell} >= '1' AND contains('0123456789', substring({cell}, -1))"
+    return f"CASE WHEN ({is_plain}) OR {cell} RLIKE r'{_NUMBER}' THEN try_cast({cell} AS double) END"

@@ -1,14 +1,14 @@
 """CSV held in string columns.
 
 Spark's CSV reader and ``from_csv`` take one schema and fill it by position. Crawled and uploaded files each
-bring their own header, so here a line becomes an array of cells that is addressed by the names of its header.
+bring their own header, so here a line becomes an array of ``cells`` that is addressed by its header's ``names``.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from candlemill.functions.arithmetic import ColumnOrName, as_column
-from candlemill.functions.cells import trimmed
+from candlemill.functions.cells import WHITESPACE
+from candlemill.functions.formulas import ColumnOrName, sql_texts
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -32,63 +32,60 @@ def first_line(content: ColumnOrName) -> Column:
 
 def split_cells(line: ColumnOrName) -> Column:
     """The cells of a line, unquoted. A quote is doubled inside a quoted cell; a backslash is plain text."""
-    line = as_column(line)
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL), 1)
-    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
-
-
-def _unquote(cell: Column) -> Column:
-    inner = F.regexp_replace(cell, rf'\A"({_QUOTED_TEXT})"?', "$1")
-    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+    return F.when(F.contains(line, F.lit('"')), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
 
 
 def header_names(header: ColumnOrName) -> Column:
     """The trimmed names of a header line, without a byte-order mark."""
-    return F.transform(split_cells(F.ltrim(header, F.lit(BYTE_ORDER_MARK))), trimmed)
+    cells = split_cells(F.ltrim(header, F.lit(BYTE_ORDER_MARK)))
+    return F.transform(cells, lambda name: F.btrim(name, F.lit(WHITESPACE)))
 
 
 def lower_names(names: ColumnOrName) -> Column:
-    """The names in lower case."""
-    return F.transform(names, lambda name: F.lower(name))
+    """The names in lower case, with known misspellings put right."""
+    return F.transform(names, lambda name: _corrected(F.lower(name)))
 
 
-def corrected_name(name: Column) -> Column:
-    """A lower-case name with known misspellings put right."""
-    result = name
-    for wrong, right in NAME_CORRECTIONS.items():
-        result = F.when(name == wrong, right).otherwise(result)
-    return result
+def identifier_names(names: ColumnOrName) -> Column:
+    """Header names as snake-case column names: ``Accuracy %`` is ``accuracy_pct`` and ``5d`` is ``col_5d``.
 
+    The second and later uses of one name get ``_2``, ``_3`` and so on.
+    """
+    words = F.transform(names, _snake_case)
+    cleaned = F.transform(words, lambda word: F.when(word == "", "column").otherwise(_corrected(word)))
+    # The one-element list binds the cleaned names, which the numbering would otherwise clean again per column.
+    return F.transform(F.array(cleaned), _number_repeats)[0]
 
-def clean_names(names: ColumnOrName) -> Column:
-    """Header names as snake-case identifiers: ``Accuracy %`` is ``accuracy_pct``, ``5d`` is ``col_5d``."""
 
-    def snake_case(name: Column) -> Column:
-        words = F.regexp_replace(F.replace(F.lower(name), F.lit("%"), F.lit("pct")), "[^a-z0-9]+", "_")
-        return F.regexp_replace(F.btrim(words, F.lit("_")), r"\A(?=\d)", "col_")
+def has_name(*spellings: str) -> Column:
+    """Whether the header has any of ``spellings``."""
+    return F.expr(f"arrays_overlap(names, array({sql_texts(*spellings)}))")
 
-    return F.transform(
-        F.transform(names, snake_case),
-        lambda name: F.when(name == "", "column").otherwise(corrected_name(name)),
-    )
 
+def cell_named(*spellings: str) -> Column:
+    """The cell under the first of ``spellings`` that the header has; null if it is empty or absent."""
+    places = ", ".join(f"nullifzero(array_position(names, {sql_texts(name)}))" for name in spellings)
+    return F.expr(f"nullif(try_element_at(cells, int(coalesce({places}))), '')")
 
-def number_repeats(names: ColumnOrName) -> Column:
-    """The names with ``_2``, ``_3`` and so on after the second and later uses of one name."""
 
-    def numbered(name: Column, index: Column) -> Column:
-        uses = F.size(F.filter(F.slice(names, 1, index + 1), lambda earlier: earlier == name))
-        return F.when(uses > 1, F.concat_ws("_", name, uses.cast("string"))).otherwise(name)
+def _unquote(cell: Column) -> Column:
+    inner = F.regexp_replace(cell, rf'\A"({_QUOTED_TEXT})"?', "$1")
+    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
-    return F.transform(names, numbered)
 
+def _corrected(name: Column) -> Column:
+    return F.coalesce(*(F.when(name == wrong, right) for wrong, right in NAME_CORRECTIONS.items()), name)
 
-def position_of(names: ColumnOrName, *spellings: str) -> Column:
-    """The place, from 1, of the first of ``spellings`` that the header has; null if it has none."""
-    places = [F.nullif(F.array_position(names, spelling), F.lit(0)) for spelling in spellings]
-    return F.coalesce(*places).cast("int")
 
+def _snake_case(name: Column) -> Column:
+    words = F.regexp_replace(F.replace(F.lower(name), F.lit("%"), F.lit("pct")), "[^a-z0-9]+", "_")
+    return F.regexp_replace(F.btrim(words, F.lit("_")), r"\A(?=\d)", "col_")
 
-def cell_named(*spellings: str, names: ColumnOrName = "names", cells: ColumnOrName = "cells") -> Column:
-    """The cell under a header name; null if the cell is empty or the line or header lacks it."""
-    return F.nullif(F.try_element_at(cells, position_of(names, *spellings)), F.lit(""))
+
+def _number_repeats(names: Column) -> Column:
+    def numbered(name: Column, index: Column) -> Column:
+        uses = F.size(F.filter(F.slice(names, 1, index + 1), lambda earlier: earlier == name))
+        return F.when(uses > 1, F.concat_ws("_", name, uses.cast("string"))).otherwise(name)
+
+    return F.transform(names, numbered)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from candlemill.functions.arithmetic import ColumnOrName, as_column
+from candlemill.functions.formulas import ColumnOrName
 
 
 def enclosed_json(text: ColumnOrName) -> Column:
@@ -12,7 +12,7 @@ def enclosed_json(text: ColumnOrName) -> Column:
     Spark's parsers stop after the first value and so accept ``{"a": 1} junk``. Inside a list, anything that
     trails the value is a syntax error.
     """
-    return F.try_parse_json(F.concat(F.lit("["), as_column(text), F.lit(',"end of text"]')))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end of text"]')))
 
 
 def enclosed_value(enclosed: ColumnOrName, data_type: str) -> Column:
@@ -29,8 +29,13 @@ def json_string(text: Column) -> Column:
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
 
+def member_names(names: ColumnOrName) -> Column:
+    """Header names in lower case, quoted for ``json_object``."""
+    return F.transform(names, lambda name: json_string(F.lower(name)))
+
+
 def json_object(quoted_names: ColumnOrName, cells: ColumnOrName) -> Column:
-    """A compact JSON object of cells under names already passed through ``json_string``.
+    """A compact JSON object of cells under their ``member_names``.
 
     Members keep their order, a repeated name stays repeated, and empty or absent cells are ``null``.
     """

@@ -1,10 +1,9 @@
-"""Turning returns and class probabilities into trading signals and risk labels."""
+"""Turning prices, returns and class probabilities into trading signals and risk labels."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from candlemill.functions.arithmetic import ColumnOrName, as_column
-from candlemill.schemas import PROBABILITY_COLUMNS
+from candlemill.functions.formulas import sql_double, sql_texts
 
 # The signal classes. A class's place is its numeric label, and the earlier class wins a tie.
 SIGNALS = ("SELL", "HOLD", "BUY")
@@ -16,16 +15,32 @@ RISK_CONFIDENCE = 0.6
 OUTPERFORM_CONFIDENCE = 0.5
 
 
-def return_signal(value: ColumnOrName, sell: float = -SIGNAL_RETURN, buy: float = SIGNAL_RETURN) -> Column:
+def return_to(price: str) -> Column:
+    """The return from today's close to a later or forecast ``price``; null if the close is 0."""
+    return F.expr(f"try_divide({price}, close) - 1")
+
+
+def same_direction() -> Column:
+    """True if forecast and outcome are both strictly above today's close, or both are not."""
+    return F.expr("(predicted_close > close) = (target_close > close)")
+
+
+def return_signal(realised: str, sell: float = -SIGNAL_RETURN, buy: float = SIGNAL_RETURN) -> Column:
     """The class that a realised return belongs to; null without a return."""
-    value = as_column(value)
-    return F.when(value <= sell, "SELL").when(value >= buy, "BUY").when(value.isNotNull(), "HOLD")
+    return F.expr(
+        f"""CASE WHEN {realised} <= {sql_double(sell)} THEN 'SELL'
+            WHEN {realised} >= {sql_double(buy)} THEN 'BUY'
+            WHEN {realised} IS NOT NULL THEN 'HOLD' END"""
+    )
 
 
 def likeliest_signal() -> Column:
     """The class with the highest of the row's three probabilities."""
-    sell, hold, buy = map(F.col, PROBABILITY_COLUMNS)
-    return F.when((sell >= hold) & (sell >= buy), "SELL").when(hold >= buy, "HOLD").otherwise("BUY")
+    return F.expr(
+        """CASE WHEN sell_probability >= greatest(hold_probability, buy_probability) THEN 'SELL'
+            WHEN hold_probability >= buy_probability THEN 'HOLD'
+            ELSE 'BUY' END"""
+    )
 
 
 def gated_signal(min_probability: float = SIGNAL_CONFIDENCE, min_margin: float = 0.0) -> Column:
@@ -34,57 +49,40 @@ def gated_signal(min_probability: float = SIGNAL_CONFIDENCE, min_margin: float =
     A side fires if its probability reaches ``min_probability``, is at least that of HOLD and leads the other
     side by ``min_margin``. SELL wins if both fire.
     """
-    sell, hold, buy = map(F.col, PROBABILITY_COLUMNS)
-
-    def fires(side: Column, other: Column) -> Column:
-        return (side >= min_probability) & (side >= hold) & (side - other >= min_margin)
-
-    return F.when(fires(sell, buy), "SELL").when(fires(buy, sell), "BUY").otherwise("HOLD")
-
-
-def buy_sell_margin() -> Column:
-    """How far the probability of BUY leads that of SELL."""
-    return F.col("buy_probability") - F.col("sell_probability")
+    bar, margin = f"greatest({sql_double(min_probability)}, hold_probability)", sql_double(min_margin)
+    return F.expr(
+        f"""CASE WHEN sell_probability >= {bar} AND sell_probability - buy_probability >= {margin} THEN 'SELL'
+            WHEN buy_probability >= {bar} AND buy_probability - sell_probability >= {margin} THEN 'BUY'
+            ELSE 'HOLD' END"""
+    )
 
 
-def signal_label(signal: ColumnOrName) -> Column:
+def signal_label(signal: str) -> Column:
     """0, 1 or 2 for SELL, HOLD or BUY."""
-    return (F.array_position(F.lit(list(SIGNALS)), as_column(signal)) - 1).cast("int")
-
-
-def five_band_signal(predicted_return: ColumnOrName) -> Column:
-    """A return forecast in five bands cut at 1% and 3% either way; a cut belongs to the stronger band."""
-    value = as_column(predicted_return)
-    return (
-        F.when(value >= 0.03, "STRONG_BUY")
-        .when(value >= 0.01, "BUY")
-        .when(value > -0.01, "HOLD")
-        .when(value > -0.03, "SELL")
-        .when(value.isNotNull(), "STRONG_SELL")
-    )
+    return F.expr(f"int(array_position(array({sql_texts(*SIGNALS)}), {signal}) - 1)")
 
 
-def four_band_signal(predicted_return: ColumnOrName) -> Column:
-    """A return forecast in four bands, without HOLD, for readers who want a side every time."""
-    value = as_column(predicted_return)
-    return (
-        F.when(value > 0.03, "STRONG_BUY")
-        .when(value > 0, "BUY")
-        .when(value > -0.03, "SELL")
-        .when(value.isNotNull(), "STRONG_SELL")
+def five_band_signal() -> Column:
+    """``predicted_return`` in five bands cut at 1% and 3% either way; a cut belongs to the stronger band."""
+    return F.expr(
+        """CASE WHEN predicted_return >= 0.03 THEN 'STRONG_BUY'
+            WHEN predicted_return >= 0.01 THEN 'BUY'
+            WHEN predicted_return > -0.01 THEN 'HOLD'
+            WHEN predicted_return > -0.03 THEN 'SELL'
+            WHEN predicted_return IS NOT NULL THEN 'STRONG_SELL' END"""
     )
 
 
-def risk_name(is_high: Column) -> Column:
-    """HIGH_RISK or LOW_RISK for a condition; null if it is null."""
-    return F.when(is_high, "HIGH_RISK").when(~is_high, "LOW_RISK")
-
-
-def risk_label(probability: ColumnOrName = "risk_probability", threshold: float = RISK_CONFIDENCE) -> Column:
-    """HIGH_RISK from ``threshold`` on, else LOW_RISK."""
-    return risk_name(as_column(probability) >= threshold)
+def four_band_signal() -> Column:
+    """``predicted_return`` in four bands, without HOLD, for readers who want a side every time."""
+    return F.expr(
+        """CASE WHEN predicted_return > 0.03 THEN 'STRONG_BUY'
+            WHEN predicted_return > 0 THEN 'BUY'
+            WHEN predicted_return > -0.03 THEN 'SELL'
+            WHEN predicted_return IS NOT NULL THEN 'STRONG_SELL' END"""
+    )
 
 
-def same_direction(predicted: str = "predicted_close", actual: str = "target_close") -> Column:
-    """True if forecast and outcome are both strictly above today's close, or both are not."""
-    return (F.col(predicted) > F.col("close")) == (F.col(actual) > F.col("close"))
+def risk_label(chance: str = "risk_probability", threshold: float = RISK_CONFIDENCE) -> Column:
+    """HIGH_RISK from ``threshold`` on, else LOW_RISK; null without a ``chance``."""
+    return F.expr(f"CASE {chance} >= {sql_double(threshold)} WHEN true THEN 'HIGH_RISK' WHEN false THEN 'LOW_RISK' END")

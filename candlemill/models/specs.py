@@ -5,13 +5,14 @@ needs those passes for every tree; on noisy market targets the two score alike.
 """
 
 from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
-from candlemill.operators.labels import HORIZON
-from candlemill.operators.sequences import POOLED_INPUTS
+from candlemill.operators.labels import HORIZON, MAX_TARGET_RETURN
+from candlemill.operators.sequences import POOLED_INPUTS, TEST_START, VALIDATION_START
 from candlemill.schemas import INDICATOR_COLUMNS, PROBABILITY_COLUMNS, VALUE_COLUMNS
 
 SEED = 42
@@ -27,6 +28,7 @@ class Forest:
     min_leaf_rows: int = 50
 
     def estimator(self, classify: bool) -> Estimator:
+        """The MLlib estimator with these settings."""
         return (RandomForestClassifier if classify else RandomForestRegressor)(
             numTrees=self.trees,
             maxDepth=self.depth,
@@ -48,6 +50,7 @@ class Boosting:
     sampling: float = 0.8
 
     def estimator(self, classify: bool) -> Estimator:
+        """The MLlib estimator with these settings."""
         return (GBTClassifier if classify else GBTRegressor)(
             maxIter=self.trees,
             maxDepth=self.depth,
@@ -62,13 +65,22 @@ class Boosting:
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """A regression or two-class model has one output column; a model of more classes has one per class."""
+    """One model's task.
+
+    A regression or two-class model has one output column; a model of more classes has one per class. ``splits``
+    says where the validation period, if any, and the test period start, as dates or as fractions of the dates. Rows
+    whose return exceeds ``max_abs_return`` are left out. With ``log_scale`` the trees are fitted on the inverse
+    hyperbolic sine of the target, a logarithm that also takes zero and negative values.
+    """
 
     name: str
     inputs: tuple[str, ...]
     target: str
     outputs: tuple[str, ...]
     classes: int | None = None
+    splits: tuple[float | date, ...] = (0.7, 0.85)
+    max_abs_return: float | None = MAX_TARGET_RETURN
+    log_scale: bool = False
     ensemble: Forest | Boosting = Forest()
     boosting: Boosting = Boosting(trees=300, depth=4, learning_rate=0.05)
     horizon: int = HORIZON
@@ -78,12 +90,14 @@ class ModelSpec:
         return replace(self, ensemble=replace(self.boosting, **changes))
 
 
-# Prices span a wide range, so this model needs finer bins and deeper trees than the others.
+# Prices span a wide range. This model needs finer bins and deeper trees than the others, and the log scale so that
+# the leaves are not all spent on expensive stocks.
 PRICE_MODEL = ModelSpec(
     "price",
     inputs=("encode_sector", *VALUE_COLUMNS, *INDICATOR_COLUMNS),
     target="target_close",
     outputs=("predicted_close",),
+    log_scale=True,
     ensemble=Forest(trees=12, depth=7, bins=192, min_leaf_rows=5),
     boosting=Boosting(trees=1000, depth=4, learning_rate=0.02),
 )
@@ -92,6 +106,8 @@ RETURN_MODEL = ModelSpec(
     inputs=PRICE_MODEL.inputs,
     target="target_return",
     outputs=("predicted_return",),
+    splits=(date(2024, 1, 1),),
+    max_abs_return=None,
     boosting=Boosting(trees=500, depth=5, learning_rate=0.03),
 )
 SIGNAL_MODEL = ModelSpec(
@@ -109,9 +125,11 @@ OUTPERFORMANCE_MODEL = ModelSpec(
     target="label",
     outputs=("outperform_probability",),
     classes=2,
+    splits=(0.8,),
+    max_abs_return=None,
 )
-RISK_MODEL = ModelSpec(
-    "risk", inputs=OUTPERFORMANCE_MODEL.inputs, target="risk_drop_label", outputs=("risk_probability",), classes=2
-)
-SEQUENCE_SIGNAL_MODEL = replace(SIGNAL_MODEL, name="sequence_signal", inputs=POOLED_INPUTS)
-SEQUENCE_RETURN_MODEL = replace(RETURN_MODEL, name="sequence_return", inputs=POOLED_INPUTS)
+RISK_MODEL = replace(OUTPERFORMANCE_MODEL, name="risk", target="risk_drop_label", outputs=("risk_probability",))
+
+_ON_WINDOWS = {"inputs": POOLED_INPUTS, "splits": (VALIDATION_START, TEST_START)}
+SEQUENCE_SIGNAL_MODEL = replace(SIGNAL_MODEL, name="sequence_signal", **_ON_WINDOWS)
+SEQUENCE_RETURN_MODEL = replace(RETURN_MODEL, name="sequence_return", **_ON_WINDOWS)

@@ -3,15 +3,16 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.functions.arithmetic import sum_of
+from candlemill.models.examples import FEATURES, input_vector
 from candlemill.models.specs import Boosting, ModelSpec
 from candlemill.operators.splits import Fold
 from candlemill.schemas import SESSION_KEY, require_columns
@@ -20,12 +21,16 @@ from candlemill.sources.literals import small_table
 from candlemill.sources.scratch import enable_checkpoints
 from candlemill.sources.warehouse import Warehouse
 
-ROWS_PER_TRAINING_PARTITION = 500_000
-MIN_TRAINING_PARTITIONS = 8
+# Every partition sends its own split statistics for every level of the trees, so small tables get few of them.
+MIN_PARTITION_ROWS = 25_000
+MAX_PARTITION_ROWS = 1_000_000
+USUAL_PARTITIONS = 8
 
 _MODEL_CLASSES = {
-    kind.__name__: kind
-    for kind in (RandomForestRegressionModel, RandomForestClassificationModel, GBTRegressionModel, GBTClassificationModel)
+    "RandomForestRegressionModel": RandomForestRegressionModel,
+    "RandomForestClassificationModel": RandomForestClassificationModel,
+    "GBTRegressionModel": GBTRegressionModel,
+    "GBTClassificationModel": GBTClassificationModel,
 }
 
 
@@ -41,37 +46,32 @@ class TreeModel:
     outputs: Sequence[str]
     target: str
     horizon: int
+    log_scale: bool
     members: Sequence[Model]
 
     @classmethod
-    def fit(cls, spec: ModelSpec, rows: DataFrame, fold: Fold, weight: Column | None = None) -> "TreeModel":
+    def fit(cls, spec: ModelSpec, examples: DataFrame, fold: Fold, weight: Column | None = None) -> "TreeModel":
         """Fit on the fold's training period. Its validation period can only stop boosting early."""
-        require_columns(rows, (*SESSION_KEY, *spec.inputs, spec.target), f"the rows of the {spec.name} model")
         estimator = spec.ensemble.estimator(classify=spec.classes is not None).setWeightCol("weight")
-        is_boosted = isinstance(spec.ensemble, Boosting)
-        used = fold.train.of(rows)
-        if is_boosted:
-            enable_checkpoints(rows.sparkSession)
+        used = fold.train.of(examples)
+        if isinstance(spec.ensemble, Boosting):
+            enable_checkpoints(examples.sparkSession)
             if fold.validation:
                 estimator.setValidationIndicatorCol("is_validation")
-                used = used.union(fold.validation.of(rows))
-        examples = _in_fixed_layout(used, fold.train.rows).select(
-            input_vector(spec.inputs),
-            F.col(spec.target).cast("double").alias("target"),
+                used = used.union(fold.validation.of(examples))
+        rows = _in_fixed_layout(used, fold.train.rows)
+        columns = (
+            FEATURES,
             F.lit(1.0 if weight is None else weight).alias("weight"),
             (F.col("trading_date") > fold.train.end).alias("is_validation"),
         )
-
-        target = F.col("target")
-        if is_boosted and len(spec.outputs) > 1:
-            labels = [_class_label((target == number).cast("double"), 2) for number in range(spec.classes)]
-        else:
-            labels = [_class_label(target, spec.classes) if spec.classes else target.alias("label")]
-        fits = [lambda label=label: estimator.copy().fit(examples.select("*", label)) for label in labels]
-        return cls(spec.name, spec.inputs, spec.outputs, spec.target, spec.horizon, concurrently(rows.sparkSession, *fits))
+        fits = [partial(estimator.copy().fit, rows.select(*columns, label)) for label in _labels(spec)]
+        members = concurrently(examples.sparkSession, *fits)
+        return cls(spec.name, spec.inputs, spec.outputs, spec.target, spec.horizon, spec.log_scale, members)
 
     @staticmethod
     def is_saved(warehouse: Warehouse, name: str) -> bool:
+        """Whether the warehouse has a model of that name."""
         return warehouse.exists(f"models/{name}")
 
     @classmethod
@@ -80,9 +80,9 @@ class TreeModel:
         versions = warehouse.versions(f"models/{name}")
         if not versions:
             raise FileNotFoundError(f"the warehouse at {warehouse.root} has no {name} model")
-        card = warehouse.commit_note(versions[-1])
+        card = warehouse.commit_note(versions[-1])["model"]
         members = [_MODEL_CLASSES[kind].load(f"{versions[-1]}/{place}") for place, kind in enumerate(card["members"])]
-        return cls(name, card["inputs"], card["outputs"], card["target"], card["horizon"], members)
+        return cls(**card | {"members": members})
 
     def save(self, warehouse: Warehouse) -> None:
         """Store the model as the newest version of ``models/<name>``, with its input list and horizon."""
@@ -91,29 +91,35 @@ class TreeModel:
             for place, member in enumerate(self.members):
                 member.save(f"{folder}/{place}")
 
-        card = {
-            "inputs": list(self.inputs),
-            "outputs": list(self.outputs),
-            "target": self.target,
-            "horizon": self.horizon,
-            "members": [type(member).__name__ for member in self.members],
-        }
-        warehouse.commit(f"models/{self.name}", write, card)
+        card = vars(self) | {"members": [type(member).__name__ for member in self.members]}
+        warehouse.commit(f"models/{self.name}", write, {"model": card})
 
     def score(self, rows: DataFrame, fill_value: float | None = None) -> DataFrame:
-        """The rows with the output columns added. A row that lacks an input is dropped, or gets ``fill_value``."""
+        """Feature rows with the output columns added. A row that lacks an input is dropped, or gets ``fill_value``."""
         require_columns(rows, self.inputs, f"the input of the {self.name} model")
         inputs = list(self.inputs)
         complete = rows.dropna(subset=inputs) if fill_value is None else rows.fillna(fill_value, inputs)
-        scored = complete.select("*", input_vector(inputs))
-        answers = []
+        return self.predict(complete.select("*", input_vector(inputs)))
+
+    def predict(self, examples: DataFrame) -> DataFrame:
+        """The examples with the output columns in place of their input vector."""
+        classifies = self.members[0].hasParam("probabilityCol")
+        answer = vector_to_array(F.col("probability")) if classifies else F.col("prediction")
+        scored, answers = examples, []
         for place, member in enumerate(self.members):
-            is_classifier = member.hasParam("probabilityCol")
-            answer = vector_to_array(F.col("probability")) if is_classifier else F.col("prediction")
             scored = member.transform(scored).select(*scored.columns, answer.alias(f"_answer_{place}"))
             answers.append(F.col(f"_answer_{place}"))
-        outputs = [value.alias(name) for name, value in zip(self.outputs, self._outputs(answers), strict=True)]
-        return scored.select(*rows.columns, *outputs)
+
+        if not classifies:
+            values = [F.sinh(answers[0]) if self.log_scale else answers[0]]
+        elif len(self.members) > 1:
+            values = [own[1] / sum(answer[1] for answer in answers) for own in answers]
+        elif len(self.outputs) > 1:
+            values = [answers[0][place] for place in range(len(self.outputs))]
+        else:
+            values = [answers[0][1]]
+        outputs = [value.alias(name) for name, value in zip(self.outputs, values, strict=True)]
+        return scored.select(*examples.columns, *outputs).drop(FEATURES)
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each input's share of the reduction in training error, ranked from the largest."""
@@ -122,29 +128,27 @@ class TreeModel:
         rows = [(name, gain, rank) for rank, (name, gain) in enumerate(ranked, start=1)]
         return small_table(spark, rows, "feature string, importance double, rank int")
 
-    def _outputs(self, answers: list[Column]) -> list[Column]:
-        if len(answers) > 1:
-            chances = [answer[1] for answer in answers]
-            return [chance / sum_of(chances) for chance in chances]
-        (answer,) = answers
-        if not self.members[0].hasParam("probabilityCol"):
-            return [answer]
-        return [answer[1]] if len(self.outputs) == 1 else [answer[place] for place in range(len(self.outputs))]
-
-
-def input_vector(inputs: Sequence[str | Column]) -> Column:
-    """The inputs as the dense ``features`` vector that MLlib reads."""
-    return array_to_vector(F.array(*inputs).cast("array<double>")).alias("features")
-
 
 def _in_fixed_layout(rows: DataFrame, row_count: int) -> DataFrame:
-    """MLlib resamples by partition and position. With both fixed by the keys, the fit depends only on the rows:
-    not on how they were stored, on the size of the cluster, or on which lost tasks had to be rerun.
+    """The rows in partitions and positions that only their keys decide.
+
+    MLlib resamples by partition and position, so the fit then does not depend on how the rows were stored, on the
+    size of the cluster, or on which lost tasks had to be rerun.
     """
-    partitions = max(MIN_TRAINING_PARTITIONS, math.ceil(row_count / ROWS_PER_TRAINING_PARTITION))
+    usual = min(USUAL_PARTITIONS, math.ceil(row_count / MIN_PARTITION_ROWS))
+    partitions = max(usual, math.ceil(row_count / MAX_PARTITION_ROWS))
     return rows.repartition(partitions, *SESSION_KEY).sortWithinPartitions(*SESSION_KEY)
 
 
-def _class_label(label: Column, classes: int) -> Column:
-    """Declaring the classes keeps a probability for one that the training rows happen to lack."""
-    return label.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": classes}})
+def _labels(spec: ModelSpec) -> list[Column]:
+    """What each member learns. Declaring the classes keeps a probability for one that the training rows lack."""
+
+    def one_of(classes: int, label: Column) -> Column:
+        return label.cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": classes}})
+
+    target = F.col(spec.target)
+    if spec.classes is None:
+        return [(F.asinh(target) if spec.log_scale else target).alias("label")]
+    if isinstance(spec.ensemble, Boosting) and spec.classes > 2:
+        return [one_of(2, target == number) for number in range(spec.classes)]
+    return [one_of(spec.classes, target)]

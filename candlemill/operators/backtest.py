@@ -5,7 +5,6 @@ spans several sessions but is compounded and annualised as if it were daily. Thi
 alike: the figures compare strategies with each other and do not state what an account would earn.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import product
@@ -13,16 +12,18 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from candlemill.functions.arithmetic import change, fraction, share, total
-from candlemill.functions.signals import buy_sell_margin
-from candlemill.operators.frames import named, rows_of, union_all
+from candlemill.functions.formulas import formulas, named, rows_of, sql_double
+from candlemill.functions.signals import return_to
+from candlemill.operators.frames import union_all
 from candlemill.operators.ranking import top_per_group
 from candlemill.sources.literals import small_table
 
 SESSIONS_PER_YEAR = 252
 
-_FLOORS = ("min_volume", "min_close")
-_TIERS = ("volume_tier", "close_tier")
+_FLOORS = ["min_volume", "min_close"]
+_TIERS = ["volume_tier", "close_tier"]
+
+# Each equity curve and the daily return that it compounds.
 _CURVES = {
     "cumulative_return": "daily_return",
     "cumulative_return_net": "daily_return_net",
@@ -49,6 +50,7 @@ class Strategy:
 
     @property
     def round_trip_cost_rate(self) -> float:
+        """What buying and selling again costs, as a fraction of the position."""
         return 2 * (self.transaction_cost_rate + self.slippage_rate)
 
     def cost_columns(self) -> dict[str, Column]:
@@ -58,178 +60,184 @@ class Strategy:
 
     def grid(self, **choices: Sequence[float]) -> list["Strategy"]:
         """This strategy with every combination of the given settings."""
-        return [replace(self, **dict(zip(choices, values))) for values in product(*choices.values())]
+        return [replace(self, **dict(zip(choices, values, strict=True))) for values in product(*choices.values())]
 
 
 @dataclass(frozen=True)
 class TopKBacktest:
     """Any number of strategies run over ``scored`` together, ranking by the column ``score``.
 
-    Only rows that meet ``candidate`` can be bought; the benchmark is the mean of all rows that meet the floors.
-    The cost of the scans does not depend on the number of strategies: each row falls in one tier, given by the
-    highest floors that it meets, and only a tier's daily totals and best rows are repeated per strategy.
+    Only rows that meet the condition ``candidate`` can be bought; the benchmark is the mean of all rows that meet
+    the floors. The cost of the scans does not depend on the number of strategies: each row falls in one tier, given
+    by the highest floors that it meets, and only a tier's daily totals and best rows are repeated per strategy.
     """
 
     scored: DataFrame
     score: str
     strategies: Sequence[Strategy]
-    candidate: Column | None = None
+    candidate: str = "true"
 
     def daily(self) -> DataFrame:
         """Picks, returns and equity curves per day with eligible rows; with several strategies, per strategy."""
-        return self._curves().select(
+        return self._curves().selectExpr(
             *(self._settings() if len(self.strategies) > 1 else ()),
             "trading_date",
-            F.array_join("picks.symbol", ",").alias("selected_symbols"),
+            "array_join(picks.symbol, ',') AS selected_symbols",
             "selected_count",
-            "daily_return",
-            "daily_return_net",
-            "benchmark_return",
-            _mean_of_picks("score").alias(f"avg_{self.score}"),
+            *_CURVES.values(),
+            f"{_mean_of('picks.score')} AS avg_{self.score}",
             *_CURVES,
         )
 
     def metrics(self) -> DataFrame:
-        """One row per strategy that has eligible rows. Idle days count towards the means and the hit rate."""
+        """One row per strategy that has eligible rows, by net return and then net Sharpe ratio from the highest.
+
+        Idle days count towards the means and the hit rate.
+        """
         per_tier = self._eligible().select("symbol", *_TIERS).distinct()
         symbols = self._per_floor(per_tier).groupBy(*_FLOORS).agg(F.count_distinct("symbol").alias("symbols"))
         measures = {
-            "eligible_rows": F.sum("eligible_rows"),
-            "eligible_symbols": F.max("symbols"),
-            "backtest_days": F.count("*"),
-            "trade_days": F.count_if(F.col("selected_count") > 0),
-            "avg_daily_return": F.avg("daily_return"),
-            "avg_daily_return_net": F.avg("daily_return_net"),
-            **{curve: F.max_by(curve, "trading_date") for curve in _CURVES},
-            "hit_rate": 100 * fraction(F.col("daily_return") > 0),
+            "eligible_rows": "sum(eligible_rows)",
+            "eligible_symbols": "max(symbols)",
+            "backtest_days": "count(*)",
+            "trade_days": "count_if(selected_count > 0)",
+            "avg_daily_return": "avg(daily_return)",
+            "avg_daily_return_net": "avg(daily_return_net)",
+            **{curve: f"max_by({curve}, trading_date)" for curve in _CURVES},
+            "hit_rate": "100 * avg(int(daily_return > 0))",
             "sharpe_ratio": _annual_sharpe("daily_return"),
             "sharpe_ratio_net": _annual_sharpe("daily_return_net"),
         }
-        days = self._curves().join(F.broadcast(symbols), list(_FLOORS))
-        measured = days.groupBy("strategy_no", "top_k", *_FLOORS, "min_score").agg(*named(measures))
-        return measured.select(*self._settings(), *measures)
+        per_strategy = (
+            self._curves()
+            .join(F.broadcast(symbols), _FLOORS)
+            .groupBy("strategy_no", "top_k", *_FLOORS, "min_score")
+            .agg(*named(measures))
+            .selectExpr(*self._settings(), *measures)
+        )
+        best_first = [F.desc("cumulative_return_net"), F.desc("sharpe_ratio_net")]
+        return per_strategy.repartition(1).sortWithinPartitions(*best_first)
 
-    def _settings(self) -> list[Column | str]:
-        return ["top_k", *_FLOORS, F.col("min_score").alias(f"min_{self.score}")]
+    def _settings(self) -> list[str]:
+        return ["top_k", *_FLOORS, f"min_score AS min_{self.score}"]
 
     def _eligible(self) -> DataFrame:
-        def tier(column: str, floors: set[float]) -> Column:
-            return F.coalesce(*(F.when(F.col(column) >= floor, float(floor)) for floor in sorted(floors, reverse=True)))
-
-        volumes, closes = ({getattr(strategy, name) for strategy in self.strategies} for name in _FLOORS)
-        liquid = self.scored.where(
-            F.col("target_close").isNotNull()
-            & F.col(self.score).isNotNull()
-            & (F.col("volume") >= min(volumes))
-            & (F.col("close") >= min(closes))
-        )
-        return liquid.withColumns(
-            {"volume_tier": tier("volume", volumes), "close_tier": tier("close", closes), "outcome": _outcome()}
+        volumes = sorted({strategy.min_volume for strategy in self.strategies})
+        closes = sorted({strategy.min_close for strategy in self.strategies})
+
+        def tier(column: str, floors: list[float]) -> str:
+            cases = (f"WHEN {column} >= {floor} THEN {floor}" for floor in map(sql_double, reversed(floors)))
+            return f"CASE {' '.join(cases)} END"
+
+        tiers = {"volume_tier": tier("volume", volumes), "close_tier": tier("close", closes)}
+        return (
+            self.scored.where(f"target_close IS NOT NULL AND {self.score} IS NOT NULL")
+            .where(f"volume >= {sql_double(volumes[0])} AND close >= {sql_double(closes[0])}")
+            .withColumns(formulas({**tiers, "outcome": return_to("target_close")}))
         )
 
     def _per_floor(self, per_tier: DataFrame) -> DataFrame:
-        floors = sorted({(strategy.min_volume, float(strategy.min_close)) for strategy in self.strategies})
-        repeated = per_tier.select("*", rows_of([dict(zip(_FLOORS, pair)) for pair in floors]))
-        return repeated.where((F.col("volume_tier") >= F.col("min_volume")) & (F.col("close_tier") >= F.col("min_close")))
+        """Each row once for every pair of floors that its tier meets."""
+        pairs = sorted({(strategy.min_volume, strategy.min_close) for strategy in self.strategies})
+        floors = rows_of({"min_volume": f"bigint({volume})", "min_close": sql_double(close)} for volume, close in pairs)
+        return per_tier.select("*", floors).where("volume_tier >= min_volume AND close_tier >= min_close")
 
     def _days(self) -> DataFrame:
         """Per day and pair of floors: the eligible rows' count and mean return, and the best candidates in order."""
         eligible, day_tier = self._eligible(), ["trading_date", *_TIERS]
-        candidates = eligible if self.candidate is None else eligible.where(self.candidate)
         most_picks = max(strategy.top_k for strategy in self.strategies)
-        pick = F.struct((-F.col(self.score)).alias("order"), "symbol", F.col(self.score).alias("score"), "outcome")
-        best = top_per_group(candidates, day_tier, [F.desc(self.score), "symbol"], most_picks)
-        totals = eligible.groupBy(*day_tier).agg(F.count("*").alias("rows"), F.sum("outcome").alias("outcomes"))
-        return (
-            self._per_floor(union_all([best.select(*day_tier, pick.alias("pick")), totals]))
-            .groupBy("trading_date", *_FLOORS)
-            .agg(
-                F.sum("rows").alias("eligible_rows"),
-                (F.sum("outcomes") / F.sum("rows")).alias("benchmark_return"),
-                F.sort_array(F.collect_list("pick")).alias("ranked"),
-            )
-        )
+        best = top_per_group(eligible.where(self.candidate), day_tier, [F.desc(self.score), "symbol"], most_picks)
+        pick = f"struct(-{self.score} AS place, symbol, {self.score} AS score, outcome) AS pick"
+        totals = eligible.groupBy(*day_tier).agg(*named({"tier_rows": "count(*)", "outcomes": "sum(outcome)"}))
+        per_day = {
+            "eligible_rows": "sum(tier_rows)",
+            "benchmark_return": "sum(outcomes) / sum(tier_rows)",
+            # At most ``most_picks`` entries per tier.
+            "ranked": "sort_array(collect_list(pick))",
+        }
+        per_tier = union_all([best.selectExpr(*day_tier, pick), totals])
+        return self._per_floor(per_tier).groupBy("trading_date", *_FLOORS).agg(*named(per_day))
 
     def _curves(self) -> DataFrame:
         settings = small_table(
             self.scored.sparkSession,
             [
-                (number, s.top_k, s.min_volume, s.min_close, s.min_score, s.round_trip_cost_rate)
-                for number, s in enumerate(self.strategies)
+                (number, each.top_k, each.min_volume, each.min_close, each.min_score, each.round_trip_cost_rate)
+                for number, each in enumerate(self.strategies)
             ],
             "strategy_no int, top_k int, min_volume bigint, min_close double, min_score double, cost double",
         )
-        picks = F.slice(F.filter("ranked", lambda pick: pick["score"] >= F.col("min_score")), 1, F.col("top_k"))
-        paid = F.when(F.col("selected_count") > 0, F.col("cost")).otherwise(0.0)
+        bought = {"selected_count": "bigint(size(picks))", "daily_return": _mean_of("picks.outcome")}
         return (
-            F.broadcast(settings)
-            .join(self._days(), list(_FLOORS))
-            .withColumn("picks", picks)
-            .withColumns({"selected_count": F.size("picks").cast("bigint"), "daily_return": _mean_of_picks("outcome")})
-            .withColumn("daily_return_net", F.col("daily_return") - paid)
+            self._days()
+            .join(F.broadcast(settings), _FLOORS)
+            .withColumn("picks", F.expr("filter(slice(ranked, 1, top_k), pick -> pick.score >= min_score)"))
+            .withColumns(formulas(bought))
+            .withColumn("daily_return_net", F.expr("daily_return - if(selected_count > 0, cost, 0)"))
             .withColumns({curve: _equity(daily, "strategy_no") - 1 for curve, daily in _CURVES.items()})
         )
 
 
-def sweep_order(metrics: DataFrame) -> DataFrame:
-    """The few rows of a sweep, highest net return first and then highest net Sharpe ratio."""
-    return metrics.repartition(1).sortWithinPartitions(F.desc("cumulative_return_net"), F.desc("sharpe_ratio_net"))
-
-
 def hold_top_n(forecasts: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """Per ``top_n`` and day, the result of holding the highest ``predicted_return``, without floors or costs.
 
     The drawdown is measured from the highest equity so far, which starts at the first day's and not at 1.
     """
-    ranked = top_per_group(forecasts, ["trading_date"], [F.desc("predicted_return"), "symbol"], max(sizes))
-    held = ranked.withColumn("top_n", F.explode(F.lit(list(sizes)))).where(F.col("rank") <= F.col("top_n"))
-    days = held.groupBy("top_n", "trading_date").agg(
-        F.count("*").alias("selected_count"),
-        F.avg("predicted_return").alias("avg_predicted_return"),
-        F.avg("actual_return").alias("avg_actual_return"),
-        fraction(F.col("actual_return") > 0).alias("win_rate"),
+    if min(sizes) < 1:
+        raise ValueError(f"portfolio sizes must be positive, not {sizes}")
+    per_day = {
+        "selected_count": "count(*)",
+        "avg_predicted_return": "avg(predicted_return)",
+        "avg_actual_return": "avg(actual_return)",
+        "win_rate": "avg(int(actual_return > 0))",
+    }
+    return (
+        top_per_group(forecasts, ["trading_date"], [F.desc("predicted_return"), "symbol"], max(sizes))
+        .withColumn("top_n", F.explode(F.lit(sorted(set(sizes)))))
+        .where("rank <= top_n")
+        .groupBy("top_n", "trading_date")
+        .agg(*named(per_day))
+        .withColumn("equity", _equity("avg_actual_return", "top_n"))
+        .withColumn("peak", F.max("equity").over(_so_far("top_n")))
+        .withColumns(formulas({"cumulative_return": "equity - 1", "drawdown": "try_divide(equity, peak) - 1"}))
+        .drop("equity", "peak")
     )
-    curve = {"cumulative_return": F.col("equity") - 1, "drawdown": change("equity", F.max("equity").over(_so_far("top_n")))}
-    return days.withColumn("equity", _equity("avg_actual_return", "top_n")).withColumns(curve).drop("equity")
 
 
 def holding_metrics(days: DataFrame) -> DataFrame:
     """Mean return, share of winning days, worst drawdown and the plain Sharpe ratio per ``hold_top_n`` size."""
-    daily = F.col("avg_actual_return")
-    return days.groupBy("top_n").agg(
-        F.avg(daily).alias("avg_return"),
-        fraction(daily > 0).alias("win_rate"),
-        F.min("drawdown").alias("max_drawdown"),
-        F.when(F.count("*") > 1, share(F.avg(daily), F.stddev_samp(daily))).alias("sharpe_ratio"),
-    )
+    measures = {
+        "avg_return": "avg(avg_actual_return)",
+        "win_rate": "avg(int(avg_actual_return > 0))",
+        "max_drawdown": "min(drawdown)",
+        "sharpe_ratio": f"if(count(*) > 1, {_sharpe('avg_actual_return')}, NULL)",
+    }
+    return days.groupBy("top_n").agg(*named(measures))
 
 
 def buy_best_signal(buys: DataFrame) -> DataFrame:
     """The result of buying only each day's BUY signal with the widest margin. Idle days are left out."""
-    scored = buys.withColumns({"score": buy_sell_margin(), "strategy_return": _outcome()})
-    best = top_per_group(scored, ["trading_date"], [F.desc("score"), "symbol"], 1)
-    curve = (_equity("strategy_return") - 1).alias("cumulative_return")
-    return best.select("trading_date", "symbol", "score", "strategy_return", curve)
+    columns = {"score": "buy_sell_margin", "strategy_return": return_to("target_close")}
+    scored = buys.select("trading_date", "symbol", *named(columns))
+    best = top_per_group(scored, ["trading_date"], [F.desc("score"), "symbol"], 1).drop("rank")
+    return best.withColumn("cumulative_return", _equity("strategy_return") - 1)
 
 
 def best_signal_summary(days: DataFrame, buys: DataFrame) -> DataFrame:
     """One row about ``buy_best_signal``; all zeros if nothing was bought."""
-    measured = days.agg(
-        F.count("*").alias("trade_days"),
-        share(F.count_if(F.col("strategy_return") > 0), F.count("*")).alias("hit_rate"),
-        share(total("strategy_return"), F.count("*")).alias("average_return"),
-        F.coalesce(F.max_by("cumulative_return", "trading_date"), F.lit(0.0)).alias("cumulative_return"),
-        _annual_sharpe("strategy_return").alias("sharpe_ratio"),
-    )
-    return measured.select(buys.agg(F.count("*")).scalar().alias("buy_signal_rows"), "*")
+    measures = {
+        "trade_days": "count(*)",
+        "hit_rate": "zeroifnull(avg(int(strategy_return > 0)))",
+        "average_return": "zeroifnull(avg(strategy_return))",
+        "cumulative_return": "zeroifnull(max_by(cumulative_return, trading_date))",
+        "sharpe_ratio": _annual_sharpe("strategy_return"),
+    }
+    return days.agg(*named(measures)).select(buys.agg(F.count("*")).scalar().alias("buy_signal_rows"), "*")
 
 
-def _outcome() -> Column:
-    return change("target_close", "close")
-
-
-def _mean_of_picks(member: str) -> Column:
-    return share(F.aggregate(F.col("picks")[member], F.lit(0.0), lambda so_far, value: so_far + value), F.size("picks"))
+def _mean_of(values: str) -> str:
+    """The mean of an array, 0 if it is empty."""
+    return f"aggregate({values}, double(0), (total, value) -> total + value) / greatest(size({values}), 1)"
 
 
 def _so_far(*series: str) -> WindowSpec:
@@ -238,8 +246,12 @@ def _so_far(*series: str) -> WindowSpec:
 
 
 def _equity(daily_return: str, *series: str) -> Column:
-    return F.product(1 + F.col(daily_return)).over(_so_far(*series))
+    return F.product(F.expr(f"1 + {daily_return}")).over(_so_far(*series))
+
+
+def _sharpe(daily_return: str) -> str:
+    return f"zeroifnull(try_divide(avg({daily_return}), stddev_samp({daily_return})))"
 
 
-def _annual_sharpe(daily_return: str) -> Column:
-    return share(F.avg(daily_return), F.stddev_samp(daily_return)) * math.sqrt(SESSIONS_PER_YEAR)
+def _annual_sharpe(daily_return: str) -> str:
+    return f"{_sharpe(daily_return)} * sqrt({SESSIONS_PER_YEAR})"

@@ -4,137 +4,120 @@
 arithmetic on those counts, with 0 for 0/0 and means taken over all three classes.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.arithmetic import share, sum_of, total
+from candlemill.functions.formulas import formulas, named, rows_of, sql_texts
 from candlemill.functions.signals import SIGNALS, gated_signal
-from candlemill.operators.frames import rows_of
 from candlemill.sources.literals import small_table
 
 SIGNAL_KINDS = {"raw": "predicted_signal", "gated": "adjusted_signal"}
 GATE_PERCENTS = range(50, 76)
 
-_CELLS = tuple(product(SIGNALS, SIGNALS))
+_CLASS_MEASURES = {
+    "class_precision": "hits / greatest(fired_count, 1)",
+    "class_recall": "hits / greatest(support, 1)",
+    "class_f1": "2 * hits / greatest(support + fired_count, 1)",
+}
 
 
-def confusion_counts(
-    signals: DataFrame, kinds: Mapping[str, str] = SIGNAL_KINDS, by: Sequence[str] = ()
-) -> DataFrame:
-    """One row per group and ``signal_kind``, counting rows by ``target_signal`` and that kind's signal column."""
-
-    def counts(kind: str, signal: str) -> dict[str, object]:
-        cells = {
-            _cell(actual, fired): total(F.when(_is_cell(actual, fired, signal), F.col("count")))
-            for actual, fired in _CELLS
+def confusion_counts(signals: DataFrame, kinds: Mapping[str, str] = SIGNAL_KINDS, by: Sequence[str] = ()) -> DataFrame:
+    """Per group and ``signal_kind``, the ``row_count`` of all nine pairs of actual and predicted signal."""
+    cells = (
+        {
+            "signal_kind": sql_texts(kind),
+            "actual_signal": sql_texts(actual),
+            "predicted_signal": sql_texts(fired),
+            "row_count": f"zeroifnull(sum(if(target_signal = '{actual}' AND {column} = '{fired}', count, 0)))",
         }
-        return {"signal_kind": kind, **cells}
+        for (kind, column), actual, fired in product(kinds.items(), SIGNALS, SIGNALS)
+    )
+    return signals.groupBy(*by, "target_signal", *kinds.values()).count().groupBy(*by).agg(rows_of(cells))
 
-    combinations = signals.groupBy(*by, "target_signal", *kinds.values()).count()
-    wide = combinations.groupBy(*by).agg(rows_of([counts(kind, signal) for kind, signal in kinds.items()]))
-    return _with_class_measures(wide)
+
+def confusion_matrix(confusion: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``confusion_counts`` with each cell's share of the rows of its actual class."""
+    support = F.sum("row_count").over(Window.partitionBy(*by, "signal_kind", "actual_signal"))
+    return confusion.withColumn("row_share", F.zeroifnull(F.try_divide("row_count", support)))
 
 
 def signal_scorecard(confusion: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Accuracy and side precision in percent, macro means as fractions, and the majority-class baseline."""
-    supports = [f"support_{name}" for name in SIGNALS]
-    majority = F.coalesce(*(F.when(F.col(f"support_{name}") == F.greatest(*supports), name) for name in SIGNALS))
-    return confusion.where(F.col("rows") > 0).select(
-        *by,
-        "signal_kind",
-        (100 * share(sum_of(_cell(name, name) for name in SIGNALS), "rows")).alias("accuracy"),
-        *(_macro(measure).alias(f"macro_{measure}") for measure in ("precision", "recall", "f1")),
-        (100 * F.col("precision_BUY")).alias("buy_precision"),
-        (100 * F.col("precision_SELL")).alias("sell_precision"),
-        majority.alias("baseline_label"),
-        (100 * share(F.greatest(*supports), "rows")).alias("baseline_accuracy"),
-    )
-
-
-def confusion_matrix(confusion: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """All nine cells per kind, each with its share of the rows of its actual class."""
-    cells = [
-        {
-            "actual_signal": actual,
-            "predicted_signal": fired,
-            "row_count": F.col(_cell(actual, fired)),
-            "row_share": share(_cell(actual, fired), f"support_{actual}"),
-        }
-        for actual, fired in _CELLS
-    ]
-    return confusion.select(*by, "signal_kind", rows_of(cells))
+    measures = {
+        "accuracy": "100 * try_divide(sum(hits), sum(support))",
+        "macro_precision": "avg(class_precision)",
+        "macro_recall": "avg(class_recall)",
+        "macro_f1": "avg(class_f1)",
+        "buy_precision": "100 * max(if(class_name = 'BUY', class_precision, 0))",
+        "sell_precision": "100 * max(if(class_name = 'SELL', class_precision, 0))",
+        "baseline_label": "max_by(class_name, struct(support, -class_no))",
+        "baseline_accuracy": "100 * try_divide(max(support), sum(support))",
+    }
+    kind = [*by, "signal_kind"]
+    return _per_class(confusion, kind).groupBy(*kind).agg(*named(measures)).dropna(subset="accuracy")
 
 
 def class_report(confusion: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Counts, shares, precision, recall and F1 per class, then their ``macro`` and support-``weighted`` means."""
-
-    def line(name: str, support: str, fired: str, measure: Callable[[str], Column]) -> dict[str, object]:
-        return {
-            "class_name": name,
-            "support": F.col(support),
-            "fired_count": F.col(fired),
-            "support_share": share(support, "rows"),
-            "fired_share": share(fired, "rows"),
-            **{f"class_{kind}": measure(kind) for kind in ("precision", "recall", "f1")},
-        }
-
-    def class_line(name: str) -> dict[str, object]:
-        return line(name, f"support_{name}", f"fired_{name}", lambda measure: F.col(f"{measure}_{name}"))
-
-    means = [line("macro", "rows", "rows", _macro), line("weighted", "rows", "rows", _weighted)]
-    return confusion.select(*by, "signal_kind", rows_of([*map(class_line, SIGNALS), *means]))
+    lines = rows_of(
+        [
+            {"line": "class_name", "weight": "1L"},
+            {"line": "'macro'", "weight": "1L"},
+            {"line": "'weighted'", "weight": "support"},
+        ]
+    )
+    measures = {
+        "support": "sum(support)",
+        "fired_count": "sum(fired_count)",
+        "support_share": "sum(support) / greatest(max(total), 1)",
+        "fired_share": "sum(fired_count) / greatest(max(total), 1)",
+        **{name: f"sum(weight * {name}) / greatest(sum(weight), 1)" for name in _CLASS_MEASURES},
+    }
+    kind = [*by, "signal_kind"]
+    report = _per_class(confusion, kind).select("*", lines).groupBy(*kind, "line").agg(*named(measures))
+    return report.withColumnRenamed("line", "class_name")
 
 
 def sweep_gate(signals: DataFrame, percents: Sequence[int] = GATE_PERCENTS) -> DataFrame:
     """Macro F1 and the number of SELL and BUY signals at each confidence gate; ``is_best`` marks the lowest best.
 
     A row fires at every gate up to its own probability, so rows are counted once, by the highest gate that they
-    clear, and only those few counts are repeated per gate.
+    clear, and only those few hundred counts are gathered and repeated per gate.
     """
-    confidence = F.greatest("sell_probability", "buy_probability")
-    cleared = F.coalesce(*(F.when(confidence >= gate / 100, gate) for gate in sorted(percents, reverse=True)))
-    counted = signals.groupBy("target_signal", gated_signal(0.0).alias("side"), cleared.alias("cleared")).count()
+    clears = (f"WHEN confidence >= {gate} / 100 THEN {gate}" for gate in sorted(percents, reverse=True))
+    keys = {"actual_signal": "target_signal", "side": gated_signal(0.0), "cleared": f"CASE {' '.join(clears)} END"}
+    counted = (
+        signals.dropna(subset="target_signal")
+        .withColumn("confidence", F.greatest("sell_probability", "buy_probability"))
+        .groupBy(*named(keys))
+        .agg(F.count("*").alias("row_count"))
+    )
     # A row that counts nothing keeps every gate in the result when there are no signals at all.
     nothing = small_table(signals.sparkSession, [("HOLD", "HOLD", 0, 0)], counted.schema)
-    per_gate = (
+    confusion = (
         counted.union(nothing)
+        .repartition(1)
         .withColumn("threshold_pct", F.explode(F.lit(list(percents))))
-        .withColumn("signal", F.when(F.col("cleared") >= F.col("threshold_pct"), F.col("side")).otherwise("HOLD"))
-    )
-    cells = [total(F.when(_is_cell(*cell, "signal"), F.col("count"))).alias(_cell(*cell)) for cell in _CELLS]
-    scored = _with_class_measures(per_gate.groupBy("threshold_pct").agg(*cells)).select(
-        "threshold_pct", sum_of(["fired_SELL", "fired_BUY"]).alias("signal_count"), _macro("f1").alias("macro_f1")
+        .withColumn("predicted_signal", F.expr("if(cleared >= threshold_pct, side, 'HOLD')"))
     )
-    return scored.withColumn("is_best", F.row_number().over(Window.orderBy(F.desc("macro_f1"), "threshold_pct")) == 1)
-
-
-def _cell(actual: str, fired: str) -> str:
-    return f"{actual}_as_{fired}"
-
-
-def _is_cell(actual: str, fired: str, signal: str) -> Column:
-    return (F.col("target_signal") == actual) & (F.col(signal) == fired)
-
-
-def _with_class_measures(cells: DataFrame) -> DataFrame:
-    margins = {"rows": sum_of(_cell(*cell) for cell in _CELLS)}
-    measures = {}
-    for name in SIGNALS:
-        hits, support, fired = F.col(_cell(name, name)), f"support_{name}", f"fired_{name}"
-        margins[support] = sum_of(_cell(name, other) for other in SIGNALS)
-        margins[fired] = sum_of(_cell(other, name) for other in SIGNALS)
-        measures[f"precision_{name}"] = share(hits, fired)
-        measures[f"recall_{name}"] = share(hits, support)
-        measures[f"f1_{name}"] = share(2 * hits, sum_of([support, fired]))
-    return cells.withColumns(margins).withColumns(measures)
-
-
-def _macro(measure: str) -> Column:
-    return sum_of(f"{measure}_{name}" for name in SIGNALS) / len(SIGNALS)
-
-
-def _weighted(measure: str) -> Column:
-    return share(sum_of(F.col(f"{measure}_{name}") * F.col(f"support_{name}") for name in SIGNALS), "rows")
+    measures = {"signal_count": "sum(if(class_name = 'HOLD', 0, fired_count))", "macro_f1": "avg(class_f1)"}
+    gates = _per_class(confusion, ["threshold_pct"]).groupBy("threshold_pct").agg(*named(measures))
+    # Rounded, so that the order in which the classes were added up cannot break a tie.
+    is_best = F.expr("row_number() OVER (ORDER BY round(macro_f1, 14) DESC, threshold_pct) = 1")
+    return gates.withColumn("is_best", is_best)
+
+
+def _per_class(confusion: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group and class: how often it was actual, signalled and both, and its precision, recall and F1."""
+    classes = F.expr(f"posexplode(array({sql_texts(*SIGNALS)})) AS (class_no, class_name)")
+    counts = {
+        "total": "sum(row_count)",
+        "support": "sum(if(actual_signal = class_name, row_count, 0))",
+        "fired_count": "sum(if(predicted_signal = class_name, row_count, 0))",
+        "hits": "sum(if(actual_signal = class_name AND predicted_signal = class_name, row_count, 0))",
+    }
+    counted = confusion.select("*", classes).groupBy(*by, "class_no", "class_name").agg(*named(counts))
+    return counted.withColumns(formulas(_CLASS_MEASURES))

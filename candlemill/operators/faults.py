@@ -1,9 +1,9 @@
 """Seeded damage to clean bars, for rehearsing the quality rules at full size with the answers known."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from candlemill.functions.bar_rules import JUNK_SYMBOLS
+from candlemill.functions.formulas import formulas, sql_double, sql_texts
 from candlemill.schemas import PRICE_TABLE, VALUE_COLUMNS
 
 FAULT_BUDGET = 0.07
@@ -19,27 +19,24 @@ def inject_faults(bars: DataFrame, seed: int = 42, budget: float = FAULT_BUDGET)
     Each choice is a hash of the seed and ``row_seq``, so neither partitioning nor a retried task changes it.
     """
 
-    def draw(purpose: str, identity: tuple[str, ...] = ("row_seq", "is_copy")) -> Column:
+    def draw(purpose: str, identity: str = "row_seq, is_copy") -> str:
         """Uniform in [0, 1), independent between purposes."""
-        return F.shiftrightunsigned(F.xxhash64(F.lit(f"{seed}:{purpose}"), *identity), 11) / float(1 << 53)
+        return f"(shiftrightunsigned(xxhash64('{seed}:{purpose}', {identity}), 11) / {sql_double(1 << 53)})"
 
-    def where_flagged(flag: str, changes: dict[str, Column]) -> dict[str, Column]:
-        return {name: F.when(F.col(flag), changed).otherwise(F.col(name)) for name, changed in changes.items()}
-
-    is_copied = draw("copy", ("row_seq",)) < budget * COPY_SHARE
-    copies = F.explode(F.when(is_copied, F.lit([False, True])).otherwise(F.lit([False])))
     damage = {
-        "blanked": {name: F.when(draw(f"blank {name}") >= 1 / 3, F.col(name)) for name in VALUE_COLUMNS},
+        "blanked": {name: f"if({draw(f'blank {name}')} < 1 / 3, NULL, {name})" for name in VALUE_COLUMNS},
         "outlier": {
-            "close": F.col("close") * (3 + 7 * draw("close factor")),
-            "volume": F.col("volume") * (20 + F.floor(80 * draw("volume factor"))),
+            "close": f"close * (3 + 7 * {draw('close factor')})",
+            "volume": f"volume * (20 + floor(80 * {draw('volume factor')}))",
         },
-        "swapped": {"high": F.col("low"), "low": F.col("high")},
-        "junk_symbol": {"symbol": F.get(F.lit(list(JUNK_SYMBOLS)), (draw("junk") * len(JUNK_SYMBOLS)).cast("int"))},
-        "negated": {"open": -F.col("open"), "volume": -F.col("volume")},
+        "swapped": {"high": "low", "low": "high"},
+        "junk_symbol": {"symbol": f"elt(1 + int({draw('junk')} * {len(JUNK_SYMBOLS)}), {sql_texts(*JUNK_SYMBOLS)})"},
+        "negated": {"open": "-open", "volume": "-volume"},
     }
-    flags = {flag: draw(flag) < budget * part for flag, part in FAULT_SHARES.items()}
-    dirty = bars.withColumn("is_copy", copies).withColumns(flags)
+    is_copied = f"{draw('copy', 'row_seq')} < {sql_double(budget * COPY_SHARE)}"
+    flags = {flag: f"{draw(flag)} < {sql_double(budget * share)}" for flag, share in FAULT_SHARES.items()}
+    dirty = bars.selectExpr("*", f"explode(if({is_copied}, array(false, true), array(false))) AS is_copy")
+    dirty = dirty.withColumns(formulas(flags))
     for flag, changes in damage.items():
-        dirty = dirty.withColumns(where_flagged(flag, changes))
+        dirty = dirty.withColumns(formulas({name: f"if({flag}, {value}, {name})" for name, value in changes.items()}))
     return dirty.select("row_seq", "is_copy", *PRICE_TABLE, *flags)

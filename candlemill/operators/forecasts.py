@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.arithmetic import change
-from candlemill.functions.signals import five_band_signal, same_direction
-from candlemill.operators.frames import named_lists, rows_of
+from candlemill.functions.formulas import formulas, named, rows_of, sql_double
+from candlemill.functions.signals import five_band_signal, return_to, same_direction
+from candlemill.operators.frames import named_lists
 from candlemill.operators.quantiles import exact_quantiles
 from candlemill.operators.ranking import top_per_group, top_rows
 from candlemill.schemas import SESSION_KEY, require_columns
@@ -20,47 +20,46 @@ RETURN_BAND_CUTS = (-0.05, -0.03, -0.01, 0.01, 0.03, 0.05)
 def settled_price_forecasts(scores: DataFrame) -> DataFrame:
     """Price forecasts whose outcome is known, with both as returns on today's close."""
     require_columns(scores, (*SESSION_KEY, "close", "target_date", "target_close", "predicted_close"), "the forecasts")
-    settled = scores.where(F.col("target_close").isNotNull() & F.col("predicted_close").isNotNull())
-    return settled.withColumns(
-        {"predicted_return": change("predicted_close", "close"), "actual_return": change("target_close", "close")}
-    )
+    returns = {"predicted_return": return_to("predicted_close"), "actual_return": return_to("target_close")}
+    return scores.where("target_close IS NOT NULL AND predicted_close IS NOT NULL").withColumns(returns)
 
 
 def settled_return_forecasts(scores: DataFrame, forecast: str = "predicted_return") -> DataFrame:
     """Return forecasts whose outcome is known, with their error (actual minus predicted) and five-band signal."""
     require_columns(scores, (*SESSION_KEY, "close", "target_close", forecast), "the forecasts")
-    settled = scores.where(F.col("target_close").isNotNull() & F.col(forecast).isNotNull()).withColumns(
-        {"predicted_return": F.col(forecast), "actual_return": change("target_close", "close")}
-    )
-    error = F.col("actual_return") - F.col("predicted_return")
-    return settled.withColumns(
-        {"prediction_error": error, "abs_error": F.abs(error), "signal": five_band_signal("predicted_return")}
+    judged = {
+        "prediction_error": "actual_return - predicted_return",
+        "abs_error": "abs(actual_return - predicted_return)",
+        "signal": five_band_signal(),
+    }
+    return (
+        scores.where(f"target_close IS NOT NULL AND {forecast} IS NOT NULL")
+        .withColumns(formulas({"predicted_return": forecast, "actual_return": return_to("target_close")}))
+        .withColumns(formulas(judged))
     )
 
 
 def price_forecast_rows(forecasts: DataFrame) -> DataFrame:
     """Each settled price forecast beside its outcome, with direction and percentage error."""
-    error = F.col("predicted_close") - F.col("target_close")
-    error_pct = F.try_divide(100 * F.abs(error), F.abs("target_close"))
-    return forecasts.select(
-        F.col("trading_date").alias("prediction_date"),
+    rows = forecasts.withColumn("direction_correct", same_direction().cast("int")).selectExpr(
+        "trading_date AS prediction_date",
         "target_date",
         "symbol",
-        F.col("target_close").alias("real_close"),
+        "target_close AS real_close",
         "predicted_close",
         "actual_return",
         "predicted_return",
-        same_direction().cast("int").alias("direction_correct"),
-        error.alias("price_error"),
-        error_pct.alias("error_pct"),
-        F.when(error_pct > 100, 0.0).otherwise(100 - error_pct).alias("accuracy_pct"),
+        "direction_correct",
+        "predicted_close - target_close AS price_error",
+        "try_divide(100 * abs(predicted_close - target_close), abs(target_close)) AS error_pct",
     )
+    return rows.withColumn("accuracy_pct", F.expr("if(error_pct > 100, 0, 100 - error_pct)"))
 
 
-def price_accuracy_rows(forecast_rows: DataFrame) -> DataFrame:
-    """``price_forecast_rows`` seen from the day that was aimed at."""
+def price_accuracy_rows(forecasts: DataFrame) -> DataFrame:
+    """How near each settled price forecast came, seen from the day that it aimed at."""
     measures = ("real_close", "predicted_close", "price_error", "error_pct", "accuracy_pct")
-    return forecast_rows.select(F.col("target_date").alias("date"), "symbol", *measures)
+    return price_forecast_rows(forecasts).selectExpr("target_date AS date", "symbol", *measures)
 
 
 def return_forecast_rows(forecasts: DataFrame) -> DataFrame:
@@ -73,44 +72,45 @@ def best_expected_returns(forecasts: DataFrame, per_day: int = 10) -> DataFrame:
     """Each day's highest expected returns, even if they are negative."""
     best = top_per_group(forecasts, ["trading_date"], [F.desc("predicted_return"), "symbol"], per_day)
     measures = ("predicted_close", "predicted_return", "actual_return")
-    return best.select(F.col("trading_date").alias("prediction_date"), "rank", "symbol", "target_date", *measures)
+    return best.selectExpr("trading_date AS prediction_date", "rank", "symbol", "target_date", *measures)
 
 
 def summarise_forecast_days(scores: DataFrame) -> DataFrame:
     """Per day: the number of price forecasts, their mean and exact median, and the date aimed at if it is one."""
-    forecasts = scores.where(F.col("predicted_close").isNotNull())
-    found = exact_quantiles(forecasts, "trading_date", "predicted_close", [0.5])
+    forecasts = scores.where("predicted_close IS NOT NULL").withColumnRenamed("trading_date", "prediction_date")
+    found = exact_quantiles(forecasts, "prediction_date", "predicted_close", [0.5])
     medians = small_table(
         scores.sparkSession,
         [(day, median) for day, (median,) in found.items()],
         "prediction_date date, median_predicted_close double",
     )
-    first_target, last_target = F.min("target_date"), F.max("target_date")
-    days = forecasts.groupBy(F.col("trading_date").alias("prediction_date")).agg(
-        F.count("*").alias("num_symbols"),
-        F.avg("predicted_close").alias("avg_predicted_close"),
-        F.when(first_target == last_target, first_target.cast("string")).otherwise("Multiple").alias("target_date"),
-    )
-    return days.join(F.broadcast(medians), "prediction_date").select(
-        "prediction_date", "num_symbols", "avg_predicted_close", "median_predicted_close", "target_date"
-    )
+    measures = {
+        "num_symbols": "count(*)",
+        "avg_predicted_close": "avg(predicted_close)",
+        "target_date": "if(min(target_date) = max(target_date), string(min(target_date)), 'Multiple')",
+    }
+    days = forecasts.groupBy("prediction_date").agg(*named(measures)).join(medians, "prediction_date")
+    return days.select("prediction_date", "num_symbols", "avg_predicted_close", "median_predicted_close", "target_date")
 
 
 def extreme_forecasts(forecasts: DataFrame, length: int = 10) -> DataFrame:
     """The highest, lowest and most mistaken return forecasts of all dates, as three ranked lists."""
-    columns = (*SESSION_KEY, "predicted_return", "actual_return", "abs_error")
-    orders = {"best": F.desc("predicted_return"), "worst": F.asc("predicted_return"), "largest_error": F.desc("abs_error")}
-    lists = {name: top_rows(forecasts.select(*columns), [order, *SESSION_KEY], length) for name, order in orders.items()}
-    return named_lists(lists).select("list_name", "rank", *columns)
+    shown = forecasts.select(*SESSION_KEY, "predicted_return", "actual_return", "abs_error")
+    orders = {
+        "best": F.desc("predicted_return"),
+        "worst": F.asc("predicted_return"),
+        "largest_error": F.desc("abs_error"),
+    }
+    lists = {name: top_rows(shown, [order, *SESSION_KEY], length) for name, order in orders.items()}
+    return named_lists(lists).select("list_name", "rank", *shown.columns)
 
 
 def count_in_bands(rows: DataFrame, column: str, cuts: Sequence[float] = RETURN_BAND_CUTS) -> DataFrame:
     """Non-null values per band. A band includes its upper cut, the outer two are open, and empty ones stay."""
 
-    def band(number: int, lower: Column, upper: Column) -> dict[str, object]:
-        value = F.col(column)
-        inside = (lower.isNull() | (value > lower)) & (upper.isNull() | (value <= upper))
-        return {"bin_no": number, "lower_bound": lower, "upper_bound": upper, "row_count": F.count_if(inside)}
+    def band(number: int, lower: str, upper: str) -> dict[str, str]:
+        inside = f"coalesce({column} > {lower}, true) AND coalesce({column} <= {upper}, true)"
+        return {"bin_no": str(number), "lower_bound": lower, "upper_bound": upper, "row_count": f"count_if({inside})"}
 
-    bounds = pairwise(F.lit(cut).cast("double") for cut in (None, *cuts, None))
-    return rows.select(rows_of([band(number, *pair) for number, pair in enumerate(bounds, start=1)]))
+    bounds = pairwise(map(sql_double, (None, *cuts, None)))
+    return rows.dropna(subset=column).select(rows_of(band(number, *pair) for number, pair in enumerate(bounds, 1)))

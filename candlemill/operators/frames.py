@@ -1,6 +1,6 @@
 """Small DataFrame combinators that several operators share."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,21 +17,18 @@ def named_lists(lists: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias("list_name"), "*") for name, rows in lists.items())
 
 
-def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
+def where_computed(rows: DataFrame, condition: str) -> DataFrame:
     """``rows.where(condition)`` for a condition on columns that are costly to compute, such as parsed cells.
 
     Spark moves an ordinary filter below the projection, which repeats the parsing for every mention of a column.
     Generating zero or one row has the same result and stays where it is.
     """
-    return rows.select("*", F.explode(F.when(condition, F.array(F.lit(True)))).alias("_kept")).drop("_kept")
+    return rows.selectExpr("*", f"explode(CASE WHEN {condition} THEN array(true) END) AS _kept").drop("_kept")
 
 
-def rows_of(records: Sequence[Mapping[str, object]]) -> Column:
-    """A generator that turns each input row into these rows, whose cells are columns or constants."""
-    structs = [F.struct(*(F.lit(cell).alias(name) for name, cell in record.items())) for record in records]
-    return F.inline(F.array(*structs))
+def parse_distinct(rows: DataFrame, column: str, parsed: Column) -> DataFrame:
+    """The one ``column``, as ``parsed``, for each of its distinct texts: far less to parse than one per row.
 
-
-def named(columns: Mapping[str, Column]) -> list[Column]:
-    """The columns under their names, for ``select`` and ``agg``."""
-    return [column.alias(name) for name, column in columns.items()]
+    As in ``where_computed``, a generator keeps Spark from moving the parsing down to the scan.
+    """
+    return rows.select(column).distinct().select(F.explode(F.array(parsed)).alias(column))

@@ -1,29 +1,58 @@
 """Technical indicators over sessions. All windows share one partitioning and one sort."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.arithmetic import change
-from candlemill.operators.sessions import in_session_order, newest_sessions
+from candlemill.functions.formulas import formulas
+from candlemill.operators.sessions import SESSION_ORDER, last_sessions, newest_sessions
 from candlemill.operators.symbols import attach
 from candlemill.schemas import FEATURE_TABLE, INDICATOR_COLUMNS, SESSION_KEY, VALUE_COLUMNS, require_columns
 
-RETURN_SPANS = (1, 3, 5, 10, 20)
+WEEK = 5
 
 # The sessions that the longest indicator, the 50-session mean, looks at.
 LOOKBACK_SESSIONS = 50
 
+_RATIOS = {
+    "price_vs_ma20": "try_divide(close, ma_20) - 1",
+    "ma5_vs_ma20": "try_divide(ma_5, ma_20) - 1",
+    "volatility_change": "try_divide(volatility_5d, volatility_20d) - 1",
+    "drawdown_20d": "try_divide(close, rolling_max_20d) - 1",
+    "volume_ratio_5_20": "try_divide(volume_ma_5, volume_ma_20)",
+    "daily_range": "try_divide(high - low, close)",
+    "body_ratio": "if(high = low, 0.0, abs(close - open) / (high - low))",
+    "close_position": "if(high = low, 0.5, (close - low) / (high - low))",
+}
+
 
 def with_indicators(daily: DataFrame) -> DataFrame:
-    """Add the 22 indicators to sessions. One is null until its window is full, or if it divides by zero."""
+    """Add the 22 indicators to sessions. One is null until its window is full, or if it divides by zero.
+
+    Spark adds up a sliding frame afresh for every row. The long means and the high are therefore put together from
+    weekly figures: ten lookups instead of fifty additions for the 50-session mean.
+    """
     require_columns(daily, (*SESSION_KEY, *VALUE_COLUMNS), "the session table")
-    derived = daily.withColumns(_trailing_levels()).withColumns(_volatilities()).withColumns(_ratios() | _candle_shape())
-    return derived.select(*daily.columns, *INDICATOR_COLUMNS)
+    from_sessions = {
+        **{f"return_{span}d": f"try_divide(close, {_earlier('close', span)}) - 1" for span in (1, 3, 5, 10, 20)},
+        "volume_change_1d": f"try_divide(volume, {_earlier('volume', 1)}) - 1",
+        "week_closes": _rolling("sum", "close", WEEK),
+        "week_volume": _rolling("sum", "volume", WEEK),
+        "week_high": _rolling("max", "close", WEEK),
+    }
+    highs = _weekly("week_high", 20)
+    from_weeks = {
+        **{f"ma_{span}": _mean("week_closes", span) for span in (5, 20, LOOKBACK_SESSIONS)},
+        **{f"volume_ma_{span}": _mean("week_volume", span) for span in (5, 20)},
+        **{f"volatility_{span}d": _rolling("stddev_samp", "return_1d", span) for span in (5, 20)},
+        "rolling_max_20d": f"if({highs[-1]} IS NULL, NULL, greatest({', '.join(highs)}))",
+    }
+    derived = daily.withColumns(formulas(from_sessions)).withColumns(formulas(from_weeks))
+    return derived.withColumns(formulas(_RATIOS)).select(*daily.columns, *INDICATOR_COLUMNS)
 
 
 def latest_indicators(daily: DataFrame) -> DataFrame:
     """Each symbol's newest session with its indicators, computed from just the sessions that bear on it."""
-    return with_indicators(newest_sessions(daily, LOOKBACK_SESSIONS)).where(F.col("age") == 1).drop("age")
+    return with_indicators(newest_sessions(daily, LOOKBACK_SESSIONS)).where("age = 1").drop("age")
 
 
 def with_sector_code(daily: DataFrame, dimension: DataFrame | None) -> DataFrame:
@@ -47,50 +76,20 @@ def feature_table(daily: DataFrame, dimension: DataFrame | None = None, in_key_o
     return features.select(*FEATURE_TABLE)
 
 
-def trailing_return(span: int) -> Column:
-    """The change of the close over the last ``span`` sessions."""
-    return change("close", F.lag("close", span).over(in_session_order()))
-
+def _earlier(column: str, sessions: int) -> str:
+    return f"lag({column}, {sessions}) OVER ({SESSION_ORDER})" if sessions else column
 
-def _trailing_levels() -> dict[str, Column]:
-    order = in_session_order()
-    session_no = F.row_number().over(order)
 
-    def rolling(aggregate: Column, span: int) -> Column:
-        return F.when(session_no >= span, aggregate.over(order.rowsBetween(1 - span, 0)))
+def _rolling(aggregate: str, column: str, span: int) -> str:
+    """Values are counted and not just rows, because a zero close leaves a hole in the returns."""
+    frame = last_sessions(span)
+    return f"if(count({column}) OVER {frame} = {span}, {aggregate}({column}) OVER {frame}, NULL)"
 
-    return {
-        **{f"return_{span}d": trailing_return(span) for span in RETURN_SPANS},
-        **{f"ma_{span}": rolling(F.avg("close"), span) for span in (5, 20, LOOKBACK_SESSIONS)},
-        **{f"volume_ma_{span}": rolling(F.avg("volume"), span) for span in (5, 20)},
-        "rolling_max_20d": rolling(F.max("close"), 20),
-        "volume_change_1d": change("volume", F.lag("volume").over(order)),
-    }
 
+def _weekly(figure: str, span: int) -> list[str]:
+    """A weekly figure for each of the weeks that make up the last ``span`` sessions, newest first."""
+    return [_earlier(figure, back) for back in range(0, span, WEEK)]
 
-def _volatilities() -> dict[str, Column]:
-    def deviation(span: int) -> Column:
-        frame = in_session_order().rowsBetween(1 - span, 0)
-        # A zero close leaves a hole in the returns, so the values are counted and not just the rows.
-        return F.when(F.count("return_1d").over(frame) == span, F.stddev_samp("return_1d").over(frame))
 
-    return {f"volatility_{span}d": deviation(span) for span in (5, 20)}
-
-
-def _ratios() -> dict[str, Column]:
-    return {
-        "price_vs_ma20": change("close", "ma_20"),
-        "ma5_vs_ma20": change("ma_5", "ma_20"),
-        "volatility_change": change("volatility_5d", "volatility_20d"),
-        "drawdown_20d": change("close", "rolling_max_20d"),
-        "volume_ratio_5_20": F.try_divide("volume_ma_5", "volume_ma_20"),
-    }
-
-
-def _candle_shape() -> dict[str, Column]:
-    close, spread = F.col("close"), F.col("high") - F.col("low")
-    return {
-        "daily_range": F.try_divide(spread, close),
-        "body_ratio": F.when(spread == 0, 0.0).otherwise(F.abs(close - F.col("open")) / spread),
-        "close_position": F.when(spread == 0, 0.5).otherwise((close - F.col("low")) / spread),
-    }
+def _mean(weekly_sum: str, span: int) -> str:
+    return f"({' + '.join(_weekly(weekly_sum, span))}) / {span}"

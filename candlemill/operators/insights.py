@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.operators.frames import rows_of, union_all
+from candlemill.functions.formulas import named, rows_of, sql_texts
+from candlemill.operators.frames import union_all
 from candlemill.operators.ranking import on_latest, top_rows
 
 STRONG_EXPECTED_RETURN = 0.02
@@ -11,74 +12,69 @@ STRONG_EXPECTED_RETURN = 0.02
 
 def forecast_briefing(forecasts: DataFrame, backtest_days: DataFrame, picks: int = 10) -> DataFrame:
     """The latest day's best forecasts as findings 1 to ``picks``, and the backtest's lead as finding 0."""
-    expected = F.col("predicted_return")
-    best = top_rows(on_latest(forecasts, "trading_date"), [expected.desc(), "symbol"], picks, "insight_no")
     pick = _finding(
         "expected_return_5d",
-        expected,
-        F.when(expected >= STRONG_EXPECTED_RETURN, "success").otherwise("info"),
-        F.format_string("%s is forecast to move %+.2f%% over five sessions.", "symbol", 100 * expected),
-        F.col("symbol"),
+        value="predicted_return",
+        severity=f"if(predicted_return >= {STRONG_EXPECTED_RETURN}, 'success', 'info')",
+        message=("%s is forecast to move %+.2f%% over five sessions.", "symbol", "100 * predicted_return"),
+        symbol="symbol",
     )
-    lead = F.col("cumulative_return") - F.col("benchmark_cumulative_return")
+    lead = "(cumulative_return - benchmark_cumulative_return)"
     against_market = _finding(
         "backtest_outperformance",
-        lead,
-        F.when(lead < 0, "warning").otherwise("success"),
-        F.format_string("Before costs, the backtest ends %+.2f%% against the market.", 100 * lead),
+        value=lead,
+        severity=f"if({lead} < 0, 'warning', 'success')",
+        message=("Before costs, the backtest ends %+.2f%% against the market.", f"100 * {lead}"),
     )
+    best = top_rows(on_latest(forecasts, "trading_date"), [F.desc("predicted_return"), "symbol"], picks, "insight_no")
     findings = union_all(
         [
-            best.select("insight_no", rows_of([pick])),
-            _last_day(backtest_days).select(F.lit(0).alias("insight_no"), rows_of([against_market])),
+            best.select("insight_no", *named(pick)),
+            _last_day(backtest_days).select(*named({"insight_no": "0", **against_market})),
         ]
     )
-    return findings.select(
-        "insight_no", _latest_date(forecasts), "symbol", "metric_name", "metric_value", "severity", "message"
-    )
+    return findings.select("insight_no", _latest_date(forecasts), *pick)
 
 
 def signal_briefing(signals: DataFrame, scorecard: DataFrame, backtest_days: DataFrame) -> DataFrame:
     """The latest day's gated counts and top candidates, the ungated accuracy and the net backtest return."""
-    sells, holds, buys = (F.count_if(F.col("adjusted_signal") == name) for name in ("SELL", "HOLD", "BUY"))
+    buys, sells, holds = (f"count_if(adjusted_signal = '{name}')" for name in ("BUY", "SELL", "HOLD"))
     counts = _finding(
         "adjusted_buy_count",
-        buys,
-        F.when(buys > 0, "success").otherwise("info"),
-        F.format_string("After the confidence gate there are %d BUY, %d SELL and %d HOLD signals.", buys, sells, holds),
+        value=buys,
+        severity=f"if({buys} > 0, 'success', 'info')",
+        message=("After the confidence gate there are %d BUY, %d SELL and %d HOLD signals.", buys, sells, holds),
     )
 
-    def top_candidate(side: str, severity: str) -> dict[str, object]:
+    def top_candidate(side: str, severity: str) -> dict[str, str]:
         probability = f"{side.lower()}_probability"
-        symbol, highest = F.min(F.struct(-F.col(probability), "symbol"))["symbol"], F.max(probability)
-        message = F.format_string(f"%s is the likeliest {side}, at %.1f%%.", symbol, 100 * highest)
-        return _finding(probability, highest, severity, message, symbol)
+        symbol, highest = f"min_by(symbol, struct(-{probability}, symbol))", f"max({probability})"
+        message = (f"%s is the likeliest {side}, at %.1f%%.", symbol, f"100 * {highest}")
+        return _finding(probability, highest, sql_texts(severity), message, symbol)
 
-    accuracy, net = F.col("accuracy"), F.col("cumulative_return_net")
-    right = _finding("accuracy", accuracy, "info", F.format_string("%.2f%% of the ungated signals were right.", accuracy))
-    earned = _finding(
-        "cumulative_return_net", net, "success", F.format_string("The BUY backtest ends %+.2f%% after costs.", 100 * net)
-    )
+    right = _finding("accuracy", "accuracy", "'info'", ("%.2f%% of the ungated signals were right.", "accuracy"))
+    net = "cumulative_return_net"
+    earned = _finding(net, net, "'success'", ("The BUY backtest ends %+.2f%% after costs.", f"100 * {net}"))
     of_the_day = rows_of([counts, top_candidate("BUY", "success"), top_candidate("SELL", "warning")])
     findings = union_all(
         [
             on_latest(signals, "trading_date").groupBy("trading_date").agg(of_the_day),
-            scorecard.where(F.col("signal_kind") == "raw").select(rows_of([right])),
-            _last_day(backtest_days).select(rows_of([earned])),
+            scorecard.where("signal_kind = 'raw'").select(*named(right)),
+            _last_day(backtest_days).select(*named(earned)),
         ]
     )
     return findings.select("metric_name", _latest_date(signals), "symbol", "metric_value", "severity", "message")
 
 
-def _finding(
-    name: str, value: Column, severity: Column | str, message: Column, symbol: Column | None = None
-) -> dict[str, object]:
+def _finding(name: str, value: str, severity: str, message: tuple[str, ...], symbol: str = "NULL") -> dict[str, str]:
+    """The formulas of one finding. ``message`` is a format and the formulas that fill it."""
+    wording, *arguments = message
     return {
-        "symbol": F.lit(symbol).cast("string"),
-        "metric_name": name,
-        "metric_value": value.cast("double"),
+        "symbol": f"string({symbol})",
+        "metric_name": sql_texts(name),
+        "metric_value": f"double({value})",
         "severity": severity,
-        "message": message,
+        "message": f"format_string({sql_texts(wording)}, {', '.join(arguments)})",
     }
 
 

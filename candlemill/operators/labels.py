@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.arithmetic import change
-from candlemill.functions.signals import RISK_RETURN, SIGNAL_RETURN, return_signal, signal_label
-from candlemill.operators.sessions import in_session_order
+from candlemill.functions.formulas import formulas
+from candlemill.functions.signals import RISK_RETURN, SIGNAL_RETURN, return_signal, return_to, signal_label
+from candlemill.operators.sessions import SESSION_ORDER
 from candlemill.schemas import require_columns
 
 HORIZON = 5
@@ -25,14 +25,14 @@ def with_outcomes(daily: DataFrame, horizon: int = HORIZON, signal_return: float
     if horizon < 1:
         raise ValueError(f"the horizon must be at least one session, not {horizon}")
     sources = {"target_date": "trading_date", "future_open": "open", "target_close": "close"}
-    future = {name: F.lead(source, horizon).over(in_session_order()) for name, source in sources.items()}
-    signal = return_signal("target_return", -signal_return, signal_return)
-    classes = {
-        "target_signal": signal,
-        "target_label": signal_label(signal),
-        "risk_drop_label": (F.col("target_return") <= RISK_RETURN).cast("int"),
-    }
-    return daily.withColumns(future).withColumn("target_return", change("target_close", "close")).withColumns(classes)
+    future = {name: f"lead({source}, {horizon}) OVER ({SESSION_ORDER})" for name, source in sources.items()}
+    return (
+        daily.withColumns(formulas(future))
+        .withColumn("target_return", return_to("target_close"))
+        .withColumn("target_signal", return_signal("target_return", -signal_return, signal_return))
+        .withColumn("target_label", signal_label("target_signal"))
+        .withColumn("risk_drop_label", F.expr(f"int(target_return <= {RISK_RETURN})"))
+    )
 
 
 def with_outperformance(outcomes: DataFrame, relative_to_future: bool = True) -> DataFrame:
@@ -41,12 +41,12 @@ def with_outperformance(outcomes: DataFrame, relative_to_future: bool = True) ->
     By default the gain is measured against the future close, so 100 to 110 is 0.0909; published labels are
     defined that way. ``relative_to_future=False`` gives the usual return.
     """
-    gain = 1 - F.try_divide("close", "target_close") if relative_to_future else change("target_close", "close")
-    known = outcomes.withColumn("future_return", gain).where(F.col("future_return").isNotNull())
+    gain = F.expr("1 - try_divide(close, target_close)") if relative_to_future else return_to("target_close")
+    known = outcomes.withColumn("future_return", gain).where("future_return IS NOT NULL")
     # One row per date: the calendar bounds the broadcast, and no date's rows gather in one task.
     market = known.groupBy("trading_date").agg(F.avg("future_return").alias("benchmark_return"))
-    lead = F.col("future_return") - F.col("benchmark_return")
-    return known.join(F.broadcast(market), "trading_date").withColumn("label", (lead >= BENCHMARK_TOLERANCE).cast("int"))
+    label = F.expr(f"int(future_return - benchmark_return >= {BENCHMARK_TOLERANCE})")
+    return known.join(F.broadcast(market), "trading_date").withColumn("label", label)
 
 
 def trainable_rows(

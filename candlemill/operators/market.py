@@ -1,18 +1,15 @@
 """Views of the market for dashboards: size and quality, daily totals, leaders and sectors."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions import bar_rules
-from candlemill.functions.arithmetic import total
+from candlemill.functions.formulas import named, sql_name
 from candlemill.operators.browse import tidy_symbols
-from candlemill.operators.frames import named, named_lists
-from candlemill.operators.indicators import trailing_return
+from candlemill.operators.frames import named_lists
 from candlemill.operators.ranking import top_rows
-from candlemill.operators.sessions import complete_bars, newest_sessions, sessions
 from candlemill.operators.symbols import attach, sector_or_unknown
 
 
@@ -23,47 +20,37 @@ def price_scorecard(prices: DataFrame) -> DataFrame:
         "negative_volume": bar_rules.negative_volume(),
         "invalid_ohlc": bar_rules.outside_range(),
     }
-    per_symbol = prices.groupBy("symbol").agg(
-        F.count("*").alias("rows"),
-        F.count_distinct("date").alias("keys"),
-        F.min("trading_date").alias("min_date"),
-        F.max("trading_date").alias("max_date"),
-        *(F.count_if(found).alias(name) for name, found in faults.items()),
-    )
-    return per_symbol.agg(
-        total("rows").alias("total_rows"),
-        F.count("*").alias("total_symbols"),
-        F.min("min_date").alias("min_date"),
-        F.max("max_date").alias("max_date"),
-        *(total(name).alias(name) for name in faults),
-        total(F.col("rows") - F.col("keys")).alias("duplicate_keys"),
-    )
+    per_symbol = {
+        "bars": "count(*)",
+        "first_time": "min(date)",
+        "last_time": "max(date)",
+        **{name: F.count_if(found) for name, found in faults.items()},
+    }
+    overall = {
+        "total_rows": "zeroifnull(sum(bars))",
+        "total_symbols": "count(*)",
+        "min_date": "date(min(first_time))",
+        "max_date": "date(max(last_time))",
+        **{name: f"zeroifnull(sum({name}))" for name in faults},
+    }
+    # Counted apart, so that the one large shuffle carries only the keys.
+    distinct_keys = prices.agg(F.count_distinct("symbol", "date")).scalar()
+    scorecard = prices.groupBy("symbol").agg(*named(per_symbol)).agg(*named(overall))
+    return scorecard.withColumn("duplicate_keys", F.col("total_rows") - distinct_keys)
 
 
 def daily_totals(prices: DataFrame, days: int = 180) -> DataFrame:
     """Total volume and mean close over all price rows, for each of the latest days."""
-    totals = prices.groupBy("trading_date").agg(F.sum("volume").alias("total_volume"), F.avg("close").alias("avg_close"))
+    totals = prices.groupBy("trading_date").agg(*named({"total_volume": "sum(volume)", "avg_close": "avg(close)"}))
     return totals.orderBy(F.desc("trading_date")).limit(days)
 
 
-def chosen_day(rows: DataFrame, day: date | None) -> Column:
-    """``day``, or without one the latest ``trading_date`` of the rows."""
-    return rows.agg(F.max("trading_date")).scalar() if day is None else F.lit(day)
-
-
-def sessions_until(bars: DataFrame, day: date | None) -> DataFrame:
-    """The sessions up to and including ``day``, or all of them."""
-    return sessions(bars) if day is None else sessions(bars).where(F.col("trading_date") <= day)
-
-
-def sector_returns(bars: DataFrame, companies: DataFrame, day: date | None = None, length: int = 15) -> DataFrame:
-    """The sectors with the highest mean five-session return on a day, by default the latest."""
-    recent = newest_sessions(sessions_until(bars, day), 6).withColumn("return_5d", trailing_return(5))
-    of_the_day = recent.where(F.col("trading_date") == chosen_day(complete_bars(bars), day)).dropna(subset="return_5d")
+def sector_returns(features: DataFrame, companies: DataFrame, length: int = 15) -> DataFrame:
+    """The sectors with the highest mean five-session return among one day's feature rows."""
     sectors = (
-        attach(of_the_day, companies, "sector")
+        attach(features.dropna(subset="return_5d"), companies, "sector")
         .groupBy(sector_or_unknown(), "trading_date")
-        .agg(F.avg("return_5d").alias("avg_return_5d"), F.count("*").alias("stock_count"))
+        .agg(*named({"avg_return_5d": "avg(return_5d)", "stock_count": "count(*)"}))
     )
     ranked = top_rows(sectors, [F.desc("avg_return_5d"), "sector"], length)
     return ranked.select("sector", "rank", "trading_date", "avg_return_5d", "stock_count")
@@ -76,11 +63,11 @@ def leader_boards(features: DataFrame, prices: DataFrame, length: int = 10, turn
     """
 
     def board(rows: DataFrame, metric: str, order: Sequence[Column], limit: int = length) -> DataFrame:
-        ranked = top_rows(rows, [*order, F.asc("symbol")], limit)
-        return ranked.select("rank", "symbol", "close", F.col(metric).alias("metric_value"))
+        ranked = top_rows(rows, [*order, "symbol"], limit)
+        return ranked.selectExpr("rank", "symbol", "close", f"{metric} AS metric_value")
 
     movers = features.dropna(subset="return_5d")
-    traded = prices.groupBy("symbol").agg(F.sum("volume").alias("volume"), F.avg("close").alias("close"))
+    traded = prices.groupBy("symbol").agg(*named({"volume": "sum(volume)", "close": "avg(close)"}))
     return named_lists(
         {
             "gainers": board(movers, "return_5d", [F.desc("return_5d")]),
@@ -95,18 +82,9 @@ def leader_boards(features: DataFrame, prices: DataFrame, length: int = 10, turn
 def price_matrix(prices: DataFrame, symbols: Sequence[str]) -> DataFrame:
     """One row per day with ``close_<symbol>``, its last close, and ``volume_<symbol>``, its summed volume."""
     chosen = tidy_symbols(symbols)
-    order = F.struct("date", *(["row_seq"] if "row_seq" in prices.columns else []))
-    daily = (
-        prices.where(F.col("symbol").isin(chosen))
-        .groupBy("trading_date", "symbol")
-        .agg(
-            F.max_by("close", F.when(F.col("close").isNotNull(), order)).alias("close"),
-            F.coalesce(F.sum("volume"), F.lit(0.0)).alias("volume"),
-        )
-    )
-    columns = {
-        f"{value}_{symbol.lower()}": F.max(F.when(F.col("symbol") == symbol, F.col(value)))
-        for value in ("close", "volume")
-        for symbol in chosen
-    }
-    return daily.groupBy("trading_date").agg(*named(columns))
+    order = "struct(date, row_seq)" if "row_seq" in prices.columns else "struct(date, close)"
+    values = {"close": f"max_by(close, if(close IS NULL, NULL, {order}))", "volume": "zeroifnull(sum(volume))"}
+    daily = prices.where(F.col("symbol").isin(chosen)).groupBy("trading_date", "symbol").agg(*named(values))
+    wide = daily.groupBy("trading_date").pivot("symbol", chosen).agg(*named({name: f"max({name})" for name in values}))
+    columns = {f"{value}_{symbol.lower()}": sql_name(f"{symbol}_{value}") for value in values for symbol in chosen}
+    return wide.select("trading_date", *named(columns))

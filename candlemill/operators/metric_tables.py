@@ -4,10 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType, StringType
+from pyspark.sql.types import BooleanType, NumericType, StringType, StructField
 
+from candlemill.functions.formulas import named, rows_of, sql_name, sql_texts
 from candlemill.functions.json_text import enclosed_json, enclosed_value
-from candlemill.operators.frames import rows_of, union_all
+from candlemill.operators.frames import union_all
 
 
 def flatten_reports(reports: DataFrame) -> DataFrame:
@@ -17,16 +18,13 @@ def flatten_reports(reports: DataFrame) -> DataFrame:
     """
     identity = ("report_id", "model_run_id", "model_name", "metric_group")
     members = F.explode(enclosed_value("json", "map<string, variant>")).alias("metric_name", "member")
+    by_first_character = {
+        "metric_value": """if(left(as_json, 1) IN ('"', '[', '{'), NULL, try_cast(member AS double))""",
+        "metric_text": """if(left(as_json, 1) = '"', string(member), NULL)""",
+        "metric_json": "if(left(as_json, 1) IN ('[', '{'), as_json, NULL)",
+    }
     rows = reports.withColumn("json", enclosed_json("body")).select(*identity, members)
-    member, as_json = F.col("member"), F.col("as_json")
-    is_text, is_nested = as_json.startswith('"'), as_json.startswith("[") | as_json.startswith("{")
-    return rows.withColumn("as_json", F.to_json(member)).select(
-        *identity,
-        "metric_name",
-        F.when(~is_text & ~is_nested, member.try_cast("double")).alias("metric_value"),
-        F.when(is_text, member.try_cast("string")).alias("metric_text"),
-        F.when(is_nested, as_json).alias("metric_json"),
-    )
+    return rows.withColumn("as_json", F.to_json("member")).select(*identity, "metric_name", *named(by_first_character))
 
 
 def long_metrics(groups: Mapping[str, DataFrame]) -> DataFrame:
@@ -35,18 +33,17 @@ def long_metrics(groups: Mapping[str, DataFrame]) -> DataFrame:
     Columns that are neither numbers nor text, such as matrices, are left out.
     """
 
-    def unpivoted(group: str, measures: DataFrame) -> DataFrame:
-        records = [
-            {
-                "metric_group": group,
-                "metric_name": column.name,
-                "metric_value": (F.lit(None) if is_text else F.col(column.name)).cast("double"),
-                "metric_text": (F.col(column.name) if is_text else F.lit(None)).cast("string"),
-            }
-            for column in measures.schema
-            if (is_text := isinstance(column.dataType, StringType))
-            or isinstance(column.dataType, NumericType | BooleanType)
-        ]
-        return measures.select(rows_of(records))
-
-    return union_all(unpivoted(group, measures) for group, measures in groups.items())
+    def metric(group: str, column: StructField) -> dict[str, str]:
+        is_text = isinstance(column.dataType, StringType)
+        return {
+            "metric_group": sql_texts(group),
+            "metric_name": sql_texts(column.name),
+            "metric_value": f"double({'NULL' if is_text else sql_name(column.name)})",
+            "metric_text": f"string({sql_name(column.name) if is_text else 'NULL'})",
+        }
+
+    scalar = NumericType | BooleanType | StringType
+    return union_all(
+        table.select(rows_of(metric(group, column) for column in table.schema if isinstance(column.dataType, scalar)))
+        for group, table in groups.items()
+    )

@@ -24,15 +24,14 @@ ANSWER_SCHEMA = f"struct<code: string, data: array<struct<{_ITEM_SCHEMA}>>>"
 
 def read_answers(payloads: DataFrame) -> DataFrame:
     """Each payload with its quote ``items``, or with the ``skip_reason`` why it has none."""
-    parsed = payloads.withColumn("json", enclosed_json("body")).withColumn("answer", enclosed_value("json", ANSWER_SCHEMA))
-    skip_reason = (
-        F.when(F.col("answer").isNull(), "not_a_json_object")
-        .when(~F.col("answer.code").eqNullSafe(SUCCESS_CODE), "unsuccessful")
-        .when(F.coalesce(F.array_size("answer.data"), F.lit(0)) == 0, "no_data")
-    )
-    items = F.when(F.col("skip_reason").isNull(), F.col("answer.data"))
-    return parsed.withColumn("skip_reason", skip_reason).select(
-        "payload_id", "fetched_at", "skip_reason", items.alias("items")
+    skip_reason = f"""CASE WHEN answer IS NULL THEN 'not_a_json_object'
+        WHEN answer.code IS DISTINCT FROM '{SUCCESS_CODE}' THEN 'unsuccessful'
+        WHEN zeroifnull(array_size(answer.data)) = 0 THEN 'no_data' END"""
+    return (
+        payloads.withColumn("json", enclosed_json("body"))
+        .withColumn("answer", enclosed_value("json", ANSWER_SCHEMA))
+        .withColumn("skip_reason", F.expr(skip_reason))
+        .selectExpr("payload_id", "fetched_at", "skip_reason", "if(skip_reason IS NULL, answer.data, NULL) AS items")
     )
 
 

@@ -2,36 +2,31 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.arithmetic import ColumnOrName
+from candlemill.functions.formulas import ColumnOrName, named
 from candlemill.sources.scratch import materialize
 
+Order = Sequence[ColumnOrName]
 
-def top_per_group(
-    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], limit: int, rank: str = "rank"
-) -> DataFrame:
+
+def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, limit: int, rank: str = "rank") -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in ``rank``.
 
     Spark applies the limit before the shuffle too, so a hot group sends ``limit`` rows per input partition.
     """
     _require_positive(limit)
     numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    return numbered.where(F.col(rank) <= limit)
+    return numbered.where(f"{rank} <= {limit}")
 
 
-def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], limit: int, rank: str = "rank") -> DataFrame:
+def top_rows(rows: DataFrame, order: Order, limit: int, rank: str = "rank") -> DataFrame:
     """The first ``limit`` rows of the whole table, numbered from 1. Only those rows meet in one task."""
     _require_positive(limit)
     return rows.orderBy(*order).limit(limit).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
 
-def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per key: the lowest in ``order``."""
-    return top_per_group(rows, key, order, 1, "_place").drop("_place")
-
-
 def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the highest in ``order``."""
     return top_per_group(rows, key, [F.desc(name) for name in order], 1, "_place").drop("_place")
@@ -42,9 +37,7 @@ def on_latest(rows: DataFrame, date_column: str) -> DataFrame:
     return rows.where(F.col(date_column) == rows.agg(F.max(date_column)).scalar())
 
 
-def running_totals(
-    rows: DataFrame, order: Sequence[ColumnOrName], counts: Sequence[str], group: Sequence[str] = ()
-) -> DataFrame:
+def running_totals(rows: DataFrame, order: Column, counts: Sequence[str], group: Sequence[str] = ()) -> DataFrame:
     """For each of ``counts``, add ``<name>_so_far`` through this row in ``order``, and ``<name>_total``.
 
     A plain window would put a whole group in one task. Here the rows are cut into balanced ranges of the order;
@@ -52,27 +45,27 @@ def running_totals(
     within a group.
     """
     # Range bounds are sampled, so they are fixed in a table before two branches rely on them.
-    ranged = materialize(rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
+    ranged = materialize(rows.repartitionByRange(*group, order).withColumn("_range", F.spark_partition_id()))
     range_key = [*group, "_range"]
     all_ranges = Window.partitionBy(*group)
-    ranges_so_far = all_ranges.orderBy("_range")
+    earlier_ranges = all_ranges.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranged.groupBy(*range_key)
-        .agg(*(F.sum(name).alias(name) for name in counts))
+        .agg(*named({name: f"sum({name})" for name in counts}))
         .select(
             *range_key,
-            *((F.sum(name).over(ranges_so_far) - F.col(name)).alias(f"{name}_so_far") for name in counts),
+            *(F.zeroifnull(F.sum(name).over(earlier_ranges)).alias(f"{name}_so_far") for name in counts),
             *(F.sum(name).over(all_ranges).alias(f"{name}_total") for name in counts),
         )
     )
-    within = Window.partitionBy(*range_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy(*range_key).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     lifted = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(within) for name in counts}
     return ranged.join(offsets, range_key).withColumns(lifted).drop("_range")
 
 
-def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], position: str = "position") -> DataFrame:
-    """Number all rows from 1 in a unique ``order``, without gathering them in one task."""
-    counted = running_totals(rows.withColumn("_one", F.lit(1)), order, ["_one"])
+def number_rows(rows: DataFrame, unique_column: str, position: str = "position") -> DataFrame:
+    """Number all rows from 1 in the order of a column, without gathering them in one task."""
+    counted = running_totals(rows.withColumn("_one", F.lit(1)), F.asc(unique_column), ["_one"])
     return counted.select(*rows.columns, F.col("_one_so_far").alias(position))
 
 

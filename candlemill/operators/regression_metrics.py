@@ -2,67 +2,53 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from candlemill.functions.arithmetic import change, fraction
+from candlemill.functions.formulas import formulas, named
 from candlemill.functions.signals import same_direction
-from candlemill.operators.frames import named
 
 
 def price_errors(forecasts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Errors of ``predicted_close`` against ``target_close``, in price and in return; ``mape`` is in percent."""
-
-    def errors(forecast: str) -> dict[str, Column]:
-        error = F.col(forecast) - F.col("target_close")
-        return_error = change(forecast, "close") - change("target_close", "close")
-        return {
-            "mae": _mean_absolute(error),
-            "rmse": _root_mean_square(error),
-            "mape": _mean_absolute(F.try_divide(100 * error, "target_close")),
-            "r2": _explained(error, F.col("target_close")),
-            "return_mae": _mean_absolute(return_error),
-            "return_rmse": _root_mean_square(return_error),
-        }
-
+    """Errors of settled price forecasts, in price and in return; ``mape`` is in percent."""
+    errors = {
+        "error": "predicted_close - target_close",
+        "return_error": "predicted_return - actual_return",
+        "move": "target_close - close",
+        "agrees": same_direction(),
+    }
     measures = {
-        "row_count": F.count("*"),
-        **errors("predicted_close"),
-        "directional_accuracy": 100 * fraction(same_direction()),
-        **{f"baseline_{name}": error for name, error in errors("close").items() if name != "r2"},
+        "row_count": "count(*)",
+        "mae": "avg(abs(error))",
+        "rmse": "sqrt(avg(error * error))",
+        "mape": "avg(abs(try_divide(100 * error, target_close)))",
+        "r2": "1 - try_divide(avg(error * error), var_pop(target_close))",
+        "return_mae": "avg(abs(return_error))",
+        "return_rmse": "sqrt(avg(return_error * return_error))",
+        "directional_accuracy": "100 * avg(int(agrees))",
+        "baseline_mae": "avg(abs(move))",
+        "baseline_rmse": "sqrt(avg(move * move))",
+        "baseline_mape": "avg(abs(try_divide(100 * move, target_close)))",
+        "baseline_return_mae": "avg(abs(actual_return))",
+        "baseline_return_rmse": "sqrt(avg(actual_return * actual_return))",
     }
-    return forecasts.groupBy(*by).agg(*named(measures))
+    return forecasts.withColumns(formulas(errors)).groupBy(*by).agg(*named(measures))
 
 
 def return_errors(forecasts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Errors of ``predicted_return`` against ``actual_return``; ``mape`` is a fraction and skips zero outcomes."""
-    actual, predicted = F.col("actual_return"), F.col("predicted_return")
-    error = actual - predicted
+    """Errors of settled return forecasts; ``mape`` is a fraction and skips zero outcomes."""
     measures = {
-        "row_count": F.count("*"),
-        "mae": _mean_absolute(error),
-        "rmse": _root_mean_square(error),
-        "max_abs_error": F.max(F.abs(error)),
-        "r2": _explained(error, actual),
-        "mape": _mean_absolute(F.try_divide(error, actual)),
-        "sign_accuracy": 100 * fraction(F.signum(actual) == F.signum(predicted)),
-        "baseline_mae": _mean_absolute(actual),
-        "baseline_rmse": _root_mean_square(actual),
-        "avg_predicted": F.avg(predicted),
-        "min_predicted": F.min(predicted),
-        "max_predicted": F.max(predicted),
-        "positive_ratio": fraction(predicted > 0),
+        "row_count": "count(*)",
+        "mae": "avg(abs_error)",
+        "rmse": "sqrt(avg(abs_error * abs_error))",
+        "max_abs_error": "max(abs_error)",
+        "r2": "1 - try_divide(avg(abs_error * abs_error), var_pop(actual_return))",
+        "mape": "avg(try_divide(abs_error, abs(actual_return)))",
+        "sign_accuracy": "100 * avg(int(signum(actual_return) = signum(predicted_return)))",
+        "baseline_mae": "avg(abs(actual_return))",
+        "baseline_rmse": "sqrt(avg(actual_return * actual_return))",
+        "avg_predicted": "avg(predicted_return)",
+        "min_predicted": "min(predicted_return)",
+        "max_predicted": "max(predicted_return)",
+        "positive_ratio": "avg(int(predicted_return > 0))",
     }
     return forecasts.groupBy(*by).agg(*named(measures))
-
-
-def _mean_absolute(error: Column) -> Column:
-    return F.avg(F.abs(error))
-
-
-def _root_mean_square(error: Column) -> Column:
-    return F.sqrt(F.avg(error * error))
-
-
-def _explained(error: Column, actual: Column) -> Column:
-    return 1 - F.try_divide(F.avg(error * error), F.var_pop(actual))

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.arithmetic import fraction, share
 from candlemill.functions.cells import tidy_symbol
-from candlemill.functions.signals import RISK_CONFIDENCE, risk_label, risk_name
-from candlemill.operators.frames import named
-from candlemill.operators.joins import lookup
+from candlemill.functions.formulas import formulas, named, rows_of, sql_texts
+from candlemill.functions.signals import RISK_CONFIDENCE, risk_label
+from candlemill.operators.binary_metrics import binary_scorecard, score_curve
 from candlemill.operators.ranking import on_latest, top_rows
+from candlemill.operators.skew import lookup
 from candlemill.operators.symbols import attach, sector_or_unknown
 from candlemill.schemas import VALUE_COLUMNS, require_columns
 
@@ -19,18 +19,32 @@ ALERT_KEY = ("symbol", "prediction_date")
 # The indicators shown beside an alert.
 ALERT_INDICATORS = ("return_5d", "drawdown_20d", "volatility_5d", "volume_ratio_5_20", "daily_range", "close_position")
 
-_LEVELS = ("total_rows", "high_risk_count", "high_risk_ratio", "avg_risk_probability", "max_risk_probability")
+# What ``alert_rows`` and ``evaluation_rows`` need of the session that a prediction was made on.
+ALERT_CONTEXT = ("target_date", *VALUE_COLUMNS, *ALERT_INDICATORS)
+OUTCOME_CONTEXT = ("close", "target_date", "target_close", "target_return", "risk_drop_label")
+
+_SUMS = {
+    "total_rows": "count(*)",
+    "high_risk_count": "count_if(risk_label = 'HIGH_RISK')",
+    "probability_sum": "sum(risk_probability)",
+    "max_risk_probability": "max(risk_probability)",
+}
+_LEVELS = (
+    "total_rows",
+    "high_risk_count",
+    "high_risk_count / total_rows AS high_risk_ratio",
+    "probability_sum / total_rows AS avg_risk_probability",
+    "max_risk_probability",
+)
 
 
 def labelled_predictions(scores: DataFrame, threshold: float = RISK_CONFIDENCE) -> DataFrame:
     """Predictions with a date and a probability, labelled HIGH_RISK or LOW_RISK. Repeats stay."""
     require_columns(scores, (*ALERT_KEY, "model_name", "risk_probability"), "the risk scores")
-    return scores.where(F.col("prediction_date").isNotNull() & F.col("risk_probability").isNotNull()).select(
-        "prediction_date",
-        tidy_symbol().alias("symbol"),
-        "model_name",
-        "risk_probability",
-        risk_label(threshold=threshold).alias("risk_label"),
+    return (
+        scores.where("prediction_date IS NOT NULL AND risk_probability IS NOT NULL")
+        .select("prediction_date", "symbol", "model_name", "risk_probability")
+        .withColumns({"symbol": tidy_symbol(), "risk_label": risk_label(threshold=threshold)})
     )
 
 
@@ -41,14 +55,17 @@ def alert_order() -> list[Column]:
 
 def with_session(predictions: DataFrame, outcomes: DataFrame, columns: Sequence[str], how: str = "left") -> DataFrame:
     """Add ``columns`` of the session that each prediction was made on. One key may be scored any number of times."""
-    session = outcomes.select("symbol", F.col("trading_date").alias("prediction_date"), *columns)
-    return lookup(predictions, session, on=ALERT_KEY, how=how, spread_by=["risk_probability"])
+    sessions = outcomes.selectExpr("symbol", "trading_date AS prediction_date", *columns)
+    # Predictions cover a small part of the calendar, so the other days are dropped before the join's shuffle.
+    scored_days = F.broadcast(predictions.select("prediction_date").distinct())
+    scored_sessions = sessions.join(scored_days, "prediction_date", "left_semi")
+    return lookup(predictions, scored_sessions, ALERT_KEY, how, spread_by=["risk_probability"])
 
 
 def alert_rows(predictions: DataFrame, companies: DataFrame) -> DataFrame:
-    """The alert dashboard's rows, from predictions that carry their session's values and indicators."""
+    """The alert dashboard's rows, from stored predictions that carry their ``ALERT_CONTEXT``."""
     names = companies.select("symbol", "company_name")
-    return lookup(predictions, names, on=["symbol"], spread_by=["prediction_date"]).select(
+    return lookup(predictions, names, ["symbol"], spread_by=["prediction_date"]).select(
         "prediction_date",
         "target_date",
         "symbol",
@@ -67,83 +84,96 @@ def dashboard_rows(alerts: DataFrame) -> DataFrame:
 
 
 def evaluation_rows(predictions: DataFrame) -> DataFrame:
-    """Each prediction whose outcome is known beside what the price then did."""
-    actual = risk_name(F.col("risk_drop_label") == 1)
-    correct = (actual == F.col("risk_label")).cast("int")
-    return predictions.dropna(subset="risk_drop_label").select(
+    """Each prediction whose ``OUTCOME_CONTEXT`` is known beside what the price then did."""
+    settled = predictions.dropna(subset="risk_drop_label")
+    return settled.withColumn("actual_risk_label", risk_label("risk_drop_label", threshold=1)).selectExpr(
         "prediction_date",
         "target_date",
         "symbol",
         "model_name",
         "close",
         "target_close",
-        F.col("target_return").alias("actual_return"),
+        "target_return AS actual_return",
         "risk_probability",
-        actual.alias("actual_risk_label"),
-        F.col("risk_label").alias("predicted_risk_label"),
-        correct.alias("prediction_correct"),
-        (100.0 * correct).alias("percentage_accuracy"),
+        "actual_risk_label",
+        "risk_label AS predicted_risk_label",
+        "int(actual_risk_label = risk_label) AS prediction_correct",
+        "100 * double(actual_risk_label = risk_label) AS percentage_accuracy",
     )
 
 
+def risk_scorecard(scored: DataFrame) -> DataFrame:
+    """One row of confusion counts and measures at the alert level, and the exact ranking measures."""
+    return binary_scorecard(score_curve(scored, "risk_drop_label", "risk_probability"), RISK_CONFIDENCE, inclusive=True)
+
+
 def alert_quality(evaluations: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """How the alerts of ``evaluation_rows`` match the falls, overall or per group."""
-    alert, fall = F.col("predicted_risk_label") == "HIGH_RISK", F.col("actual_risk_label") == "HIGH_RISK"
-    caught = F.count_if(alert & fall)
+    events = {"alert": "predicted_risk_label = 'HIGH_RISK'", "fall": "actual_risk_label = 'HIGH_RISK'"}
     measures = {
-        "total_rows": F.count("*"),
-        "alert_count": F.count_if(alert),
-        "actual_high_risk_count": F.count_if(fall),
-        "true_positives": caught,
-        "false_positives": F.count_if(alert & ~fall),
-        "false_negatives": F.count_if(~alert & fall),
-        "accuracy": fraction(alert == fall),
-        "precision_high_risk": share(caught, F.count_if(alert)),
-        "recall_high_risk": share(caught, F.count_if(fall)),
-        "avg_risk_probability": F.avg("risk_probability"),
-        "avg_alert_probability": F.avg(F.when(alert, F.col("risk_probability"))),
+        "total_rows": "count(*)",
+        "alert_count": "count_if(alert)",
+        "actual_high_risk_count": "count_if(fall)",
+        "true_positives": "count_if(alert AND fall)",
+        "false_positives": "count_if(alert AND NOT fall)",
+        "false_negatives": "count_if(fall AND NOT alert)",
+        "accuracy": "avg(int(alert = fall))",
+        "precision_high_risk": "count_if(alert AND fall) / greatest(count_if(alert), 1)",
+        "recall_high_risk": "count_if(alert AND fall) / greatest(count_if(fall), 1)",
+        "avg_risk_probability": "avg(risk_probability)",
+        "avg_alert_probability": "avg(if(alert, risk_probability, NULL))",
     }
-    return evaluations.groupBy(*by).agg(*named(measures))
+    return evaluations.withColumns(formulas(events)).groupBy(*by).agg(*named(measures))
+
+
+def label_distribution(evaluations: DataFrame) -> DataFrame:
+    """How many ``evaluation_rows`` are HIGH_RISK and LOW_RISK, as ``actual`` and as ``predicted``."""
+    shares = (
+        {
+            "label_kind": sql_texts(kind),
+            "risk_label": sql_texts(label),
+            "row_count": f"count_if({kind}_risk_label = '{label}')",
+            "row_share": f"zeroifnull(avg(int({kind}_risk_label = '{label}')))",
+        }
+        for kind in ("actual", "predicted")
+        for label in ("HIGH_RISK", "LOW_RISK")
+    )
+    return evaluations.select(rows_of(shares))
 
 
 def levels_by_day(predictions: DataFrame) -> DataFrame:
     """Alert levels per day, and over all days in the row whose ``period`` is ALL."""
     extent = {
-        "first_date": F.min("prediction_date"),
-        "last_date": F.max("prediction_date"),
-        "symbol_count": F.count_distinct("symbol"),
+        "first_date": "min(prediction_date)",
+        "last_date": "max(prediction_date)",
+        "symbol_count": "count(DISTINCT symbol)",
     }
-    periods = predictions.withColumn("day", F.col("prediction_date")).rollup("day").agg(*named(extent | _sums()))
-    period = F.coalesce(F.col("day").cast("string"), F.lit("ALL"))
-    return _with_ratios(periods).select(period.alias("period"), *extent, *_LEVELS)
+    periods = predictions.withColumn("day", F.col("prediction_date")).rollup("day").agg(*named(extent | _SUMS))
+    return periods.selectExpr("coalesce(string(day), 'ALL') AS period", *extent, *_LEVELS)
 
 
 def daily_means(levels: DataFrame) -> DataFrame:
     """One row about ``levels_by_day``: the number of days and their unweighted means."""
-    return levels.where(F.col("period") != "ALL").agg(
-        F.count("*").alias("day_count"),
-        F.avg("high_risk_count").alias("mean_daily_alerts"),
-        F.avg("avg_risk_probability").alias("mean_daily_probability"),
-    )
+    measures = {
+        "day_count": "count(*)",
+        "mean_daily_alerts": "avg(high_risk_count)",
+        "mean_daily_probability": "avg(avg_risk_probability)",
+    }
+    return levels.where("period != 'ALL'").agg(*named(measures))
 
 
 def riskiest_symbols(predictions: DataFrame, length: int = 100) -> DataFrame:
     """The symbols with the most alerts, then the highest probability."""
-    levels = _with_ratios(predictions.groupBy("symbol").agg(*named(_sums())))
-    order = [F.desc("high_risk_count"), F.desc("max_risk_probability"), "symbol"]
-    return top_rows(levels, order, length).select("symbol", "rank", *_LEVELS)
+    return _ranked_levels(predictions.groupBy("symbol").agg(*named(_SUMS)), "symbol", "max_risk_probability", length)
 
 
 def riskiest_sectors(predictions: DataFrame, companies: DataFrame, length: int = 30) -> DataFrame:
     """The sectors with the most alerts, then the highest mean probability."""
     # Summing per symbol first leaves the join one row per symbol, however often a symbol was scored.
-    per_symbol = attach(predictions.groupBy("symbol").agg(*named(_sums())), companies, "sector")
-    sums = per_symbol.groupBy(sector_or_unknown()).agg(
-        *(F.sum(name).alias(name) for name in ("total_rows", "high_risk_count", "probability_sum")),
-        F.max("max_risk_probability").alias("max_risk_probability"),
-    )
-    order = [F.desc("high_risk_count"), F.desc("avg_risk_probability"), "sector"]
-    return top_rows(_with_ratios(sums), order, length).select("sector", "rank", *_LEVELS)
+    per_symbol = attach(predictions.groupBy("symbol").agg(*named(_SUMS)), companies, "sector")
+    sums = {name: f"sum({name})" for name in _SUMS} | {"max_risk_probability": "max(max_risk_probability)"}
+    sectors = per_symbol.groupBy(sector_or_unknown()).agg(*named(sums))
+    return _ranked_levels(sectors, "sector", "avg_risk_probability", length)
 
 
 def latest_alerts(predictions: DataFrame, length: int = 100) -> DataFrame:
@@ -152,17 +182,7 @@ def latest_alerts(predictions: DataFrame, length: int = 100) -> DataFrame:
     return top_rows(on_latest(predictions, "prediction_date"), order, length).select("rank", *predictions.columns)
 
 
-def _sums() -> dict[str, Column]:
-    return {
-        "total_rows": F.count("*"),
-        "high_risk_count": F.count_if(F.col("risk_label") == "HIGH_RISK"),
-        "probability_sum": F.sum("risk_probability"),
-        "max_risk_probability": F.max("risk_probability"),
-    }
-
-
-def _with_ratios(sums: DataFrame) -> DataFrame:
-    rows = F.col("total_rows")
-    return sums.withColumns(
-        {"high_risk_ratio": F.col("high_risk_count") / rows, "avg_risk_probability": F.col("probability_sum") / rows}
-    )
+def _ranked_levels(sums: DataFrame, group: str, tie_breaker: str, length: int) -> DataFrame:
+    levels = sums.selectExpr(group, *_LEVELS)
+    ranked = top_rows(levels, [F.desc("high_risk_count"), F.desc(tie_breaker), group], length)
+    return ranked.select(group, "rank", *levels.columns[1:])

@@ -4,12 +4,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.functions.arithmetic import change
+from candlemill.functions.formulas import formulas, named, sql_double
+from candlemill.functions.signals import return_to
 from candlemill.operators.quantiles import QUARTILES, exact_quantiles
-from candlemill.operators.sessions import in_session_order
+from candlemill.operators.sessions import SESSION_ORDER, last_sessions
 from candlemill.sources.literals import small_table
 
 WINDOW_SESSIONS = 30
@@ -48,9 +49,9 @@ POOLED_INPUTS = tuple(f"{name}_last_{span}" for span in POOLED_SPANS for name in
 
 def with_relative_prices(features: DataFrame) -> DataFrame:
     """Add the prices relative to the close and the logarithm of the volume, which compare across symbols."""
-    relative = {f"{price}_rel": change(price, "close") for price in ("open", "high", "low")}
-    volume = F.when(F.col("volume") < 0, 0.0).otherwise(F.col("volume"))
-    return features.withColumns({**relative, "close_rel": F.lit(0.0), "log_volume": F.log1p(volume)})
+    relative = {f"{price}_rel": return_to(price) for price in ("open", "high", "low")}
+    level_free = {**relative, "close_rel": "double(0)", "log_volume": "log1p(if(volume < 0, 0, volume))"}
+    return features.withColumns(formulas(level_free))
 
 
 @dataclass(frozen=True)
@@ -68,16 +69,21 @@ class RobustScaling:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "RobustScaling":
+        """The scaling that ``to_table`` was called on."""
         return cls({row.input: (row.median, row.range) for row in table.collect()})
 
     def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row per input, for storing beside the model."""
         rows = [(name, *figures) for name, figures in self.centres_and_ranges.items()]
         return small_table(spark, rows, "input string, median double, range double")
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """The rows with their inputs scaled; no rows if there was nothing to fit on."""
-        scaled = {name: (F.col(name) - centre) / width for name, (centre, width) in self.centres_and_ranges.items()}
-        return rows.withColumns(scaled) if scaled else rows.limit(0)
+        scaled = {
+            name: f"({name} - {sql_double(centre)}) / {sql_double(width)}"
+            for name, (centre, width) in self.centres_and_ranges.items()
+        }
+        return rows.withColumns(formulas(scaled)) if scaled else rows.limit(0)
 
 
 def with_windows(rows: DataFrame, inputs: Sequence[str] = STEP_INPUTS, length: int = WINDOW_SESSIONS) -> DataFrame:
@@ -86,18 +92,20 @@ def with_windows(rows: DataFrame, inputs: Sequence[str] = STEP_INPUTS, length: i
     Rows with too few predecessors are dropped. A window may reach into the previous split.
     """
     steps = rows.withColumn("step", F.array(*inputs).cast("array<float>")).drop(*inputs)
-    window = F.collect_list("step").over(in_session_order().rowsBetween(1 - length, 0))
-    return steps.withColumn("inputs", window).where(F.size("inputs") == length).drop("step")
+    windows = steps.withColumn("inputs", F.expr(f"collect_list(step) OVER {last_sessions(length)}"))
+    return windows.where(f"size(inputs) = {length}").drop("step")
 
 
-def pool_windows(windows: DataFrame) -> DataFrame:
-    """Replace each window by the ``POOLED_INPUTS`` columns, a summary that tree models can learn from."""
+def pooled_windows(rows: DataFrame) -> DataFrame:
+    """The rows of ``with_windows``, each window summarised by the ``POOLED_INPUTS`` that tree models learn from.
 
-    def sums(span: int) -> Column:
-        zeros = F.array_repeat(F.lit(0.0), len(STEP_INPUTS))
-        return F.aggregate(F.slice("inputs", -span, span), zeros, lambda so_far, step: F.zip_with(so_far, step, lambda a, b: a + b))
-
-    kept = [name for name in windows.columns if name != "inputs"]
-    summed = windows.select(*kept, *(sums(span).alias(f"sums_{span}") for span in POOLED_SPANS))
-    means = [F.col(f"sums_{span}")[place] / span for span in POOLED_SPANS for place in range(len(STEP_INPUTS))]
-    return summed.select(*kept, *(mean.cast("float").alias(name) for mean, name in zip(means, POOLED_INPUTS)))
+    The means come straight from window aggregates, so the matrices, thirty times the size, are never built.
+    """
+    means = {
+        f"{name}_last_{span}": name if span == 1 else f"sum({name}) OVER {last_sessions(span)} / {span}"
+        for span in POOLED_SPANS
+        for name in STEP_INPUTS
+    }
+    kept = [name for name in rows.columns if name not in STEP_INPUTS]
+    pooled = rows.select(*kept, *named({**means, "step_no": f"row_number() OVER ({SESSION_ORDER})"}))
+    return pooled.where(f"step_no >= {WINDOW_SESSIONS}").drop("step_no")

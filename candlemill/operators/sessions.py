@@ -1,23 +1,27 @@
 """From typed bars to price rows and to sessions, the one bar per symbol and day that all analysis uses."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.cells import tidy_symbol
+from candlemill.functions.formulas import formulas
 from candlemill.operators.ranking import keep_last, top_per_group
 from candlemill.schemas import PRICE_TABLE, SESSION_KEY, VALUE_COLUMNS, require_columns
 
+# The window of a symbol's sessions. Offsets and frames over it count sessions, not calendar days.
+SESSION_ORDER = "PARTITION BY symbol ORDER BY trading_date"
+
 
 def price_rows(bars: DataFrame) -> DataFrame:
-    """Bars that have a symbol and a time, with tidy symbols. Repeats and bad values stay."""
+    """Bars that have a symbol and a time, with tidy symbols and their day. Repeats and bad values stay."""
     require_columns(bars, PRICE_TABLE, "the price input")
-    keyed = bars.where(F.col("symbol").isNotNull() & F.col("date").isNotNull())
-    return keyed.withColumns({"symbol": tidy_symbol(), "trading_date": F.col("date").cast("date")})
+    keyed = bars.where("symbol IS NOT NULL AND date IS NOT NULL")
+    return keyed.withColumns(formulas({"symbol": tidy_symbol(), "trading_date": "date(date)"}))
 
 
 def complete_bars(bars: DataFrame) -> DataFrame:
     """Price rows that can stand for their day: all five values present and the symbol not blank."""
-    return price_rows(bars).dropna(subset=list(VALUE_COLUMNS)).where(F.col("symbol") != "")
+    return price_rows(bars).dropna(subset=list(VALUE_COLUMNS)).where("symbol != ''")
 
 
 def last_bar_per_day(bars: DataFrame) -> DataFrame:
@@ -39,6 +43,6 @@ def newest_sessions(daily: DataFrame, count: int) -> DataFrame:
     return top_per_group(daily, ["symbol"], [F.desc("trading_date")], count, "age")
 
 
-def in_session_order() -> WindowSpec:
-    """A symbol's rows by date. Offsets and frames over it count sessions, not calendar days."""
-    return Window.partitionBy("symbol").orderBy("trading_date")
+def last_sessions(span: int) -> str:
+    """The SQL window of a session and those before it, ``span`` in all."""
+    return f"({SESSION_ORDER} ROWS {span - 1} PRECEDING)"

@@ -1,16 +1,16 @@
 """Report tables of trading signals."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.arithmetic import change
+from candlemill.functions.formulas import formulas, named
 from candlemill.functions.signals import (
     SIGNAL_CONFIDENCE,
     SIGNALS,
-    buy_sell_margin,
     gated_signal,
     likeliest_signal,
     return_signal,
+    return_to,
 )
 from candlemill.operators.frames import named_lists
 from candlemill.operators.ranking import on_latest, top_rows
@@ -20,22 +20,23 @@ from candlemill.schemas import PROBABILITY_COLUMNS, SESSION_KEY, require_columns
 def with_signals(scores: DataFrame, min_probability: float = SIGNAL_CONFIDENCE, min_margin: float = 0.0) -> DataFrame:
     """Add to class probabilities the likeliest signal, the confidence-gated signal, confidence and margin."""
     require_columns(scores, PROBABILITY_COLUMNS, "the signal scores")
-    return scores.withColumns(
-        {
-            "predicted_signal": likeliest_signal(),
-            "adjusted_signal": gated_signal(min_probability, min_margin),
-            "signal_confidence": F.greatest(*PROBABILITY_COLUMNS),
-            "buy_sell_margin": buy_sell_margin(),
-        }
-    )
+    calls = {
+        "predicted_signal": likeliest_signal(),
+        "adjusted_signal": gated_signal(min_probability, min_margin),
+        "signal_confidence": "greatest(sell_probability, hold_probability, buy_probability)",
+        "buy_sell_margin": "buy_probability - sell_probability",
+    }
+    return scores.withColumns(formulas(calls))
 
 
 def with_signal_outcomes(signals: DataFrame) -> DataFrame:
     """Add the realised return, its class and whether the ungated signal was right; null while unknown."""
     require_columns(signals, ("close", "target_close"), "the signal scores")
-    realised = signals.withColumn("target_return", change("target_close", "close"))
-    classed = realised.withColumn("target_signal", return_signal("target_return"))
-    return classed.withColumn("is_correct", F.col("predicted_signal") == F.col("target_signal"))
+    return (
+        signals.withColumn("target_return", return_to("target_close"))
+        .withColumn("target_signal", return_signal("target_return"))
+        .withColumn("is_correct", F.expr("predicted_signal = target_signal"))
+    )
 
 
 def trading_signal_rows(signals: DataFrame) -> DataFrame:
@@ -61,19 +62,16 @@ def trading_signal_rows(signals: DataFrame) -> DataFrame:
 
 def signal_accuracy_rows(signals: DataFrame) -> DataFrame:
     """Each settled, ungated signal seen from the day that it aimed at."""
-    return signals.dropna(subset="target_signal").select(
-        F.col("target_date").alias("date"),
-        "symbol",
-        F.col("target_signal").alias("real_signal"),
-        "predicted_signal",
-        "is_correct",
+    return signals.dropna(subset="target_signal").selectExpr(
+        "target_date AS date", "symbol", "target_signal AS real_signal", "predicted_signal", "is_correct"
     )
 
 
 def count_by_sector(signals: DataFrame) -> DataFrame:
     """Gated signals per day and sector. Symbols without a sector form a group of their own."""
-    counts = [F.count_if(F.col("adjusted_signal") == name).alias(f"{name.lower()}_count") for name in SIGNALS]
-    return signals.groupBy("trading_date", "sector", "encode_sector").agg(*counts, F.count("*").alias("total_symbols"))
+    counts = {f"{name.lower()}_count": f"count_if(adjusted_signal = '{name}')" for name in SIGNALS}
+    sectors = signals.groupBy("trading_date", "sector", "encode_sector")
+    return sectors.agg(*named({**counts, "total_symbols": "count(*)"}))
 
 
 def watchlists(signals: DataFrame, length: int = 10) -> DataFrame:
@@ -81,19 +79,19 @@ def watchlists(signals: DataFrame, length: int = 10) -> DataFrame:
 
     A candidate's ``status`` is its side if the gate fired, else WATCH.
     """
-    buy, sell, gated = F.col("buy_probability"), F.col("sell_probability"), F.col("adjusted_signal")
 
-    def ranked(rows: DataFrame, side: str, strength: Column, limit: int) -> DataFrame:
-        status = F.when(gated == side, side).otherwise("WATCH").alias("status")
-        shown = rows.select("trading_date", "symbol", status, "close", "volume", buy, sell, "buy_sell_margin")
-        return top_rows(shown, [strength.desc(), *SESSION_KEY], limit).select("rank", *shown.columns)
+    def ranked(rows: DataFrame, side: str, strength: str, limit: int) -> DataFrame:
+        status = f"if(adjusted_signal = '{side}', '{side}', 'WATCH') AS status"
+        shown = ("close", "volume", "buy_probability", "sell_probability", "buy_sell_margin")
+        best = top_rows(rows, [F.desc(strength), *SESSION_KEY], limit)
+        return best.selectExpr("rank", "trading_date", "symbol", status, *shown)
 
     latest = on_latest(signals, "trading_date")
     return named_lists(
         {
-            "latest_buy": ranked(latest.where(buy >= sell), "BUY", buy, length),
-            "latest_sell": ranked(latest.where(sell >= buy), "SELL", sell, length),
-            "strongest_buy": ranked(signals.where(gated == "BUY"), "BUY", F.col("buy_sell_margin"), 1),
-            "strongest_sell": ranked(signals.where(gated == "SELL"), "SELL", sell, 1),
+            "latest_buy": ranked(latest.where("buy_sell_margin >= 0"), "BUY", "buy_probability", length),
+            "latest_sell": ranked(latest.where("buy_sell_margin <= 0"), "SELL", "sell_probability", length),
+            "strongest_buy": ranked(signals.where("adjusted_signal = 'BUY'"), "BUY", "buy_sell_margin", 1),
+            "strongest_sell": ranked(signals.where("adjusted_signal = 'SELL'"), "SELL", "sell_probability", 1),
         }
     )

@@ -4,11 +4,13 @@ from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from itertools import count, pairwise
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.functions.formulas import named
+from candlemill.operators.binary_metrics import label_counts
 from candlemill.sources.literals import small_table
 
 SPLITS = ("train", "validation", "test")
@@ -50,6 +52,7 @@ class Calendar:
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Calendar":
+        """Count the rows per ``trading_date``."""
         days = sorted(rows.groupBy("trading_date").count().collect())
         return cls([day for day, _ in days], [rows_of_day for _, rows_of_day in days])
 
@@ -62,19 +65,14 @@ class Calendar:
             raise ValueError(f"a split is empty: the rows have only {len(self)} distinct dates")
         return Period(self.dates[first], self.dates[stop - 1], sum(self.row_counts[first:stop]))
 
-    def three_way(self, validation_from: float = 0.7, test_from: float = 0.85) -> Fold:
-        """Train, validation and test, the latter two starting at these fractions of the dates."""
-        check_cuts(validation_from, test_from)
-        return self._fold(1, 0, int(len(self) * validation_from), int(len(self) * test_from), len(self))
+    def split(self, *starts: float | date) -> Fold:
+        """Cut where the test period starts, or where the validation and test periods do.
 
-    def two_way(self, test_from: float = 0.8) -> Fold:
-        """Train and test, cut at a fraction of the dates but leaving each at least one."""
-        check_cuts(test_from)
-        return self._fold(1, 0, max(1, min(int(len(self) * test_from), len(self) - 1)), len(self))
-
-    def at_dates(self, *starts: date) -> Fold:
-        """Cut at fixed dates: the start of the test period, or those of the validation and test periods."""
-        return self._fold(1, 0, *(bisect_left(self.dates, start) for start in starts), len(self))
+        A start is a date, or a fraction of the distinct dates.
+        """
+        check_cuts(*(start for start in starts if not isinstance(start, date)))
+        cuts = [bisect_left(self.dates, at) if isinstance(at, date) else int(len(self) * at) for at in starts]
+        return self._fold(1, 0, *cuts, len(self))
 
     def expanding_folds(
         self,
@@ -94,7 +92,7 @@ class Calendar:
             raise ValueError(f"no walk-forward fold fits into {len(self)} distinct dates")
         return [
             self._fold(fold_id, 0, stop, stop + validation_days, stop + validation_days + test_days)
-            for fold_id, stop in zip(count(1), train_stops)
+            for fold_id, stop in enumerate(train_stops, start=1)
         ]
 
     def sliding_folds(self, train_days: int = 500, test_days: int = 50) -> list[Fold]:
@@ -104,7 +102,7 @@ class Calendar:
         starts = range(0, len(self) - train_days - test_days + 1, test_days)
         return [
             self._fold(fold_id, start, start + train_days, start + train_days + test_days)
-            for fold_id, start in zip(count(1), starts)
+            for fold_id, start in enumerate(starts, start=1)
         ]
 
     def _fold(self, fold_id: int, *cuts: int) -> Fold:
@@ -121,7 +119,8 @@ def check_cuts(*fractions: float) -> None:
 def split_at(test_start: date, validation_start: date | None = None) -> Column:
     """``train``, ``validation`` or ``test`` by fixed dates; each part includes its start."""
     day = F.col("trading_date")
-    return F.when(day >= test_start, "test").when(day >= (validation_start or test_start), "validation").otherwise("train")
+    is_train = day < (validation_start or test_start)
+    return F.when(is_train, "train").when(day < test_start, "validation").otherwise("test")
 
 
 def fold_table(spark: SparkSession, folds: Sequence[Fold], splits: Sequence[str] = SPLITS) -> DataFrame:
@@ -137,8 +136,7 @@ def fold_table(spark: SparkSession, folds: Sequence[Fold], splits: Sequence[str]
 
 def daily_balance(rows: DataFrame, label: str) -> DataFrame:
     """The ``positives`` and ``negatives`` of a 0/1 label per date."""
-    positives, negatives = (F.count_if(F.col(label) == value) for value in (1, 0))
-    return rows.groupBy("trading_date").agg(positives.alias("positives"), negatives.alias("negatives"))
+    return rows.groupBy("trading_date").agg(*named(label_counts(label)))
 
 
 def class_balance(days: DataFrame, fold: Fold | None) -> DataFrame:
@@ -146,12 +144,13 @@ def class_balance(days: DataFrame, fold: Fold | None) -> DataFrame:
 
     Without a fold there are no rows.
     """
+    measures = {
+        "row_count": "sum(positives + negatives)",
+        "start_date": "min(trading_date)",
+        "end_date": "max(trading_date)",
+        "positives": "sum(positives)",
+        "negatives": "sum(negatives)",
+        "positive_weight": "coalesce(try_divide(sum(negatives), sum(positives)), 1)",
+    }
     placed = days.withColumn("split", fold.split()) if fold else days.withColumn("split", F.lit("")).limit(0)
-    counted = placed.groupBy("split").agg(
-        F.sum(F.col("positives") + F.col("negatives")).alias("row_count"),
-        F.min("trading_date").alias("start_date"),
-        F.max("trading_date").alias("end_date"),
-        F.sum("positives").alias("positives"),
-        F.sum("negatives").alias("negatives"),
-    )
-    return counted.withColumn("positive_weight", F.coalesce(F.try_divide("negatives", "positives"), F.lit(1.0)))
+    return placed.groupBy("split").agg(*named(measures))

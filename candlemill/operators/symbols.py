@@ -3,38 +3,59 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.functions.cells import non_blank, null_if_in, read_time, tidy_symbol, trimmed
-from candlemill.operators.ranking import keep_last
+from candlemill.functions.cells import read_time, tidy_symbol, trimmed_unless
+from candlemill.operators.ranking import keep_last, number_rows
+from candlemill.operators.skew import lookup
+from candlemill.sources.literals import small_table
 
 # Texts that listings carry where the sector is unknown. Case matters.
-SECTOR_PLACEHOLDERS = ("", "nan", "NaN", "None", "<NA>")
+SECTOR_PLACEHOLDERS = ("nan", "NaN", "None", "<NA>")
 
 UNKNOWN_SECTOR = "UNKNOWN"
 
+# Markets have a few dozen sectors. Up to this many travel inside the query plan; more are numbered and joined.
+FEW_SECTORS = 500
 
-def sector_codes(listings: DataFrame) -> DataFrame:
-    """``sector`` and ``encode_sector``, numbered from 0 by first appearance, so new listings move no code."""
-    first_seen = listings.groupBy(_sector().alias("sector")).agg(F.min("row_seq").alias("first_seq")).dropna()
-    # The window sees one row per sector, a few dozen in all.
-    code = F.row_number().over(Window.orderBy("first_seq")) - 1
-    return first_seen.select("sector", code.alias("encode_sector"))
+
+class SectorCodes:
+    """The sectors of all listings, numbered from 0 by first appearance, so that new listings move no code."""
+
+    def __init__(self, listings: DataFrame, few: int = FEW_SECTORS):
+        self._first_seen = listings.groupBy(_sector()).agg(F.min("row_seq").alias("first_seq")).dropna()
+        earliest = [row.sector for row in self._first_seen.orderBy("first_seq").take(few + 1)]
+        self._names = earliest if len(earliest) <= few else None
+
+    def table(self) -> DataFrame:
+        """``sector`` and ``encode_sector``."""
+        if self._names is None:
+            return number_rows(self._first_seen, "first_seq").selectExpr("sector", "int(position - 1) AS encode_sector")
+        codes = [(name, code) for code, name in enumerate(self._names)]
+        return small_table(self._first_seen.sparkSession, codes, "sector string, encode_sector int")
+
+    def encode(self, listed: DataFrame) -> DataFrame:
+        """The dimension: ``companies`` with the codes of their sectors."""
+        if self._names is None:
+            coded = lookup(listed, self.table(), ["sector"], spread_by=["symbol"])
+        else:
+            place = F.array_position(F.lit(self._names).cast("array<string>"), F.col("sector"))
+            coded = listed.withColumn("encode_sector", (place - 1).cast("int"))
+        return coded.select("symbol", "company_name", "sector", "encode_sector", "listed_date")
 
 
 def companies(listings: DataFrame) -> DataFrame:
     """Each symbol's last listing, even if an earlier one was more complete."""
-    tidy = listings.withColumn("symbol", tidy_symbol()).where(F.col("symbol") != "")
+    tidy = listings.withColumn("symbol", tidy_symbol()).where("symbol != ''")
     return keep_last(tidy, ["symbol"], ["row_seq"]).select(
         "symbol",
-        F.coalesce(non_blank("company_name"), non_blank("short_name"), "symbol").alias("company_name"),
-        _sector().alias("sector"),
+        F.coalesce(trimmed_unless("company_name"), trimmed_unless("short_name"), "symbol").alias("company_name"),
+        _sector(),
         read_time("listed_date").alias("listed_date"),
     )
 
 
 def symbol_dimension(listings: DataFrame) -> DataFrame:
     """``companies`` with their sector codes."""
-    coded = companies(listings).join(F.broadcast(sector_codes(listings)), "sector", "left")
-    return coded.select("symbol", "company_name", "sector", "encode_sector", "listed_date")
+    return SectorCodes(listings).encode(companies(listings))
 
 
 def attach(rows: DataFrame, dimension: DataFrame, *columns: str) -> DataFrame:
@@ -58,4 +79,4 @@ def sample_symbols(dimension: DataFrame, size: int, seed: int) -> DataFrame:
 
 
 def _sector() -> Column:
-    return null_if_in(trimmed("sector"), SECTOR_PLACEHOLDERS)
+    return trimmed_unless("sector", *SECTOR_PLACEHOLDERS).alias("sector")

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from candlemill.functions import csv_text
 from candlemill.functions.cells import read_as, read_number
-from candlemill.functions.json_text import json_object, json_string
+from candlemill.functions.formulas import named, sql_texts
+from candlemill.functions.json_text import json_object
 from candlemill.operators.frames import where_computed
 from candlemill.schemas import VALUE_COLUMNS, Schema
 
 HEADER_INDEX = -1
+LINES_PER_CHUNK = 1024
 MIN_NUMBER_PERCENT = 80
 
 # Columns that are text even when every value looks like a number.
@@ -28,18 +30,7 @@ STORED_TYPES = {
 }
 
 
-def identifier_names(names: Column) -> Column:
-    """Header names as distinct snake-case column names."""
-    # The one-element list binds the cleaned names, which the numbering would otherwise clean again per column.
-    return F.transform(F.array(csv_text.clean_names(names)), lambda cleaned: csv_text.number_repeats(cleaned))[0]
-
-
-def json_names(names: Column) -> Column:
-    """Header names in lower case, quoted as JSON member names."""
-    return F.transform(names, lambda name: json_string(F.lower(name)))
-
-
-def file_lines(files: DataFrame, naming: Callable[[Column], Column] = identifier_names) -> DataFrame:
+def file_lines(files: DataFrame, naming: Callable[[Column], Column] = csv_text.identifier_names) -> DataFrame:
     """One row per line of the files: its ``cells``, the header's ``names`` after ``naming``, and the file's lineage.
 
     ``row_index`` numbers a file's records from 0. Every file also has one row at ``HEADER_INDEX`` without cells,
@@ -56,16 +47,16 @@ def file_lines(files: DataFrame, naming: Callable[[Column], Column] = identifier
     kept = ("file_id", "layer", "table_name", "source_file", "file_checksum", "names")
     lines = (
         described.select(*kept, F.posexplode_outer(csv_text.split_lines("content")).alias("line_no", "line"))
-        .withColumn("row_index", (F.coalesce("line_no", F.lit(0)) - 1).cast("bigint"))
-        .where(~is_record() | (F.col("line") != ""))
-        .repartition("file_id", F.shiftright("row_index", 10))
+        .withColumn("row_index", F.expr("bigint(zeroifnull(line_no)) - 1"))
+        .where(f"row_index = {HEADER_INDEX} OR line != ''")
+        .repartition("file_id", F.expr(f"row_index DIV {LINES_PER_CHUNK}"))
     )
     return lines.select(*kept, "row_index", F.when(is_record(), csv_text.split_cells("line")).alias("cells"))
 
 
 def column_names(files: DataFrame) -> list[str]:
     """The sorted ``identifier_names`` that occur in any header of the files."""
-    names = identifier_names(csv_text.header_names("header"))
+    names = csv_text.identifier_names(csv_text.header_names("header"))
     headers = files.select(csv_text.first_line("content").alias("header")).distinct()
     return sorted(headers.select(F.explode(names).alias("name")).agg(F.collect_set("name")).first()[0])
 
@@ -91,40 +82,35 @@ def infer_types(lines: DataFrame, table_key: tuple[str, ...] = ("table_name",))
 
     ``place`` is the earliest position, from 0, that the column has in any header.
     """
-    columns = lines.select(*table_key, "cells", F.posexplode("names").alias("place", "column_name"))
-    counted = (
-        columns.withColumn("cell", F.get("cells", "place"))
+    counts = {"place": "min(place)", "value_count": "count_if(cell != '')", "number_count": "count(number)"}
+    column_type = f"""CASE WHEN column_name RLIKE '^time$|_at$' THEN 'timestamp'
+        WHEN column_name RLIKE '^date$|_date$' THEN 'date'
+        WHEN column_name RLIKE '^is_|_correct$' THEN 'boolean'
+        WHEN column_name RLIKE '_count$|_rows$' THEN 'integer'
+        WHEN column_name IN ({sql_texts(*TEXT_COLUMNS)}) OR value_count = 0 THEN 'string'
+        WHEN number_count * 100 >= value_count * {MIN_NUMBER_PERCENT} THEN 'double'
+        ELSE 'string' END"""
+    return (
+        lines.selectExpr(*table_key, "cells", "posexplode(names) AS (place, column_name)")
+        .withColumn("cell", F.get("cells", "place"))
+        .withColumn("number", read_number("cell"))
         .groupBy(*table_key, "column_name")
-        .agg(
-            F.min("place").alias("place"),
-            F.count_if(F.col("cell") != "").alias("value_count"),
-            F.count(read_number("cell")).alias("number_count"),
-        )
-    )
-    name = F.col("column_name")
-    column_type = (
-        F.when(name.rlike("^time$|_at$"), "timestamp")
-        .when(name.rlike("^date$|_date$"), "date")
-        .when(name.rlike("^is_|_correct$"), "boolean")
-        .when(name.rlike("_count$|_rows$"), "integer")
-        .when(name.isin(*TEXT_COLUMNS) | (F.col("value_count") == 0), "string")
-        .when(F.col("number_count") * 100 >= F.col("value_count") * MIN_NUMBER_PERCENT, "double")
-        .otherwise("string")
+        .agg(*named(counts))
+        .withColumn("column_type", F.expr(column_type))
     )
-    return counted.withColumn("column_type", column_type)
 
 
 def symbol_history(files: DataFrame) -> DataFrame:
     """Per-symbol quote files as one typed table with lineage. Records without a readable date are dropped."""
-    lines = file_lines(files, lambda names: F.transform(csv_text.lower_names(names), csv_text.corrected_name))
+    lines = file_lines(files, csv_text.lower_names)
     lineage = ("source_file", "file_checksum", "layer")
     schema = {"date": "date", "symbol": "string", **dict.fromkeys(VALUE_COLUMNS, "double")}
     records = typed_records(lines, schema, keep=("file_id", "row_index", *lineage))
-    dated = where_computed(records, F.col("date").isNotNull()).select("file_id", "row_index", *schema, *lineage)
+    dated = where_computed(records, "date IS NOT NULL").select("file_id", "row_index", *schema, *lineage)
     return dated.withColumnsRenamed({"date": "trading_date", "layer": "source_system"})
 
 
 def audit_rows(lines: DataFrame) -> DataFrame:
-    """Each record of ``file_lines(files, json_names)`` as a JSON object, so logs of any shape fit one table."""
+    """Each record of ``file_lines(files, member_names)`` as a JSON object, so logs of any shape fit one table."""
     row_json = json_object("names", "cells").alias("row_json")
     return lines.where(is_record()).select("file_id", "row_index", "table_name", "source_file", row_json)

@@ -1,5 +1,6 @@
 """Ready-made jobs and reports.
 
-Each takes a session and a folder of input tables and returns a DataFrame. Those that store anything also
-take ``warehouse_dir``; without it they write to a new folder in the cluster's shared scratch space.
+Each takes a session and a folder of input tables and returns a DataFrame. Those that store anything, or that can
+read what an earlier job stored, also take ``warehouse_dir``; without it they use a new folder in the cluster's shared
+scratch space. A module's ``JOBS`` lists its jobs, and its ``_sql`` twin states what they return.
 """

@@ -1,4 +1,4 @@
-"""Dashboard views of the market and of the price table."""
+"""Dashboard views of the market. They read the warehouse's prices and features if it has them, and write nothing."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -7,73 +7,70 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.operators import browse, market
-from candlemill.operators.indicators import latest_indicators
-from candlemill.operators.sessions import complete_bars, price_rows
-from candlemill.operators.symbols import companies
+from candlemill.plans.market_data import MarketData
 from candlemill.schemas import SESSION_KEY
 from candlemill.sources.scratch import materialize
-from candlemill.sources.tables import read_table
 
 COMPARED_SYMBOLS = ("DSKW00", "LTCL00", "MKTX9")
 
 
-def market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_overview(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """One row: the size and date range of the prices, their quality scorecard, and feature rows and sectors."""
-    bars = _bars(spark, data_dir)
-    feature_rows = complete_bars(bars).agg(F.count_distinct(*SESSION_KEY)).scalar()
-    sector_count = _companies(spark, data_dir).agg(F.count_distinct("sector")).scalar()
-    return market.price_scorecard(price_rows(bars)).withColumns({"feature_rows": feature_rows, "sector_count": sector_count})
+    data = MarketData(spark, data_dir, warehouse_dir)
+    sizes = {
+        "feature_rows": data.session_keys.agg(F.count_distinct(*SESSION_KEY)).scalar(),
+        "sector_count": data.companies.agg(F.count_distinct("sector")).scalar(),
+    }
+    return market.price_scorecard(data.prices).withColumns(sizes)
 
 
-def market_daily(spark: SparkSession, data_dir: str, days: int = 180) -> DataFrame:
+def market_daily(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, days: int = 180) -> DataFrame:
     """Total volume and mean close for each of the latest trading days."""
-    return market.daily_totals(price_rows(_bars(spark, data_dir)), days)
+    return market.daily_totals(MarketData(spark, data_dir, warehouse_dir).prices, days)
 
 
-def sector_performance(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+def sector_performance(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, day: date | None = None
+) -> DataFrame:
     """Sectors ranked by their mean five-session return on a day, by default the latest."""
-    return market.sector_returns(_bars(spark, data_dir), _companies(spark, data_dir), day)
+    data = MarketData(spark, data_dir, warehouse_dir)
+    return market.sector_returns(data.features_on(day), data.companies)
 
 
-def market_leaders(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+def market_leaders(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, day: date | None = None
+) -> DataFrame:
     """The top gainers, losers, most volatile and most traded stocks of a day, by default the latest."""
-    bars = _bars(spark, data_dir)
-    prices = price_rows(bars)
-    newest = latest_indicators(market.sessions_until(bars, day))
-    features = newest.where(F.col("trading_date") == market.chosen_day(complete_bars(bars), day))
-    return market.leader_boards(
-        materialize(features.select("symbol", "close", "volume", "return_5d", "volatility_20d")),
-        prices.where(F.col("trading_date") == market.chosen_day(prices, day)),
-    )
+    data = MarketData(spark, data_dir, warehouse_dir)
+    features = materialize(data.features_on(day).select("symbol", "close", "volume", "return_5d", "volatility_20d"))
+    return market.leader_boards(features, data.prices_on(day))
 
 
-def symbol_price_matrix(spark: SparkSession, data_dir: str, symbols: Sequence[str] = COMPARED_SYMBOLS) -> DataFrame:
+def symbol_price_matrix(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, symbols: Sequence[str] = COMPARED_SYMBOLS
+) -> DataFrame:
     """Daily closes and volumes of chosen symbols side by side."""
-    return market.price_matrix(price_rows(_bars(spark, data_dir)), symbols)
+    return market.price_matrix(MarketData(spark, data_dir, warehouse_dir).prices, symbols)
 
 
-def distinct_symbols_and_dates(spark: SparkSession, data_dir: str, symbol: str | None = None) -> DataFrame:
+def distinct_symbols_and_dates(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, symbol: str | None = None
+) -> DataFrame:
     """The symbols and the newest trading dates that a user can choose from, optionally for one symbol."""
-    return browse.filter_choices(browse.slice_table(complete_bars(_bars(spark, data_dir)), symbol))
+    return browse.filter_choices(browse.slice_table(MarketData(spark, data_dir, warehouse_dir).session_keys, symbol))
 
 
 def price_table_extent(
     spark: SparkSession,
     data_dir: str,
+    warehouse_dir: str | None = None,
     symbols: Sequence[str] | None = None,
     start: date | None = None,
     end: date | None = None,
 ) -> DataFrame:
     """Rows, symbols and date range of the prices, or of a slice of them, before a user asks for the rows."""
-    return browse.table_extent(browse.slice_table(price_rows(_bars(spark, data_dir)), symbols, start, end))
-
-
-def _bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "trusted_bars")
-
-
-def _companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return companies(read_table(spark, data_dir, "company_listings"))
+    prices = MarketData(spark, data_dir, warehouse_dir).prices
+    return browse.table_extent(browse.slice_table(prices, symbols, start, end))
 
 
 JOBS = (

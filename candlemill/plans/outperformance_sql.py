@@ -80,3 +80,8 @@ FROM (
 
 OUTPERFORMANCE_HIGHLIGHTS = f"""{_highlights("days", OUTPERFORMANCE_DAILY, "trading_date")}
 UNION ALL {_highlights("sectors", OUTPERFORMANCE_BY_SECTOR, "encode_sector")}"""
+
+TOP_OUTPERFORMERS = f"""{_WITH_PREDICTIONS}
+SELECT row_number() OVER (ORDER BY outperform_probability DESC, symbol, close)::INT AS rank, symbol, trading_date,
+    close, outperform_probability, predicted_label
+FROM predictions WHERE trading_date = (SELECT max(trading_date) FROM predictions) QUALIFY rank <= 20"""

@@ -51,6 +51,12 @@ SELECT ingest_seq, column_name, time, symbol, cell_value, q1 - 1.5 * (q3 - q1) A
     q3 + 1.5 * (q3 - q1) AS upper_fence
 FROM cells JOIN described USING (column_name) WHERE cell_value < lower_fence OR cell_value > upper_fence"""
 
+IQR_OUTLIER_FENCES = f"""WITH {_CELLS}
+SELECT column_name, value_count, q1, median, q3, q1 - 1.5 * (q3 - q1) AS lower_fence,
+    q3 + 1.5 * (q3 - q1) AS upper_fence, coalesce(outside, 0) AS outlier_count
+FROM described
+    LEFT JOIN (SELECT column_name, count(*) AS outside FROM ({IQR_OUTLIERS}) GROUP BY 1) USING (column_name)"""
+
 PROFILE_RAW_BARS = f"""
 WITH duplicates AS ({DUPLICATE_BAR_ROWS}), violations AS ({BAR_RULE_VIOLATIONS}), audit AS ({SYMBOL_AUDIT})
 SELECT count(*) AS total_rows, {count_if(each(missing("#"), RAW_COLUMNS, " OR "))} AS rows_with_missing,

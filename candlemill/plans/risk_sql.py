@@ -37,6 +37,17 @@ SELECT prediction_date, count(*) AS total_rows, {count_if("alert")} AS alert_cou
 FROM (SELECT *, risk_probability >= 0.6 AS alert, actual_risk_label = 'HIGH_RISK' AS fall FROM ({RISK_EVALUATION_MART}))
 GROUP BY prediction_date"""
 
+RISK_LABEL_DISTRIBUTION = f"""WITH evaluations AS ({RISK_EVALUATION_MART}), given AS (
+    SELECT unnest(['actual', 'predicted']) AS label_kind, unnest([actual_risk_label, predicted_risk_label]) AS label
+    FROM evaluations
+)
+SELECT label_kind, risk_label, {count_if("label = risk_label")} AS row_count,
+    {share("row_count", "count(label)")} AS row_share
+FROM (
+    FROM unnest(['actual', 'predicted']) AS kinds(label_kind), unnest(['HIGH_RISK', 'LOW_RISK']) AS labels(risk_label)
+) LEFT JOIN given USING (label_kind)
+GROUP BY label_kind, risk_label"""
+
 RISK_DAILY = f"""{_WITH_PREDICTIONS}
 SELECT coalesce(prediction_date::VARCHAR, 'ALL') AS period, min(prediction_date) AS first_date,
     max(prediction_date) AS last_date, count(DISTINCT symbol) AS symbol_count, {_LEVELS}

@@ -1,42 +1,43 @@
 """Models that learn from 30-session windows instead of single sessions."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.signals import signal_label
+from candlemill.models.examples import examples_for
 from candlemill.models.specs import SEQUENCE_RETURN_MODEL, SEQUENCE_SIGNAL_MODEL, ModelSpec
 from candlemill.models.trees import TreeModel
-from candlemill.operators import sequences
 from candlemill.operators.class_metrics import sweep_gate
 from candlemill.operators.forecasts import settled_return_forecasts
-from candlemill.operators.metric_tables import long_metrics
-from candlemill.operators.regression_metrics import return_errors
+from candlemill.operators.sequences import pooled_windows
 from candlemill.operators.signal_tables import with_signals
-from candlemill.operators.splits import Calendar, Fold
+from candlemill.operators.splits import Calendar
+from candlemill.plans.market_data import MarketData
+from candlemill.plans.return_forecasts import ReturnMarts
 from candlemill.plans.signals import SignalMarts
-from candlemill.plans.training import store_model, store_predictions
-from candlemill.plans.training_sets import labelled_features, scaled_steps
+from candlemill.plans.training import save_and_test
+from candlemill.plans.training_sets import STEP_OUTCOME, scaled_steps
 from candlemill.schemas import PROBABILITY_COLUMNS, SESSION_KEY
 from candlemill.session import concurrently
-from candlemill.sources.scratch import materialize
-from candlemill.sources.warehouse import Warehouse
-
-_CONTEXT = (*SESSION_KEY, "close", "target_close", "target_signal", "target_label")
 
 
 def train_sequence_signal_model(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, spec: ModelSpec = SEQUENCE_SIGNAL_MODEL
 ) -> DataFrame:
     """Learn signals from windows, tune the confidence gate on the validation year and score the test period."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    model, windows, fold = _fit_on_windows(spark, data_dir, warehouse, spec)
-    gates = sweep_gate(model.score(fold.validation.of(windows)))
-    gates, scores, _ = concurrently(
-        spark,
-        lambda: warehouse.publish(f"mart/{spec.name}_thresholds", gates, spec.name),
-        lambda: store_predictions(model, fold.test.of(windows), warehouse, _CONTEXT),
-        lambda: store_model(model, warehouse),
-    )
+    market = MarketData(spark, data_dir, warehouse_dir)
+    warehouse = market.warehouse
+    with _windows(market, spec) as windows:
+        fold = Calendar.of(windows).split(*spec.splits)
+        model = TreeModel.fit(spec, windows, fold)
+        validation, test = model.predict(fold.validation.of(windows)), model.predict(fold.test.of(windows))
+        gates, scores = concurrently(
+            spark,
+            lambda: warehouse.publish(f"mart/{spec.name}_thresholds", sweep_gate(validation), spec.name),
+            lambda: save_and_test(model, test, warehouse),
+        )
     gate = gates.where("is_best").first().threshold_pct
     signals = with_signals(scores, min_probability=gate / 100)
     marts = SignalMarts(signals, warehouse, spec.name)
@@ -55,23 +56,19 @@ def train_sequence_return_model(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, spec: ModelSpec = SEQUENCE_RETURN_MODEL
 ) -> DataFrame:
     """Learn the five-session return from windows, publish its errors and return the test forecasts."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    model, windows, fold = _fit_on_windows(spark, data_dir, warehouse, spec)
-    settled = settled_return_forecasts(store_predictions(model, fold.test.of(windows), warehouse, _CONTEXT))
-    metrics = long_metrics({"test": return_errors(settled)})
-    concurrently(
-        spark, lambda: warehouse.publish(f"mart/{spec.name}_metrics", metrics, spec.name), lambda: store_model(model, warehouse)
-    )
+    market = MarketData(spark, data_dir, warehouse_dir)
+    with _windows(market, spec) as windows:
+        fold = Calendar.of(windows).split(*spec.splits)
+        model = TreeModel.fit(spec, windows, fold)
+        scores = save_and_test(model, model.predict(fold.test.of(windows)), market.warehouse)
+    settled = settled_return_forecasts(scores)
+    ReturnMarts(settled, market.warehouse, spec.name).summary()
     return settled.select(*SESSION_KEY, "actual_return", "predicted_return", "prediction_error")
 
 
-def _fit_on_windows(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse, spec: ModelSpec
-) -> tuple[TreeModel, DataFrame, Fold]:
-    steps = scaled_steps(labelled_features(spark, data_dir, horizon=spec.horizon), warehouse)
-    windows = materialize(sequences.pool_windows(sequences.with_windows(steps)))
-    fold = Calendar.of(windows).at_dates(sequences.VALIDATION_START, sequences.TEST_START)
-    return TreeModel.fit(spec, windows, fold), windows, fold
+def _windows(market: MarketData, spec: ModelSpec) -> AbstractContextManager[DataFrame]:
+    steps = scaled_steps(market, spec.horizon, scaling_table=f"models/{spec.name}_scaling")
+    return examples_for(spec, pooled_windows(steps), STEP_OUTCOME)
 
 
 JOBS = (train_sequence_signal_model, train_sequence_return_model)

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from candlemill.models.specs import SIGNAL_MODEL
 from candlemill.operators import class_metrics, signal_tables
-from candlemill.operators.backtest import Strategy, TopKBacktest, best_signal_summary, buy_best_signal, sweep_order
+from candlemill.operators.backtest import Strategy, TopKBacktest, best_signal_summary, buy_best_signal
 from candlemill.operators.browse import profile_table
 from candlemill.operators.insights import signal_briefing
 from candlemill.operators.metric_tables import long_metrics
 from candlemill.operators.sequences import TEST_START, VALIDATION_START
 from candlemill.operators.symbols import attach
-from candlemill.plans.loads import read_dimension
+from candlemill.plans.market_data import MarketData
+from candlemill.plans.marts import Marts
 from candlemill.session import concurrently
 from candlemill.sources.scratch import materialize
 from candlemill.sources.tables import read_table
@@ -26,78 +27,75 @@ SWEEP = STRATEGY.grid(
 )
 
 
-class SignalMarts:
-    """Publishes the marts of one set of signals with outcomes under one run stamp."""
-
-    def __init__(self, signals: DataFrame, warehouse: Warehouse, model_name: str = SIGNAL_MODEL.name):
-        self.signals = signals
-        self.warehouse = warehouse
-        self.model_name = model_name
+class SignalMarts(Marts):
+    """The marts of signals with their outcomes."""
 
     def trading_signals(self, dimension: DataFrame) -> DataFrame:
-        return self._publish("trading", signal_tables.trading_signal_rows(self._with_sectors(dimension)))
+        """Each raw and gated signal with its sector and outcome."""
+        return self.publish("trading", signal_tables.trading_signal_rows(self._with_sectors(dimension)))
 
     def sector_summary(self, dimension: DataFrame) -> DataFrame:
-        return self._publish("sector_summary", signal_tables.count_by_sector(self._with_sectors(dimension)))
+        """The gated signals counted per day and sector."""
+        return self.publish("sector_summary", signal_tables.count_by_sector(self._with_sectors(dimension)))
 
     def accuracy(self) -> DataFrame:
-        return self._publish("accuracy", signal_tables.signal_accuracy_rows(self.signals))
+        """Whether each signal was right, by the day that it aimed at."""
+        return self.publish("accuracy", signal_tables.signal_accuracy_rows(self.predictions))
 
     def backtest(self, strategy: Strategy = STRATEGY) -> DataFrame:
-        return self._publish("backtest_daily", buy_backtest(self.signals, strategy).daily())
+        """The daily result of one strategy."""
+        return self.publish("backtest_daily", buy_backtest(self.predictions, strategy).daily())
 
     def sweep(self) -> DataFrame:
-        return self._publish("backtest_sweep", buy_backtest(self.signals, *SWEEP).metrics().transform(sweep_order))
+        """The overall result of every strategy of the sweep."""
+        return self.publish("backtest_sweep", buy_backtest(self.predictions, *SWEEP).metrics())
 
     def best_buy(self) -> DataFrame:
-        buys = self.signals.where((F.col("adjusted_signal") == "BUY") & F.col("target_close").isNotNull())
-        days = self._publish("best_buy_daily", buy_best_signal(buys))
-        self._publish("best_buy_summary", best_signal_summary(days, buys))
+        """The daily result of buying only the strongest gated BUY. Publishes its summary too."""
+        buys = self.predictions.where("adjusted_signal = 'BUY' AND target_close IS NOT NULL")
+        days = self.publish("best_buy_daily", buy_best_signal(buys))
+        self.publish("best_buy_summary", best_signal_summary(days, buys))
         return days
 
     def quality(self) -> DataFrame:
-        """Publishes the scorecard, the confusion matrices and the class report, and returns the first."""
-        confusion = materialize(class_metrics.confusion_counts(self.signals))
+        """The scorecard. Publishes the confusion matrices and the class report too."""
+        confusion = materialize(class_metrics.confusion_counts(self.predictions)).coalesce(1)
         scorecard, *_ = concurrently(
             self.warehouse.spark,
-            lambda: self._publish("scorecard", class_metrics.signal_scorecard(confusion)),
-            lambda: self._publish("confusion_matrix", class_metrics.confusion_matrix(confusion)),
-            lambda: self._publish("class_report", class_metrics.class_report(confusion)),
+            lambda: self.publish("scorecard", class_metrics.signal_scorecard(confusion)),
+            lambda: self.publish("confusion_matrix", class_metrics.confusion_matrix(confusion)),
+            lambda: self.publish("class_report", class_metrics.class_report(confusion)),
         )
         return scorecard
 
-    def all(self, dimension: DataFrame) -> None:
-        spark = self.warehouse.spark
-        scorecard, days, traded, *_ = concurrently(
-            spark,
-            self.quality,
-            self.backtest,
-            lambda: materialize(buy_backtest(self.signals, STRATEGY).metrics().withColumns(STRATEGY.cost_columns())),
-            self.sweep,
-            self.accuracy,
-            lambda: self.trading_signals(dimension),
-            lambda: self.sector_summary(dimension),
-        )
-        of_kind = {
+    def metrics(self, scorecard: DataFrame) -> DataFrame:
+        """The scorecard and the backtest's measures as one long table."""
+        groups = {
             f"test_{kind}": scorecard.where(F.col("signal_kind") == kind).drop("signal_kind")
             for kind in class_metrics.SIGNAL_KINDS
         }
+        groups["backtest"] = buy_backtest(self.predictions, STRATEGY).metrics().withColumns(STRATEGY.cost_columns())
+        return self.publish("metrics", long_metrics(groups))
+
+    def all(self, dimension: DataFrame) -> None:
+        """Everything that follows a training run."""
+        spark = self.warehouse.spark
+        scorecard, days, *_ = concurrently(spark, self.quality, self.backtest, self.sweep, self.accuracy)
         concurrently(
             spark,
-            lambda: self._publish("metrics", long_metrics({**of_kind, "backtest": traded})),
-            lambda: self._publish("insights", signal_briefing(self.signals, scorecard, days)),
+            lambda: self.metrics(scorecard),
+            lambda: self.publish("insights", signal_briefing(self.predictions, scorecard, days)),
+            lambda: self.trading_signals(dimension),
+            lambda: self.sector_summary(dimension),
         )
 
     def _with_sectors(self, dimension: DataFrame) -> DataFrame:
-        return attach(self.signals.drop("encode_sector"), dimension, "encode_sector", "sector")
-
-    def _publish(self, name: str, rows: DataFrame) -> DataFrame:
-        return self.warehouse.publish(f"mart/{self.model_name}_{name}", rows, self.model_name)
+        return attach(self.predictions.drop("encode_sector"), dimension, "encode_sector", "sector")
 
 
 def buy_backtest(signals: DataFrame, *strategies: Strategy, min_margin: float = 0.0) -> TopKBacktest:
     """Buying the likeliest of the rows whose ungated signal is BUY, ahead of SELL by ``min_margin``."""
-    candidate = (F.col("predicted_signal") == "BUY") & (F.col("buy_sell_margin") >= min_margin)
+    candidate = f"predicted_signal = 'BUY' AND buy_sell_margin >= {min_margin}"
     return TopKBacktest(signals, "buy_probability", strategies, candidate)
 
 
@@ -124,12 +122,12 @@ def signal_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trading_signal_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish class probabilities as raw and gated signals, with sector and outcome."""
-    return _marts(spark, data_dir, warehouse_dir).trading_signals(read_dimension(spark, data_dir))
+    return _marts(spark, data_dir, warehouse_dir).trading_signals(MarketData(spark, data_dir, warehouse_dir).dimension)
 
 
 def signal_sector_summary(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish the number of gated SELL, HOLD and BUY signals per date and sector."""
-    return _marts(spark, data_dir, warehouse_dir).sector_summary(read_dimension(spark, data_dir))
+    return _marts(spark, data_dir, warehouse_dir).sector_summary(MarketData(spark, data_dir, warehouse_dir).dimension)
 
 
 def signal_accuracy_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -154,6 +152,11 @@ def backtest_best_buy(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     return _marts(spark, data_dir, warehouse_dir).best_buy()
 
 
+def signal_metrics_mart(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Publish the raw, gated and backtest metrics of the signals together as one long table."""
+    return _marts(spark, data_dir, warehouse_dir).metrics(signal_metrics(spark, data_dir))
+
+
 def signal_watchlist(spark: SparkSession, data_dir: str, length: int = 10) -> DataFrame:
     """The latest day's top BUY and SELL candidates, and the strongest gated signal of each side ever."""
     return signal_tables.watchlists(_signals(spark, data_dir), length)
@@ -181,7 +184,7 @@ def _signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _marts(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> SignalMarts:
-    return SignalMarts(_signals(spark, data_dir), Warehouse(spark, warehouse_dir))
+    return SignalMarts(_signals(spark, data_dir), Warehouse(spark, warehouse_dir), SIGNAL_MODEL.name)
 
 
 JOBS = (
@@ -195,6 +198,7 @@ JOBS = (
     backtest_signals,
     backtest_signals_sweep,
     backtest_best_buy,
+    signal_metrics_mart,
     signal_watchlist,
     signal_insights,
     signal_mart_profile,

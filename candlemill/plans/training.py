@@ -1,55 +1,45 @@
 """Training, evaluating and publishing the price, return, signal and outperformance models.
 
-Each ``run_*`` function takes stored feature rows with outcomes, so that one table can serve all models. It saves
-the model, stores its test predictions in ``results/`` and publishes its marts.
+Each ``run_*`` function takes feature rows with outcomes, so that one table can serve all models. It saves the
+model, stores its test predictions in ``results/``, publishes its marts and returns the predictions.
 """
 
-from collections.abc import Callable
-from datetime import date
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.signals import same_direction
+from candlemill.models.examples import PREDICTION_CONTEXT, examples_for
 from candlemill.models.specs import OUTPERFORMANCE_MODEL, PRICE_MODEL, RETURN_MODEL, SIGNAL_MODEL, ModelSpec
 from candlemill.models.trees import TreeModel
 from candlemill.operators import forecasts, outperformance, signal_tables
-from candlemill.operators.labels import trainable_rows, with_outperformance
-from candlemill.operators.metric_tables import long_metrics
+from candlemill.operators.labels import with_outperformance
 from candlemill.operators.splits import Calendar
-from candlemill.plans.loads import read_dimension
-from candlemill.plans.outperformance import OutperformanceMarts, classifier_scorecard
+from candlemill.plans.market_data import MarketData
+from candlemill.plans.outperformance import OutperformanceMarts
 from candlemill.plans.price_forecasts import PriceMarts
-from candlemill.plans.return_forecasts import publish_return_marts
+from candlemill.plans.return_forecasts import ReturnMarts
 from candlemill.plans.signals import SignalMarts
-from candlemill.plans.training_sets import labelled_features
 from candlemill.schemas import PROBABILITY_COLUMNS, SESSION_KEY
 from candlemill.session import concurrently
-from candlemill.sources.scratch import materialize
 from candlemill.sources.warehouse import Warehouse
 
-Fitter = Callable[[DataFrame, ModelSpec], tuple[TreeModel, DataFrame]]
-
-RETURN_TEST_START = date(2024, 1, 1)
-
-# What a stored prediction keeps of its session, so that it can be judged and backtested later.
-PREDICTION_CONTEXT = (*SESSION_KEY, "encode_sector", "close", "volume", "target_date", "target_close")
-
 
 def train_price_model(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, spec: ModelSpec = PRICE_MODEL
 ) -> DataFrame:
     """Learn the close five sessions ahead, publish the model's marts and return its test forecasts."""
-    outcomes = stored_outcomes(spark, data_dir, spec)
-    settled = run_price_model(outcomes, Warehouse(spark, warehouse_dir), spec)
+    market = MarketData(spark, data_dir, warehouse_dir)
+    settled = run_price_model(market.outcomes(with_sector=True, horizon=spec.horizon), market.warehouse, spec)
     columns = ("target_date", "close", "target_close", "predicted_close", "predicted_return")
     return settled.select(*SESSION_KEY, *columns, same_direction().alias("direction_correct"))
 
 
 def run_price_model(outcomes: DataFrame, warehouse: Warehouse, spec: ModelSpec = PRICE_MODEL) -> DataFrame:
-    model, test = fit_three_way(outcomes, spec)
-    settled = forecasts.settled_price_forecasts(store_predictions(model, test, warehouse))
-    concurrently(warehouse.spark, PriceMarts(settled, warehouse).all, lambda: store_model(model, warehouse))
+    """The price model with its forecast, accuracy, top-return, backtest, metrics and insight marts."""
+    settled = forecasts.settled_price_forecasts(_fit_and_test(outcomes, spec, warehouse))
+    PriceMarts(settled, warehouse, spec.name).all()
     return settled
 
 
@@ -57,28 +47,23 @@ def feature_importance(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, spec: ModelSpec = PRICE_MODEL
 ) -> DataFrame:
     """Fit the price model and publish its inputs ranked by how much they contribute."""
-    model, _ = fit_three_way(stored_outcomes(spark, data_dir, spec), spec)
-    return _publish_importances(model, Warehouse(spark, warehouse_dir))
+    market = MarketData(spark, data_dir, warehouse_dir)
+    return _publish_importances(fit_model(market, spec), market.warehouse)
 
 
 def train_return_model(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    spec: ModelSpec = RETURN_MODEL,
-    test_start: date = RETURN_TEST_START,
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, spec: ModelSpec = RETURN_MODEL
 ) -> DataFrame:
-    """Learn the five-session return before ``test_start``, publish the marts and return the later forecasts."""
-    settled = run_return_model(stored_outcomes(spark, data_dir, spec), Warehouse(spark, warehouse_dir), spec, test_start)
+    """Learn the five-session return from the years before 2024, publish the marts and return the later forecasts."""
+    market = MarketData(spark, data_dir, warehouse_dir)
+    settled = run_return_model(market.outcomes(with_sector=True, horizon=spec.horizon), market.warehouse, spec)
     return settled.select(*SESSION_KEY, "close", "actual_return", "predicted_return", "prediction_error", "signal")
 
 
-def run_return_model(
-    outcomes: DataFrame, warehouse: Warehouse, spec: ModelSpec = RETURN_MODEL, test_start: date = RETURN_TEST_START
-) -> DataFrame:
-    model, test = fit_until_date(outcomes, spec, test_start)
-    settled = forecasts.settled_return_forecasts(store_predictions(model, test, warehouse))
-    concurrently(warehouse.spark, lambda: publish_return_marts(settled, warehouse), lambda: store_model(model, warehouse))
+def run_return_model(outcomes: DataFrame, warehouse: Warehouse, spec: ModelSpec = RETURN_MODEL) -> DataFrame:
+    """The return model with its forecast, error, backtest, metrics and insight marts."""
+    settled = forecasts.settled_return_forecasts(_fit_and_test(outcomes, spec, warehouse))
+    ReturnMarts(settled, warehouse, spec.name).all()
     return settled
 
 
@@ -86,9 +71,9 @@ def train_signal_model(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, spec: ModelSpec = SIGNAL_MODEL
 ) -> DataFrame:
     """Learn SELL, HOLD and BUY, publish the model's marts and return its test signals."""
-    dimension = materialize(read_dimension(spark, data_dir))
-    outcomes = materialize(labelled_features(spark, data_dir, dimension, spec.horizon))
-    signals = run_signal_model(outcomes, dimension, Warehouse(spark, warehouse_dir), spec)
+    market = MarketData(spark, data_dir, warehouse_dir)
+    outcomes = market.outcomes(with_sector=True, horizon=spec.horizon)
+    signals = run_signal_model(outcomes, market.dimension, market.warehouse, spec)
     calls = ("predicted_signal", "adjusted_signal")
     return signals.select(*SESSION_KEY, "encode_sector", "target_signal", *PROBABILITY_COLUMNS, *calls)
 
@@ -96,10 +81,9 @@ def train_signal_model(
 def run_signal_model(
     outcomes: DataFrame, dimension: DataFrame, warehouse: Warehouse, spec: ModelSpec = SIGNAL_MODEL
 ) -> DataFrame:
-    model, test = fit_three_way(outcomes, spec)
-    signals = signal_tables.with_signal_outcomes(signal_tables.with_signals(store_predictions(model, test, warehouse)))
-    marts = SignalMarts(signals, warehouse, spec.name)
-    concurrently(warehouse.spark, lambda: marts.all(dimension), lambda: store_model(model, warehouse))
+    """The signal model with its signal, sector, accuracy, backtest, metrics and insight marts."""
+    signals = signal_tables.with_signal_outcomes(signal_tables.with_signals(_fit_and_test(outcomes, spec, warehouse)))
+    SignalMarts(signals, warehouse, spec.name).all(dimension)
     return signals
 
 
@@ -107,69 +91,57 @@ def train_outperformance_model(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, spec: ModelSpec = OUTPERFORMANCE_MODEL
 ) -> DataFrame:
     """Learn which stocks beat the market average, publish the model's marts and return its test predictions."""
-    dimension = materialize(read_dimension(spark, data_dir))
-    outcomes = materialize(labelled_features(spark, data_dir, dimension, spec.horizon))
-    scores = run_outperformance_model(outcomes, dimension, Warehouse(spark, warehouse_dir), spec)
+    market = MarketData(spark, data_dir, warehouse_dir)
+    outcomes = market.outcomes(with_sector=True, horizon=spec.horizon)
+    predictions = run_outperformance_model(outcomes, market.dimension, market.warehouse, spec)
     correct = F.col("prediction_correct").cast("boolean")
-    columns = (*SESSION_KEY, "close", "label", outperformance.PROBABILITY, "predicted_label", correct)
-    return outperformance.valid_predictions(scores).select(*columns)
+    return predictions.select(*SESSION_KEY, "close", "label", outperformance.PROBABILITY, "predicted_label", correct)
 
 
 def run_outperformance_model(
     outcomes: DataFrame, dimension: DataFrame, warehouse: Warehouse, spec: ModelSpec = OUTPERFORMANCE_MODEL
 ) -> DataFrame:
-    rows = with_outperformance(outcomes).dropna(subset=list(spec.inputs))
-    fold = Calendar.of(rows).two_way()
-    model = TreeModel.fit(spec, rows, fold)
-    scores = store_predictions(model, fold.test.of(rows), warehouse, (*SESSION_KEY, "close", "label"))
-
-    def measure() -> None:
-        scorecard = warehouse.replace(f"results/{spec.name}_metrics", classifier_scorecard(scores), file_format="json")
-        warehouse.publish(f"mart/{spec.name}_metrics", long_metrics({"test": scorecard}), spec.name)
-
-    marts = OutperformanceMarts(scores, warehouse)
-    concurrently(
-        warehouse.spark, measure, marts.top, marts.daily, lambda: marts.sectors(dimension), lambda: store_model(model, warehouse)
-    )
-    return scores
+    """The outperformance model with its top, daily, sector and metrics marts."""
+    scores = _fit_and_test(with_outperformance(outcomes), spec, warehouse, context=["close"])
+    predictions = outperformance.valid_predictions(scores)
+    OutperformanceMarts(predictions, warehouse, spec.name).all(dimension)
+    return predictions
 
 
-def stored_outcomes(spark: SparkSession, data_dir: str, spec: ModelSpec) -> DataFrame:
-    """The labelled features in scratch space, with sector codes only if the model reads them."""
-    dimension = read_dimension(spark, data_dir) if "encode_sector" in spec.inputs else None
-    return materialize(labelled_features(spark, data_dir, dimension, spec.horizon))
+def outcomes_for(market: MarketData, spec: ModelSpec) -> DataFrame:
+    """The labelled features, with sector codes only if the model reads them."""
+    return market.outcomes("encode_sector" in spec.inputs, spec.horizon)
 
 
-def fit_three_way(outcomes: DataFrame, spec: ModelSpec) -> tuple[TreeModel, DataFrame]:
-    """A model fitted on the first 70% of the usable dates, and the rows of the last 15% to test it on."""
-    rows = trainable_rows(outcomes, spec.inputs)
-    fold = Calendar.of(rows).three_way()
-    return TreeModel.fit(spec, rows, fold), fold.test.of(rows)
-
-
-def fit_until_date(
-    outcomes: DataFrame, spec: ModelSpec, test_start: date = RETURN_TEST_START
-) -> tuple[TreeModel, DataFrame]:
-    """A model fitted on all complete rows before ``test_start``, however large their return, and the later rows."""
-    rows = trainable_rows(outcomes, spec.inputs, max_abs_return=None)
-    fold = Calendar.of(rows).at_dates(test_start)
-    return TreeModel.fit(spec, rows, fold), fold.test.of(rows)
+def fit_model(market: MarketData, spec: ModelSpec) -> TreeModel:
+    """A model fitted on its training period, neither tested nor saved."""
+    with examples_for(spec, outcomes_for(market, spec), context=()) as examples:
+        return TreeModel.fit(spec, examples, Calendar.of(examples).split(*spec.splits))
 
 
 def predictions_table(model_name: str) -> str:
+    """Where a model's test predictions are stored."""
     return f"results/{model_name}_predictions"
 
 
-def store_predictions(
-    model: TreeModel, test: DataFrame, warehouse: Warehouse, context: tuple[str, ...] = PREDICTION_CONTEXT
-) -> DataFrame:
-    """Score the test rows once; every metric and mart then reads the stored result."""
-    return warehouse.replace(predictions_table(model.name), model.score(test).select(*context, *model.outputs))
+def save_and_test(model: TreeModel, predictions: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Save the model, its importances and its test predictions. Every metric and mart then reads the stored ones."""
+    stored, *_ = concurrently(
+        warehouse.spark,
+        lambda: warehouse.replace(predictions_table(model.name), predictions),
+        lambda: model.save(warehouse),
+        lambda: _publish_importances(model, warehouse),
+    )
+    return stored
 
 
-def store_model(model: TreeModel, warehouse: Warehouse) -> None:
-    """Save the model and publish what it relies on."""
-    concurrently(warehouse.spark, lambda: model.save(warehouse), lambda: _publish_importances(model, warehouse))
+def _fit_and_test(
+    outcomes: DataFrame, spec: ModelSpec, warehouse: Warehouse, context: Sequence[str] = PREDICTION_CONTEXT
+) -> DataFrame:
+    with examples_for(spec, outcomes, context) as examples:
+        fold = Calendar.of(examples).split(*spec.splits)
+        model = TreeModel.fit(spec, examples, fold)
+        return save_and_test(model, model.predict(fold.test.of(examples)), warehouse)
 
 
 def _publish_importances(model: TreeModel, warehouse: Warehouse) -> DataFrame:
@@ -177,10 +149,4 @@ def _publish_importances(model: TreeModel, warehouse: Warehouse) -> DataFrame:
     return warehouse.publish(f"mart/{model.name}_feature_importance", ranked, model.name)
 
 
-JOBS = (
-    train_price_model,
-    feature_importance,
-    train_return_model,
-    train_signal_model,
-    train_outperformance_model,
-)
+JOBS = (train_price_model, feature_importance, train_return_model, train_signal_model, train_outperformance_model)

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.cells import trimmed
+from candlemill.functions.csv_text import identifier_names
+from candlemill.functions.json_text import member_names
 from candlemill.operators import uploads
 from candlemill.operators.frames import where_computed
 from candlemill.operators.metric_tables import flatten_reports
@@ -16,7 +18,7 @@ from candlemill.plans.manifest import TableLoad, manifest_table, write_manifest
 from candlemill.schemas import Schema, conform, ddl
 from candlemill.session import concurrently
 from candlemill.sources.literals import small_table
-from candlemill.sources.scratch import materialize
+from candlemill.sources.scratch import staged
 from candlemill.sources.tables import read_table
 from candlemill.sources.warehouse import Warehouse
 
@@ -60,34 +62,14 @@ def publish_layers(
         raise ValueError(f"unknown layers: {', '.join(sorted(unknown))}")
     warehouse = Warehouse(spark, warehouse_dir)
     files = read_table(spark, data_dir, "upload_files").where(F.col("layer").isin(*layers))
-    is_audit = F.col("layer") == "audit"
 
     def naming(names: Column) -> Column:
-        return F.when(is_audit, uploads.json_names(names)).otherwise(uploads.identifier_names(names))
+        return F.when(F.col("layer") == "audit", member_names(names)).otherwise(identifier_names(names))
 
     # The files are split once; each table then reads only its own folder of lines.
     split = uploads.file_lines(files, naming).withColumn("target", F.xxhash64("layer", "table_name"))
-    lines = materialize(split, partition_by=["target"])
-    targets, columns = concurrently(
-        spark,
-        lines.where(~uploads.is_record()).groupBy("layer", "table_name", "target").agg(F.count("names")).collect,
-        uploads.infer_types(lines.where(~is_audit), ("target",)).orderBy("place", "column_name").collect,
-    )
-
-    def load(layer: str, name: str, target: int, file_count: int) -> TableLoad:
-        if not file_count:
-            return TableLoad(layer, name, status="missing")
-        schema = {row.column_name: uploads.STORED_TYPES[row.column_type] for row in columns if row.target == target}
-        try:
-            rows, key = _table_rows(lines.where(F.col("target") == target), layer, name, schema, warehouse, append)
-            if not dry_run:
-                rows = (warehouse.append if append else warehouse.replace)(f"{layer}/{name}", rows, key)
-            return TableLoad(layer, name, file_count, rows.count(), key=key, columns=rows.columns)
-        except Exception as error:
-            log.error("could not load %s/%s: %s", layer, name, error)
-            return TableLoad(layer, name, file_count, status="failed", error_message=str(error))
-
-    loads = concurrently(spark, *(partial(load, *target) for target in sorted(targets)))
+    with staged(split, partition_by=["target"]) as lines:
+        loads = _load_tables(lines, warehouse, append, dry_run)
     return manifest_table(spark, loads) if dry_run else write_manifest(warehouse, loads)
 
 
@@ -109,7 +91,7 @@ def audit_log_rows(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     """Archive log files of any shape in one audit table, each record as a JSON object, and return it."""
     warehouse = Warehouse(spark, warehouse_dir)
     files = read_table(spark, data_dir, "upload_files").where(F.col("layer") == "audit")
-    rows = uploads.audit_rows(uploads.file_lines(files, uploads.json_names))
+    rows = uploads.audit_rows(uploads.file_lines(files, member_names))
     stored = warehouse.replace("audit/log_rows", rows.withColumn("created_at", warehouse.run.timestamp), AUDIT_KEY)
     return stored.drop("created_at")
 
@@ -131,8 +113,8 @@ def append_risk_reports(spark: SparkSession, data_dir: str, warehouse_dir: str |
         further = [name for name in uploads.column_names(files) if name not in RISK_REPORT_SCHEMA]
         schema = {**RISK_REPORT_SCHEMA, **dict.fromkeys(further, "double")}
         records = uploads.typed_records(uploads.file_lines(files), schema, keep=("file_id", "row_index"))
-        dated = where_computed(records, F.col("prediction_date").isNotNull())
-        warehouse.append(RISK_REPORTS_TABLE, dated.withColumns({name: trimmed(name) for name in ("symbol", "model_name")}))
+        tidy = records.withColumns({name: trimmed(name) for name in ("symbol", "model_name")})
+        warehouse.append(RISK_REPORTS_TABLE, where_computed(tidy, "prediction_date IS NOT NULL"))
 
     def report_not_found() -> None:
         not_found = files.where(F.col("content").isNull()).select("file_id", "file_name")
@@ -150,6 +132,31 @@ def flatten_metric_reports(spark: SparkSession, data_dir: str, warehouse_dir: st
     return Warehouse(spark, warehouse_dir).replace("mart/reported_metrics", rows, order)
 
 
+def _load_tables(lines: DataFrame, warehouse: Warehouse, append: bool, dry_run: bool) -> list[TableLoad]:
+    """Load every target table of the split files, side by side. Only table and column names are collected."""
+    targets, columns = concurrently(
+        warehouse.spark,
+        lines.where(~uploads.is_record()).groupBy("layer", "table_name", "target").agg(F.count("names")).collect,
+        uploads.infer_types(lines.where("layer != 'audit'"), ("target",)).collect,
+    )
+    columns.sort(key=lambda column: (column.place, column.column_name))
+
+    def load(layer: str, name: str, target: int, file_count: int) -> TableLoad:
+        if not file_count:
+            return TableLoad(layer, name, status="missing")
+        schema = {row.column_name: uploads.STORED_TYPES[row.column_type] for row in columns if row.target == target}
+        try:
+            rows, key = _table_rows(lines.where(F.col("target") == target), layer, name, schema, warehouse, append)
+            if not dry_run:
+                rows = (warehouse.append if append else warehouse.replace)(f"{layer}/{name}", rows, key)
+            return TableLoad(layer, name, file_count, rows.count(), key=key, columns=rows.columns)
+        except Exception as error:
+            log.error("could not load %s/%s: %s", layer, name, error)
+            return TableLoad(layer, name, file_count, status="failed", error_message=str(error))
+
+    return concurrently(warehouse.spark, *(partial(load, *target) for target in sorted(targets)))
+
+
 def _table_rows(
     lines: DataFrame, layer: str, name: str, inferred: Schema, warehouse: Warehouse, append: bool
 ) -> tuple[DataFrame, Sequence[str]]:
@@ -169,7 +176,7 @@ def _table_rows(
     if layer == "staging":
         origin = {} if "source_system" in schema else {"source_system": F.lit(layer)}
         rows = rows.withColumns({**origin, "ingested_at": warehouse.run.timestamp})
-    return where_computed(rows, F.col(key[1]).isNotNull()), key
+    return where_computed(rows, f"{key[1]} IS NOT NULL"), key
 
 
 JOBS = (

@@ -6,29 +6,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.cells import read_as
-from candlemill.functions.csv_text import cell_named, header_names, lower_names, position_of, split_cells
-from candlemill.operators.joins import lookup
+from candlemill.functions.csv_text import cell_named, has_name, header_names, lower_names, split_cells
+from candlemill.functions.formulas import named
 from candlemill.schemas import Schema
 from candlemill.sources.scratch import materialize
 
 # Other header names under which a column is accepted.
-COLUMN_ALIASES: Mapping[str, tuple[str, ...]] = {
-    "time": ("date", "trading_date"),
-    "date": ("time", "trading_date"),
-    "volume": ("volumn",),
-}
+COLUMN_ALIASES: Mapping[str, tuple[str, ...]] = {"time": ("date", "trading_date"), "date": ("time", "trading_date")}
 
 _LINES_PER_BLOCK = 1 << 32
 
 
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record of the files at ``path``: ``line_seq``, ``file_name``, ``header`` and ``line``.
+def read_csv_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """One row per record of the files: ``line_seq``, ``file_name``, ``header`` and ``line``.
 
-    ``line_seq`` follows file path and then position. Large files are read in parallel blocks; a first pass
-    finds each block's place in that order and each file's header.
+    ``line_seq`` follows file path and then position, although large files are read in parallel blocks.
     """
-    text = _text_blocks(spark, path)
-    return _records(text, _index_blocks(text))
+    return _records(*_read_blocks(spark, paths))
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: Schema, order_column: str | None = None) -> DataFrame:
@@ -39,71 +33,59 @@ def read_csv_table(spark: SparkSession, path: str, schema: Schema, order_column:
     """
     spellings = {name: (name, *COLUMN_ALIASES.get(name, ())) for name in schema if name != order_column}
     names = lower_names(header_names("header"))
-    text = _text_blocks(spark, path)
-    blocks = _index_blocks(text)
+    text, blocks = _read_blocks(spark, path)
 
-    absent = [F.when(position_of("names", *spelt).isNull(), name) for name, spelt in spellings.items()]
-    lacking = blocks.withColumn("names", names).select("path", F.concat_ws(", ", *absent).alias("absent"))
-    if fault := lacking.where(F.col("absent") != "").first():
+    absent = F.concat_ws(", ", *(F.when(~has_name(*spelt), name) for name, spelt in spellings.items()))
+    lacking = blocks.withColumn("names", names).select("path", absent.alias("absent")).where("absent != ''")
+    if fault := lacking.first():
         raise ValueError(f"{fault.path} lacks required columns: {fault.absent}")
 
     records = _records(text, blocks).withColumns({"names": names, "cells": split_cells("line")})
-    cells = records.select("line_seq", *(cell_named(*spelt).alias(name) for name, spelt in spellings.items()))
-    return cells.select(
-        *(
-            (F.col("line_seq") if name == order_column else read_as(name, data_type)).alias(name)
-            for name, data_type in schema.items()
-        )
-    )
+    cells = records.select("line_seq", *named({name: cell_named(*spelt) for name, spelt in spellings.items()}))
+    typed = {name: "line_seq" if name == order_column else read_as(name, kind) for name, kind in schema.items()}
+    return cells.select(*named(typed))
 
 
 def read_upload_folder(spark: SparkSession, root: str) -> DataFrame:
     """One row per file ``<root>/<layer>/<table_name>/*.csv``, with its whole content (under 2 GB)."""
-    parts = F.split("path", "/")
-    return (
-        spark.read.format("binaryFile")
-        .load(f"{root}/*/*/*.csv")
-        .select(
-            F.xxhash64("path").alias("file_id"),
-            F.element_at(parts, -3).alias("layer"),
-            F.element_at(parts, -2).alias("table_name"),
-            F.element_at(parts, -1).alias("file_name"),
-            F.col("content").cast("string").alias("content"),
-        )
+    files = spark.read.format("binaryFile").load(f"{root}/*/*/*.csv").withColumn("parts", F.split("path", "/"))
+    return files.selectExpr(
+        "xxhash64(path) AS file_id",
+        "element_at(parts, -3) AS layer",
+        "element_at(parts, -2) AS table_name",
+        "element_at(parts, -1) AS file_name",
+        "string(content) AS content",
     )
 
 
-def _text_blocks(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("scan_id"),
-        F.col("value").alias("line"),
+def _read_blocks(spark: SparkSession, paths: str | list[str]) -> tuple[DataFrame, DataFrame]:
+    """The lines, and for each block of a file its place among all blocks and its file's header."""
+    # The ids depend on how the scan was cut into tasks, so they are stored before two readers rely on them.
+    text = materialize(
+        spark.read.text(paths).selectExpr(
+            "_metadata.file_path AS path",
+            "_metadata.file_name AS file_name",
+            "_metadata.file_block_start AS block_start",
+            "monotonically_increasing_id() AS scan_id",
+            "value AS line",
+        )
     )
-
-
-def _index_blocks(text: DataFrame) -> DataFrame:
-    """One row per input split, so no more rows than the scan has tasks."""
-    blocks = text.groupBy("path", "block_start").agg(
-        F.min("scan_id").alias("first_id"), F.min_by("line", "scan_id").alias("first_line")
+    starts = text.groupBy("path", "block_start").agg(
+        *named({"first_id": "min(scan_id)", "first_line": "min_by(line, scan_id)"})
     )
-    return materialize(
-        blocks.select(
-            "path",
-            "block_start",
-            "first_id",
-            F.row_number().over(Window.orderBy("path", "block_start")).cast("bigint").alias("block_no"),
-            F.first("first_line").over(Window.partitionBy("path").orderBy("block_start")).alias("header"),
-        )
+    # There is one row per input split here, no more than Spark itself lists to plan the scan.
+    blocks = starts.withColumns(
+        {
+            "block_no": F.row_number().over(Window.orderBy("path", "block_start")).cast("bigint"),
+            "header": F.first("first_line").over(Window.partitionBy("path").orderBy("block_start")),
+        }
     )
+    return text, materialize(blocks.drop("first_line"))
 
 
 def _records(text: DataFrame, blocks: DataFrame) -> DataFrame:
-    offset = F.col("scan_id") - F.col("first_id")
-    is_header = (F.col("block_start") == 0) & (offset == 0)
     return (
-        lookup(text, blocks, on=["path", "block_start"])
-        .where(~is_header & (F.col("line") != ""))
-        .select((F.col("block_no") * _LINES_PER_BLOCK + offset).alias("line_seq"), "file_name", "header", "line")
+        text.join(blocks, ["path", "block_start"])
+        .where("line != '' AND (block_start > 0 OR scan_id > first_id)")
+        .selectExpr(f"block_no * {_LINES_PER_BLOCK} + scan_id - first_id AS line_seq", "file_name", "header", "line")
     )

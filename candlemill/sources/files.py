@@ -1,28 +1,32 @@
-"""Small metadata files on whatever file system the cluster's Hadoop configuration reaches."""
+"""Folders and small metadata files on whatever file system the cluster's Hadoop configuration reaches."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 class Files:
-    """Lists folders and reads and writes JSON documents. Bulk data always goes through Spark instead."""
+    """Lists folders and reads and writes JSON documents. Bulk data always goes through Spark instead.
+
+    PySpark has no file system API of its own, so this is the one place that calls into the JVM.
+    """
 
     def __init__(self, spark: SparkSession):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._configuration = spark._jsc.hadoopConfiguration()
 
-    def _locate(self, path: str):
-        located = self._path(path)
-        return located.getFileSystem(self._configuration), located
-
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
         file_system, located = self._locate(path)
         return file_system.exists(located)
 
     def is_folder(self, path: str) -> bool:
+        """Whether there is a folder at ``path``."""
         file_system, located = self._locate(path)
         return file_system.exists(located) and file_system.getFileStatus(located).isDirectory()
 
@@ -34,6 +38,7 @@ class Files:
         return sorted(status.getPath().getName() for status in file_system.listStatus(located))
 
     def read_json(self, path: str) -> Any:
+        """The document in a small JSON file."""
         file_system, located = self._locate(path)
         stream = file_system.open(located)
         try:
@@ -53,10 +58,25 @@ class Files:
         if not file_system.rename(pending, located):
             raise OSError(f"could not publish {path}")
 
-    def new_temporary_folder(self, parent: str, prefix: str) -> str:
+    def new_folder(self, parent: str, prefix: str) -> str:
         """Make a uniquely named folder under ``parent`` that goes away when the application ends."""
         path = f"{parent}/{prefix}-{uuid4().hex}"
         file_system, located = self._locate(path)
         file_system.mkdirs(located)
         file_system.deleteOnExit(located)
         return path
+
+    @contextmanager
+    def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """A ``new_folder`` that already goes away at the end of the block."""
+        own_folder = self.new_folder(parent, prefix)
+        try:
+            yield own_folder
+        finally:
+            file_system, located = self._locate(own_folder)
+            file_system.delete(located, True)
+            file_system.cancelDeleteOnExit(located)
+
+    def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
+        located = self._path(path)
+        return located.getFileSystem(self._configuration), located

@@ -1,7 +1,8 @@
-"""Shared scratch space, for results that several later steps read."""
+"""Keeping a result that several later steps read, in ways that survive the loss of executors."""
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         local_root = Path(tempfile.gettempdir()).as_uri()
-        context.setCheckpointDir(Files(spark).new_temporary_folder(local_root, "candlemill"))
+        context.setCheckpointDir(Files(spark).new_folder(local_root, "candlemill"))
         folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
@@ -31,13 +32,35 @@ def enable_checkpoints(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(folder)
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``rows`` once into a scratch table that lasts as long as the application.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a table in the shared folder that lasts as long as the application.
 
-    Unlike a cache, the table survives the loss of executors. Its readers get column pruning, and the planner
-    gets its true size when it weighs a broadcast.
+    Its readers get column pruning, and the planner gets its true size when it weighs a broadcast.
     """
     spark = rows.sparkSession
-    path = f"{Files(spark).new_temporary_folder(shared_folder(spark), 'stage')}/rows"
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, Files(spark).new_folder(shared_folder(spark), "scratch"))
+
+
+@contextmanager
+def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, after which the space is given back."""
+    spark = rows.sparkSession
+    with Files(spark).temporary_folder(shared_folder(spark), "scratch") as folder:
+        yield _store(rows, folder, partition_by)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a block. The lineage stays, so lost parts are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def _store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    # Building dictionaries of computed doubles takes half the time of the write and saves little space.
+    plain = {f"parquet.enable.dictionary#{name}": False for name, data_type in rows.dtypes if data_type == "double"}
+    rows.write.options(**plain).partitionBy(*partition_by).parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -5,6 +5,9 @@ As CSV, ``daily_lines.csv`` is the crawler's folder of daily files, and ``upload
 ``<layer>/<table_name>/*.csv``.
 """
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.schemas import INPUT_TABLES, conform, ddl
@@ -14,21 +17,27 @@ from candlemill.sources.files import Files
 # Columns that record the order of arrival. CSV files do not hold them; their line order does.
 ORDER_COLUMNS = ("ingest_seq", "row_seq")
 
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+class Arrivals(NamedTuple):
+    """A stream of arriving files, and the way from one of its micro-batches to rows of the input table."""
+
+    stream: DataFrame
+    rows_of: Callable[[DataFrame], DataFrame]
+
 
 def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with whatever columns it has."""
-    schema = INPUT_TABLES[name]
-    parquet, csv = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
-    files = Files(spark)
-    if files.exists(parquet):
-        return spark.read.parquet(parquet)
-    if not files.exists(csv):
-        raise FileNotFoundError(f"{data_dir} has neither {name}.parquet nor {name}.csv")
+    path = _locate(spark, data_dir, name)
+    if path.endswith(".parquet"):
+        return spark.read.parquet(path)
     if name == "daily_lines":
-        return read_csv_lines(spark, csv)
+        return read_csv_lines(spark, path)
     if name == "upload_files":
-        return read_upload_folder(spark, csv)
-    return read_csv_table(spark, csv, schema, next((column for column in ORDER_COLUMNS if column in schema), None))
+        return read_upload_folder(spark, path)
+    schema = INPUT_TABLES[name]
+    return read_csv_table(spark, path, schema, next((column for column in ORDER_COLUMNS if column in schema), None))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,14 +45,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(open_table(spark, data_dir, name), INPUT_TABLES[name], name)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A Parquet input table as a stream of arriving files, in its declared schema."""
-    reader = spark.readStream.schema(ddl(INPUT_TABLES[name]))
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> Arrivals:
+    """A Parquet input table, or the folder of daily CSV files, as a stream in the table's declared schema."""
+    path = _locate(spark, data_dir, name)
+    # The file source takes a folder or a pattern, but not the path of one file.
+    pattern = path if Files(spark).is_folder(path) else f"{path[:-1]}[{path[-1]}]"
+    # Files copied in with an old modification time must not be passed over as expired.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # Files copied in with an old modification time must not be passed over as expired.
-    reader = reader.option("maxFileAge", "36500d")
-    if Files(spark).is_folder(f"{data_dir}/{name}.parquet"):
-        return reader.parquet(f"{data_dir}/{name}.parquet")
-    # The file source takes a folder or a pattern, but not the path of one file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    if path.endswith(".parquet"):
+        return Arrivals(reader.schema(ddl(INPUT_TABLES[name])).parquet(pattern), lambda batch: batch)
+    if name != "daily_lines":
+        raise ValueError(f"{name} can only be streamed from Parquet files")
+
+    # The stream only announces the files, which are then read in parallel blocks under their own headers.
+    listing = reader.format("binaryFile").schema(_FILE_LISTING).load(pattern).select("path")
+    return Arrivals(listing, lambda batch: read_csv_lines(spark, [file.path for file in batch.collect()]))
+
+
+def _locate(spark: SparkSession, data_dir: str, name: str) -> str:
+    files = Files(spark)
+    for extension in ("parquet", "csv"):
+        if files.exists(path := f"{data_dir}/{name}.{extension}"):
+            return path
+    raise FileNotFoundError(f"{data_dir} has neither {name}.parquet nor {name}.csv")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlemill.functions.arithmetic import ColumnOrName
+from candlemill.functions.formulas import ColumnOrName
 from candlemill.session import concurrently
 from candlemill.sources.files import Files
 from candlemill.sources.scratch import shared_folder
@@ -49,6 +49,7 @@ class Run:
 
     @property
     def timestamp(self) -> Column:
+        """The start time as a constant column."""
         return F.lit(self.started_at).cast("timestamp_ntz")
 
     def stamp(self, rows: DataFrame, model_name: str) -> DataFrame:
@@ -91,9 +92,7 @@ class Warehouse:
         """
         return self._write(table, "append", rows, order_by, (), file_format, note or {})
 
-    def publish(
-        self, table: str, rows: DataFrame, model_name: str, order_by: Sequence[ColumnOrName] = ()
-    ) -> DataFrame:
+    def publish(self, table: str, rows: DataFrame, model_name: str, order_by: Sequence[ColumnOrName] = ()) -> DataFrame:
         """Replace a mart with ``rows`` under this run's stamp, and return them read back without it."""
         return self.replace(table, self.run.stamp(rows, model_name), order_by).select(*rows.columns)
 
@@ -107,15 +106,18 @@ class Warehouse:
         self.replace_all({table: self.run.stamp(rows, model_name) for table, rows in marts.items()})
 
     def exists(self, name: str) -> bool:
+        """Whether a table or model has been committed under the name."""
         return bool(self.versions(name))
 
     def read(self, table: str) -> DataFrame:
         """The table as it is now. Later writes do not change the returned frame."""
-        folders = self.versions(table)
-        if not folders:
-            raise FileNotFoundError(f"the warehouse at {self.root} has no table {table}")
-        commit = self.commit_note(folders[-1])
-        return self._scan(folders, StructType.fromJson(commit["schema"]), commit["format"])
+        return self._read_folders(table, self.versions(table))
+
+    def appended_in_run(self, table: str) -> DataFrame:
+        """The rows that were appended under this run's id, read without touching the rest of the table."""
+        appended = [folder for folder in self.versions(table) if _mode(folder) == "append"]
+        own = [folder for folder in appended if self.commit_note(folder)["run_id"] == self.run.run_id]
+        return self._read_folders(table, own)
 
     def tables(self, layer: str) -> list[str]:
         """The full names of a layer's tables."""
@@ -135,6 +137,7 @@ class Warehouse:
         self.report(name, summary.first().asDict(recursive=True))
 
     def last_report(self, name: str) -> dict[str, Any] | None:
+        """The newest summary kept under the name, if there is one."""
         saved = self._reports(name)
         return self._files.read_json(f"{self.root}/reports/{name}/{saved[-1]}") if saved else None
 
@@ -145,6 +148,7 @@ class Warehouse:
         folder = f"{self.root}/{name}/{number:06d}-{mode}-{uuid4().hex[:8]}"
         write(folder)
         self._files.write_json(f"{folder}/{COMMIT_FILE}", {"run_id": self.run.run_id, **note})
+        log.info("wrote %s", folder)
         return folder
 
     def commit_note(self, folder: str) -> dict[str, Any]:
@@ -158,7 +162,7 @@ class Warehouse:
             path = f"{self.root}/{name}/{folder}"
             if self._files.exists(f"{path}/{COMMIT_FILE}"):
                 current.append(path)
-                if "-replace-" in folder:
+                if _mode(folder) == "replace":
                     break
         return current[::-1]
 
@@ -193,12 +197,22 @@ class Warehouse:
         folder = self.commit(table, writer.partitionBy(*partition_by).save, description, mode)
         return self._scan([folder], rows.schema, file_format)
 
+    def _read_folders(self, table: str, folders: list[str]) -> DataFrame:
+        if not folders:
+            raise FileNotFoundError(f"the warehouse at {self.root} has no table {table}")
+        commit = self.commit_note(folders[-1])
+        return self._scan(folders, StructType.fromJson(commit["schema"]), commit["format"])
+
     def _scan(self, folders: list[str], schema: StructType, file_format: str) -> DataFrame:
         reader = self.spark.read.format(file_format).options(**FORMAT_OPTIONS[file_format]).schema(schema)
         stored = reader.load(folders)
         return stored if stored.columns == schema.names else stored.select(*schema.names)
 
 
+def _mode(folder: str) -> str:
+    return folder.rsplit("-", 2)[1]
+
+
 def _widen(stored: StructType, added: StructType, table: str) -> StructType:
     """The stored columns followed by the new ones."""
     types = {column.name: column.dataType.simpleString() for column in stored}

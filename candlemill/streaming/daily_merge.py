@@ -4,16 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.operators import ingest
-from candlemill.session import concurrently
-from candlemill.sources.history import History, last_seq
+from candlemill.sources.history import History
 from candlemill.sources.scratch import materialize
 from candlemill.sources.tables import read_table, stream_table
 from candlemill.sources.warehouse import Warehouse
-from candlemill.streaming.runner import drain
+from candlemill.streaming.runner import run_stream
 
 
 def stream_daily_merge(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Add arriving daily lines of days that the history lacks, and return all rows gained that way.
 
@@ -22,23 +25,18 @@ def stream_daily_merge(
     """
     history = History(Warehouse(spark, warehouse_dir))
     history.start_from(read_table(spark, data_dir, "raw_bars"))
-    loaded, (settled_seq,) = concurrently(
-        spark,
-        lambda: materialize(ingest.loaded_days(history.settled())),
-        history.settled().agg(F.coalesce(F.max("ingest_seq"), F.lit(0))).first,
-    )
+    loaded = materialize(ingest.loaded_days(history.settled()))
 
     def revised_days(lines: DataFrame) -> DataFrame:
         bars = materialize(ingest.bars_of_new_days(ingest.daily_records(lines), loaded))
-        after_seq = F.lit(settled_seq)
         if history.streamed.exists():
             days = [row.day for row in bars.select("day").distinct().collect()]
             standing = ingest.read_bar_cells(history.streamed.read(F.col("day").isin(days)))
             bars = bars.unionByName(standing.select(*bars.columns))
-            after_seq = F.greatest(after_seq, last_seq(history.warehouse.read(history.streamed.name)))
-        return ingest.as_history_rows(ingest.first_file_per_day(bars), after_seq, ["source_file", "line_seq", "day"])
+        return ingest.as_history_rows(ingest.first_file_per_day(bars), history.last_seq())
 
-    drain(stream_table(spark, data_dir, "daily_lines", files_per_batch), history.streamed, revised_days)
+    arrivals = stream_table(spark, data_dir, "daily_lines", files_per_batch)
+    run_stream(arrivals, history.streamed, revised_days, poll_seconds)
     return ingest.read_bar_cells(history.streamed.read()).select(*ingest.BAR_COLUMNS, "source_file")
 
 

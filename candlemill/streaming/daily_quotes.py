@@ -8,13 +8,17 @@ from candlemill.sources.scratch import materialize
 from candlemill.sources.tables import stream_table
 from candlemill.sources.upserts import UpsertTable
 from candlemill.sources.warehouse import Warehouse
-from candlemill.streaming.runner import drain
+from candlemill.streaming.runner import run_stream
 
 DAILY_QUOTES_TABLE = "warehouse/daily_quotes"
 
 
 def stream_daily_quotes(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Fold arriving answers into one row per symbol and day, and return that table.
 
@@ -31,7 +35,8 @@ def stream_daily_quotes(
         standing = table.read(F.col("date").isin(days)).join(arrived, table.key, "left_semi")
         return last_quote_per_day(arrived.unionByName(standing))
 
-    drain(stream_table(spark, data_dir, "quote_payloads", files_per_batch), table, revised_quotes)
+    arrivals = stream_table(spark, data_dir, "quote_payloads", files_per_batch)
+    run_stream(arrivals, table, revised_quotes, poll_seconds)
     return table.read().drop("payload_id", "item_index")
 
 

@@ -10,7 +10,7 @@ from candlemill.sources.scratch import materialize
 from candlemill.sources.tables import stream_table
 from candlemill.sources.upserts import UpsertTable
 from candlemill.sources.warehouse import Warehouse
-from candlemill.streaming.runner import drain
+from candlemill.streaming.runner import run_stream
 
 LATEST_INDICATORS_TABLE = "warehouse/latest_indicators"
 
@@ -18,7 +18,11 @@ _SESSION_FIELDS = ("trading_date", "date", "row_seq", *VALUE_COLUMNS)
 
 
 def stream_latest_indicators(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    files_per_batch: int | None = None,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Fold arriving bars into one row per symbol, its newest session with its indicators, and return that table.
 
@@ -41,7 +45,8 @@ def stream_latest_indicators(
             .select("symbol", "newest.*", "recent_sessions")
         )
 
-    drain(stream_table(spark, data_dir, "trusted_bars", files_per_batch), table, revised_symbols)
+    arrivals = stream_table(spark, data_dir, "trusted_bars", files_per_batch)
+    run_stream(arrivals, table, revised_symbols, poll_seconds)
     return table.read().drop("recent_sessions")
 
 

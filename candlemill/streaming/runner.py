@@ -5,11 +5,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from candlemill.sources.literals import small_table
+from candlemill.sources.tables import Arrivals
 from candlemill.sources.upserts import UpsertTable
 
 
-def drain(stream: DataFrame, table: UpsertTable, changes: Callable[[DataFrame], DataFrame]) -> None:
-    """Process all input that has arrived since the last call, upserting ``changes(batch)`` for each micro-batch.
+def run_stream(
+    arrivals: Arrivals,
+    table: UpsertTable,
+    changes: Callable[[DataFrame], DataFrame],
+    poll_seconds: int | None = None,
+) -> None:
+    """Upsert ``changes(rows)`` for each micro-batch of the input that has arrived since the last run.
+
+    With ``poll_seconds`` the stream then keeps looking for more input until it is stopped.
 
     The stream's state is the table itself, so nothing piles up in executor memory and no watermark has to turn
     late data away. A batch is committed together with its id, and is skipped if a crash makes Spark replay it.
@@ -17,10 +25,11 @@ def drain(stream: DataFrame, table: UpsertTable, changes: Callable[[DataFrame],
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if not table.has_batch(batch_id):
-            table.upsert(changes(batch), batch_id)
+            table.upsert(changes(arrivals.rows_of(batch)), batch_id)
 
-    checkpoint = f"{table.warehouse.root}/checkpoints/{table.name}"
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    writer.trigger(availableNow=True).start().awaitTermination()
+    stream = arrivals.stream
+    trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)
+    writer.start(checkpointLocation=f"{table.warehouse.root}/checkpoints/{table.name}").awaitTermination()
     if not table.exists():
         apply(small_table(stream.sparkSession, [], stream.schema), -1)
