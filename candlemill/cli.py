@@ -4,63 +4,87 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import fields, replace
 from datetime import date
 from types import NoneType, UnionType
-from typing import get_args, get_origin
+from typing import Any, get_args, get_origin
 
 from candlemill.catalog import Job, jobs, summary
 from candlemill.models.specs import ModelSpec
+from candlemill.operators.backtest import Strategy
 from candlemill.session import build_session
 
-_OPTION_TYPES = {int: int, float: float, str: str, date: date.fromisoformat}
+_TEXT_READERS = {int: int, float: float, str: str, date: date.fromisoformat}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the job and show its first rows. The exit status is 1 if it reports a failed step or table."""
-    options = vars(build_parser().parse_args(argv))
+    options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("candlemill").setLevel(logging.INFO)
-    job, master, shown, output = (options.pop(name) for name in ("job", "master", "show", "output"))
 
-    result = job(build_session(master), **options)
-    if output:
-        result.write.parquet(output)
-        result = result.sparkSession.read.parquet(output)
-    result.show(shown, truncate=60)
+    result = options.job(build_session(options.master), options.data, **job_arguments(options))
+    if options.output:
+        result.write.parquet(options.output)
+        result = result.sparkSession.read.parquet(options.output)
+    result.show(options.show, truncate=60)
     return int("status" in result.columns and not result.where("status = 'failed'").isEmpty())
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One sub-command per job, with an option for each of the job's plain parameters."""
+    """One sub-command per job, with an option for each of the job's parameters."""
     parser = argparse.ArgumentParser(prog="candlemill", description="Daily market data jobs on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in sorted(jobs().items()):
         command = commands.add_parser(name, help=summary(job).replace("%", "%%"), description=inspect.getdoc(job))
         command.set_defaults(job=job)
-        command.add_argument("--data", dest="data_dir", required=True, help="folder of input tables")
+        command.add_argument("--data", required=True, help="folder of input tables")
         command.add_argument("--master", help="Spark master, if not given to spark-submit")
         command.add_argument("--output", help="new folder to write the result to, as Parquet")
         command.add_argument("--show", type=int, default=20, help="number of result rows to print")
-        _add_job_options(command, job)
+        for parameter in _optional_parameters(job):
+            _add_parameter(command, parameter)
     return parser
 
 
-def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
-    _, _, *parameters = inspect.signature(job).parameters.values()
-    for parameter in parameters:
-        kind = parameter.annotation
-        if isinstance(kind, UnionType):
-            kind = next(member for member in get_args(kind) if member is not NoneType)
-        flag = f"--{parameter.name.replace('_', '-')}"
-        common = {"dest": parameter.name, "default": argparse.SUPPRESS, "help": f"default: {parameter.default}"}
-        if parameter.name == "warehouse_dir":
-            command.add_argument("--warehouse", **common | {"help": "folder for the job's tables; default: scratch"})
-        elif kind is ModelSpec:
-            boosted = {"action": "store_const", "const": parameter.default.boosted(), "help": "use gradient boosting"}
-            command.add_argument("--boosted", **common | boosted)
-        elif kind is bool:
-            command.add_argument(flag, action=argparse.BooleanOptionalAction, **common)
-        elif get_origin(kind) is Sequence:
-            command.add_argument(flag, nargs="+", type=get_args(kind)[0], **common)
-        elif kind in _OPTION_TYPES:
-            command.add_argument(flag, type=_OPTION_TYPES[kind], **common)
+def job_arguments(options: argparse.Namespace) -> dict[str, Any]:
+    """The keyword arguments that parsed options stand for. What was not given keeps the job's default."""
+    given, arguments = vars(options), {}
+    for parameter in _optional_parameters(options.job):
+        if parameter.annotation is Strategy:
+            changes = {field.name: given[field.name] for field in fields(Strategy) if field.name in given}
+            arguments[parameter.name] = replace(parameter.default, **changes)
+        elif parameter.name in given:
+            arguments[parameter.name] = given[parameter.name]
+    return arguments
+
+
+def _optional_parameters(job: Job) -> list[inspect.Parameter]:
+    return [each for each in inspect.signature(job).parameters.values() if each.default is not each.empty]
+
+
+def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    unless_given = {"dest": parameter.name, "default": argparse.SUPPRESS}
+    if parameter.name == "warehouse_dir":
+        command.add_argument("--warehouse", help="folder of stored tables; default: new scratch space", **unless_given)
+    elif parameter.annotation is ModelSpec:
+        boosted = parameter.default.boosted()
+        command.add_argument("--boosted", action="store_const", const=boosted, help="use boosted trees", **unless_given)
+    elif parameter.annotation is Strategy:
+        for field in fields(Strategy):
+            _add_option(command, field.name, field.type, getattr(parameter.default, field.name))
+    else:
+        _add_option(command, parameter.name, parameter.annotation, parameter.default)
+
+
+def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
+    if isinstance(kind, UnionType):
+        kind = next(member for member in get_args(kind) if member is not NoneType)
+    if kind is bool:
+        reading = {"action": argparse.BooleanOptionalAction}
+    elif get_origin(kind) is Sequence:
+        reading = {"nargs": "+", "type": _TEXT_READERS[get_args(kind)[0]]}
+    else:
+        reading = {"type": _TEXT_READERS[kind]}
+    flag = "--" + name.replace("_", "-")
+    command.add_argument(flag, default=argparse.SUPPRESS, help=f"default: {default}", **reading)

@@ -17,7 +17,7 @@ NAME_CORRECTIONS = {"volumn": "volume"}
 
 # The closing quote is optional because a cut line may end inside a quoted cell.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_CELL = rf'\G((?:"{_QUOTED_TEXT}"?+)?+[^,]*+),'
+_CELL = rf'\G,((?:"{_QUOTED_TEXT}"?+)?+[^,]*+)'
 
 
 def split_lines(content: ColumnOrName) -> Column:
@@ -32,7 +32,7 @@ def first_line(content: ColumnOrName) -> Column:
 
 def split_cells(line: ColumnOrName) -> Column:
     """The cells of a line, unquoted. A quote is doubled inside a quoted cell; a backslash is plain text."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL), 1)
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), 1)
     return F.when(F.contains(line, F.lit('"')), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
 
 

@@ -1,5 +1,6 @@
 """Feature rows in the form that MLlib reads."""
 
+import math
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 
@@ -14,9 +15,13 @@ from candlemill.sources.scratch import cached
 
 FEATURES = "features"
 
-# What a prediction keeps of its session, so that it can be judged and backtested later.
+# What a prediction keeps of its session, so that it can be evaluated and backtested later.
 PREDICTION_CONTEXT = ("encode_sector", "close", "volume", "target_date", "target_close")
 
+# Every partition sends its own statistics on every pass of a fit, so partitions are kept large.
+ROWS_PER_PARTITION = 1_000_000
+MIN_PARTITIONS = 8
+
 
 def input_vector(inputs: Sequence[str]) -> Column:
     """The input columns as one dense vector."""
@@ -32,3 +37,13 @@ def examples_for(
     """
     usable = trainable_rows(outcomes, spec.inputs, spec.max_abs_return)
     return cached(usable.select(*dict.fromkeys((*SESSION_KEY, *context, spec.target)), input_vector(spec.inputs)))
+
+
+def in_fixed_layout(examples: DataFrame, row_count: int) -> DataFrame:
+    """The examples in partitions and positions that only their keys and their number decide.
+
+    MLlib resamples by partition and position, so a fit then does not depend on how the rows were stored, on the
+    size of the cluster, or on which lost tasks had to be rerun.
+    """
+    partitions = max(MIN_PARTITIONS, math.ceil(row_count / ROWS_PER_PARTITION))
+    return examples.repartition(partitions, *SESSION_KEY).sortWithinPartitions(*SESSION_KEY)

@@ -1,6 +1,5 @@
 """Fitting, scoring, saving and reloading the tree models."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -12,20 +11,15 @@ from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionMode
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.models.examples import FEATURES, input_vector
+from candlemill.models.examples import FEATURES, in_fixed_layout, input_vector
 from candlemill.models.specs import Boosting, ModelSpec
 from candlemill.operators.splits import Fold
-from candlemill.schemas import SESSION_KEY, require_columns
+from candlemill.schemas import require_columns
 from candlemill.session import concurrently
 from candlemill.sources.literals import small_table
 from candlemill.sources.scratch import enable_checkpoints
 from candlemill.sources.warehouse import Warehouse
 
-# Every partition sends its own split statistics for every level of the trees, so small tables get few of them.
-MIN_PARTITION_ROWS = 25_000
-MAX_PARTITION_ROWS = 1_000_000
-USUAL_PARTITIONS = 8
-
 _MODEL_CLASSES = {
     "RandomForestRegressionModel": RandomForestRegressionModel,
     "RandomForestClassificationModel": RandomForestClassificationModel,
@@ -59,7 +53,7 @@ class TreeModel:
             if fold.validation:
                 estimator.setValidationIndicatorCol("is_validation")
                 used = used.union(fold.validation.of(examples))
-        rows = _in_fixed_layout(used, fold.train.rows)
+        rows = in_fixed_layout(used, fold.train.rows)
         columns = (
             FEATURES,
             F.lit(1.0 if weight is None else weight).alias("weight"),
@@ -129,17 +123,6 @@ class TreeModel:
         return small_table(spark, rows, "feature string, importance double, rank int")
 
 
-def _in_fixed_layout(rows: DataFrame, row_count: int) -> DataFrame:
-    """The rows in partitions and positions that only their keys decide.
-
-    MLlib resamples by partition and position, so the fit then does not depend on how the rows were stored, on the
-    size of the cluster, or on which lost tasks had to be rerun.
-    """
-    usual = min(USUAL_PARTITIONS, math.ceil(row_count / MIN_PARTITION_ROWS))
-    partitions = max(usual, math.ceil(row_count / MAX_PARTITION_ROWS))
-    return rows.repartition(partitions, *SESSION_KEY).sortWithinPartitions(*SESSION_KEY)
-
-
 def _labels(spec: ModelSpec) -> list[Column]:
     """What each member learns. Declaring the classes keeps a probability for one that the training rows lack."""
 

@@ -27,7 +27,7 @@ def settled_price_forecasts(scores: DataFrame) -> DataFrame:
 def settled_return_forecasts(scores: DataFrame, forecast: str = "predicted_return") -> DataFrame:
     """Return forecasts whose outcome is known, with their error (actual minus predicted) and five-band signal."""
     require_columns(scores, (*SESSION_KEY, "close", "target_close", forecast), "the forecasts")
-    judged = {
+    assessed = {
         "prediction_error": "actual_return - predicted_return",
         "abs_error": "abs(actual_return - predicted_return)",
         "signal": five_band_signal(),
@@ -35,7 +35,7 @@ def settled_return_forecasts(scores: DataFrame, forecast: str = "predicted_retur
     return (
         scores.where(f"target_close IS NOT NULL AND {forecast} IS NOT NULL")
         .withColumns(formulas({"predicted_return": forecast, "actual_return": return_to("target_close")}))
-        .withColumns(formulas(judged))
+        .withColumns(formulas(assessed))
     )
 
 

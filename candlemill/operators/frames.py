@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.formulas import named
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The frames stacked by column name, with nulls where one lacks a column."""
@@ -26,9 +28,9 @@ def where_computed(rows: DataFrame, condition: str) -> DataFrame:
     return rows.selectExpr("*", f"explode(CASE WHEN {condition} THEN array(true) END) AS _kept").drop("_kept")
 
 
-def parse_distinct(rows: DataFrame, column: str, parsed: Column) -> DataFrame:
-    """The one ``column``, as ``parsed``, for each of its distinct texts: far less to parse than one per row.
+def parse_distinct(rows: DataFrame, **parsed: Column) -> DataFrame:
+    """The named columns, each ``parsed``, once per distinct combination of their texts rather than once per row.
 
     As in ``where_computed``, a generator keeps Spark from moving the parsing down to the scan.
     """
-    return rows.select(column).distinct().select(F.explode(F.array(parsed)).alias(column))
+    return rows.select(*parsed).distinct().select(F.inline(F.array(F.struct(*named(parsed)))))

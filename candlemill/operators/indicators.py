@@ -50,9 +50,9 @@ def with_indicators(daily: DataFrame) -> DataFrame:
     return derived.withColumns(formulas(_RATIOS)).select(*daily.columns, *INDICATOR_COLUMNS)
 
 
-def latest_indicators(daily: DataFrame) -> DataFrame:
-    """Each symbol's newest session with its indicators, computed from just the sessions that bear on it."""
-    return with_indicators(newest_sessions(daily, LOOKBACK_SESSIONS)).where("age = 1").drop("age")
+def latest_indicators(daily: DataFrame, lookback: int = LOOKBACK_SESSIONS) -> DataFrame:
+    """Each symbol's newest session with its indicators. Those that need more than ``lookback`` sessions are null."""
+    return with_indicators(newest_sessions(daily, lookback)).where("age = 1").drop("age")
 
 
 def with_sector_code(daily: DataFrame, dimension: DataFrame | None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What happened after each session: the targets that models learn and forecasts are judged by."""
+"""What happened after each session: the targets that models learn and forecasts are measured by."""
 
 from collections.abc import Sequence
 

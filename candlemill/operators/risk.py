@@ -54,18 +54,18 @@ def alert_order() -> list[Column]:
 
 
 def with_session(predictions: DataFrame, outcomes: DataFrame, columns: Sequence[str], how: str = "left") -> DataFrame:
-    """Add ``columns`` of the session that each prediction was made on. One key may be scored any number of times."""
+    """Add ``columns`` of the session that each stored prediction was made on. A key may repeat without limit."""
     sessions = outcomes.selectExpr("symbol", "trading_date AS prediction_date", *columns)
     # Predictions cover a small part of the calendar, so the other days are dropped before the join's shuffle.
     scored_days = F.broadcast(predictions.select("prediction_date").distinct())
     scored_sessions = sessions.join(scored_days, "prediction_date", "left_semi")
-    return lookup(predictions, scored_sessions, ALERT_KEY, how, spread_by=["risk_probability"])
+    return lookup(predictions, scored_sessions, ALERT_KEY, how)
 
 
 def alert_rows(predictions: DataFrame, companies: DataFrame) -> DataFrame:
     """The alert dashboard's rows, from stored predictions that carry their ``ALERT_CONTEXT``."""
     names = companies.select("symbol", "company_name")
-    return lookup(predictions, names, ["symbol"], spread_by=["prediction_date"]).select(
+    return lookup(predictions, names, ["symbol"]).select(
         "prediction_date",
         "target_date",
         "symbol",

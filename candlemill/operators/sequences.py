@@ -99,13 +99,15 @@ def with_windows(rows: DataFrame, inputs: Sequence[str] = STEP_INPUTS, length: i
 def pooled_windows(rows: DataFrame) -> DataFrame:
     """The rows of ``with_windows``, each window summarised by the ``POOLED_INPUTS`` that tree models learn from.
 
-    The means come straight from window aggregates, so the matrices, thirty times the size, are never built.
+    The means are differences of running sums, so the matrices, thirty times the size, are never built.
     """
-    means = {
-        f"{name}_last_{span}": name if span == 1 else f"sum({name}) OVER {last_sessions(span)} / {span}"
-        for span in POOLED_SPANS
-        for name in STEP_INPUTS
-    }
+    so_far = f"OVER ({SESSION_ORDER} ROWS UNBOUNDED PRECEDING)"
+    sums = {f"{name}_sum": f"sum({name}) {so_far}" for name in STEP_INPUTS}
+
+    def mean(name: str, span: int) -> str:
+        return name if span == 1 else f"({name}_sum - lag({name}_sum, {span}, 0) OVER ({SESSION_ORDER})) / {span}"
+
+    means = {f"{name}_last_{span}": mean(name, span) for span in POOLED_SPANS for name in STEP_INPUTS}
     kept = [name for name in rows.columns if name not in STEP_INPUTS]
-    pooled = rows.select(*kept, *named({**means, "step_no": f"row_number() OVER ({SESSION_ORDER})"}))
-    return pooled.where(f"step_no >= {WINDOW_SESSIONS}").drop("step_no")
+    summed = rows.withColumns(formulas({**sums, "step_no": f"count(*) {so_far}"}))
+    return summed.select(*kept, "step_no", *named(means)).where(f"step_no >= {WINDOW_SESSIONS}").drop("step_no")

@@ -36,12 +36,16 @@ class HotKeys:
         return F.expr(f"{_hash(key)} IN ({', '.join(map(str, self.hashes))})" if self else "false")
 
 
-def find_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
-    """The hot values of each of ``keys``, from one scan of just their columns."""
+def probe(rows: DataFrame) -> DataFrame:
+    """The sample that ``find_hot_keys`` counts in. Take it before any costly parsing of the keys."""
+    return rows.sample(PROBE_FRACTION, seed=0)
+
+
+def find_hot_keys(probed: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
+    """The hot values of each of ``keys``, from one scan of just the key columns of a ``probe``."""
     sampled_per_task = HOT_ROWS * PROBE_FRACTION
     frequent = (
-        rows.sample(PROBE_FRACTION, seed=0)
-        .selectExpr(f"posexplode(array({', '.join(map(_hash, keys))})) AS (key_no, key_hash)")
+        probed.selectExpr(f"posexplode(array({', '.join(map(_hash, keys))})) AS (key_no, key_hash)")
         .groupBy("key_no", "key_hash")
         .agg(F.expr("count(*) AS sampled"))
         .where(f"sampled > {sampled_per_task}")
@@ -69,19 +73,27 @@ def lookup(
 
     The table's rows of those keys are copied to each such task. Whether to broadcast the table instead is left to
     Spark's size check. Pass ``hot`` if it is known from a cheaper frame than ``rows``. ``spread_by`` names columns
-    that tell the rows of one key apart, for a finer split than by input partition.
+    that tell the rows of one key apart; without any, ``rows`` must qualify for ``scan_position``.
     """
     if hot is None:
-        (hot,) = find_hot_keys(rows, key)
+        (hot,) = find_hot_keys(probe(rows), key)
     if not hot:
         return rows.join(table, list(key), how)
     salts = F.when(hot.includes(key), hot.salts).otherwise(1)
     # No random numbers: a task that is rerun must send each row where it went the first time.
-    spread = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *spread_by), salts))
+    spread = rows.withColumn("_salt", F.pmod(F.hash(*spread_by or [scan_position()]), salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
+def scan_position() -> Column:
+    """A number that tells even exact copies apart, for rows that have not been shuffled since they were read.
+
+    Only such rows come in the same order when their task is rerun.
+    """
+    return F.monotonically_increasing_id()
+
+
 def with_key_totals(rows: DataFrame, key: Sequence[str], totals: Formulas, hot: HotKeys) -> DataFrame:
     """Add to each row aggregates over all rows of its key. Nulls in the key equal each other.
 

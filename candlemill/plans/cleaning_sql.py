@@ -29,7 +29,7 @@ CLEANED = f"""typed AS (
         {each("CASE WHEN row_seq IS NULL THEN typed.# ELSE snapshot.# END AS #", VALUE_COLUMNS)},
         date > (SELECT max(date) FROM snapshot) AS is_new
     FROM typed LEFT JOIN snapshot USING (symbol, date)
-), judged AS (
+), assessed AS (
     SELECT *, CASE WHEN date IS NULL THEN 'invalid_date'
         WHEN symbol IS NULL OR symbol IN {_JUNK} OR symbol NOT IN (SELECT symbol FROM snapshot) THEN 'invalid_symbol'
         WHEN ingest_seq < max(ingest_seq) OVER (PARTITION BY symbol, date) THEN 'duplicate_key'
@@ -40,7 +40,7 @@ CLEANED = f"""typed AS (
 ), clean AS (
     SELECT symbol, date, {each("round_even(100 * #, 0) / 100 AS #", PRICE_COLUMNS)},
         round_even(volume, 0)::BIGINT AS volume
-    FROM judged WHERE reject_reason IS NULL)"""
+    FROM assessed WHERE reject_reason IS NULL)"""
 
 _WITH_CLEANED = f"WITH history AS (FROM raw_bars), {CLEANED}"
 
@@ -56,7 +56,7 @@ _REMOVED = count_if("reject_reason = '#'") + " AS removed_#"
 CLEAN_BARS = f"{_WITH_CLEANED} SELECT * FROM clean"
 
 REJECTED_BARS = f"""{_WITH_CLEANED}
-SELECT ingest_seq, symbol, date, reject_reason FROM judged WHERE reject_reason IS NOT NULL"""
+SELECT ingest_seq, symbol, date, reject_reason FROM assessed WHERE reject_reason IS NOT NULL"""
 
 SNAPSHOT_CELL_DIFF = f"{_WITH_CLEANED} {_DIFFERING}"
 
@@ -79,4 +79,4 @@ SELECT count(*) AS rows_in, (SELECT count(*) FROM snapshot) AS snapshot_rows,
     {each(_REMOVED, ("missing_numeric", "non_positive_price", "negative_volume", "invalid_ohlc"))},
     {count_if("reject_reason IS NULL")} AS rows_out, rows_in - rows_out AS rows_removed,
     (SELECT count(*) FROM snapshot) - rows_out AS rows_missing_vs_snapshot
-FROM judged"""
+FROM assessed"""

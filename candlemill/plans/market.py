@@ -34,7 +34,7 @@ def sector_performance(
 ) -> DataFrame:
     """Sectors ranked by their mean five-session return on a day, by default the latest."""
     data = MarketData(spark, data_dir, warehouse_dir)
-    return market.sector_returns(data.features_on(day), data.companies)
+    return market.sector_returns(data.indicators_on(day, lookback=6), data.companies)
 
 
 def market_leaders(
@@ -42,8 +42,8 @@ def market_leaders(
 ) -> DataFrame:
     """The top gainers, losers, most volatile and most traded stocks of a day, by default the latest."""
     data = MarketData(spark, data_dir, warehouse_dir)
-    features = materialize(data.features_on(day).select("symbol", "close", "volume", "return_5d", "volatility_20d"))
-    return market.leader_boards(features, data.prices_on(day))
+    features = data.indicators_on(day, lookback=21).select("symbol", "close", "volume", "return_5d", "volatility_20d")
+    return market.leader_boards(materialize(features), data.prices_on(day))
 
 
 def symbol_price_matrix(

@@ -68,15 +68,16 @@ class MarketData:
 
     def newest_features(self, with_sector: bool = False, day: date | None = None) -> DataFrame:
         """Each symbol's newest feature row, however old; with ``day``, as it stood on that day."""
-        is_known = F.col("trading_date") <= day if day else F.lit(True)
         if self._stored_features is not None:
-            return sessions.newest_sessions(self._stored_features.where(is_known), 1).drop("age")
-        newest = indicators.latest_indicators(sessions.sessions(self._bars).where(is_known))
+            return sessions.newest_sessions(_until(self._stored_features, day), 1).drop("age")
+        newest = indicators.latest_indicators(_until(sessions.sessions(self._bars), day))
         return indicators.with_sector_code(newest, self.dimension if with_sector else None).select(*FEATURE_TABLE)
 
-    def features_on(self, day: date | None = None) -> DataFrame:
-        """The feature rows of a day, by default the latest."""
-        rows = self.newest_features(day=day) if self._stored_features is None else self._stored_features
+    def indicators_on(self, day: date | None = None, lookback: int = indicators.LOOKBACK_SESSIONS) -> DataFrame:
+        """The sessions of a day, by default the latest, with the indicators that ``lookback`` sessions suffice for."""
+        rows = self._stored_features
+        if rows is None:
+            rows = indicators.latest_indicators(_until(sessions.sessions(self._bars), day), lookback)
         return rows.where(F.col("trading_date") == (day or self.session_keys.agg(F.max("trading_date")).scalar()))
 
     @cached_property
@@ -91,3 +92,7 @@ class MarketData:
     @cached_property
     def _listings(self) -> DataFrame:
         return read_table(self.warehouse.spark, self.data_dir, "company_listings")
+
+
+def _until(rows: DataFrame, day: date | None) -> DataFrame:
+    return rows.where(F.col("trading_date") <= day) if day else rows

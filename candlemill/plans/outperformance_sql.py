@@ -57,7 +57,8 @@ FROM predictions WINDOW downwards AS (ORDER BY outperform_probability DESC)"""
 
 PROBABILITY_HISTOGRAM = f"""{_WITH_PREDICTIONS}, ranges AS (
     SELECT label, count(*) AS label_rows, (count(DISTINCT outperform_probability) = 1)::DOUBLE / 2 AS padding,
-        min(outperform_probability) - padding AS lo, max(outperform_probability) + padding AS hi, (hi - lo) / 50 AS width
+        min(outperform_probability) - padding AS lo, max(outperform_probability) + padding AS hi,
+        (hi - lo) / 50 AS width
     FROM predictions GROUP BY label
 ), counts AS (
     SELECT label, least(floor((outperform_probability - lo) / (hi - lo) * 50) + 1, 50)::INT AS bin_no, count(*) AS n

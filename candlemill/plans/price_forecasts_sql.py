@@ -26,8 +26,8 @@ _MEASURES = """SELECT count(*) AS row_count, avg(abs(price_error)) AS mae, sqrt(
     avg(abs(predicted_return - actual_return)) AS return_mae,
     sqrt(avg((predicted_return - actual_return) ^ 2)) AS return_rmse, 100 * avg(agrees::DOUBLE) AS directional_accuracy,
     avg(abs(close - target_close)) AS baseline_mae, sqrt(avg((close - target_close) ^ 2)) AS baseline_rmse,
-    avg(100 * abs(close - target_close) / target_close) AS baseline_mape, avg(abs(actual_return)) AS baseline_return_mae,
-    sqrt(avg(actual_return ^ 2)) AS baseline_return_rmse
+    avg(100 * abs(close - target_close) / target_close) AS baseline_mape,
+    avg(abs(actual_return)) AS baseline_return_mae, sqrt(avg(actual_return ^ 2)) AS baseline_return_rmse
 FROM settled"""
 
 PRICE_METRICS = f"{_WITH_SETTLED} {_MEASURES}"

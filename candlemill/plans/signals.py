@@ -77,6 +77,10 @@ class SignalMarts(Marts):
         groups["backtest"] = buy_backtest(self.predictions, STRATEGY).metrics().withColumns(STRATEGY.cost_columns())
         return self.publish("metrics", long_metrics(groups))
 
+    def insights(self, scorecard: DataFrame, backtest_days: DataFrame) -> DataFrame:
+        """The daily briefing."""
+        return self.publish("insights", signal_briefing(self.predictions, scorecard, backtest_days))
+
     def all(self, dimension: DataFrame) -> None:
         """Everything that follows a training run."""
         spark = self.warehouse.spark
@@ -84,7 +88,7 @@ class SignalMarts(Marts):
         concurrently(
             spark,
             lambda: self.metrics(scorecard),
-            lambda: self.publish("insights", signal_briefing(self.predictions, scorecard, days)),
+            lambda: self.insights(scorecard, days),
             lambda: self.trading_signals(dimension),
             lambda: self.sector_summary(dimension),
         )
@@ -162,11 +166,11 @@ def signal_watchlist(spark: SparkSession, data_dir: str, length: int = 10) -> Da
     return signal_tables.watchlists(_signals(spark, data_dir), length)
 
 
-def signal_insights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily briefing: BUY count, top BUY and SELL candidates, accuracy and net backtest return."""
-    signals = _signals(spark, data_dir)
-    scorecard = class_metrics.signal_scorecard(class_metrics.confusion_counts(signals, {"raw": "predicted_signal"}))
-    return signal_briefing(signals, scorecard, buy_backtest(signals, STRATEGY).daily())
+def signal_insights(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Publish the daily briefing: BUY count, top BUY and SELL candidates, accuracy and net backtest return."""
+    marts = _marts(spark, data_dir, warehouse_dir)
+    scorecard = class_metrics.signal_scorecard(class_metrics.confusion_counts(marts.predictions))
+    return marts.insights(scorecard, buy_backtest(marts.predictions, STRATEGY).daily())
 
 
 def signal_mart_profile(spark: SparkSession, data_dir: str) -> DataFrame:

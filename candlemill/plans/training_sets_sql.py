@@ -71,6 +71,7 @@ ROBUST_SCALED_FEATURES = f"{_WITH_SCALED} SELECT * EXCLUDE (target_return, targe
 
 SEQUENCE_WINDOWS = f"""{_WITH_SCALED}
 SELECT symbol, trading_date, split,
-    list([{each("#::FLOAT", STEP_INPUTS)}]) OVER (PARTITION BY symbol ORDER BY trading_date ROWS 29 PRECEDING) AS inputs,
+    list([{each("#::FLOAT", STEP_INPUTS)}])
+        OVER (PARTITION BY symbol ORDER BY trading_date ROWS 29 PRECEDING) AS inputs,
     target_return, (list_position(['SELL', 'HOLD', 'BUY'], target_signal) - 1)::INT AS target_label
 FROM scaled QUALIFY len(inputs) = 30"""

@@ -31,7 +31,8 @@ def _cell(name: str, names: str = "names") -> str:
 
 
 def _integer(cell: str) -> str:
-    return f"""CASE WHEN lower({trim(cell)}) IN ('true', 'yes') THEN 1 WHEN lower({trim(cell)}) IN ('false', 'no') THEN 0
+    return f"""CASE WHEN lower({trim(cell)}) IN ('true', 'yes') THEN 1
+        WHEN lower({trim(cell)}) IN ('false', 'no') THEN 0
         WHEN {number(cell)} % 1 = 0 THEN TRY_CAST({number(cell)} AS BIGINT) END"""
 
 
@@ -80,12 +81,13 @@ PUBLISH_LAYERS = f"""{_WITH_RECORDS}, targets AS (
 ), loadable AS (
     SELECT layer, table_name, count(*) AS row_count FROM records
     WHERE layer = 'audit' OR {time(f"cells[list_position(names, {_KEY_DATE})]")} IS NOT NULL GROUP BY ALL
-), judged AS (
+), assessed AS (
     SELECT *, array_to_string([key FOR key IN keys IF NOT list_contains(all_names, key)], ', ') AS absent,
         CASE WHEN file_count = 0 THEN 'missing' WHEN layer <> 'audit' AND absent <> '' THEN 'failed'
             ELSE 'success' END AS status
     FROM targets LEFT JOIN loadable USING (layer, table_name)
 )
-SELECT layer, table_name, file_count, CASE status WHEN 'success' THEN coalesce(row_count, 0) ELSE 0 END AS rows_uploaded,
+SELECT layer, table_name, file_count,
+    CASE status WHEN 'success' THEN coalesce(row_count, 0) ELSE 0 END AS rows_uploaded,
     status, CASE status WHEN 'failed' THEN 'no file has the key columns: ' || absent ELSE '' END AS error_message
-FROM judged"""
+FROM assessed"""

@@ -64,7 +64,7 @@ def _read_blocks(spark: SparkSession, paths: str | list[str]) -> tuple[DataFrame
     text = materialize(
         spark.read.text(paths).selectExpr(
             "_metadata.file_path AS path",
-            "_metadata.file_name AS file_name",
+            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
             "_metadata.file_block_start AS block_start",
             "monotonically_increasing_id() AS scan_id",
             "value AS line",

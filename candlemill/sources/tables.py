@@ -5,6 +5,7 @@ As CSV, ``daily_lines.csv`` is the crawler's folder of daily files, and ``upload
 ``<layer>/<table_name>/*.csv``.
 """
 
+import re
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -61,7 +62,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
     # The stream only announces the files, which are then read in parallel blocks under their own headers.
     listing = reader.format("binaryFile").schema(_FILE_LISTING).load(pattern).select("path")
-    return Arrivals(listing, lambda batch: read_csv_lines(spark, [file.path for file in batch.collect()]))
+    return Arrivals(listing, lambda batch: read_csv_lines(spark, [_literal(file.path) for file in batch.collect()]))
+
+
+def _literal(path: str) -> str:
+    """The path with the characters escaped that Spark would read as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def _locate(spark: SparkSession, data_dir: str, name: str) -> str:

@@ -191,7 +191,8 @@ class Warehouse:
         schema = rows.schema
         if mode == "append" and (current := self.versions(table)):
             schema = _widen(StructType.fromJson(self.commit_note(current[-1])["schema"]), schema, table)
-        ordered = rows.orderBy(*order_by) if order_by else rows
+        # The last sort term lets the rows of one hot key be divided among several tasks.
+        ordered = rows.orderBy(*order_by, F.spark_partition_id()) if order_by else rows
         writer = ordered.write.format(file_format).options(**FORMAT_OPTIONS[file_format])
         description = {**note, "format": file_format, "schema": schema.jsonValue()}
         folder = self.commit(table, writer.partitionBy(*partition_by).save, description, mode)

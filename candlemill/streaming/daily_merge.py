@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.operators import ingest
-from candlemill.sources.history import History
+from candlemill.session import concurrently
+from candlemill.sources.history import History, last_seq
 from candlemill.sources.scratch import materialize
 from candlemill.sources.tables import read_table, stream_table
 from candlemill.sources.warehouse import Warehouse
@@ -25,15 +26,21 @@ def stream_daily_merge(
     """
     history = History(Warehouse(spark, warehouse_dir))
     history.start_from(read_table(spark, data_dir, "raw_bars"))
-    loaded = materialize(ingest.loaded_days(history.settled()))
+    # The settled history is summarised once, so that a micro-batch costs no scan of it.
+    loaded, settled_end = concurrently(
+        spark,
+        lambda: materialize(ingest.loaded_days(history.settled())),
+        lambda: materialize(history.settled().selectExpr("max(ingest_seq) AS ingest_seq")),
+    )
 
     def revised_days(lines: DataFrame) -> DataFrame:
-        bars = materialize(ingest.bars_of_new_days(ingest.daily_records(lines), loaded))
+        bars, numbered = materialize(ingest.bars_of_new_days(ingest.daily_records(lines), loaded)), [settled_end]
         if history.streamed.exists():
             days = [row.day for row in bars.select("day").distinct().collect()]
             standing = ingest.read_bar_cells(history.streamed.read(F.col("day").isin(days)))
             bars = bars.unionByName(standing.select(*bars.columns))
-        return ingest.as_history_rows(ingest.first_file_per_day(bars), history.last_seq())
+            numbered.append(history.warehouse.read(history.streamed.name))
+        return ingest.as_history_rows(ingest.first_file_per_day(bars), last_seq(*numbered))
 
     arrivals = stream_table(spark, data_dir, "daily_lines", files_per_batch)
     run_stream(arrivals, history.streamed, revised_days, poll_seconds)

@@ -5,16 +5,20 @@ import pytest
 
 from candlemill.session import build_session
 from candlemill.sources.warehouse import Warehouse
+from tests.samples import odd_tables
 from tests.support import DataFolder
 
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone far from UTC shows up any result that depends on the session's time zone.
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        # A zone far from UTC shows up any result that depends on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.driver.memory": "6g",
+        # Tiny tables never repay the optimising compiler, nor a class loader per session.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -23,13 +27,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the sample tables at several scales."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_data() -> str:
+    """The mid-sized sample tables."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory) -> str:
+    """Small tables full of odd cells and rows."""
+    return odd_tables(DataFolder(tmp_path_factory.mktemp("odd"))).path
 
 
 @pytest.fixture
 def data(tmp_path) -> DataFolder:
+    """An empty folder for the test's own input tables."""
     return DataFolder(tmp_path / "data")
 
 

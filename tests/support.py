@@ -1,8 +1,11 @@
 """Building small input folders, and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+import re
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -38,7 +41,16 @@ class DataFolder:
             rows = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
         parts = self.folder / f"{table}.parquet"
         parts.mkdir(exist_ok=True)
-        pq.write_table(rows, parts / f"part-{len(list(parts.iterdir())):03d}.parquet")
+        # A running stream must not see the file before it is complete.
+        pq.write_table(rows, parts / "_pending")
+        (parts / "_pending").rename(parts / f"part-{len(list(parts.iterdir())):03d}.parquet")
+        return self
+
+    def write(self, name: str, text: str) -> "DataFolder":
+        """Add a text file exactly as given."""
+        path = self.folder / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(text.encode())
         return self
 
 
@@ -64,7 +76,7 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
     """The same rows in any order, floats within ``tolerance``."""
     found = sorted(map(tuple, actual.collect() if isinstance(actual, DataFrame) else actual), key=_sort_key)
     wanted = sorted(map(tuple, expected), key=_sort_key)
-    for row, wanted_row in zip(found, wanted):
+    for row, wanted_row in zip(found, wanted, strict=False):
         assert row == wanted_row or _same(row, wanted_row, tolerance), f"{row} is not {wanted_row}"
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
@@ -74,6 +86,36 @@ def column(rows: DataFrame, name: str, *order: str) -> list:
     return [row[name] for row in rows.orderBy(*(order or (name,))).collect()]
 
 
+def doubles(*names: str) -> str:
+    """The schema text of columns of doubles."""
+    return ", ".join(f"{name} double" for name in names)
+
+
+def plain_number(text: str | None) -> float | None:
+    """The text as a number if, trimmed, it is a finite decimal with optional sign and exponent."""
+    trimmed = (text or "").strip(" \t\r\n")
+    if re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", trimmed, re.ASCII) and math.isfinite(float(trimmed)):
+        return float(trimmed)
+    return None
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def started[K, T](actions: Mapping[K, Callable[[], T]]) -> Iterator[dict[K, Future[T]]]:
+    """Run slow actions ahead of the tests that wait for them. One small job leaves most cores idle."""
+    pool = ThreadPoolExecutor(5)
+    try:
+        yield {key: pool.submit(action) for key, action in actions.items()}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""
@@ -96,7 +138,7 @@ def _same(left: object, right: object, tolerance: float) -> bool:
     if isinstance(left, list | tuple) and isinstance(right, list | tuple):
         # Lists hold 32-bit floats.
         within = max(tolerance, 1e-6) if isinstance(left, list) else tolerance
-        return len(left) == len(right) and all(_same(a, b, within) for a, b in zip(left, right))
+        return len(left) == len(right) and all(_same(a, b, within) for a, b in zip(left, right, strict=True))
     if isinstance(left, float) and isinstance(right, float | int):
         return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
     return left == right
