@@ -60,19 +60,6 @@ def distinct_symbols_and_dates(
     return browse.filter_choices(browse.slice_table(MarketData(spark, data_dir, warehouse_dir).session_keys, symbol))
 
 
-def price_table_extent(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    symbols: Sequence[str] | None = None,
-    start: date | None = None,
-    end: date | None = None,
-) -> DataFrame:
-    """Rows, symbols and date range of the prices, or of a slice of them, before a user asks for the rows."""
-    prices = MarketData(spark, data_dir, warehouse_dir).prices
-    return browse.table_extent(browse.slice_table(prices, symbols, start, end))
-
-
 JOBS = (
     market_overview,
     market_daily,
@@ -80,5 +67,4 @@ JOBS = (
     market_leaders,
     symbol_price_matrix,
     distinct_symbols_and_dates,
-    price_table_extent,
 )

@@ -61,8 +61,3 @@ FROM sessions GROUP BY symbol
 UNION ALL
 SELECT 'dates', row_number() OVER (ORDER BY trading_date DESC) AS position, trading_date::VARCHAR
 FROM sessions GROUP BY trading_date QUALIFY position <= 2000"""
-
-PRICE_TABLE_EXTENT = f"""WITH {PRICES}
-SELECT count(*) AS total_rows, count(DISTINCT symbol) AS total_symbols, min(trading_date) AS first_date,
-    max(trading_date) AS last_date
-FROM prices"""

@@ -117,6 +117,20 @@ OUTCOMES = f"""shifted AS (
     FROM rolled)"""
 
 
+def profile(table: str, labels: Iterable[str], dates: Iterable[str], numbers: Iterable[str]) -> str:
+    """The three commonest values of each label, the range of each date, and the mean and range of each number."""
+    commonest = f"""SELECT '#' AS column_name, 'top_' || row_number() OVER commonest AS statistic, # AS value_text,
+        count(*)::DOUBLE AS value_number
+    FROM {table} GROUP BY # WINDOW commonest AS (ORDER BY count(*) DESC, # NULLS LAST)
+    QUALIFY row_number() OVER commonest <= 3"""
+    date_range = f"""SELECT '#', unnest(['min', 'max']), unnest([min(#), max(#)])::VARCHAR, NULL
+    FROM {table} HAVING count(#) > 0"""
+    number_range = f"""SELECT '#', unnest(['mean', 'min', 'max']), NULL, unnest([avg(#), min(#), max(#)])
+    FROM {table} HAVING count(#) > 0"""
+    parts = ((commonest, labels), (date_range, dates), (number_range, numbers))
+    return " UNION ALL ".join(each(template, names, " UNION ALL ") for template, names in parts)
+
+
 def backtest(scored: str, score: str, can_buy: str, **choices: Iterable[float]) -> str:
     """Defines ``curves``, per day, and ``sweep``, per combination of the settings in ``choices``."""
     axes = ", ".join(f"unnest({list(values)}) AS {name}s({name})" for name, values in choices.items())

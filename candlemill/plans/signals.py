@@ -175,12 +175,9 @@ def signal_insights(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
 
 def signal_mart_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commonest labels, date ranges and numeric ranges of the whole trading signal mart."""
-    return profile_table(
-        _signals(spark, data_dir),
-        labels=("adjusted_signal", "predicted_signal", "target_signal"),
-        dates=("trading_date", "target_date"),
-        numbers=("target_return", "signal_confidence", "buy_probability", "sell_probability", "close", "volume"),
-    )
+    labels, dates = ("adjusted_signal", "predicted_signal", "target_signal"), ("trading_date", "target_date")
+    numbers = ("target_return", "signal_confidence", "buy_probability", "sell_probability", "close", "volume")
+    return profile_table(_signals(spark, data_dir).select(*labels, *dates, *numbers))
 
 
 def _signals(spark: SparkSession, data_dir: str) -> DataFrame:

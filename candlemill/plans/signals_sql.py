@@ -1,6 +1,6 @@
 """What the jobs of ``signals`` return, in DuckDB SQL."""
 
-from candlemill.plans.shared_sql import BACKTEST_DAYS, DIMENSION, backtest, count_if, each, share
+from candlemill.plans.shared_sql import BACKTEST_DAYS, DIMENSION, backtest, count_if, each, profile, share
 
 _WITH_SIGNALS = """WITH signals AS (
     SELECT *, greatest(sell_probability, hold_probability, buy_probability) AS signal_confidence,
@@ -144,17 +144,11 @@ SIGNAL_INSIGHTS = f"""{_WITH_SIGNALS}, {_ONE_SETTING}, gated AS (
 )
 SELECT metric_name, (SELECT max(trading_date) FROM signals) AS insight_date, * EXCLUDE (metric_name) FROM findings"""
 
-_LABEL_PROFILE = """SELECT '#' AS column_name, 'top_' || row_number() OVER commonest AS statistic, # AS value_text,
-    count(*)::DOUBLE AS value_number
-FROM signals GROUP BY # WINDOW commonest AS (ORDER BY count(*) DESC, # NULLS LAST)
-QUALIFY row_number() OVER commonest <= 3"""
-_DATE_PROFILE = """SELECT '#', unnest(['min', 'max']), unnest([min(#), max(#)])::VARCHAR, NULL
-FROM signals HAVING count(#) > 0"""
-_NUMBER_PROFILE = """SELECT '#', unnest(['mean', 'min', 'max']), NULL, unnest([avg(#), min(#), max(#)])
-FROM signals HAVING count(#) > 0"""
-_NUMBERS = ("target_return", "signal_confidence", "buy_probability", "sell_probability", "close", "volume")
-
-SIGNAL_MART_PROFILE = f"""{_WITH_SIGNALS}
-{each(_LABEL_PROFILE, ("adjusted_signal", "predicted_signal", "target_signal"), " UNION ALL ")}
-UNION ALL {each(_DATE_PROFILE, ("trading_date", "target_date"), " UNION ALL ")}
-UNION ALL {each(_NUMBER_PROFILE, _NUMBERS, " UNION ALL ")}"""
+_PROFILE = profile(
+    "signals",
+    labels=("adjusted_signal", "predicted_signal", "target_signal"),
+    dates=("trading_date", "target_date"),
+    numbers=("target_return", "signal_confidence", "buy_probability", "sell_probability", "close", "volume"),
+)
+
+SIGNAL_MART_PROFILE = f"{_WITH_SIGNALS} {_PROFILE}"

@@ -18,7 +18,7 @@ from candlemill.plans.manifest import TableLoad, manifest_table, write_manifest
 from candlemill.schemas import Schema, conform, ddl
 from candlemill.session import concurrently
 from candlemill.sources.literals import small_table
-from candlemill.sources.scratch import staged
+from candlemill.sources.scratch import materialize, scratch_scope
 from candlemill.sources.tables import read_table
 from candlemill.sources.warehouse import Warehouse
 
@@ -68,8 +68,8 @@ def publish_layers(
 
     # The files are split once; each table then reads only its own folder of lines.
     split = uploads.file_lines(files, naming).withColumn("target", F.xxhash64("layer", "table_name"))
-    with staged(split, partition_by=["target"]) as lines:
-        loads = _load_tables(lines, warehouse, append, dry_run)
+    with scratch_scope():
+        loads = _load_tables(materialize(split, partition_by=["target"]), warehouse, append, dry_run)
     return manifest_table(spark, loads) if dry_run else write_manifest(warehouse, loads)
 
 

@@ -2,7 +2,8 @@
 
 import tempfile
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from candlemill.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_current_scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may fall back on a temporary one."""
@@ -32,21 +35,33 @@ def enable_checkpoints(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table in the shared folder that lasts as long as the application.
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``rows`` once into a table in the shared folder.
 
-    Its readers get column pruning, and the planner gets its true size when it weighs a broadcast.
+    Its readers get column pruning, and the planner gets its true size when it weighs a broadcast. The table lasts
+    until the enclosing ``scratch_scope`` ends or, outside of one, until the application does.
     """
     spark = rows.sparkSession
-    return _store(rows, Files(spark).new_folder(shared_folder(spark), "scratch"))
+    files, parent, scope = Files(spark), shared_folder(spark), _current_scope.get()
+    if scope is None:
+        folder = files.new_folder(parent, "scratch")
+    else:
+        folder = scope.enter_context(files.temporary_folder(parent, "scratch"))
+    # Building dictionaries of computed doubles takes half the time of the write and saves little space.
+    plain = {f"parquet.enable.dictionary#{name}": False for name, data_type in rows.dtypes if data_type == "double"}
+    rows.write.options(**plain).partitionBy(*partition_by).parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 @contextmanager
-def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
-    """``materialize`` for the length of a block, after which the space is given back."""
-    spark = rows.sparkSession
-    with Files(spark).temporary_folder(shared_folder(spark), "scratch") as folder:
-        yield _store(rows, folder, partition_by)
+def scratch_scope() -> Iterator[None]:
+    """Give back the space of all tables that a block materializes. Its results must be stored elsewhere by then.
+
+    Also a decorator, for a function that returns rows read back from the warehouse.
+    """
+    with ExitStack() as folders:
+        folders.callback(_current_scope.reset, _current_scope.set(folders))
+        yield
 
 
 @contextmanager
@@ -57,10 +72,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-def _store(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    # Building dictionaries of computed doubles takes half the time of the write and saves little space.
-    plain = {f"parquet.enable.dictionary#{name}": False for name, data_type in rows.dtypes if data_type == "double"}
-    rows.write.options(**plain).partitionBy(*partition_by).parquet(f"{folder}/rows")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 
 COMMIT_FILE = "_commit.json"
 
-FORMAT_OPTIONS = {
+WRITE_OPTIONS = {
     "parquet": {},
     "json": {"ignoreNullFields": "false"},
     "csv": {
@@ -39,6 +39,10 @@ FORMAT_OPTIONS = {
     },
 }
 
+# Empty text is written as "" and null as nothing. Spark reads both as null unless its null marker is set to a text
+# that never occurs.
+READ_OPTIONS = WRITE_OPTIONS | {"csv": {**WRITE_OPTIONS["csv"], "nullValue": "\0", "multiLine": "true"}}
+
 
 @dataclass(frozen=True)
 class Run:
@@ -188,12 +192,14 @@ class Warehouse:
         file_format: str,
         note: Mapping[str, Any],
     ) -> DataFrame:
+        if file_format not in WRITE_OPTIONS:
+            raise ValueError(f"tables are stored as {', '.join(WRITE_OPTIONS)}, not as {file_format}")
         schema = rows.schema
         if mode == "append" and (current := self.versions(table)):
             schema = _widen(StructType.fromJson(self.commit_note(current[-1])["schema"]), schema, table)
         # The last sort term lets the rows of one hot key be divided among several tasks.
         ordered = rows.orderBy(*order_by, F.spark_partition_id()) if order_by else rows
-        writer = ordered.write.format(file_format).options(**FORMAT_OPTIONS[file_format])
+        writer = ordered.write.format(file_format).options(**WRITE_OPTIONS[file_format])
         description = {**note, "format": file_format, "schema": schema.jsonValue()}
         folder = self.commit(table, writer.partitionBy(*partition_by).save, description, mode)
         return self._scan([folder], rows.schema, file_format)
@@ -205,7 +211,7 @@ class Warehouse:
         return self._scan(folders, StructType.fromJson(commit["schema"]), commit["format"])
 
     def _scan(self, folders: list[str], schema: StructType, file_format: str) -> DataFrame:
-        reader = self.spark.read.format(file_format).options(**FORMAT_OPTIONS[file_format]).schema(schema)
+        reader = self.spark.read.format(file_format).options(**READ_OPTIONS[file_format]).schema(schema)
         stored = reader.load(folders)
         return stored if stored.columns == schema.names else stored.select(*schema.names)
 

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from candlemill.sources.literals import small_table
+from candlemill.sources.scratch import scratch_scope
 from candlemill.sources.tables import Arrivals
 from candlemill.sources.upserts import UpsertTable
 
@@ -23,6 +24,7 @@ def run_stream(
     late data away. A batch is committed together with its id, and is skipped if a crash makes Spark replay it.
     """
 
+    @scratch_scope()
     def apply(batch: DataFrame, batch_id: int) -> None:
         if not table.has_batch(batch_id):
             table.upsert(changes(arrivals.rows_of(batch)), batch_id)

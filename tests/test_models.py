@@ -20,6 +20,7 @@ from candlemill.plans.training import train_outperformance_model, train_return_m
 from candlemill.plans.validation import return_sliding_validation
 from candlemill.schemas import SESSION_KEY
 from candlemill.sources.scratch import materialize
+from tests.accuracy import logistic_optimum
 from tests.samples import flat_bars, numbered, trending_market
 from tests.support import DataFolder, assert_rows, settings
 
@@ -103,16 +104,9 @@ def test_the_logistic_fit_reaches_the_optimum_that_newtons_method_finds(outcomes
         fitted = LogisticModel.fit(examples, "risk_drop_label", positives, examples.count() - positives)
         rows = fitted.predict(examples, "chance").toArrow().to_pandas()
 
-    inputs, label = rows[list(RISK_MODEL.inputs)].to_numpy(), rows.risk_drop_label.to_numpy()
-    deviations = np.where(inputs.std(axis=0) > 0, inputs.std(axis=0), 1)
-    design = np.column_stack([np.ones(len(rows)), (inputs - inputs.mean(axis=0)) / deviations])
-    weight = len(rows) / (2 * np.bincount(label)[label])
-    penalty, coefficients = np.diag([0.0] + [1.0] * inputs.shape[1]), np.zeros(design.shape[1])
-    for _ in range(50):
-        chance = 1 / (1 + np.exp(-design @ coefficients))
-        curvature = design.T @ (design * (weight * chance * (1 - chance))[:, None]) + penalty
-        coefficients -= np.linalg.solve(curvature, design.T @ (weight * (chance - label)) + penalty @ coefficients)
-    np.testing.assert_allclose(rows.chance, chance, atol=2e-4)
+    inputs = rows[list(RISK_MODEL.inputs)].to_numpy()
+    optimum = logistic_optimum(inputs, rows.risk_drop_label.to_numpy())
+    np.testing.assert_allclose(rows.chance, optimum(inputs), atol=2e-4)
 
 
 @pytest.mark.parametrize(("sessions", "reason"), [(60, "only 6 dates"), (90, "only one class")])

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from candlemill.session import concurrently
-from candlemill.sources.scratch import cached, materialize, shared_folder, staged
+from candlemill.sources.scratch import cached, materialize, scratch_scope, shared_folder
 from candlemill.sources.upserts import UpsertTable
 from candlemill.sources.warehouse import Warehouse
 from tests.support import assert_rows, column
@@ -76,11 +76,21 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert Path(urlparse(file).path).is_relative_to(urlparse(shared_folder(spark)).path)
 
 
-def test_staged_and_cached_rows_are_given_back(spark):
-    with staged(spark.range(1, numPartitions=1)) as stored, cached(spark.range(1)) as kept:
-        file = Path(urlparse(stored.inputFiles()[0]).path)
-        assert file.exists() and kept.is_cached
-    assert not file.exists() and not kept.is_cached
+def test_a_scope_gives_back_what_its_threads_stored_and_nothing_else(spark):
+    def stored_file() -> Path:
+        return Path(urlparse(materialize(spark.range(1, numPartitions=1)).inputFiles()[0]).path)
+
+    before = stored_file()
+    with scratch_scope():
+        inside = [stored_file(), *concurrently(spark, stored_file)]
+        assert all(file.exists() for file in inside)
+    assert before.exists() and stored_file().exists() and not any(file.exists() for file in inside)
+
+
+def test_cached_rows_are_released(spark):
+    with cached(spark.range(1)) as kept:
+        assert kept.is_cached
+    assert not kept.is_cached
 
 
 def test_a_cluster_must_name_its_shared_folder():
