@@ -12,6 +12,7 @@ from candlemill.functions.json_text import json_object
 from candlemill.operators.frames import where_computed
 from candlemill.schemas import VALUE_COLUMNS, Schema
 
+FILE_ORDER = ("source_file", "row_index")
 HEADER_INDEX = -1
 LINES_PER_CHUNK = 1024
 MIN_NUMBER_PERCENT = 80
@@ -30,12 +31,15 @@ STORED_TYPES = {
 }
 
 
-def file_lines(files: DataFrame, naming: Callable[[Column], Column] = csv_text.identifier_names) -> DataFrame:
+def file_lines(
+    files: DataFrame, naming: Callable[[Column], Column] = csv_text.identifier_names, in_file_order: bool = False
+) -> DataFrame:
     """One row per line of the files: its ``cells``, the header's ``names`` after ``naming``, and the file's lineage.
 
     ``row_index`` numbers a file's records from 0. Every file also has one row at ``HEADER_INDEX`` without cells,
     so that files without records still show their columns; its ``names`` are null if the file was not found.
-    Lines are shuffled before they are parsed, so one very long file does not fall to one task.
+    Lines are shuffled before they are parsed, so one very long file does not fall to one task. With
+    ``in_file_order`` that same shuffle sorts them by ``FILE_ORDER``.
     """
     described = files.withColumns(
         {
@@ -49,9 +53,10 @@ def file_lines(files: DataFrame, naming: Callable[[Column], Column] = csv_text.i
         described.select(*kept, F.posexplode_outer(csv_text.split_lines("content")).alias("line_no", "line"))
         .withColumn("row_index", F.expr("bigint(zeroifnull(line_no)) - 1"))
         .where(f"row_index = {HEADER_INDEX} OR line != ''")
-        .repartition("file_id", F.expr(f"row_index DIV {LINES_PER_CHUNK}"))
     )
-    return lines.select(*kept, "row_index", F.when(is_record(), csv_text.split_cells("line")).alias("cells"))
+    chunk = F.expr(f"row_index DIV {LINES_PER_CHUNK}")
+    spread = lines.orderBy(*FILE_ORDER, "file_id") if in_file_order else lines.repartition("file_id", chunk)
+    return spread.select(*kept, "row_index", F.when(is_record(), csv_text.split_cells("line")).alias("cells"))
 
 
 def column_names(files: DataFrame) -> list[str]:

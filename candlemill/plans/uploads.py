@@ -25,12 +25,16 @@ from candlemill.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 LAYERS = ("staging", "warehouse", "mart", "audit")
-AUDIT_KEY = ("source_file", "row_index")
 
 # A table is keyed by its symbol and this column, or by ``trading_date`` if it is not named here.
 KEY_DATES = {"symbol_history": "date", "risk_report": "prediction_date"}
 
+SYMBOL_QUOTES_TABLE = "staging/symbol_quotes"
+LOG_ROWS_TABLE = "audit/log_rows"
+REPORTED_METRICS_TABLE = "mart/reported_metrics"
 RISK_REPORTS_TABLE = "mart/risk_report_history"
+LOST_RISK_REPORTS_TABLE = "audit/risk_reports_not_found"
+
 RISK_REPORT_SCHEMA = {
     "file_id": "bigint",
     "row_index": "bigint",
@@ -84,15 +88,17 @@ def stage_symbol_history(spark: SparkSession, data_dir: str, warehouse_dir: str
     files = read_table(spark, data_dir, "upload_files").where(F.col("table_name") == "symbol_history")
     rows = uploads.symbol_history(files).withColumn("ingested_at", warehouse.run.timestamp)
     order = ["symbol", "trading_date", "source_file", "row_index"]
-    return warehouse.replace("staging/symbol_quotes", rows, order).drop("ingested_at")
+    with scratch_scope():
+        # Stored first, because the sort would otherwise parse every line twice.
+        return warehouse.replace(SYMBOL_QUOTES_TABLE, materialize(rows), order).drop("ingested_at")
 
 
 def audit_log_rows(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Archive log files of any shape in one audit table, each record as a JSON object, and return it."""
     warehouse = Warehouse(spark, warehouse_dir)
     files = read_table(spark, data_dir, "upload_files").where(F.col("layer") == "audit")
-    rows = uploads.audit_rows(uploads.file_lines(files, member_names))
-    stored = warehouse.replace("audit/log_rows", rows.withColumn("created_at", warehouse.run.timestamp), AUDIT_KEY)
+    rows = uploads.audit_rows(uploads.file_lines(files, member_names, in_file_order=True))
+    stored = warehouse.replace(LOG_ROWS_TABLE, rows.withColumn("created_at", warehouse.run.timestamp))
     return stored.drop("created_at")
 
 
@@ -118,7 +124,7 @@ def append_risk_reports(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
     def report_not_found() -> None:
         not_found = files.where(F.col("content").isNull()).select("file_id", "file_name")
-        listed = warehouse.replace("audit/risk_reports_not_found", not_found)
+        listed = warehouse.replace(LOST_RISK_REPORTS_TABLE, not_found)
         warehouse.report("append_risk_reports", {"files_not_found": listed.count()})
 
     concurrently(spark, append_records, report_not_found)
@@ -129,7 +135,7 @@ def flatten_metric_reports(spark: SparkSession, data_dir: str, warehouse_dir: st
     """Flatten the stored JSON metric reports of all models into one long table, and return it."""
     rows = flatten_reports(read_table(spark, data_dir, "metric_reports"))
     order = ["model_name", "metric_name", "model_run_id", "report_id"]
-    return Warehouse(spark, warehouse_dir).replace("mart/reported_metrics", rows, order)
+    return Warehouse(spark, warehouse_dir).replace(REPORTED_METRICS_TABLE, rows, order)
 
 
 def _load_tables(lines: DataFrame, warehouse: Warehouse, append: bool, dry_run: bool) -> list[TableLoad]:
@@ -164,7 +170,7 @@ def _table_rows(
     if not re.fullmatch(r"\w[\w .-]*", name):
         raise ValueError(f"{name!r} cannot be the name of a table")
     if layer == "audit":
-        return uploads.audit_rows(lines).withColumn("created_at", warehouse.run.timestamp), AUDIT_KEY
+        return uploads.audit_rows(lines).withColumn("created_at", warehouse.run.timestamp), uploads.FILE_ORDER
 
     key = ("symbol", KEY_DATES.get(name, "trading_date"))
     if absent := [column for column in key if column not in inferred]:

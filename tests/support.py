@@ -7,6 +7,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -86,6 +87,12 @@ def column(rows: DataFrame, name: str, *order: str) -> list:
     return [row[name] for row in rows.orderBy(*(order or (name,))).collect()]
 
 
+def in_stored_order(stored: DataFrame, *columns: str) -> list[tuple]:
+    """Columns of a stored table, file after file by name."""
+    files = [pq.read_table(urlparse(file).path, columns=list(columns)) for file in sorted(stored.inputFiles())]
+    return [tuple(row.values()) for file in files for row in file.to_pylist()]
+
+
 def doubles(*names: str) -> str:
     """The schema text of columns of doubles."""
     return ", ".join(f"{name} double" for name in names)

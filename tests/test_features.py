@@ -21,7 +21,7 @@ from candlemill.sources.literals import small_table
 from candlemill.sources.tables import read_table
 from candlemill.sources.warehouse import Warehouse
 from tests.samples import flat_bars, numbered, trending_bars, weekdays
-from tests.support import assert_matches_sql, assert_rows, column, plan_of
+from tests.support import assert_matches_sql, assert_rows, column, in_stored_order, plan_of
 
 WALK = trending_bars(("AAA",), weekdays(date(2024, 1, 1), 70))
 
@@ -118,8 +118,7 @@ def test_the_symbol_sample_is_even_and_ignores_repeated_listings(spark, data, wa
 
 
 def test_the_feature_table_is_stored_in_key_order(loaded):
-    files = sorted(loaded.read(FEATURES_TABLE).inputFiles())
-    keys = [key for file in files for key in loaded.spark.read.parquet(file).select("symbol", "trading_date").collect()]
+    keys = in_stored_order(loaded.read(FEATURES_TABLE), "symbol", "trading_date")
     assert keys == sorted(keys)
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from candlemill.plans import manifest, uploads
 from tests.samples import REPORT_BODIES, UPLOADS, numbered
-from tests.support import assert_rows, column
+from tests.support import assert_rows, column, in_stored_order, settings
 
 MANIFEST = [
     ("audit", "clean_log", 1, 3, "success"),
@@ -75,6 +75,22 @@ def test_a_table_name_cannot_lead_out_of_its_layer(spark, data, warehouse):
     assert uploads.publish_layers(spark, data.path, warehouse.root).first().status == "failed"
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "key"),
+    [
+        (uploads.audit_log_rows, uploads.LOG_ROWS_TABLE, ("source_file", "row_index")),
+        (uploads.stage_symbol_history, uploads.SYMBOL_QUOTES_TABLE, ("symbol", "trading_date", "source_file")),
+    ],
+)
+def test_tables_are_stored_in_key_order(spark, data, warehouse, job, table, key):
+    content = "\n".join(["symbol,date", *(f"S{number % 7},2024-01-{28 - number % 20:02d}" for number in range(3000))])
+    data.add("upload_files", numbered([("audit", "symbol_history", f"{name}.csv", content) for name in "bca"]))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        job(spark, data.path, warehouse.root)
+    keys = in_stored_order(warehouse.read(table), *key)
+    assert len(keys) == 9000 and keys == sorted(keys)
+
+
 def test_later_risk_reports_add_columns_and_change_no_stored_value(spark, data, warehouse):
     old, new, lost = (file for file in numbered(UPLOADS) if file[2] == "risk_report")
     before = uploads.append_risk_reports(spark, data.add("upload_files", [old]).path, warehouse.root).collect()
