@@ -23,7 +23,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("candlemill").setLevel(logging.INFO)
 
-    result = options.job(build_session(options.master), options.data, **job_arguments(options))
+    spark = build_session(options.master)
+    spark.sparkContext.setLogLevel(options.spark_log_level)
+    result = options.job(spark, options.data, **job_arguments(options))
     if options.output:
         result.write.parquet(options.output)
         result = result.sparkSession.read.parquet(options.output)
@@ -40,6 +42,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("--data", required=True, help="folder of input tables")
         command.add_argument("--master", help="Spark master, if not given to spark-submit")
+        command.add_argument("--spark-log-level", default="ERROR", help="how much Spark itself logs; default: ERROR")
         command.add_argument("--output", help="new folder to write the result to, as Parquet")
         command.add_argument("--show", type=int, default=20, help="number of result rows to print")
         for parameter in _optional_parameters(job):

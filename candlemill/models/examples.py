@@ -39,11 +39,15 @@ def examples_for(
     return cached(usable.select(*dict.fromkeys((*SESSION_KEY, *context, spec.target)), input_vector(spec.inputs)))
 
 
+def partitions_for(row_count: int) -> int:
+    """How many partitions a fit on that many rows runs in."""
+    return max(MIN_PARTITIONS, math.ceil(row_count / ROWS_PER_PARTITION))
+
+
 def in_fixed_layout(examples: DataFrame, row_count: int) -> DataFrame:
     """The examples in partitions and positions that only their keys and their number decide.
 
     MLlib resamples by partition and position, so a fit then does not depend on how the rows were stored, on the
     size of the cluster, or on which lost tasks had to be rerun.
     """
-    partitions = max(MIN_PARTITIONS, math.ceil(row_count / ROWS_PER_PARTITION))
-    return examples.repartition(partitions, *SESSION_KEY).sortWithinPartitions(*SESSION_KEY)
+    return examples.repartition(partitions_for(row_count), *SESSION_KEY).sortWithinPartitions(*SESSION_KEY)

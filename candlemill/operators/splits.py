@@ -38,7 +38,7 @@ class Fold:
     validation: Period | None
     test: Period
 
-    def split(self) -> Column:
+    def split_name(self) -> Column:
         """The name of the period that a row falls in."""
         return split_at(self.test.start, self.validation.start if self.validation else None)
 
@@ -152,5 +152,5 @@ def class_balance(days: DataFrame, fold: Fold | None) -> DataFrame:
         "negatives": "sum(negatives)",
         "positive_weight": "coalesce(try_divide(sum(negatives), sum(positives)), 1)",
     }
-    placed = days.withColumn("split", fold.split()) if fold else days.withColumn("split", F.lit("")).limit(0)
+    placed = days.withColumn("split", fold.split_name()) if fold else days.withColumn("split", F.lit("")).limit(0)
     return placed.groupBy("split").agg(*named(measures))

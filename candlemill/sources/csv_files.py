@@ -26,7 +26,7 @@ def read_csv_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: Schema, order_column: str | None = None) -> DataFrame:
-    """The files at ``path`` as a typed table; ``order_column`` gets the order of the records.
+    """The files at ``path`` parsed once into a typed scratch table; ``order_column`` gets the records' order.
 
     Header case, padding and column order do not matter. Only an empty cell is null, so a text column keeps a
     written ``NULL``. A file that lacks a column of ``schema`` raises ``ValueError``.
@@ -43,7 +43,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: Schema, order_column:
     records = _records(text, blocks).withColumns({"names": names, "cells": split_cells("line")})
     cells = records.select("line_seq", *named({name: cell_named(*spelt) for name, spelt in spellings.items()}))
     typed = {name: "line_seq" if name == order_column else read_as(name, kind) for name, kind in schema.items()}
-    return cells.select(*named(typed))
+    return materialize(cells.select(*named(typed)))
 
 
 def read_upload_folder(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ from candlemill.operators import ingest
 from candlemill.session import concurrently
 from candlemill.sources.history import History, last_seq
 from candlemill.sources.scratch import materialize
-from candlemill.sources.tables import read_table, stream_table
+from candlemill.sources.tables import stream_table
 from candlemill.sources.warehouse import Warehouse
 from candlemill.streaming.runner import run_stream
 
@@ -24,8 +24,8 @@ def stream_daily_merge(
     Each day comes from its first file by name. If that file arrives after another, it takes the day over, so the
     outcome is that of a batch merge of all files however the stream was cut. A day is replaced whole or not at all.
     """
-    history = History(Warehouse(spark, warehouse_dir))
-    history.start_from(read_table(spark, data_dir, "raw_bars"))
+    history = History(Warehouse(spark, warehouse_dir), data_dir)
+    history.start()
     # The settled history is summarised once, so that a micro-batch costs no scan of it.
     loaded, settled_end = concurrently(
         spark,

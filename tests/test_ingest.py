@@ -50,7 +50,7 @@ def test_a_merge_takes_new_days_from_their_first_file_and_only_once(spark, crawl
     assert_rows(warehouse.read(ingest.MERGE_LEDGER_TABLE), ledger)
 
     assert ingest.merge_daily_files(spark, crawl, warehouse.root).isEmpty()
-    arrival = column(History(warehouse).read(), "ingest_seq")
+    arrival = column(History(warehouse, crawl).read(), "ingest_seq")
     assert arrival[0] == 40 and len(set(arrival)) == len(arrival) == 3
 
 

@@ -55,7 +55,7 @@ def test_a_csv_file_that_sorts_first_takes_its_day_over(spark, data, warehouse):
     data.write("daily_lines.csv/a [late].csv", f"{DAILY_HEADER}\n2024-01-03,3,3,3,3,3,CCC\n2024-01-02,3,3,3,3,3,CCC")
     gained = stream_daily_merge(spark, data.path, warehouse.root)
     assert_rows(gained.select("symbol", "source_file"), [("CCC", "a [late].csv"), ("OLD", "b.csv")])
-    assert column(History(warehouse).read(), "symbol", "ingest_seq") == ["AAA", "OLD", "CCC"]
+    assert column(History(warehouse, data.path).read(), "symbol", "ingest_seq") == ["AAA", "OLD", "CCC"]
     assert merge_daily_files(spark, data.path, warehouse.root).isEmpty()
 
 
