@@ -16,6 +16,7 @@ ODD_TIMES = (
     *(None, "", "NULL", "pending", "2024", "2024-1-9", "2024-02-30", "2024-13-01 07:00:00", "09/01/2024"),
     *("2024-01-10 24:00:00", "2024-01-10 07:00:60", "2024-01-10 07:00", "2024-01-10 07:00:00.5"),
     *("2024-01-10 07:00:00Z", "2024-01-05T07:00:00", " 2024-01-08 07:00:00\r\n", "2024-01-09", "2024-02-29"),
+    *("0001-01-01", "1500-03-01 07:00:00", "9999-12-31 23:59:59"),
     # An hour that the session's time zone skips.
     "2024-09-29 02:30:00",
 )

@@ -4,8 +4,7 @@ import math
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager, redirect_stdout
-from io import StringIO
+from contextlib import contextmanager
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -67,7 +66,9 @@ def run_sql(data_dir: str | Path, statement: str) -> tuple[list[str], list[tuple
 
 
 def assert_matches_sql(spark: SparkSession, job: Job, data_dir: str | Path, **arguments) -> None:
+    """The job returns the columns and rows of its statement, by a plan without cross joins or Python steps."""
     result = job(spark, str(data_dir), **arguments)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan_of(result))
     names, expected = run_sql(data_dir, sql_statement(job))
     assert result.columns == names
     assert_rows(result, expected)
@@ -108,9 +109,7 @@ def plain_number(text: str | None) -> float | None:
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    return rows.sparkSession.sql("EXPLAIN FORMATTED SELECT * FROM {rows}", rows=rows).first().plan
 
 
 @contextmanager

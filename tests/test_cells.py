@@ -39,6 +39,9 @@ def test_times_are_real_dates_with_an_optional_clock(spark):
         " 2024-01-08 07:00:00\r\n": datetime(2024, 1, 8, 7),
         "2024-01-09": datetime(2024, 1, 9),
         "2024-02-29": datetime(2024, 2, 29),
+        "0001-01-01": datetime(1, 1, 1),
+        "1500-03-01 07:00:00": datetime(1500, 3, 1, 7),
+        "9999-12-31 23:59:59": datetime(9999, 12, 31, 23, 59, 59),
         "2024-09-29 02:30:00": datetime(2024, 9, 29, 2, 30),
     }
 
