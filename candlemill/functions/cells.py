@@ -49,7 +49,9 @@ def read_symbol(column: str = "symbol") -> Column:
 
 def read_number(column: str) -> Column:
     """The cell as a double if it is a finite decimal with optional sign and exponent."""
-    return F.expr(f"nullif(nullif({_decimal(column)}, double('inf')), double('-inf'))")
+    # Infinity times zero is NaN. Spark computes the repeated part once and in a method of its own, which keeps the
+    # generated code of a stage that reads many numbers small enough for the JVM to compile.
+    return F.expr(f"nanvl({_decimal(column)} * 0 + {_decimal(column)}, NULL)")
 
 
 def read_integer(column: str) -> Column:

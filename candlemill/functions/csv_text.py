@@ -65,8 +65,9 @@ def has_name(*spellings: str) -> Column:
 
 def cell_named(*spellings: str) -> Column:
     """The cell under the first of ``spellings`` that the header has; null if it is empty or absent."""
-    places = ", ".join(f"nullifzero(array_position(names, {sql_texts(name)}))" for name in spellings)
-    return F.expr(f"nullif(try_element_at(cells, int(coalesce({places}))), '')")
+    *preferred, last = (f"array_position(names, {sql_texts(name)})" for name in spellings)
+    places = ", ".join([*(f"nullifzero({place})" for place in preferred), last])
+    return F.expr(f"nullif(get(cells, int(coalesce({places})) - 1), '')")
 
 
 def _unquote(cell: Column) -> Column:

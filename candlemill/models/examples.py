@@ -31,12 +31,16 @@ def input_vector(inputs: Sequence[str]) -> Column:
 def examples_for(
     spec: ModelSpec, outcomes: DataFrame, context: Sequence[str] = PREDICTION_CONTEXT
 ) -> AbstractContextManager[DataFrame]:
-    """The rows that the model can learn from: key, ``context``, target and input vector.
+    """``as_examples`` of those feature rows that the model can learn from."""
+    return as_examples(spec, trainable_rows(outcomes, spec.inputs, spec.max_abs_return), context)
+
+
+def as_examples(spec: ModelSpec, rows: DataFrame, context: Sequence[str]) -> AbstractContextManager[DataFrame]:
+    """Complete rows as key, ``context``, target and input vector.
 
     They are cached for the length of a ``with`` block, since splitting, fitting and scoring all read them.
     """
-    usable = trainable_rows(outcomes, spec.inputs, spec.max_abs_return)
-    return cached(usable.select(*dict.fromkeys((*SESSION_KEY, *context, spec.target)), input_vector(spec.inputs)))
+    return cached(rows.select(*dict.fromkeys((*SESSION_KEY, *context, spec.target)), input_vector(spec.inputs)))
 
 
 def partitions_for(row_count: int) -> int:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.signals import signal_label
-from candlemill.models.examples import examples_for
+from candlemill.models.examples import as_examples
 from candlemill.models.specs import SEQUENCE_RETURN_MODEL, SEQUENCE_SIGNAL_MODEL, ModelSpec
 from candlemill.models.trees import TreeModel
 from candlemill.operators.class_metrics import sweep_gate
@@ -68,7 +68,7 @@ def train_sequence_return_model(
 
 def _windows(market: MarketData, spec: ModelSpec) -> AbstractContextManager[DataFrame]:
     steps = scaled_steps(market, spec.horizon, scaling_table=f"models/{spec.name}_scaling")
-    return examples_for(spec, pooled_windows(steps), STEP_OUTCOME)
+    return as_examples(spec, pooled_windows(steps), STEP_OUTCOME)
 
 
 JOBS = (train_sequence_signal_model, train_sequence_return_model)

@@ -13,6 +13,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A nightly run generates far more classes than Spark keeps compiled by default, and reuses many of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM would only interpret a longer method, so such a stage is better generated operator by operator.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -15,6 +15,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         # A zone far from UTC shows up any result that depends on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
+        # Generated code that does not compile would otherwise just run slowly.
+        "spark.sql.codegen.fallback": "false",
         "spark.driver.memory": "6g",
         # Tiny tables never repay the optimising compiler, nor a class loader per session.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",

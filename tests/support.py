@@ -107,9 +107,9 @@ def plain_number(text: str | None) -> float | None:
     return None
 
 
-def plan_of(rows: DataFrame) -> str:
+def plan_of(rows: DataFrame, mode: str = "FORMATTED") -> str:
     """The physical plan as text."""
-    return rows.sparkSession.sql("EXPLAIN FORMATTED SELECT * FROM {rows}", rows=rows).first().plan
+    return rows.sparkSession.sql(f"EXPLAIN {mode} SELECT * FROM {{rows}}", rows=rows).first().plan
 
 
 @contextmanager

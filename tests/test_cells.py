@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import re
 from datetime import datetime
 from itertools import product
 from random import Random
@@ -93,3 +94,11 @@ def test_literals_and_names_survive_quoting(spark):
     text, name = "it's a \\ path", "odd `name`.x"
     row = spark.range(1).selectExpr(f"{sql_texts(text)} AS {sql_name(name)}", f"{sql_double(0.1 + 0.2)} AS sum").first()
     assert row.asDict() == {name: text, "sum": 0.1 + 0.2}
+
+
+def test_reading_many_numbers_generates_code_that_the_jvm_will_compile(spark):
+    texts = spark.range(1).selectExpr(*(f"string(id + {place}) AS c{place}" for place in range(12))).repartition(2)
+    numbers = texts.withColumns({name: cells.read_number(name) for name in texts.columns})
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(numbers, "CODEGEN"))
+    assert max(map(int, sizes)) < 8000
