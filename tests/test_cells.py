@@ -16,7 +16,7 @@ from candlemill.functions import cells, csv_text, json_text
 from candlemill.functions.formulas import sql_double, sql_name, sql_texts
 from candlemill.sources.literals import small_table
 from tests.samples import ODD_NUMBERS, ODD_TIMES
-from tests.support import plain_number, settings
+from tests.support import plain_number, plan_of, settings
 
 
 def evaluate(spark, texts, expression: Column) -> list:
