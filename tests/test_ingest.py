@@ -1,12 +1,13 @@
 """Merging daily files, backfilling gaps and collecting quotes. The crawled lines are made up for the tests."""
 
 import json
+import re
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
-from candlemill.operators.ingest import crawled_bars
+from candlemill.operators.ingest import crawled_bars, daily_records
 from candlemill.plans import ingest
 from candlemill.schemas import RAW_BARS, ddl
 from candlemill.sources.csv_files import read_csv_lines
@@ -14,7 +15,7 @@ from candlemill.sources.history import History
 from candlemill.sources.literals import small_table
 from candlemill.sources.tables import read_table
 from tests.samples import DAILY_HEADER
-from tests.support import assert_rows, column, settings
+from tests.support import assert_rows, column, plan_of, settings
 
 STORED = [(40, "2024-01-02 07:00:00", "1", "1", "1", "oops", "1", " aaa")]
 
@@ -110,3 +111,9 @@ def test_absent_tables_and_columns_are_named(spark, data):
         read_table(spark, data.path, "raw_bars")
     with pytest.raises(ValueError, match="lacks required columns: low, volume"):
         read_table(spark, data.write("raw_bars.csv", "time,open,high,close,symbol\n").path, "raw_bars")
+
+
+def test_reading_daily_lines_generates_methods_short_enough_for_the_jvm_to_compile(spark, odd_data):
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        generated = plan_of(daily_records(read_table(spark, odd_data, "daily_lines")), "CODEGEN")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", generated))) < 8000
