@@ -49,8 +49,8 @@ def read_symbol(column: str = "symbol") -> Column:
 
 def read_number(column: str) -> Column:
     """The cell as a double if it is a finite decimal with optional sign and exponent."""
-    # Infinity times zero is NaN. Spark computes the repeated part once and in a method of its own, which keeps the
-    # generated code of a stage that reads many numbers small enough for the JVM to compile.
+    # Infinity times zero is NaN. Spark computes the repeated part once, and generates less code for this form than
+    # for comparisons with infinity, which matters in stages that read many numbers.
     return F.expr(f"nanvl({_decimal(column)} * 0 + {_decimal(column)}, NULL)")
 
 
