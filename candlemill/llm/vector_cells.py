@@ -1,0 +1,71 @@
+"""A division of the unit sphere into cells around k-means centres, so that only nearby vectors meet."""
+
+from typing import NamedTuple
+
+import numpy as np
+
+from candlemill.llm.binary_codes import random_rotation
+
+_LLOYD_STEPS = 8
+_ROWS_AT_ONCE = 1024
+
+
+class Cells(NamedTuple):
+    """A ``rotation``, the cells' ``centres`` after it, and in how many ``directions`` the vectors of a cell vary."""
+
+    rotation: np.ndarray
+    centres: np.ndarray
+    directions: float
+
+    def rotate(self, vectors: np.ndarray) -> np.ndarray:
+        """The vectors at length 1 in the rotated space."""
+        vectors = rescaled(vectors)
+        return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32) @ self.rotation
+
+    def locate(self, rotated: np.ndarray, radius: float, deviations: float) -> tuple[np.ndarray, np.ndarray]:
+        """The cell of each vector, and a mask of the cells, its own included, in which to look for its neighbours.
+
+        A neighbour at ``radius`` in a random direction comes about ``radius / sqrt(directions)`` nearer to a given
+        border. Borders within ``deviations`` times that are crossed, which in few dimensions is all within reach.
+        """
+        closeness, squares = _closeness(rotated, self.centres), (self.centres**2).sum(axis=1)
+        home = closeness.argmax(axis=1)
+        apart = np.sqrt(np.maximum(squares[home, None] - 2 * _closeness(self.centres[home], self.centres), 0))
+        reach = radius * min(1.0, deviations / self.directions**0.5)
+        return home, closeness.max(axis=1, keepdims=True) - closeness <= reach * apart + 1e-6
+
+
+def single_cell(length: int, seed: int) -> Cells:
+    """The whole sphere as one cell."""
+    return Cells(random_rotation(length, seed), np.zeros((1, length), np.float32), float(length))
+
+
+def fit_cells(sample: np.ndarray, count: int, seed: int) -> Cells:
+    """At most ``count`` cells by Lloyd's algorithm, started from the first rows of a sample in random order."""
+    cells = single_cell(sample.shape[1], seed)
+    rotated = np.concatenate([cells.rotate(rows) for rows in _blocks(sample)])
+    centres = rotated[:count]
+    for _ in range(_LLOYD_STEPS):
+        nearest = np.concatenate([_closeness(rows, centres).argmax(axis=1) for rows in _blocks(rotated)])
+        _, home, sizes = np.unique(nearest, return_inverse=True, return_counts=True)
+        sums = np.add.reduceat(rotated[np.argsort(home, kind="stable")], np.cumsum(sizes) - sizes)
+        centres = (sums / sizes[:, None]).astype(np.float32)
+    residuals = rotated - centres[home]
+    scatter = (residuals.T @ residuals).astype(float)
+    directions = np.trace(scatter) ** 2 / (scatter**2).sum() if scatter.any() else 1.0
+    return Cells(cells.rotation, centres, float(directions))
+
+
+def rescaled(vectors: np.ndarray) -> np.ndarray:
+    """The vectors as doubles whose squares neither overflow nor vanish. Powers of two change no digit."""
+    vectors = vectors.astype(float)
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
+def _closeness(rotated: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Minus half the squared distance to each centre, but for a constant per vector."""
+    return rotated @ centres.T - (centres**2).sum(axis=1) / 2
+
+
+def _blocks(rows: np.ndarray) -> list[np.ndarray]:
+    return [rows[low : low + _ROWS_AT_ONCE] for low in range(0, len(rows), _ROWS_AT_ONCE)]
