@@ -17,10 +17,13 @@ from candlemill.llm.texts import code_points
 # A triple may skip this many characters in all, each of which multiplies its weight by the decay.
 MAX_GAPS = 3
 DECAY = 0.7
-# The normalised kernel is raised to this power, so that the faint likeness of unrelated words does not add up.
-DEGREE = 3
+# The normalised kernel is used at two powers, which are kernels too. The low one sees through changes to a word, and
+# the high one tells it from harmless words that are spelt almost the same.
+POWERS = (3, 24)
 
 _WORDS_AT_ONCE = 1024
+# Below this, even the low power is too small to matter.
+_NEGLIGIBLE = 0.05
 
 
 class Subsequences(NamedTuple):
@@ -57,7 +60,7 @@ def subsequences(words: pa.Array) -> Subsequences:
 
 
 def kernel_blocks(words: pa.Array, landmarks: Subsequences) -> Iterator[np.ndarray]:
-    """The kernel of each word with each landmark, from 0 to 1, in consecutive blocks of rows."""
+    """For consecutive blocks of words, the kernel with each landmark, from 0 to 1: a column per power and landmark."""
     for low in range(0, max(len(words), 1), _WORDS_AT_ONCE):
         block = subsequences(words[low : low + _WORDS_AT_ONCE])
         starts = np.searchsorted(block.triple, landmarks.triple)
@@ -66,12 +69,19 @@ def kernel_blocks(words: pa.Array, landmarks: Subsequences) -> Iterator[np.ndarr
         cells = block.word[matched] * landmarks.count + np.repeat(landmarks.word, matches)
         products = block.weight[matched] * np.repeat(landmarks.weight, matches)
         cosines = np.bincount(cells, products, block.count * landmarks.count).astype(np.float32)
-        kernel = cosines.copy()
-        for _ in range(DEGREE - 1):
-            kernel *= cosines
-        yield kernel.reshape(block.count, landmarks.count)
+        near = np.flatnonzero(cosines > _NEGLIGIBLE)
+        kernels = np.zeros((len(POWERS), len(cosines)), np.float32)
+        kernels[:, near] = cosines[near] ** np.array(POWERS, np.float32)[:, None]
+        yield np.hstack(kernels.reshape(len(POWERS), block.count, landmarks.count))
 
 
 def kernel_matrix(words: pa.Array, landmarks: Subsequences) -> np.ndarray:
     """All ``kernel_blocks`` as one matrix."""
     return np.concatenate(list(kernel_blocks(words, landmarks)))
+
+
+def nystroem_map(words: pa.Array) -> np.ndarray:
+    """The matrix that takes rows of the kernel with these landmarks to coordinates in which it is the inner product."""
+    gram = np.tile(kernel_matrix(words, subsequences(words)), (len(POWERS), 1))
+    eigenvalues, eigenvectors = np.linalg.eigh(gram * np.kron(np.eye(len(POWERS)), np.ones((len(words), len(words)))))
+    return (eigenvectors[:, eigenvalues > 1e-4] / np.sqrt(eigenvalues[eigenvalues > 1e-4])).astype(np.float32)

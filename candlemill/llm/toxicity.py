@@ -2,33 +2,38 @@
 
 The kernel of two sentences is the sum of ``string_kernel`` over their pairs of words. It is approximated by the
 Nyström method on a few hundred landmark words, so the margin of a sentence is a bias plus one number per word, which
-a task computes once per distinct word. A text is as toxic as its worst sentence, however long it is.
+a task computes once per distinct word. The margin of a text is that of its worst sentence plus those of all its
+other toxic ones, wherever they stand.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.llm.arrays import mix, offsets_of, ranges, run_heads, window_hashes
+from candlemill.llm.arrays import run_heads
+from candlemill.llm.bag_minhash import shingle_bags, signatures
 from candlemill.llm.sentences import Sentences, split_sentences
-from candlemill.llm.string_kernel import Subsequences, kernel_blocks, kernel_matrix, subsequences
+from candlemill.llm.string_kernel import Subsequences, kernel_blocks, kernel_matrix, nystroem_map, subsequences
 from candlemill.llm.tables import document_id, document_text
 from candlemill.llm.tasks import Columns, with_computed
-from candlemill.llm.texts import Memo, code_points
-
-# A margin of 1, the edge of the machine's safety zone, becomes a score of 0.95.
-SCORE_SLOPE = 3.0
-
-# Words are suspected by their runs of this many characters, counting the beginning and the end.
-_CLUE_LENGTH = 5
-# A word that toxic and clean texts hold alike has a suspicion of 0; it takes this much to become a landmark.
-_MIN_SUSPICION = 1.0
-_SENTENCES_AT_ONCE = 4096
+from candlemill.llm.texts import Memo, Texts
+
+# What makes a word a clue: the beginnings that count as its stems, how much likelier it is in toxic texts, and the
+# evidence, in nats, that it needs beyond what the luckiest of all words would show.
+_STEM_LENGTHS = range(4, 9)
+_MIN_ODDS_RATIO = 20
+_SPARE_EVIDENCE = 2.0
+
+_ALLOWANCES = np.linspace(0, 1.5, 31)
+_SKETCH_SLOTS = 16
+_TEXTS_AT_ONCE = 128
+_SENTENCES_AT_ONCE = 2048
 _MAX_NEWTON_STEPS = 50
 
 
@@ -44,11 +49,16 @@ class TrainingSettings:
 
 
 class ToxicityModel(NamedTuple):
-    """A sentence's margin is ``bias`` plus, for each of its words, its kernel with the landmarks times ``weights``."""
+    """A sentence's margin is ``bias`` plus, for each of its words, its kernel with the landmarks times ``weights``.
+
+    A long text has more chances to hold a look-alike by accident, so ``allowance`` times the logarithm of its number
+    of sentences is taken off. It is 0 unless the training texts show such accidents.
+    """
 
     landmarks: list[str]
     weights: list[float]
     bias: float
+    allowance: float = 0.0
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -69,60 +79,34 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Fit a model on a bounded sample of the documents that ``labels`` marks with ``toxic`` 1 or 0, by ``doc_id``.
 
-    A labelled text may be one sentence or many. All sentences of a clean text are clean; of a toxic text, only the
-    most suspect one is taken as toxic. Other labels and null ids are ignored, a text labelled both ways is toxic,
-    and copies of a text count once. With nothing to tell the labels apart, the model calls every text clean, or
-    toxic if it has seen only toxic ones.
+    A labelled text may be one sentence or many. All sentences of a clean text are labelled clean; of a toxic text,
+    those with a word that keeps to toxic texts are labelled toxic. Other labels and null ids are ignored, a text
+    labelled both ways is toxic, and copies of a text count once. With nothing to tell the labels apart, the model
+    calls every text clean, or toxic if it has seen only toxic ones.
     """
     sample = _training_sample(docs, labels, settings).toArrow().sort_by("draw")
     return fit_model(sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1, settings)
 
 
-def model_scores(model: ToxicityModel, columns: Iterator[pa.Array]) -> Iterator[np.ndarray]:
-    """The scores of each column of texts."""
-    landmarks, weights = subsequences(pa.array(model.landmarks, pa.string())), np.array(model.weights)
-    word_margins = Memo(
-        lambda words: pa.array(np.concatenate([block @ weights for block in kernel_blocks(words, landmarks)]))
-    )
-    for column in columns:
-        sentences = split_sentences(column)
-        sums = np.bincount(sentences.sentence, word_margins(sentences.vocabulary).to_numpy()[sentences.word])
-        worst = _best_of_each(sentences.text, sums)
-        margins = np.full(len(column), model.bias)
-        margins[sentences.text[worst]] += sums[worst]
+def model_scores(model: ToxicityModel, columns: Iterable[pa.Array]) -> Iterator[np.ndarray]:
+    """The scores of each column of texts. A margin of 1 becomes 0.85, and even large ones keep their order."""
+    for margins, exposure in _text_margins(model, columns):
+        net = margins - model.allowance * exposure
         # Rounding hides the order of the sums, which depends on the other texts of the column.
-        yield np.round(0.5 + 0.5 * np.tanh(SCORE_SLOPE * margins / 2), 9)
+        yield np.round(0.5 + 0.5 * net / np.hypot(net, 1), 9)
 
 
 def fit_model(texts: pa.Array, toxic: np.ndarray, settings: TrainingSettings = TrainingSettings()) -> ToxicityModel:
     """Fit the machine on labelled texts in memory."""
-    sentences = split_sentences(texts)
-    suspicion = _suspicion(sentences, toxic)
-    suspects = _suspect_landmarks(sentences, toxic, suspicion, settings.suspect_landmarks)
-    if toxic.all() or not len(suspects):
-        return ToxicityModel([], [], 1.0 if toxic.any() and toxic.all() else -1.0)
-    words = pa.concat_arrays([suspects, _lookalikes(sentences, toxic, suspects, settings.lookalike_landmarks)])
-    landmarks = subsequences(words)
-
-    # The Nyström map: in these coordinates, inner products are the kernel as far as the landmarks can express it.
-    eigenvalues, eigenvectors = np.linalg.eigh(kernel_matrix(words, landmarks).astype(float))
-    whitening = (eigenvectors[:, eigenvalues > 1e-4] / np.sqrt(eigenvalues[eigenvalues > 1e-4])).astype(np.float32)
-
-    text = sentences.text[sentences.sentence]
-    suspected = np.flatnonzero(toxic[text] & (suspicion[sentences.word] >= _MIN_SUSPICION))
-    clues = suspected[_best_of_each(text[suspected], suspicion[sentences.word[suspected]])]
-    examples = [
-        (1.0, _sentence_features(sentences, np.isin(sentences.sentence, sentences.sentence[clues]), landmarks)),
-        (1.0, kernel_blocks(_disguised(sentences.vocabulary.take(sentences.word[clues])), landmarks)),
-        (-1.0, _sentence_features(sentences, ~toxic[text], landmarks)),
-    ]
-    signed = [
-        sign * np.column_stack([block @ whitening, np.ones(len(block), np.float32)])
-        for sign, blocks in examples
-        for block in blocks
-    ]
-    solution = _fit_machine(signed, settings.penalty)
-    return ToxicityModel(words.to_pylist(), (whitening @ solution[:-1]).tolist(), float(solution[-1]))
+    original = _are_originals(texts, toxic)
+    texts, toxic = texts.filter(original), toxic[original]
+    model = _fit_sentences(split_sentences(texts), toxic, settings)
+    if not model.landmarks:
+        return model
+    margins, exposure = map(np.concatenate, zip(*_text_margins(model, _portions(texts))))
+    errors = ((margins >= np.outer(_ALLOWANCES, exposure)) != toxic).sum(axis=1)
+    # The smallest allowance whose errors are within chance of the fewest.
+    return model._replace(allowance=float(_ALLOWANCES[np.argmax(errors <= errors.min() + errors.min() ** 0.5)]))
 
 
 def _training_sample(docs: DataFrame, labels: DataFrame, settings: TrainingSettings) -> DataFrame:
@@ -145,49 +129,93 @@ def _training_sample(docs: DataFrame, labels: DataFrame, settings: TrainingSetti
     )
 
 
-def _suspicion(sentences: Sentences, toxic: np.ndarray) -> np.ndarray:
-    """For each word, the highest log ratio of toxic to clean texts among its runs of characters.
+def _text_margins(model: ToxicityModel, columns: Iterable[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each column, the margins of its texts and the logarithms of their numbers of sentences."""
+    landmarks, weights = subsequences(pa.array(model.landmarks, pa.string())), np.array(model.weights)
+    word_margins = Memo(
+        lambda words: pa.array(np.concatenate([block @ weights for block in kernel_blocks(words, landmarks)]))
+    )
+    for column in columns:
+        sentence, word, vocabulary, text = split_sentences(column)
+        by_sentence = model.bias + np.bincount(sentence, word_margins(vocabulary).to_numpy()[word])
+        worst = _best_of_each(text, by_sentence)
+        margins = np.full(len(column), model.bias)
+        margins[text[worst]] = np.minimum(by_sentence[worst], 0)
+        margins += np.bincount(text, np.maximum(by_sentence, 0), len(column))
+        yield margins, np.log(np.maximum(np.bincount(text, minlength=len(column)), 1))
+
+
+def _fit_sentences(sentences: Sentences, toxic: np.ndarray, settings: TrainingSettings) -> ToxicityModel:
+    in_toxic_text = toxic[sentences.text[sentences.sentence]]
+    if in_toxic_text.all() or not in_toxic_text.any() or not len(clues := _clues(sentences, toxic)):
+        return ToxicityModel([], [], 1.0 if toxic.any() and toxic.all() else -1.0)
+    clues = clues[: settings.suspect_landmarks]
+    suspects = sentences.vocabulary.take(clues)
+    clean_words = sentences.vocabulary.take(np.unique(sentences.word[~in_toxic_text]))
+    words = pa.concat_arrays([suspects, _most_alike(clean_words, suspects, settings.lookalike_landmarks)]).unique()
+    landmarks, to_coordinates = subsequences(words), nystroem_map(words)
+
+    insults = in_toxic_text & np.isin(sentences.word, clues)
+    examples = [
+        (1, _sentence_features(sentences, np.isin(sentences.sentence, sentences.sentence[insults]), landmarks)),
+        (1, kernel_blocks(_disguised(sentences.vocabulary.take(sentences.word[insults])), landmarks)),
+        (-1, _sentence_features(sentences, ~in_toxic_text, landmarks)),
+    ]
+    signed = [
+        sign * np.column_stack([block @ to_coordinates, np.ones(len(block), np.float32)])
+        for sign, blocks in examples
+        for block in blocks
+    ]
+    solution = _fit_machine(signed, settings.penalty)
+    return ToxicityModel(words.to_pylist(), (to_coordinates @ solution[:-1]).tolist(), float(solution[-1]))
+
+
+def _are_originals(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
+    """False for near copies of an earlier text with the same label, whose every word would look like evidence."""
+    bags = (shingle_bags(Texts(portion), 3) for portion in _portions(texts))
+    sketches = (sketch for some in bags for sketch in signatures(some, _SKETCH_SLOTS).tolist())
+    seen, original = (set(), set()), []
+    for is_toxic, sketch in zip(toxic.tolist(), sketches):
+        original.append(2 * len(seen[is_toxic].intersection(sketch)) <= _SKETCH_SLOTS)
+        seen[is_toxic].update(sketch)
+    return np.array(original, bool)
 
-    Runs rather than whole words are counted, so that the forms of one insult support each other.
+
+def _clues(sentences: Sentences, toxic: np.ndarray) -> np.ndarray:
+    """The words that make the toxic texts toxic, those in the most texts first.
+
+    A word is a clue if it or one of its stems keeps to toxic texts more closely than chance explains among so many
+    words. Stems let the forms of one insult support each other. A text's likeliest word needs only half the evidence.
     """
-    points, lengths = code_points(sentences.vocabulary)
-    padded_lengths = np.maximum(lengths + 2, _CLUE_LENGTH)
-    padded_starts, run_counts = offsets_of(padded_lengths)[:-1], padded_lengths - _CLUE_LENGTH + 1
-    padded = np.zeros(padded_lengths.sum(), np.uint32)
-    padded[ranges(padded_starts + 1, lengths)] = points
-    coded = pa.array(window_hashes(mix(padded), _CLUE_LENGTH)[ranges(padded_starts, run_counts)]).dictionary_encode()
-    runs, run_starts = coded.indices.to_numpy(), offsets_of(run_counts)[:-1]
-
-    holders = np.zeros((2, len(coded.dictionary)))
-    bounds = np.searchsorted(sentences.text[sentences.sentence], np.arange(len(toxic) + 1))
-    for is_toxic, low, high in zip(toxic, bounds, bounds[1:]):
-        words = sentences.word[low:high]
-        # An index that occurs twice still adds only 1, so texts are counted and not occurrences.
-        holders[int(is_toxic), runs[ranges(run_starts[words], run_counts[words])]] += 1
-    odds = (toxic.sum() + 1) / ((~toxic).sum() + 1)
-    return np.maximum.reduceat(np.log((holders[1] + odds) / ((holders[0] + 1) * odds))[runs], run_starts)
-
-
-def _suspect_landmarks(sentences: Sentences, toxic: np.ndarray, suspicion: np.ndarray, count: int) -> pa.Array:
-    """Suspect words that cover the toxic texts. A text counts half as much after each landmark that it holds."""
-    text = sentences.text[sentences.sentence]
-    pairs = np.unique((text << 32 | sentences.word)[toxic[text] & (suspicion[sentences.word] >= _MIN_SUSPICION)])
-    words, word = np.unique(pairs & 0xFFFFFFFF, return_inverse=True)
-    text, merit = pairs >> 32, np.exp(suspicion[words])
-    uncovered, chosen = np.ones(len(toxic)), []
-    for _ in range(min(count, len(words))):
-        best = np.argmax(np.bincount(word, uncovered[text]) * merit)
-        chosen.append(words[best])
-        uncovered[text[word == best]] /= 2
-        merit[best] = -1
-    return sentences.vocabulary.take(np.array(chosen, np.int64))
-
-
-def _lookalikes(sentences: Sentences, toxic: np.ndarray, suspects: pa.Array, count: int) -> pa.Array:
-    """The words of clean texts that are most like a suspect, so that the machine can tell the two apart."""
-    clean = sentences.vocabulary.take(np.unique(sentences.word[~toxic[sentences.text[sentences.sentence]]]))
-    likeness = np.concatenate([block.max(axis=1) for block in kernel_blocks(clean, subsequences(suspects))])
-    return clean.take(np.argsort(-likeness, kind="stable")[:count])
+    pairs = np.sort(sentences.text[sentences.sentence] << 32 | sentences.word)
+    text, word = np.divmod(pairs[run_heads(pairs)], 1 << 32)
+    in_toxic, in_all = np.bincount(word, toxic[text]), np.bincount(word)
+    share = in_toxic.sum() / in_all.sum()
+    evidence = own_evidence = _evidence(in_toxic, in_all, share)
+    for length in _STEM_LENGTHS:
+        stem = pc.utf8_slice_codeunits(sentences.vocabulary, 0, length).dictionary_encode().indices.to_numpy()
+        evidence = np.maximum(evidence, _evidence(np.bincount(stem, in_toxic), np.bincount(stem, in_all), share)[stem])
+
+    chance_level = np.log(len(evidence))
+    is_clue = evidence > chance_level + _SPARE_EVIDENCE
+    likeliest = word[toxic[text]][_best_of_each(text[toxic[text]], evidence[word[toxic[text]]])]
+    is_clue[likeliest[evidence[likeliest] >= min(chance_level / 2, evidence.max())]] = True
+    clues = np.flatnonzero(is_clue & (own_evidence > 0))
+    return clues[np.lexsort((-evidence[clues], -in_toxic[clues]))]
+
+
+def _evidence(in_toxic: np.ndarray, in_all: np.ndarray, share: float) -> np.ndarray:
+    """The log likelihood ratio against a use in toxic texts by their mere ``share``; 0 unless the odds are high."""
+    in_clean = in_all - in_toxic
+    for_toxic = in_toxic * np.log(np.maximum(in_toxic, 1) / (in_all * share))
+    for_clean = in_clean * np.log(np.maximum(in_clean, 1) / (in_all * (1 - share)))
+    return np.where(in_toxic * (1 - share) > _MIN_ODDS_RATIO * in_clean * share, for_toxic + for_clean, 0)
+
+
+def _most_alike(words: pa.Array, suspects: pa.Array, count: int) -> pa.Array:
+    """The words that are most like a suspect. As landmarks they let the machine tell the two apart."""
+    likeness = np.concatenate([block.max(axis=1) for block in kernel_blocks(words, subsequences(suspects))])
+    return words.take(np.argsort(-likeness, kind="stable")[:count])
 
 
 def _sentence_features(sentences: Sentences, chosen: np.ndarray, landmarks: Subsequences) -> Iterator[np.ndarray]:
@@ -203,9 +231,8 @@ def _sentence_features(sentences: Sentences, chosen: np.ndarray, landmarks: Subs
 
 def _disguised(words: pa.Array) -> pa.Array:
     """Each word with a character put in that matches nothing, so that the machine learns to see through that."""
-    cuts = mix(np.arange(len(words))).tolist()
-    pairs = ((word, 1 + cut % max(len(word) - 1, 1)) for word, cut in zip(words.to_pylist(), cuts))
-    return pa.array([f"{word[:cut]}*{word[cut:]}" for word, cut in pairs], pa.string())
+    cuts = ((word, 1 + number % max(len(word) - 1, 1)) for number, word in enumerate(words.to_pylist()))
+    return pa.array([f"{word[:cut]}*{word[cut:]}" for word, cut in cuts], pa.string())
 
 
 def _fit_machine(signed: list[np.ndarray], penalty: float) -> np.ndarray:
@@ -237,3 +264,7 @@ def _best_of_each(owner: np.ndarray, merit: np.ndarray) -> np.ndarray:
     """For each owner that has any, the index of its item of the highest merit."""
     order = np.lexsort((-merit, owner))
     return order[run_heads(owner[order])]
+
+
+def _portions(texts: pa.Array) -> Iterator[pa.Array]:
+    return (texts[low : low + _TEXTS_AT_ONCE] for low in range(0, len(texts), _TEXTS_AT_ONCE))
