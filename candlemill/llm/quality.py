@@ -31,6 +31,8 @@ CHARACTER_CLASSES = ("letter", "capital", "digit", "space", "punctuation", "othe
 _CATEGORY_CLASSES = {"Lu": "capital", "Lt": "capital", "L": "letter", "M": "letter", "N": "digit"}
 # Medians of the class shares are taken over this many steps.
 _SHARE_STEPS = 1000
+# Character classes come in runs, such as a phone number, so it takes a few words to make one independent draw.
+_WORDS_PER_CHARACTER_DRAW = 3
 
 _RESULT_SCHEMA = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     base_failed boolean, character_distance double, word_distance double, kept boolean"""
@@ -43,8 +45,8 @@ class QualityRules:
     min_words: int = 20
     repeat_window: int = 8
     max_repeat_percent: int = 30
-    max_character_distance: float = 0.2
-    max_word_distance: float = 0.42
+    max_character_distance: float = 0.15
+    max_word_distance: float = 0.26
     # Histograms of fewer items than these say too little, and their test is skipped.
     min_characters_to_compare: int = 100
     min_words_to_compare: int = 50
@@ -126,12 +128,11 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
     return [reference(language) for language in sorted(totals)]
 
 
-def jensen_shannon_distance(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """The distance of each row of ``counts`` from ``shares``, less the divergence expected of a sample that size."""
-    totals = np.maximum(counts.sum(axis=1), 1)
-    observed = counts / totals[:, None]
+def jensen_shannon_distance(counts: np.ndarray, shares: np.ndarray, draws: np.ndarray | float) -> np.ndarray:
+    """The distance of each row of ``counts`` from ``shares``, less the divergence expected of so many ``draws``."""
+    observed = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
     divergence = _entropy((observed + shares) / 2) - (_entropy(observed) + _entropy(shares)) / 2
-    by_chance = (len(shares) - 1) / (8 * np.log(2) * totals)
+    by_chance = (len(shares) - 1) / (8 * np.log(2) * np.maximum(draws, 1))
     return np.sqrt(np.maximum(divergence - by_chance, 0))
 
 
@@ -261,10 +262,11 @@ def _reference_counts(profiles: _Profiles, candidates: dict[str, list[str]]) ->
 
 def _verdicts(profiles: _Profiles, references: Sequence[Reference], rules: QualityRules) -> Columns:
     by_characters, by_words = np.full((2, len(profiles)), np.nan)
-    for reference in references:
-        word_counts = profiles.word_counts(reference.words)
-        by_characters = np.fmin(by_characters, jensen_shannon_distance(profiles.class_counts, reference.class_shares))
-        by_words = np.fmin(by_words, jensen_shannon_distance(word_counts, reference.word_shares))
+    draws = profiles.n_words / _WORDS_PER_CHARACTER_DRAW
+    for _, class_shares, words, word_shares in references:
+        word_counts = profiles.word_counts(words)
+        by_characters = np.fmin(by_characters, jensen_shannon_distance(profiles.class_counts, class_shares, draws))
+        by_words = np.fmin(by_words, jensen_shannon_distance(word_counts, word_shares, profiles.n_words))
     known = pc.is_in(profiles.languages, pa.array([reference.language for reference in references], pa.string()))
     by_characters[profiles.class_counts.sum(axis=1) < rules.min_characters_to_compare] = np.nan
     by_words[(profiles.n_words < rules.min_words_to_compare) | ~known.to_numpy(zero_copy_only=False)] = np.nan
