@@ -78,8 +78,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, max_copies: int = MAX_COPIES,
 def mix_sources(docs: DataFrame, weights: DataFrame, max_copies: int = MAX_COPIES, seed: int = 0) -> DataFrame:
     """Each document, with all its columns, as often as ``plan_mix`` takes it."""
     sized = with_sizes(docs.select("doc_id", "source", "text", F.struct("*").alias("document"))).drop("text")
-    planned = plan_mix(sized, weights, max_copies, seed)
-    return planned.select(F.inline(F.array_repeat("document", F.col("copies").cast("int"))))
+    repeats = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
+    return plan_mix(sized, weights, max_copies, seed).withColumn("repeat", repeats).select("document.*")
 
 
 def _quotas(records: DataFrame, weights: DataFrame, cap: int) -> DataFrame:

@@ -107,7 +107,7 @@ def drop_repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataF
     document = F.col("document").withField("text", text)
     if "n_chars" in docs.columns:
         document = document.withField("n_chars", F.when(untouched, F.col("document.n_chars")).otherwise(F.length(text)))
-    return judged.where(untouched | (F.length("kept_bytes") > 0)).select(F.inline(F.array(document)))
+    return judged.where(untouched | (F.length("kept_bytes") > 0)).withColumn("document", document).select("document.*")
 
 
 def bucket_pointers(texts: Texts, depth: int) -> np.ndarray:
