@@ -5,23 +5,40 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.formulas import ColumnOrName
 
+_NO_LIMIT = str(2**31 - 1)
 
-def enclosed_json(text: ColumnOrName) -> Column:
-    """The text parsed as the first element of a two-element list; pass the result to ``enclosed_value``.
+# Standard JSON only, and without the parser's limits, beyond which it would call a well-formed text malformed.
+_PARSER_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unparsed",
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), _NO_LIMIT),
+}
+
+_STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 
-    Spark's parsers stop after the first value and so accept ``{"a": 1} junk``. Inside a list, anything that
-    trails the value is a syntax error.
-    """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end of text"]')))
 
+def read_json(text: ColumnOrName, data_type: str) -> Column:
+    """The text as ``data_type``; null if it is malformed or of another shape.
 
-def enclosed_value(enclosed: ColumnOrName, data_type: str) -> Column:
-    """The value of ``enclosed_json`` as ``data_type``; null if the text is malformed or of another shape.
+    Any value that is nested less than a thousand levels deep can be read as a string.
 
-    A member of the wrong type becomes null on its own, without spoiling the rest.
+    Spark's parser stops after the first value and so accepts ``{"a": 1} junk``. The text is therefore parsed inside a
+    list, where anything that trails the value is a syntax error.
     """
-    whole = F.try_variant_get(enclosed, "$[1]", "string") == "end of text"
-    return F.when(whole, F.try_variant_get(enclosed, "$[0]", data_type))
+    enclosed = F.concat(F.lit('{"list":['), text, F.lit(',null],"ended":true}'))
+    parsed = F.from_json(enclosed, f"list array<{data_type}>, ended boolean, unparsed string", _PARSER_OPTIONS)
+
+    def value(whole: Column) -> Column:
+        return F.when(whole["ended"] & F.isnull(whole["unparsed"]) & (F.size(whole["list"]) == 2), whole["list"][0])
+
+    # The one-element list binds the parsed text, which would otherwise be parsed again for each mention.
+    return F.transform(F.array(parsed), value)[0]
+
+
+def without_strings(text: ColumnOrName) -> Column:
+    """JSON with every string emptied. Read as text, a value of it is empty exactly if it was a string."""
+    return F.regexp_replace(text, _STRING_LITERAL, '""')
 
 
 def json_string(text: Column) -> Column:

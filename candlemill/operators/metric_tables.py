@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType, StructField
 
 from candlemill.functions.formulas import named, rows_of, sql_name, sql_texts
-from candlemill.functions.json_text import enclosed_json, enclosed_value
+from candlemill.functions.json_text import read_json, without_strings
 from candlemill.operators.frames import union_all
 
 
@@ -15,16 +15,22 @@ def flatten_reports(reports: DataFrame) -> DataFrame:
     """One row per top-level member of each body that is a JSON object.
 
     Numbers and booleans go to ``metric_value``, strings to ``metric_text``, lists and objects to ``metric_json``.
+    A body may have any size. One that is nested too deeply to be written out raises an error.
     """
     identity = ("report_id", "model_run_id", "model_name", "metric_group")
-    members = F.explode(enclosed_value("json", "map<string, variant>")).alias("metric_name", "member")
-    by_first_character = {
-        "metric_value": """if(left(as_json, 1) IN ('"', '[', '{'), NULL, try_cast(member AS double))""",
-        "metric_text": """if(left(as_json, 1) = '"', string(member), NULL)""",
-        "metric_json": "if(left(as_json, 1) IN ('[', '{'), as_json, NULL)",
+    too_deep = F.raise_error(F.format_string("report %d is nested too deeply", "report_id"))
+    is_object = read_json("body", "struct<>").isNotNull()
+    values = F.coalesce(read_json("body", "map<string, string>"), F.when(is_object, too_deep))
+    shapes = read_json(without_strings("body"), "map<string, string>")
+    members = F.arrays_zip(F.map_entries(values).alias("member"), F.map_values(shapes).alias("shape"))
+    by_shape = {
+        "metric_name": "member.key",
+        "metric_value": "CASE shape WHEN 'true' THEN 1 WHEN 'false' THEN 0 ELSE try_cast(shape AS double) END",
+        "metric_text": "if(shape = '', member.value, NULL)",
+        "metric_json": "if(left(shape, 1) IN ('[', '{'), member.value, NULL)",
     }
-    rows = reports.withColumn("json", enclosed_json("body")).select(*identity, members)
-    return rows.withColumn("as_json", F.to_json("member")).select(*identity, "metric_name", *named(by_first_character))
+    rows = reports.select(*identity, F.inline_outer(members)).where("member IS NOT NULL")
+    return rows.select(*identity, *named(by_shape))
 
 
 def long_metrics(groups: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,9 +1,10 @@
 """Quotes out of the stored JSON answers of a quote service."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.json_text import enclosed_json, enclosed_value
+from candlemill.functions.cells import read_as
+from candlemill.functions.json_text import read_json
 
 SUCCESS_CODE = "SUCCESS"
 
@@ -18,18 +19,24 @@ ITEM_MEMBERS = (
 )
 QUOTE_VALUES = ("open", "high", "low", "volume", "close")
 
-_ITEM_SCHEMA = ", ".join(f"{member}: {data_type}" for member, data_type, _ in ITEM_MEMBERS)
-ANSWER_SCHEMA = f"struct<code: string, data: array<struct<{_ITEM_SCHEMA}>>>"
+# The members are first read as text, so that one of the wrong type becomes null and spoils no other.
+ITEM_SCHEMA = f"struct<{', '.join(f'{member}: string' for member, _, _ in ITEM_MEMBERS)}>"
 
 
 def read_answers(payloads: DataFrame) -> DataFrame:
     """Each payload with its quote ``items``, or with the ``skip_reason`` why it has none."""
+
+    def read(data_type: str) -> Column:
+        return read_json("body", f"struct<code: string, data: {data_type}>")
+
+    # Only a body that is not of the declared shape is read again: item by item, or else without its data.
+    items = F.transform(read("array<string>")["data"], lambda item: read_json(item, ITEM_SCHEMA))
+    answer = F.coalesce(read(f"array<{ITEM_SCHEMA}>"), read("string").withField("data", items))
     skip_reason = f"""CASE WHEN answer IS NULL THEN 'not_a_json_object'
         WHEN answer.code IS DISTINCT FROM '{SUCCESS_CODE}' THEN 'unsuccessful'
         WHEN zeroifnull(array_size(answer.data)) = 0 THEN 'no_data' END"""
     return (
-        payloads.withColumn("json", enclosed_json("body"))
-        .withColumn("answer", enclosed_value("json", ANSWER_SCHEMA))
+        payloads.withColumn("answer", answer)
         .withColumn("skip_reason", F.expr(skip_reason))
         .selectExpr("payload_id", "fetched_at", "skip_reason", "if(skip_reason IS NULL, answer.data, NULL) AS items")
     )
@@ -38,12 +45,13 @@ def read_answers(payloads: DataFrame) -> DataFrame:
 def quote_rows(answers: DataFrame) -> DataFrame:
     """One row per item that names a symbol, dated by the day of the fetch. Prices keep the service's unit."""
     items = answers.select("payload_id", "fetched_at", F.posexplode_outer("items").alias("item_index", "item"))
-    return items.select(
+    members = items.select("*", "item.*")
+    return members.select(
         "payload_id",
         "item_index",
         "fetched_at",
         F.col("fetched_at").cast("date").alias("date"),
-        *(F.col("item")[member].alias(name) for member, _, name in ITEM_MEMBERS),
+        *(read_as(member, data_type).alias(name) for member, data_type, name in ITEM_MEMBERS),
     ).where(F.col("symbol") != "")
 
 
