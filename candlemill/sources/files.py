@@ -37,6 +37,11 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(located))
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files under a folder."""
+        file_system, located = self._locate(folder)
+        return file_system.getContentSummary(located).getLength()
+
     def read_json(self, path: str) -> Any:
         """The document in a small JSON file."""
         file_system, located = self._locate(path)
@@ -80,3 +85,33 @@ class Files:
     def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
         located = self._path(path)
         return located.getFileSystem(self._configuration), located
+
+
+class Journal:
+    """A folder of JSON entries, numbered from 1 without gaps.
+
+    It is never listed. Its end is found by probing from where it was last seen, so a look costs the same few calls
+    however many entries there are.
+    """
+
+    def __init__(self, files: Files, folder: str):
+        self._files, self._folder, self._seen = files, folder, 0
+
+    def __len__(self) -> int:
+        length, step = self._seen, 1
+        while step:
+            found = self._files.exists(self._path(length + step))
+            length, step = (length + step, step * 2) if found else (length, step // 2)
+        self._seen = length
+        return length
+
+    def last(self) -> Any:
+        """The newest entry, or ``None``."""
+        return self._files.read_json(self._path(length)) if (length := len(self)) else None
+
+    def add(self, entry: Any) -> None:
+        """Write the next entry, whole or not at all."""
+        self._files.write_json(self._path(len(self) + 1), entry)
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number:06d}.json"

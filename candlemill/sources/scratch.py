@@ -5,6 +5,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from pathlib import Path
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,18 +14,20 @@ from candlemill.sources.files import Files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _current_scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+_choosing_folder = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        local_root = Path(tempfile.gettempdir()).as_uri()
-        context.setCheckpointDir(Files(spark).new_folder(local_root, "candlemill"))
-        folder = context.getCheckpointDir()
+    with _choosing_folder:
+        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+        if not folder:
+            if context.master.partition("[")[0] != "local":
+                raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+            local_root = Path(tempfile.gettempdir()).as_uri()
+            context.setCheckpointDir(Files(spark).new_folder(local_root, "candlemill"))
+            folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 

@@ -1,16 +1,16 @@
 """A folder of tables, reports and models that a crash or a concurrent reader never sees half written.
 
-Every write goes to a new numbered folder, ``<root>/<layer>/<name>/000003-replace-1f0c9a2e``, and counts only
-once its ``_commit.json`` exists. A table is its newest ``replace`` folder plus the ``append`` folders after
-it. Nothing is overwritten or deleted, so a job may replace the table that it is reading; ``superseded`` lists
-what a retention policy may clear. One job at a time may write to a table.
+Every write goes to a new numbered folder, ``<root>/<layer>/<name>/000003-replace-1f0c9a2e``. It counts only once
+the table's journal has a new entry, which lists the folders that now make up the table. Nothing is overwritten or
+deleted, so a job may replace the table that it is reading; ``superseded`` lists what a retention policy may clear.
+One job at a time may write to a table.
 """
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from functools import partial
+from functools import cached_property, partial
 from typing import Any
 from uuid import uuid4
 
@@ -20,22 +20,26 @@ from pyspark.sql.types import StructType
 
 from candlemill.functions.formulas import ColumnOrName
 from candlemill.session import concurrently
-from candlemill.sources.files import Files
+from candlemill.sources.files import Files, Journal
 from candlemill.sources.scratch import shared_folder
 
 log = logging.getLogger(__name__)
 
 COMMIT_FILE = "_commit.json"
+JOURNAL_FOLDER = "_journal"
+
+# Spark would write milliseconds only.
+_TIME_FORMATS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
 
 WRITE_OPTIONS = {
     "parquet": {},
-    "json": {"ignoreNullFields": "false"},
+    "json": {"ignoreNullFields": "false", **_TIME_FORMATS},
     "csv": {
         "header": "true",
         "escape": '"',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
-        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+        **_TIME_FORMATS,
     },
 }
 
@@ -67,9 +71,15 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None, run: Run | None = None):
         self.spark = spark
-        self.root = str(root).rstrip("/") if root else f"{shared_folder(spark)}/warehouse-{uuid4().hex}"
         self.run = run or Run()
+        self._given_root, self._default_name = root and str(root).rstrip("/"), f"warehouse-{uuid4().hex}"
         self._files = Files(spark)
+        self._journals: dict[str, Journal] = {}
+
+    @cached_property
+    def root(self) -> str:
+        """The warehouse's folder. Scratch space is only asked for by the first write."""
+        return self._given_root or f"{shared_folder(self.spark)}/{self._default_name}"
 
     def replace(
         self,
@@ -78,9 +88,10 @@ class Warehouse:
         order_by: Sequence[ColumnOrName] = (),
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
+        note: Mapping[str, Any] | None = None,
     ) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them read back from storage."""
-        return self._write(table, "replace", rows, order_by, partition_by, file_format, {})
+        return self._write(table, [], rows, order_by, partition_by, file_format, note or {})
 
     def append(
         self,
@@ -89,12 +100,14 @@ class Warehouse:
         order_by: Sequence[ColumnOrName] = (),
         file_format: str = "parquet",
         note: Mapping[str, Any] | None = None,
+        after: int | None = None,
     ) -> DataFrame:
         """Add ``rows`` to the table, and return just them read back. ``note`` is committed along with them.
 
-        New columns widen the table and are null in its older rows; a column cannot change its type.
+        New columns widen the table and are null in its older rows; a column cannot change its type. With ``after``,
+        the rows take the place of all but that many of the table's ``versions``.
         """
-        return self._write(table, "append", rows, order_by, (), file_format, note or {})
+        return self._write(table, self.versions(table)[:after], rows, order_by, (), file_format, note or {})
 
     def publish(self, table: str, rows: DataFrame, model_name: str, order_by: Sequence[ColumnOrName] = ()) -> DataFrame:
         """Replace a mart with ``rows`` under this run's stamp, and return them read back without it."""
@@ -113,14 +126,13 @@ class Warehouse:
         """Whether a table or model has been committed under the name."""
         return bool(self.versions(name))
 
-    def read(self, table: str) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned frame."""
-        return self._read_folders(table, self.versions(table))
+    def read(self, table: str, skip: int = 0) -> DataFrame:
+        """The table as it is now, or without the first of its ``versions``. Later writes do not change the frame."""
+        return self._read_folders(table, self.versions(table)[skip:])
 
     def appended_in_run(self, table: str) -> DataFrame:
         """The rows that were appended under this run's id, read without touching the rest of the table."""
-        appended = [folder for folder in self.versions(table) if _mode(folder) == "append"]
-        own = [folder for folder in appended if self.commit_note(folder)["run_id"] == self.run.run_id]
+        own = [folder for folder in self.versions(table)[1:] if self.commit_note(folder)["run_id"] == self.run.run_id]
         return self._read_folders(table, own)
 
     def tables(self, layer: str) -> list[str]:
@@ -131,10 +143,7 @@ class Warehouse:
     def report(self, name: str, values: Mapping[str, Any]) -> None:
         """Log a small summary and keep it as ``reports/<name>/<number>.json``."""
         log.info("%s: %s", name, dict(values))
-        document = {"run_id": self.run.run_id, "started_at": self.run.started_at, **values}
-        saved = self._reports(name)
-        number = int(saved[-1].removesuffix(".json")) + 1 if saved else 1
-        self._files.write_json(f"{self.root}/reports/{name}/{number:06d}.json", document)
+        self._journal(f"reports/{name}").add({"run_id": self.run.run_id, "started_at": self.run.started_at, **values})
 
     def report_row(self, name: str, summary: DataFrame) -> None:
         """``report`` the single row of an aggregate."""
@@ -142,16 +151,15 @@ class Warehouse:
 
     def last_report(self, name: str) -> dict[str, Any] | None:
         """The newest summary kept under the name, if there is one."""
-        saved = self._reports(name)
-        return self._files.read_json(f"{self.root}/reports/{name}/{saved[-1]}") if saved else None
-
-    def commit(self, name: str, write: Callable[[str], None], note: Mapping[str, Any], mode: str = "replace") -> str:
-        """Call ``write`` with a new folder, then make that folder current with ``note`` as its description."""
-        earlier = self._folders(name)
-        number = int(earlier[-1].split("-")[0]) + 1 if earlier else 1
-        folder = f"{self.root}/{name}/{number:06d}-{mode}-{uuid4().hex[:8]}"
+        return self._journal(f"reports/{name}").last()
+
+    def commit(self, name: str, write: Callable[[str], None], note: Mapping[str, Any], kept: Sequence[str] = ()) -> str:
+        """Call ``write`` with a new folder described by ``note``, then make it current after the ``kept`` ones."""
+        journal = self._journal(f"{name}/{JOURNAL_FOLDER}")
+        folder = f"{self.root}/{name}/{len(journal) + 1:06d}-{'append' if kept else 'replace'}-{uuid4().hex[:8]}"
         write(folder)
         self._files.write_json(f"{folder}/{COMMIT_FILE}", {"run_id": self.run.run_id, **note})
+        journal.add([path.rpartition("/")[2] for path in (*kept, folder)])
         log.info("wrote %s", folder)
         return folder
 
@@ -161,31 +169,25 @@ class Warehouse:
 
     def versions(self, name: str) -> list[str]:
         """The folders that make up the current content, oldest first."""
-        current = []
-        for folder in reversed(self._folders(name)):
-            path = f"{self.root}/{name}/{folder}"
-            if self._files.exists(f"{path}/{COMMIT_FILE}"):
-                current.append(path)
-                if _mode(folder) == "replace":
-                    break
-        return current[::-1]
+        journal = f"{name}/{JOURNAL_FOLDER}"
+        if not self._given_root and journal not in self._journals:
+            return []
+        return [f"{self.root}/{name}/{folder}" for folder in self._journal(journal).last() or ()]
 
     def superseded(self, name: str) -> list[str]:
-        """Replaced and abandoned folders older than the current content."""
-        current = self.versions(name)
-        paths = [f"{self.root}/{name}/{folder}" for folder in self._folders(name)]
-        return [path for path in paths if current and path < current[-1] and path not in current]
+        """Replaced and abandoned folders, but none that a write may still be filling."""
+        commits, current = len(self._journal(f"{name}/{JOURNAL_FOLDER}")), self.versions(name)
+        numbers = {folder: folder.partition("-")[0] for folder in self._files.names(f"{self.root}/{name}")}
+        settled = (folder for folder, number in numbers.items() if number.isdigit() and int(number) <= commits)
+        return [path for folder in settled if (path := f"{self.root}/{name}/{folder}") not in current]
 
-    def _folders(self, name: str) -> list[str]:
-        return [folder for folder in self._files.names(f"{self.root}/{name}") if folder[:6].isdigit()]
-
-    def _reports(self, name: str) -> list[str]:
-        return [file for file in self._files.names(f"{self.root}/reports/{name}") if file.endswith(".json")]
+    def _journal(self, folder: str) -> Journal:
+        return self._journals.setdefault(folder, Journal(self._files, f"{self.root}/{folder}"))
 
     def _write(
         self,
         table: str,
-        mode: str,
+        kept: Sequence[str],
         rows: DataFrame,
         order_by: Sequence[ColumnOrName],
         partition_by: Sequence[str],
@@ -195,13 +197,13 @@ class Warehouse:
         if file_format not in WRITE_OPTIONS:
             raise ValueError(f"tables are stored as {', '.join(WRITE_OPTIONS)}, not as {file_format}")
         schema = rows.schema
-        if mode == "append" and (current := self.versions(table)):
-            schema = _widen(StructType.fromJson(self.commit_note(current[-1])["schema"]), schema, table)
+        if kept:
+            schema = _widen(StructType.fromJson(self.commit_note(kept[-1])["schema"]), schema, table)
         # The last sort term lets the rows of one hot key be divided among several tasks.
         ordered = rows.orderBy(*order_by, F.spark_partition_id()) if order_by else rows
         writer = ordered.write.format(file_format).options(**WRITE_OPTIONS[file_format])
         description = {**note, "format": file_format, "schema": schema.jsonValue()}
-        folder = self.commit(table, writer.partitionBy(*partition_by).save, description, mode)
+        folder = self.commit(table, writer.partitionBy(*partition_by).save, description, kept)
         return self._scan([folder], rows.schema, file_format)
 
     def _read_folders(self, table: str, folders: list[str]) -> DataFrame:
@@ -216,10 +218,6 @@ class Warehouse:
         return stored if stored.columns == schema.names else stored.select(*schema.names)
 
 
-def _mode(folder: str) -> str:
-    return folder.rsplit("-", 2)[1]
-
-
 def _widen(stored: StructType, added: StructType, table: str) -> StructType:
     """The stored columns followed by the new ones."""
     types = {column.name: column.dataType.simpleString() for column in stored}

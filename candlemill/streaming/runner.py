@@ -4,10 +4,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from candlemill.sources.files import Files
 from candlemill.sources.literals import small_table
 from candlemill.sources.scratch import scratch_scope
 from candlemill.sources.tables import Arrivals
-from candlemill.sources.upserts import UpsertTable
+from candlemill.sources.upserts import Batch, UpsertTable
+
+
+class CheckpointMismatch(RuntimeError):
+    """The stream's checkpoint is not the one that its table was written with, so it would skip or repeat input."""
 
 
 def run_stream(
@@ -21,17 +26,27 @@ def run_stream(
     With ``poll_seconds`` the stream then keeps looking for more input until it is stopped.
 
     The stream's state is the table itself, so nothing piles up in executor memory and no watermark has to turn
-    late data away. A batch is committed together with its id, and is skipped if a crash makes Spark replay it.
+    late data away. A batch is committed together with its id, and is skipped if a crash makes Spark replay it. If the
+    checkpoint was lost, replaced or set back, the ids mean nothing any more and the stream fails instead.
     """
+    stream, checkpoint = arrivals.stream, f"{table.warehouse.root}/checkpoints/{table.name}"
+    files = Files(stream.sparkSession)
+    mismatch = f"{checkpoint} does not match {table.name}; restore it, or rebuild the table in a new warehouse"
 
-    @scratch_scope()
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if not table.has_batch(batch_id):
-            table.upsert(changes(arrivals.rows_of(batch)), batch_id)
+    def stream_id() -> str | None:
+        return files.read_json(path)["id"] if files.exists(path := f"{checkpoint}/metadata") else None
 
-    stream = arrivals.stream
+    @scratch_scope()
+    def apply(rows: DataFrame, batch_id: int) -> None:
+        stored = table.last_batch()
+        if stored is None or batch_id > stored.batch_id:
+            table.upsert(changes(arrivals.rows_of(rows)), Batch(stream_id(), batch_id))
+        elif batch_id < stored.batch_id:
+            raise CheckpointMismatch(mismatch)
+
+    if (last := table.last_batch()) and last.stream_id != stream_id():
+        raise CheckpointMismatch(mismatch)
     trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)
-    writer.start(checkpointLocation=f"{table.warehouse.root}/checkpoints/{table.name}").awaitTermination()
+    stream.writeStream.foreachBatch(apply).trigger(**trigger).start(checkpointLocation=checkpoint).awaitTermination()
     if not table.exists():
         apply(small_table(stream.sparkSession, [], stream.schema), -1)

@@ -1,5 +1,6 @@
 """The streams end in the batch result however their input is cut, ordered, stopped and replayed."""
 
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -13,6 +14,7 @@ from candlemill.sources.upserts import UpsertTable
 from candlemill.streaming.daily_merge import stream_daily_merge
 from candlemill.streaming.daily_quotes import stream_daily_quotes
 from candlemill.streaming.latest_indicators import LATEST_INDICATORS_TABLE, stream_latest_indicators
+from candlemill.streaming.runner import CheckpointMismatch
 from tests.samples import DAILY_HEADER, flat_bars, numbered
 from tests.support import assert_matches_sql, assert_rows, column
 
@@ -30,9 +32,9 @@ def test_batches_crashes_and_restarts_do_not_change_the_result(spark, odd_data,
     data.add("raw_bars", pq.read_table(f"{odd_data}/raw_bars.parquet")).add(table, parts[0]).add(table, parts[1])
     store = UpsertTable.upsert
 
-    def crash_after_the_second_commit(self, rows, batch_id):
-        store(self, rows, batch_id)
-        if batch_id == 1:
+    def crash_after_the_second_commit(self, rows, batch):
+        store(self, rows, batch)
+        if batch.batch_id == 1:
             raise RuntimeError("made-up crash")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
@@ -44,6 +46,17 @@ def test_batches_crashes_and_restarts_do_not_change_the_result(spark, odd_data,
         assert_matches_sql(spark, stream, data.path, warehouse_dir=warehouse.root, files_per_batch=1)
 
 
+def test_a_table_without_its_checkpoint_is_refused(spark, data, warehouse, tmp_path):
+    bars = numbered(flat_bars("AAA", [10, 11]))
+    stream_latest_indicators(spark, data.add("trusted_bars", bars[:1]).path, warehouse.root)
+    restored = shutil.copytree(warehouse.root, tmp_path / "restored", ignore=shutil.ignore_patterns("checkpoints"))
+    with pytest.raises(CheckpointMismatch, match="restore it"):
+        stream_latest_indicators(spark, data.add("trusted_bars", bars[1:]).path, str(restored))
+
+    shutil.copytree(f"{warehouse.root}/checkpoints", restored / "checkpoints")
+    assert column(stream_latest_indicators(spark, data.path, str(restored)), "close") == [11.0]
+
+
 def test_a_csv_file_that_sorts_first_takes_its_day_over(spark, data, warehouse):
     data.add("raw_bars", [(7, "2024-01-02", *"11111", "AAA")])
     (data.folder / "daily_lines.csv").mkdir()

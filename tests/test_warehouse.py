@@ -8,9 +8,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from candlemill.plans.market import market_daily
 from candlemill.session import concurrently
+from candlemill.sources.files import Files
 from candlemill.sources.scratch import cached, materialize, scratch_scope, shared_folder
-from candlemill.sources.upserts import UpsertTable
+from candlemill.sources.upserts import Batch, UpsertTable
 from candlemill.sources.warehouse import Warehouse
 from tests.support import assert_rows, column
 
@@ -64,13 +66,50 @@ def test_what_was_never_written_is_absent(warehouse):
 def test_upserts_replace_whole_keys_across_compactions(spark, warehouse):
     table, expected = UpsertTable(warehouse, TABLE, key=["key"], compact_after=2), {}
     for batch_id, (key, rows) in enumerate([(0, 3), (1, 2), (0, 1), (2, 2), (1, 1), (1, 3)]):
-        table.upsert(spark.range(rows).selectExpr(f"{key} AS key", f"{batch_id} AS batch", "id"), batch_id)
+        batch = Batch("stream", batch_id)
+        table.upsert(spark.range(rows).selectExpr(f"{key} AS key", f"{batch_id} AS batch", "id"), batch)
         expected[key] = [(key, batch_id, number) for number in range(rows)]
-        assert table.has_batch(batch_id) and not table.has_batch(batch_id + 1)
+        assert table.last_batch() == batch
     assert_rows(table.read(), [row for rows in expected.values() for row in rows])
     assert len(warehouse.versions(TABLE)) <= 3
 
 
+def test_small_changes_do_not_rewrite_a_large_table(spark, warehouse):
+    table = UpsertTable(warehouse, TABLE, key=["id"], compact_after=2)
+    for batch_id, rows in enumerate([100_000, 3, 1, 2, 1, 1]):
+        table.upsert(spark.range(rows, numPartitions=1).withColumn("batch", F.lit(batch_id)), Batch("stream", batch_id))
+    assert "/000001-" in warehouse.versions(TABLE)[0] and len(warehouse.versions(TABLE)) <= 3
+    assert column(table.read(F.col("id") < 4), "batch", "id") == [5, 3, 1, 0] and table.read().count() == 100_000
+
+
+def test_the_millionth_commit_is_read_and_costs_no_more_calls_than_the_third(spark, warehouse, monkeypatch):
+    def calls_of_an_append(table: str) -> int:
+        calls.clear()
+        warehouse.append(table, spark.range(1))
+        return len(calls)
+
+    def exists(files: Files, path: str) -> bool:
+        """As if the old table and the old report had 999,998 entries already."""
+        calls.append(path)
+        return ("/old/" in path and int(Path(path).stem) < 999_999) or Path(path).exists()
+
+    calls = []
+    monkeypatch.setattr(Files, "exists", exists)
+    monkeypatch.delattr(Files, "names")
+    for table in ("mart/old", "mart/new"):
+        warehouse.replace(table, spark.range(1))
+        warehouse.append(table, spark.range(5))
+        warehouse.report("old", {"table": table})
+    assert calls_of_an_append("mart/old") == calls_of_an_append("mart/new")
+    assert "/1000000-append" in warehouse.versions("mart/old")[1] and warehouse.read("mart/old").count() == 7
+    assert Warehouse(spark, warehouse.root).last_report("old")["table"] == "mart/new"
+
+
+def test_a_job_that_only_reads_needs_no_shared_folder(spark, odd_data, monkeypatch):
+    monkeypatch.delattr("candlemill.sources.warehouse.shared_folder")
+    assert not market_daily(spark, odd_data).isEmpty()
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert Path(urlparse(file).path).is_relative_to(urlparse(shared_folder(spark)).path)
