@@ -1,4 +1,4 @@
-"""Turning whole CSV files of differing headers into typed tables."""
+"""Turning CSV files of differing headers into typed tables."""
 
 from collections.abc import Callable
 
@@ -34,7 +34,7 @@ STORED_TYPES = {
 def file_lines(
     files: DataFrame, naming: Callable[[Column], Column] = csv_text.identifier_names, in_file_order: bool = False
 ) -> DataFrame:
-    """One row per line of the files: its ``cells``, the header's ``names`` after ``naming``, and the file's lineage.
+    """One row per line of ``read_uploads``: its ``cells``, the header's ``names`` after ``naming``, and its lineage.
 
     ``row_index`` numbers a file's records from 0. Every file also has one row at ``HEADER_INDEX`` without cells,
     so that files without records still show their columns; its ``names`` are null if the file was not found.
@@ -44,15 +44,15 @@ def file_lines(
     described = files.withColumns(
         {
             "source_file": F.col("file_name"),
-            "file_checksum": F.md5("content"),
             "names": naming(csv_text.header_names(csv_text.first_line("content"))),
         }
     )
     kept = ("file_id", "layer", "table_name", "source_file", "file_checksum", "names")
+    numbered = F.posexplode_outer(csv_text.split_lines("content")).alias("line_no", "line")
     lines = (
-        described.select(*kept, F.posexplode_outer(csv_text.split_lines("content")).alias("line_no", "line"))
-        .withColumn("row_index", F.expr("bigint(zeroifnull(line_no)) - 1"))
-        .where(f"row_index = {HEADER_INDEX} OR line != ''")
+        described.select(*kept, "first_row", numbered)
+        .withColumn("row_index", F.expr("first_row + zeroifnull(line_no) - 1"))
+        .where(f"row_index = {HEADER_INDEX} OR (line_no > 0 AND line != '')")
     )
     chunk = F.expr(f"row_index DIV {LINES_PER_CHUNK}")
     spread = lines.orderBy(*FILE_ORDER, "file_id") if in_file_order else lines.repartition("file_id", chunk)

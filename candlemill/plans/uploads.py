@@ -19,7 +19,7 @@ from candlemill.schemas import Schema, conform, ddl
 from candlemill.session import concurrently
 from candlemill.sources.literals import small_table
 from candlemill.sources.scratch import materialize, scratch_scope
-from candlemill.sources.tables import read_table
+from candlemill.sources.tables import read_table, read_uploads
 from candlemill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -65,7 +65,7 @@ def publish_layers(
     if unknown := set(layers) - set(LAYERS):
         raise ValueError(f"unknown layers: {', '.join(sorted(unknown))}")
     warehouse = Warehouse(spark, warehouse_dir)
-    files = read_table(spark, data_dir, "upload_files").where(F.col("layer").isin(*layers))
+    files = read_uploads(spark, data_dir).where(F.col("layer").isin(*layers))
 
     def naming(names: Column) -> Column:
         return F.when(F.col("layer") == "audit", member_names(names)).otherwise(identifier_names(names))
@@ -79,13 +79,13 @@ def publish_layers(
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean column names and types for each target table, derived from all of its files."""
-    return uploads.infer_types(uploads.file_lines(read_table(spark, data_dir, "upload_files"))).drop("place")
+    return uploads.infer_types(uploads.file_lines(read_uploads(spark, data_dir))).drop("place")
 
 
 def stage_symbol_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Replace the staging table of per-symbol quote files, typed and with file lineage, and return it."""
     warehouse = Warehouse(spark, warehouse_dir)
-    files = read_table(spark, data_dir, "upload_files").where(F.col("table_name") == "symbol_history")
+    files = read_uploads(spark, data_dir).where(F.col("table_name") == "symbol_history")
     rows = uploads.symbol_history(files).withColumn("ingested_at", warehouse.run.timestamp)
     order = ["symbol", "trading_date", "source_file", "row_index"]
     with scratch_scope():
@@ -96,7 +96,7 @@ def stage_symbol_history(spark: SparkSession, data_dir: str, warehouse_dir: str
 def audit_log_rows(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Archive log files of any shape in one audit table, each record as a JSON object, and return it."""
     warehouse = Warehouse(spark, warehouse_dir)
-    files = read_table(spark, data_dir, "upload_files").where(F.col("layer") == "audit")
+    files = read_uploads(spark, data_dir).where(F.col("layer") == "audit")
     rows = uploads.audit_rows(uploads.file_lines(files, member_names, in_file_order=True))
     stored = warehouse.replace(LOG_ROWS_TABLE, rows.withColumn("created_at", warehouse.run.timestamp))
     return stored.drop("created_at")
@@ -105,11 +105,11 @@ def audit_log_rows(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 def append_risk_reports(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append risk report files to one table that gains columns as newer files bring them, and return it.
 
-    Undeclared columns are added as doubles. Files that are already in the table are passed over, and those that
-    were not found are listed in the audit layer.
+    Undeclared columns are added as doubles. Files that are already in the table are passed over, but new content
+    under an old name is a new file. Those that were not found are listed in the audit layer.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    files = read_table(spark, data_dir, "upload_files").where(F.col("table_name") == "risk_report")
+    files = read_uploads(spark, data_dir).where(F.col("table_name") == "risk_report")
     if warehouse.exists(RISK_REPORTS_TABLE):
         files = files.join(warehouse.read(RISK_REPORTS_TABLE).select("file_id").distinct(), "file_id", "left_anti")
     else:
@@ -135,7 +135,9 @@ def flatten_metric_reports(spark: SparkSession, data_dir: str, warehouse_dir: st
     """Flatten the stored JSON metric reports of all models into one long table, and return it."""
     rows = flatten_reports(read_table(spark, data_dir, "metric_reports"))
     order = ["model_name", "metric_name", "model_run_id", "report_id"]
-    return Warehouse(spark, warehouse_dir).replace(REPORTED_METRICS_TABLE, rows, order)
+    with scratch_scope():
+        # Stored first, because the sort would otherwise parse every report twice.
+        return Warehouse(spark, warehouse_dir).replace(REPORTED_METRICS_TABLE, materialize(rows), order)
 
 
 def _load_tables(lines: DataFrame, warehouse: Warehouse, append: bool, dry_run: bool) -> list[TableLoad]:

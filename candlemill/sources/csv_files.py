@@ -1,20 +1,25 @@
 """CSV files on storage, read by column name so that the files of one folder may differ in their headers."""
 
+import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.cells import read_as
 from candlemill.functions.csv_text import cell_named, has_name, header_names, lower_names, split_cells
-from candlemill.functions.formulas import named
+from candlemill.functions.formulas import formulas, named
 from candlemill.schemas import Schema
 from candlemill.sources.scratch import materialize
 
 # Other header names under which a column is accepted.
 COLUMN_ALIASES: Mapping[str, tuple[str, ...]] = {"time": ("date", "trading_date"), "date": ("time", "trading_date")}
 
-_LINES_PER_BLOCK = 1 << 32
+# A larger upload is read by lines in parallel, and handed on in pieces of a few lines.
+WHOLE_FILE_BYTES = 32 << 20
+LINES_PER_PIECE = 10_000
+
+_PLACE = ("path", "block_start", "scan_id")
 
 
 def read_csv_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -22,7 +27,7 @@ def read_csv_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
     ``line_seq`` follows file path and then position, although large files are read in parallel blocks.
     """
-    return _records(*_read_blocks(spark, paths))
+    return _stored_records(spark, paths).select("line_seq", "file_name", "header", "line")
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: Schema, order_column: str | None = None) -> DataFrame:
@@ -32,60 +37,88 @@ def read_csv_table(spark: SparkSession, path: str, schema: Schema, order_column:
     written ``NULL``. A file that lacks a column of ``schema`` raises ``ValueError``.
     """
     spellings = {name: (name, *COLUMN_ALIASES.get(name, ())) for name in schema if name != order_column}
-    names = lower_names(header_names("header"))
-    text, blocks = _read_blocks(spark, path)
+    lines = _scan_lines(spark, path)
+    headers = materialize(_headers(lines).select("path", lower_names(header_names("header")).alias("names")))
 
     absent = F.concat_ws(", ", *(F.when(~has_name(*spelt), name) for name, spelt in spellings.items()))
-    lacking = blocks.withColumn("names", names).select("path", absent.alias("absent")).where("absent != ''")
-    if fault := lacking.first():
+    if fault := headers.select("path", absent.alias("absent")).where("absent != ''").first():
         raise ValueError(f"{fault.path} lacks required columns: {fault.absent}")
 
-    records = _records(text, blocks).withColumns({"names": names, "cells": split_cells("line")})
-    cells = records.select("line_seq", *named({name: cell_named(*spelt) for name, spelt in spellings.items()}))
-    typed = {name: "line_seq" if name == order_column else read_as(name, kind) for name, kind in schema.items()}
-    return materialize(cells.select(*named(typed)))
+    split = lines.join(headers, "path").withColumn("cells", split_cells("line"))
+    cells = split.select(*_PLACE, *named({name: cell_named(*spelt) for name, spelt in spellings.items()}))
+    typed = materialize(cells.withColumns({name: read_as(name, schema[name]) for name in spellings}))
+    return _records(typed).select(*named({name: "line_seq" if name == order_column else name for name in schema}))
+
 
+def read_upload_folder(spark: SparkSession, root: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """The files ``<root>/<layer>/<table_name>/*.csv`` as pieces: a header and records from ``first_row`` on.
 
-def read_upload_folder(spark: SparkSession, root: str) -> DataFrame:
-    """One row per file ``<root>/<layer>/<table_name>/*.csv``, with its whole content (under 2 GB)."""
-    files = spark.read.format("binaryFile").load(f"{root}/*/*/*.csv").withColumn("parts", F.split("path", "/"))
-    return files.selectExpr(
-        "xxhash64(path) AS file_id",
+    ``file_id`` stands for a path and its checksum, so new content under an old name is a new file. A small file is one
+    piece, and its checksum is its MD5. A large one is never held by one task, so its checksum is a hash of its lines.
+    """
+    files = spark.read.format("binaryFile").load(f"{root}/*/*/*.csv")
+    is_small = F.col("length") <= whole_file_bytes
+    pieces = as_single_pieces(files.where(is_small).selectExpr("path", "string(content) AS content"))
+    if large := listed_paths(files.where(~is_small)):
+        pieces = pieces.unionByName(_pieces(_stored_records(spark, large)))
+    return pieces.withColumn("parts", F.split("path", "/")).selectExpr(
+        "xxhash64(slice(parts, -3, 3), file_checksum) AS file_id",
         "element_at(parts, -3) AS layer",
         "element_at(parts, -2) AS table_name",
         "element_at(parts, -1) AS file_name",
-        "string(content) AS content",
+        "content",
+        "first_row",
+        "file_checksum",
     )
 
 
-def _read_blocks(spark: SparkSession, paths: str | list[str]) -> tuple[DataFrame, DataFrame]:
-    """The lines, and for each block of a file its place among all blocks and its file's header."""
-    # The ids depend on how the scan was cut into tasks, so they are stored before two readers rely on them.
-    text = materialize(
-        spark.read.text(paths).selectExpr(
-            "_metadata.file_path AS path",
-            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-            "_metadata.file_block_start AS block_start",
-            "monotonically_increasing_id() AS scan_id",
-            "value AS line",
-        )
-    )
-    starts = text.groupBy("path", "block_start").agg(
-        *named({"first_id": "min(scan_id)", "first_line": "min_by(line, scan_id)"})
-    )
-    # There is one row per input split here, no more than Spark itself lists to plan the scan.
-    blocks = starts.withColumns(
-        {
-            "block_no": F.row_number().over(Window.orderBy("path", "block_start")).cast("bigint"),
-            "header": F.first("first_line").over(Window.partitionBy("path").orderBy("block_start")),
-        }
-    )
-    return text, materialize(blocks.drop("first_line"))
+def as_single_pieces(files: DataFrame) -> DataFrame:
+    """Rows with the whole ``content`` of a file, each as the one piece of that file."""
+    return files.withColumns({"first_row": F.lit(0).cast("bigint"), "file_checksum": F.md5("content")})
+
 
+def listed_paths(listing: DataFrame) -> list[str]:
+    """The paths of a short file listing, with the characters escaped that Spark would read as a pattern."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in listing.select("path").collect()]
 
-def _records(text: DataFrame, blocks: DataFrame) -> DataFrame:
-    return (
-        text.join(blocks, ["path", "block_start"])
-        .where("line != '' AND (block_start > 0 OR scan_id > first_id)")
-        .selectExpr(f"block_no * {_LINES_PER_BLOCK} + scan_id - first_id AS line_seq", "file_name", "header", "line")
+
+def _scan_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The lines that are not empty. Their ids depend on how the scan is cut into tasks, so store them before use."""
+    lines = spark.read.text(paths).where("value != ''")
+    return lines.selectExpr(
+        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path",
+        "_metadata.file_block_start AS block_start",
+        "monotonically_increasing_id() AS scan_id",
+        "value AS line",
     )
+
+
+def _headers(lines: DataFrame) -> DataFrame:
+    return lines.where("block_start = 0").groupBy("path").agg(F.min_by("line", "scan_id").alias("header"))
+
+
+def _stored_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    lines = materialize(_scan_lines(spark, paths))
+    named_files = materialize(_headers(lines).withColumn("file_name", F.substring_index("path", "/", -1)))
+    return _records(lines).join(named_files, "path")
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """Stored lines without the headers, with their order as ``line_seq`` and their number in the file from 0."""
+    blocks = lines.groupBy("path", "block_start").agg(*named({"first_id": "min(scan_id)", "size": "count(*)"}))
+    # There is one row per input split here, no more than Spark itself lists to plan the scan.
+    starts = {
+        "all_before": "sum(size) OVER (ORDER BY path, block_start) - size",
+        "own_before": "sum(size) OVER (PARTITION BY path ORDER BY block_start) - size",
+    }
+    placed = lines.join(materialize(blocks.withColumns(formulas(starts))), ["path", "block_start"])
+    numbers = {"line_seq": "all_before + scan_id - first_id", "row_index": "own_before + scan_id - first_id - 1"}
+    return placed.withColumns(formulas(numbers)).where("row_index >= 0")
+
+
+def _pieces(records: DataFrame) -> DataFrame:
+    halves = (f"string(bit_xor(xxhash64({seed}, header, row_index, line)))" for seed in (1, 2))
+    checksums = records.groupBy("path").agg(F.expr(f"md5(concat({', '.join(halves)})) AS file_checksum"))
+    first_row = F.expr(f"row_index - row_index % {LINES_PER_PIECE} AS first_row")
+    content = F.expr(r"concat_ws('\n', header, sort_array(collect_list(struct(row_index, line))).line) AS content")
+    return records.groupBy("path", "header", first_row).agg(content).drop("header").join(checksums, "path")

@@ -5,19 +5,23 @@ As CSV, ``daily_lines.csv`` is the crawler's folder of daily files, and ``upload
 ``<layer>/<table_name>/*.csv``.
 """
 
-import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlemill.schemas import INPUT_TABLES, conform, ddl
-from candlemill.sources.csv_files import read_csv_lines, read_csv_table, read_upload_folder
+from candlemill.sources import csv_files
 from candlemill.sources.files import Files
 
 # Columns that record the order of arrival. CSV files do not hold them; their line order does.
 ORDER_COLUMNS = ("ingest_seq", "row_seq")
 
+# The paths of a micro-batch of CSV files are collected, so a larger backlog is worked off in several batches.
+MAX_CSV_FILES_PER_BATCH = 10_000
+
+_FORMATS = ("parquet", "csv")
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -34,11 +38,9 @@ def open_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if path.endswith(".parquet"):
         return spark.read.parquet(path)
     if name == "daily_lines":
-        return read_csv_lines(spark, path)
-    if name == "upload_files":
-        return read_upload_folder(spark, path)
-    schema = INPUT_TABLES[name]
-    return read_csv_table(spark, path, schema, next((column for column in ORDER_COLUMNS if column in schema), None))
+        return csv_files.read_csv_lines(spark, path)
+    order_column = next((column for column in ORDER_COLUMNS if column in INPUT_TABLES[name]), None)
+    return csv_files.read_csv_table(spark, path, INPUT_TABLES[name], order_column)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,6 +48,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(open_table(spark, data_dir, name), INPUT_TABLES[name], name)
 
 
+def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``upload_files`` as the pieces that ``csv_files.read_upload_folder`` describes."""
+    path = _locate(spark, data_dir, "upload_files")
+    if path.endswith(".parquet"):
+        return csv_files.as_single_pieces(read_table(spark, data_dir, "upload_files"))
+    return csv_files.read_upload_folder(spark, path)
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str, names: Iterable[str]) -> int:
+    """A number that changes when a file of the tables is added, removed or rewritten. No file is opened."""
+    files = Files(spark)
+    paths = [path for name in names for ending in _FORMATS if files.exists(path := f"{data_dir}/{name}.{ending}")]
+    if not paths:
+        return 0
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return listing.agg(F.expr("zeroifnull(bit_xor(xxhash64(path, length, modificationTime)))")).first()[0]
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> Arrivals:
     """A Parquet input table, or the folder of daily CSV files, as a stream in the table's declared schema."""
     path = _locate(spark, data_dir, name)
@@ -61,18 +81,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
         raise ValueError(f"{name} can only be streamed from Parquet files")
 
     # The stream only announces the files, which are then read in parallel blocks under their own headers.
+    reader = reader.option("maxFilesPerTrigger", files_per_batch or MAX_CSV_FILES_PER_BATCH)
     listing = reader.format("binaryFile").schema(_FILE_LISTING).load(pattern).select("path")
-    return Arrivals(listing, lambda batch: read_csv_lines(spark, [_literal(file.path) for file in batch.collect()]))
-
-
-def _literal(path: str) -> str:
-    """The path with the characters escaped that Spark would read as a pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    return Arrivals(listing, lambda batch: csv_files.read_csv_lines(spark, csv_files.listed_paths(batch)))
 
 
 def _locate(spark: SparkSession, data_dir: str, name: str) -> str:
     files = Files(spark)
-    for extension in ("parquet", "csv"):
+    for extension in _FORMATS:
         if files.exists(path := f"{data_dir}/{name}.{extension}"):
             return path
     raise FileNotFoundError(f"{data_dir} has neither {name}.parquet nor {name}.csv")

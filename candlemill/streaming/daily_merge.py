@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from candlemill.operators import ingest
 from candlemill.session import concurrently
-from candlemill.sources.history import History, last_seq
+from candlemill.sources.history import History
 from candlemill.sources.scratch import materialize
 from candlemill.sources.tables import stream_table
 from candlemill.sources.warehouse import Warehouse
@@ -25,22 +25,17 @@ def stream_daily_merge(
     outcome is that of a batch merge of all files however the stream was cut. A day is replaced whole or not at all.
     """
     history = History(Warehouse(spark, warehouse_dir), data_dir)
-    history.start()
     # The settled history is summarised once, so that a micro-batch costs no scan of it.
-    loaded, settled_end = concurrently(
-        spark,
-        lambda: materialize(ingest.loaded_days(history.settled())),
-        lambda: materialize(history.settled().selectExpr("max(ingest_seq) AS ingest_seq")),
-    )
+    _, extent = concurrently(spark, history.start, history.extent)
+    loaded = history.settled_days(extent)
 
     def revised_days(lines: DataFrame) -> DataFrame:
-        bars, numbered = materialize(ingest.bars_of_new_days(ingest.daily_records(lines), loaded)), [settled_end]
+        bars = materialize(ingest.bars_of_new_days(ingest.daily_records(lines), loaded))
         if history.streamed.exists():
             days = [row.day for row in bars.select("day").distinct().collect()]
             standing = ingest.read_bar_cells(history.streamed.read(F.col("day").isin(days)))
             bars = bars.unionByName(standing.select(*bars.columns))
-            numbered.append(history.warehouse.read(history.streamed.name))
-        return ingest.as_history_rows(ingest.first_file_per_day(bars), last_seq(*numbered))
+        return ingest.as_history_rows(ingest.first_file_per_day(bars), history.last_seq(extent))
 
     arrivals = stream_table(spark, data_dir, "daily_lines", files_per_batch)
     run_stream(arrivals, history.streamed, revised_days, poll_seconds)

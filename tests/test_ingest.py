@@ -51,10 +51,20 @@ def test_a_merge_takes_new_days_from_their_first_file_and_only_once(spark, crawl
     assert_rows(warehouse.read(ingest.MERGE_LEDGER_TABLE), ledger)
 
     assert ingest.merge_daily_files(spark, crawl, warehouse.root).isEmpty()
+    assert_rows(warehouse.read(ingest.MERGE_LEDGER_TABLE), ledger)
     arrival = column(History(warehouse, crawl).read(), "ingest_seq")
     assert arrival[0] == 40 and len(set(arrival)) == len(arrival) == 3
 
 
+def test_a_later_merge_reads_no_initial_row_and_counts_a_reused_name_afresh(spark, data, crawl, warehouse, monkeypatch):
+    ingest.merge_daily_files(spark, crawl, warehouse.root)
+    monkeypatch.delattr(History, "settled")
+    next_year = [DAILY_HEADER, "2025-01-10,1,1,1,1,1,AAA", "2025-01-10,1,1,1,1,1,BBB", "2024-01-02,1,1,1,1,1,OLD"]
+    data.write("daily_lines.csv/bars_10_1.csv", "\n".join(next_year))
+    assert column(ingest.merge_daily_files(spark, crawl, warehouse.root), "symbol") == ["AAA", "BBB"]
+    assert ("bars_10_1.csv", 3, 2, 1, "merged") in warehouse.read(ingest.MERGE_LEDGER_TABLE).collect()
+
+
 def test_a_dry_run_writes_nothing(spark, crawl, warehouse):
     assert_rows(ingest.merge_daily_files(spark, crawl, warehouse.root, dry_run=True), MERGED)
     assert not Path(warehouse.root).exists()
@@ -96,6 +106,17 @@ def test_quotes_are_appended_to_the_csv_history_once(spark, data, warehouse):
     assert warehouse.last_report("collect_quote_history")["skipped"] == {"unsuccessful": 1, "not_a_json_object": 1}
 
 
+def test_no_unknown_member_costs_an_answer_its_quotes(spark, data, warehouse):
+    extras = ['"x": 1, "x": 2', f'"x": "{"a" * 21_000_000}"', f'"x": {"[" * 2000}{"]" * 2000}', f'"x": {"9" * 2000}']
+    items = [f'null, {{{extra}, "stockSymbol": "AAA", "highest": [1], "stockVol": 5}}' for extra in extras]
+    items.append(items[0].replace("null", "7"))
+    bodies = [*(f'{{"data": [{item}], "code": "SUCCESS"}}' for item in items), '{"data": 3, "code": "SUCCESS"}']
+    data.add("quote_payloads", [(number, datetime(2025, 3, 1), body) for number, body in enumerate(bodies)])
+    quotes = ingest.collect_quote_history(spark, data.path, warehouse.root)
+    assert_rows(quotes.select("payload_id", "item_index", "high", "volume"), [(each, 1, None, 5) for each in range(5)])
+    assert warehouse.last_report("collect_quote_history")["skipped"] == {"no_data": 1}
+
+
 def test_a_file_read_in_many_blocks_keeps_its_header_and_order(spark, data):
     lines = [f"{number},padding" for number in range(3000)]
     data.write("lines/a.csv", "\n".join(["first,header", *lines[:2990]]))

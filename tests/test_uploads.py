@@ -5,8 +5,11 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
+from candlemill.operators.uploads import file_lines
 from candlemill.plans import manifest, uploads
+from candlemill.sources.csv_files import read_upload_folder
 from tests.samples import REPORT_BODIES, UPLOADS, numbered
 from tests.support import assert_rows, column, in_stored_order, settings
 
@@ -101,6 +104,39 @@ def test_later_risk_reports_add_columns_and_change_no_stored_value(spark, data,
     assert warehouse.last_report("append_risk_reports")["files_not_found"] == 1
 
 
+def test_new_content_under_an_old_name_is_appended_once(spark, data, warehouse):
+    for day in (2, 3, 3):
+        data.write("upload_files.csv/mart/risk_report/latest.csv", f"prediction_date,symbol\n2024-01-0{day},AAA")
+        table = uploads.append_risk_reports(spark, data.path, warehouse.root)
+    assert column(table, "prediction_date") == [date(2024, 1, 2), date(2024, 1, 3)]
+
+
+def test_a_large_file_is_read_in_pieces_that_give_the_same_lines(spark, data):
+    records = (f'S{number},"{number},x"' if number % 50 else "" for number in range(25_000))
+    data.write("files/mart/desk report/big [1].csv", "\r\n".join(["\ufeffSymbol,Note", *records]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 65_536}):
+        whole, pieces = (read_upload_folder(spark, f"{data.path}/files", limit) for limit in (1 << 20, 100))
+    assert (whole.count(), pieces.count(), len(set(column(pieces, "file_id")))) == (1, 3, 1)
+    whole, pieces = (file_lines(files).drop("file_id", "file_checksum") for files in (whole, pieces))
+    assert pieces.orderBy("row_index").collect() == whole.orderBy("row_index").collect()
+
+
+def test_very_large_reports_keep_all_their_members(spark, data):
+    numbers, text = f"[{'1,' * 10_999_999}1]", "a" * 21_000_000
+    bodies = [f'{{"long": {numbers}, "mae": 1.5}}', f'{{"long": "{text}", "mae": {{"x": 1, "x": 2}}}}']
+    data.add("metric_reports", numbered([("run", "price", "test", None, body) for body in bodies]))
+    flattened = uploads.flatten_metric_reports(spark, data.path)
+    found = flattened.selectExpr("report_id", "metric_value", "length(metric_text)", "length(metric_json)")
+    expected = [(0, None, None, len(numbers)), (0, 1.5, None, None), (1, None, len(text), None), (1, None, None, 13)]
+    assert_rows(found, expected)
+
+
+def test_a_report_that_cannot_be_written_out_is_named(spark, data):
+    data.add("metric_reports", [(7, "run", "price", "test", None, f'{{"deep": {"[" * 2000}{"]" * 2000}}}')])
+    with pytest.raises(PySparkException, match="report 7 is nested too deeply"):
+        uploads.flatten_metric_reports(spark, data.path)
+
+
 def test_flattened_reports_equal_those_of_a_json_parser(spark, odd_data):
     found = [
         (row.report_id, *row[4:7], row.metric_json and json.dumps(json.loads(row.metric_json), sort_keys=True))
