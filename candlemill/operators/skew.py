@@ -14,9 +14,16 @@ from pyspark.sql import functions as F
 from candlemill.functions.formulas import Formulas, formulas, named
 
 PROBE_FRACTION = 0.01
-HOT_ROWS = 20_000
+
+# A key is hot if it has more rows than the average task of a shuffle, and more than these. A salted join costs
+# next to nothing, while separate totals take another pass over the input.
+MIN_ROWS_TO_SALT = 1_000
+MIN_ROWS_TO_TOTAL_APART = 20_000
 MAX_SALTS = 4096
 
+# Salted groups fall on tasks at random, so each is kept to a part of the average task.
+_SALTS_PER_TASK = 2
+
 # A key beyond this many holds under a thousandth of the rows, and is treated like any other.
 MAX_HOT_KEYS = 1000
 
@@ -41,21 +48,29 @@ def probe(rows: DataFrame) -> DataFrame:
     return rows.sample(PROBE_FRACTION, seed=0)
 
 
-def find_hot_keys(probed: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
-    """The hot values of each of ``keys``, from one scan of just the key columns of a ``probe``."""
-    sampled_per_task = HOT_ROWS * PROBE_FRACTION
+def find_hot_keys(
+    probed: DataFrame, *keys: Sequence[str], min_rows: int = MIN_ROWS_TO_TOTAL_APART, row_count: str | None = None
+) -> list[HotKeys]:
+    """The hot values of each of ``keys``, from one scan of just the key columns of a ``probe``.
+
+    With ``row_count``, ``probed`` is a table of counts per key instead.
+    """
+    # The constant stands for all rows, and so comes first.
+    hashes, rows = ", ".join([*map(_hash, keys), "0L"]), row_count or round(1 / PROBE_FRACTION)
     frequent = (
-        probed.selectExpr(f"posexplode(array({', '.join(map(_hash, keys))})) AS (key_no, key_hash)")
+        probed.selectExpr(f"posexplode(array({hashes})) AS (key_no, key_hash)", f"{rows} AS n")
         .groupBy("key_no", "key_hash")
-        .agg(F.expr("count(*) AS sampled"))
-        .where(f"sampled > {sampled_per_task}")
-        .orderBy(F.desc("sampled"))
-        .take(MAX_HOT_KEYS * len(keys))
+        .agg(F.expr("sum(n) AS rows"))
+        .where(F.col("rows") > min_rows)
+        .orderBy(F.desc("rows"))
+        .take(MAX_HOT_KEYS * len(keys) + 1)
     )
+    tasks = int(probed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows_per_task = max(min_rows, frequent[0].rows / tasks if frequent else 0)
 
     def hot_values(key_no: int) -> HotKeys:
-        found = [value for value in frequent if value.key_no == key_no]
-        salts = math.ceil(found[0].sampled / sampled_per_task) if found else 1
+        found = [value for value in frequent if value.key_no == key_no and value.rows > rows_per_task]
+        salts = math.ceil(_SALTS_PER_TASK * found[0].rows * tasks / frequent[0].rows) if found else 1
         return HotKeys([value.key_hash for value in found], min(salts, MAX_SALTS))
 
     return [hot_values(key_no) for key_no in range(len(keys))]
@@ -76,7 +91,7 @@ def lookup(
     that tell the rows of one key apart; without any, ``rows`` must qualify for ``scan_position``.
     """
     if hot is None:
-        (hot,) = find_hot_keys(probe(rows), key)
+        (hot,) = find_hot_keys(probe(rows), key, min_rows=MIN_ROWS_TO_SALT)
     if not hot:
         return rows.join(table, list(key), how)
     salts = F.when(hot.includes(key), hot.salts).otherwise(1)
@@ -97,16 +112,23 @@ def scan_position() -> Column:
 def with_key_totals(rows: DataFrame, key: Sequence[str], totals: Formulas, hot: HotKeys) -> DataFrame:
     """Add to each row aggregates over all rows of its key. Nulls in the key equal each other.
 
-    Ordinary keys take one shuffle and a window. The rows of hot keys are never shuffled: they are aggregated where
-    they lie, and their totals, one row per hot key, are broadcast back to them.
+    All rows take one shuffle and a window. Those of hot keys are scattered in it, and get their totals from one more
+    pass, which aggregates them where they lie and broadcasts one row per hot key. If there are hot keys, ``rows``
+    must qualify for ``scan_position``.
     """
-    of_key = Window.partitionBy(*key)
-    windowed = {name: total.over(of_key) for name, total in formulas(totals).items()}
+
+    def over(*columns: str) -> dict[str, Column]:
+        return {name: total.over(Window.partitionBy(*columns)) for name, total in formulas(totals).items()}
+
     if not hot:
-        return rows.withColumns(windowed)
-    crowded = rows.where(hot.includes(key)).withColumn("_key", F.struct(*key))
-    totalled = crowded.join(F.broadcast(crowded.groupBy("_key").agg(*named(totals))), "_key").drop("_key")
-    return rows.where(~hot.includes(key)).withColumns(windowed).unionByName(totalled)
+        return rows.withColumns(over(*key))
+    keyed = rows.withColumn("_hot_key", F.when(hot.includes(key), F.struct(*key)))
+    apart = keyed.dropna(subset="_hot_key").groupBy("_hot_key").agg(F.struct(*named(totals)).alias("_totals"))
+    salt = F.when(hot.includes(key), F.pmod(F.hash(scan_position()), F.lit(MAX_SALTS)))
+    windowed = keyed.withColumn("_salt", salt).withColumns(over(*key, "_salt"))
+    chosen = {name: f"if(_hot_key IS NULL, {name}, _totals.{name})" for name in totals}
+    totalled = windowed.join(F.broadcast(apart), "_hot_key", "left").withColumns(formulas(chosen))
+    return totalled.select(*rows.columns, *totals)
 
 
 def _hash(key: Sequence[str]) -> str:

@@ -112,6 +112,11 @@ def plan_of(rows: DataFrame, mode: str = "FORMATTED") -> str:
     return rows.sparkSession.sql(f"EXPLAIN {mode} SELECT * FROM {{rows}}", rows=rows).first().plan
 
 
+def scans_of(rows: DataFrame, table: str) -> int:
+    """How often the plan reads an input table."""
+    return len(re.findall(rf"Location: .*/{table}\.parquet", plan_of(rows)))
+
+
 @contextmanager
 def started[K, T](actions: Mapping[K, Callable[[], T]]) -> Iterator[dict[K, Future[T]]]:
     """Run slow actions ahead of the tests that wait for them. One small job leaves most cores idle."""

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from candlemill.operators.sessions import sessions
 from candlemill.operators.skew import find_hot_keys, lookup, probe, with_key_totals
-from candlemill.plans.cleaning import cleaning_funnel, rejected_bars
+from candlemill.plans.cleaning import cleaning_funnel, rejected_bars, snapshot_cell_diff
 from candlemill.plans.loads import load_price_table
 from candlemill.plans.quality import duplicate_bar_rows, profile_raw_bars
 from candlemill.plans.risk import risk_alert_mart
 from candlemill.sources.tables import read_table
 from tests.samples import at_open, flat_bars, numbered
-from tests.support import DataFolder, assert_matches_sql, plan_of, settings
+from tests.support import DataFolder, assert_matches_sql, plan_of, scans_of, settings
 
 ROWS = 450_000
 COPIES = 40_000
@@ -60,6 +60,15 @@ def test_only_crowded_keys_are_hot(skewed):
     assert not by_id
 
 
+def test_a_key_that_fits_in_an_average_task_is_not_hot(spark, skewed):
+    with settings(spark, {"spark.sql.shuffle.partitions": 2}):
+        assert not find_hot_keys(probe(skewed), ["k"])[0]
+
+
+def test_hot_keys_cost_the_match_with_the_snapshot_one_more_scan(spark, odd_data, crowded_data):
+    assert [scans_of(snapshot_cell_diff(spark, folder), "raw_bars") for folder in (odd_data, crowded_data)] == [1, 2]
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_lookup_equals_a_plain_join(spark, skewed, how):
     table = spark.range(0, ROWS, 7).selectExpr("id AS k", "-id AS found")
