@@ -10,33 +10,44 @@ from candlemill.functions.formulas import named, sql_name
 from candlemill.operators.browse import tidy_symbols
 from candlemill.operators.frames import named_lists
 from candlemill.operators.ranking import top_rows
+from candlemill.operators.sessions import DAY_BIT, MONTH
 from candlemill.operators.symbols import attach, sector_or_unknown
+from candlemill.schemas import VALUE_COLUMNS
 
 
 def price_scorecard(prices: DataFrame) -> DataFrame:
-    """One row: the size and date range of ``price_rows``, rows that break each rule, and surplus copies of keys."""
+    """One row: the size and date range of ``price_rows``, rows that break each rule, surplus copies, and sessions.
+
+    One scan feeds all counts. The daily bars of a symbol's month are folded into one row before the shuffle.
+    """
     faults = {
         "non_positive_prices": bar_rules.non_positive_price(),
         "negative_volume": bar_rules.negative_volume(),
         "invalid_ohlc": bar_rules.outside_range(),
     }
-    per_symbol = {
-        "bars": "count(*)",
-        "first_time": "min(date)",
-        "last_time": "max(date)",
+    is_complete = " AND ".join(["symbol != ''", *(f"nanvl({name}, NULL) IS NOT NULL" for name in VALUE_COLUMNS)])
+    per_time_of_day = {
+        "total_rows": "count(*)",
+        "min_date": "min(trading_date)",
+        "max_date": "max(trading_date)",
         **{name: F.count_if(found) for name, found in faults.items()},
+        "duplicate_keys": f"count(*) - bit_count(bit_or({DAY_BIT}))",
+        "session_days": f"bit_or(if({is_complete}, {DAY_BIT}, 0))",
     }
-    overall = {
-        "total_rows": "zeroifnull(sum(bars))",
-        "total_symbols": "count(*)",
-        "min_date": "date(min(first_time))",
-        "max_date": "date(max(last_time))",
-        **{name: f"zeroifnull(sum({name}))" for name in faults},
+    carried = {
+        "total_rows": "zeroifnull(sum(total_rows))",
+        "min_date": "min(min_date)",
+        "max_date": "max(max_date)",
+        **{name: f"zeroifnull(sum({name}))" for name in (*faults, "duplicate_keys")},
     }
-    # Counted apart, so that the one large shuffle carries only the keys.
-    distinct_keys = prices.agg(F.count_distinct("symbol", "date")).scalar()
-    scorecard = prices.groupBy("symbol").agg(*named(per_symbol)).agg(*named(overall))
-    return scorecard.withColumn("duplicate_keys", F.col("total_rows") - distinct_keys)
+    return (
+        prices.groupBy("symbol", *named({"month": MONTH, "time": "date - cast(trading_date AS timestamp_ntz)"}))
+        .agg(*named(per_time_of_day))
+        .groupBy("symbol", "month")
+        .agg(*named({**carried, "sessions": "bit_count(bit_or(session_days))"}))
+        .agg(*named({**carried, "total_symbols": "count(DISTINCT symbol)", "sessions": "zeroifnull(sum(sessions))"}))
+        .select("total_rows", "total_symbols", *list(carried)[1:], "sessions")
+    )
 
 
 def daily_totals(prices: DataFrame, days: int = 180) -> DataFrame:
@@ -82,7 +93,7 @@ def leader_boards(features: DataFrame, prices: DataFrame, length: int = 10, turn
 def price_matrix(prices: DataFrame, symbols: Sequence[str]) -> DataFrame:
     """One row per day with ``close_<symbol>``, its last close, and ``volume_<symbol>``, its summed volume."""
     chosen = tidy_symbols(symbols)
-    order = "struct(date, row_seq)" if "row_seq" in prices.columns else "struct(date, close)"
+    order = "struct(date, row_seq)" if "row_seq" in prices.columns else "date"
     values = {"close": f"max_by(close, if(close IS NULL, NULL, {order}))", "volume": "zeroifnull(sum(volume))"}
     daily = prices.where(F.col("symbol").isin(chosen)).groupBy("trading_date", "symbol").agg(*named(values))
     wide = daily.groupBy("trading_date").pivot("symbol", chosen).agg(*named({name: f"max({name})" for name in values}))

@@ -4,13 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.cells import tidy_symbol
-from candlemill.functions.formulas import formulas
+from candlemill.functions.formulas import formulas, named
 from candlemill.operators.ranking import keep_last, top_per_group
 from candlemill.schemas import PRICE_TABLE, SESSION_KEY, VALUE_COLUMNS, require_columns
 
 # The window of a symbol's sessions. Offsets and frames over it count sessions, not calendar days.
 SESSION_ORDER = "PARTITION BY symbol ORDER BY trading_date"
 
+# The days of a month as the bits of one number, so that distinct days are counted without shuffling a row for each.
+MONTH = "trunc(trading_date, 'month')"
+DAY_BIT = "shiftleft(1L, day(trading_date))"
+
 
 def price_rows(bars: DataFrame) -> DataFrame:
     """Bars that have a symbol and a time, with tidy symbols and their day. Repeats and bad values stay."""
@@ -43,6 +47,18 @@ def newest_sessions(daily: DataFrame, count: int) -> DataFrame:
     return top_per_group(daily, ["symbol"], [F.desc("trading_date")], count, "age")
 
 
+def recent_spans(bars: DataFrame, count: int) -> DataFrame:
+    """For each symbol of ``complete_bars`` its ``last_day``, and a ``first_day`` that leaves it ``count`` sessions.
+
+    Whole months are kept, so it may leave a few more.
+    """
+    per_month = {"days": f"bit_count(bit_or({DAY_BIT}))", "first": "min(trading_date)", "last": "max(trading_date)"}
+    months = bars.groupBy("symbol", F.expr(MONTH)).agg(*named(per_month))
+    later = F.expr("sum(days) OVER (PARTITION BY symbol ORDER BY first DESC) - days")
+    needed = months.withColumn("later_days", later).where(F.col("later_days") < count)
+    return needed.groupBy("symbol").agg(*named({"first_day": "min(first)", "last_day": "max(last)"}))
+
+
 def last_sessions(span: int) -> str:
     """The SQL window of a session and those before it, ``span`` in all."""
     return f"({SESSION_ORDER} ROWS {span - 1} PRECEDING)"

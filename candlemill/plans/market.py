@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.operators import browse, market
-from candlemill.plans.market_data import MarketData
-from candlemill.schemas import SESSION_KEY
+from candlemill.plans.market_data import FEATURES_TABLE, MarketData
 from candlemill.sources.scratch import materialize
 
 COMPARED_SYMBOLS = ("DSKW00", "LTCL00", "MKTX9")
@@ -17,11 +16,10 @@ COMPARED_SYMBOLS = ("DSKW00", "LTCL00", "MKTX9")
 def market_overview(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """One row: the size and date range of the prices, their quality scorecard, and feature rows and sectors."""
     data = MarketData(spark, data_dir, warehouse_dir)
-    sizes = {
-        "feature_rows": data.session_keys.agg(F.count_distinct(*SESSION_KEY)).scalar(),
-        "sector_count": data.companies.agg(F.count_distinct("sector")).scalar(),
-    }
-    return market.price_scorecard(data.prices).withColumns(sizes)
+    sizes = {"sector_count": data.companies.agg(F.count_distinct("sector")).scalar()}
+    if data.warehouse.exists(FEATURES_TABLE):
+        sizes["feature_rows"] = data.features().agg(F.count("*")).scalar()
+    return market.price_scorecard(data.prices).withColumnRenamed("sessions", "feature_rows").withColumns(sizes)
 
 
 def market_daily(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, days: int = 180) -> DataFrame:

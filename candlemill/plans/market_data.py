@@ -10,12 +10,17 @@ from candlemill.operators import indicators, sessions, symbols
 from candlemill.operators.labels import HORIZON, with_outcomes
 from candlemill.operators.ranking import on_latest
 from candlemill.schemas import FEATURE_TABLE
+from candlemill.sources.scratch import materialize
 from candlemill.sources.tables import read_table
 from candlemill.sources.warehouse import Warehouse
 
 PRICES_TABLE = "warehouse/prices"
 SYMBOLS_TABLE = "warehouse/symbols"
 FEATURES_TABLE = "warehouse/features"
+NEWEST_FEATURES_TABLE = "warehouse/newest_features"
+
+# The first needed days of up to this many symbols are broadcast. Beyond it, only the earliest of them cuts the scan.
+MAX_BROADCAST_SYMBOLS = 1_000_000
 
 
 class MarketData:
@@ -68,17 +73,42 @@ class MarketData:
 
     def newest_features(self, with_sector: bool = False, day: date | None = None) -> DataFrame:
         """Each symbol's newest feature row, however old; with ``day``, as it stood on that day."""
-        if self._stored_features is not None:
-            return sessions.newest_sessions(_until(self._stored_features, day), 1).drop("age")
-        newest = indicators.latest_indicators(_until(sessions.sessions(self._bars), day))
-        return indicators.with_sector_code(newest, self.dimension if with_sector else None).select(*FEATURE_TABLE)
+        if self._stored_features is None:
+            newest = indicators.latest_indicators(self._recent_sessions(day, indicators.LOOKBACK_SESSIONS))
+            return indicators.with_sector_code(newest, self.dimension if with_sector else None).select(*FEATURE_TABLE)
+        if day is None and self._stored_newest is not None:
+            return self._stored_newest
+        return sessions.newest_sessions(_until(self._stored_features, day), 1).drop("age")
 
     def indicators_on(self, day: date | None = None, lookback: int = indicators.LOOKBACK_SESSIONS) -> DataFrame:
         """The sessions of a day, by default the latest, with the indicators that ``lookback`` sessions suffice for."""
-        rows = self._stored_features
-        if rows is None:
-            rows = indicators.latest_indicators(_until(sessions.sessions(self._bars), day), lookback)
-        return rows.where(F.col("trading_date") == (day or self.session_keys.agg(F.max("trading_date")).scalar()))
+        if self._stored_features is None:
+            return indicators.latest_indicators(self._recent_sessions(day, lookback, trading_only=True), lookback)
+        if day:
+            return self._stored_features.where(F.col("trading_date") == day)
+        return on_latest(self._stored_features if self._stored_newest is None else self._stored_newest, "trading_date")
+
+    def _recent_sessions(self, day: date | None, count: int, trading_only: bool = False) -> DataFrame:
+        """At least the last ``count`` sessions up to ``day`` of all symbols, or of those that trade on the last day.
+
+        A narrow pass finds where each symbol's sessions begin, so that the older bars are never shuffled.
+        """
+        bars = _until(sessions.complete_bars(self._bars), day)
+        spans = materialize(sessions.recent_spans(bars, count))
+        if trading_only:
+            spans = spans.where(F.col("last_day") == day) if day else on_latest(spans, "last_day")
+        symbol_count, earliest = spans.agg(F.count("*"), F.min("first_day").cast("string")).first()
+        recent = bars.where(F.col("date") >= F.lit(earliest).cast("timestamp_ntz"))
+        if symbol_count <= MAX_BROADCAST_SYMBOLS:
+            return sessions.sessions(recent.join(F.broadcast(spans), "symbol").where("trading_date >= first_day"))
+        return sessions.sessions(recent).join(spans, "symbol", "left_semi")
+
+    @cached_property
+    def _stored_newest(self) -> DataFrame | None:
+        """Each symbol's newest stored feature row, unless the feature table was replaced after they were."""
+        newest, features = map(self.warehouse.versions, (NEWEST_FEATURES_TABLE, FEATURES_TABLE))
+        is_current = newest and self.warehouse.commit_note(newest[-1])["features"] == features
+        return self.warehouse.read(NEWEST_FEATURES_TABLE).select(*FEATURE_TABLE) if is_current else None
 
     @cached_property
     def _stored_features(self) -> DataFrame | None:

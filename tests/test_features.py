@@ -13,15 +13,15 @@ from candlemill.operators.sessions import sessions
 from candlemill.operators.symbols import SectorCodes, companies
 from candlemill.plans.features import FEATURES_EXPORT, build_feature_table, feature_lookup, latest_feature_rows
 from candlemill.plans.loads import load_price_table, load_symbol_dimension, sample_symbol_universe
-from candlemill.plans.market import market_leaders, market_overview, sector_performance
-from candlemill.plans.market_data import FEATURES_TABLE
-from candlemill.plans.training_sets import forward_labels
+from candlemill.plans.market import market_leaders, market_overview, sector_performance, symbol_price_matrix
+from candlemill.plans.market_data import FEATURES_TABLE, NEWEST_FEATURES_TABLE
+from candlemill.plans.training_sets import forward_labels, outperformance_labels
 from candlemill.schemas import INPUT_TABLES, ddl
 from candlemill.sources.literals import small_table
 from candlemill.sources.tables import read_table
 from candlemill.sources.warehouse import Warehouse
 from tests.samples import flat_bars, numbered, trending_bars, weekdays
-from tests.support import assert_matches_sql, assert_rows, column, in_stored_order, plan_of
+from tests.support import assert_matches_sql, assert_rows, column, in_stored_order, plan_of, scans_of
 
 WALK = trending_bars(("AAA",), weekdays(date(2024, 1, 1), 70))
 
@@ -147,3 +147,37 @@ def test_a_lookup_filters_in_the_scan(spark, odd_data, loaded):
     plan = plan_of(feature_lookup(spark, odd_data, loaded.root, symbol="aaa", columns=["close"]))
     assert "EqualTo(symbol,AAA)" in plan and "GreaterThanOrEqual(trading_date" in plan and "ma_50" not in plan
     assert feature_lookup(spark, odd_data, loaded.root, symbol="unlisted").isEmpty()
+
+
+def test_the_later_of_two_bars_at_one_time_gives_the_close_also_from_storage(spark, data, warehouse):
+    data.add("trusted_bars", numbered(flat_bars("AAA", [9]) + flat_bars("AAA", [5])))
+    assert len(load_price_table(spark, data.path, warehouse.root).columns) == 7
+    for root in (None, warehouse.root):
+        assert_rows(symbol_price_matrix(spark, data.path, root, ["aaa"]), [(date(2024, 1, 1), 5.0, 2000.0)])
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 10])
+def test_latest_views_cut_the_history_but_keep_symbols_that_stopped(spark, data, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("candlemill.plans.market_data.MAX_BROADCAST_SYMBOLS", broadcast_limit)
+    days = weekdays(date(2023, 1, 2), 400)
+    bars = trending_bars(("AAA",), days) + trending_bars(("OLD",), days[:100]) + trending_bars(("THIN",), days[::7])
+    listings = [(symbol, None, None, "Banks", None) for symbol in ("AAA", "OLD", "THIN")]
+    data.add("trusted_bars", numbered(bars)).add("company_listings", numbered(listings))
+    assert column(latest_feature_rows(spark, data.path), "trading_date", "symbol") == [days[-1], days[99], days[-1]]
+    assert "GreaterThanOrEqual(date,2024-05-" in plan_of(sector_performance(spark, data.path))
+    for job in (latest_feature_rows, sector_performance):
+        assert_matches_sql(spark, job, data.path)
+
+
+def test_latest_views_read_only_the_newest_rows_while_those_are_current(spark, odd_data, loaded, warehouse):
+    for job in (latest_feature_rows, sector_performance):
+        plan = plan_of(job(spark, odd_data, loaded.root))
+        assert NEWEST_FEATURES_TABLE in plan and FEATURES_TABLE not in plan
+    warehouse.replace(NEWEST_FEATURES_TABLE, loaded.read(NEWEST_FEATURES_TABLE).limit(0), note={"features": []})
+    warehouse.replace(FEATURES_TABLE, loaded.read(FEATURES_TABLE))
+    assert_matches_sql(spark, latest_feature_rows, odd_data, warehouse_dir=warehouse.root)
+
+
+def test_the_overview_and_the_market_labels_repeat_no_scan(spark, odd_data):
+    assert scans_of(market_overview(spark, odd_data), "trusted_bars") == 1
+    assert "Window" not in plan_of(outperformance_labels(spark, odd_data))
