@@ -40,10 +40,16 @@ def table_extent(
 
 
 def table_profile(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, table: str = PRICES_TABLE
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    table: str = PRICES_TABLE,
+    symbols: Sequence[str] | None = None,
+    start: date | None = None,
+    end: date | None = None,
 ) -> DataFrame:
-    """The commonest texts, the date ranges and the numeric ranges of all columns of a table."""
-    return browse.profile_table(_read(MarketData(spark, data_dir, warehouse_dir), table))
+    """The commonest texts, the ranges, and the riskiest and most promising symbol of a table or a slice of it."""
+    return browse.profile_table(table_rows(spark, data_dir, warehouse_dir, table, symbols, start, end))
 
 
 def export_table(

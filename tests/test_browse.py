@@ -1,11 +1,12 @@
 """Slicing, profiling and exporting stored tables."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from candlemill.plans.browse import export_table, table_extent, table_profile, table_rows
 from candlemill.sources.literals import small_table
+from tests.samples import numbered
 from tests.support import assert_rows
 
 MART = "mart/notes"
@@ -43,6 +44,22 @@ def test_each_column_is_profiled_by_its_type(place):
     assert profile["score", "min"] == (None, -1e300)
 
 
+def test_the_profile_of_a_slice_names_its_riskiest_and_most_promising_symbol(spark, data, warehouse):
+    rows = [(1, "OLD", 0.9, 0.9), (2, "CCC", 0.7, None), (2, "BBB", 0.7, -0.2), (3, "AAA", None, -0.1)]
+    schema = "trading_date date, symbol string, risk_probability double, predicted_return double"
+    warehouse.replace(MART, small_table(spark, [(date(2024, 1, day), *rest) for day, *rest in rows], schema))
+    profile = table_profile(spark, data.path, warehouse.root, MART, start=date(2024, 1, 2))
+    leaders = [("risk_probability", "top_symbol", "BBB", 0.7), ("predicted_return", "top_symbol", "AAA", -0.1)]
+    assert_rows(profile.where("statistic = 'top_symbol'"), leaders)
+
+
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_an_export_keeps_microseconds(spark, data, file_format):
+    bars = [("AAA", datetime(2024, 1, 2, 7, 0, 0, micros), *[1.0] * 5) for micros in (0, 250_123, 750_456)]
+    data.add("trusted_bars", numbered(bars))
+    assert_rows(export_table(spark, data.path, file_format=file_format), bars)
+
+
 @pytest.mark.parametrize("file_format", ["csv", "json"])
 def test_an_export_reads_back_exactly(place, file_format):
     assert_rows(export_table(*place, file_format=file_format), NOTES, tolerance=0)
