@@ -19,39 +19,42 @@ FEATURES = "features"
 PREDICTION_CONTEXT = ("encode_sector", "close", "volume", "target_date", "target_close")
 
 # Every partition sends its own statistics on every pass of a fit, so partitions are kept large.
-ROWS_PER_PARTITION = 1_000_000
+VALUES_PER_PARTITION = 30_000_000
 MIN_PARTITIONS = 8
 
 
-def input_vector(inputs: Sequence[str]) -> Column:
-    """The input columns as one dense vector."""
-    return array_to_vector(F.array(*inputs).cast("array<double>")).alias(FEATURES)
+def input_vector(inputs: Sequence[str] | Column) -> Column:
+    """The input columns, or a list of the inputs, as one dense vector."""
+    listed = inputs if isinstance(inputs, Column) else F.array(*inputs)
+    return array_to_vector(listed.cast("array<double>")).alias(FEATURES)
 
 
 def examples_for(
     spec: ModelSpec, outcomes: DataFrame, context: Sequence[str] = PREDICTION_CONTEXT
 ) -> AbstractContextManager[DataFrame]:
     """``as_examples`` of those feature rows that the model can learn from."""
-    return as_examples(spec, trainable_rows(outcomes, spec.inputs, spec.max_abs_return), context)
+    return as_examples(spec, trainable_rows(outcomes, spec.inputs, spec.max_abs_return), spec.inputs, context)
 
 
-def as_examples(spec: ModelSpec, rows: DataFrame, context: Sequence[str]) -> AbstractContextManager[DataFrame]:
+def as_examples(
+    spec: ModelSpec, rows: DataFrame, inputs: Sequence[str] | Column, context: Sequence[str]
+) -> AbstractContextManager[DataFrame]:
     """Complete rows as key, ``context``, target and input vector.
 
     They are cached for the length of a ``with`` block, since splitting, fitting and scoring all read them.
     """
-    return cached(rows.select(*dict.fromkeys((*SESSION_KEY, *context, spec.target)), input_vector(spec.inputs)))
+    return cached(rows.select(*dict.fromkeys((*SESSION_KEY, *context, spec.target)), input_vector(inputs)))
 
 
-def partitions_for(row_count: int) -> int:
-    """How many partitions a fit on that many rows runs in."""
-    return max(MIN_PARTITIONS, math.ceil(row_count / ROWS_PER_PARTITION))
+def partitions_for(row_count: int, input_count: int = 30) -> int:
+    """How many partitions a fit on that many rows and inputs runs in."""
+    return max(MIN_PARTITIONS, math.ceil(row_count * input_count / VALUES_PER_PARTITION))
 
 
-def in_fixed_layout(examples: DataFrame, row_count: int) -> DataFrame:
+def in_fixed_layout(examples: DataFrame, row_count: int, input_count: int) -> DataFrame:
     """The examples in partitions and positions that only their keys and their number decide.
 
     MLlib resamples by partition and position, so a fit then does not depend on how the rows were stored, on the
     size of the cluster, or on which lost tasks had to be rerun.
     """
-    return examples.repartition(partitions_for(row_count), *SESSION_KEY).sortWithinPartitions(*SESSION_KEY)
+    return examples.repartition(partitions_for(row_count, input_count), *SESSION_KEY).sortWithinPartitions(*SESSION_KEY)

@@ -12,7 +12,7 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from candlemill.operators.labels import HORIZON, MAX_TARGET_RETURN
-from candlemill.operators.sequences import POOLED_INPUTS, TEST_START, VALIDATION_START
+from candlemill.operators.sequences import TEST_START, VALIDATION_START, WINDOW_INPUTS
 from candlemill.schemas import INDICATOR_COLUMNS, PROBABILITY_COLUMNS, VALUE_COLUMNS
 
 SEED = 42
@@ -70,7 +70,8 @@ class ModelSpec:
     A regression or two-class model has one output column; a model of more classes has one per class. ``splits``
     says where the validation period, if any, and the test period start, as dates or as fractions of the dates. Rows
     whose return exceeds ``max_abs_return`` are left out. With ``log_scale`` the trees are fitted on the inverse
-    hyperbolic sine of the target, a logarithm that also takes zero and negative values.
+    hyperbolic sine of the target, a logarithm that also takes zero and negative values. With ``baseline``, one of the
+    inputs, they are fitted on how far the target lies from it.
     """
 
     name: str
@@ -81,6 +82,7 @@ class ModelSpec:
     splits: tuple[float | date, ...] = (0.7, 0.85)
     max_abs_return: float | None = MAX_TARGET_RETURN
     log_scale: bool = False
+    baseline: str | None = None
     ensemble: Forest | Boosting = Forest()
     boosting: Boosting = Boosting(trees=300, depth=4, learning_rate=0.05)
     horizon: int = HORIZON
@@ -101,6 +103,9 @@ PRICE_MODEL = ModelSpec(
     ensemble=Forest(trees=12, depth=7, bins=192, min_leaf_rows=5),
     boosting=Boosting(trees=1000, depth=4, learning_rate=0.02),
 )
+# The same task learnt as the move from today's close. It is more accurate, but its importances then describe the move
+# and say nothing about the level of prices.
+PRICE_MOVE_MODEL = replace(PRICE_MODEL, baseline="close", ensemble=Forest())
 RETURN_MODEL = ModelSpec(
     "return",
     inputs=PRICE_MODEL.inputs,
@@ -130,6 +135,6 @@ OUTPERFORMANCE_MODEL = ModelSpec(
 )
 RISK_MODEL = replace(OUTPERFORMANCE_MODEL, name="risk", target="risk_drop_label", outputs=("risk_probability",))
 
-_ON_WINDOWS = {"inputs": POOLED_INPUTS, "splits": (VALIDATION_START, TEST_START)}
+_ON_WINDOWS = {"inputs": WINDOW_INPUTS, "splits": (VALIDATION_START, TEST_START)}
 SEQUENCE_SIGNAL_MODEL = replace(SIGNAL_MODEL, name="sequence_signal", **_ON_WINDOWS)
 SEQUENCE_RETURN_MODEL = replace(RETURN_MODEL, name="sequence_return", **_ON_WINDOWS)

@@ -41,6 +41,7 @@ class TreeModel:
     target: str
     horizon: int
     log_scale: bool
+    baseline: str | None
     members: Sequence[Model]
 
     @classmethod
@@ -53,7 +54,7 @@ class TreeModel:
             if fold.validation:
                 estimator.setValidationIndicatorCol("is_validation")
                 used = used.union(fold.validation.of(examples))
-        rows = in_fixed_layout(used, fold.train.rows)
+        rows = in_fixed_layout(used, fold.train.rows, len(spec.inputs))
         columns = (
             FEATURES,
             F.lit(1.0 if weight is None else weight).alias("weight"),
@@ -61,7 +62,8 @@ class TreeModel:
         )
         fits = [partial(estimator.copy().fit, rows.select(*columns, label)) for label in _labels(spec)]
         members = concurrently(examples.sparkSession, *fits)
-        return cls(spec.name, spec.inputs, spec.outputs, spec.target, spec.horizon, spec.log_scale, members)
+        task = (spec.name, spec.inputs, spec.outputs, spec.target, spec.horizon)
+        return cls(*task, spec.log_scale, spec.baseline, members)
 
     @staticmethod
     def is_saved(warehouse: Warehouse, name: str) -> bool:
@@ -78,15 +80,15 @@ class TreeModel:
         members = [_MODEL_CLASSES[kind].load(f"{versions[-1]}/{place}") for place, kind in enumerate(card["members"])]
         return cls(**card | {"members": members})
 
-    def save(self, warehouse: Warehouse) -> None:
-        """Store the model as the newest version of ``models/<name>``, with its input list and horizon."""
+    def save(self, warehouse: Warehouse) -> str:
+        """Store the model as the newest ``models/<name>``, with its input list and horizon. Returns the folder."""
 
         def write(folder: str) -> None:
             for place, member in enumerate(self.members):
                 member.save(f"{folder}/{place}")
 
         card = vars(self) | {"members": [type(member).__name__ for member in self.members]}
-        warehouse.commit(f"models/{self.name}", write, {"model": card})
+        return warehouse.commit(f"models/{self.name}", write, {"model": card})
 
     def score(self, rows: DataFrame, fill_value: float | None = None) -> DataFrame:
         """Feature rows with the output columns added. A row that lacks an input is dropped, or gets ``fill_value``."""
@@ -105,7 +107,8 @@ class TreeModel:
             answers.append(F.col(f"_answer_{place}"))
 
         if not classifies:
-            values = [F.sinh(answers[0]) if self.log_scale else answers[0]]
+            level = answers[0] + _baseline(self)
+            values = [F.sinh(level) if self.log_scale else level]
         elif len(self.members) > 1:
             values = [own[1] / sum(answer[1] for answer in answers) for own in answers]
         elif len(self.outputs) > 1:
@@ -115,14 +118,32 @@ class TreeModel:
         outputs = [value.alias(name) for name, value in zip(self.outputs, values, strict=True)]
         return scored.select(*examples.columns, *outputs).drop(FEATURES)
 
-    def importances(self, spark: SparkSession) -> DataFrame:
-        """Each input's share of the reduction in training error, ranked from the largest."""
-        gains = sum(member.featureImportances.toArray() for member in self.members) / len(self.members)
-        ranked = sorted(zip(self.inputs, gains.tolist(), strict=True), key=lambda pair: (-pair[1], pair[0]))
+    def importances(self, spark: SparkSession, folder: str) -> DataFrame:
+        """Each input's share of the reduction in training error over all trees, from the model saved in ``folder``.
+
+        A split reduces the error by its gain times the weight of its rows. MLlib's own figure scales every tree to the
+        same total first, so a tree that corrects little would count as much as the first.
+        """
+        nodes = spark.read.parquet(*(f"{folder}/{place}/data" for place in range(len(self.members))))
+        splits = nodes.select("nodeData.*").where("leftChild >= 0")
+        # A classifier's statistics are the weights of its classes; a regressor's begin with the total weight.
+        classifies = self.members[0].hasParam("probabilityCol")
+        weight = "aggregate(impurityStats, 0D, (total, part) -> total + part)" if classifies else "impurityStats[0]"
+        gains = dict(splits.groupBy("split.featureIndex").agg(F.expr(f"sum(gain * {weight})")).collect())
+        shares = {name: gains.get(place, 0) / (sum(gains.values()) or 1) for place, name in enumerate(self.inputs)}
+        ranked = sorted(shares.items(), key=lambda pair: (-pair[1], pair[0]))
         rows = [(name, gain, rank) for rank, (name, gain) in enumerate(ranked, start=1)]
         return small_table(spark, rows, "feature string, importance double, rank int")
 
 
+def _baseline(task: ModelSpec | TreeModel) -> Column:
+    """What the trees' answer is added to, on the scale that they are fitted on."""
+    if task.baseline is None:
+        return F.lit(0.0)
+    value = vector_to_array(F.col(FEATURES))[task.inputs.index(task.baseline)]
+    return F.asinh(value) if task.log_scale else value
+
+
 def _labels(spec: ModelSpec) -> list[Column]:
     """What each member learns. Declaring the classes keeps a probability for one that the training rows lack."""
 
@@ -131,7 +152,7 @@ def _labels(spec: ModelSpec) -> list[Column]:
 
     target = F.col(spec.target)
     if spec.classes is None:
-        return [(F.asinh(target) if spec.log_scale else target).alias("label")]
+        return [((F.asinh(target) if spec.log_scale else target) - _baseline(spec)).alias("label")]
     if isinstance(spec.ensemble, Boosting) and spec.classes > 2:
         return [one_of(2, target == number) for number in range(spec.classes)]
     return [one_of(spec.classes, target)]

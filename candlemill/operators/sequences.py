@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.formulas import formulas, named, sql_double
 from candlemill.functions.signals import return_to
 from candlemill.operators.quantiles import QUARTILES, exact_quantiles
-from candlemill.operators.sessions import SESSION_ORDER, last_sessions
+from candlemill.operators.sessions import last_sessions
 from candlemill.sources.literals import small_table
 
 WINDOW_SESSIONS = 30
@@ -42,9 +42,8 @@ STEP_INPUTS = (
     "close_position",
 )
 
-# A window is summarised by the mean of its last day, its last week and all of it.
-POOLED_SPANS = (1, 5, WINDOW_SESSIONS)
-POOLED_INPUTS = tuple(f"{name}_last_{span}" for span in POOLED_SPANS for name in STEP_INPUTS)
+# Every value of a window, oldest session first, as tree models see it.
+WINDOW_INPUTS = tuple(f"{name}_{age}_back" for age in reversed(range(WINDOW_SESSIONS)) for name in STEP_INPUTS)
 
 
 def with_relative_prices(features: DataFrame) -> DataFrame:
@@ -94,20 +93,3 @@ def with_windows(rows: DataFrame, inputs: Sequence[str] = STEP_INPUTS, length: i
     steps = rows.withColumn("step", F.array(*inputs).cast("array<float>")).drop(*inputs)
     windows = steps.withColumn("inputs", F.expr(f"collect_list(step) OVER {last_sessions(length)}"))
     return windows.where(f"size(inputs) = {length}").drop("step")
-
-
-def pooled_windows(rows: DataFrame) -> DataFrame:
-    """The rows of ``with_windows``, each window summarised by the ``POOLED_INPUTS`` that tree models learn from.
-
-    The means are differences of running sums, so the matrices, thirty times the size, are never built.
-    """
-    so_far = f"OVER ({SESSION_ORDER} ROWS UNBOUNDED PRECEDING)"
-    sums = {f"{name}_sum": f"sum({name}) {so_far}" for name in STEP_INPUTS}
-
-    def mean(name: str, span: int) -> str:
-        return name if span == 1 else f"({name}_sum - lag({name}_sum, {span}, 0) OVER ({SESSION_ORDER})) / {span}"
-
-    means = {f"{name}_last_{span}": mean(name, span) for span in POOLED_SPANS for name in STEP_INPUTS}
-    kept = [name for name in rows.columns if name not in STEP_INPUTS]
-    summed = rows.withColumns(formulas({**sums, "step_no": f"count(*) {so_far}"}))
-    return summed.select(*kept, "step_no", *named(means)).where(f"step_no >= {WINDOW_SESSIONS}").drop("step_no")

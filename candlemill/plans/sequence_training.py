@@ -1,4 +1,4 @@
-"""Models that learn from 30-session windows instead of single sessions."""
+"""Models that learn from every value of 30-session windows instead of single sessions."""
 
 from contextlib import AbstractContextManager
 
@@ -11,7 +11,7 @@ from candlemill.models.specs import SEQUENCE_RETURN_MODEL, SEQUENCE_SIGNAL_MODEL
 from candlemill.models.trees import TreeModel
 from candlemill.operators.class_metrics import sweep_gate
 from candlemill.operators.forecasts import settled_return_forecasts
-from candlemill.operators.sequences import pooled_windows
+from candlemill.operators.sequences import with_windows
 from candlemill.operators.signal_tables import with_signals
 from candlemill.operators.splits import Calendar
 from candlemill.plans.market_data import MarketData
@@ -68,7 +68,7 @@ def train_sequence_return_model(
 
 def _windows(market: MarketData, spec: ModelSpec) -> AbstractContextManager[DataFrame]:
     steps = scaled_steps(market, spec.horizon, scaling_table=f"models/{spec.name}_scaling")
-    return as_examples(spec, pooled_windows(steps), STEP_OUTCOME)
+    return as_examples(spec, with_windows(steps), F.flatten("inputs"), STEP_OUTCOME)
 
 
 JOBS = (train_sequence_signal_model, train_sequence_return_model)

@@ -48,7 +48,8 @@ def feature_importance(
 ) -> DataFrame:
     """Fit the price model and publish its inputs ranked by how much they contribute."""
     market = MarketData(spark, data_dir, warehouse_dir)
-    return _publish_importances(fit_model(market, spec), market.warehouse)
+    model = fit_model(market, spec)
+    return _publish_importances(model, model.save(Warehouse(spark)), market.warehouse)
 
 
 def train_return_model(
@@ -126,11 +127,10 @@ def predictions_table(model_name: str) -> str:
 
 def save_and_test(model: TreeModel, predictions: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Save the model, its importances and its test predictions. Every metric and mart then reads the stored ones."""
-    stored, *_ = concurrently(
+    stored, _ = concurrently(
         warehouse.spark,
         lambda: warehouse.replace(predictions_table(model.name), predictions),
-        lambda: model.save(warehouse),
-        lambda: _publish_importances(model, warehouse),
+        lambda: _publish_importances(model, model.save(warehouse), warehouse),
     )
     return stored
 
@@ -144,8 +144,8 @@ def _fit_and_test(
         return save_and_test(model, model.predict(fold.test.of(examples)), warehouse)
 
 
-def _publish_importances(model: TreeModel, warehouse: Warehouse) -> DataFrame:
-    ranked = model.importances(warehouse.spark).coalesce(1)
+def _publish_importances(model: TreeModel, folder: str, warehouse: Warehouse) -> DataFrame:
+    ranked = model.importances(warehouse.spark, folder).coalesce(1)
     return warehouse.publish(f"mart/{model.name}_feature_importance", ranked, model.name)
 
 

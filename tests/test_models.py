@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from candlemill.models.examples import examples_for
 from candlemill.models.logistic import LogisticModel
-from candlemill.models.specs import RETURN_MODEL, RISK_MODEL, SIGNAL_MODEL, Forest, ModelSpec
+from candlemill.models.specs import PRICE_MOVE_MODEL, RETURN_MODEL, RISK_MODEL, SIGNAL_MODEL, Forest, ModelSpec
 from candlemill.models.trees import TreeModel
 from candlemill.operators.splits import Calendar
 from candlemill.plans.market_data import MarketData
@@ -97,6 +97,28 @@ def test_boosting_learns_three_classes_with_one_member_each(outcomes, warehouse)
     assert (chances.argmax(axis=1) == held_out.target_label).mean() > 0.5
 
 
+def test_boosting_stops_when_the_validation_rows_stop_improving(outcomes):
+    spec = replace(RETURN_MODEL, splits=(0.7, 0.85)).boosted(trees=200, learning_rate=0.9)
+    assert 1 <= fit(spec, outcomes).members[0].getNumTrees < 20
+
+
+def test_a_tree_that_corrects_little_counts_little_in_the_importances(spark, outcomes, warehouse):
+    steps = F.expr("if(return_1d > 0, 10D, 0) + if(body_ratio > 0.5, 0.5D, 0)")
+    rounded = outcomes.withColumns({"return_1d": F.signum("return_1d"), "target_return": steps})
+    spec = replace(RETURN_MODEL, inputs=("return_1d", "body_ratio", "volume")).boosted(trees=2, depth=1, sampling=1.0)
+    boosted = fit(spec, rounded)
+    first, second, unused = boosted.importances(spark, boosted.save(warehouse)).orderBy("rank").collect()
+    assert (first.feature, second.feature, unused.importance) == ("return_1d", "body_ratio", 0)
+    assert 0 < second.importance < 0.02 and first.importance + second.importance == pytest.approx(1)
+
+
+def test_learning_the_move_beats_forecasting_no_change(outcomes, warehouse):
+    fit(PRICE_MOVE_MODEL, outcomes).save(warehouse)
+    held_out = TreeModel.load(warehouse, "price").score(outcomes.where("trading_date >= '2025-01-01'"))
+    errors = held_out.selectExpr("avg(abs(predicted_close - target_close))", "avg(abs(close - target_close))").first()
+    assert errors[0] < 0.9 * errors[1]
+
+
 def test_the_logistic_fit_reaches_the_optimum_that_newtons_method_finds(outcomes):
     with_a_constant = outcomes.withColumn("encode_sector", F.lit(3)).where("symbol < 'T03'")
     with examples_for(RISK_MODEL, with_a_constant, RISK_MODEL.inputs) as examples:

@@ -2,9 +2,9 @@
 
 from datetime import date, timedelta
 
-import numpy as np
 import pytest
 
+from candlemill.functions.formulas import named
 from candlemill.operators import sequences
 from candlemill.operators.splits import Calendar
 from candlemill.plans.market_data import MarketData
@@ -65,11 +65,15 @@ def test_scaling_uses_only_the_rows_that_it_was_fitted_on(spark):
     assert_rows(scaling.apply(small_table(spark, [(1003.0, 9.0)], train.schema)), [(500.0, 2.0)])
 
 
-def test_pooled_inputs_are_the_means_of_the_windows(spark, odd_data, warehouse):
-    steps = scaled_steps(MarketData(spark, odd_data, warehouse.root)).where("symbol IN ('AAA', 'BBB')")
-    windows = np.array([row.inputs for row in sequences.with_windows(steps).orderBy(1, 2).collect()])
-    pooled = sequences.pooled_windows(steps).orderBy(1, 2).select(*sequences.POOLED_INPUTS).collect()
-    means = np.hstack([windows[:, -span:].mean(axis=1) for span in sequences.POOLED_SPANS])
-    np.testing.assert_allclose(np.array([tuple(row) for row in pooled]), means, atol=1e-5)
+def test_the_scaling_of_the_steps_is_saved(spark, odd_data, warehouse):
+    scaled_steps(MarketData(spark, odd_data, warehouse.root))
     saved = sequences.RobustScaling.from_table(warehouse.read(SCALING_TABLE))
     assert saved.centres_and_ranges.keys() == set(sequences.STEP_INPUTS)
+
+
+def test_a_window_holds_its_own_values_in_order_and_nothing_of_an_earlier_extreme(spark):
+    step = {name: f"if(id = 0, 1e17, id + {place / 32})" for place, name in enumerate(sequences.STEP_INPUTS)}
+    steps = spark.range(100).select(*named({"symbol": "'AAA'", "trading_date": "date_from_unix_date(id)", **step}))
+    last = sequences.with_windows(steps).orderBy("trading_date").tail(1)[0]
+    inputs = dict(zip(sequences.WINDOW_INPUTS, sum(last.inputs, []), strict=True))
+    assert (inputs["open_rel_29_back"], inputs["high_rel_1_back"], max(inputs.values())) == (70, 98 + 1 / 32, 99.625)
