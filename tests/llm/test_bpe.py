@@ -3,41 +3,28 @@
 import sys
 import unicodedata
 from contextlib import closing
-from functools import cache
 from random import Random
 
 import pyarrow as pa
 import pytest
-import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from candlemill.llm.bpe import MAX_QUERY_WORD_BYTES, SPLIT_PATTERN, Codec, codec_tables, decode_tokens, encode_texts
-from candlemill.llm.queries import BPE_RANKS_FILE
-from candlemill.llm.vocabularies import read_ranks, tokenizer_file
+from candlemill.llm.bpe import MAX_QUERY_WORD_BYTES, Codec, codec_tables, decode_tokens, encode_texts
 from tests.llm.corpus import ODD_TEXTS, as_if_large, documents, prose, with_clashing_columns
+from tests.llm.plain import bpe_library, bpe_ranks
 from tests.support import assert_rows
 
 
-@cache
-def ranks() -> dict[bytes, int]:
-    return read_ranks(tokenizer_file(BPE_RANKS_FILE))
-
-
-@cache
-def library() -> tiktoken.Encoding:
-    return tiktoken.Encoding("under test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks(), special_tokens={})
-
-
 @pytest.fixture(scope="module")
 def codec():
-    with closing(Codec(*codec_tables(ranks()))) as opened:
+    with closing(Codec(*codec_tables(bpe_ranks()))) as opened:
         yield opened
 
 
 def assert_like_the_library(codec: Codec, texts: list[str]) -> None:
     token_ids = codec.encode(pa.array(texts, pa.string()))
-    assert [text for text, ids in zip(texts, token_ids.to_pylist()) if ids != library().encode_ordinary(text)] == []
+    assert [text for text, ids in zip(texts, token_ids.to_pylist()) if ids != bpe_library().encode_ordinary(text)] == []
     assert codec.decode(token_ids).to_pylist() == [text.encode() for text in texts]
 
 
@@ -68,10 +55,10 @@ def test_the_leftmost_of_equal_pairs_merges_first():
 
 def test_documents_encode_and_decode(spark):
     texts = [*ODD_TEXTS, *(prose(Random(seed), 50) for seed in range(200))]
+    docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]))
     with as_if_large(spark):
-        encoded = encode_texts(with_clashing_columns(documents(spark, [(None, text) for text in texts])), ranks())
-        found = decode_tokens(encoded, ranks()).collect()
-    expected = [(text, tuple(library().encode_ordinary(text or "")), (text or "").encode()) for text in texts]
+        found = decode_tokens(encode_texts(docs, bpe_ranks()), bpe_ranks()).collect()
+    expected = [(text, tuple(bpe_library().encode_ordinary(text or "")), (text or "").encode()) for text in texts]
     assert_rows([(row.text, tuple(row.token_ids), bytes(row.decoded)) for row in found], expected)
 
 

@@ -62,7 +62,8 @@ def test_a_crowded_cell_in_small_tiles_counts_every_link_once(spark):
     for _ in range(30):
         chain.append(at_cosine(random, chain[-1], 0.93))
     crowd = at_cosine(random, centre, 0.945) * random.uniform(0.1, 9, (150, 1))
-    vectors = random.permutation(np.concatenate([crowd, crowd[:20], centre[:30], *chain, random.normal(size=(200, 24))]))
+    strangers = random.standard_normal((200, 24))
+    vectors = random.permutation(np.concatenate([crowd, crowd[:20], centre[:30], *chain, strangers]))
     thorough = EmbeddingSettings(border_deviations=3, block_vectors=25)
     with as_if_large(spark):
         assert_rows(near_duplicate_vectors(table(spark, enumerate(vectors.tolist())), thorough), brute_force(vectors))

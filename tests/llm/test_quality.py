@@ -7,23 +7,14 @@ import numpy as np
 import pytest
 
 from candlemill.llm.quality import drop_low_quality, jensen_shannon_distance, judge_quality, language_references
-from tests.llm.corpus import COMMON_WORDS, ODD_TEXTS, as_if_large, documents, prose, with_clashing_columns, words_of
+from tests.llm.corpus import COMMON_WORDS, ODD_TEXTS, as_if_large, documents, prose, with_clashing_columns
+from tests.llm.plain import plain_measures
 from tests.support import assert_rows, column
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 OTHER_COMMON_WORDS = "der die und das mit von zu den nicht ein".split()
 
 
-def plain_measures(text: str | None) -> tuple:
-    words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
-    windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
-    counts = Counter(windows)
-    repeats = len({start + step for start, window in enumerate(windows) if counts[window] > 1 for step in range(8)})
-    symbols = sum(character in "#*$%&|<>" for character in text or "")
-    failed = len(words) < 20 or 100 * repeats > 30 * len(words)
-    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed
-
-
 def distinct_words(count: int) -> str:
     return " ".join(f"w{number}" for number in range(count))
 

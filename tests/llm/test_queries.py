@@ -12,8 +12,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from candlemill.llm import queries, queries_sql
-from tests.llm import test_bpe, test_quality, test_sharding, test_substring_dedup, test_token_counts
 from tests.llm.corpus import words_of
+from tests.llm.plain import assert_even_and_gapless, bpe_library, library_token_counts, plain_measures, plain_passages
 from tests.support import assert_rows, started
 
 TABLES = ("documents", "labels", "embeddings")
@@ -64,7 +64,7 @@ def test_duplicates_are_those_that_the_sql_states(result_of, sample, query):
 
 def test_shards_list_every_document(result_of, texts):
     found = result_of(queries.shuffled_shards)
-    test_sharding.assert_even_and_gapless(found, 24)
+    assert_even_and_gapless(found, 24)
     expected = [(doc_id, len(text.encode()) + 8, zlib.crc32(text.encode()), "rows") for doc_id, text in texts.items()]
     assert_rows([row[:4] for row in found], expected)
 
@@ -79,7 +79,7 @@ def test_the_mix_comes_near_its_targets(result_of, texts):
 
 
 def test_quality_measures(result_of, texts):
-    expected = [(doc_id, *test_quality.plain_measures(text)) for doc_id, text in texts.items()]
+    expected = [(doc_id, *plain_measures(text)) for doc_id, text in texts.items()]
     assert_rows([row[:7] for row in result_of(queries.document_quality)], expected)
 
 
@@ -96,21 +96,21 @@ def test_held_out_labels_change_no_toxicity_score(spark, result_of, sample, tmp_
 def test_repeated_passages(result_of, texts):
     expected = [
         (doc_id, size := len(texts[doc_id].encode()), size - len(kept), len(spans), sha256(kept).hexdigest())
-        for doc_id, spans, kept in test_substring_dedup.brute_force(list(texts.items()))
+        for doc_id, spans, kept in plain_passages(list(texts.items()))
     ]
     assert_rows(result_of(queries.repeated_passages), expected)
 
 
 def test_bpe_digests(result_of, texts):
     def digests(text: str) -> tuple:
-        ids = test_bpe.library().encode_ordinary(text)
+        ids = bpe_library().encode_ordinary(text)
         return len(ids), sha256(",".join(map(str, ids)).encode()).hexdigest(), sha256(text.encode()).hexdigest()
 
     assert_rows(result_of(queries.bpe_round_trip), [(doc_id, *digests(text)) for doc_id, text in texts.items()])
 
 
 def test_word_piece_counts(result_of, texts):
-    expected = [(doc_id, *test_token_counts.library_counts(text)) for doc_id, text in texts.items()]
+    expected = [(doc_id, *library_token_counts(text)) for doc_id, text in texts.items()]
     assert_rows(result_of(queries.word_piece_counts), expected)
 
 

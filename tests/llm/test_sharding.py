@@ -13,16 +13,10 @@ from pyspark.sql import functions as F
 from candlemill.llm.sharding import fisher_yates, shuffle_into_shards, swap_partner, write_shards
 from candlemill.sources.literals import small_table
 from tests.llm.corpus import ODD_TEXTS, as_if_large, documents, with_clashing_columns
+from tests.llm.plain import assert_even_and_gapless
 from tests.support import assert_rows, plan_of
 
 
-def assert_even_and_gapless(rows: list, shards: int) -> None:
-    sizes = Counter(row.shard for row in rows)
-    expected = [(shard, slot) for shard in range(shards) for slot in range(sizes[shard])]
-    assert sorted((row.shard, row.slot) for row in rows) == expected
-    assert np.ptp([sizes[shard] for shard in range(shards)]) <= 1
-
-
 def order_of(docs, **options) -> list[int]:
     rows = shuffle_into_shards(docs, 7, **options).collect()
     assert_even_and_gapless(rows, 7)

@@ -1,36 +1,16 @@
 """Token counts against plain greedy matching and against the tokenizers library."""
 
-from functools import cache
 from random import Random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers.models import WordPiece
 
-from candlemill.llm.queries import WORD_PIECES_FILE
 from candlemill.llm.token_counts import build_automaton, count_tokens, piece_counts
-from candlemill.llm.vocabularies import read_word_pieces, tokenizer_file
-from tests.llm.corpus import ODD_TEXTS, as_if_large, documents, prose, with_clashing_columns, words_of
+from candlemill.llm.vocabularies import read_word_pieces
+from tests.llm.corpus import ODD_TEXTS, as_if_large, documents, prose, with_clashing_columns
+from tests.llm.plain import library_token_counts, word_pieces
 from tests.support import assert_rows
 
-UNKNOWN = "[UNK]"
-
-
-@cache
-def pieces() -> list[str]:
-    return read_word_pieces(tokenizer_file(WORD_PIECES_FILE))
-
-
-@cache
-def library() -> WordPiece:
-    numbered = {piece: number for number, piece in enumerate([UNKNOWN, *pieces()])}
-    return WordPiece(numbered, unk_token=UNKNOWN, max_input_chars_per_word=10**9)
-
-
-def library_counts(text: str | None) -> tuple[int, int, int]:
-    tokens = [token.value for word in words_of(text) for token in library().tokenize(word)]
-    return len(words_of(text)), len(tokens), tokens.count(UNKNOWN)
-
 
 def greedy_count(word: str, first: set[str], later: set[str]) -> int:
     count = 0
@@ -62,10 +42,10 @@ def test_documents_count_as_in_the_library(spark):
     # The library takes cubic time on long words, and reads a leading ## of the text as the continuation mark.
     odd_texts = [text and text[:300].replace("##", "#") for text in ODD_TEXTS]
     texts = [*odd_texts, "un\U000e0041known", *(prose(Random(seed), 60) for seed in range(200))]
+    docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]))
     with as_if_large(spark):
-        counted = count_tokens(with_clashing_columns(documents(spark, [(None, text) for text in texts])), pieces())
-        found = counted.select("text", "n_words", "n_tokens", "n_unknown").collect()
-    assert_rows(found, [(text, *library_counts(text)) for text in texts])
+        found = count_tokens(docs, word_pieces()).select("text", "n_words", "n_tokens", "n_unknown").collect()
+    assert_rows(found, [(text, *library_token_counts(text)) for text in texts])
     assert sum(row.n_unknown for row in found) > 0
 
 
