@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.functions.formulas import formulas, named, sql_double
+from candlemill.functions.formulas import formulas, sql_double
 from candlemill.functions.signals import return_to
 from candlemill.operators.quantiles import QUARTILES, exact_quantiles
 from candlemill.operators.sessions import last_sessions
