@@ -56,6 +56,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = jumped.select("node", F.coalesce("grandparent", "root").alias("root"))
 
 
+def merge_components(components: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``connected_components`` after more ``links``, which are between their roots."""
+    merges = connected_components(links)
+    moved = lookup(components, merges.toDF("root", "new_root"), ["root"], spread_by=["node"])
+    return moved.select("node", F.coalesce("new_root", "root").alias("root")).unionByName(merges)
+
+
 def with_class_ids(rows: DataFrame, components: DataFrame, id_column: str) -> DataFrame:
     """Add to staged rows with a ``node`` the smallest id of their component, and whether they are the row with it.
 
@@ -80,4 +87,4 @@ def _merge_roots(links: pa.RecordBatch, _: np.ndarray) -> Iterator[Columns]:
 def _are_stars(links: DataFrame) -> bool:
     """Whether no node has two roots, and no root has one of its own."""
     ends = links.selectExpr("stack(2, node, 1, 0, root, 0, 1) AS (node, roots, is_root)")
-    return ends.groupBy("node").agg(F.expr("sum(roots) + max(is_root) AS roles")).where("roles > 1").isEmpty()
+    return ends.groupBy("node").agg(F.expr("sum(roots) + max(is_root) AS roles")).where("roles > 1").count() == 0

@@ -22,6 +22,7 @@ from candlemill.llm.bag_minhash import Bags, occurrence_tokens, shingle_bags, si
 from candlemill.llm.components import (
     LINK_SCHEMA,
     connected_components,
+    merge_components,
     smallest_connected,
     spanning_links,
     with_class_ids,
@@ -83,12 +84,16 @@ def _classes(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
         sketch = partial(_sketches, settings=settings)
         sketched = with_computed(texts, {"text": F.col("text")}, sketch, "load long, buckets array<long>")
         sketched = stage(sketched.drop("text"))
-        members = _neighbourhoods(sketched, settings)
+        members = _neighbourhoods(sketched)
         distinct_texts = texts.select("node", "text").dropDuplicates(["node"])
         candidates = stage(distinct_texts.join(members.select("node").distinct(), "node"))
+
+        sizes = members.groupBy("pivot").agg(_blocks(F.sum("load"), settings).alias("blocks"))
+        crowded = stage(sizes.where("blocks > 1"))
+        members = lookup(members, crowded, ["pivot"], spread_by=["node"]).fillna({"blocks": 1})
         components = connected_components(_links(_parts(members), candidates, settings))
-        if not (crowded := members.where("blocks > 1").drop("blocks")).isEmpty():
-            components = _completed(components, crowded, candidates, settings)
+        if not crowded.isEmpty():
+            components = _completed(components, members.where("blocks > 1").drop("blocks"), candidates, settings)
         return with_class_ids(sketched.select("doc_id", "node"), components, "doc_id")
 
     return stage_result(build)
@@ -108,24 +113,20 @@ def _sketches(chunks: Iterator[pa.RecordBatch], settings: MinHashSettings) -> It
             }
 
 
-def _neighbourhoods(sketched: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """Each ``node`` that shares a bucket, once per ``pivot``, with the number of ``blocks`` of that neighbourhood."""
-    nodes = stage(sketched.drop("doc_id").dropDuplicates(["node"]))
-    entries = nodes.select("node", "load", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").count().where("count > 1").select("bucket")
-    entries = stage(lookup(entries, shared, ["bucket"], "inner", spread_by=["node"]))
-    pivots = entries.groupBy("bucket").agg(F.min("node").alias("pivot"))
-    paired = lookup(entries, pivots, ["bucket"], "inner", spread_by=["node"])
-    members = stage(paired.select("pivot", "node", "load").distinct())
-    sizes = members.groupBy("pivot").agg(_blocks(F.sum("load"), settings).alias("blocks"))
-    return stage(lookup(members, sizes, ["pivot"], "inner", spread_by=["node"]))
+def _neighbourhoods(sketched: DataFrame) -> DataFrame:
+    """Each ``node`` that shares a bucket with another, once per ``pivot``."""
+    named = sketched.withColumn("name", _short_name())
+    entries = named.select("node", "load", "name", F.explode("buckets").alias("bucket"))
+    pivots = entries.groupBy("bucket").agg(F.min("name").alias("pivot"), F.max("name").alias("last"))
+    paired = lookup(entries, pivots.where("pivot < last"), ["bucket"], "inner")
+    return stage(paired.select("pivot", "node", "load").distinct())
 
 
 def _parts(members: DataFrame) -> DataFrame:
-    """Each neighbourhood in tiles of one block and the pivot."""
-    own_block = F.pmod(F.xxhash64("pivot", "node"), "blocks")
-    blocks = F.when(F.col("node") == F.col("pivot"), F.sequence(F.lit(0), F.col("blocks") - 1))
-    return members.select("pivot", "node", F.explode(blocks.otherwise(F.array(own_block))).alias("tile"))
+    """Each neighbourhood in tiles of one block and the pivot. So far every node is the ``root`` of its own class."""
+    own_block = F.array(F.pmod(F.xxhash64("pivot", "node"), "blocks"))
+    blocks = F.when(_short_name() == F.col("pivot"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own_block)
+    return members.select("pivot", "node", F.col("node").alias("root"), F.explode(blocks).alias("tile"))
 
 
 def _completed(components: DataFrame, crowded: DataFrame, texts: DataFrame, settings: MinHashSettings) -> DataFrame:
@@ -134,18 +135,18 @@ def _completed(components: DataFrame, crowded: DataFrame, texts: DataFrame, sett
     shingles = members.agg(F.sum("load")).first()[0]
     if not shingles:
         return components
-    classed = stage(texts.join(members.select("node", "root").distinct(), "node"))
+    classed = stage(texts.join(members.select("node", "root").dropDuplicates(["node"]), "node"))
     members = _in_several_classes(members.join(_contested(classed, shingles, settings), "node", "semi"))
     if members.isEmpty():
         return components
-    return connected_components(components.unionByName(_links(_tiles(members, settings), texts, settings)))
+    return merge_components(components, _links(_tiles(members, settings), texts, settings))
 
 
 def _in_several_classes(members: DataFrame) -> DataFrame:
     """The neighbourhoods in which a link could still change a class."""
     members = stage(members)
     undecided = members.groupBy("pivot").agg(F.expr("min(root) < max(root) AS open")).where("open").select("pivot")
-    return stage(lookup(members, undecided, ["pivot"], "inner", spread_by=["node"]))
+    return lookup(members, stage(undecided), ["pivot"], "inner", spread_by=["node"])
 
 
 def _contested(texts: DataFrame, shingles: int, settings: MinHashSettings) -> DataFrame:
@@ -179,15 +180,17 @@ def _tiles(members: DataFrame, settings: MinHashSettings) -> DataFrame:
     placed = lookup(members, layouts, ["pivot"], "inner", spread_by=["node"]).selectExpr(
         "pivot",
         "node",
+        "root",
         "early_blocks",
         "if(root = largest, early_blocks + pmod(hash(node), late_blocks), pmod(hash(node), early_blocks)) AS block",
         "explode(sequence(0, early_blocks + if(root = largest, 0, late_blocks) - 1)) AS partner",
     )
-    return placed.selectExpr("pivot", "node", "greatest(block, partner) * early_blocks + least(block, partner) AS tile")
+    tile = F.expr("greatest(block, partner) * early_blocks + least(block, partner)")
+    return placed.select("pivot", "node", "root", tile.alias("tile"))
 
 
 def _links(tiles: DataFrame, texts: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """Links that span the near duplicates within each tile."""
+    """Links between roots that span the classes which near duplicates within a tile connect."""
 
     def verify(chunk: pa.RecordBatch, tile_offsets: np.ndarray) -> Iterator[Columns]:
         text, token = occurrence_tokens(settings.bags(chunk["text"]))
@@ -195,10 +198,15 @@ def _links(tiles: DataFrame, texts: DataFrame, settings: MinHashSettings) -> Dat
         for low, high, first, stop in zip(tile_offsets, tile_offsets[1:], token_offsets, token_offsets[1:]):
             similar = similarities(text[first:stop] - low, token[first:stop], high - low) >= settings.threshold
             roots[low:high] = low + smallest_connected(high - low, *np.nonzero(similar))
-        yield spanning_links(chunk["node"], np.arange(len(chunk)), roots)
+        yield spanning_links(chunk["root"], np.arange(len(chunk)), roots)
 
     return map_groups(tiles.join(texts, "node"), ["pivot", "tile"], verify, LINK_SCHEMA)
 
 
+def _short_name() -> Column:
+    """The first 60 bits of a node, by which a pivot is known. Two that collide merely share a neighbourhood."""
+    return F.conv(F.substring(F.hex("node"), 1, 15), 16, 10).cast("long")
+
+
 def _blocks(load: Column, settings: MinHashSettings) -> Column:
     return F.ceil(load / settings.block_shingles)
