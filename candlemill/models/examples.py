@@ -32,18 +32,16 @@ def input_vector(inputs: Sequence[str] | Column) -> Column:
 def examples_for(
     spec: ModelSpec, outcomes: DataFrame, context: Sequence[str] = PREDICTION_CONTEXT
 ) -> AbstractContextManager[DataFrame]:
-    """``as_examples`` of those feature rows that the model can learn from."""
-    return as_examples(spec, trainable_rows(outcomes, spec.inputs, spec.max_abs_return), spec.inputs, context)
-
-
-def as_examples(
-    spec: ModelSpec, rows: DataFrame, inputs: Sequence[str] | Column, context: Sequence[str]
-) -> AbstractContextManager[DataFrame]:
-    """Complete rows as key, ``context``, target and input vector.
+    """``as_examples`` of those feature rows that the model can learn from.
 
     They are cached for the length of a ``with`` block, since splitting, fitting and scoring all read them.
     """
-    return cached(rows.select(*dict.fromkeys((*SESSION_KEY, *context, spec.target)), input_vector(inputs)))
+    return cached(as_examples(spec, trainable_rows(outcomes, spec.inputs, spec.max_abs_return), spec.inputs, context))
+
+
+def as_examples(spec: ModelSpec, rows: DataFrame, inputs: Sequence[str] | Column, context: Sequence[str]) -> DataFrame:
+    """Complete rows as key, ``context``, target and input vector."""
+    return rows.select(*dict.fromkeys((*SESSION_KEY, *context, spec.target)), input_vector(inputs))
 
 
 def partitions_for(row_count: int, input_count: int = 30) -> int:

@@ -20,12 +20,16 @@ SEED = 42
 
 @dataclass(frozen=True)
 class Forest:
-    """Trees grown independently on resampled rows, each split choosing among a third of the inputs."""
+    """Trees grown independently on resampled rows, each split choosing among a third of the inputs.
+
+    Each task gathers at most ``pass_megabytes`` of split statistics at a time; more take further passes.
+    """
 
     trees: int = 24
     depth: int = 5
     bins: int = 32
     min_leaf_rows: int = 50
+    pass_megabytes: int = 16
 
     def estimator(self, classify: bool) -> Estimator:
         """The MLlib estimator with these settings."""
@@ -35,6 +39,7 @@ class Forest:
             maxBins=self.bins,
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy="onethird",
+            maxMemoryInMB=self.pass_megabytes,
             seed=SEED,
         )
 
@@ -100,7 +105,7 @@ PRICE_MODEL = ModelSpec(
     target="target_close",
     outputs=("predicted_close",),
     log_scale=True,
-    ensemble=Forest(trees=12, depth=7, bins=192, min_leaf_rows=5),
+    ensemble=Forest(trees=12, depth=7, bins=192, min_leaf_rows=5, pass_megabytes=48),
     boosting=Boosting(trees=1000, depth=4, learning_rate=0.02),
 )
 # The same task learnt as the move from today's close. It is more accurate, but its importances then describe the move

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.formulas import formulas, sql_double
 from candlemill.functions.signals import return_to
 from candlemill.operators.quantiles import QUARTILES, exact_quantiles
-from candlemill.operators.sessions import last_sessions
+from candlemill.operators.sessions import SESSION_ORDER, last_sessions
 from candlemill.sources.literals import small_table
 
 WINDOW_SESSIONS = 30
@@ -91,5 +91,7 @@ def with_windows(rows: DataFrame, inputs: Sequence[str] = STEP_INPUTS, length: i
     Rows with too few predecessors are dropped. A window may reach into the previous split.
     """
     steps = rows.withColumn("step", F.array(*inputs).cast("array<float>")).drop(*inputs)
-    windows = steps.withColumn("inputs", F.expr(f"collect_list(step) OVER {last_sessions(length)}"))
-    return windows.where(f"size(inputs) = {length}").drop("step")
+    # The steps are counted apart, so that a reader of just the keys builds no window.
+    counted = steps.withColumn("step_no", F.expr(f"row_number() OVER ({SESSION_ORDER})"))
+    windows = counted.withColumn("inputs", F.expr(f"collect_list(step) OVER {last_sessions(length)}"))
+    return windows.where(f"step_no >= {length}").drop("step", "step_no")

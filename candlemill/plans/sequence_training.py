@@ -1,7 +1,5 @@
 """Models that learn from every value of 30-session windows instead of single sessions."""
 
-from contextlib import AbstractContextManager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,15 +27,15 @@ def train_sequence_signal_model(
     """Learn signals from windows, tune the confidence gate on the validation year and score the test period."""
     market = MarketData(spark, data_dir, warehouse_dir)
     warehouse = market.warehouse
-    with _windows(market, spec) as windows:
-        fold = Calendar.of(windows).split(*spec.splits)
-        model = TreeModel.fit(spec, windows, fold)
-        validation, test = model.predict(fold.validation.of(windows)), model.predict(fold.test.of(windows))
-        gates, scores = concurrently(
-            spark,
-            lambda: warehouse.publish(f"mart/{spec.name}_thresholds", sweep_gate(validation), spec.name),
-            lambda: save_and_test(model, test, warehouse),
-        )
+    windows = _windows(market, spec)
+    fold = Calendar.of(windows).split(*spec.splits)
+    model = TreeModel.fit(spec, windows, fold)
+    validation, test = model.predict(fold.validation.of(windows)), model.predict(fold.test.of(windows))
+    gates, scores = concurrently(
+        spark,
+        lambda: warehouse.publish(f"mart/{spec.name}_thresholds", sweep_gate(validation), spec.name),
+        lambda: save_and_test(model, test, warehouse),
+    )
     gate = gates.where("is_best").first().threshold_pct
     signals = with_signals(scores, min_probability=gate / 100)
     marts = SignalMarts(signals, warehouse, spec.name)
@@ -57,16 +55,17 @@ def train_sequence_return_model(
 ) -> DataFrame:
     """Learn the five-session return from windows, publish its errors and return the test forecasts."""
     market = MarketData(spark, data_dir, warehouse_dir)
-    with _windows(market, spec) as windows:
-        fold = Calendar.of(windows).split(*spec.splits)
-        model = TreeModel.fit(spec, windows, fold)
-        scores = save_and_test(model, model.predict(fold.test.of(windows)), market.warehouse)
+    windows = _windows(market, spec)
+    fold = Calendar.of(windows).split(*spec.splits)
+    model = TreeModel.fit(spec, windows, fold)
+    scores = save_and_test(model, model.predict(fold.test.of(windows)), market.warehouse)
     settled = settled_return_forecasts(scores)
     ReturnMarts(settled, market.warehouse, spec.name).summary()
     return settled.select(*SESSION_KEY, "actual_return", "predicted_return", "prediction_error")
 
 
-def _windows(market: MarketData, spec: ModelSpec) -> AbstractContextManager[DataFrame]:
+def _windows(market: MarketData, spec: ModelSpec) -> DataFrame:
+    """Windows are thirty times the size of the stored steps, so they are built anew for each use and not cached."""
     steps = scaled_steps(market, spec.horizon, scaling_table=f"models/{spec.name}_scaling")
     return as_examples(spec, with_windows(steps), F.flatten("inputs"), STEP_OUTCOME)
 
