@@ -58,6 +58,10 @@ CLEAN_BARS = f"{_WITH_CLEANED} SELECT * FROM clean"
 REJECTED_BARS = f"""{_WITH_CLEANED}
 SELECT ingest_seq, symbol, date, reject_reason FROM assessed WHERE reject_reason IS NOT NULL"""
 
+KEPT_NEW_KEYS = f"""{_WITH_CLEANED}
+SELECT symbol, date, max(ingest_seq) AS ingest_seq, bool_or(reject_reason IS NULL) AS is_clean FROM assessed
+WHERE is_new AND reject_reason IS DISTINCT FROM 'invalid_symbol' GROUP BY symbol, date"""
+
 SNAPSHOT_CELL_DIFF = f"{_WITH_CLEANED} {_DIFFERING}"
 
 CLEANING_FUNNEL = f"""{_WITH_CLEANED}, valid AS (
