@@ -178,10 +178,11 @@ class TopKBacktest:
         )
 
 
-def hold_top_n(forecasts: DataFrame, sizes: Sequence[int]) -> DataFrame:
+def hold_top_n(forecasts: DataFrame, sizes: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
     """Per ``top_n`` and day, the result of holding the highest ``predicted_return``, without floors or costs.
 
     The drawdown is measured from the highest equity so far, which starts at the first day's and not at 1.
+    Each group of ``by`` holds a portfolio of its own.
     """
     if min(sizes) < 1:
         raise ValueError(f"portfolio sizes must be positive, not {sizes}")
@@ -192,19 +193,19 @@ def hold_top_n(forecasts: DataFrame, sizes: Sequence[int]) -> DataFrame:
         "win_rate": "avg(int(actual_return > 0))",
     }
     return (
-        top_per_group(forecasts, ["trading_date"], [F.desc("predicted_return"), "symbol"], max(sizes))
+        top_per_group(forecasts, [*by, "trading_date"], [F.desc("predicted_return"), "symbol"], max(sizes))
         .withColumn("top_n", F.explode(F.lit(sorted(set(sizes)))))
         .where("rank <= top_n")
-        .groupBy("top_n", "trading_date")
+        .groupBy(*by, "top_n", "trading_date")
         .agg(*named(per_day))
-        .withColumn("equity", _equity("avg_actual_return", "top_n"))
-        .withColumn("peak", F.max("equity").over(_so_far("top_n")))
+        .withColumn("equity", _equity("avg_actual_return", *by, "top_n"))
+        .withColumn("peak", F.max("equity").over(_so_far(*by, "top_n")))
         .withColumns(formulas({"cumulative_return": "equity - 1", "drawdown": "try_divide(equity, peak) - 1"}))
         .drop("equity", "peak")
     )
 
 
-def holding_metrics(days: DataFrame) -> DataFrame:
+def holding_metrics(days: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Mean return, share of winning days, worst drawdown and the plain Sharpe ratio per ``hold_top_n`` size."""
     measures = {
         "avg_return": "avg(avg_actual_return)",
@@ -212,7 +213,7 @@ def holding_metrics(days: DataFrame) -> DataFrame:
         "max_drawdown": "min(drawdown)",
         "sharpe_ratio": f"if(count(*) > 1, {_sharpe('avg_actual_return')}, NULL)",
     }
-    return days.groupBy("top_n").agg(*named(measures))
+    return days.groupBy(*by, "top_n").agg(*named(measures))
 
 
 def buy_best_signal(buys: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.formulas import ColumnOrName, named
+from candlemill.operators.skew import MIN_ROWS_TO_SALT, find_hot_keys, lookup, probe
 from candlemill.sources.scratch import materialize
 
 Order = Sequence[ColumnOrName]
@@ -69,6 +70,23 @@ def number_rows(rows: DataFrame, unique_column: str, position: str = "position")
     return counted.select(*rows.columns, F.col("_one_so_far").alias(position))
 
 
+def with_mean_ranks(
+    rows: DataFrame, group: Sequence[str], values: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """For each of ``values``, add ``<name>_rank``: its rank in the group from 1, with ties sharing their mean rank.
+
+    Distinct values are ranked by ``running_totals``, so neither a group nor a large tie meets in one task.
+    ``spread_by`` tells the rows of a tie apart. Groups and values must not be null.
+    """
+    keys = [[*group, name] for name in values]
+    ranked = rows
+    for name, key, hot in zip(values, keys, find_hot_keys(probe(rows), *keys, min_rows=MIN_ROWS_TO_SALT), strict=True):
+        ties = running_totals(rows.groupBy(*key).agg(F.count("*").alias("_ties")), F.asc(name), ["_ties"], group)
+        ranks = ties.selectExpr(*key, f"_ties_so_far - (_ties - 1) / 2 AS {name}_rank")
+        ranked = lookup(ranked, ranks, key, "inner", hot, spread_by)
+    return ranked
+
+
 def _require_positive(limit: int) -> None:
     if limit < 1:
         raise ValueError(f"the row limit must be positive, not {limit}")

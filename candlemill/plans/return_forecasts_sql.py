@@ -62,3 +62,33 @@ SELECT top_n, avg(avg_actual_return) AS avg_return, avg((avg_actual_return > 0):
     min(drawdown) AS max_drawdown,
     CASE WHEN count(*) > 1 THEN {share("avg_return", "stddev_samp(avg_actual_return)")} END AS sharpe_ratio
 FROM curves GROUP BY top_n"""
+
+COMPARE_FORECAST_MODELS = f"""WITH paired AS (
+    SELECT trading_date, symbol, target_close / close - 1 AS actual, unnest(['price', 'return']) AS model_name,
+        unnest([predicted_close / close - 1, predicted_return_5d]) AS predicted
+    FROM forecast_scores WHERE target_close + predicted_close + predicted_return_5d IS NOT NULL
+), placed AS (
+    SELECT *, row_number() OVER (PARTITION BY model_name, trading_date ORDER BY predicted DESC, symbol) AS pick_no,
+        row_number() OVER (PARTITION BY model_name, trading_date ORDER BY actual DESC, symbol) AS winner_no
+    FROM paired
+), ranked AS (
+    SELECT *, avg(pick_no) OVER (PARTITION BY model_name, trading_date, predicted) AS predicted_rank,
+        avg(winner_no) OVER (PARTITION BY model_name, trading_date, actual) AS actual_rank
+    FROM placed
+), days AS (
+    SELECT model_name, trading_date, count(*) AS day_rows, sum(abs(actual - predicted)) AS errors,
+        count(*) FILTER (sign(actual) = sign(predicted)) AS agreeing,
+        CASE WHEN min(predicted) < max(predicted) AND min(actual) < max(actual)
+            THEN corr(predicted_rank, actual_rank) END AS ic,
+        avg((winner_no <= 10)::DOUBLE) FILTER (pick_no <= 10) AS hits, avg(actual) FILTER (pick_no <= 10) AS earned
+    FROM ranked GROUP BY model_name, trading_date
+), grown AS (
+    SELECT *, product(1 + earned) OVER (PARTITION BY model_name ORDER BY trading_date) AS equity FROM days
+), curves AS (
+    SELECT *, equity / max(equity) OVER (PARTITION BY model_name ORDER BY trading_date) - 1 AS drawdown FROM grown
+)
+SELECT model_name, sum(day_rows)::BIGINT AS row_count, sum(errors) / row_count AS mae,
+    100 * sum(agreeing) / row_count AS sign_accuracy, count(ic) AS ic_days, avg(ic) AS rank_ic,
+    avg(hits) AS precision_at_10, arg_max(equity, trading_date) - 1 AS cumulative_return, min(drawdown) AS max_drawdown,
+    CASE WHEN count(*) > 1 THEN {share("avg(earned)", "stddev_samp(earned)")} END AS sharpe_ratio
+FROM curves GROUP BY model_name"""
