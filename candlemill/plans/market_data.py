@@ -1,5 +1,6 @@
 """Where models and dashboards get their prices, companies and features."""
 
+from collections.abc import Callable
 from datetime import date
 from functools import cached_property
 
@@ -57,6 +58,14 @@ class MarketData:
         """Rows that hold the symbol and date of every session at least once, at the cost of a plain scan."""
         return sessions.complete_bars(self._bars) if self._stored_features is None else self._stored_features
 
+    def input(self, name: str) -> DataFrame:
+        """A table of the data folder."""
+        return read_table(self.warehouse.spark, self.data_dir, name)
+
+    def stored_or(self, table: str, derive: Callable[[], DataFrame]) -> DataFrame:
+        """A table of the warehouse, or what ``derive`` gives if there is none."""
+        return self.warehouse.read(table) if self.warehouse.exists(table) else derive()
+
     def prices_on(self, day: date | None = None) -> DataFrame:
         """The price rows of a day, by default the latest."""
         return self.prices.where(F.col("trading_date") == day) if day else on_latest(self.prices, "trading_date")
@@ -117,11 +126,11 @@ class MarketData:
 
     @cached_property
     def _bars(self) -> DataFrame:
-        return read_table(self.warehouse.spark, self.data_dir, "trusted_bars")
+        return self.input("trusted_bars")
 
     @cached_property
     def _listings(self) -> DataFrame:
-        return read_table(self.warehouse.spark, self.data_dir, "company_listings")
+        return self.input("company_listings")
 
 
 def _until(rows: DataFrame, day: date | None) -> DataFrame:

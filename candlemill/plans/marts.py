@@ -9,6 +9,11 @@ from candlemill.functions.formulas import ColumnOrName
 from candlemill.sources.warehouse import Warehouse
 
 
+def mart_table(model_name: str, name: str) -> str:
+    """The warehouse table that holds one of a model's marts."""
+    return f"mart/{model_name}_{name}"
+
+
 @dataclass(frozen=True)
 class Marts:
     """The marts of one set of predictions, named ``mart/<model_name>_<name>`` and stamped with one run.
@@ -23,7 +28,7 @@ class Marts:
 
     def publish(self, name: str, rows: DataFrame, order_by: Sequence[ColumnOrName] = ()) -> DataFrame:
         """Replace one of this model's marts."""
-        return self.warehouse.publish(f"mart/{self.model_name}_{name}", rows, self.model_name, order_by)
+        return self.warehouse.publish(mart_table(self.model_name, name), rows, self.model_name, order_by)
 
     def report(self, name: str, summary: DataFrame) -> None:
         """Keep a one-row summary of a mart among the warehouse's reports."""
