@@ -128,7 +128,7 @@ def profile(table: str, labels: Iterable[str], dates: Iterable[str], numbers: It
     number_range = f"""SELECT '#', unnest(['mean', 'min', 'max']), NULL, unnest([avg(#), min(#), max(#)])
     FROM {table} HAVING count(#) > 0"""
     parts = ((commonest, labels), (date_range, dates), (number_range, numbers))
-    return " UNION ALL ".join(each(template, names, " UNION ALL ") for template, names in parts)
+    return " UNION ALL ".join(each(template, names, " UNION ALL ") for template, names in parts if names)
 
 
 def backtest(scored: str, score: str, can_buy: str, **choices: Iterable[float]) -> str:
