@@ -36,6 +36,7 @@ from candlemill.llm.shared_keys import Keys, is_shared, shared_keys, tags_of
 from candlemill.llm.tables import document_bytes, document_id, stage, stage_result
 from candlemill.llm.tasks import Columns, map_chunks, map_groups, values, with_computed
 from candlemill.llm.texts import Texts, binary_array
+from candlemill.operators.frames import union_all
 from candlemill.operators.skew import lookup
 
 MIN_BYTES = 50
@@ -90,7 +91,9 @@ def find_repeated_passages(
 
     records = docs.drop("removed_spans", "kept_bytes").select(document_id(), F.struct("*").alias("record"))
     inputs = {"text": F.col("record.text").cast("binary"), "shared": F.col("shared"), "firsts": F.col("firsts")}
-    judged = with_computed(records.join(findings, "doc_id", "left"), inputs, cut, _RESULT_SCHEMA)
+    # Rows without an id have no findings, and would all meet in one task of the join.
+    named, unnamed = records.where("doc_id IS NOT NULL"), records.where("doc_id IS NULL")
+    judged = with_computed(union_all([named.join(findings, "doc_id", "left"), unnamed]), inputs, cut, _RESULT_SCHEMA)
     return judged.select("record.*", "removed_spans", "kept_bytes")
 
 
