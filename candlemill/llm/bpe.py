@@ -27,6 +27,18 @@ from candlemill.llm.texts import Memo, Texts
 # The split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that Unicode has added since version 16, which is the one that tiktoken splits by. The regex
+# package knows them, so they are taken out of its classes, or token ids would change with its releases.
+_NEWER_CODE_POINTS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER = regex.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _NEWER_CODE_POINTS)
+_PATTERN_WITHOUT_NEWER = regex.sub(r"\\p\{.\}", lambda kind: f"[{kind[0]}--[{_NEWER}]]", f"(?V1){SPLIT_PATTERN}")
+
 # The query takes one step per merge over all rows of a word, so its cost is the square of the word's length. The rare
 # word beyond this many bytes, such as a run of a million spaces, is merged by the same rule with a heap.
 MAX_QUERY_WORD_BYTES = 2_000
@@ -163,7 +175,7 @@ class Codec:
         return decoded["bytes"].combine_chunks().take(rows).fill_null(b"")
 
     def _split_phrases(self, phrases: pa.Array) -> pa.ListArray:
-        words = list(map(regex.compile(SPLIT_PATTERN).findall, phrases.to_pylist()))
+        words = list(map(regex.compile(_pattern_for(phrases)).findall, phrases.to_pylist()))
         encoded = self._encode_words(pa.array(list(chain.from_iterable(words)), pa.large_string()))
         return _joined(encoded, offsets_of(np.fromiter(map(len, words), np.int64, len(words))))
 
@@ -207,6 +219,12 @@ class Codec:
         return self._database.sql(statement).to_arrow_table()
 
 
+def _pattern_for(phrases: pa.Array) -> str:
+    """The split pattern; in its slower form only if one of the phrases holds a newer character."""
+    has_newer = pc.any(pc.match_substring_regex(phrases, f"[{_NEWER}]")).as_py()
+    return _PATTERN_WITHOUT_NEWER if has_newer else SPLIT_PATTERN
+
+
 def _contract_with_heap(letters: list[int], merge_ranks: Mapping[tuple[int, int], int]) -> list[int]:
     """Merge the leftmost pair of lowest rank in a linked list of tokens, until none is left."""
     tokens = [None, *letters, None]

@@ -7,6 +7,7 @@ from random import Random
 
 import pyarrow as pa
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -40,6 +41,12 @@ def test_characters_of_every_kind(codec):
     assert_like_the_library(codec, [f"a{each}'s {each}1  {each}" for each in assigned])
 
 
+def test_letters_and_digits_of_recent_unicode_versions(codec):
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    recent = [each for each in known if unicodedata.category(each) == "Cn"]
+    assert_like_the_library(codec, [f"a{each}'s 1{each}'t {each}a" for each in recent])
+
+
 def test_words_on_both_sides_of_the_query_limit(codec):
     letters = "".join(Random(1).choices("etaoinsh", k=20_000))
     lengths = (MAX_QUERY_WORD_BYTES, MAX_QUERY_WORD_BYTES + 1, 20_000)
