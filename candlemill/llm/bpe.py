@@ -9,7 +9,6 @@ import heapq
 from collections.abc import Iterator, Mapping
 from contextlib import closing
 from functools import cached_property
-from itertools import chain
 
 import duckdb
 import numpy as np
@@ -38,6 +37,7 @@ _NEWER_CODE_POINTS = """
 """
 _NEWER = regex.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _NEWER_CODE_POINTS)
 _PATTERN_WITHOUT_NEWER = regex.sub(r"\\p\{.\}", lambda kind: f"[{kind[0]}--[{_NEWER}]]", f"(?V1){SPLIT_PATTERN}")
+_ONE_WORD = rf"^ ?[^\PL{_NEWER}]+$"
 
 # The query takes one step per merge over all rows of a word, so its cost is the square of the word's length. The rare
 # word beyond this many bytes, such as a run of a million spaces, is merged by the same rule with a heap.
@@ -73,9 +73,9 @@ WITH RECURSIVE tokens(word, start, stop, token, following, finished) AS (
 SELECT word, token FROM tokens WHERE finished ORDER BY word, start
 """
 
-# A token may hold part of a character, so its bytes are joined in hexadecimal.
+# A token may hold part of a character, so its bytes are joined as escaped text.
 _CONCATENATE = """
-SELECT text, count(*) AS tokens, unhex(string_agg(digits, '' ORDER BY place)) AS bytes
+SELECT text, count(*) AS tokens, string_agg(escaped, '' ORDER BY place)::BLOB AS bytes
 FROM sequences JOIN vocabulary USING (token) GROUP BY text
 """
 
@@ -132,7 +132,7 @@ class Codec:
         self._database.register("given_merges", merges)
         self._database.register("given_vocabulary", vocabulary)
         self._database.execute("CREATE TABLE merges AS SELECT * FROM given_merges")
-        self._database.execute("CREATE TABLE vocabulary AS SELECT token, hex(bytes) AS digits FROM given_vocabulary")
+        self._database.execute("CREATE TABLE vocabulary AS SELECT token, bytes::TEXT AS escaped FROM given_vocabulary")
         self._merges = merges
         self._token_bytes, self._tokens = vocabulary["bytes"].combine_chunks(), vocabulary["token"].combine_chunks()
         single_bytes = pa.array([bytes([byte]) for byte in range(256)], pa.large_binary())
@@ -166,8 +166,9 @@ class Codec:
         return pa.concat_arrays([self._concatenate(token_ids.take(rows)) for rows in parts])
 
     def _concatenate(self, token_ids: pa.ListArray) -> pa.Array:
-        text = owners_of(list_lengths(token_ids))
-        sequences = pa.table({"text": text, "place": np.arange(len(text)), "token": token_ids.flatten()})
+        text = owners_of(list_lengths(token_ids)).astype(np.int32)
+        place = np.arange(len(text), dtype=np.int32)
+        sequences = pa.table({"text": text, "place": place, "token": token_ids.flatten()})
         decoded = self._query(_CONCATENATE, sequences=sequences)
         if decoded["tokens"].to_numpy().sum() != len(text):
             raise ValueError("a token id is null or not in the vocabulary")
@@ -175,9 +176,8 @@ class Codec:
         return decoded["bytes"].combine_chunks().take(rows).fill_null(b"")
 
     def _split_phrases(self, phrases: pa.Array) -> pa.ListArray:
-        words = list(map(regex.compile(_pattern_for(phrases)).findall, phrases.to_pylist()))
-        encoded = self._encode_words(pa.array(list(chain.from_iterable(words)), pa.large_string()))
-        return _joined(encoded, offsets_of(np.fromiter(map(len, words), np.int64, len(words))))
+        words = _split(phrases)
+        return _joined(self._encode_words(words.values), words.offsets.to_numpy())
 
     def _contract_words(self, words: pa.Array) -> pa.ListArray:
         """The tokens of each word. One that is a token itself is not taken apart."""
@@ -219,6 +219,16 @@ class Codec:
         return self._database.sql(statement).to_arrow_table()
 
 
+def _split(phrases: pa.Array) -> pa.ListArray:
+    """The words of each phrase. Most phrases are one run of letters, and only the others go through the pattern."""
+    is_word = pc.match_substring_regex(phrases, _ONE_WORD).to_numpy(zero_copy_only=False)
+    others = phrases.filter(~is_word)
+    whole = list_array(np.arange(len(phrases) + 1), phrases)
+    split = pa.array(list(map(regex.compile(_pattern_for(others)).findall, others.to_pylist())), whole.type)
+    places = np.where(is_word, np.arange(len(whole)), len(whole) + np.cumsum(~is_word) - 1)
+    return pa.concat_arrays([whole, split]).take(places)
+
+
 def _pattern_for(phrases: pa.Array) -> str:
     """The split pattern; in its slower form only if one of the phrases holds a newer character."""
     has_newer = pc.any(pc.match_substring_regex(phrases, f"[{_NEWER}]")).as_py()

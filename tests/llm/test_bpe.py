@@ -60,6 +60,12 @@ def test_the_leftmost_of_equal_pairs_merges_first():
     assert found == [[256, 97], [256, 257], [256, 258], [259], [120, 121, 122, 122]]
 
 
+def test_every_token_decodes_to_its_bytes_even_if_they_look_like_an_escape(codec):
+    ranks = bpe_ranks()
+    sequences = [*([rank] for rank in ranks.values()), [ranks[bytes([byte])] for byte in b"\\x41\xff'"]]
+    assert codec.decode(pa.array(sequences, pa.list_(pa.int32()))).to_pylist() == [*ranks, b"\\x41\xff'"]
+
+
 def test_documents_encode_and_decode(spark):
     texts = [*ODD_TEXTS, *(prose(Random(seed), 50) for seed in range(200))]
     docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]))
