@@ -84,7 +84,8 @@ def find_repeated_passages(
     if not _INITIAL_DEPTH <= min_bytes <= _BLOCK:
         raise ValueError(f"min_bytes must be from {_INITIAL_DEPTH} to {_BLOCK}, not {min_bytes}")
     texts = docs.select(document_id(), document_bytes()).where("doc_id IS NOT NULL")
-    findings = stage_result(lambda: _first_occurrences(texts, min_bytes, max_bucket_fragments))
+    reused = _reused_ids(texts)
+    findings = stage_result(lambda: _first_occurrences(texts, reused, min_bytes, max_bucket_fragments))
 
     def cut(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return (_cut(chunk, min_bytes, whole_characters) for chunk in chunks)
@@ -92,8 +93,8 @@ def find_repeated_passages(
     records = docs.drop("removed_spans", "kept_bytes").select(document_id(), F.struct("*").alias("record"))
     inputs = {"text": F.col("record.text").cast("binary"), "shared": F.col("shared"), "firsts": F.col("firsts")}
     # Rows without an id have no findings, and would all meet in one task of the join.
-    named, unnamed = records.where("doc_id IS NOT NULL"), records.where("doc_id IS NULL")
-    judged = with_computed(union_all([named.join(findings, "doc_id", "left"), unnamed]), inputs, cut, _RESULT_SCHEMA)
+    named = _with_owners(records.where("doc_id IS NOT NULL"), "record.text", reused).join(findings, "owner", "left")
+    judged = with_computed(union_all([named, records.where("doc_id IS NULL")]), inputs, cut, _RESULT_SCHEMA)
     return judged.select("record.*", "removed_spans", "kept_bytes")
 
 
@@ -163,16 +164,34 @@ def anchored_fragments(texts: Texts, window: int) -> Fragments:
     return Fragments(text[inside], starts[inside], counts[inside], hashes)
 
 
-def _first_occurrences(texts: DataFrame, window: int, max_bucket_fragments: int) -> DataFrame:
-    """Per document its ``shared`` anchors and its ``firsts``: fragments, with the windows that no earlier one has."""
+def _reused_ids(texts: DataFrame) -> DataFrame | None:
+    """The ids that several rows have, if there are any."""
+    reused = stage(texts.groupBy("doc_id").agg((F.count("*") > 1).alias("reused")).where("reused"))
+    return None if reused.isEmpty() else reused
+
+
+def _with_owners(rows: DataFrame, text: str, reused: DataFrame | None) -> DataFrame:
+    """Add the ``owner`` under which a row's findings are gathered, so that no list covers more than one text.
+
+    It is the id, which shuffles smaller than a hash, unless that is reused.
+    """
+    if reused is None:
+        return rows.withColumn("owner", F.col("doc_id"))
+    owner = F.expr(f"if(reused, xxhash64(doc_id, binary({text})), doc_id)")
+    return lookup(rows, reused, ["doc_id"], spread_by=[text]).withColumn("owner", owner).drop("reused")
+
+
+def _first_occurrences(texts: DataFrame, reused: DataFrame | None, window: int, max_bucket_fragments: int) -> DataFrame:
+    """Per owner its ``shared`` anchors and its ``firsts``: fragments, with the windows that no earlier document has."""
     total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    anchors = shared_keys(texts, partial(_anchors, window=window), 1.5 * total_bytes / _reach(window))
-    anchors = stage(anchors.withColumnRenamed("owner", "doc_id"))
+    owned = _with_owners(texts, "text", reused)
+    anchors = stage(shared_keys(owned, partial(_anchors, window=window), 1.5 * total_bytes / _reach(window)))
+    anchored = owned.join(anchors, "owner")
 
     def extract(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return (_fragment_rows(chunk, window) for chunk in chunks)
 
-    occurrences = map_chunks(texts.join(anchors, "doc_id"), extract, "anchor int, fragment binary, doc_id long")
+    occurrences = map_chunks(anchored, extract, "anchor int, fragment binary, doc_id long")
     fragments = stage(occurrences.groupBy("anchor", "fragment").agg(F.min("doc_id").alias("doc_id")))
     firsts = map_groups(
         _in_buckets(fragments, window, max_bucket_fragments),
@@ -180,8 +199,22 @@ def _first_occurrences(texts: DataFrame, window: int, max_bucket_fragments: int)
         partial(_refine, window=window),
         "doc_id long, fragment long, windows long",
     )
-    listed = F.collect_list(F.struct("fragment", "windows")).alias("firsts")
-    return anchors.join(firsts.repartition("doc_id").groupBy("doc_id").agg(listed), "doc_id", "left")
+    by_owner = _handed_to_owners(firsts, anchored, reused, window).repartition("owner").groupBy("owner")
+    return anchors.join(by_owner.agg(F.collect_list(F.struct("fragment", "windows")).alias("firsts")), "owner", "left")
+
+
+def _handed_to_owners(firsts: DataFrame, anchored: DataFrame, reused: DataFrame | None, window: int) -> DataFrame:
+    """The firsts with an ``owner`` in place of their id. Under a reused id, each text gets those that it holds."""
+    if reused is None:
+        return firsts.withColumnRenamed("doc_id", "owner")
+
+    def extract(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return (_holder_rows(chunk, window) for chunk in chunks)
+
+    holders = map_chunks(anchored.where("owner != doc_id"), extract, "doc_id long, fragment long, owner long")
+    holders, firsts = stage(holders.distinct()), stage(firsts)
+    handed = lookup(holders, firsts, ["doc_id", "fragment"], "inner", spread_by=["owner"]).drop("doc_id")
+    return handed.unionByName(firsts.join(reused, "doc_id", "anti").withColumnRenamed("doc_id", "owner"))
 
 
 def _in_buckets(fragments: DataFrame, window: int, max_fragments: int) -> DataFrame:
@@ -203,8 +236,7 @@ def _in_buckets(fragments: DataFrame, window: int, max_fragments: int) -> DataFr
 
 def _anchors(chunk: pa.RecordBatch, window: int) -> Keys:
     fragments = anchored_fragments(Texts(chunk["text"]), window)
-    doc_ids = values(chunk, "doc_id")[fragments.text]
-    return Keys(fragments.anchor, doc_ids, doc_ids)
+    return Keys(fragments.anchor, values(chunk, "owner")[fragments.text], values(chunk, "doc_id")[fragments.text])
 
 
 def _shared_fragments(texts: Texts, shared: pa.ListArray, window: int) -> Fragments:
@@ -223,6 +255,16 @@ def _fragment_rows(chunk: pa.RecordBatch, window: int) -> Columns:
     }
 
 
+def _holder_rows(chunk: pa.RecordBatch, window: int) -> Columns:
+    texts = Texts(chunk["text"])
+    fragments = _shared_fragments(texts, chunk["shared"], window)
+    return {
+        "doc_id": values(chunk, "doc_id")[fragments.text],
+        "fragment": texts.hashes(fragments.start, fragments.windows + window - 1).view(np.int64),
+        "owner": values(chunk, "owner")[fragments.text],
+    }
+
+
 def _refine(chunk: pa.RecordBatch, bucket_offsets: np.ndarray, window: int) -> Iterator[Columns]:
     """For whole buckets of fragments, the asked windows of each that no document with a smaller id holds."""
     bucket_starts = bucket_offsets[:-1]
