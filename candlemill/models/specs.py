@@ -46,13 +46,17 @@ class Forest:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Trees grown in turn on the errors so far; stops early once the validation rows stop improving."""
+    """Trees grown in turn on the errors so far.
+
+    Given validation rows, the model ends at the tree that suits them best, once ``patience`` more have done no better.
+    """
 
     trees: int
     depth: int
     learning_rate: float
     bins: int = 256
     sampling: float = 0.8
+    patience: int = 20
 
     def estimator(self, classify: bool) -> Estimator:
         """The MLlib estimator with these settings."""
@@ -63,7 +67,6 @@ class Boosting:
             stepSize=self.learning_rate,
             subsamplingRate=self.sampling,
             featureSubsetStrategy=str(self.sampling),
-            validationTol=0.0,
             seed=SEED,
         )
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml import Model
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
@@ -48,20 +48,19 @@ class TreeModel:
     def fit(cls, spec: ModelSpec, examples: DataFrame, fold: Fold, weight: Column | None = None) -> "TreeModel":
         """Fit on the fold's training period. Its validation period can only stop boosting early."""
         estimator = spec.ensemble.estimator(classify=spec.classes is not None).setWeightCol("weight")
-        used = fold.train.of(examples)
-        if isinstance(spec.ensemble, Boosting):
+        boosts = isinstance(spec.ensemble, Boosting)
+        if boosts:
             enable_checkpoints(examples.sparkSession)
-            if fold.validation:
-                estimator.setValidationIndicatorCol("is_validation")
-                used = used.union(fold.validation.of(examples))
-        rows = in_fixed_layout(used, fold.train.rows, len(spec.inputs))
-        columns = (
-            FEATURES,
-            F.lit(1.0 if weight is None else weight).alias("weight"),
-            (F.col("trading_date") > fold.train.end).alias("is_validation"),
-        )
-        fits = [partial(estimator.copy().fit, rows.select(*columns, label)) for label in _labels(spec)]
-        members = concurrently(examples.sparkSession, *fits)
+        train = in_fixed_layout(fold.train.of(examples), fold.train.rows, len(spec.inputs))
+
+        def fit_member(label: Column) -> Model:
+            columns = (FEATURES, F.lit(1.0 if weight is None else weight).alias("weight"), label)
+            if not (boosts and fold.validation):
+                return estimator.copy().fit(train.select(*columns))
+            validation = fold.validation.of(examples).select(*columns)
+            return _stopped_early(estimator.copy(), train.select(*columns), validation, spec.ensemble.patience)
+
+        members = concurrently(examples.sparkSession, *(partial(fit_member, label) for label in _labels(spec)))
         task = (spec.name, spec.inputs, spec.outputs, spec.target, spec.horizon)
         return cls(*task, spec.log_scale, spec.baseline, members)
 
@@ -136,6 +135,24 @@ class TreeModel:
         return small_table(spark, rows, "feature string, importance double, rank int")
 
 
+def _stopped_early(booster: Estimator, train: DataFrame, validation: DataFrame, patience: int) -> Model:
+    """The trees up to the one with the least validation error, once ``patience`` more have not lowered it.
+
+    MLlib's own rule stops at the first tree that does not help, which on noisy targets is often the second. It can
+    neither extend nor cut a fitted model, but seeded fits begin with the same trees. So their number is doubled until
+    the best lies far enough behind, and that many are fitted again.
+    """
+    limit, trees = booster.getMaxIter(), max(patience, 1)
+    while True:
+        trees = min(2 * trees, limit)
+        model = booster.fit(train, {booster.maxIter: trees})
+        loss = [model.getLossType()] if isinstance(model, GBTRegressionModel) else []
+        errors = list(model.evaluateEachIteration(validation, *loss))
+        best = errors.index(min(errors)) + 1
+        if trees == limit or trees - best >= patience:
+            return model if best == trees else booster.fit(train, {booster.maxIter: best})
+
+
 def _baseline(task: ModelSpec | TreeModel) -> Column:
     """What the trees' answer is added to, on the scale that they are fitted on."""
     if task.baseline is None:

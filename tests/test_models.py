@@ -102,6 +102,17 @@ def test_boosting_stops_when_the_validation_rows_stop_improving(outcomes):
     assert 1 <= fit(spec, outcomes).members[0].getNumTrees < 20
 
 
+def test_boosting_gets_past_trees_that_do_not_help_and_ends_at_the_best(outcomes):
+    spec = replace(RETURN_MODEL, splits=(0.7, 0.85)).boosted(trees=16, depth=1, learning_rate=0.5, sampling=0.03)
+    with examples_for(spec, outcomes) as examples:
+        fold = Calendar.of(examples).split(*spec.splits)
+        validation = fold.validation.of(examples).selectExpr("features", "target_return AS label", "1D AS weight")
+        fitted = (TreeModel.fit(spec, examples, each).members[0] for each in (fold, replace(fold, validation=None)))
+        kept, unstopped = (list(member.evaluateEachIteration(validation, "squared")) for member in fitted)
+    assert kept == pytest.approx(unstopped[: np.argmin(unstopped) + 1], rel=1e-9)
+    assert (np.diff(kept) > 0).any()
+
+
 def test_a_tree_that_corrects_little_counts_little_in_the_importances(spark, outcomes, warehouse):
     steps = F.expr("if(return_1d > 0, 10D, 0) + if(body_ratio > 0.5, 0.5D, 0)")
     rounded = outcomes.withColumns({"return_1d": F.signum("return_1d"), "target_return": steps})
