@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.signals import same_direction
 from candlemill.models.examples import PREDICTION_CONTEXT, examples_for
-from candlemill.models.specs import OUTPERFORMANCE_MODEL, PRICE_MODEL, RETURN_MODEL, SIGNAL_MODEL, ModelSpec
+from candlemill.models.specs import (
+    OUTPERFORMANCE_MODEL,
+    PRICE_MODEL,
+    PRICE_MOVE_MODEL,
+    RETURN_MODEL,
+    SIGNAL_MODEL,
+    ModelSpec,
+)
 from candlemill.models.trees import TreeModel
 from candlemill.operators import forecasts, outperformance, signal_tables
 from candlemill.operators.labels import with_outperformance
@@ -36,6 +43,14 @@ def train_price_model(
     return settled.select(*SESSION_KEY, *columns, same_direction().alias("direction_correct"))
 
 
+def train_boosted_price_model(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Boost trees on the move from today's close until the validation rows stop improving, and publish the forecasts.
+
+    It saves the same model name and marts as ``train_price_model``, so ``score_latest_prices`` uses whichever ran last.
+    """
+    return train_price_model(spark, data_dir, warehouse_dir, PRICE_MOVE_MODEL.boosted())
+
+
 def run_price_model(outcomes: DataFrame, warehouse: Warehouse, spec: ModelSpec = PRICE_MODEL) -> DataFrame:
     """The price model with its forecast, accuracy, top-return, backtest, metrics and insight marts."""
     settled = forecasts.settled_price_forecasts(_fit_and_test(outcomes, spec, warehouse))
@@ -149,4 +164,11 @@ def _publish_importances(model: TreeModel, folder: str, warehouse: Warehouse) ->
     return warehouse.publish(f"mart/{model.name}_feature_importance", ranked, model.name)
 
 
-JOBS = (train_price_model, feature_importance, train_return_model, train_signal_model, train_outperformance_model)
+JOBS = (
+    train_price_model,
+    train_boosted_price_model,
+    feature_importance,
+    train_return_model,
+    train_signal_model,
+    train_outperformance_model,
+)

@@ -40,3 +40,9 @@ def logistic_optimum(inputs: np.ndarray, label: np.ndarray) -> Callable[[np.ndar
         curvature = design.T @ (design * (weight * chance * (1 - chance))[:, None]) + penalty
         coefficients -= np.linalg.solve(curvature, design.T @ (weight * (chance - label)) + penalty @ coefficients)
     return predict
+
+
+def error_against_no_change(forecasts: pd.DataFrame) -> float:
+    """The mean absolute error of price forecasts, as a share of that of forecasting today's close."""
+    errors = forecasts[["predicted_close", "close"]].sub(forecasts.target_close, axis=0).abs().mean()
+    return errors["predicted_close"] / errors["close"]
