@@ -45,14 +45,12 @@ _FINDING_SCHEMA = "node binary, root binary, links long"
 class EmbeddingSettings:
     """What makes two vectors near duplicates, and how thoroughly they are searched for.
 
-    A pair is missed if neither vector visits the cell of the other, or if its estimate is more than
-    ``confidence_deviations`` too low; both are rare even at the threshold. There are about as many cells as the square
-    root of the number of vectors. They are fitted on 32 vectors each, but on no more than about ``max_sample_values``
-    components in all.
+    The cells lose no pair. One is missed only if its estimate is more than ``confidence_deviations`` too low, which
+    is rare even at the threshold. There are about as many cells as the square root of the number of vectors. They
+    are fitted on 32 vectors each, but on no more than about ``max_sample_values`` components in all.
     """
 
     threshold: float = 0.9
-    border_deviations: float = 2.0
     confidence_deviations: float = 2.5
     max_sample_values: int = 1 << 23
     block_vectors: int = 1024
@@ -121,7 +119,7 @@ class _Search:
     def _index(self, nodes: pa.RecordBatch, length: int) -> Columns:
         cells, radius = self._cells(length), math.sqrt(max(2 - 2 * self._settings.threshold, 0))
         rotated = cells.rotate(_matrix(nodes["vector"]))
-        home, nearby = cells.locate(rotated, radius, self._settings.border_deviations)
+        home, nearby = cells.locate(rotated, radius)
         visitor, cell = np.nonzero(nearby)
         offsets = rotated[visitor] - cells.centres[cell]
         codes = encode(offsets)

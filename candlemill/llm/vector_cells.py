@@ -11,33 +11,31 @@ _ROWS_AT_ONCE = 1024
 
 
 class Cells(NamedTuple):
-    """A ``rotation``, the cells' ``centres`` after it, and in how many ``directions`` the vectors of a cell vary."""
+    """A ``rotation``, and the cells' ``centres`` after it."""
 
     rotation: np.ndarray
     centres: np.ndarray
-    directions: float
 
     def rotate(self, vectors: np.ndarray) -> np.ndarray:
         """The vectors at length 1 in the rotated space."""
         vectors = rescaled(vectors)
         return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32) @ self.rotation
 
-    def locate(self, rotated: np.ndarray, radius: float, deviations: float) -> tuple[np.ndarray, np.ndarray]:
+    def locate(self, rotated: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
         """The cell of each vector, and a mask of the cells, its own included, in which to look for its neighbours.
 
-        A neighbour at ``radius`` in a random direction comes about ``radius / sqrt(directions)`` nearer to a given
-        border. Borders within ``deviations`` times that are crossed, which in few dimensions is all within reach.
+        Borders within half the ``radius`` are crossed. The distances of two vectors from the border between their
+        cells add up to no more than their own distance, so of any two neighbours one looks in the cell of the other.
         """
         closeness, squares = _closeness(rotated, self.centres), (self.centres**2).sum(axis=1)
         home = closeness.argmax(axis=1)
         apart = np.sqrt(np.maximum(squares[home, None] - 2 * _closeness(self.centres[home], self.centres), 0))
-        reach = radius * min(1.0, deviations / self.directions**0.5)
-        return home, closeness.max(axis=1, keepdims=True) - closeness <= reach * apart + 1e-6
+        return home, closeness.max(axis=1, keepdims=True) - closeness <= radius / 2 * apart + 1e-6
 
 
 def single_cell(length: int, seed: int) -> Cells:
     """The whole sphere as one cell."""
-    return Cells(random_rotation(length, seed), np.zeros((1, length), np.float32), float(length))
+    return Cells(random_rotation(length, seed), np.zeros((1, length), np.float32))
 
 
 def fit_cells(sample: np.ndarray, count: int, seed: int) -> Cells:
@@ -50,10 +48,7 @@ def fit_cells(sample: np.ndarray, count: int, seed: int) -> Cells:
         _, home, sizes = np.unique(nearest, return_inverse=True, return_counts=True)
         sums = np.add.reduceat(rotated[np.argsort(home, kind="stable")], np.cumsum(sizes) - sizes)
         centres = (sums / sizes[:, None]).astype(np.float32)
-    residuals = rotated - centres[home]
-    scatter = (residuals.T @ residuals).astype(float)
-    directions = np.trace(scatter) ** 2 / (scatter**2).sum() if scatter.any() else 1.0
-    return Cells(cells.rotation, centres, float(directions))
+    return Cells(cells.rotation, centres)
 
 
 def rescaled(vectors: np.ndarray) -> np.ndarray:

@@ -64,9 +64,18 @@ def test_a_crowded_cell_in_small_tiles_counts_every_link_once(spark):
     crowd = at_cosine(random, centre, 0.945) * random.uniform(0.1, 9, (150, 1))
     strangers = random.standard_normal((200, 24))
     vectors = random.permutation(np.concatenate([crowd, crowd[:20], centre[:30], *chain, strangers]))
-    thorough = EmbeddingSettings(border_deviations=3, block_vectors=25)
+    tiled = EmbeddingSettings(block_vectors=25)
     with as_if_large(spark):
-        assert_rows(near_duplicate_vectors(table(spark, enumerate(vectors.tolist())), thorough), brute_force(vectors))
+        assert_rows(near_duplicate_vectors(table(spark, enumerate(vectors.tolist())), tiled), brute_force(vectors))
+
+
+def test_large_groups_with_cells_of_their_own_are_linked_to_each_other(spark):
+    random = np.random.default_rng(3)
+    firsts = unit(random.standard_normal((3, 1, 64)))
+    seconds = [at_cosine(random, first, cosine) for first, cosine in zip(firsts, (0.91, 0.93, 0.95))]
+    groups = [at_cosine(random, np.repeat(centre, 250, axis=0), 0.9999) for centre in (*firsts, *seconds)]
+    vectors = np.concatenate([*groups, random.standard_normal((2000, 64))])
+    assert_rows(near_duplicate_vectors(table(spark, enumerate(vectors.tolist()))), brute_force(vectors))
 
 
 def test_odd_vectors_and_ids(spark):
