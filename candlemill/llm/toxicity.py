@@ -1,9 +1,9 @@
 """Toxicity scores from a support vector machine over sentences, with a subsequence string kernel.
 
 The kernel of two sentences is the sum of ``string_kernel`` over their pairs of words. It is approximated by the
-Nyström method on a few hundred landmark words, so the margin of a sentence is a bias plus one number per word, which
-a task computes once per distinct word. The margin of a text is that of its worst sentence plus those of all its
-other toxic ones, wherever they stand.
+Nyström method on landmark words: every word that keeps to toxic texts, and some clean ones that look alike. So the
+margin of a sentence is a bias plus one number per word, which a task computes once per distinct word. The margin of a
+text is that of its worst sentence plus those of all its other toxic ones, wherever they stand.
 """
 
 from collections.abc import Iterable, Iterator
@@ -43,7 +43,6 @@ class TrainingSettings:
 
     max_documents: int = 1_500
     max_characters: int = 4_000_000
-    suspect_landmarks: int = 128
     lookalike_landmarks: int = 64
     penalty: float = 10.0
 
@@ -149,7 +148,6 @@ def _fit_sentences(sentences: Sentences, toxic: np.ndarray, settings: TrainingSe
     in_toxic_text = toxic[sentences.text[sentences.sentence]]
     if in_toxic_text.all() or not in_toxic_text.any() or not len(clues := _clues(sentences, toxic)):
         return ToxicityModel([], [], 1.0 if toxic.any() and toxic.all() else -1.0)
-    clues = clues[: settings.suspect_landmarks]
     suspects = sentences.vocabulary.take(clues)
     clean_words = sentences.vocabulary.take(np.unique(sentences.word[~in_toxic_text]))
     words = pa.concat_arrays([suspects, _most_alike(clean_words, suspects, settings.lookalike_landmarks)]).unique()

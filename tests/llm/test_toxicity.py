@@ -11,7 +11,14 @@ import pytest
 from candlemill.llm import string_kernel
 from candlemill.llm.sentences import split_sentences
 from candlemill.llm.string_kernel import kernel_matrix, nystroem_map, subsequences
-from candlemill.llm.toxicity import ToxicityModel, TrainingSettings, score_toxicity, train_toxicity_model
+from candlemill.llm.toxicity import (
+    ToxicityModel,
+    TrainingSettings,
+    fit_model,
+    model_scores,
+    score_toxicity,
+    train_toxicity_model,
+)
 from candlemill.sources.literals import small_table
 from tests.llm.corpus import ODD_TEXTS, as_if_large, documents, prose, with_clashing_columns
 from tests.support import column
@@ -89,6 +96,17 @@ def test_gapped_and_padded_insults_are_found(spark, model):
     assert predictions(spark, model, [f"It is the {word} of the day." for word in disguises]) == [1] * len(disguises)
 
 
+def test_the_rarest_of_many_insults_are_learnt():
+    random = Random(3)
+    insults = ["".join(random.choices("bcdfgjklmpqrsvwxz", k=8)) for _ in range(160)]
+    toxic = [f"{prose(random, 12)} {insult}" for insult in insults for _ in range(9)]
+    clean = [prose(random, 40) for _ in range(1400)]
+    model = fit_model(pa.array(toxic + clean), np.arange(len(toxic + clean)) < len(toxic))
+    unseen = [pa.array([f"It is the {word} of the day." for word in insults]), pa.array([prose(random, 200)])]
+    insulting, harmless = model_scores(model, unseen)
+    assert (insulting >= 0.5).sum() == len(insults) and harmless.max() < 0.5
+
+
 def test_the_end_of_a_long_text_counts_and_odd_texts_are_clean(spark, model):
     long_text = prose(Random(2), 50_000)
     texts = [f"{long_text} dwerp", long_text, *ODD_TEXTS]
