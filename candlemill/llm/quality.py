@@ -6,7 +6,7 @@ distance, which runs from 0 for equal histograms to 1 for disjoint ones.
 """
 
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -16,11 +16,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from candlemill.llm.arrays import in_company, mix, ranges, run_heads, sums_between, window_hashes
-from candlemill.llm.tables import document_text, stage
+from candlemill.llm.tables import document_text, stage, stage_result
 from candlemill.llm.tasks import Columns, map_chunks, with_computed
 from candlemill.llm.texts import Texts, code_points
+from candlemill.operators.skew import lookup
 from candlemill.sources.scratch import scratch_scope
 
 SYMBOLS = "#*$%&|<>"
@@ -52,8 +54,8 @@ class QualityRules:
     min_words_to_compare: int = 50
     # A word is common if it is at least this share of the words of its language.
     common_word_share: float = 0.004
-    # Only the largest languages get a reference, which bounds what is sent to the tasks.
     min_reference_words: int = 2_000
+    # So many references, of the largest languages, are sent to all tasks. The others are joined to their documents.
     max_references: int = 200
 
 
@@ -79,14 +81,24 @@ def judge_quality(
       What a text of that length would show by chance is taken off. They are null, and reject nothing, if the text
       is too short or there is no reference. The second is also null if the text's own language has no reference.
 
-    Without ``references`` they are learnt from ``docs``. A null language is a language of its own.
+    Without ``references`` they are learnt from ``docs``, and a text is compared with that of its own language and
+    those of the ``max_references`` largest. A null language is a language of its own.
     """
-    references = language_references(docs, rules) if references is None else references
+    others = None
+    if references is None:
+        largest, others = _largest_and_others(_reference_table(docs, rules), rules)
+        references = [_reference(row, rules) for row in largest.values()]
 
     def judge(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         return (_verdicts(_Profiles(chunk, rules), references, rules) for chunk in chunks)
 
-    return with_computed(docs, {"text": document_text(), "language": _language()}, judge, _RESULT_SCHEMA)
+    if others is None:
+        return with_computed(docs, {"text": document_text(), "language": _language()}, judge, _RESULT_SCHEMA)
+    results = StructType.fromDDL(_RESULT_SCHEMA).names
+    texts = docs.drop(*results).select(document_text(), _language().alias("language"), F.struct("*").alias("document"))
+    inputs = {name: F.col(name) for name in ("text", "language", "own")}
+    judged = with_computed(_with_own_row(texts, list(largest), others), inputs, judge, _RESULT_SCHEMA)
+    return judged.select("document.*", *results)
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -96,36 +108,9 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
 
 
 def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> list[Reference]:
-    """The references of the corpus, from exact counts over all documents that pass the base rules.
-
-    A first pass narrows down which words can be common, so that the vocabulary is never shuffled.
-    """
-    texts = docs.select(document_text(), _language().alias("language"))
+    """All references of the corpus, from exact counts over all documents that pass the base rules."""
     with scratch_scope():
-        totals, candidates = _common_word_candidates(texts, rules)
-        if not totals:
-            return []
-
-        def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for chunk in chunks:
-                yield from _reference_counts(_Profiles(chunk, rules), candidates)
-
-        counts = map_chunks(texts, count, "language string, item long, step long, count long")
-        counts = stage(counts.groupBy("language", "item", "step").agg(F.sum("count").alias("count")))
-        of_class = Window.partitionBy("language", "item")
-        is_late = F.sum("count").over(of_class.orderBy("step")) * 2 >= F.sum("count").over(of_class)
-        late = counts.where("step IS NOT NULL").withColumn("is_late", is_late).where("is_late")
-        medians = {row[:2]: row[2] for row in late.groupBy("language", "item").min("step").collect()}
-        uses = {row[:2]: row[3] for row in counts.where("step IS NULL").collect()}
-
-    def reference(language: str) -> Reference:
-        class_shares = np.array([medians[language, item] + 0.5 for item in range(len(CHARACTER_CLASSES))])
-        shares = {word: uses[language, item] / totals[language] for item, word in enumerate(candidates[language])}
-        common = {word: share for word, share in shares.items() if share >= rules.common_word_share}
-        word_shares = np.array([*common.values(), max(0.0, 1 - sum(common.values()))])
-        return Reference(language, class_shares / class_shares.sum(), list(common), word_shares)
-
-    return [reference(language) for language in sorted(totals)]
+        return [_reference(row, rules) for row in sorted(_reference_table(docs, rules).collect())]
 
 
 def jensen_shannon_distance(counts: np.ndarray, shares: np.ndarray, draws: np.ndarray | float) -> np.ndarray:
@@ -140,7 +125,7 @@ class _Profiles:
     """The counts of one chunk of documents, each computed when it is first asked for."""
 
     def __init__(self, chunk: pa.RecordBatch, rules: QualityRules):
-        self.languages = chunk["language"]
+        self.languages, self._chunk = chunk["language"], chunk
         self._rules, self._column, self._texts = rules, chunk["text"], Texts(chunk["text"])
         starts, stops, self._word_offsets = self._texts.words()
         coded = self._texts.strings(starts, stops).dictionary_encode()
@@ -216,9 +201,76 @@ class _Profiles:
         for language in sorted(set(languages[~self.base_failed])):
             yield language, (languages == language) & ~self.base_failed
 
+    def own_rows(self) -> Iterator[tuple[dict, np.ndarray]]:
+        """Each row of a language that is joined to documents here, with the places of those."""
+        if "own" in self._chunk.column_names:
+            joined = np.flatnonzero(self._chunk["own"].is_valid())
+            languages = self.languages.take(joined).dictionary_encode().indices.to_numpy()
+            for places in (joined[languages == language] for language in np.unique(languages)):
+                yield self._chunk["own"][places[0]].as_py(), places
+
+    def take(self, places: np.ndarray) -> "_Profiles":
+        return _Profiles(self._chunk.select(["text", "language"]).take(places), self._rules)
+
+
+def _reference_table(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    """One row of counts for each language with enough words, from which ``_reference`` makes its reference.
+
+    A first pass narrows down which words can be common, so that the vocabulary is never shuffled.
+    """
+    texts = docs.select(document_text(), _language().alias("language"))
+
+    def build() -> DataFrame:
+        candidates = stage(_common_word_candidates(texts, rules))
+        largest, others = _largest_and_others(candidates, rules)
 
-def _common_word_candidates(texts: DataFrame, rules: QualityRules) -> tuple[dict[str, int], dict[str, list[str]]]:
-    """For each language that gets a reference, its number of words and a short list that holds all its common ones.
+        def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for profiles in (_Profiles(chunk, rules) for chunk in chunks):
+                rows = [*largest.values(), *(row for row, _ in profiles.own_rows())]
+                yield from _reference_counts(profiles, {row["language"]: row["words"] for row in rows})
+
+        listed = texts if others is None else _with_own_row(texts, list(largest), others)
+        counts = map_chunks(listed, count, "language string, item long, step long, count long")
+        counts = stage(counts.groupBy("language", "item", "step").agg(F.sum("count").alias("count")))
+        of_class = Window.partitionBy("language", "item")
+        is_late = F.sum("count").over(of_class.orderBy("step")) * 2 >= F.sum("count").over(of_class)
+        late = counts.where("step IS NOT NULL").withColumn("is_late", is_late).where("is_late")
+        medians = _by_item(late.groupBy("language", "item").agg(F.min("step").alias("medians")), "medians")
+        uses = _by_item(counts.where("step IS NULL").withColumnRenamed("count", "uses"), "uses")
+        return candidates.join(medians, "language").join(uses, "language", "left")
+
+    return stage_result(build)
+
+
+def _by_item(rows: DataFrame, name: str) -> DataFrame:
+    """For each language, the values of a column as a list in the order of ``item``."""
+    return rows.groupBy("language").agg(F.sort_array(F.collect_list(F.struct("item", name)))[name].alias(name))
+
+
+def _reference(row: Mapping, rules: QualityRules) -> Reference:
+    class_shares = np.array(row["medians"]) + 0.5
+    shares = {word: uses / row["total"] for word, uses in zip(row["words"], row["uses"] or [])}
+    common = {word: share for word, share in shares.items() if share >= rules.common_word_share}
+    word_shares = np.array([*common.values(), max(0.0, 1 - sum(common.values()))])
+    return Reference(row["language"], class_shares / class_shares.sum(), list(common), word_shares)
+
+
+def _largest_and_others(table: DataFrame, rules: QualityRules) -> tuple[dict[str, dict], DataFrame | None]:
+    """The rows of the largest languages by name, and a table of the other rows if there are any."""
+    rows = table.orderBy(F.desc("total"), "language").take(rules.max_references + 1)
+    largest = {row.language: row.asDict() for row in rows[: rules.max_references]}
+    return largest, table.where(~F.col("language").isin(list(largest))) if len(rows) > len(largest) else None
+
+
+def _with_own_row(texts: DataFrame, largest: list[str], others: DataFrame) -> DataFrame:
+    """Add ``own``, the row of ``others`` for each text's language. Texts of the ``largest`` are not shuffled for it."""
+    is_large, rows = F.col("language").isin(largest), others.select("language", F.struct("*").alias("own"))
+    joined = lookup(texts.where(~is_large), rows, ["language"], spread_by=["text"])
+    return texts.where(is_large).unionByName(joined, allowMissingColumns=True)
+
+
+def _common_word_candidates(texts: DataFrame, rules: QualityRules) -> DataFrame:
+    """For each language with enough words, their ``total`` and a short list of ``words`` with all its common ones.
 
     A chunk reports the words with half the common share. Those that it leaves out add up to less than that half,
     so the reports of a common word add up to more than the other half. At most 2 / share words can do so.
@@ -235,11 +287,9 @@ def _common_word_candidates(texts: DataFrame, rules: QualityRules) -> tuple[dict
     reports = map_chunks(texts, report, "language string, word string, count long")
     reports = stage(reports.groupBy("language", "word").agg(F.sum("count").alias("count")))
     sizes = reports.where(F.isnull("word") & (F.col("count") >= max(rules.min_reference_words, 1)))
-    largest = sizes.orderBy(F.desc("count"), "language").limit(rules.max_references)
-    listed = reports.join(F.broadcast(largest.selectExpr("language", "count AS total")), "language")
+    listed = reports.join(sizes.selectExpr("language", "count AS total"), "language")
     listed = listed.where(F.col("count") >= F.col("total") * half_share)
-    rows = listed.groupBy("language", "total").agg(F.sort_array(F.collect_list("word")).alias("words")).collect()
-    return {row.language: row.total for row in rows}, {row.language: row.words for row in rows}
+    return listed.groupBy("language", "total").agg(F.sort_array(F.collect_list("word")).alias("words"))
 
 
 def _reference_counts(profiles: _Profiles, candidates: dict[str, list[str]]) -> Iterator[Columns]:
@@ -260,16 +310,27 @@ def _reference_counts(profiles: _Profiles, candidates: dict[str, list[str]]) ->
         }
 
 
-def _verdicts(profiles: _Profiles, references: Sequence[Reference], rules: QualityRules) -> Columns:
+def _distances(profiles: _Profiles, references: Sequence[Reference]) -> np.ndarray:
+    """How far each document is from the nearest reference: a row by characters, and a row by words."""
     by_characters, by_words = np.full((2, len(profiles)), np.nan)
     draws = profiles.n_words / _WORDS_PER_CHARACTER_DRAW
     for _, class_shares, words, word_shares in references:
         word_counts = profiles.word_counts(words)
         by_characters = np.fmin(by_characters, jensen_shannon_distance(profiles.class_counts, class_shares, draws))
         by_words = np.fmin(by_words, jensen_shannon_distance(word_counts, word_shares, profiles.n_words))
+    return np.stack([by_characters, by_words])
+
+
+def _verdicts(profiles: _Profiles, references: Sequence[Reference], rules: QualityRules) -> Columns:
+    distances = _distances(profiles, references)
     known = pc.is_in(profiles.languages, pa.array([reference.language for reference in references], pa.string()))
+    known = known.to_numpy(zero_copy_only=False, writable=True)
+    for row, places in profiles.own_rows():
+        from_own = _distances(profiles.take(places), [_reference(row, rules)])
+        distances[:, places], known[places] = np.fmin(distances[:, places], from_own), True
+    by_characters, by_words = distances
     by_characters[profiles.class_counts.sum(axis=1) < rules.min_characters_to_compare] = np.nan
-    by_words[(profiles.n_words < rules.min_words_to_compare) | ~known.to_numpy(zero_copy_only=False)] = np.nan
+    by_words[(profiles.n_words < rules.min_words_to_compare) | ~known] = np.nan
     diverges = (by_characters > rules.max_character_distance) | (by_words > rules.max_word_distance)
     return {
         "n_words": profiles.n_words,

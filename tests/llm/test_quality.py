@@ -6,7 +6,13 @@ from random import Random
 import numpy as np
 import pytest
 
-from candlemill.llm.quality import drop_low_quality, jensen_shannon_distance, judge_quality, language_references
+from candlemill.llm.quality import (
+    QualityRules,
+    drop_low_quality,
+    jensen_shannon_distance,
+    judge_quality,
+    language_references,
+)
 from tests.llm.corpus import COMMON_WORDS, ODD_TEXTS, as_if_large, documents, prose, with_clashing_columns
 from tests.llm.plain import plain_measures
 from tests.support import assert_rows, column
@@ -54,6 +60,21 @@ def test_references_are_exact_counts_whatever_the_layout(spark, clean):
     assert references[2].word_shares[:-1].tolist() == [counts[word] / counts.total() for word in common]
 
 
+def test_languages_beyond_those_sent_to_the_tasks_have_their_own_reference(spark):
+    # Made-up languages. The smaller one is written in capitals, and its last text is word salad.
+    random = Random(4)
+    rows = [(prose(random, 200), "en") for _ in range(40)] + [(prose(random, 200, ["uno", "dos"]), "rare")]
+    rows += [(prose(random, 200, common).upper(), "de") for common in [OTHER_COMMON_WORDS] * 20 + [["123"]]]
+    docs = with_clashing_columns(documents(spark, [(doc_id, *row) for doc_id, row in enumerate(rows)]))
+    with as_if_large(spark):
+        judged = judge_quality(docs, QualityRules(max_references=1))
+        found = sorted(judged.collect(), key=lambda row: row.doc_id)
+    assert [row.kept for row in found] == [True] * (len(rows) - 1) + [False]
+    assert [row.lang for row in found if row.word_distance is None] == ["rare"]
+    assert found[-1].word_distance > QualityRules().max_word_distance
+    assert judged.dtypes == judge_quality(docs, references=[]).dtypes
+
+
 def test_junk_goes_and_clean_documents_stay(spark, clean):
     random = Random(3)
     text = prose(random, 200)
