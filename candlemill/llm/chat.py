@@ -7,7 +7,8 @@ An event names its message by ``conv_id``, ``turn`` and ``message_id``, has a pl
 - ``message``, ``edit`` and ``regenerate`` start the message anew with their text, which deltas may continue;
 - ``delete`` removes the message, unless a later event starts it anew.
 
-Everything is built from DataFrame functions and takes one shuffle.
+Everything is built from DataFrame functions. The keys are counted first; the texts then take one shuffle, and a join
+only if turn numbers repeat or are null so often that a part has too many messages.
 """
 
 import re
@@ -16,9 +17,12 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlemill.llm.tables import stage, stage_result
+
 RESTARTING_KINDS = ("message", "edit", "regenerate", "delete")
 
-# A longer conversation is rendered as several parts, so that none is too large for a row or a task.
+# A longer conversation is rendered as several parts, so that none is too large for a row or a task. A part covers so
+# many turn numbers, and is cut into pieces of so many messages.
 TURNS_PER_PART = 256
 
 # The template: the mark that begins a part, and the marks around the text of each role.
@@ -33,10 +37,17 @@ CONTROL_STRINGS = (BEGINNING, *(mark for marks in ROLE_MARKS.values() for mark i
 # What the first character of a control string becomes in a text. The ampersand is escaped first and restored last.
 _ENTITIES = {"&": "&amp;", "<": "&lt;", "[": "&#91;"}
 
+_PART = ["conv_id", "part"]
+_MESSAGE = [*_PART, "turn", "message_id"]
+
 
 def format_conversations(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """``render_messages`` of ``fold_events``: one row per conversation, or per part of a long one."""
-    return render_messages(fold_events(events, turns_per_part))
+    """Fold like ``fold_events`` and render like ``render_messages``: a row per conversation, or piece of a long one.
+
+    Pieces are cut before folding, so that both steps share a shuffle. A deleted message keeps its place in a piece.
+    """
+    keyed, group = _in_pieces(_keyed(events, turns_per_part), turns_per_part)
+    return _render(_fold(keyed.repartition(*group), group), group)
 
 
 def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
@@ -46,22 +57,63 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     once, and one of a null or unknown kind is ignored. A message has the last role that an event gave it, or else
     an empty one. A null text is empty. In the three keys, null is a value like any other. Other columns are ignored.
     """
+    return _fold(_keyed(events, turns_per_part).repartition(*_MESSAGE), _PART)
+
+
+def render_messages(messages: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """``conv_id``, ``part``, ``piece``, the ``formatted`` text and its ``loss_spans``, from rows of ``fold_events``.
+
+    Messages follow each other by turn, nulls last, and then by id; parts do likewise, and then their pieces, which
+    count from 0. The spans are the ranges of code points, from 0, that hold the escaped texts of the assistant.
+    """
+    return _render(*_in_pieces(messages.select(*_MESSAGE, "role", "text"), turns_per_part))
+
+
+def _keyed(events: DataFrame, turns_per_part: int) -> DataFrame:
     known = events.where(F.col("kind").isin("delta", *RESTARTING_KINDS))
     texts = (F.col(name).cast("string").alias(name) for name in ("kind", "role", "text"))
-    keyed = known.select(
+    return known.select(
         "conv_id",
         F.expr(f"bigint(turn) DIV {turns_per_part} AS part"),
         "turn",
         "message_id",
         F.struct("seq", *texts).alias("event"),
     )
-    messages = keyed.repartition("conv_id", "part").groupBy("conv_id", "part", "turn", "message_id")
+
+
+def _in_pieces(rows: DataFrame, size: int) -> tuple[DataFrame, list[str]]:
+    """The rows, with a ``piece`` if any part has over ``size`` messages, and the columns that group at most so many."""
+    keys = rows.select(*_MESSAGE).distinct().select(F.struct(*_PART).alias("whole"), F.struct(*_MESSAGE).alias("key"))
+    crowded = stage(keys.groupBy("whole").count().where(F.col("count") > size))
+    if crowded.isEmpty():
+        return rows, _PART
+    numbers = stage_result(lambda: _numbered(keys.join(crowded, "whole", "semi")))
+    pieces = numbers.selectExpr("key", f"number DIV {size} AS piece").where("piece > 0")
+    placed = rows.withColumn("key", F.struct(*_MESSAGE)).join(pieces, "key", "left")
+    return placed.select(*rows.columns, F.zeroifnull("piece").alias("piece")), [*_PART, "piece"]
+
+
+def _numbered(keys: DataFrame) -> DataFrame:
+    """The ``number`` of each message ``key`` in its ``whole`` part, from 0.
+
+    Tasks number sorted ranges of the keys, and only the sizes of those ranges meet in a running count.
+    """
+    order = ["whole", F.asc_nulls_last("key.turn"), F.asc_nulls_last("key.message_id")]
+    ranged = keys.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = stage(ranged.withColumns({"range": F.spark_partition_id(), "place": F.monotonically_increasing_id()}))
+    sizes = ranged.groupBy("whole", "range").agg(F.count("*").alias("size"), F.min("place").alias("first"))
+    before = F.sum("size").over(Window.partitionBy("whole").orderBy("range")) - F.col("size")
+    shifts = sizes.select("whole", "range", (before - F.col("first")).alias("shift"))
+    return ranged.join(shifts, ["whole", "range"]).selectExpr("key", "place + shift AS number")
+
+
+def _fold(keyed: DataFrame, group: list[str]) -> DataFrame:
+    messages = keyed.groupBy(*group, "turn", "message_id")
     logs = messages.agg(F.sort_array(F.collect_set("event")).alias("log"))
     restarts = F.transform("log", lambda event, place: F.when(event.kind != "delta", place).otherwise(0))
     current = logs.withColumn("current", F.slice("log", F.array_max(restarts) + 1, F.size("log")))
     return current.where("current[0].kind != 'delete'").select(
-        "conv_id",
-        "part",
+        *group,
         "turn",
         "message_id",
         F.coalesce(F.try_element_at(F.array_compact("log.role"), F.lit(-1)), F.lit("")).alias("role"),
@@ -69,12 +121,7 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     )
 
 
-def render_messages(messages: DataFrame) -> DataFrame:
-    """``conv_id``, ``part``, the ``formatted`` text and its ``loss_spans``, from the rows of ``fold_events``.
-
-    Messages follow each other by turn, nulls last, and then by id; parts do likewise. The spans are the ranges of
-    code points, from 0, that hold the escaped texts of the assistant.
-    """
+def _render(messages: DataFrame, group: list[str]) -> DataFrame:
     role = F.col("role")
     named, text_begins, text_ends = OTHER_ROLE_MARKS
     openings = _mapping({name: marks[0] for name, marks in ROLE_MARKS.items()})
@@ -86,15 +133,16 @@ def render_messages(messages: DataFrame) -> DataFrame:
             "closing": F.coalesce(closings[role], F.lit(text_ends)),
         }
     ).withColumn("rendered", F.concat("opening", "body", "closing"))
-    in_order = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("turn"), F.asc_nulls_last("message_id"))
+    in_order = Window.partitionBy(*group).orderBy(F.asc_nulls_last("turn"), F.asc_nulls_last("message_id"))
     placed = marked.withColumn("end", F.sum(F.length("rendered")).over(in_order) + len(BEGINNING))
     stop = F.col("end") - F.length("closing")
     span = F.struct((stop - F.length("body")).alias("start"), stop.alias("stop"))
     rendered = F.sort_array(F.collect_list(F.struct("end", "rendered")))["rendered"]
-    return placed.groupBy("conv_id", "part").agg(
+    pieces = placed.groupBy(*group).agg(
         F.concat(F.lit(BEGINNING), F.array_join(rendered, "")).alias("formatted"),
         F.sort_array(F.collect_list(F.when(role == TRAINED_ROLE, span))).alias("loss_spans"),
     )
+    return pieces.selectExpr(*_PART, "piece" if "piece" in group else "0L AS piece", "formatted", "loss_spans")
 
 
 def read_turns(formatted: Column) -> Column:

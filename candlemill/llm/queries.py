@@ -127,12 +127,13 @@ def conversation_digests(events: DataFrame) -> DataFrame:
     read_back = parts.select(
         "conv_id",
         "part",
+        "piece",
         F.size("turns").alias("n_turns"),
         F.array_join(lines, "").alias("lines"),
         F.array_join(masked_texts(F.col("formatted"), F.col("loss_spans")), "").alias("masked"),
         F.length("formatted").alias("formatted_chars"),
     )
-    in_order = read_back.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
+    in_order = read_back.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"), "piece")
     return map_chunks(in_order, _digest_parts, _DIGEST_SCHEMA)
 
 

@@ -100,5 +100,20 @@ def test_a_long_conversation_is_rendered_in_parts_and_digested_as_one(spark):
     assert digests[None][2:4] == (0, sha256().hexdigest())
 
 
+def test_repeated_and_null_turns_are_rendered_in_bounded_pieces(spark):
+    keys = [*((None, None, number) for number in range(600)), (None, None, None)]
+    keys += [*((1, number // 200, number % 200) for number in range(400)), (1, 256, 0), (2, 0, 0)]
+    events = log(spark, [(*key, 0, "message", "assistant", f"m{place}") for place, key in enumerate(keys)] * 2)
+    with as_if_large(spark):
+        pieces = format_conversations(events).withColumn("turns", read_turns(F.col("formatted"))).collect()
+        digests = {row.conv_id: row.loss_sha256 for row in conversation_digests(events).collect()}
+    assert max(len(row.turns) for row in pieces) == 256
+    pieces.sort(key=lambda row: (row.conv_id or 0, row.part or 0, row.piece))
+    assert [len(row.turns) for row in pieces] == [256, 256, 89, 256, 144, 1, 1]
+    texts = [f"m{place}" for place in range(len(keys))]
+    assert [turn.text for row in pieces for turn in row.turns] == texts
+    assert digests[None] == sha256("".join(texts[:601]).encode()).hexdigest()
+
+
 def test_no_events_give_no_conversations(spark):
     assert conversation_digests(log(spark, [])).isEmpty()
