@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from candlemill.llm.arrays import run_heads
 from candlemill.llm.bag_minhash import shingle_bags, signatures
-from candlemill.llm.sentences import Sentences, split_sentences
+from candlemill.llm.sentences import Sentences, possible_pieces, split_sentences
 from candlemill.llm.string_kernel import Subsequences, kernel_blocks, kernel_matrix, nystroem_map, subsequences
 from candlemill.llm.tables import document_id, document_text
 from candlemill.llm.tasks import Columns, with_computed
@@ -51,13 +51,17 @@ class ToxicityModel(NamedTuple):
     """A sentence's margin is ``bias`` plus, for each of its words, its kernel with the landmarks times ``weights``.
 
     A long text has more chances to hold a look-alike by accident, so ``allowance`` times the logarithm of its number
-    of sentences is taken off. It is 0 unless the training texts show such accidents.
+    of sentences is taken off. It is 0 unless the training texts show such accidents. The first ``suspects`` landmarks
+    are the words that keep to toxic texts, which are also looked for across spaces. The ``ordinary`` words could be
+    pieces of them but occur in clean texts, so a run of only those is read as it stands.
     """
 
     landmarks: list[str]
     weights: list[float]
     bias: float
     allowance: float = 0.0
+    suspects: int = 0
+    ordinary: tuple[str, ...] = ()
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -135,7 +139,7 @@ def _text_margins(model: ToxicityModel, columns: Iterable[pa.Array]) -> Iterator
         lambda words: pa.array(np.concatenate([block @ weights for block in kernel_blocks(words, landmarks)]))
     )
     for column in columns:
-        sentence, word, vocabulary, text = split_sentences(column)
+        sentence, word, vocabulary, text = split_sentences(column, model.landmarks[: model.suspects], model.ordinary)
         by_sentence = model.bias + np.bincount(sentence, word_margins(vocabulary).to_numpy()[word])
         worst = _best_of_each(text, by_sentence)
         margins = np.full(len(column), model.bias)
@@ -165,7 +169,9 @@ def _fit_sentences(sentences: Sentences, toxic: np.ndarray, settings: TrainingSe
         for block in blocks
     ]
     solution = _fit_machine(signed, settings.penalty)
-    return ToxicityModel(words.to_pylist(), (to_coordinates @ solution[:-1]).tolist(), float(solution[-1]))
+    weights = (to_coordinates @ solution[:-1]).tolist()
+    ordinary = tuple(possible_pieces(clean_words.to_pylist(), suspects.to_pylist()))
+    return ToxicityModel(words.to_pylist(), weights, float(solution[-1]), suspects=len(suspects), ordinary=ordinary)
 
 
 def _are_originals(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:

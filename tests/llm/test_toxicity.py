@@ -86,6 +86,13 @@ def test_sentences_are_sets_of_plain_words():
     assert found == [{"go", "a", "b"}, {"foo"}, {"bar"}, {"été"}] and text.tolist() == [0, 0, 0, 2]
 
 
+def test_ordinary_words_are_not_read_as_pieces():
+    texts = pa.array(["dim wit", "di mwit", None, ""])
+    sentence, word, vocabulary, _ = split_sentences(texts, ["dimwit"], ["dim", "wit", "di"])
+    assert sentence[word == vocabulary.to_pylist().index("dimwit")].tolist() == [1]
+    assert not len(split_sentences(texts[2:], ["dimwit"]).word)
+
+
 def test_held_out_documents_are_told_apart(docs, model):
     predicted = column(score_toxicity(docs.where("doc_id >= 400"), model), "predicted", "doc_id")
     assert np.mean(np.array(predicted) == (np.arange(400, 800) % 8 == 0)) >= 0.99
@@ -96,6 +103,16 @@ def test_gapped_and_padded_insults_are_found(spark, model):
     assert predictions(spark, model, [f"It is the {word} of the day." for word in disguises]) == [1] * len(disguises)
 
 
+def test_insults_split_by_spaces_are_found_within_a_sentence():
+    random, toxic = Random(1), np.arange(400) % 8 == 0
+    model = fit_model(pa.array([example(random, label) for label in toxic]), toxic)
+    # Made-up insults, split for the test. The last one lies across the cut of a long sentence.
+    split = ["blor ptic", "Snarf wit", "gr um bash", "d werp", "grum - bash", "blorx ptic", f"{'on ' * 28}dw erp"]
+    apart = ["It is the blor. Ptic is it.", "the snarf\nwit", "It is the grum", "bash of the day."]
+    found, harmless = model_scores(model, [pa.array([f"It is the {word} of it." for word in split]), pa.array(apart)])
+    assert (found >= 0.5).sum() == len(split) and harmless.max() < 0.5
+
+
 def test_the_rarest_of_many_insults_are_learnt():
     random = Random(3)
     insults = ["".join(random.choices("bcdfgjklmpqrsvwxz", k=8)) for _ in range(160)]
