@@ -1,4 +1,4 @@
-"""Preparing text corpora for language-model training: filtering, deduplication, mixing, tokenising and sharding.
+"""Preparing text corpora for language-model training: filtering, deduplication, mixing, tokenising and packing.
 
 Each operator is a function from DataFrames to a DataFrame; ``queries`` applies them to the tables of a folder.
 Unless its docstring says otherwise, an operator

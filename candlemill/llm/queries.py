@@ -13,11 +13,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.llm.alignment import AlignedCorpus
 from candlemill.llm.bpe import encode_texts
 from candlemill.llm.chat import format_conversations, masked_texts, read_turns
 from candlemill.llm.embedding_dedup import near_duplicate_vectors
+from candlemill.llm.encoders import ByteLevelEncoder, PieceEncoder
 from candlemill.llm.minhash_dedup import near_duplicate_classes
 from candlemill.llm.mixing import cycling_weights, plan_mix, with_sizes
+from candlemill.llm.packing import cut_pieces, deal_lanes, place_pieces
+from candlemill.llm.periodic_runs import find_runs
 from candlemill.llm.quality import judge_quality
 from candlemill.llm.sharding import record_size, write_shards
 from candlemill.llm.substring_dedup import find_repeated_passages
@@ -32,6 +36,9 @@ SOURCE_WEIGHTS = (1.0, 2.0, 3.0)
 HELD_OUT_FOLDS = 5
 BPE_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 WORD_PIECES_FILE = "piece_bpe_32k.model"
+PACKING_TOKENIZER_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
+ALIGNED_TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 _DIGEST_SCHEMA = """conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
     formatted_chars long"""
@@ -116,6 +123,39 @@ def word_piece_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     return counted.select("doc_id", "n_words", "n_tokens", "n_unknown")
 
 
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack the documents into sequences of 4,096 tokens, and say where each piece of each lies."""
+    encoder = ByteLevelEncoder(tokenizer_file(PACKING_TOKENIZER_FILE, tokenizer_dir))
+    pieces = cut_pieces(deal_lanes(read_corpus_table(spark, data_dir)), encoder, END_OF_DOCUMENT)
+    placed = place_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+    return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align each document's byte-level and SentencePiece tokens, and score its links by their corpus-wide counts."""
+    a, b = (tokenizer_file(name, tokenizer_dir) for name in ALIGNED_TOKENIZER_FILES)
+    docs = read_corpus_table(spark, data_dir)
+    scored = AlignedCorpus(docs, ByteLevelEncoder(a, plain_specials=True), PieceEncoder(b)).scores()
+    counts = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+    return scored.selectExpr("doc_id", *counts, "if(n_a = 0, '', sha2(groups, 256)) AS groups_sha256", "n_group_links")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Count each document's periodic runs, describe the one with most periods, and digest all and what they leave."""
+    # The runs are in the order that settles ties, and cross-multiplying compares the ratios exactly.
+    beats = "run.length * best.period > best.length * run.period"
+    best = F.expr(f"aggregate(runs, get(runs, 0), (best, run) -> if({beats}, run, best))")
+    lines = r"transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\n'))"
+    return find_runs(docs.select("doc_id", "text")).withColumn("best", best).selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "best.*",
+        "1000 * best.length DIV best.period AS exponent_milli",
+        f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+    )
+
+
 def conversation_digests(events: DataFrame) -> DataFrame:
     """Format a chat log, read the turns and the masked text back from the result, and digest both per conversation.
 

@@ -1,11 +1,13 @@
 """Three ways to run vectorised Python in Spark tasks, each on chunks of bounded size."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -62,6 +64,16 @@ def values(chunk: pa.RecordBatch, name: str) -> np.ndarray:
     return chunk[name].to_numpy(zero_copy_only=False)
 
 
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object along with the classes of this package that it needs. A worker keeps it from task to task."""
+
+    class Parcel:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Parcel())
+
+
 def _map_batches(rows: DataFrame, compute: ChunkFunction, schema: str) -> DataFrame:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     return rows.mapInArrow(lambda batches: (_batch(columns, arrow_schema) for columns in compute(batches)), schema)

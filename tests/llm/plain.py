@@ -3,14 +3,16 @@
 import math
 from collections import Counter
 from functools import cache
-from itertools import groupby
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import tiktoken
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 from tokenizers.models import WordPiece
 
 from candlemill.llm.bpe import SPLIT_PATTERN
-from candlemill.llm.queries import BPE_RANKS_FILE, WORD_PIECES_FILE
+from candlemill.llm.queries import ALIGNED_TOKENIZER_FILES, BPE_RANKS_FILE, PACKING_TOKENIZER_FILE, WORD_PIECES_FILE
 from candlemill.llm.vocabularies import read_ranks, read_word_pieces, tokenizer_file
 from tests.llm.corpus import words_of
 
@@ -72,6 +74,90 @@ def plain_passages(rows: list[tuple], width: int = 50) -> list[tuple]:
     return [judge(*row) for row in encoded]
 
 
+@cache
+def json_library(name: str, plain_specials: bool = False) -> Tokenizer:
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(name)))
+    tokenizer.encode_special_tokens = plain_specials
+    return tokenizer
+
+
+@cache
+def piece_library() -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_file=str(tokenizer_file(ALIGNED_TOKENIZER_FILES[1])))
+
+
+@cache
+def byte_level_spellings() -> dict[int, bytes]:
+    """The same vocabulary is also published as ranks, which spell out the bytes."""
+    return {rank: token for token, rank in read_ranks(tokenizer_file("byte_bpe_50k.tiktoken")).items()}
+
+
+def packed_ids(text: str | None) -> list[int]:
+    return [*json_library(PACKING_TOKENIZER_FILE).encode(text or "", add_special_tokens=False).ids, 2]
+
+
+def plain_alignment(text: str | None) -> tuple[list[int], list[int], list[tuple], list[tuple[range, range]]]:
+    """The ids of A and of B, the overlap links as both places and their bytes, and each group's places."""
+
+    def piece_bytes(piece: str) -> bytes:
+        is_byte = len(piece) == 6 and piece.startswith("<0x")
+        return bytes([int(piece[1:-1], 16)]) if is_byte else piece.replace("\u2581", " ").encode()
+
+    spaced = " " + (text or "")
+    a = json_library(ALIGNED_TOKENIZER_FILES[0], True).encode(spaced, add_special_tokens=False).ids
+    b = piece_library().encode(text or "")
+    sides = [byte_level_spellings()[one] for one in a], [piece_bytes(piece_library().id_to_piece(one)) for one in b]
+    if not text or any(b"".join(side) != spaced.encode() for side in sides):
+        return [], [], [], []
+    owners = ([place for place, token in enumerate(side) for _ in token] for side in sides)
+    links = [(*places, shared) for places, shared in Counter(zip(*owners)).items()]
+    a_ends, b_ends = ({end: count for count, end in enumerate(accumulate(map(len, side), initial=0))} for side in sides)
+    cuts = pairwise(sorted(a_ends.keys() & b_ends.keys()))
+    return a, b, links, [(range(a_ends[x], a_ends[y]), range(b_ends[x], b_ends[y])) for x, y in cuts]
+
+
+def plain_alignment_scores(rows: list[tuple]) -> list[tuple]:
+    """For each row: id, tokens of A and B, groups, links, best links, summed counts, the groups, and group links."""
+    aligned = [(doc_id, *plain_alignment(text)) for doc_id, text in rows]
+    counts = Counter((a[x], b[y]) for _, a, b, links, _ in aligned for x, y, _ in links)
+    highest = {b_id: count for (_, b_id), count in sorted(counts.items(), key=lambda item: item[1])}
+
+    def score(doc_id: int | None, a: list, b: list, links: list, groups: list) -> tuple:
+        own = [(counts[a[x], b[y]], highest[b[y]]) for x, y, _ in links]
+        support = sum(count == most for count, most in own), sum(count for count, _ in own)
+        written = (",".join(str(a[x]) for x in xs) + "|" + ",".join(str(b[y]) for y in ys) for xs, ys in groups)
+        group_links = sum(len(xs) * len(ys) for xs, ys in groups)
+        return doc_id, len(a), len(b), len(groups), len(links), *support, ";".join(written), group_links
+
+    return [score(*row) for row in aligned]
+
+
+def plain_runs(words: list, min_words: int = 6, min_periods: int = 4) -> list[tuple[int, int, int]]:
+    """Start, length and period of every run, by trying each period at each word."""
+    codes, smallest = np.unique(np.array(words, object), return_inverse=True)[1], {}
+    for period in range(1, len(words) // min_periods + 1):
+        changes = np.flatnonzero(np.diff(codes[period:] == codes[:-period], prepend=False, append=False))
+        starts, lengths = changes[::2], changes[1::2] - changes[::2] + period
+        is_long = lengths >= max(min_words, min_periods * period)
+        for stretch in zip(starts[is_long].tolist(), lengths[is_long].tolist()):
+            smallest.setdefault(stretch, period)
+    return sorted(((*stretch, period) for stretch, period in smallest.items()), key=lambda run: (run[0], run[2]))
+
+
+def plain_collapse(words: list[str], runs: list[tuple[int, int, int]]) -> str:
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    return " ".join(word for place, word in enumerate(words) if place not in dropped)
+
+
+def assert_packed(pieces: list, window: int) -> int:
+    """The pieces fill their sequences from 0 without gaps or overflow. Returns the number of sequences."""
+    filled = Counter()
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        assert piece.offset == filled[piece.sequence_id] and 0 < piece.length <= window - piece.offset
+        filled[piece.sequence_id] += piece.length
+    return len(filled)
+
+
 def assert_even_and_gapless(rows: list, shards: int) -> None:
     sizes = Counter(row.shard for row in rows)
     expected = [(shard, slot) for shard in range(shards) for slot in range(sizes[shard])]

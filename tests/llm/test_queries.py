@@ -13,7 +13,16 @@ import pytest
 
 from candlemill.llm import queries, queries_sql
 from tests.llm.corpus import words_of
-from tests.llm.plain import assert_even_and_gapless, bpe_library, library_token_counts, plain_measures, plain_passages
+from tests.llm.plain import (
+    assert_even_and_gapless,
+    assert_packed,
+    bpe_library,
+    library_token_counts,
+    packed_ids,
+    plain_alignment_scores,
+    plain_measures,
+    plain_passages,
+)
 from tests.support import assert_rows, started
 
 TABLES = ("documents", "labels", "embeddings")
@@ -27,6 +36,8 @@ QUERIES = (
     queries.repeated_passages,
     queries.bpe_round_trip,
     queries.word_piece_counts,
+    queries.packed_pieces,
+    queries.token_alignment,
 )
 
 
@@ -114,6 +125,25 @@ def test_word_piece_counts(result_of, texts):
     assert_rows(result_of(queries.word_piece_counts), expected)
 
 
+def test_packed_pieces(result_of, texts):
+    def pieces(ids: list[int]) -> list[tuple]:
+        cut = {start: np.array(ids[start : start + 4096], "<u4") for start in range(0, len(ids), 4096)}
+        return [(start, len(some), zlib.crc32(some), len(ids)) for start, some in cut.items()]
+
+    found = result_of(queries.packed_pieces)
+    expected = [(doc_id, *piece) for doc_id, text in texts.items() for piece in pieces(packed_ids(text))]
+    assert_rows([row[:5] for row in found], expected)
+    assert assert_packed(found, 4096) * 4096 < 1.06 * sum(row.length for row in found)
+
+
+def test_token_alignment(result_of, texts):
+    expected = [
+        (*numbers, groups and sha256(groups.encode()).hexdigest(), group_links)
+        for *numbers, groups, group_links in plain_alignment_scores(list(texts.items()))
+    ]
+    assert_rows(result_of(queries.token_alignment), expected)
+
+
 @pytest.mark.parametrize("query", QUERIES)
 def test_empty_tables_give_no_rows(result_of, query):
     assert result_of(query, "empty") == []
