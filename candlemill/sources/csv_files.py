@@ -1,15 +1,23 @@
 """CSV files on storage, read by column name so that the files of one folder may differ in their headers."""
 
 import re
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from itertools import batched
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.cells import read_as
-from candlemill.functions.csv_text import cell_named, has_name, header_names, lower_names, split_cells
+from candlemill.functions.csv_text import header_names, lower_names
 from candlemill.functions.formulas import formulas, named
-from candlemill.schemas import Schema
+from candlemill.operators.frames import union_all
+from candlemill.schemas import Schema, ddl
+from candlemill.sources.file_scans import file_digests, place_in_file, scan_in_blocks
+from candlemill.sources.files import Files
+from candlemill.sources.literals import small_table
 from candlemill.sources.scratch import materialize
 
 # Other header names under which a column is accepted.
@@ -19,7 +27,18 @@ COLUMN_ALIASES: Mapping[str, tuple[str, ...]] = {"time": ("date", "trading_date"
 WHOLE_FILE_BYTES = 32 << 20
 LINES_PER_PIECE = 10_000
 
-_PLACE = ("path", "block_start", "scan_id")
+# The order numbers of a table's records leave this much room for each file, which must have no more bytes.
+NUMBERS_PER_FILE = 10**12
+
+# A scan's files are broadcast with their numbers, so more files with one header take several scans.
+MAX_FILES_PER_SCAN = 50_000
+
+_PATH_OF_URI = "url_decode(replace({}, '+', '%2B')) AS path"
+
+
+class _File(NamedTuple):
+    number: int
+    uri: str
 
 
 def read_csv_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -27,40 +46,52 @@ def read_csv_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
     ``line_seq`` follows file path and then position, although large files are read in parallel blocks.
     """
-    return _stored_records(spark, paths).select("line_seq", "file_name", "header", "line")
+    return _stored_records(spark.read.text(paths)).select("line_seq", "file_name", "header", "line")
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: Schema, order_column: str | None = None) -> DataFrame:
-    """The files at ``path`` parsed once into a typed scratch table; ``order_column`` gets the records' order.
+    """The files at ``path`` as a typed table; ``order_column`` rises by file path and then by position, with gaps.
+
+    Only the headers are read here. Files that agree in where they hold the columns share one of Spark's own CSV scans,
+    which parses just the columns that a query uses.
 
     Header case, padding and column order do not matter. Only an empty cell is null, so a text column keeps a
-    written ``NULL``. A file that lacks a column of ``schema`` raises ``ValueError``.
+    written ``NULL``; a blank line is no record. A file that lacks a column of ``schema`` raises ``ValueError``.
     """
-    spellings = {name: (name, *COLUMN_ALIASES.get(name, ())) for name in schema if name != order_column}
-    lines = _scan_lines(spark, path)
-    headers = materialize(_headers(lines).select("path", lower_names(header_names("header")).alias("names")))
-
-    absent = F.concat_ws(", ", *(F.when(~has_name(*spelt), name) for name, spelt in spellings.items()))
-    if fault := headers.select("path", absent.alias("absent")).where("absent != ''").first():
-        raise ValueError(f"{fault.path} lacks required columns: {fault.absent}")
-
-    split = lines.join(headers, "path").withColumn("cells", split_cells("line"))
-    cells = split.select(*_PLACE, *named({name: cell_named(*spelt) for name, spelt in spellings.items()}))
-    typed = materialize(cells.withColumns({name: read_as(name, schema[name]) for name in spellings}))
-    return _records(typed).select(*named({name: "line_seq" if name == order_column else name for name in schema}))
+    names = [name for name in schema if name != order_column]
+    # A scan names a local file with one slash after the scheme, and its listing with three.
+    uris = sorted((uri.replace(":///", ":/", 1) for uri in spark.read.text(path).inputFiles()), key=unquote)
+    headers = Files(spark).first_lines(list(map(unquote, uris)))
+    distinct = small_table(spark, [(header,) for header in set(headers) if header], "header string")
+    columns, alike = dict(distinct.select("header", lower_names(header_names("header"))).collect()), defaultdict(list)
+    for number, (uri, header) in enumerate(zip(uris, headers, strict=True)):
+        if header:
+            alike[_places(names, columns[header], unquote(uri)), len(columns[header])].append(_File(number, uri))
+
+    scans = [
+        _scan_cells(spark, some, dict(zip(names, places)), width, order_column)
+        for (places, width), group in alike.items()
+        for some in batched(group, MAX_FILES_PER_SCAN)
+    ]
+    if not scans:
+        return small_table(spark, [], ddl(schema))
+    return union_all(scans).withColumns({name: read_as(name, schema[name]) for name in names}).select(*schema)
 
 
 def read_upload_folder(spark: SparkSession, root: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """The files ``<root>/<layer>/<table_name>/*.csv`` as pieces: a header and records from ``first_row`` on.
 
-    ``file_id`` stands for a path and its checksum, so new content under an old name is a new file. A small file is one
-    piece, and its checksum is its MD5. A large one is never held by one task, so its checksum is a hash of its lines.
+    ``file_id`` stands for a path and its checksum, so new content under an old name is a new file. The checksum is
+    the MD5 of the file's bytes. A small file is one piece; a large one is never held whole by any task.
     """
-    files = spark.read.format("binaryFile").load(f"{root}/*/*/*.csv")
+    pattern = f"{root}/*/*/*.csv"
+    files = spark.read.format("binaryFile").load(pattern)
     is_small = F.col("length") <= whole_file_bytes
     pieces = as_single_pieces(files.where(is_small).selectExpr("path", "string(content) AS content"))
-    if large := listed_paths(files.where(~is_small)):
-        pieces = pieces.unionByName(_pieces(_stored_records(spark, large)))
+    if not files.where(~is_small).isEmpty():
+        records = _stored_records(spark.read.text(pattern).where(F.col("_metadata.file_size") > whole_file_bytes))
+        digests = file_digests(spark, pattern, whole_file_bytes).selectExpr(_PATH_OF_URI.format("uri"), "file_checksum")
+        pieces = pieces.unionByName(_pieces(records).join(materialize(digests), "path"))
     return pieces.withColumn("parts", F.split("path", "/")).selectExpr(
         "xxhash64(slice(parts, -3, 3), file_checksum) AS file_id",
         "element_at(parts, -3) AS layer",
@@ -79,14 +110,44 @@ def as_single_pieces(files: DataFrame) -> DataFrame:
 
 def listed_paths(listing: DataFrame) -> list[str]:
     """The paths of a short file listing, with the characters escaped that Spark would read as a pattern."""
-    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in listing.select("path").collect()]
+    return [_literal(file.path) for file in listing.select("path").collect()]
+
+
+def _literal(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def _places(names: Sequence[str], header: list[str], path: str) -> tuple[int, ...]:
+    """Where a file's header has each of the columns."""
+    spellings = {name: [one for one in (name, *COLUMN_ALIASES.get(name, ())) if one in header] for name in names}
+    if absent := [name for name, found in spellings.items() if not found]:
+        raise ValueError(f"{path} lacks required columns: {', '.join(absent)}")
+    return tuple(header.index(found[0]) for found in spellings.values())
+
+
+def _scan_cells(
+    spark: SparkSession, files: Sequence[_File], places: Mapping[str, int], width: int, order: str | None
+) -> DataFrame:
+    """The cells at ``places`` of numbered files with ``width`` columns, as text."""
+
+    def read(reader: DataFrameReader) -> DataFrame:
+        columns = ddl({f"cell_{place}": "string" for place in range(width)})
+        records = reader.csv([_literal(unquote(file.uri)) for file in files], columns, header=True, escape='"')
+        origin = {"_uri": "_metadata.file_path", "_place": place_in_file()} if order else {}
+        return records.select(*named({name: f"cell_{place}" for name, place in places.items()} | origin))
+
+    cells = scan_in_blocks(spark, read)
+    if not order:
+        return cells
+    firsts = [(file.uri, file.number * NUMBERS_PER_FILE) for file in files]
+    numbered = cells.join(F.broadcast(small_table(spark, firsts, "_uri string, _first bigint")), "_uri", "left")
+    return numbered.select(*places, F.expr("_first + _place").alias(order))
 
 
-def _scan_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def _placed_lines(text: DataFrame) -> DataFrame:
     """The lines that are not empty. Their ids depend on how the scan is cut into tasks, so store them before use."""
-    lines = spark.read.text(paths).where("value != ''")
-    return lines.selectExpr(
-        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path",
+    return text.where("value != ''").selectExpr(
+        _PATH_OF_URI.format("_metadata.file_path"),
         "_metadata.file_block_start AS block_start",
         "monotonically_increasing_id() AS scan_id",
         "value AS line",
@@ -97,8 +158,8 @@ def _headers(lines: DataFrame) -> DataFrame:
     return lines.where("block_start = 0").groupBy("path").agg(F.min_by("line", "scan_id").alias("header"))
 
 
-def _stored_records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    lines = materialize(_scan_lines(spark, paths))
+def _stored_records(text: DataFrame) -> DataFrame:
+    lines = materialize(_placed_lines(text))
     named_files = materialize(_headers(lines).withColumn("file_name", F.substring_index("path", "/", -1)))
     return _records(lines).join(named_files, "path")
 
@@ -117,8 +178,6 @@ def _records(lines: DataFrame) -> DataFrame:
 
 
 def _pieces(records: DataFrame) -> DataFrame:
-    halves = (f"string(bit_xor(xxhash64({seed}, header, row_index, line)))" for seed in (1, 2))
-    checksums = records.groupBy("path").agg(F.expr(f"md5(concat({', '.join(halves)})) AS file_checksum"))
     first_row = F.expr(f"row_index - row_index % {LINES_PER_PIECE} AS first_row")
     content = F.expr(r"concat_ws('\n', header, sort_array(collect_list(struct(row_index, line))).line) AS content")
-    return records.groupBy("path", "header", first_row).agg(content).drop("header").join(checksums, "path")
+    return records.groupBy("path", "header", first_row).agg(content).drop("header")

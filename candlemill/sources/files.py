@@ -1,7 +1,8 @@
 """Folders and small metadata files on whatever file system the cluster's Hadoop configuration reaches."""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
@@ -9,6 +10,9 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Opening a file on a remote store is mostly waiting.
+FILES_OPENED_AT_ONCE = 32
+
 
 class Files:
     """Lists folders and reads and writes JSON documents. Bulk data always goes through Spark instead.
@@ -17,6 +21,7 @@ class Files:
     """
 
     def __init__(self, spark: SparkSession):
+        self._jvm = spark._jvm
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._configuration = spark._jsc.hadoopConfiguration()
 
@@ -30,6 +35,11 @@ class Files:
         file_system, located = self._locate(path)
         return file_system.exists(located) and file_system.getFileStatus(located).isDirectory()
 
+    def qualified(self, path: str) -> str:
+        """The absolute path with the scheme of its file system."""
+        file_system, located = self._locate(path)
+        return file_system.makeQualified(located).toString()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         file_system, located = self._locate(folder)
@@ -51,6 +61,24 @@ class Files:
         finally:
             stream.close()
 
+    def first_lines(self, paths: Sequence[str]) -> list[str | None]:
+        """The first line that is not blank of each text file, compressed or not. Only its start is fetched."""
+        codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._configuration)
+        buffered, decoded = self._jvm.java.io.BufferedReader, self._jvm.java.io.InputStreamReader
+
+        def first_line(path: str) -> str | None:
+            file_system, located = self._locate(path)
+            stream, codec = file_system.open(located), codecs.getCodec(located)
+            try:
+                lines = buffered(decoded(stream if codec is None else codec.createInputStream(stream), "UTF-8"))
+                texts = (line.removeprefix("\ufeff") for line in iter(lines.readLine, None))
+                return next((text for text in texts if max(text, default="") > " "), None)
+            finally:
+                stream.close()
+
+        with ThreadPoolExecutor(FILES_OPENED_AT_ONCE) as pool:
+            return list(pool.map(first_line, paths))
+
     def write_json(self, path: str, document: Any) -> None:
         """Create a new file that appears whole or not at all. Dates and times are written as text."""
         file_system, located = self._locate(path)
