@@ -32,12 +32,13 @@ def read_answers(payloads: DataFrame) -> DataFrame:
     # Only a body that is not of the declared shape is read again: item by item, or else without its data.
     items = F.transform(read("array<string>")["data"], lambda item: read_json(item, ITEM_SCHEMA))
     answer = F.coalesce(read(f"array<{ITEM_SCHEMA}>"), read("string").withField("data", items))
-    skip_reason = f"""CASE WHEN answer IS NULL THEN 'not_a_json_object'
-        WHEN answer.code IS DISTINCT FROM '{SUCCESS_CODE}' THEN 'unsuccessful'
+    is_object = read_json("body", "struct<code: string>").isNotNull()
+    unreadable = F.when(is_object, "nested_too_deeply").otherwise("not_a_json_object")
+    empty = f"""CASE WHEN answer.code IS DISTINCT FROM '{SUCCESS_CODE}' THEN 'unsuccessful'
         WHEN zeroifnull(array_size(answer.data)) = 0 THEN 'no_data' END"""
     return (
         payloads.withColumn("answer", answer)
-        .withColumn("skip_reason", F.expr(skip_reason))
+        .withColumn("skip_reason", F.when(F.isnull("answer"), unreadable).otherwise(F.expr(empty)))
         .selectExpr("payload_id", "fetched_at", "skip_reason", "if(skip_reason IS NULL, answer.data, NULL) AS items")
     )
 

@@ -109,12 +109,12 @@ def test_quotes_are_appended_to_the_csv_history_once(spark, data, warehouse):
 def test_no_unknown_member_costs_an_answer_its_quotes(spark, data, warehouse):
     extras = ['"x": 1, "x": 2', f'"x": "{"a" * 21_000_000}"', f'"x": {"[" * 2000}{"]" * 2000}', f'"x": {"9" * 2000}']
     items = [f'null, {{{extra}, "stockSymbol": "AAA", "highest": [1], "stockVol": 5}}' for extra in extras]
-    items.append(items[0].replace("null", "7"))
+    items += [items[0].replace("null", "7"), items[2].replace("null", "7")]
     bodies = [*(f'{{"data": [{item}], "code": "SUCCESS"}}' for item in items), '{"data": 3, "code": "SUCCESS"}']
     data.add("quote_payloads", [(number, datetime(2025, 3, 1), body) for number, body in enumerate(bodies)])
     quotes = ingest.collect_quote_history(spark, data.path, warehouse.root)
     assert_rows(quotes.select("payload_id", "item_index", "high", "volume"), [(each, 1, None, 5) for each in range(5)])
-    assert warehouse.last_report("collect_quote_history")["skipped"] == {"no_data": 1}
+    assert warehouse.last_report("collect_quote_history")["skipped"] == {"no_data": 1, "nested_too_deeply": 1}
 
 
 def test_a_file_read_in_many_blocks_keeps_its_header_and_order(spark, data):
