@@ -62,18 +62,14 @@ def with_sector_code(daily: DataFrame, dimension: DataFrame | None) -> DataFrame
     return attach(daily, dimension, "encode_sector")
 
 
-def feature_table(daily: DataFrame, dimension: DataFrame | None = None, in_key_order: bool = False) -> DataFrame:
+def feature_table(daily: DataFrame, dimension: DataFrame | None = None, buckets: int | None = None) -> DataFrame:
     """Sessions with their sector code and indicators: the table that all models share.
 
-    With ``in_key_order`` the windows' shuffle goes by ranges of symbols, which leaves the result sorted by symbol
-    and date without a second shuffle of the wide rows.
+    With ``buckets`` the windows' shuffle has exactly that many tasks, which leaves the result ready to be stored in
+    as many buckets of symbols without a second shuffle of the wide rows.
     """
     coded = with_sector_code(daily, dimension)
-    if in_key_order:
-        features = with_indicators(coded.repartitionByRange("symbol")).sortWithinPartitions(*SESSION_KEY)
-    else:
-        features = with_indicators(coded)
-    return features.select(*FEATURE_TABLE)
+    return with_indicators(coded.repartition(buckets, "symbol") if buckets else coded).select(*FEATURE_TABLE)
 
 
 def _earlier(column: str, sessions: int) -> str:

@@ -24,7 +24,7 @@ def market_overview(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
 
 def market_daily(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, days: int = 180) -> DataFrame:
     """Total volume and mean close for each of the latest trading days."""
-    return market.daily_totals(MarketData(spark, data_dir, warehouse_dir).prices, days)
+    return market.daily_totals(MarketData(spark, data_dir, warehouse_dir).latest_prices(days), days)
 
 
 def sector_performance(
@@ -40,8 +40,7 @@ def market_leaders(
 ) -> DataFrame:
     """The top gainers, losers, most volatile and most traded stocks of a day, by default the latest."""
     data = MarketData(spark, data_dir, warehouse_dir)
-    features = data.indicators_on(day, lookback=21).select("symbol", "close", "volume", "return_5d", "volatility_20d")
-    return market.leader_boards(materialize(features), data.prices_on(day))
+    return market.leader_boards(materialize(data.indicators_on(day, lookback=21)), data.prices_on(day))
 
 
 def symbol_price_matrix(

@@ -10,15 +10,23 @@ from pyspark.sql import functions as F
 from candlemill.operators import indicators, sessions, symbols
 from candlemill.operators.labels import HORIZON, with_outcomes
 from candlemill.operators.ranking import on_latest
-from candlemill.schemas import FEATURE_TABLE
+from candlemill.schemas import FEATURE_TABLE, SESSION_KEY
 from candlemill.sources.scratch import materialize
+from candlemill.sources.side_tables import SideTable, TableByDay
 from candlemill.sources.tables import read_table
 from candlemill.sources.warehouse import Warehouse
 
 PRICES_TABLE = "warehouse/prices"
 SYMBOLS_TABLE = "warehouse/symbols"
 FEATURES_TABLE = "warehouse/features"
-NEWEST_FEATURES_TABLE = "warehouse/newest_features"
+
+# What the views of a day read of its price rows and of its feature rows.
+DAY_PRICES = (*SESSION_KEY, "close", "volume")
+DAY_FEATURES = (*DAY_PRICES, "return_5d", "volatility_20d")
+
+PRICES_BY_DAY = TableByDay("warehouse/day_prices", PRICES_TABLE, DAY_PRICES)
+FEATURES_BY_DAY = TableByDay("warehouse/day_features", FEATURES_TABLE, DAY_FEATURES)
+NEWEST_FEATURES = SideTable("warehouse/newest_features", FEATURES_TABLE, tuple(FEATURE_TABLE))
 
 # The first needed days of up to this many symbols are broadcast. Beyond it, only the earliest of them cuts the scan.
 MAX_BROADCAST_SYMBOLS = 1_000_000
@@ -66,9 +74,21 @@ class MarketData:
         """A table of the warehouse, or what ``derive`` gives if there is none."""
         return self.warehouse.read(table) if self.warehouse.exists(table) else derive()
 
+    def latest_prices(self, days: int) -> DataFrame:
+        """The ``DAY_PRICES`` of at least the latest ``days`` days. A loaded table has noted which days those are."""
+        if not PRICES_BY_DAY.is_current(self.warehouse):
+            return self.prices.select(*DAY_PRICES)
+        latest = self.warehouse.last_note(PRICES_TABLE)["measures"]["days"][-days:]
+        if not latest:
+            return PRICES_BY_DAY.read(self.warehouse)
+        return PRICES_BY_DAY.between(self.warehouse, latest[0], latest[-1])
+
     def prices_on(self, day: date | None = None) -> DataFrame:
-        """The price rows of a day, by default the latest."""
-        return self.prices.where(F.col("trading_date") == day) if day else on_latest(self.prices, "trading_date")
+        """The ``DAY_PRICES`` of a day, by default the latest."""
+        if PRICES_BY_DAY.is_current(self.warehouse):
+            return PRICES_BY_DAY.between(self.warehouse, str(day), str(day)) if day else self.latest_prices(1)
+        prices = self.prices.select(*DAY_PRICES)
+        return prices.where(F.col("trading_date") == day) if day else on_latest(prices, "trading_date")
 
     def features(self, with_sector: bool = False) -> DataFrame:
         """The feature table. Indicators that the caller does not use are not computed."""
@@ -85,17 +105,21 @@ class MarketData:
         if self._stored_features is None:
             newest = indicators.latest_indicators(self._recent_sessions(day, indicators.LOOKBACK_SESSIONS))
             return indicators.with_sector_code(newest, self.dimension if with_sector else None).select(*FEATURE_TABLE)
-        if day is None and self._stored_newest is not None:
-            return self._stored_newest
+        if day is None and NEWEST_FEATURES.is_current(self.warehouse):
+            return NEWEST_FEATURES.read(self.warehouse)
         return sessions.newest_sessions(_until(self._stored_features, day), 1).drop("age")
 
     def indicators_on(self, day: date | None = None, lookback: int = indicators.LOOKBACK_SESSIONS) -> DataFrame:
-        """The sessions of a day, by default the latest, with the indicators that ``lookback`` sessions suffice for."""
-        if self._stored_features is None:
-            return indicators.latest_indicators(self._recent_sessions(day, lookback, trading_only=True), lookback)
-        if day:
-            return self._stored_features.where(F.col("trading_date") == day)
-        return on_latest(self._stored_features if self._stored_newest is None else self._stored_newest, "trading_date")
+        """The ``DAY_FEATURES`` of a day, by default the latest. Derived ones are null beyond ``lookback`` sessions."""
+        if day and FEATURES_BY_DAY.is_current(self.warehouse):
+            rows = FEATURES_BY_DAY.between(self.warehouse, str(day), str(day))
+        elif not day and NEWEST_FEATURES.is_current(self.warehouse):
+            rows = on_latest(NEWEST_FEATURES.read(self.warehouse), "trading_date")
+        elif (stored := self._stored_features) is not None:
+            rows = stored.where(F.col("trading_date") == day) if day else on_latest(stored, "trading_date")
+        else:
+            rows = indicators.latest_indicators(self._recent_sessions(day, lookback, trading_only=True), lookback)
+        return rows.select(*DAY_FEATURES)
 
     def _recent_sessions(self, day: date | None, count: int, trading_only: bool = False) -> DataFrame:
         """At least the last ``count`` sessions up to ``day`` of all symbols, or of those that trade on the last day.
@@ -112,13 +136,6 @@ class MarketData:
             return sessions.sessions(recent.join(F.broadcast(spans), "symbol").where("trading_date >= first_day"))
         return sessions.sessions(recent).join(spans, "symbol", "left_semi")
 
-    @cached_property
-    def _stored_newest(self) -> DataFrame | None:
-        """Each symbol's newest stored feature row, unless the feature table was replaced after they were."""
-        newest, features = map(self.warehouse.versions, (NEWEST_FEATURES_TABLE, FEATURES_TABLE))
-        is_current = newest and self.warehouse.commit_note(newest[-1])["features"] == features
-        return self.warehouse.read(NEWEST_FEATURES_TABLE).select(*FEATURE_TABLE) if is_current else None
-
     @cached_property
     def _stored_features(self) -> DataFrame | None:
         is_stored = self.warehouse.exists(FEATURES_TABLE)

@@ -27,6 +27,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks the session has chosen for a shuffle of its tables."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently[T](spark: SparkSession, *actions: Callable[[], T], at_once: int = 8) -> list[T]:
     """Submit independent actions together, so that small ones share the cluster instead of queueing.
 

@@ -10,16 +10,17 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlemill.functions.formulas import ColumnOrName
+from candlemill.functions.formulas import ColumnOrName, Formulas, named
 from candlemill.session import concurrently
+from candlemill.sources.buckets import Buckets
 from candlemill.sources.files import Files, Journal
 from candlemill.sources.scratch import shared_folder
 
@@ -89,9 +90,15 @@ class Warehouse:
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
         note: Mapping[str, Any] | None = None,
+        buckets: Buckets | None = None,
+        measures: Formulas | None = None,
     ) -> DataFrame:
-        """Make ``rows`` the table's whole content, and return them read back from storage."""
-        return self._write(table, [], rows, order_by, partition_by, file_format, note or {})
+        """Make ``rows`` the table's whole content, and return them read back from storage.
+
+        ``measures`` are aggregates that are observed while the rows are written, and kept in the table's ``last_note``.
+        """
+        layout = {"format": file_format, "partition_by": list(partition_by), "buckets": buckets}
+        return self._write(table, [], rows, order_by, {**(note or {}), **layout}, measures)
 
     def append(
         self,
@@ -101,13 +108,15 @@ class Warehouse:
         file_format: str = "parquet",
         note: Mapping[str, Any] | None = None,
         after: int | None = None,
+        partition_by: Sequence[str] = (),
     ) -> DataFrame:
         """Add ``rows`` to the table, and return just them read back. ``note`` is committed along with them.
 
         New columns widen the table and are null in its older rows; a column cannot change its type. With ``after``,
         the rows take the place of all but that many of the table's ``versions``.
         """
-        return self._write(table, self.versions(table)[:after], rows, order_by, (), file_format, note or {})
+        layout = {"format": file_format, "partition_by": list(partition_by)}
+        return self._write(table, self.versions(table)[:after], rows, order_by, {**(note or {}), **layout})
 
     def publish(self, table: str, rows: DataFrame, model_name: str, order_by: Sequence[ColumnOrName] = ()) -> DataFrame:
         """Replace a mart with ``rows`` under this run's stamp, and return them read back without it."""
@@ -167,6 +176,11 @@ class Warehouse:
         """The description that a folder was committed with."""
         return self._files.read_json(f"{folder}/{COMMIT_FILE}")
 
+    def last_note(self, name: str) -> dict[str, Any]:
+        """The description of a table's newest commit; empty if there is none."""
+        versions = self.versions(name)
+        return self.commit_note(versions[-1]) if versions else {}
+
     def versions(self, name: str) -> list[str]:
         """The folders that make up the current content, oldest first."""
         journal = f"{name}/{JOURNAL_FOLDER}"
@@ -190,31 +204,46 @@ class Warehouse:
         kept: Sequence[str],
         rows: DataFrame,
         order_by: Sequence[ColumnOrName],
-        partition_by: Sequence[str],
-        file_format: str,
         note: Mapping[str, Any],
+        measures: Formulas | None = None,
     ) -> DataFrame:
+        file_format = note["format"]
         if file_format not in WRITE_OPTIONS:
             raise ValueError(f"tables are stored as {', '.join(WRITE_OPTIONS)}, not as {file_format}")
+        if note.get("buckets") and (file_format != "parquet" or note["partition_by"]):
+            raise ValueError("a bucketed table is stored as Parquet, without partitions")
         schema = rows.schema
         if kept:
             schema = _widen(StructType.fromJson(self.commit_note(kept[-1])["schema"]), schema, table)
         # The last sort term lets the rows of one hot key be divided among several tasks.
         ordered = rows.orderBy(*order_by, F.spark_partition_id()) if order_by else rows
-        writer = ordered.write.format(file_format).options(**WRITE_OPTIONS[file_format])
-        description = {**note, "format": file_format, "schema": schema.jsonValue()}
-        folder = self.commit(table, writer.partitionBy(*partition_by).save, description, kept)
-        return self._scan([folder], rows.schema, file_format)
+        # Only the last stage counts each row exactly once, whatever is sampled or retried before it.
+        observed = ordered.observe(observation := Observation(), *named(measures)) if measures else ordered
+        writer = observed.write.format(file_format).options(**WRITE_OPTIONS[file_format])
+        description = {**note, "schema": schema.jsonValue()}
+
+        def save(folder: str) -> None:
+            if note.get("buckets"):
+                note["buckets"].save(self.spark, writer, folder)
+            else:
+                writer.partitionBy(*note["partition_by"]).save(folder)
+            if measures:
+                description["measures"] = observation.get
+
+        return self._scan([self.commit(table, save, description, kept)], rows.schema, note)
 
     def _read_folders(self, table: str, folders: list[str]) -> DataFrame:
         if not folders:
             raise FileNotFoundError(f"the warehouse at {self.root} has no table {table}")
         commit = self.commit_note(folders[-1])
-        return self._scan(folders, StructType.fromJson(commit["schema"]), commit["format"])
-
-    def _scan(self, folders: list[str], schema: StructType, file_format: str) -> DataFrame:
-        reader = self.spark.read.format(file_format).options(**READ_OPTIONS[file_format]).schema(schema)
-        stored = reader.load(folders)
+        return self._scan(folders, StructType.fromJson(commit["schema"]), commit)
+
+    def _scan(self, folders: list[str], schema: StructType, layout: Mapping[str, Any]) -> DataFrame:
+        if layout.get("buckets"):
+            return Buckets(*layout["buckets"]).scan(self.spark, *folders, schema)
+        reader = self.spark.read.format(layout["format"]).options(**READ_OPTIONS[layout["format"]]).schema(schema)
+        # Spark finds partitions under one root at a time.
+        stored = reduce(DataFrame.unionByName, map(reader.load, folders if layout.get("partition_by") else [folders]))
         return stored if stored.columns == schema.names else stored.select(*schema.names)
 
 

@@ -1,9 +1,12 @@
 """Sessions, indicators, labels and the company dimension."""
 
+import re
 from datetime import date, datetime
+from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
@@ -13,11 +16,18 @@ from candlemill.operators.sessions import sessions
 from candlemill.operators.symbols import SectorCodes, companies
 from candlemill.plans.features import FEATURES_EXPORT, build_feature_table, feature_lookup, latest_feature_rows
 from candlemill.plans.loads import load_price_table, load_symbol_dimension, sample_symbol_universe
-from candlemill.plans.market import market_leaders, market_overview, sector_performance, symbol_price_matrix
-from candlemill.plans.market_data import FEATURES_TABLE, NEWEST_FEATURES_TABLE
+from candlemill.plans.market import (
+    market_daily,
+    market_leaders,
+    market_overview,
+    sector_performance,
+    symbol_price_matrix,
+)
+from candlemill.plans.market_data import FEATURES_TABLE, NEWEST_FEATURES, PRICES_TABLE, MarketData
 from candlemill.plans.training_sets import forward_labels, outperformance_labels
 from candlemill.schemas import INPUT_TABLES, ddl
 from candlemill.sources.literals import small_table
+from candlemill.sources.side_tables import new_edition
 from candlemill.sources.tables import read_table
 from candlemill.sources.warehouse import Warehouse
 from tests.samples import flat_bars, numbered, trending_bars, weekdays
@@ -117,9 +127,62 @@ def test_the_symbol_sample_is_even_and_ignores_repeated_listings(spark, data, wa
     assert_rows(sample_symbol_universe(spark, data.path), drawn.collect())
 
 
-def test_the_feature_table_is_stored_in_key_order(loaded):
-    keys = in_stored_order(loaded.read(FEATURES_TABLE), "symbol", "trading_date")
-    assert keys == sorted(keys)
+def test_each_symbols_features_lie_in_one_file_that_is_in_key_order(loaded):
+    files = [pq.read_table(urlparse(file).path).to_pandas() for file in loaded.read(FEATURES_TABLE).inputFiles()]
+    assert all(file.set_index(["symbol", "trading_date"]).index.is_monotonic_increasing for file in files)
+    symbols = [symbol for file in files for symbol in set(file.symbol)]
+    assert len(symbols) == len(set(symbols)) > len(files) > 1
+
+
+def test_the_prices_are_stored_in_key_order_and_counted_on_the_way(loaded):
+    keys = in_stored_order(loaded.read(PRICES_TABLE), "symbol", "date")
+    assert keys == sorted(keys) and loaded.last_report("load_prices")["rows_loaded"] == len(keys)
+    assert loaded.last_note(PRICES_TABLE)["measures"]["days"] == sorted({str(stamp.date()) for _, stamp in keys})
+
+
+def test_labels_from_stored_features_take_no_shuffle_in_any_session(spark, odd_data, loaded):
+    other = spark.newSession()
+    other.conf.set("spark.sql.shuffle.partitions", 3)
+    plan = plan_of(forward_labels(other, odd_data, loaded.root))
+    assert "Bucketed: true" in plan and "Exchange" not in plan
+    assert "SelectedBucketsCount: 1 out of 8" in plan_of(forward_labels(other, "", loaded.root).where("symbol = 'AAA'"))
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+@pytest.mark.parametrize(
+    ("view", "months"),
+    [
+        (lambda market: market.prices_on(), 1),
+        (lambda market: market.prices_on(date(2024, 6, 3)), 1),
+        (lambda market: market.indicators_on(date(2024, 6, 3)), 1),
+        (lambda market: market.latest_prices(40), 3),
+    ],
+)
+def test_views_of_days_open_only_their_months(spark, loaded, view, months):
+    rows = view(MarketData(spark, "nothing_here", loaded.root))
+    bounds = re.search(r"PartitionFilters: .*month#\d+ >= (\d+)\), \(month#\d+ <= (\d+)", plan_of(rows))
+    found = sorted({f"{day:%Y%m}" for day in column(rows, "trading_date")})
+    assert len(found) == months and bounds.groups() == (found[0], found[-1])
+
+
+def test_side_tables_are_ignored_once_their_table_has_changed_alone(spark, data, warehouse):
+    data.add("trusted_bars", numbered(flat_bars("AAA", [10, 20])))
+    data.add("company_listings", [(0, "AAA", None, None, "Banks", None)])
+    for job in (load_price_table, build_feature_table):
+        job(spark, data.path, warehouse.root)
+    for table in (PRICES_TABLE, FEATURES_TABLE):
+        warehouse.append(table, warehouse.read(table).replace("AAA", "BBB"))
+    assert_rows(market_daily(spark, data.path, warehouse.root, days=1), [(date(2024, 1, 2), 2000.0, 20.0)])
+    for day in (None, date(2024, 1, 1)):
+        assert column(MarketData(spark, data.path, warehouse.root).indicators_on(day), "symbol") == ["AAA", "BBB"]
+
+
+def test_an_empty_warehouse_has_empty_views(spark, data, warehouse):
+    for job in (load_price_table, build_feature_table):
+        job(spark, data.add("trusted_bars", []).add("company_listings", []).path, warehouse.root)
+    assert warehouse.last_report("features")["feature_rows"] == warehouse.last_report("load_prices")["rows_loaded"] == 0
+    for job in (market_daily, market_leaders, forward_labels):
+        assert job(spark, data.path, warehouse.root).isEmpty()
 
 
 def test_the_csv_export_reads_back_as_the_feature_table(loaded):
@@ -129,7 +192,11 @@ def test_the_csv_export_reads_back_as_the_feature_table(loaded):
 
 
 @pytest.mark.parametrize(
-    "job", [feature_lookup, latest_feature_rows, forward_labels, sector_performance, market_leaders, market_overview]
+    "job",
+    [
+        *(feature_lookup, latest_feature_rows, forward_labels),
+        *(sector_performance, market_leaders, market_overview, market_daily),
+    ],
 )
 def test_stored_tables_give_the_same_results_without_the_inputs(spark, odd_data, loaded, job):
     assert_matches_sql(spark, job, odd_data, warehouse_dir=loaded.root)
@@ -172,8 +239,8 @@ def test_latest_views_cut_the_history_but_keep_symbols_that_stopped(spark, data,
 def test_latest_views_read_only_the_newest_rows_while_those_are_current(spark, odd_data, loaded, warehouse):
     for job in (latest_feature_rows, sector_performance):
         plan = plan_of(job(spark, odd_data, loaded.root))
-        assert NEWEST_FEATURES_TABLE in plan and FEATURES_TABLE not in plan
-    warehouse.replace(NEWEST_FEATURES_TABLE, loaded.read(NEWEST_FEATURES_TABLE).limit(0), note={"features": []})
+        assert NEWEST_FEATURES.name in plan and FEATURES_TABLE not in plan
+    NEWEST_FEATURES.replace(warehouse, NEWEST_FEATURES.read(loaded).limit(0), new_edition())
     warehouse.replace(FEATURES_TABLE, loaded.read(FEATURES_TABLE))
     assert_matches_sql(spark, latest_feature_rows, odd_data, warehouse_dir=warehouse.root)
 
