@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from candlemill.operators.indicators import LOOKBACK_SESSIONS, with_indicators
 from candlemill.operators.sessions import complete_bars, last_bar_per_day, newest_sessions
 from candlemill.schemas import INDICATOR_COLUMNS, VALUE_COLUMNS
+from candlemill.session import shuffle_tasks
 from candlemill.sources.scratch import materialize
 from candlemill.sources.tables import stream_table
 from candlemill.sources.upserts import UpsertTable
@@ -23,19 +24,22 @@ def stream_latest_indicators(
     warehouse_dir: str | None = None,
     files_per_batch: int | None = None,
     poll_seconds: int | None = None,
+    shards: int | None = None,
 ) -> DataFrame:
     """Fold arriving bars into one row per symbol, its newest session with its indicators, and return that table.
 
     Each row also keeps the few sessions that the indicators look at. A late or corrected bar is merged into them;
-    one older than all of them cannot change the newest row. Only symbols with new bars are recomputed.
+    one older than all of them cannot change the newest row. Only symbols with new bars are recomputed, and only their
+    parts of the table are read. A new table has ``shards`` such parts, by default as many as a shuffle has tasks.
     """
-    table = UpsertTable(Warehouse(spark, warehouse_dir), LATEST_INDICATORS_TABLE, key=["symbol"])
+    warehouse = Warehouse(spark, warehouse_dir)
+    table = UpsertTable(warehouse, LATEST_INDICATORS_TABLE, key=["symbol"], shards=shards or shuffle_tasks(spark))
 
     def revised_symbols(bars: DataFrame) -> DataFrame:
         daily = last_bar_per_day(complete_bars(bars)).select("symbol", *_SESSION_FIELDS)
         if table.exists():
             arrived = materialize(daily)
-            standing = table.read().join(arrived, "symbol", "left_semi").select("symbol", F.inline("recent_sessions"))
+            standing = table.read_keys(arrived).select("symbol", F.inline("recent_sessions"))
             daily = last_bar_per_day(arrived.unionByName(standing))
         newest = F.min_by(F.struct("trading_date", *VALUE_COLUMNS, *INDICATOR_COLUMNS), "age")
         return (

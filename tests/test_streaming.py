@@ -3,6 +3,7 @@
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -57,6 +58,27 @@ def test_a_table_without_its_checkpoint_is_refused(spark, data, warehouse, tmp_p
     assert column(stream_latest_indicators(spark, data.path, str(restored)), "close") == [11.0]
 
 
+def test_a_batch_of_one_symbol_reads_only_its_part_of_the_state(spark, data, warehouse, monkeypatch):
+    bars = [bar for number in range(40) for bar in flat_bars(f"S{number}", [10])]
+    stream_latest_indicators(spark, data.add("trusted_bars", numbered(bars)).path, warehouse.root, shards=5)
+    files = Path(warehouse.versions(LATEST_INDICATORS_TABLE)[0]).glob("shard=*/*.parquet")
+    others = {file: file.read_bytes() for file in files if "S7" not in pq.read_table(file)["symbol"].to_pylist()}
+    for file, content in others.items():
+        # Deliberately spoilt for the test: a scan that opens the file fails.
+        file.write_bytes(bytes(len(content)))
+
+    def restore_after_the_batch(self, rows, batch, store=UpsertTable.upsert):
+        store(self, rows, batch)
+        for file, content in others.items():
+            file.write_bytes(content)
+
+    monkeypatch.setattr(UpsertTable, "upsert", restore_after_the_batch)
+    data.add("trusted_bars", numbered(flat_bars("S7", [10, 11])[1:], start=100))
+    table = stream_latest_indicators(spark, data.path, warehouse.root, shards=9)
+    assert len(others) == 4 and table.count() == 40
+    assert_rows(table.select("symbol", "return_1d").dropna(), [("S7", 0.1)])
+
+
 def test_a_csv_file_that_sorts_first_takes_its_day_over(spark, data, warehouse):
     data.add("raw_bars", [(7, "2024-01-02", *"11111", "AAA")])
     (data.folder / "daily_lines.csv").mkdir()
