@@ -29,6 +29,11 @@ def input_vector(inputs: Sequence[str] | Column) -> Column:
     return array_to_vector(listed.cast("array<double>")).alias(FEATURES)
 
 
+def class_label(label: Column, classes: int) -> Column:
+    """The ``label`` of a classifier. Declaring the classes keeps a probability for one that the training rows lack."""
+    return label.cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": classes}})
+
+
 def examples_for(
     spec: ModelSpec, outcomes: DataFrame, context: Sequence[str] = PREDICTION_CONTEXT
 ) -> AbstractContextManager[DataFrame]:

@@ -1,16 +1,17 @@
 """What each model learns from, what it predicts, and which ensemble of trees it uses.
 
 The default is a random forest. MLlib grows all its trees in the same few passes over the data, whereas boosting
-needs those passes for every tree; on noisy market targets the two score alike. ``spec.boosted()`` switches.
+needs a pass for every tree; on noisy market targets the forest scores no worse. ``spec.boosted()`` switches.
 """
 
 from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.regression import RandomForestRegressor
 
+from candlemill.models.boosting import Boosting
 from candlemill.operators.labels import HORIZON, MAX_TARGET_RETURN
 from candlemill.operators.sequences import TEST_START, VALIDATION_START, WINDOW_INPUTS
 from candlemill.schemas import INDICATOR_COLUMNS, PROBABILITY_COLUMNS, VALUE_COLUMNS
@@ -44,33 +45,6 @@ class Forest:
         )
 
 
-@dataclass(frozen=True)
-class Boosting:
-    """Trees grown in turn on the errors so far.
-
-    Given validation rows, the model ends at the tree that suits them best, once ``patience`` more have done no better.
-    """
-
-    trees: int
-    depth: int
-    learning_rate: float
-    bins: int = 256
-    sampling: float = 0.8
-    patience: int = 20
-
-    def estimator(self, classify: bool) -> Estimator:
-        """The MLlib estimator with these settings."""
-        return (GBTClassifier if classify else GBTRegressor)(
-            maxIter=self.trees,
-            maxDepth=self.depth,
-            maxBins=self.bins,
-            stepSize=self.learning_rate,
-            subsamplingRate=self.sampling,
-            featureSubsetStrategy=str(self.sampling),
-            seed=SEED,
-        )
-
-
 @dataclass(frozen=True)
 class ModelSpec:
     """One model's task.
@@ -92,10 +66,10 @@ class ModelSpec:
     log_scale: bool = False
     baseline: str | None = None
     ensemble: Forest | Boosting = Forest()
-    boosting: Boosting = Boosting(trees=300, depth=4, learning_rate=0.05)
+    boosting: Boosting = Boosting(trees=300, depth=4, learning_rate=0.05, bins=64, sampling=0.9, min_leaf_weight=5)
     horizon: int = HORIZON
 
-    def boosted(self, **changes: float) -> "ModelSpec":
+    def boosted(self, **changes: float | None) -> "ModelSpec":
         """The same model with its boosting settings, optionally changed, in place of the forest."""
         return replace(self, ensemble=replace(self.boosting, **changes))
 
@@ -109,11 +83,16 @@ PRICE_MODEL = ModelSpec(
     outputs=("predicted_close",),
     log_scale=True,
     ensemble=Forest(trees=12, depth=7, bins=192, min_leaf_rows=5, pass_megabytes=48),
-    boosting=Boosting(trees=1000, depth=4, learning_rate=0.02),
+    boosting=Boosting(trees=1000, depth=4, learning_rate=0.02, min_leaf_weight=3),
 )
 # The same task learnt as the move from today's close. It is more accurate, but its importances then describe the move
 # and say nothing about the level of prices.
-PRICE_MOVE_MODEL = replace(PRICE_MODEL, baseline="close", ensemble=Forest())
+PRICE_MOVE_MODEL = replace(
+    PRICE_MODEL,
+    baseline="close",
+    ensemble=Forest(),
+    boosting=replace(PRICE_MODEL.boosting, bins=64, min_leaf_weight=100),
+)
 RETURN_MODEL = ModelSpec(
     "return",
     inputs=PRICE_MODEL.inputs,
@@ -121,7 +100,7 @@ RETURN_MODEL = ModelSpec(
     outputs=("predicted_return",),
     splits=(date(2024, 1, 1),),
     max_abs_return=None,
-    boosting=Boosting(trees=500, depth=5, learning_rate=0.03),
+    boosting=Boosting(trees=500, depth=5, learning_rate=0.03, max_leaves=31, bins=64, min_leaf_weight=100),
 )
 SIGNAL_MODEL = ModelSpec(
     "signal",
@@ -130,7 +109,7 @@ SIGNAL_MODEL = ModelSpec(
     outputs=PROBABILITY_COLUMNS,
     classes=3,
     ensemble=Forest(depth=6, min_leaf_rows=30),
-    boosting=Boosting(trees=500, depth=4, learning_rate=0.025),
+    boosting=Boosting(trees=500, depth=4, learning_rate=0.025, bins=64),
 )
 OUTPERFORMANCE_MODEL = ModelSpec(
     "outperformance",

@@ -1,30 +1,30 @@
 """Fitting, scoring, saving and reloading the tree models."""
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
+from pyspark.ml import Model
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.models.examples import FEATURES, in_fixed_layout, input_vector
-from candlemill.models.specs import Boosting, ModelSpec
+from candlemill.models.boosting import BoostedTrees, Boosting
+from candlemill.models.examples import FEATURES, class_label, in_fixed_layout, input_vector
+from candlemill.models.specs import ModelSpec
 from candlemill.operators.splits import Fold
 from candlemill.schemas import require_columns
 from candlemill.session import concurrently
 from candlemill.sources.literals import small_table
-from candlemill.sources.scratch import enable_checkpoints
 from candlemill.sources.warehouse import Warehouse
 
 _MODEL_CLASSES = {
     "RandomForestRegressionModel": RandomForestRegressionModel,
     "RandomForestClassificationModel": RandomForestClassificationModel,
-    "GBTRegressionModel": GBTRegressionModel,
-    "GBTClassificationModel": GBTClassificationModel,
+    "BoostedTrees": BoostedTrees,
 }
 
 
@@ -47,18 +47,15 @@ class TreeModel:
     @classmethod
     def fit(cls, spec: ModelSpec, examples: DataFrame, fold: Fold, weight: Column | None = None) -> "TreeModel":
         """Fit on the fold's training period. Its validation period can only stop boosting early."""
-        estimator = spec.ensemble.estimator(classify=spec.classes is not None).setWeightCol("weight")
-        boosts = isinstance(spec.ensemble, Boosting)
-        if boosts:
-            enable_checkpoints(examples.sparkSession)
-        train = in_fixed_layout(fold.train.of(examples), fold.train.rows, len(spec.inputs))
+        train, validation = fold.train.of(examples), fold.validation and fold.validation.of(examples)
 
         def fit_member(label: Column) -> Model:
+            estimator = spec.ensemble.estimator(classify=spec.classes is not None)
             columns = (FEATURES, F.lit(1.0 if weight is None else weight).alias("weight"), label)
-            if not (boosts and fold.validation):
-                return estimator.copy().fit(train.select(*columns))
-            validation = fold.validation.of(examples).select(*columns)
-            return _stopped_early(estimator.copy(), train.select(*columns), validation, spec.ensemble.patience)
+            if isinstance(spec.ensemble, Boosting):
+                return estimator.fit_watching(train.select(*columns), validation and validation.select(*columns))
+            laid_out = in_fixed_layout(train, fold.train.rows, len(spec.inputs))
+            return estimator.setWeightCol("weight").fit(laid_out.select(*columns))
 
         members = concurrently(examples.sparkSession, *(partial(fit_member, label) for label in _labels(spec)))
         task = (spec.name, spec.inputs, spec.outputs, spec.target, spec.horizon)
@@ -98,7 +95,7 @@ class TreeModel:
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """The examples with the output columns in place of their input vector."""
-        classifies = self.members[0].hasParam("probabilityCol")
+        classifies = _classifies(self.members[0])
         answer = vector_to_array(F.col("probability")) if classifies else F.col("prediction")
         scored, answers = examples, []
         for place, member in enumerate(self.members):
@@ -118,39 +115,33 @@ class TreeModel:
         return scored.select(*examples.columns, *outputs).drop(FEATURES)
 
     def importances(self, spark: SparkSession, folder: str) -> DataFrame:
-        """Each input's share of the reduction in training error over all trees, from the model saved in ``folder``.
-
-        A split reduces the error by its gain times the weight of its rows. MLlib's own figure scales every tree to the
-        same total first, so a tree that corrects little would count as much as the first.
-        """
-        nodes = spark.read.parquet(*(f"{folder}/{place}/data" for place in range(len(self.members))))
-        splits = nodes.select("nodeData.*").where("leftChild >= 0")
-        # A classifier's statistics are the weights of its classes; a regressor's begin with the total weight.
-        classifies = self.members[0].hasParam("probabilityCol")
-        weight = "aggregate(impurityStats, 0D, (total, part) -> total + part)" if classifies else "impurityStats[0]"
-        gains = dict(splits.groupBy("split.featureIndex").agg(F.expr(f"sum(gain * {weight})")).collect())
+        """Each input's share of the reduction in training error over all trees, of the model saved in ``folder``."""
+        gains = Counter()
+        for place, member in enumerate(self.members):
+            gains.update(_gains(spark, member, f"{folder}/{place}"))
         shares = {name: gains.get(place, 0) / (sum(gains.values()) or 1) for place, name in enumerate(self.inputs)}
         ranked = sorted(shares.items(), key=lambda pair: (-pair[1], pair[0]))
         rows = [(name, gain, rank) for rank, (name, gain) in enumerate(ranked, start=1)]
         return small_table(spark, rows, "feature string, importance double, rank int")
 
 
-def _stopped_early(booster: Estimator, train: DataFrame, validation: DataFrame, patience: int) -> Model:
-    """The trees up to the one with the least validation error, once ``patience`` more have not lowered it.
+def _classifies(member: Model) -> bool:
+    return member.classifies if isinstance(member, BoostedTrees) else member.hasParam("probabilityCol")
+
+
+def _gains(spark: SparkSession, member: Model, folder: str) -> dict[int, float]:
+    """By how much the splits on each input reduce the training error.
 
-    MLlib's own rule stops at the first tree that does not help, which on noisy targets is often the second. It can
-    neither extend nor cut a fitted model, but seeded fits begin with the same trees. So their number is doubled until
-    the best lies far enough behind, and that many are fitted again.
+    A forest's split reduces it by its gain times the weight of its rows. MLlib's own figure scales every tree to the
+    same total first, so a tree that corrects little would count as much as any other.
     """
-    limit, trees = booster.getMaxIter(), max(patience, 1)
-    while True:
-        trees = min(2 * trees, limit)
-        model = booster.fit(train, {booster.maxIter: trees})
-        loss = [model.getLossType()] if isinstance(model, GBTRegressionModel) else []
-        errors = list(model.evaluateEachIteration(validation, *loss))
-        best = errors.index(min(errors)) + 1
-        if trees == limit or trees - best >= patience:
-            return model if best == trees else booster.fit(train, {booster.maxIter: best})
+    if isinstance(member, BoostedTrees):
+        return dict(enumerate(member.gains))
+    splits = spark.read.parquet(f"{folder}/data").select("nodeData.*").where("leftChild >= 0")
+    # A classifier's statistics are the weights of its classes; a regressor's begin with the total weight.
+    of_classes = "aggregate(impurityStats, 0D, (total, part) -> total + part)"
+    weight = of_classes if _classifies(member) else "impurityStats[0]"
+    return dict(splits.groupBy("split.featureIndex").agg(F.expr(f"sum(gain * {weight})")).collect())
 
 
 def _baseline(task: ModelSpec | TreeModel) -> Column:
@@ -162,14 +153,10 @@ def _baseline(task: ModelSpec | TreeModel) -> Column:
 
 
 def _labels(spec: ModelSpec) -> list[Column]:
-    """What each member learns. Declaring the classes keeps a probability for one that the training rows lack."""
-
-    def one_of(classes: int, label: Column) -> Column:
-        return label.cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": classes}})
-
+    """What each member learns."""
     target = F.col(spec.target)
     if spec.classes is None:
         return [((F.asinh(target) if spec.log_scale else target) - _baseline(spec)).alias("label")]
     if isinstance(spec.ensemble, Boosting) and spec.classes > 2:
-        return [one_of(2, target == number) for number in range(spec.classes)]
-    return [one_of(spec.classes, target)]
+        return [class_label(target == number, 2) for number in range(spec.classes)]
+    return [class_label(target, spec.classes)]

@@ -1,7 +1,7 @@
 """Keeping a result that several later steps read, in ways that survive the loss of executors."""
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -31,13 +31,6 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Let iterative algorithms cut their lineage in the shared folder."""
-    folder = shared_folder(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-
-
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder.
 
@@ -75,3 +68,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def rolling_table() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For an iteration: a function that materializes and caches its next state, and frees the one before."""
+    with ExitStack() as newest:
+
+        def store(rows: DataFrame) -> DataFrame:
+            with newest.pop_all() as outdated:
+                outdated.callback(_current_scope.reset, _current_scope.set(newest))
+                return newest.enter_context(cached(materialize(rows)))
+
+        yield store

@@ -89,7 +89,7 @@ def test_scoring_uses_the_saved_model_on_the_chosen_day(spark, market, model, ou
 
 
 def test_boosting_learns_three_classes_with_one_member_each(outcomes, warehouse):
-    fit(SIGNAL_MODEL.boosted(trees=3), outcomes).save(warehouse)
+    fit(SIGNAL_MODEL.boosted(trees=3, learning_rate=0.5), outcomes).save(warehouse)
     boosted = TreeModel.load(warehouse, SIGNAL_MODEL.name)
     held_out = boosted.score(outcomes.where("trading_date >= '2025-01-01'").dropna()).toArrow().to_pandas()
     chances = held_out[list(boosted.outputs)].to_numpy()
@@ -99,16 +99,16 @@ def test_boosting_learns_three_classes_with_one_member_each(outcomes, warehouse)
 
 def test_boosting_stops_when_the_validation_rows_stop_improving(outcomes):
     spec = replace(RETURN_MODEL, splits=(0.7, 0.85)).boosted(trees=200, learning_rate=0.9)
-    assert 1 <= fit(spec, outcomes).members[0].getNumTrees < 20
+    assert 1 <= len(fit(spec, outcomes).members[0].trees) < 20
 
 
 def test_boosting_gets_past_trees_that_do_not_help_and_ends_at_the_best(outcomes):
     spec = replace(RETURN_MODEL, splits=(0.7, 0.85)).boosted(trees=16, depth=1, learning_rate=0.5, sampling=0.03)
     with examples_for(spec, outcomes) as examples:
         fold = Calendar.of(examples).split(*spec.splits)
-        validation = fold.validation.of(examples).selectExpr("features", "target_return AS label", "1D AS weight")
-        fitted = (TreeModel.fit(spec, examples, each).members[0] for each in (fold, replace(fold, validation=None)))
-        kept, unstopped = (list(member.evaluateEachIteration(validation, "squared")) for member in fitted)
+        stopped = TreeModel.fit(spec, examples, fold).members[0]
+        whole = TreeModel.fit(replace(spec, ensemble=replace(spec.ensemble, patience=None)), examples, fold).members[0]
+    kept, unstopped = ([loss for _, loss in member.losses[1 : len(member.trees) + 1]] for member in (stopped, whole))
     assert kept == pytest.approx(unstopped[: np.argmin(unstopped) + 1], rel=1e-9)
     assert (np.diff(kept) > 0).any()
 
@@ -116,8 +116,8 @@ def test_boosting_gets_past_trees_that_do_not_help_and_ends_at_the_best(outcomes
 def test_a_tree_that_corrects_little_counts_little_in_the_importances(spark, outcomes, warehouse):
     steps = F.expr("if(return_1d > 0, 10D, 0) + if(body_ratio > 0.5, 0.5D, 0)")
     rounded = outcomes.withColumns({"return_1d": F.signum("return_1d"), "target_return": steps})
-    spec = replace(RETURN_MODEL, inputs=("return_1d", "body_ratio", "volume")).boosted(trees=2, depth=1, sampling=1.0)
-    boosted = fit(spec, rounded)
+    spec = replace(RETURN_MODEL, inputs=("return_1d", "body_ratio", "volume"))
+    boosted = fit(spec.boosted(trees=2, depth=1, sampling=1.0, learning_rate=1.0), rounded)
     first, second, unused = boosted.importances(spark, boosted.save(warehouse)).orderBy("rank").collect()
     assert (first.feature, second.feature, unused.importance) == ("return_1d", "body_ratio", 0)
     assert 0 < second.importance < 0.02 and first.importance + second.importance == pytest.approx(1)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from candlemill.plans.market import market_daily
 from candlemill.session import concurrently
+from candlemill.sources.buckets import Buckets
 from candlemill.sources.files import Files
-from candlemill.sources.scratch import cached, materialize, scratch_scope, shared_folder
+from candlemill.sources.scratch import cached, materialize, rolling_table, scratch_scope, shared_folder
 from candlemill.sources.upserts import Batch, UpsertTable
 from candlemill.sources.warehouse import Warehouse
 from tests.support import assert_rows, column
@@ -63,17 +64,37 @@ def test_what_was_never_written_is_absent(warehouse):
         warehouse.read(TABLE)
 
 
-def test_upserts_replace_whole_keys_across_compactions(spark, warehouse):
-    table, expected = UpsertTable(warehouse, TABLE, key=["key"], compact_after=2), {}
+@pytest.mark.parametrize("shards", [None, 3])
+def test_upserts_replace_whole_keys_across_compactions(spark, warehouse, shards):
+    table, expected = UpsertTable(warehouse, TABLE, key=["key"], compact_after=2, shards=shards), {}
     for batch_id, (key, rows) in enumerate([(0, 3), (1, 2), (0, 1), (2, 2), (1, 1), (1, 3)]):
         batch = Batch("stream", batch_id)
         table.upsert(spark.range(rows).selectExpr(f"{key} AS key", f"{batch_id} AS batch", "id"), batch)
         expected[key] = [(key, batch_id, number) for number in range(rows)]
         assert table.last_batch() == batch
     assert_rows(table.read(), [row for rows in expected.values() for row in rows])
+    assert_rows(table.read_keys(spark.range(2).selectExpr("int(1 + 8 * id) AS key")), expected[1])
     assert len(warehouse.versions(TABLE)) <= 3
 
 
+def test_measures_count_each_written_row_once_however_it_is_laid_out(spark, tmp_path):
+    warehouse, rows = Warehouse(spark, str(tmp_path / "a b's")), spark.range(1000).selectExpr("id % 7 AS key", "id")
+    for layout in ({"order_by": ["key"]}, {"buckets": Buckets(3, ["key", "id"])}):
+        stored = warehouse.replace(TABLE, rows, measures={"rows": "count(*)", "top": "max(id)"}, **layout)
+        assert warehouse.last_note(TABLE)["measures"] == {"rows": 1000, "top": 999} and stored.count() == 1000
+    with pytest.raises(ValueError, match="bucketed table is stored as Parquet"):
+        warehouse.replace(TABLE, rows, file_format="csv", buckets=Buckets(3, ["key"]))
+
+
+def test_a_rolling_table_keeps_only_its_newest_state(spark):
+    with rolling_table() as store:
+        first = store(spark.range(1, numPartitions=1))
+        second = store(first.selectExpr("id + 1 AS id"))
+        files = [Path(urlparse(state.inputFiles()[0]).path) for state in (first, second.unpersist())]
+        assert [file.exists() for file in files] == [False, True] and column(second, "id") == [1]
+    assert not files[1].exists()
+
+
 def test_small_changes_do_not_rewrite_a_large_table(spark, warehouse):
     table = UpsertTable(warehouse, TABLE, key=["id"], compact_after=2)
     for batch_id, rows in enumerate([100_000, 3, 1, 2, 1, 1]):
