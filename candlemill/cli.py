@@ -6,15 +6,18 @@ import logging
 from collections.abc import Sequence
 from dataclasses import fields, replace
 from datetime import date
+from pkgutil import resolve_name
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin
 
 from candlemill.catalog import Job, jobs, summary
 from candlemill.models.specs import ModelSpec
+from candlemill.models.trainers import SIMPLE_TRAINERS, Trainer
 from candlemill.operators.backtest import Strategy
 from candlemill.session import build_session
 
 _TEXT_READERS = {int: int, float: float, str: str, date: date.fromisoformat}
+_TRAINER_HELP = f"{', '.join(SIMPLE_TRAINERS)}, or your own as module:attribute"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -57,6 +60,8 @@ def job_arguments(options: argparse.Namespace) -> dict[str, Any]:
         if parameter.annotation is Strategy:
             changes = {field.name: given[field.name] for field in fields(Strategy) if field.name in given}
             arguments[parameter.name] = replace(parameter.default, **changes)
+        elif parameter.name == "trainers" and "trainers" in given:
+            arguments["trainers"] = dict(given["trainers"])
         elif parameter.name in given:
             arguments[parameter.name] = given[parameter.name]
     return arguments
@@ -70,6 +75,10 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     unless_given = {"dest": parameter.name, "default": argparse.SUPPRESS}
     if parameter.name == "warehouse_dir":
         command.add_argument("--warehouse", help="folder of stored tables; default: new scratch space", **unless_given)
+    elif parameter.name == "trainer":
+        command.add_argument("--trainer", type=_trainer, help=_TRAINER_HELP, **unless_given)
+    elif parameter.name == "trainers":
+        command.add_argument("--trainers", nargs="+", type=_named_trainer, help=_TRAINER_HELP, **unless_given)
     elif parameter.annotation is ModelSpec:
         boosted = parameter.default.boosted()
         command.add_argument("--boosted", action="store_const", const=boosted, help="use boosted trees", **unless_given)
@@ -91,3 +100,14 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default
         reading = {"type": _TEXT_READERS[kind]}
     flag = "--" + name.replace("_", "-")
     command.add_argument(flag, default=argparse.SUPPRESS, help=f"default: {default}", **reading)
+
+
+def _trainer(reference: str) -> Trainer:
+    try:
+        return SIMPLE_TRAINERS.get(reference) or resolve_name(reference)
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"there is no trainer {reference}: {error}") from error
+
+
+def _named_trainer(reference: str) -> tuple[str, Trainer]:
+    return reference.rpartition(":")[2], _trainer(reference)

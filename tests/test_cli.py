@@ -7,6 +7,7 @@ import pytest
 from candlemill.catalog import jobs
 from candlemill.cli import build_parser, job_arguments, main
 from candlemill.models.specs import PRICE_MODEL
+from candlemill.models.trainers import SIMPLE_TRAINERS, linear
 
 
 def arguments(command: str) -> dict:
@@ -30,6 +31,14 @@ def test_strategy_options_change_only_what_they_name():
     assert (strategy.top_k, strategy.min_volume, strategy.round_trip_cost_rate) == (3, 100_000, 0.002)
 
 
+def test_trainers_are_found_by_name_or_by_module():
+    assert arguments("price_walk_forward --trainer linear") == {"trainer": linear}
+    both = arguments("compare_walk_forward_trainers --trainers no_change candlemill.models.trainers:linear")
+    assert both == {"trainers": SIMPLE_TRAINERS}
+    with pytest.raises(SystemExit):
+        arguments("price_walk_forward --trainer unheard_of")
+
+
 def test_an_unknown_job_is_refused():
     with pytest.raises(SystemExit):
         arguments("unheard_of")
