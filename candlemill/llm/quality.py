@@ -1,8 +1,11 @@
 """Quality rules: counts that expose short and repetitive texts, and distances that expose texts unlike any language.
 
 A *reference* describes a language by two histograms, of character classes and of its common words. References are
-learnt from all documents that pass the base rules. A document is compared with the nearest one by Jensen-Shannon
-distance, which runs from 0 for equal histograms to 1 for disjoint ones.
+learnt from all documents that pass the base rules. A document is compared with that of its own language by
+Jensen-Shannon distance, which runs from 0 for equal histograms to 1 for disjoint ones.
+
+Its label may be wrong, so a nearer reference of a *major* language counts instead: one that has a real share of the
+corpus, and common words with a real share of its text. Junk under a label of its own can never vouch for other junk.
 """
 
 import unicodedata
@@ -54,9 +57,13 @@ class QualityRules:
     min_words_to_compare: int = 50
     # A word is common if it is at least this share of the words of its language.
     common_word_share: float = 0.004
+    # A language has a reference if it has so many words, in so many different texts.
     min_reference_words: int = 2_000
-    # So many references, of the largest languages, are sent to all tasks. The others are joined to their documents.
-    max_references: int = 200
+    min_reference_texts: int = 20
+    # Common words that make up less of a language than this cannot tell its prose from word salad.
+    min_common_share: float = 0.2
+    # The share of all words with a reference that makes a language major, and so bounds the number of those.
+    min_major_share: float = 0.005
 
 
 class Reference(NamedTuple):
@@ -67,6 +74,10 @@ class Reference(NamedTuple):
     words: list[str]
     word_shares: np.ndarray
 
+    def has_common_words(self, rules: QualityRules) -> bool:
+        """Whether they are frequent enough to judge a text by."""
+        return self.word_shares[:-1].sum() >= rules.min_common_share
+
 
 def judge_quality(
     docs: DataFrame, rules: QualityRules = QualityRules(), references: Sequence[Reference] | None = None
@@ -77,12 +88,13 @@ def judge_quality(
     - ``n_dup_lines`` counts the lines with a word that equal an earlier line.
     - ``n_repeat_words`` counts the words in windows that the text holds more than once, the first time included.
     - ``base_failed`` is true for too few words, as in a null or empty text, or too many repeated ones.
-    - ``character_distance`` and ``word_distance`` lead to the nearest reference, so a wrong ``lang`` does no harm.
-      What a text of that length would show by chance is taken off. They are null, and reject nothing, if the text
-      is too short or there is no reference. The second is also null if the text's own language has no reference.
+    - ``character_distance`` and ``word_distance`` lead to the reference of the text's own language, or to a nearer
+      major one. What a text of that length would show by chance is taken off. They are null, and reject nothing, if
+      the text is too short or there is no reference. The second is also null if the text's own language has no
+      reference, or one without enough common words, as in a script without spaces.
 
-    Without ``references`` they are learnt from ``docs``, and a text is compared with that of its own language and
-    those of the ``max_references`` largest. A null language is a language of its own.
+    Without ``references`` they are learnt from ``docs``; given ones count as major whatever their size. A null
+    language is a language of its own.
     """
     others = None
     if references is None:
@@ -201,6 +213,10 @@ class _Profiles:
         for language in sorted(set(languages[~self.base_failed])):
             yield language, (languages == language) & ~self.base_failed
 
+    def text_hashes(self, chosen: np.ndarray) -> np.ndarray:
+        """One hash for each different text among the chosen documents, in rising order."""
+        return np.unique(self._chunk["text_hash"].to_numpy()[chosen])
+
     def own_rows(self) -> Iterator[tuple[dict, np.ndarray]]:
         """Each row of a language that is joined to documents here, with the places of those."""
         if "own" in self._chunk.column_names:
@@ -256,10 +272,11 @@ def _reference(row: Mapping, rules: QualityRules) -> Reference:
 
 
 def _largest_and_others(table: DataFrame, rules: QualityRules) -> tuple[dict[str, dict], DataFrame | None]:
-    """The rows of the largest languages by name, and a table of the other rows if there are any."""
-    rows = table.orderBy(F.desc("total"), "language").take(rules.max_references + 1)
-    largest = {row.language: row.asDict() for row in rows[: rules.max_references]}
-    return largest, table.where(~F.col("language").isin(list(largest))) if len(rows) > len(largest) else None
+    """The rows of the languages with a major share by name, and a table of the other rows if there are any."""
+    languages, words = table.agg(F.count("*"), F.zeroifnull(F.sum("total"))).first()
+    rows = table.where(F.col("total") >= rules.min_major_share * words).collect()
+    largest = {row.language: row.asDict() for row in rows}
+    return largest, table.where(~F.col("language").isin(list(largest))) if languages > len(largest) else None
 
 
 def _with_own_row(texts: DataFrame, largest: list[str], others: DataFrame) -> DataFrame:
@@ -270,10 +287,11 @@ def _with_own_row(texts: DataFrame, largest: list[str], others: DataFrame) -> Da
 
 
 def _common_word_candidates(texts: DataFrame, rules: QualityRules) -> DataFrame:
-    """For each language with enough words, their ``total`` and a short list of ``words`` with all its common ones.
+    """For each language with enough text, its ``total`` words and a short list of ``words`` with all common ones.
 
     A chunk reports the words with half the common share. Those that it leaves out add up to less than that half,
     so the reports of a common word add up to more than the other half. At most 2 / share words can do so.
+    It also reports its different texts, but no more of them than a reference needs.
     """
     half_share = rules.common_word_share / 2
 
@@ -281,12 +299,23 @@ def _common_word_candidates(texts: DataFrame, rules: QualityRules) -> DataFrame:
         for profiles in (_Profiles(chunk, rules) for chunk in chunks):
             for language, chosen in profiles.sound_documents():
                 words, counts = profiles.frequent_words(chosen, half_share)
-                counts = np.append(counts, profiles.n_words[chosen].sum())
-                yield {"language": [language] * len(counts), "word": [*words, None], "count": counts}
-
-    reports = map_chunks(texts, report, "language string, word string, count long")
-    reports = stage(reports.groupBy("language", "word").agg(F.sum("count").alias("count")))
-    sizes = reports.where(F.isnull("word") & (F.col("count") >= max(rules.min_reference_words, 1)))
+                hashes = profiles.text_hashes(chosen)[: rules.min_reference_texts].tolist()
+                yield {
+                    "language": [language] * (len(words) + 1 + len(hashes)),
+                    "word": words + [None] * (1 + len(hashes)),
+                    "text_hash": [None] * (len(words) + 1) + hashes,
+                    "count": [*counts, profiles.n_words[chosen].sum(), *[0] * len(hashes)],
+                }
+
+    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
+    reports = map_chunks(hashed, report, "language string, word string, text_hash long, count long")
+    reports = stage(reports.groupBy("language", "word", "text_hash").agg(F.sum("count").alias("count")))
+    sizes = (
+        reports.where("word IS NULL")
+        .groupBy("language")
+        .agg(F.sum("count").alias("count"), F.count("text_hash").alias("texts"))
+        .where((F.col("count") >= max(rules.min_reference_words, 1)) & (F.col("texts") >= rules.min_reference_texts))
+    )
     listed = reports.join(sizes.selectExpr("language", "count AS total"), "language")
     listed = listed.where(F.col("count") >= F.col("total") * half_share)
     return listed.groupBy("language", "total").agg(F.sort_array(F.collect_list("word")).alias("words"))
@@ -322,12 +351,15 @@ def _distances(profiles: _Profiles, references: Sequence[Reference]) -> np.ndarr
 
 
 def _verdicts(profiles: _Profiles, references: Sequence[Reference], rules: QualityRules) -> Columns:
-    distances = _distances(profiles, references)
-    known = pc.is_in(profiles.languages, pa.array([reference.language for reference in references], pa.string()))
-    known = known.to_numpy(zero_copy_only=False, writable=True)
-    for row, places in profiles.own_rows():
-        from_own = _distances(profiles.take(places), [_reference(row, rules)])
-        distances[:, places], known[places] = np.fmin(distances[:, places], from_own), True
+    major = {reference.language: reference for reference in references if reference.has_common_words(rules)}
+    distances = _distances(profiles, list(major.values()))
+    languages = profiles.languages.to_numpy(zero_copy_only=False)
+    known = np.isin(languages, list(major))
+    minor = [(own, np.flatnonzero(languages == own.language)) for own in references if own.language not in major]
+    for own, places in [*minor, *((_reference(row, rules), places) for row, places in profiles.own_rows())]:
+        if len(places):
+            distances[:, places] = np.fmin(distances[:, places], _distances(profiles.take(places), [own]))
+            known[places] = own.has_common_words(rules)
     by_characters, by_words = distances
     by_characters[profiles.class_counts.sum(axis=1) < rules.min_characters_to_compare] = np.nan
     by_words[(profiles.n_words < rules.min_words_to_compare) | ~known] = np.nan

@@ -1,12 +1,15 @@
 """Quality measures against plain counting, and verdicts on made-up prose and junk."""
 
+import math
 from collections import Counter
 from random import Random
+from statistics import median_low
 
 import numpy as np
 import pytest
 
 from candlemill.llm.quality import (
+    PROSE_PUNCTUATION,
     QualityRules,
     drop_low_quality,
     jensen_shannon_distance,
@@ -25,6 +28,38 @@ def distinct_words(count: int) -> str:
     return " ".join(f"w{number}" for number in range(count))
 
 
+def class_counts(text: str) -> list[int]:
+    tests = (str.islower, str.isupper, str.isdigit, str.isspace, PROSE_PUNCTUATION.__contains__)
+    counts = [sum(map(test, text)) for test in tests]
+    return [*counts, len(text) - sum(counts)]
+
+
+def word_counts(*texts: str) -> Counter:
+    return Counter(word.lower().strip(PROSE_PUNCTUATION) for text in texts for word in text.split())
+
+
+def plain_distance(counts: list[float], reference: list[float], draws: float) -> float:
+    pairs = [(count / sum(counts), share / sum(reference)) for count, share in zip(counts, reference)]
+    divergence = sum(share * math.log2(2 * share / sum(pair)) for pair in pairs for share in pair if share) / 2
+    return max(divergence - (len(pairs) - 1) / (8 * math.log(2) * draws), 0) ** 0.5
+
+
+def plain_distances(texts: list[str], language: list[str]) -> list[tuple[float, float]]:
+    """Of each text from the reference that the texts of a language make."""
+    steps = [[count * 1000 // len(text) for count in class_counts(text)] for text in language]
+    medians, uses = [median_low(of_class) + 0.5 for of_class in zip(*steps)], word_counts(*language)
+    common = [word for word, count in uses.most_common(250) if word.isalpha() and count >= 0.004 * uses.total()]
+
+    def histogram(counts: Counter) -> list[int]:
+        return [*(counts[word] for word in common), counts.total() - sum(counts[word] for word in common)]
+
+    def distances(text: str, own: Counter) -> tuple[float, float]:
+        by_characters = plain_distance(class_counts(text), medians, own.total() / 3)
+        return by_characters, plain_distance(histogram(own), histogram(uses), own.total())
+
+    return [distances(text, word_counts(text)) for text in texts]
+
+
 @pytest.fixture(scope="module")
 def clean() -> list[tuple]:
     random = Random(1)
@@ -67,7 +102,7 @@ def test_languages_beyond_those_sent_to_the_tasks_have_their_own_reference(spark
     rows += [(prose(random, 200, common).upper(), "de") for common in [OTHER_COMMON_WORDS] * 20 + [["123"]]]
     docs = with_clashing_columns(documents(spark, [(doc_id, *row) for doc_id, row in enumerate(rows)]))
     with as_if_large(spark):
-        judged = judge_quality(docs, QualityRules(max_references=1))
+        judged = judge_quality(docs, QualityRules(min_major_share=0.5))
         found = sorted(judged.collect(), key=lambda row: row.doc_id)
     assert [row.kept for row in found] == [True] * (len(rows) - 1) + [False]
     assert [row.lang for row in found if row.word_distance is None] == ["rare"]
@@ -89,3 +124,22 @@ def test_junk_goes_and_clean_documents_stay(spark, clean):
     docs = with_clashing_columns(documents(spark, [(doc_id, *row) for doc_id, row in enumerate(rows)]))
     kept = drop_low_quality(docs)
     assert kept.dtypes == docs.dtypes and column(kept, "doc_id") == list(range(len(clean) + len(unusual)))
+
+
+def test_verdicts_equal_plain_ones_whatever_junk_comes_under_other_labels(spark, clean):
+    def salad(words: int) -> str:
+        return " ".join("".join(random.choices("ABCDEFGHIJKLMNOP", k=7)) for _ in range(words))
+
+    random = Random(5)
+    doubtful = [prose(random, 300, COMMON_WORDS * share + ["uno"] * 40) for share in range(8)] + [salad(80)]
+    rows = [row for row in clean if len(row[0].split()) >= 50] + [(text, "en") for text in doubtful]
+    junk = [(salad(2000), "one"), *[(salad(2000) + " uno" * 7, "copies")] * 30]
+    junk += [(salad(200), "many") for _ in range(30)]
+    judged = judge_quality(documents(spark, [(doc_id, *row) for doc_id, row in enumerate(rows + junk)]))
+    found = sorted(judged.select("doc_id", "character_distance", "word_distance", "kept").collect())[: len(rows)]
+
+    languages = [[text for text, own in rows if own == language] for language in ("en", "de", None)]
+    nearest = np.min([plain_distances([text for text, _ in rows], language) for language in languages], axis=0)
+    np.testing.assert_allclose([row[1:3] for row in found], nearest, atol=1e-6)
+    assert [row.kept for row in found] == (nearest <= [0.15, 0.26]).all(axis=1).tolist()
+    assert not found[-1].kept and found[-2].kept
