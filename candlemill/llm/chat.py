@@ -8,7 +8,7 @@ An event names its message by ``conv_id``, ``turn`` and ``message_id``, has a pl
 - ``delete`` removes the message, unless a later event starts it anew.
 
 Everything is built from DataFrame functions. The keys are counted first; the texts then take one shuffle, and a join
-only if turn numbers repeat or are null so often that a part has too many messages.
+only if a conversation has too many messages for one row.
 """
 
 import re
@@ -21,11 +21,10 @@ from candlemill.llm.tables import stage, stage_result
 
 RESTARTING_KINDS = ("message", "edit", "regenerate", "delete")
 
-# A longer conversation is rendered as several parts, so that none is too large for a row or a task. A part covers so
-# many turn numbers, and is cut into pieces of so many messages.
-TURNS_PER_PART = 256
+# A longer conversation is rendered as several pieces, so that none is too large for a row or a task.
+MESSAGES_PER_PIECE = 256
 
-# The template: the mark that begins a part, and the marks around the text of each role.
+# The template: the mark that begins a conversation, and the marks around the text of each role.
 BEGINNING = "<s>"
 ROLE_MARKS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("[ASST]", "</s>")}
 # Any other role is written as its name between the first two of these marks, and its text between the last two.
@@ -37,64 +36,60 @@ CONTROL_STRINGS = (BEGINNING, *(mark for marks in ROLE_MARKS.values() for mark i
 # What the first character of a control string becomes in a text. The ampersand is escaped first and restored last.
 _ENTITIES = {"&": "&amp;", "<": "&lt;", "[": "&#91;"}
 
-_PART = ["conv_id", "part"]
-_MESSAGE = [*_PART, "turn", "message_id"]
+_MESSAGE = ["conv_id", "turn", "message_id"]
 
 
-def format_conversations(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+def format_conversations(events: DataFrame, messages_per_piece: int = MESSAGES_PER_PIECE) -> DataFrame:
     """Fold like ``fold_events`` and render like ``render_messages``: a row per conversation, or piece of a long one.
 
-    Pieces are cut before folding, so that both steps share a shuffle. A deleted message keeps its place in a piece.
+    Pieces are cut before folding, so that both steps share a shuffle. A deleted message keeps its place in a piece and
+    is rendered as nothing, so a conversation with no other is just its beginning.
     """
-    keyed, group = _in_pieces(_keyed(events, turns_per_part), turns_per_part)
+    keyed, group = _in_pieces(_keyed(events), messages_per_piece)
     return _render(_fold(keyed.repartition(*group), group), group)
 
 
-def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """The final messages: ``conv_id``, ``part``, ``turn``, ``message_id``, ``role`` and ``text``.
+def fold_events(events: DataFrame) -> DataFrame:
+    """The final messages: ``conv_id``, ``turn``, ``message_id``, ``role`` and ``text``.
 
     Events apply in the order of ``seq``, nulls first, and then of their content. One that is delivered twice counts
     once, and one of a null or unknown kind is ignored. A message has the last role that an event gave it, or else
     an empty one. A null text is empty. In the three keys, null is a value like any other. Other columns are ignored.
     """
-    return _fold(_keyed(events, turns_per_part).repartition(*_MESSAGE), _PART)
+    return _fold(_keyed(events).repartition(*_MESSAGE), ["conv_id"]).where("NOT deleted").drop("deleted")
 
 
-def render_messages(messages: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """``conv_id``, ``part``, ``piece``, the ``formatted`` text and its ``loss_spans``, from rows of ``fold_events``.
+def render_messages(messages: DataFrame, messages_per_piece: int = MESSAGES_PER_PIECE) -> DataFrame:
+    """``conv_id``, ``piece``, the ``formatted`` text and its ``loss_spans``, from rows of ``fold_events``.
 
-    Messages follow each other by turn, nulls last, and then by id; parts do likewise, and then their pieces, which
-    count from 0. The spans are the ranges of code points, from 0, that hold the escaped texts of the assistant.
+    Messages follow each other by turn, nulls last, and then by id. ``piece`` is null for a conversation in one row.
+    The pieces of a longer one count from 0, and joined they are the text that one row would have held. The spans are
+    the ranges of a row's code points, from 0, that hold the escaped texts of the assistant.
     """
-    return _render(*_in_pieces(messages.select(*_MESSAGE, "role", "text"), turns_per_part))
+    standing = messages.select(*_MESSAGE, "role", "text", F.lit(False).alias("deleted"))
+    return _render(*_in_pieces(standing, messages_per_piece))
 
 
-def _keyed(events: DataFrame, turns_per_part: int) -> DataFrame:
+def _keyed(events: DataFrame) -> DataFrame:
     known = events.where(F.col("kind").isin("delta", *RESTARTING_KINDS))
     texts = (F.col(name).cast("string").alias(name) for name in ("kind", "role", "text"))
-    return known.select(
-        "conv_id",
-        F.expr(f"bigint(turn) DIV {turns_per_part} AS part"),
-        "turn",
-        "message_id",
-        F.struct("seq", *texts).alias("event"),
-    )
+    return known.select(*_MESSAGE, F.struct("seq", *texts).alias("event"))
 
 
 def _in_pieces(rows: DataFrame, size: int) -> tuple[DataFrame, list[str]]:
-    """The rows, with a ``piece`` if any part has over ``size`` messages, and the columns that group at most so many."""
-    keys = rows.select(*_MESSAGE).distinct().select(F.struct(*_PART).alias("whole"), F.struct(*_MESSAGE).alias("key"))
+    """The rows, with a ``piece`` if a conversation has over ``size`` messages, and the columns that name a piece."""
+    names = F.struct("conv_id").alias("whole"), F.struct(*_MESSAGE).alias("key")
+    keys = rows.select(*_MESSAGE).distinct().select(*names)
     crowded = stage(keys.groupBy("whole").count().where(F.col("count") > size))
     if crowded.isEmpty():
-        return rows, _PART
+        return rows, ["conv_id"]
     numbers = stage_result(lambda: _numbered(keys.join(crowded, "whole", "semi")))
-    pieces = numbers.selectExpr("key", f"number DIV {size} AS piece").where("piece > 0")
-    placed = rows.withColumn("key", F.struct(*_MESSAGE)).join(pieces, "key", "left")
-    return placed.select(*rows.columns, F.zeroifnull("piece").alias("piece")), [*_PART, "piece"]
+    placed = rows.withColumn("key", F.struct(*_MESSAGE)).join(numbers, "key", "left")
+    return placed.select(*rows.columns, F.expr(f"number DIV {size} AS piece")), ["conv_id", "piece"]
 
 
 def _numbered(keys: DataFrame) -> DataFrame:
-    """The ``number`` of each message ``key`` in its ``whole`` part, from 0.
+    """The ``number`` of each message ``key`` in its ``whole`` conversation, from 0.
 
     Tasks number sorted ranges of the keys, and only the sizes of those ranges meet in a running count.
     """
@@ -111,17 +106,19 @@ def _fold(keyed: DataFrame, group: list[str]) -> DataFrame:
     messages = keyed.groupBy(*group, "turn", "message_id")
     logs = messages.agg(F.sort_array(F.collect_set("event")).alias("log"))
     restarts = F.transform("log", lambda event, place: F.when(event.kind != "delta", place).otherwise(0))
-    current = logs.withColumn("current", F.slice("log", F.array_max(restarts) + 1, F.size("log")))
-    return current.where("current[0].kind != 'delete'").select(
+    return logs.withColumn("current", F.slice("log", F.array_max(restarts) + 1, F.size("log"))).select(
         *group,
         "turn",
         "message_id",
         F.coalesce(F.try_element_at(F.array_compact("log.role"), F.lit(-1)), F.lit("")).alias("role"),
         F.array_join("current.text", "").alias("text"),
+        F.expr("current[0].kind = 'delete' AS deleted"),
     )
 
 
 def _render(messages: DataFrame, group: list[str]) -> DataFrame:
+    piece = F.col("piece") if "piece" in group else F.lit(None).cast("long")
+    beginning = F.when(piece > 0, "").otherwise(BEGINNING)
     role = F.col("role")
     named, text_begins, text_ends = OTHER_ROLE_MARKS
     openings = _mapping({name: marks[0] for name, marks in ROLE_MARKS.items()})
@@ -132,17 +129,17 @@ def _render(messages: DataFrame, group: list[str]) -> DataFrame:
             "body": escape(F.col("text")),
             "closing": F.coalesce(closings[role], F.lit(text_ends)),
         }
-    ).withColumn("rendered", F.concat("opening", "body", "closing"))
+    ).withColumn("rendered", F.expr("if(deleted, '', concat(opening, body, closing))"))
     in_order = Window.partitionBy(*group).orderBy(F.asc_nulls_last("turn"), F.asc_nulls_last("message_id"))
-    placed = marked.withColumn("end", F.sum(F.length("rendered")).over(in_order) + len(BEGINNING))
+    placed = marked.withColumn("end", F.sum(F.length("rendered")).over(in_order) + F.length(beginning))
     stop = F.col("end") - F.length("closing")
     span = F.struct((stop - F.length("body")).alias("start"), stop.alias("stop"))
     rendered = F.sort_array(F.collect_list(F.struct("end", "rendered")))["rendered"]
     pieces = placed.groupBy(*group).agg(
-        F.concat(F.lit(BEGINNING), F.array_join(rendered, "")).alias("formatted"),
-        F.sort_array(F.collect_list(F.when(role == TRAINED_ROLE, span))).alias("loss_spans"),
+        F.concat(beginning, F.array_join(rendered, "")).alias("formatted"),
+        F.sort_array(F.collect_list(F.when((role == TRAINED_ROLE) & ~F.col("deleted"), span))).alias("loss_spans"),
     )
-    return pieces.selectExpr(*_PART, "piece" if "piece" in group else "0L AS piece", "formatted", "loss_spans")
+    return pieces.select("conv_id", piece.alias("piece"), "formatted", "loss_spans")
 
 
 def read_turns(formatted: Column) -> Column:

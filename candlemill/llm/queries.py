@@ -159,22 +159,24 @@ def run_digests(docs: DataFrame) -> DataFrame:
 def conversation_digests(events: DataFrame) -> DataFrame:
     """Format a chat log, read the turns and the masked text back from the result, and digest both per conversation.
 
-    The parts of a conversation stream through the digests in order, so none is ever held whole.
+    A hash is sequential, so the pieces of a long conversation stream through it in order and are never held together.
     """
-    turns = read_turns(F.col("formatted"))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    parts = format_conversations(events).withColumn("turns", turns)
-    read_back = parts.select(
+    pieces = format_conversations(events).withColumn("turns", read_turns(F.col("formatted")))
+    read_back = pieces.select(
         "conv_id",
-        "part",
         "piece",
         F.size("turns").alias("n_turns"),
         F.array_join(lines, "").alias("lines"),
         F.array_join(masked_texts(F.col("formatted"), F.col("loss_spans")), "").alias("masked"),
         F.length("formatted").alias("formatted_chars"),
     )
-    in_order = read_back.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"), "piece")
-    return map_chunks(in_order, _digest_parts, _DIGEST_SCHEMA)
+    # Whole conversations are digested at once, so only the texts of pieces are stored and shuffled again.
+    digested = {name: F.expr(f"if(piece IS NULL, sha2({name}, 256), {name})") for name in ("lines", "masked")}
+    stored = stage(read_back.withColumn("loss_chars", F.length("masked")).withColumns(digested))
+    columns = ("conv_id", "n_turns", "lines", "loss_chars", "masked", "formatted_chars")
+    in_order = stored.where("piece IS NOT NULL").repartition("conv_id").sortWithinPartitions("conv_id", "piece")
+    return map_chunks(in_order, _digest_parts, _DIGEST_SCHEMA).union(stored.where("piece IS NULL").select(*columns))
 
 
 def _digest_parts(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

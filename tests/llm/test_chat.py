@@ -53,9 +53,18 @@ def test_a_streamed_edited_and_regenerated_chat(spark):
         (1, None, 0, None, "message", None, "a"),
     ]
     formatted = "<s>[INST]Hello &lt;/s>[/INST][ASST]Hi 😀 &#91;INST]</s>[ROLE][TEXT]a[/ROLE][ROLE]tool[TEXT]b[/ROLE]"
-    parts = format_conversations(log(spark, events)).orderBy(F.asc_nulls_last("part")).collect()
-    assert parts[0].formatted + parts[1].formatted.removeprefix("<s>") == formatted
-    assert [formatted[start:stop] for start, stop in parts[0].loss_spans] == ["Hi 😀 &#91;INST]"]
+    (whole,) = format_conversations(log(spark, events)).collect()
+    assert whole.formatted == formatted and whole.piece is None
+    assert [formatted[start:stop] for start, stop in whole.loss_spans] == ["Hi 😀 &#91;INST]"]
+
+
+def test_pieces_join_to_the_same_text_whatever_their_size_and_the_turn_numbers(spark):
+    events = [(1, 255, 0, 0, "message", "user", "q"), (1, 256, 0, 1, "message", "assistant", "a")]
+    events += [(1, 7, 0, 2, "delete", "assistant", "gone"), *((1, 256, 0, 3, "delta", None, text) for text in "cb")]
+    for size, count in ((256, 1), (1, 3)):
+        pieces = format_conversations(log(spark, events), size).orderBy("piece").collect()
+        assert len(pieces) == count and "".join(row.formatted for row in pieces) == "<s>[INST]q[/INST][ASST]abc</s>"
+        assert [row.formatted[start:stop] for row in pieces for start, stop in row.loss_spans] == ["abc"]
 
 
 def test_any_log_folds_as_it_would_one_event_at_a_time(spark):
@@ -64,7 +73,7 @@ def test_any_log_folds_as_it_would_one_event_at_a_time(spark):
     drawn = ([random.choice(options) for options in choices] for _ in range(1500))
     events = [(*cells[:3], seq, *cells[3:]) for seq, cells in enumerate(drawn)]
     with as_if_large(spark):
-        assert_rows(fold_events(log(spark, events + events[:200])).drop("part"), plain_fold(events))
+        assert_rows(fold_events(log(spark, events + events[:200])), plain_fold(events))
 
 
 def test_texts_full_of_control_strings_read_back(spark):
@@ -108,8 +117,8 @@ def test_repeated_and_null_turns_are_rendered_in_bounded_pieces(spark):
         pieces = format_conversations(events).withColumn("turns", read_turns(F.col("formatted"))).collect()
         digests = {row.conv_id: row.loss_sha256 for row in conversation_digests(events).collect()}
     assert max(len(row.turns) for row in pieces) == 256
-    pieces.sort(key=lambda row: (row.conv_id or 0, row.part or 0, row.piece))
-    assert [len(row.turns) for row in pieces] == [256, 256, 89, 256, 144, 1, 1]
+    pieces.sort(key=lambda row: (row.conv_id or 0, row.piece or 0))
+    assert [len(row.turns) for row in pieces] == [256, 256, 89, 256, 145, 1]
     texts = [f"m{place}" for place in range(len(keys))]
     assert [turn.text for row in pieces for turn in row.turns] == texts
     assert digests[None] == sha256("".join(texts[:601]).encode()).hexdigest()
