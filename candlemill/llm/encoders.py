@@ -1,42 +1,47 @@
 """Published tokenizers, applied once per distinct word instead of once per occurrence.
 
-A *segment* starts at a space or line feed that follows a visible character. No token of these tokenizers reaches
-across such a place, so the ids of a text are those of its segments, and most segments have been seen before.
+A *segment* starts at a space or line feed that follows a visible character, or at a comma or full stop that follows a
+plain letter. No token of these tokenizers reaches across such a place, so the ids of a text are those of its segments,
+and most segments have been seen before.
 
 In tables, token ids are kept as bytes, four to an id and little-endian: the form that a trainer maps into memory.
 """
 
 import json
+import re
+from array import array
+from collections.abc import Iterable
 from functools import cached_property
-from itertools import batched, chain
+from itertools import islice
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
-from candlemill.llm.arrays import offsets_of
-from candlemill.llm.texts import Memo, Texts, binary_array
+from candlemill.llm.texts import Texts, binary_array
 
 ID_BYTES = 4
 
-# A worker forgets the segments that it has encoded once they and their ids take this much.
-MEMO_BYTES = 64 << 20
+# Once the segments that a worker knows take this much, it keeps the older half, which holds the frequent ones.
+MEMO_BYTES = 160 << 20
+_ENTRY_BYTES = 130
 
 # Unicode's white space beyond ASCII, and SentencePiece's mark for a space.
 _WIDE_BLANKS = "\x85\xa0\u1680\u180e\u2028\u2029\u202f\u205f\u3000▁" + "".join(map(chr, range(0x2000, 0x200B)))
 _WIDE_BLANK_ENDINGS = [int.from_bytes(blank.encode()[-2:]) for blank in _WIDE_BLANKS]
 
-# No segment holds this text, since one would start at its space.
-_SEPARATOR = "[segment end]"
-_SEGMENTS_PER_CALL = 128
+# The letters of ASCII and Latin-1, which no Unicode normalisation joins with their neighbours.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(128), *range(192, 256)])))
+_PLAIN_LETTER_ENDINGS = [int.from_bytes(letter.encode()) for letter in _PLAIN_LETTERS]
+_PLAIN_WORD = re.compile(f"[ \n][{_PLAIN_LETTERS}]+")
 
 # A model is a protocol buffer, in which later fields win. These bytes say: normalizer_spec { add_dummy_prefix: false }.
 _NO_ADDED_SPACE = b"\x1a\x02\x18\x00"
 
-_PROBE = " One of the  words,\n\nand it's 12 345 .\r\n\tx   y \n"
+_PROBE = " One ÉTÉ e.g. in iPhone.com\nOf thé, the  words,\n\nand it's 12 345 .\r\n\tx   y \n"
 
 
 class Tokens(NamedTuple):
@@ -61,34 +66,44 @@ class Encoder:
 
     def __init__(self, path: str | Path):
         self._model = Path(path).read_bytes()
-        self._memo, self._memo_bytes = None, 0
-        if self.encode(pa.array([_PROBE])).ids.tolist() != self._encode_each([_PROBE]).ids.tolist():
+        self._known: dict[str, bytes] = {}
+        self._known_bytes = 0
+        if self.encode(pa.array([_PROBE])).ids.tolist() != self._ids_of_text(_PROBE):
             raise ValueError(f"the tokenizer {path} does not encode each word on its own")
 
     def __getstate__(self) -> dict:
-        settings = {name: value for name, value in vars(self).items() if name != "_tokenizer"}
-        return settings | {"_memo": None}
+        return {name: value for name, value in vars(self).items() if name != "_tokenizer"}
 
     def encode(self, texts: pa.Array) -> Tokens:
         """The ids of the texts as they are, without special tokens or an added space. A null text has none."""
-        if self._memo is None or self._memo_bytes > MEMO_BYTES:
-            self._memo, self._memo_bytes = Memo(self._encode_new), 0
         whole = Texts(texts)
         bounds = _segment_bounds(whole)
-        ids, offsets = Tokens.of(self._memo(binary_array(bounds, whole.data).view(pa.large_string())))
+        segments = binary_array(bounds, whole.data).view(pa.large_string()).dictionary_encode()
+        distinct = self._recall(segments.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids, offsets = Tokens.of(pa.array(distinct, pa.large_binary()).take(segments.indices))
         return Tokens(ids, offsets[np.searchsorted(bounds, whole.offsets)])
 
     def token_bytes(self) -> list[bytes]:
         """The bytes that each id stands for."""
         raise NotImplementedError
 
-    def _encode_each(self, segments: list[str]) -> Tokens:
+    def _ids_of_text(self, text: str) -> list[int]:
         raise NotImplementedError
 
-    def _encode_new(self, segments: pa.Array) -> pa.Array:
-        encoded = self._encode_each(segments.to_pylist()).column()
-        self._memo_bytes += segments.nbytes + encoded.nbytes
-        return encoded
+    def _ids_of_segments(self, segments: list[str]) -> Iterable[list[int]]:
+        raise NotImplementedError
+
+    def _recall(self, segments: list[str]) -> list[bytes]:
+        """The ids of different segments. Only the new ones go to the tokenizer."""
+        while self._known_bytes > MEMO_BYTES:
+            self._known = dict(islice(self._known.items(), len(self._known) // 2))
+            self._known_bytes = _size(self._known)
+        found = list(map(self._known.get, segments))
+        new = [segment for segment, ids in zip(segments, found) if ids is None]
+        learnt = {segment: array("I", ids).tobytes() for segment, ids in zip(new, self._ids_of_segments(new))}
+        self._known |= learnt
+        self._known_bytes += _size(learnt)
+        return [learnt[segment] if ids is None else ids for segment, ids in zip(segments, found)]
 
 
 class ByteLevelEncoder(Encoder):
@@ -115,16 +130,32 @@ class ByteLevelEncoder(Encoder):
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_buffer(self._model)
         tokenizer.encode_special_tokens = self._plain_specials
-        tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
         return tokenizer
 
-    def _encode_each(self, segments: list[str]) -> Tokens:
-        """A call to the library costs more than a word does, so many segments go into one, each with an end mark."""
-        joined = (_SEPARATOR.join(some) + _SEPARATOR for some in batched(segments, _SEGMENTS_PER_CALL))
-        encoded = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in joined)
-        marked = np.fromiter(chain.from_iterable(encoded), np.uint32)
-        is_mark = marked == self._tokenizer.token_to_id(_SEPARATOR)
-        return Tokens(marked[~is_mark], np.append(0, np.flatnonzero(is_mark) - np.arange(len(segments))))
+    @cached_property
+    def _plain_spellings(self) -> dict[int, str]:
+        """What the tokenizer's model gets to see of each plain letter, and of the space before a word."""
+
+        def prepared(text: str) -> str:
+            normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+            text = text if normalizer is None else normalizer.normalize_str(text)
+            return text if splitter is None else "".join(word for word, _ in splitter.pre_tokenize_str(text))
+
+        return {ord(letter): prepared(letter) for letter in _PLAIN_LETTERS} | {32: prepared(" a").removesuffix("a")}
+
+    def _ids_of_text(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _ids_of_segments(self, segments: list[str]) -> Iterable[list[int]]:
+        """The library spends most of its time preparing a text, so plain words go straight to its model."""
+        tokenize, spellings, line_feed = self._tokenizer.model.tokenize, self._plain_spellings, self._ids_of_text("\n")
+        for segment in segments:
+            if not _PLAIN_WORD.fullmatch(segment):
+                yield self._ids_of_text(segment)
+            elif segment[0] == " ":
+                yield [token.id for token in tokenize(segment.translate(spellings))]
+            else:
+                yield line_feed + [token.id for token in tokenize(segment[1:].translate(spellings))]
 
 
 class PieceEncoder(Encoder):
@@ -140,19 +171,31 @@ class PieceEncoder(Encoder):
     def _tokenizer(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._model + _NO_ADDED_SPACE)
 
-    def _encode_each(self, segments: list[str]) -> Tokens:
-        encoded = self._tokenizer.encode(segments, num_threads=1) if segments else []
-        return Tokens(np.fromiter(chain.from_iterable(encoded), np.uint32), offsets_of(list(map(len, encoded))))
+    def _ids_of_text(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text)
+
+    def _ids_of_segments(self, segments: list[str]) -> Iterable[list[int]]:
+        return self._tokenizer.encode(segments, num_threads=1) if segments else []
+
+
+def _size(known: dict[str, bytes]) -> int:
+    return _ENTRY_BYTES * len(known) + sum(map(len, known)) + sum(map(len, known.values()))
 
 
 def _segment_bounds(texts: Texts) -> np.ndarray:
     """Where the segments start, and where the last one ends."""
-    data = texts.data
-    cuts = np.flatnonzero(((data[1:] == 32) | (data[1:] == 10)) & (data[:-1] > 32)) + 1
-    after_wide = cuts[data[cuts - 1] > 127]
-    endings = data[after_wide - 2].astype(np.int64) << 8 | data[after_wide - 1]
-    is_bound = np.zeros(len(data) + 1, bool)
-    is_bound[cuts] = True
-    is_bound[after_wide[np.isin(endings, _WIDE_BLANK_ENDINGS)]] = False
+    data, is_bound = texts.data, np.zeros(len(texts.data) + 1, bool)
+    blanks = np.flatnonzero(((data[1:] == 32) | (data[1:] == 10)) & (data[:-1] > 32)) + 1
+    after_wide = blanks[data[blanks - 1] > 127]
+    is_bound[blanks] = True
+    is_bound[after_wide[np.isin(_endings(data, after_wide), _WIDE_BLANK_ENDINGS)]] = False
+    marks = np.flatnonzero((data[2:] == ord(",")) | (data[2:] == ord("."))) + 2
+    is_bound[marks[np.isin(_endings(data, marks), _PLAIN_LETTER_ENDINGS)]] = True
     is_bound[texts.offsets] = True
     return np.flatnonzero(is_bound)
+
+
+def _endings(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The character before each position as a number: its one byte, or its last two."""
+    last = data[positions - 1]
+    return np.where(last > 127, data[positions - 2].astype(np.int64) << 8 | last, last)
