@@ -6,7 +6,7 @@ stretch that both spell with whole tokens. The product of the two matrices of to
 which tie every token of a group to all of the other tokenizer's.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sized
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Literal
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.llm.arrays import run_heads, run_lengths, sums_between
-from candlemill.llm.encoders import Encoder, Tokens
+from candlemill.llm.encoders import Encoder, Segments, Tokens
 from candlemill.llm.sparse import Csr
 from candlemill.llm.tables import document_id, document_text, stage
 from candlemill.llm.tasks import Columns, broadcast_with_code, map_chunks, values
@@ -31,6 +31,9 @@ MAX_BROADCAST_PAIRS = 2_000_000
 
 LinkKind = Literal["overlap", "group"]
 
+# The matrices are many times the size of the ids. Those of so many bytes of ids stay near the processor.
+_ID_BYTES_AT_ONCE = 256 << 10
+
 _PAIR = ["a_id", "b_id"]
 _DESCRIPTION = """row long, doc_id long, n_a long, n_b long, n_groups long, n_links long, n_group_links long,
     groups string"""
@@ -48,7 +51,8 @@ class Alignment:
     @classmethod
     def of(cls, chunk: pa.RecordBatch, token_lengths: tuple[np.ndarray, np.ndarray]) -> "Alignment":
         """From the columns ``a_ids`` and ``b_ids``, and the number of bytes of each id of A and of B."""
-        sides = [Tokens.of(chunk[name]) for name in ("a_ids", "b_ids")]
+        stored = (Tokens.of(chunk[f"{side}_ids"], _id_bytes(lengths)) for side, lengths in zip("ab", token_lengths))
+        sides = [Tokens(ids.astype(np.int64), offsets) for ids, offsets in stored]
         ends = (np.cumsum(lengths[side.ids]) for lengths, side in zip(token_lengths, sides))
         return cls(*sides, *(Csr.incidence(np.append(0, token_ends)) for token_ends in ends))
 
@@ -98,7 +102,7 @@ class AlignedCorpus:
 
         texts = docs.select(document_id(), document_text())
         encoded = map_chunks(texts, encode, "doc_id long, a_ids binary, b_ids binary")
-        self.tokens = stage(encoded.withColumn("row", F.monotonically_increasing_id()))
+        self._tokens = stage(encoded.withColumn("row", F.monotonically_increasing_id()))
         self._token_lengths = tuple(pc.binary_length(spelling).to_numpy() for spelling in spellings)
 
     def links(self, kind: LinkKind = "overlap") -> DataFrame:
@@ -106,41 +110,35 @@ class AlignedCorpus:
 
         An overlap link weighs the bytes that its tokens share, and a group link 1.
         """
-        token_lengths, kind = self._token_lengths, _checked(kind)
-
-        def list_links(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for chunk in chunks:
-                aligned = Alignment.of(chunk, token_lengths)
-                for a_places, b_places, weights in aligned.links(kind):
-                    owners = np.searchsorted(aligned.a.offsets, a_places, "right") - 1
-                    yield {
-                        "doc_id": chunk["doc_id"].take(owners),
-                        "a_index": a_places - aligned.a.offsets[owners],
-                        "b_index": b_places - aligned.b.offsets[owners],
-                        "a_id": aligned.a.ids[a_places],
-                        "b_id": aligned.b.ids[b_places],
-                        "weight": weights,
-                    }
-
-        schema = "doc_id long, a_index long, b_index long, a_id int, b_id int, weight long"
-        return map_chunks(self.tokens, list_links, schema)
+        _check(kind)
+
+        def list_links(chunk: pa.RecordBatch, aligned: Alignment) -> Iterator[Columns]:
+            for a_places, b_places, weights in aligned.links(kind):
+                owners = np.searchsorted(aligned.a.offsets, a_places, "right") - 1
+                yield {
+                    "doc_id": chunk["doc_id"].take(owners),
+                    "a_index": a_places - aligned.a.offsets[owners],
+                    "b_index": b_places - aligned.b.offsets[owners],
+                    "a_id": aligned.a.ids[a_places],
+                    "b_id": aligned.b.ids[b_places],
+                    "weight": weights,
+                }
+
+        return self._map(list_links, "doc_id long, a_index long, b_index long, a_id int, b_id int, weight long")
 
     def pair_counts(self, kind: LinkKind = "overlap") -> DataFrame:
         """The translation table: for ``a_id`` and ``b_id`` their ``links`` in the whole corpus.
 
         ``is_best`` marks the pairs whose count is the highest of their B id, ties included.
         """
-        token_lengths, kind = self._token_lengths, _checked(kind)
+        _check(kind)
 
-        def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for chunk in chunks:
-                aligned = Alignment.of(chunk, token_lengths)
-                for a_places, b_places, _ in aligned.links(kind):
-                    pairs, links = np.unique(aligned.pairs(a_places, b_places), return_counts=True)
-                    yield {**_unpaired(pairs), "links": links}
+        def count(_: pa.RecordBatch, aligned: Alignment) -> Iterator[Columns]:
+            for a_places, b_places, _ in aligned.links(kind):
+                pairs, links = np.unique(aligned.pairs(a_places, b_places), return_counts=True)
+                yield {**_unpaired(pairs), "links": links}
 
-        partial_counts = map_chunks(self.tokens.select("a_ids", "b_ids"), count, "a_id int, b_id int, links long")
-        counts = partial_counts.groupBy(*_PAIR).agg(F.sum("links").alias("links"))
+        counts = self._map(count, "a_id int, b_id int, links long").groupBy(*_PAIR).agg(F.sum("links").alias("links"))
         # A B id has at most one row for each id of A, however frequent it is.
         return counts.withColumn("is_best", F.col("links") == F.max("links").over(Window.partitionBy("b_id")))
 
@@ -162,42 +160,49 @@ class AlignedCorpus:
         return self._described().join(totals, "row", "left").fillna(0, ["n_best", "count_sum"]).drop("row")
 
     def _described(self, counts: Broadcast | None = None) -> DataFrame:
-        token_lengths = self._token_lengths
+        ids = range(max(map(len, self._token_lengths)))
+        numerals = pa.array([f"{number}{mark}" for number in ids for mark in ",|;"], pa.large_binary())
 
-        def describe(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            numerals = pa.array([f"{number}{mark}" for number in range(max(map(len, token_lengths))) for mark in ",|;"])
-            for chunk in chunks:
-                aligned = Alignment.of(chunk, token_lengths)
-                support = _support(aligned, *counts.value) if counts else {}
-                yield {"row": chunk["row"], "doc_id": chunk["doc_id"], **_description(aligned, numerals), **support}
+        def describe(chunk: pa.RecordBatch, aligned: Alignment) -> Iterator[Columns]:
+            support = _support(aligned, *counts.value) if counts else {}
+            yield {"row": chunk["row"], "doc_id": chunk["doc_id"], **_description(aligned, numerals), **support}
 
-        return map_chunks(self.tokens, describe, _DESCRIPTION + (", n_best long, count_sum long" if counts else ""))
+        return self._map(describe, _DESCRIPTION + (", n_best long, count_sum long" if counts else ""))
 
     def _pairs_by_row(self) -> DataFrame:
         """How many overlap links of each id pair each document has."""
+
+        def count(chunk: pa.RecordBatch, aligned: Alignment) -> Iterator[Columns]:
+            links = aligned.overlaps
+            rows = np.repeat(values(chunk, "row"), np.diff(links.starts[aligned.a.offsets]))
+            pairs = aligned.pairs(links.rows(), links.columns)
+            rows, pairs = np.stack([rows, pairs])[:, np.lexsort((pairs, rows))]
+            heads = run_heads(rows, pairs)
+            yield {"row": rows[heads], **_unpaired(pairs[heads]), "own": run_lengths(heads)}
+
+        return self._map(count, "row long, a_id int, b_id int, own long")
+
+    def _map(self, compute: Callable[[pa.RecordBatch, Alignment], Iterable[Columns]], schema: str) -> DataFrame:
+        """The rows that ``compute`` yields for each few documents and their alignment."""
         token_lengths = self._token_lengths
 
-        def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for chunk in chunks:
-                aligned = Alignment.of(chunk, token_lengths)
-                links = aligned.overlaps
-                rows = np.repeat(values(chunk, "row"), np.diff(links.starts[aligned.a.offsets]))
-                pairs = aligned.pairs(links.rows(), links.columns)
-                rows, pairs = np.stack([rows, pairs])[:, np.lexsort((pairs, rows))]
-                heads = run_heads(rows, pairs)
-                yield {"row": rows[heads], **_unpaired(pairs[heads]), "own": run_lengths(heads)}
+        def aligned(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            return (rows for chunk in chunks for rows in compute(chunk, Alignment.of(chunk, token_lengths)))
 
-        return map_chunks(self.tokens, count, "row long, a_id int, b_id int, own long")
+        return map_chunks(self._tokens, aligned, schema, _ID_BYTES_AT_ONCE)
 
 
-def _checked(kind: LinkKind) -> LinkKind:
+def _check(kind: LinkKind) -> None:
     if kind not in ("overlap", "group"):
         raise ValueError(f"links are of the kind overlap or group, not {kind}")
-    return kind
+
+
+def _id_bytes(vocabulary: Sized) -> int:
+    return 2 if len(vocabulary) <= 1 << 16 else 4
 
 
 def _paired(a_ids: np.ndarray, b_ids: np.ndarray) -> np.ndarray:
-    return a_ids.astype(np.int64) << 32 | b_ids
+    return a_ids.astype(np.int64, copy=False) << 32 | b_ids
 
 
 def _unpaired(pairs: np.ndarray) -> Columns:
@@ -207,11 +212,11 @@ def _unpaired(pairs: np.ndarray) -> Columns:
 def _faithful_ids(texts: pa.Array, sides: list[tuple[Encoder, pa.Array]]) -> list[pa.Array]:
     """For each tokenizer the ids of the texts that both can spell."""
     spaced = pc.binary_join_element_wise("", texts.cast(pa.string()), " ").cast(pa.large_binary())
-    is_faithful, columns = pc.greater(pc.binary_length(texts), 0), []
+    segments, is_faithful, columns = Segments.of(spaced), pc.greater(pc.binary_length(texts), 0), []
     for encoder, spellings in sides:
-        tokens = encoder.encode(spaced)
+        tokens = encoder.encode(segments)
         is_faithful = pc.and_(is_faithful, pc.equal(_joined(spellings.take(tokens.ids), tokens.offsets), spaced))
-        columns.append(tokens.column())
+        columns.append(tokens.column(_id_bytes(spellings)))
     return [pc.if_else(is_faithful, column, pa.scalar(b"", column.type)) for column in columns]
 
 
@@ -246,7 +251,7 @@ def _description(aligned: Alignment, numerals: pa.Array) -> Columns:
     turns[a_ends] = turns[group_ends] = True
     in_b = np.logical_xor.accumulate(turns)[:-1]
     written = np.empty(len(in_b), np.int64)
-    written[~in_b], written[in_b] = 3 * a.ids, 3 * b.ids
+    written[np.flatnonzero(~in_b)], written[np.flatnonzero(in_b)] = 3 * a.ids, 3 * b.ids
     written[a_ends - 1] += 1
     written[group_ends - 1] += 2
     return {

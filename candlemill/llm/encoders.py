@@ -51,14 +51,31 @@ class Tokens(NamedTuple):
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, column: pa.Array) -> "Tokens":
+    def of(cls, column: pa.Array, id_bytes: int = ID_BYTES) -> "Tokens":
         """The ids that a column of bytes holds; none for a null."""
         stored = Texts(column)
-        return cls(stored.data.view("<u4"), stored.offsets // ID_BYTES)
+        return cls(stored.data.view(f"<u{id_bytes}"), stored.offsets // id_bytes)
 
-    def column(self) -> pa.Array:
+    def column(self, id_bytes: int = ID_BYTES) -> pa.Array:
         """Each text's ids as bytes."""
-        return binary_array(self.offsets * ID_BYTES, self.ids.astype("<u4", copy=False))
+        return binary_array(self.offsets * id_bytes, self.ids.astype(f"<u{id_bytes}", copy=False))
+
+
+class Segments(NamedTuple):
+    """Texts as the ``codes`` of their segments among the ``distinct`` ones, and where each text's codes start."""
+
+    distinct: list[str]
+    codes: pa.Array
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "Segments":
+        """A null text has no segments."""
+        whole = Texts(texts)
+        bounds = _segment_bounds(whole)
+        coded = binary_array(bounds, whole.data).view(pa.large_string()).dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        return cls(distinct, coded.indices, np.searchsorted(bounds, whole.offsets))
 
 
 class Encoder:
@@ -68,20 +85,16 @@ class Encoder:
         self._model = Path(path).read_bytes()
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
-        if self.encode(pa.array([_PROBE])).ids.tolist() != self._ids_of_text(_PROBE):
+        if self.encode(Segments.of(pa.array([_PROBE]))).ids.tolist() != self._ids_of_text(_PROBE):
             raise ValueError(f"the tokenizer {path} does not encode each word on its own")
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if name != "_tokenizer"}
 
-    def encode(self, texts: pa.Array) -> Tokens:
-        """The ids of the texts as they are, without special tokens or an added space. A null text has none."""
-        whole = Texts(texts)
-        bounds = _segment_bounds(whole)
-        segments = binary_array(bounds, whole.data).view(pa.large_string()).dictionary_encode()
-        distinct = self._recall(segments.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, offsets = Tokens.of(pa.array(distinct, pa.large_binary()).take(segments.indices))
-        return Tokens(ids, offsets[np.searchsorted(bounds, whole.offsets)])
+    def encode(self, texts: Segments) -> Tokens:
+        """The ids of the texts as they are, without special tokens or an added space."""
+        ids, offsets = Tokens.of(pa.array(self._recall(texts.distinct), pa.large_binary()).take(texts.codes))
+        return Tokens(ids, offsets[texts.offsets])
 
     def token_bytes(self) -> list[bytes]:
         """The bytes that each id stands for."""

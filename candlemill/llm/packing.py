@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.llm.encoders import ID_BYTES, Encoder, Tokens
+from candlemill.llm.encoders import ID_BYTES, Encoder, Segments, Tokens
 from candlemill.llm.tables import document_id, document_text
 from candlemill.llm.tasks import Columns, broadcast_with_code, map_chunks, with_computed
 from candlemill.operators.skew import MIN_ROWS_TO_SALT, find_hot_keys, probe, scan_position
@@ -100,7 +100,7 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, end_id: int, window: int = WIN
 
     def encode(chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for chunk in chunks:
-            ids, offsets = shared.value.encode(chunk["text"])
+            ids, offsets = shared.value.encode(Segments.of(chunk["text"]))
             ended = Tokens(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
             yield {"token_ids": ended.column(), "doc_tokens": np.diff(ended.offsets)}
 

@@ -36,6 +36,11 @@ class Csr:
         """The number of entries in each row."""
         return np.diff(self.starts)
 
+    @cached_property
+    def _one_per_row(self) -> bool:
+        """As in a matrix of bytes by tokens. Row ``i`` is then simply entry ``i``."""
+        return bool((self.lengths == 1).all())
+
     def rows(self) -> np.ndarray:
         """The row of each entry."""
         return owners_of(self.lengths)
@@ -48,7 +53,7 @@ class Csr:
 
     def terms(self, other: "Csr") -> np.ndarray:
         """How many terms each row of the product with ``other`` adds up."""
-        return sums_between(other.lengths[self.columns], self.starts)
+        return self.lengths if other._one_per_row else sums_between(other.lengths[self.columns], self.starts)
 
     def product_blocks(self, other: "Csr") -> Iterator[tuple[int, "Csr"]]:
         """The product in blocks of rows, each with the number of its first, so that it need not be held whole."""
@@ -66,11 +71,10 @@ class Csr:
 
     def _times(self, other: "Csr") -> "Csr":
         """A row of the product is the sum of the rows of ``other`` that this row's entries pick and scale."""
-        picked_starts, picked_lengths = other.starts[self.columns], other.lengths[self.columns]
-        if (picked_lengths == 1).all():
-            own, picked = slice(None), picked_starts
-        else:
-            own, picked = owners_of(picked_lengths), ranges(picked_starts, picked_lengths)
+        own, picked = slice(None), self.columns
+        if not other._one_per_row:
+            sizes = other.lengths[self.columns]
+            own, picked = owners_of(sizes), ranges(other.starts[self.columns], sizes)
         rows, columns, terms = self.rows()[own], other.columns[picked], self.values[own] * other.values[picked]
         cells = rows * other.width + columns
         order = _sorting(cells)

@@ -39,9 +39,9 @@ def with_computed(rows: DataFrame, inputs: Mapping[str, Column], compute: ChunkF
     return rows.drop(*struct.names).select("*", F.inline(F.array(results)))
 
 
-def map_chunks(rows: DataFrame, compute: ChunkFunction, schema: str) -> DataFrame:
+def map_chunks(rows: DataFrame, compute: ChunkFunction, schema: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The rows, however many, that ``compute`` yields for the chunks of each partition."""
-    return _map_batches(rows, lambda batches: compute(_chunks(batches)), schema)
+    return _map_batches(rows, lambda batches: compute(_chunks(batches, chunk_bytes)), schema)
 
 
 def map_groups(
@@ -83,12 +83,12 @@ def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(columns[field.name], field.type) for field in schema], schema=schema)
 
 
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows in slices of at most ``CHUNK_BYTES``, or of one larger row."""
+def _chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows in slices of at most ``size`` bytes, or of one larger row."""
     for batch in batches:
-        if len(batch) > 1 and batch.nbytes > CHUNK_BYTES:
+        if len(batch) > 1 and batch.nbytes > size:
             middle = len(batch) // 2
-            yield from _chunks([batch[:middle], batch[middle:]])
+            yield from _chunks([batch[:middle], batch[middle:]], size)
         elif len(batch):
             yield batch
 
