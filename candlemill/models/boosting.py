@@ -41,7 +41,7 @@ from candlemill.sources.scratch import rolling_table
 # Until the scores are stored again, every pass applies the newer trees anew.
 TREES_BETWEEN_STORES = 25
 
-# The edges of the bins are quantiles of a sample of about this many values, or of all if they are fewer.
+# The edges of the bins are quantiles of a sample of at most this many values.
 EDGE_SAMPLE_VALUES = 2_000_000
 
 # A task holds between these numbers of values: few enough to use the cluster, many enough to repay its histograms.
@@ -143,7 +143,7 @@ class Booster(Estimator):
         rows = rows if held_out is None else rows.union(_marked(held_out, held_out=True))
         trained, watched = _summaries(rows)
         base, loss = self._start(trained)
-        edges = _bin_edges(rows.where("NOT held_out"), trained.value_count, settings.bins)
+        edges = _bin_edges(rows.where("NOT held_out"), trained, settings.bins)
         blocks = _blocks(rows, edges, base, trained.value_count + (watched.value_count if watched else 0))
         trees, saplings, losses, gains = [], [], [], np.zeros((settings.trees, len(edges)))
         with rolling_table() as store:
@@ -236,6 +236,7 @@ def _marked(rows: DataFrame, held_out: bool) -> DataFrame:
 def _summaries(rows: DataFrame) -> tuple[Row | None, Row | None]:
     """The size and the labels' weighted mean and magnitude, of the training rows and of the held-out ones."""
     measures = {
+        "input_count": "max(size(inputs))",
         "value_count": "sum(size(inputs))",
         "weight": "sum(weight)",
         "mean": "sum(weight * label) / sum(weight)",
@@ -245,11 +246,16 @@ def _summaries(rows: DataFrame) -> tuple[Row | None, Row | None]:
     return parts.get(False), parts.get(True)
 
 
-def _bin_edges(train: DataFrame, value_count: int, bins: int) -> list[np.ndarray]:
-    drawn = train.where(F.col("draw") % math.ceil(value_count / EDGE_SAMPLE_VALUES) == 0)
-    vectors = drawn.select("inputs").toArrow()["inputs"].combine_chunks()
-    columns = vectors.flatten().to_numpy().reshape(len(vectors), -1).T
-    return [np.unique(np.sort(column)[np.arange(1, bins) * len(column) // bins]) for column in columns]
+def _bin_edges(train: DataFrame, summary: Row, bins: int) -> list[np.ndarray]:
+    """The sample is the rows with the lowest draws. A filter spares sorting the others, unless it leaves none."""
+
+    def lowest(rows: DataFrame) -> np.ndarray:
+        drawn = rows.orderBy("draw").limit(EDGE_SAMPLE_VALUES // summary.input_count).toArrow()["inputs"]
+        return drawn.combine_chunks().flatten().to_numpy().reshape(-1, summary.input_count)
+
+    sample = lowest(train.where(F.col("draw") / 2.0**64 + 0.5 <= EDGE_SAMPLE_VALUES / summary.value_count))
+    columns = np.sort(sample if len(sample) else lowest(train.select("inputs", "draw").distinct()), axis=0)
+    return list(map(np.unique, columns[np.arange(1, bins) * len(columns) // bins].T))
 
 
 def _blocks(rows: DataFrame, edges: list[np.ndarray], base: float, value_count: int) -> DataFrame:
