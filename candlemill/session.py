@@ -3,9 +3,10 @@
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Results never depend on these settings; they only make the jobs faster and quieter.
 SESSION_DEFAULTS = {
@@ -27,6 +28,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A new session on the same cluster with the same settings. What is done to it does not touch ``spark``."""
+    sibling = spark.newSession()
+    for name, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
+        sibling.conf.set(name, value)
+    return sibling
+
+
+def handed_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The plan of a sibling session's ``rows`` as one of ``spark``. Nothing is computed."""
+    view = f"handed_{uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """How many tasks the session has chosen for a shuffle of its tables."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

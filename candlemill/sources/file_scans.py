@@ -4,13 +4,14 @@ import codecs
 import hashlib
 from collections.abc import Callable, Iterator
 from itertools import chain
-from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.session import handed_to, sibling_session
+
 # A block size that no file reaches.
 _WHOLE_FILE = "16t"
 _BLOCK_SETTING = "spark.sql.files.maxPartitionBytes"
@@ -22,20 +23,13 @@ def scan_in_blocks(
     """What ``read`` gives when each task reads one block of one file, by default of the session's largest size.
 
     Spark otherwise cuts and packs files by the number of cores that it has at the moment. A scan keeps the settings
-    of the session that made it, so it is made in one of its own and handed over as a global view.
+    of the session that made it, so it is made in one of its own.
     """
-    planner = spark.newSession()
-    for name, value in spark.conf.getAll.items() - planner.conf.getAll.items():
-        planner.conf.set(name, value)
+    planner = sibling_session(spark)
     planner.conf.unset("spark.sql.files.maxPartitionNum")
     for name in (_BLOCK_SETTING, "spark.sql.files.openCostInBytes"):
         planner.conf.set(name, block_size or spark.conf.get(_BLOCK_SETTING))
-    view = f"scan_{uuid4().hex}"
-    read(planner.read).createGlobalTempView(view)
-    try:
-        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        spark.catalog.dropGlobalTempView(view)
+    return handed_to(spark, read(planner.read))
 
 
 def place_in_file() -> Column:

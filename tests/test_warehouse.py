@@ -6,6 +6,8 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from candlemill.plans.market import market_daily
@@ -86,6 +88,12 @@ def test_measures_count_each_written_row_once_however_it_is_laid_out(spark, tmp_
         warehouse.replace(TABLE, rows, file_format="csv", buckets=Buckets(3, ["key"]))
 
 
+def test_classifiers_still_work_in_a_session_that_has_measured_a_write(spark, warehouse):
+    stored = warehouse.replace(TABLE, spark.range(2), measures={"rows": "count(*)"})
+    rows = stored.select(array_to_vector(F.expr("array(double(id))")).alias("features"), F.col("id").alias("label"))
+    assert column(LogisticRegression(maxIter=2).fit(rows).transform(rows), "prediction", "label") == [0, 1]
+
+
 def test_a_rolling_table_keeps_only_its_newest_state(spark):
     with rolling_table() as store:
         first = store(spark.range(1, numPartitions=1))
