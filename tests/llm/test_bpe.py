@@ -67,7 +67,7 @@ def test_every_token_decodes_to_its_bytes_even_if_they_look_like_an_escape(codec
 
 
 def test_documents_encode_and_decode(spark):
-    texts = [*ODD_TEXTS, *(prose(Random(seed), 50) for seed in range(200))]
+    texts = [*ODD_TEXTS, *["a repeated row"] * 3, *(prose(Random(seed), 50) for seed in range(200))]
     docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]))
     with as_if_large(spark):
         found = decode_tokens(encode_texts(docs, bpe_ranks()), bpe_ranks()).collect()

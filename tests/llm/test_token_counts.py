@@ -7,15 +7,15 @@ from hypothesis import strategies as st
 
 from candlemill.llm.token_counts import build_automaton, count_tokens, piece_counts
 from candlemill.llm.vocabularies import read_word_pieces
-from tests.llm.corpus import ODD_TEXTS, as_if_large, documents, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, as_if_large, documents, prose, with_clashing_columns, words_of
 from tests.llm.plain import library_token_counts, word_pieces
 from tests.support import assert_rows
 
 
 def greedy_count(word: str, first: set[str], later: set[str]) -> int:
-    count = 0
+    count, longest = 0, max(map(len, first | later), default=0)
     while word:
-        length = max((len(piece) for piece in (later if count else first) if word.startswith(piece)), default=0)
+        length = max((size for size in range(1, longest + 1) if word[:size] in (later if count else first)), default=0)
         if not length:
             return 0
         word, count = word[length:], count + 1
@@ -49,6 +49,16 @@ def test_documents_count_as_in_the_library(spark):
     assert sum(row.n_unknown for row in found) > 0
 
 
+def test_whole_odd_texts_and_repeated_rows_count_as_greedy_matching_does(spark):
+    later = {piece.removeprefix("##") for piece in word_pieces() if piece.startswith("##") and piece != "##"}
+    first = set(word_pieces()) - {f"##{piece}" for piece in later}
+    counts = {word: greedy_count(word, first, later) for text in ODD_TEXTS for word in set(words_of(text))}
+    rows = [*enumerate(ODD_TEXTS)] * 2
+    pieces = [(doc_id, [counts[word] for word in words_of(text)]) for doc_id, text in rows]
+    found = count_tokens(documents(spark, rows), word_pieces()).select("doc_id", "n_words", "n_tokens", "n_unknown")
+    assert_rows(found, [(doc_id, len(own), sum(own) + own.count(0), own.count(0)) for doc_id, own in pieces])
+
+
 def test_a_plain_list_of_pieces_is_read_as_it_is(tmp_path):
     (tmp_path / "vocab.txt").write_text("é\n##b\n", "utf-8")
     assert read_word_pieces(tmp_path / "vocab.txt") == ["é", "##b"]

@@ -130,6 +130,12 @@ def test_the_end_of_a_long_text_counts_and_odd_texts_are_clean(spark, model):
     assert predictions(spark, model, texts) == [1] + [0] * (len(texts) - 1)
 
 
+def test_repeated_rows_each_get_the_same_score(spark, model):
+    scored = score_toxicity(documents(spark, [(1, "It is the dwerp."), (None, None)] * 3), model)
+    counts = Counter((row.doc_id, row.predicted, row.score) for row in scored.collect())
+    assert {verdict[:2]: rows for verdict, rows in counts.items()} == {(1, 1): 3, (None, 0): 3}
+
+
 def test_training_ignores_the_layout_and_repeated_rows(spark, docs, labels, model):
     with as_if_large(spark):
         assert train_toxicity_model(docs.union(docs).repartition(5), labels.union(labels)) == model
