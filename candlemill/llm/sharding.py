@@ -1,8 +1,8 @@
 """A reproducible random order of a corpus, cut into shards, by a two-pass external shuffle.
 
 The first pass scatters the records by a seeded hash into buckets that each fit in memory. The second gives each
-bucket a Fisher-Yates shuffle. The buckets end to end are a uniformly random permutation of all records. The records
-cross the network once, and only DataFrame functions are used.
+bucket a Fisher-Yates shuffle. The buckets end to end are a uniformly random permutation of all records. Unless many are
+repeated, they cross the network once. Only DataFrame functions are used.
 """
 
 import math
@@ -42,19 +42,23 @@ def shuffle_into_shards(
     """Add each row's ``shard`` and its ``slot`` there, both counted from 0. Shards differ by at most one row.
 
     The order depends only on the parameters and the ``identity`` columns, which may be null, and not on how the input
-    is partitioned. Rows of one identity are interchangeable and get a slot each. If they are so many that they
-    overfill a bucket, they are told apart by their position in the input, which then matters too.
+    is partitioned. Rows of one identity are interchangeable. They are numbered, and each draws a place of its own.
     """
     if shards < 1:
         raise ValueError(f"the number of shards must be positive, not {shards}")
     records = docs.drop("shard", "slot").select(
         F.xxhash64(F.lit(seed), *identity).alias("draw"), record_size().alias("size"), F.struct("*").alias("record")
     )
-    total_rows, total_bytes = records.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+    draws = stage(records.select("draw", "size"))
+    repeated = stage(draws.groupBy("draw").count().where("count > 1").select("draw"))
+    if not repeated.isEmpty():
+        records = draws = stage_result(lambda: _with_copies_drawn_apart(records, repeated))
+    total_rows, total_bytes = draws.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
     buckets = max(shards, math.ceil(total_bytes / bucket_bytes), math.ceil(total_rows / bucket_rows))
-    scattered, counts = _scattered(records, buckets, total_rows)
+    bucket = F.pmod("draw", F.lit(buckets)).cast("int").alias("bucket")
+    scattered, counts = records.select("draw", "record", bucket), draws.groupBy(bucket).agg(F.count("*").alias("rows"))
 
-    ranges = stage_result(lambda: running_totals(counts, F.asc("bucket"), ["rows"]))
+    ranges = stage_result(lambda: running_totals(stage(counts), F.asc("bucket"), ["rows"]))
     ranges = ranges.selectExpr("bucket", "rows", "rows_so_far - rows AS rows_before")
     orders = fisher_yates(ranges.repartitionById(buckets, "bucket"), seed)
     arrived = scattered.repartitionById(buckets, "bucket")
@@ -109,15 +113,18 @@ def swap_partner(seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), "bucket", "step"), F.col("step") + 1).cast("int")
 
 
-def _scattered(records: DataFrame, buckets: int, total_rows: int) -> tuple[DataFrame, DataFrame]:
-    """The records with their ``bucket``, and the ``rows`` of each bucket that has any."""
+def _with_copies_drawn_apart(records: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Give the second and later records of each ``repeated`` draw a new one, by their number among the copies.
 
-    def scatter(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        rows = rows.select("draw", "record", F.pmod("draw", F.lit(buckets)).cast("int").alias("bucket"))
-        return rows, stage(rows.groupBy("bucket").agg(F.count("*").alias("rows")))
-
-    scattered, counts = scatter(records)
-    # Chance alone never fills a bucket this far; only many rows with one hash do.
-    if counts.where(F.col("rows") > 2 * total_rows / buckets + 100).isEmpty():
-        return scattered, counts
-    return scatter(stage(records.withColumn("draw", F.xxhash64("draw", scan_position()))))
+    The numbers have no gaps, so the new draws are the same in any layout. They are counted within stretches of the
+    input, so that no task gets all copies of a record.
+    """
+    stored = stage(records.withColumn("position", scan_position()))
+    places = stored.selectExpr("draw", "position", f"position DIV {BUCKET_ROWS} AS stretch")
+    stretches = places.groupBy("draw", "stretch").count().join(repeated, "draw", "left_semi")
+    before = F.sum("count").over(Window.partitionBy("draw").orderBy("stretch")) - F.col("count")
+    within = F.row_number().over(Window.partitionBy("draw", "stretch").orderBy("position")) - 1
+    copies = places.join(stretches.withColumn("before", before), ["draw", "stretch"])
+    numbers = stage(copies.select("position", (F.col("before") + within).alias("copy")).where("copy > 0"))
+    own_draw = "if(copy IS NULL, draw, xxhash64(draw, copy)) AS draw"
+    return stored.join(numbers, "position", "left").selectExpr(own_draw, "size", "record")

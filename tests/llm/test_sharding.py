@@ -56,6 +56,15 @@ def test_a_flood_of_one_row_is_spread_over_the_buckets(spark):
     assert max(Counter(row.task for row in shuffled).values()) < 350
 
 
+@pytest.mark.parametrize("copies", [2, 1500])
+def test_the_order_of_repeated_rows_ignores_the_layout(spark, copies):
+    rows = [(-1, "again")] * copies + [(number, str(number)) for number in range(500)]
+    order = order_of(documents(spark, rows))
+    with as_if_large(spark):
+        assert order_of(documents(spark, rows[::-1]).repartition(5)) == order
+    assert Counter(order) == Counter(doc_id for doc_id, _ in rows)
+
+
 @pytest.mark.parametrize("rows", [[], [*enumerate(ODD_TEXTS), (0, None), (None, "no id")]])
 def test_written_shards_hold_every_row_in_slot_order(spark, tmp_path, rows):
     written = write_shards(with_clashing_columns(documents(spark, rows)), 4, str(tmp_path / "shards")).collect()
