@@ -54,6 +54,12 @@ def run_lengths(heads: np.ndarray) -> np.ndarray:
     return np.diff(np.flatnonzero(heads), append=len(heads))
 
 
+def best_of_each(owner: np.ndarray, merit: np.ndarray) -> np.ndarray:
+    """For each owner that has any, the index of its item of the highest merit."""
+    order = np.lexsort((-merit, owner))
+    return order[run_heads(owner[order])]
+
+
 def in_company(heads: np.ndarray) -> np.ndarray:
     """True for the items whose run holds more than one."""
     accompanied = ~heads

@@ -1,13 +1,12 @@
-"""Texts as sentences, and sentences as sets of plain words, for classifiers that look at spelling."""
+"""Texts as sentences of plain words, for classifiers that look at spelling."""
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from candlemill.llm.arrays import offsets_of, owners_of, ranges, run_heads, run_lengths
+from candlemill.llm.arrays import owners_of, ranges, run_heads, run_lengths
 from candlemill.llm.texts import Texts
 
 SENTENCE_ENDS = b".!?"
@@ -17,6 +16,14 @@ MAX_SENTENCE_WORDS = 32
 MIN_SPELT_LETTERS = 3
 
 
+class WordSequence(NamedTuple):
+    """Every ``word`` with a letter or digit in order, its ``sentence``, and whether it ``opens`` an uncut sentence."""
+
+    word: np.ndarray
+    sentence: np.ndarray
+    opens: np.ndarray
+
+
 class Sentences(NamedTuple):
     """One entry per ``sentence`` and distinct ``word`` of it, the words' ``vocabulary``, and each sentence's text."""
 
@@ -24,14 +31,14 @@ class Sentences(NamedTuple):
     word: np.ndarray
     vocabulary: pa.Array
     text: np.ndarray
+    sequence: WordSequence
 
 
-def split_sentences(column: pa.Array, sought: Sequence[str] = (), ordinary: Sequence[str] = ()) -> Sentences:
+def split_sentences(column: pa.Array) -> Sentences:
     """Cut texts at line ends and after a full stop, ``!`` or ``?``.
 
     Words are put in lower case and lose all but their letters, marks and digits, so ``F.o.o`` and ``f o o`` are
-    both ``foo``. Neighbouring words that together spell one of the ``sought`` words, with at most one character put
-    in, also count as one more word, unless all of them are ``ordinary``.
+    both ``foo``.
     """
     texts = Texts(column)
     starts, stops, text = _joined_words(texts)
@@ -41,69 +48,14 @@ def split_sentences(column: pa.Array, sought: Sequence[str] = (), ordinary: Sequ
     line = np.searchsorted(np.flatnonzero(texts.data == ord("\n")), starts)
     heads = run_heads(text, line)
     heads[1:] |= np.isin(texts.data[stops[:-1] - 1], list(SENTENCE_ENDS))
-    word, vocabulary, uncut = plain.indices.take(raw.indices).to_numpy(), plain.dictionary, np.cumsum(heads)
+    word, uncut = plain.indices.take(raw.indices).to_numpy(), np.cumsum(heads)
     heads = ranges(0, run_lengths(heads)) % MAX_SENTENCE_WORDS == 0
     sentence = np.cumsum(heads) - 1
-    if sought:
-        places, rejoined = _rejoined(word, vocabulary.to_pylist(), uncut, _Spellings(sought), set(ordinary))
-        extended = pa.concat_arrays([vocabulary, pa.array(rejoined, vocabulary.type)]).dictionary_encode()
-        word = np.concatenate([word, extended.indices.to_numpy()[len(vocabulary) :]])
-        sentence, vocabulary = np.concatenate([sentence, sentence[places]]), extended.dictionary
+    lettered = np.flatnonzero(pc.binary_length(plain.dictionary).to_numpy()[word])
+    sequence = WordSequence(word[lettered], sentence[lettered], run_heads(uncut[lettered]))
     entries = np.sort(sentence << 32 | word)
     entries = entries[run_heads(entries)]
-    return Sentences(entries >> 32, entries & 0xFFFFFFFF, vocabulary, text[heads])
-
-
-def possible_pieces(words: Sequence[str], sought: Sequence[str]) -> list[str]:
-    """Those of the words that are part of a ``sought`` one, with at most one character put in."""
-    spelt, longest = " ".join(sought), max(map(len, sought))
-    short = (word for word in words if len(word) <= longest + 1)
-    return [word for word in short if any(word[:at] + word[at + 1 :] in spelt for at in range(len(word) + 1))]
-
-
-class _Spellings:
-    """Some words and their beginnings, in which one character after the first may be extra."""
-
-    def __init__(self, words: Sequence[str]):
-        self._words = set(words)
-        self._beginnings = {word[:length] for word in words for length in range(1, len(word))}
-
-    def begun_by(self, strings: list[str]) -> np.ndarray:
-        return np.array([self._is_among(self._beginnings, string, len(string)) for string in strings], bool)
-
-    def spelt_by(self, strings: list[str]) -> np.ndarray:
-        return np.array([self._is_among(self._words, string, len(string) - 1) for string in strings], bool)
-
-    def _is_among(self, known: set[str], string: str, extra_before: int) -> bool:
-        for place in range(1, extra_before):
-            if (head := string[:place]) not in self._beginnings:
-                return False
-            if head + string[place + 1 :] in known:
-                return True
-        return string in known
-
-
-def _rejoined(
-    word: np.ndarray, vocabulary: list[str], sentence: np.ndarray, spellings: _Spellings, ordinary: set[str]
-) -> tuple[list[int], list[str]]:
-    """Where each run of several words of a sentence starts that is one of the ``spellings``, and the run as one word.
-
-    All runs grow by a word at a time, for as long as they begin a spelling.
-    """
-    lettered = np.flatnonzero(np.array(list(map(bool, vocabulary)), bool)[word])
-    word, sentence = word[lettered].astype(np.int64), np.append(sentence[lettered], -1)
-    first, run, runs, width = np.arange(len(word)), word, vocabulary, 1
-    unusual_before = offsets_of(np.array([name not in ordinary for name in vocabulary], bool)[word])
-    places, found = [], []
-    while len(first):
-        grows = spellings.begun_by(runs)[run] & (sentence[first + width] == sentence[first])
-        first = first[grows]
-        pairs, run = np.unique(run[grows] << 32 | word[first + width], return_inverse=True)
-        runs, width = [runs[pair >> 32] + vocabulary[pair & 0xFFFFFFFF] for pair in pairs.tolist()], width + 1
-        is_whole = spellings.spelt_by(runs)[run] & (unusual_before[first + width] > unusual_before[first])
-        places += lettered[first[is_whole]].tolist()
-        found += [runs[number] for number in run[is_whole]]
-    return places, found
+    return Sentences(entries >> 32, entries & 0xFFFFFFFF, plain.dictionary, text[heads], sequence)
 
 
 def _joined_words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -1,9 +1,10 @@
 """Toxicity scores from a support vector machine over sentences, with a subsequence string kernel.
 
-The kernel of two sentences is the sum of ``string_kernel`` over their pairs of words. It is approximated by the
-Nyström method on landmark words: every word that keeps to toxic texts, and some clean ones that look alike. So the
-margin of a sentence is a bias plus one number per word, which a task computes once per distinct word. The margin of a
-text is that of its worst sentence plus those of all its other toxic ones, wherever they stand.
+The kernel of two sentences has two parts, both approximated by the Nyström method. Short subsequences are compared
+word by word (``string_kernel``), on the words that keep to toxic texts and some clean ones that look alike; a task
+does that once per distinct word. Long ones run through the whole sentence (``span_kernel``), on spans of toxic
+sentences; they find phrases, and insults that are split, padded throughout or run together with other words. The
+margin of a text is that of its worst sentence plus those of all its other toxic ones, wherever they stand.
 """
 
 from collections.abc import Iterable, Iterator
@@ -12,24 +13,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.llm.arrays import run_heads
+from candlemill.llm.arrays import best_of_each, ranges
 from candlemill.llm.bag_minhash import shingle_bags, signatures
-from candlemill.llm.sentences import Sentences, possible_pieces, split_sentences
-from candlemill.llm.string_kernel import Subsequences, kernel_blocks, kernel_matrix, nystroem_map, subsequences
+from candlemill.llm.clues import find_clues
+from candlemill.llm.sentences import Sentences, split_sentences
+from candlemill.llm.span_kernel import SpanTrie, landmark_spans
+from candlemill.llm.string_kernel import kernel_blocks, kernel_matrix, nystroem_map, subsequences
 from candlemill.llm.tables import document_id, document_text
 from candlemill.llm.tasks import Columns, with_computed
 from candlemill.llm.texts import Memo, Texts
 
-# What makes a word a clue: the beginnings that count as its stems, how much likelier it is in toxic texts, and the
-# evidence, in nats, that it needs beyond what the luckiest of all words would show.
-_STEM_LENGTHS = range(4, 9)
-_MIN_ODDS_RATIO = 20
-_SPARE_EVIDENCE = 2.0
-
 _ALLOWANCES = np.linspace(0, 1.5, 31)
 _SKETCH_SLOTS = 16
 _TEXTS_AT_ONCE = 128
@@ -48,20 +44,19 @@ class TrainingSettings:
 
 
 class ToxicityModel(NamedTuple):
-    """A sentence's margin is ``bias`` plus, for each of its words, its kernel with the landmarks times ``weights``.
+    """A sentence's margin is ``bias`` plus its kernels with the ``landmarks`` and the ``spans``, times their weights.
 
     A long text has more chances to hold a look-alike by accident, so ``allowance`` times the logarithm of its number
-    of sentences is taken off. It is 0 unless the training texts show such accidents. The first ``suspects`` landmarks
-    are the words that keep to toxic texts, which are also looked for across spaces. The ``ordinary`` words could be
-    pieces of them but occur in clean texts, so a run of only those is read as it stands.
+    of sentences is taken off. It is 0 unless the training texts show such accidents.
     """
 
     landmarks: list[str]
     weights: list[float]
     bias: float
     allowance: float = 0.0
-    suspects: int = 0
-    ordinary: tuple[str, ...] = ()
+    spans: tuple[str, ...] = ()
+    span_decays: tuple[float, ...] = ()
+    span_weights: tuple[float, ...] = ()
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -83,8 +78,8 @@ def train_toxicity_model(
     """Fit a model on a bounded sample of the documents that ``labels`` marks with ``toxic`` 1 or 0, by ``doc_id``.
 
     A labelled text may be one sentence or many. All sentences of a clean text are labelled clean; of a toxic text,
-    those with a word that keeps to toxic texts are labelled toxic. Other labels and null ids are ignored, a text
-    labelled both ways is toxic, and copies of a text count once. With nothing to tell the labels apart, the model
+    those with a word or phrase that keeps to toxic texts are labelled toxic. Other labels and null ids are ignored, a
+    text labelled both ways is toxic, and copies of a text count once. With nothing to tell the labels apart, the model
     calls every text clean, or toxic if it has seen only toxic ones.
     """
     sample = _training_sample(docs, labels, settings).toArrow().sort_by("draw")
@@ -104,7 +99,7 @@ def fit_model(texts: pa.Array, toxic: np.ndarray, settings: TrainingSettings = T
     original = _are_originals(texts, toxic)
     texts, toxic = texts.filter(original), toxic[original]
     model = _fit_sentences(split_sentences(texts), toxic, settings)
-    if not model.landmarks:
+    if not model.landmarks and not model.spans:
         return model
     margins, exposure = map(np.concatenate, zip(*_text_margins(model, _portions(texts))))
     errors = ((margins >= np.outer(_ALLOWANCES, exposure)) != toxic).sum(axis=1)
@@ -112,6 +107,31 @@ def fit_model(texts: pa.Array, toxic: np.ndarray, settings: TrainingSettings = T
     return model._replace(allowance=float(_ALLOWANCES[np.argmax(errors <= errors.min() + errors.min() ** 0.5)]))
 
 
+def fit_machine(signed: list[np.ndarray], penalty: float) -> np.ndarray:
+    """Minimise ``|w|^2 + penalty * sum(max(0, 1 - x @ w)^2)`` over rows ``x`` that carry the sign of their label.
+
+    Each Newton step solves the least-squares problem of the rows inside the margin, until they stay the same.
+    """
+    width = signed[0].shape[1]
+
+    def cost(weights: np.ndarray) -> float:
+        return weights @ weights + penalty * sum((np.maximum(1 - rows @ weights, 0) ** 2).sum() for rows in signed)
+
+    solution = np.zeros(width)
+    for _ in range(_MAX_NEWTON_STEPS):
+        curvature, pull = np.eye(width) / penalty, np.zeros(width)
+        for rows in signed:
+            support = rows[rows @ solution < 1].astype(float)
+            curvature, pull = curvature + support.T @ support, pull + support.sum(axis=0)
+        step, before = np.linalg.solve(curvature, pull) - solution, cost(solution)
+        while np.abs(step).max() > 1e-6 and cost(solution + step) > before:
+            step /= 2
+        if np.abs(step).max() <= 1e-6:
+            break
+        solution = solution + step
+    return solution
+
+
 def _training_sample(docs: DataFrame, labels: DataFrame, settings: TrainingSettings) -> DataFrame:
     """Whole distinct texts of each label, in the order of a hash, until either of the bounds is reached."""
     texts = docs.select(document_id(), document_text())
@@ -138,10 +158,13 @@ def _text_margins(model: ToxicityModel, columns: Iterable[pa.Array]) -> Iterator
     word_margins = Memo(
         lambda words: pa.array(np.concatenate([block @ weights for block in kernel_blocks(words, landmarks)]))
     )
+    spans, span_weights = SpanTrie(model.spans), np.array(model.span_weights)
     for column in columns:
-        sentence, word, vocabulary, text = split_sentences(column, model.landmarks[: model.suspects], model.ordinary)
+        sentence, word, vocabulary, text, _ = sentences = split_sentences(column)
+        found = spans.occurrences(sentences)
         by_sentence = model.bias + np.bincount(sentence, word_margins(vocabulary).to_numpy()[word])
-        worst = _best_of_each(text, by_sentence)
+        np.add.at(by_sentence, found.sentence, found.weights(model.span_decays) * span_weights[found.span])
+        worst = best_of_each(text, by_sentence)
         margins = np.full(len(column), model.bias)
         margins[text[worst]] = np.minimum(by_sentence[worst], 0)
         margins += np.bincount(text, np.maximum(by_sentence, 0), len(column))
@@ -149,29 +172,69 @@ def _text_margins(model: ToxicityModel, columns: Iterable[pa.Array]) -> Iterator
 
 
 def _fit_sentences(sentences: Sentences, toxic: np.ndarray, settings: TrainingSettings) -> ToxicityModel:
-    in_toxic_text = toxic[sentences.text[sentences.sentence]]
-    if in_toxic_text.all() or not in_toxic_text.any() or not len(clues := _clues(sentences, toxic)):
+    in_toxic_text = toxic[sentences.text]
+    if in_toxic_text.all() or not in_toxic_text.any() or not (clues := find_clues(sentences, toxic)).holds.any():
         return ToxicityModel([], [], 1.0 if toxic.any() and toxic.all() else -1.0)
-    suspects = sentences.vocabulary.take(clues)
-    clean_words = sentences.vocabulary.take(np.unique(sentences.word[~in_toxic_text]))
+    suspects = sentences.vocabulary.take(clues.words)
+    clean_words = sentences.vocabulary.take(np.unique(sentences.word[~in_toxic_text[sentences.sentence]]))
     words = pa.concat_arrays([suspects, _most_alike(clean_words, suspects, settings.lookalike_landmarks)]).unique()
-    landmarks, to_coordinates = subsequences(words), nystroem_map(words)
+    # Only its span can tell a phrase, so one that chance comes close to is still sought without gaps.
+    spans = {f" {phrase} ": 0.0 for phrase in clues.phrases}
+    spans |= landmark_spans([*suspects.to_pylist(), *clues.phrases], sentences, ~in_toxic_text & ~clues.holds)
+    space = _Coordinates(words, spans)
 
-    insults = in_toxic_text & np.isin(sentences.word, clues)
-    examples = [
-        (1, _sentence_features(sentences, np.isin(sentences.sentence, sentences.sentence[insults]), landmarks)),
-        (1, kernel_blocks(_disguised(sentences.vocabulary.take(sentences.word[insults])), landmarks)),
-        (-1, _sentence_features(sentences, ~in_toxic_text, landmarks)),
-    ]
+    # A plain insult shows in both parts of the kernel, and a disguised one in just one, so each must do alone.
+    insults = in_toxic_text[sentences.sentence] & np.isin(sentences.word, clues.words)
     signed = [
-        sign * np.column_stack([block @ to_coordinates, np.ones(len(block), np.float32)])
-        for sign, blocks in examples
-        for block in blocks
+        *space.of_sentences(sentences, np.where(in_toxic_text, clues.holds, -1)),
+        *space.of_words(_disguised(sentences.vocabulary.take(sentences.word[insults]))),
+        space.of_spans(),
     ]
-    solution = _fit_machine(signed, settings.penalty)
-    weights = (to_coordinates @ solution[:-1]).tolist()
-    ordinary = tuple(possible_pieces(clean_words.to_pylist(), suspects.to_pylist()))
-    return ToxicityModel(words.to_pylist(), weights, float(solution[-1]), suspects=len(suspects), ordinary=ordinary)
+    return space.model(fit_machine(signed, settings.penalty))
+
+
+class _Coordinates:
+    """The Nyström coordinates of both parts of the kernel side by side, and a constant for the bias."""
+
+    def __init__(self, words: pa.Array, decays: dict[str, float]):
+        self._words, self._landmarks, self._map = words, subsequences(words), nystroem_map(words)
+        self._spans, self._decays = tuple(decays), tuple(decays.values())
+
+    def of_sentences(self, sentences: Sentences, signs: np.ndarray) -> Iterator[np.ndarray]:
+        """Blocks of rows: each sentence times its sign, unless that is 0."""
+        found, labelled = SpanTrie(self._spans).occurrences(sentences), np.flatnonzero(signs)
+        starts = np.searchsorted(sentences.sentence, np.arange(len(signs) + 1))
+        for low in range(0, len(labelled), _SENTENCES_AT_ONCE):
+            some = labelled[low : low + _SENTENCES_AT_ONCE]
+            sizes = starts[some + 1] - starts[some]
+            words, places = np.unique(sentences.word[ranges(starts[some], sizes)], return_inverse=True)
+            by_word = kernel_matrix(sentences.vocabulary.take(words), self._landmarks)
+            rows = self._rows(np.stack([by_word[part].sum(axis=0) for part in np.split(places, np.cumsum(sizes)[:-1])]))
+            own = np.isin(found.sentence, some)
+            cells = np.searchsorted(some, found.sentence[own]), self._map.shape[1] + found.span[own]
+            rows[cells] = found.weights(self._decays)[own]
+            yield rows * signs[some, None].astype(np.float32)
+
+    def of_words(self, words: pa.Array) -> Iterator[np.ndarray]:
+        """Blocks of rows: each word as the short subsequences alone see it."""
+        return map(self._rows, kernel_blocks(words, self._landmarks))
+
+    def of_spans(self) -> np.ndarray:
+        """Each landmark span as its own order alone sees it."""
+        rows = self._rows(np.zeros((len(self._spans), len(self._map)), np.float32))
+        np.fill_diagonal(rows[:, self._map.shape[1] : -1], 1)
+        return rows
+
+    def model(self, solution: np.ndarray) -> ToxicityModel:
+        """The model that has these weights on the coordinates."""
+        by_word, by_span, (bias,) = np.split(solution, [self._map.shape[1], -1])
+        spans = {"spans": self._spans, "span_decays": self._decays, "span_weights": tuple(by_span.tolist())}
+        return ToxicityModel(self._words.to_pylist(), (self._map @ by_word).tolist(), float(bias), **spans)
+
+    def _rows(self, word_kernels: np.ndarray) -> np.ndarray:
+        rows = np.pad(word_kernels @ self._map, [(0, 0), (0, len(self._spans) + 1)])
+        rows[:, -1] = 1
+        return rows
 
 
 def _are_originals(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
@@ -185,52 +248,10 @@ def _are_originals(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     return np.array(original, bool)
 
 
-def _clues(sentences: Sentences, toxic: np.ndarray) -> np.ndarray:
-    """The words that make the toxic texts toxic, those in the most texts first.
-
-    A word is a clue if it or one of its stems keeps to toxic texts more closely than chance explains among so many
-    words. Stems let the forms of one insult support each other. A text's likeliest word needs only half the evidence.
-    """
-    pairs = np.sort(sentences.text[sentences.sentence] << 32 | sentences.word)
-    text, word = np.divmod(pairs[run_heads(pairs)], 1 << 32)
-    in_toxic, in_all = np.bincount(word, toxic[text]), np.bincount(word)
-    share = in_toxic.sum() / in_all.sum()
-    evidence = own_evidence = _evidence(in_toxic, in_all, share)
-    for length in _STEM_LENGTHS:
-        stem = pc.utf8_slice_codeunits(sentences.vocabulary, 0, length).dictionary_encode().indices.to_numpy()
-        evidence = np.maximum(evidence, _evidence(np.bincount(stem, in_toxic), np.bincount(stem, in_all), share)[stem])
-
-    chance_level = np.log(len(evidence))
-    is_clue = evidence > chance_level + _SPARE_EVIDENCE
-    likeliest = word[toxic[text]][_best_of_each(text[toxic[text]], evidence[word[toxic[text]]])]
-    is_clue[likeliest[evidence[likeliest] >= min(chance_level / 2, evidence.max())]] = True
-    clues = np.flatnonzero(is_clue & (own_evidence > 0))
-    return clues[np.lexsort((-evidence[clues], -in_toxic[clues]))]
-
-
-def _evidence(in_toxic: np.ndarray, in_all: np.ndarray, share: float) -> np.ndarray:
-    """The log likelihood ratio against a use in toxic texts by their mere ``share``; 0 unless the odds are high."""
-    in_clean = in_all - in_toxic
-    for_toxic = in_toxic * np.log(np.maximum(in_toxic, 1) / (in_all * share))
-    for_clean = in_clean * np.log(np.maximum(in_clean, 1) / (in_all * (1 - share)))
-    return np.where(in_toxic * (1 - share) > _MIN_ODDS_RATIO * in_clean * share, for_toxic + for_clean, 0)
-
-
 def _most_alike(words: pa.Array, suspects: pa.Array, count: int) -> pa.Array:
     """The words that are most like a suspect. As landmarks they let the machine tell the two apart."""
-    likeness = np.concatenate([block.max(axis=1) for block in kernel_blocks(words, subsequences(suspects))])
-    return words.take(np.argsort(-likeness, kind="stable")[:count])
-
-
-def _sentence_features(sentences: Sentences, chosen: np.ndarray, landmarks: Subsequences) -> Iterator[np.ndarray]:
-    """The kernel between the landmarks and the sentences of the chosen entries, in blocks of rows."""
-    word = sentences.word[chosen]
-    starts = np.append(np.flatnonzero(run_heads(sentences.sentence[chosen])), len(word))
-    for low in range(0, len(starts) - 1, _SENTENCES_AT_ONCE):
-        bounds = starts[low : low + _SENTENCES_AT_ONCE + 1]
-        words, places = np.unique(word[bounds[0] : bounds[-1]], return_inverse=True)
-        by_word = kernel_matrix(sentences.vocabulary.take(words), landmarks)
-        yield np.stack([by_word[part].sum(axis=0) for part in np.split(places, bounds[1:-1] - bounds[0])])
+    likeness = np.concatenate([block.max(axis=1, initial=0) for block in kernel_blocks(words, subsequences(suspects))])
+    return words.take(np.argsort(-likeness, kind="stable")[: min(count, np.count_nonzero(likeness))])
 
 
 def _disguised(words: pa.Array) -> pa.Array:
@@ -239,36 +260,5 @@ def _disguised(words: pa.Array) -> pa.Array:
     return pa.array([f"{word[:cut]}*{word[cut:]}" for word, cut in cuts], pa.string())
 
 
-def _fit_machine(signed: list[np.ndarray], penalty: float) -> np.ndarray:
-    """Minimise ``|w|^2 + penalty * sum(max(0, 1 - x @ w)^2)`` over rows ``x`` that carry the sign of their label.
-
-    Each Newton step solves the least-squares problem of the rows inside the margin, until they stay the same.
-    """
-    width = signed[0].shape[1]
-
-    def cost(weights: np.ndarray) -> float:
-        return weights @ weights + penalty * sum((np.maximum(1 - rows @ weights, 0) ** 2).sum() for rows in signed)
-
-    solution = np.zeros(width)
-    for _ in range(_MAX_NEWTON_STEPS):
-        curvature, pull = np.eye(width) / penalty, np.zeros(width)
-        for rows in signed:
-            support = rows[rows @ solution < 1].astype(float)
-            curvature, pull = curvature + support.T @ support, pull + support.sum(axis=0)
-        step, before = np.linalg.solve(curvature, pull) - solution, cost(solution)
-        while np.abs(step).max() > 1e-6 and cost(solution + step) > before:
-            step /= 2
-        if np.abs(step).max() <= 1e-6:
-            break
-        solution = solution + step
-    return solution
-
-
-def _best_of_each(owner: np.ndarray, merit: np.ndarray) -> np.ndarray:
-    """For each owner that has any, the index of its item of the highest merit."""
-    order = np.lexsort((-merit, owner))
-    return order[run_heads(owner[order])]
-
-
 def _portions(texts: pa.Array) -> Iterator[pa.Array]:
     return (texts[low : low + _TEXTS_AT_ONCE] for low in range(0, len(texts), _TEXTS_AT_ONCE))

@@ -1,19 +1,23 @@
-"""The string kernel against plain enumeration, and held-out accuracy. The insults are made up for the tests."""
+"""Both string kernels against plain enumeration, and held-out accuracy. The insults are made up for the tests."""
 
+import math
 from collections import Counter
-from itertools import combinations
+from functools import cache
+from itertools import combinations, pairwise
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from candlemill.llm import string_kernel
+from candlemill.llm import span_kernel, string_kernel
 from candlemill.llm.sentences import split_sentences
+from candlemill.llm.span_kernel import SpanTrie
 from candlemill.llm.string_kernel import kernel_matrix, nystroem_map, subsequences
 from candlemill.llm.toxicity import (
     ToxicityModel,
     TrainingSettings,
+    fit_machine,
     fit_model,
     model_scores,
     score_toxicity,
@@ -27,7 +31,9 @@ INSULTS = ("blorptic", "snarfwit", "grumbash", "dwerp")
 LABELS = "doc_id long, toxic int"
 
 
+@cache
 def plain_cosine(left: str, right: str) -> float:
+    @cache
     def vector(word: str) -> Counter:
         padded, weights = f"\0{word}\0", Counter()
         for first, second, third in combinations(range(len(padded)), 3):
@@ -41,6 +47,29 @@ def plain_cosine(left: str, right: str) -> float:
     return product(left, right) / ((product(left, left) * product(right, right)) ** 0.5 or 1)
 
 
+def plain_gaps(sentence: str, span: str) -> float:
+    """The fewest characters that a sentence of plain words skips to spell a span; infinity if it cannot."""
+    spelt = f" {sentence} "
+    walks = {(at, 0) for at, character in enumerate(spelt) if character == span[0]}
+    for last, wanted in pairwise(span):
+        skips = range(1 if " " in (last, wanted) else span_kernel.MAX_SKIP + 1)
+        moves = ((at + 1 + skip, gaps + skip) for at, gaps in walks for skip in skips)
+        walks = {(at, gaps) for at, gaps in moves if spelt[at : at + 1] == wanted}
+    return min((gaps for _, gaps in walks), default=math.inf)
+
+
+def plain_margin(model: ToxicityModel, sentence: str) -> float:
+    cosines = np.array([[plain_cosine(word, other) for other in model.landmarks] for word in set(sentence.split())])
+    by_word = np.hstack([cosines**power for power in string_kernel.POWERS]).sum(axis=0)
+    by_span = [decay ** plain_gaps(sentence, span) for span, decay in zip(model.spans, model.span_decays)]
+    return model.bias + by_word @ model.weights + np.dot(by_span, model.span_weights)
+
+
+def verdicts(model: ToxicityModel, texts) -> list[bool]:
+    (scores,) = model_scores(model, [pa.array(texts, pa.string())])
+    return (scores >= 0.5).tolist()
+
+
 def example(random: Random, toxic: bool) -> str:
     words = prose(random, random.randint(10, 150)).split()
     for _ in range(random.randint(1, 3) if toxic else 0):
@@ -81,16 +110,73 @@ def test_the_kernel_weighs_all_gapped_triples():
 
 
 def test_sentences_are_sets_of_plain_words():
-    sentence, word, vocabulary, text = split_sentences(pa.array(["Go, go a b! F.o.o\nb a r", None, "Été"]))
+    sentence, word, vocabulary, text, _ = split_sentences(pa.array(["Go, go a b! F.o.o\nb a r", None, "Été"]))
     found = [{vocabulary[index].as_py() for index in word[sentence == number]} for number in range(len(text))]
     assert found == [{"go", "a", "b"}, {"foo"}, {"bar"}, {"été"}] and text.tolist() == [0, 0, 0, 2]
 
 
-def test_ordinary_words_are_not_read_as_pieces():
-    texts = pa.array(["dim wit", "di mwit", None, ""])
-    sentence, word, vocabulary, _ = split_sentences(texts, ["dimwit"], ["dim", "wit", "di"])
-    assert sentence[word == vocabulary.to_pylist().index("dimwit")].tolist() == [1]
-    assert not len(split_sentences(texts[2:], ["dimwit"]).word)
+def test_spans_are_found_with_their_fewest_gaps(monkeypatch):
+    monkeypatch.setattr(span_kernel, "_CHARACTERS_AT_ONCE", 97)
+    random, spans = Random(4), ["ab", "abé", " abé ", "aaaaaa", " a b ", "b éa", "éabba", "zz"]
+    words = ["".join(random.choices("aabéx", k=random.randint(2, 5))) for _ in range(80)]
+    texts = [" ".join(random.choices(words, k=random.randint(1, 6))) for _ in range(200)] + ["a b", "", "a" * 300]
+    sentences = split_sentences(pa.array(texts))
+    sentence, span, gaps = SpanTrie(spans).occurrences(sentences)
+    found = np.full((len(texts), len(spans)), math.inf)
+    found[sentences.text[sentence], span] = gaps
+    assert found.tolist() == [[plain_gaps(text, sought) for sought in spans] for text in texts]
+
+
+def test_with_every_word_a_landmark_the_machine_is_that_of_the_exact_kernel():
+    random, words = Random(5), [*INSULTS, "blorpic", "snarf", "dwelp", "bash", "wit", "the"]
+    bags = np.array([[random.random() < 0.2 for _ in words] for _ in range(60)], float)
+    signs, penalty = np.where(bags[:, : len(INSULTS)].any(axis=1), 1, -1), 2.0
+    cosines = np.array([[plain_cosine(left, right) for right in words] for left in words])
+    kernel = bags @ sum(cosines**power for power in string_kernel.POWERS) @ bags.T + 1
+    dual, alphas = np.outer(signs, signs) * kernel + np.eye(len(signs)) / penalty, np.zeros(len(signs))
+    for row in list(range(len(signs))) * 1000:
+        alphas[row] = max(0, alphas[row] + (1 - dual[row] @ alphas) / dual[row, row])
+    by_word = kernel_matrix(pa.array(words), subsequences(pa.array(words))) @ nystroem_map(pa.array(words))
+    rows = np.column_stack([bags @ by_word, np.ones(len(signs))])
+    margins = rows @ fit_machine([rows * signs[:, None]], penalty)
+    np.testing.assert_allclose(margins, kernel @ (alphas * signs), atol=5e-3)
+
+
+def test_scores_equal_both_kernels_worked_out_plainly(model):
+    texts = [["it is the dwerp", "of the day"], ["blor ptic", "so snarfxwit", "no"], ["bade figo", "the grum"]]
+    margins = [np.array([plain_margin(model, sentence) for sentence in text]) for text in texts]
+    totals = np.array([min(some.max(), 0) + some.clip(0).sum() for some in margins])
+    net = totals - model.allowance * np.log([len(text) for text in texts])
+    (scores,) = model_scores(model, [pa.array([". ".join(text) for text in texts])])
+    np.testing.assert_allclose(scores, 0.5 + 0.5 * net / np.hypot(net, 1), atol=1e-3)
+
+
+def test_pieces_that_clean_texts_put_together_stay_clean():
+    random, toxic = Random(6), np.arange(400) % 8 == 0
+    texts = [example(random, label) + " the grum bash" * (number % 9 == 1) for number, label in enumerate(toxic)]
+    model = fit_model(pa.array(texts), toxic)
+    assert verdicts(model, ["It is the grum bash.", "It is the grumbash.", "A snarf wit."]) == [False, True, True]
+
+
+def test_insults_padded_throughout_or_run_together_are_found(model):
+    disguises = ["blxorpxtic", "bxlxoxrxpxtxixc", "youaresoblorptictoday", "snx arf wxit", "thegrumm bashes"]
+    assert verdicts(model, [f"It is the {word} of the day." for word in disguises]) == [True] * len(disguises)
+
+
+@pytest.mark.parametrize("phrase", ["go and sit in the bin", "it is that for on"])
+@pytest.mark.parametrize("with_insults", [False, True])
+def test_a_toxic_phrase_of_harmless_words_is_learnt(phrase, with_insults):
+    def text(number: int) -> str:
+        words = example(random, with_insults and number % 8 == 4).split()
+        for word in random.sample(phrase.split(), 3):
+            words.insert(random.randrange(len(words)), word)
+        return " ".join(words) + f". {phrase.capitalize()}!" * (number % 8 == 0)
+
+    random, toxic = Random(7), np.arange(400) % (4 if with_insults else 8) == 0
+    model = fit_model(pa.array([text(number) for number in range(400)]), toxic)
+    found = np.array(verdicts(model, [text(number) for number in range(400)]))
+    assert found[toxic].all() and found[~toxic].mean() < 0.01
+    assert verdicts(model, [" ".join(reversed(phrase.split()))]) == [False]
 
 
 def test_held_out_documents_are_told_apart(docs, model):
