@@ -3,12 +3,22 @@
 A vector is turned by a random rotation and only the signs of its coordinates are kept. Beside them go two correction
 factors: its norm, and the cosine between the vector and its signs. After a random rotation, the part of the signs
 that is not along the vector points anywhere, so dividing by that cosine leaves an error with mean zero.
+
+The errors of two rotations are independent. So a *sketch* holds a code by each of two, and the first code of one
+vector with the second of another gives an unbiased cosine without either vector.
 """
 
 from typing import NamedTuple
 
 import numpy as np
 
+# Shorter vectors are padded with zeros before they are turned, which buys a smaller error with more bits.
+MIN_CODE_BITS = 128
+
+# Wider rotations are not kept as a square matrix, but as rounds of random signs and a Hartley transform.
+MAX_MATRIX_WIDTH = 1024
+_MIXING_ROUNDS = 3
+
 
 class Codes(NamedTuple):
     """For each vector its packed sign ``bits``, its ``norm``, and its cosine with those signs as ``alignment``."""
@@ -18,6 +28,62 @@ class Codes(NamedTuple):
     alignment: np.ndarray
 
 
+class Rotation:
+    """A random rotation of vectors of one length, padded to ``code_bits`` of it."""
+
+    def __init__(self, length: int, seed: int):
+        self._length, self._width = length, code_bits(length)
+        self._matrix = random_rotation(self._width, seed)[:length] if self._width <= MAX_MATRIX_WIDTH else None
+        self._flips = np.random.default_rng([seed, length]).choice(np.float32([-1, 1]), (_MIXING_ROUNDS, self._width))
+
+    def apply(self, vectors: np.ndarray) -> np.ndarray:
+        """The vectors turned, one per row."""
+        if self._matrix is not None:
+            return vectors @ self._matrix
+        vectors = np.pad(vectors, [(0, 0), (0, self._width - self._length)])
+        for flips in self._flips:
+            vectors = _hartley(vectors * flips)
+        return vectors
+
+    def undo(self, rotated: np.ndarray) -> np.ndarray:
+        """The rows turned back, without the padding."""
+        if self._matrix is not None:
+            return rotated @ self._matrix.T
+        for flips in self._flips[::-1]:
+            rotated = _hartley(rotated) * flips
+        return rotated[:, : self._length]
+
+
+class Sketcher:
+    """Makes and compares the sketches of vectors of one length. A sketch is a row of two records of ``layout``."""
+
+    def __init__(self, length: int, seed: int):
+        self._width = code_bits(length)
+        self._rotations = [Rotation(length, 2 * seed + number) for number in range(2)]
+        self.layout = np.dtype([("bits", np.uint8, (self._width // 8,)), ("alignment", "<f4")])
+
+    def sketch(self, units: np.ndarray) -> np.ndarray:
+        """The sketches of vectors of norm 1."""
+        sketches = np.empty((len(units), 2), self.layout)
+        for half, rotation in zip(sketches.T, self._rotations):
+            half["bits"], _, half["alignment"] = encode(rotation.apply(units.astype(np.float32)))
+        return sketches
+
+    def cosines(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The cosine of each left sketch with each right one, and a bound on its standard deviation."""
+        first, second = self._rotations
+        decoded, stray = decode(_unit_codes(right[:, 1]), self._width)
+        estimates, deviations = estimate_products(_unit_codes(left[:, 0]), first.apply(second.undo(decoded)))
+        deviations **= 2
+        deviations += stray**2
+        return estimates, np.sqrt(deviations, out=deviations)
+
+
+def code_bits(length: int) -> int:
+    """The bits in one code of a vector of this length: a whole number of bytes."""
+    return max(MIN_CODE_BITS, -(-length // 8) * 8)
+
+
 def random_rotation(length: int, seed: int) -> np.ndarray:
     """An orthogonal matrix, drawn uniformly."""
     basis, triangle = np.linalg.qr(np.random.default_rng([seed, length]).standard_normal((length, length)))
@@ -32,11 +98,25 @@ def encode(rotated: np.ndarray) -> Codes:
     return Codes(np.packbits(rotated > 0, axis=1), norm, alignment)
 
 
-def estimate_products(codes: Codes, rotated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The inner product of each coded vector with each rotated one, and a bound on its standard deviation."""
-    length = rotated.shape[1]
+def decode(codes: Codes, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """An unbiased estimate of each rotated vector, and a bound on its standard deviation in any direction."""
     signs = np.unpackbits(codes.bits, axis=1, count=length).astype(np.float32) * 2 - 1
     scale = codes.norm / codes.alignment
-    estimates = (signs * (scale * length**-0.5)[:, None]) @ rotated.T
     stray = scale * np.sqrt(np.maximum(1 - codes.alignment**2, 0) / max(length - 1, 1))
-    return estimates, np.outer(stray, np.linalg.norm(rotated, axis=1))
+    return signs * (scale * length**-0.5)[:, None], stray
+
+
+def estimate_products(codes: Codes, rotated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The inner product of each coded vector with each rotated one, and a bound on its standard deviation."""
+    decoded, stray = decode(codes, rotated.shape[1])
+    return decoded @ rotated.T, np.outer(stray, np.linalg.norm(rotated, axis=1))
+
+
+def _unit_codes(halves: np.ndarray) -> Codes:
+    return Codes(halves["bits"], np.ones(len(halves), np.float32), halves["alignment"])
+
+
+def _hartley(rows: np.ndarray) -> np.ndarray:
+    """An orthogonal transform that is its own inverse."""
+    spectrum = np.fft.fft(rows, norm="ortho")
+    return (spectrum.real - spectrum.imag).astype(np.float32)

@@ -1,10 +1,9 @@
 """Near-duplicate embeddings by cosine, screened with one-bit codes.
 
-1. Equal vectors become one *node*. Each node *resides* in one of the ``vector_cells``, and *visits* it and the cells
-   whose border is near. It visits as a ``binary_codes`` code of its offset from the cell's centre, a small fraction
-   of its size.
-2. A cell is worked in tiles of a block of residents and a block of visitors. A pair stays open if the upper
-   confidence bound of its estimated cosine reaches the threshold.
+1. Equal vectors become one *node*, which gets one sketch of ``binary_codes``, a small fraction of its size. Only
+   sketches are sent to the buckets of the ``sign_bands``.
+2. A bucket is one *tile*, or if it is crowded, one for every two of its blocks. A pair stays open if the upper
+   confidence bound of its estimated cosine reaches the threshold, and it has not met in an earlier band.
 3. Only the vectors of open pairs are fetched, and compared exactly. A tile returns a count of links per node and
    links that span them, so pairs are never listed.
 """
@@ -12,32 +11,30 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.llm.arrays import list_array, list_lengths, offsets_of, owners_of
-from candlemill.llm.binary_codes import Codes, encode, estimate_products
+from candlemill.llm.arrays import list_array, list_lengths
+from candlemill.llm.binary_codes import Sketcher
 from candlemill.llm.components import connected_components, numbered, smallest_connected, with_class_ids
+from candlemill.llm.sign_bands import first_meetings, plan_bands
 from candlemill.llm.tables import fingerprint, stage, stage_result
 from candlemill.llm.tasks import Columns, map_chunks, map_groups, values
 from candlemill.llm.texts import Texts, binary_array
-from candlemill.llm.vector_cells import Cells, fit_cells, rescaled, single_cell
-from candlemill.operators.skew import lookup
+from candlemill.operators.skew import find_hot_keys, lookup
 
-_SAMPLE_PER_CELL = 32
-_ROWS_AT_ONCE = 512
 # What single-precision arithmetic may cost an estimate.
 _ROUNDING_SLACK = 1e-4
+_ROWS_AT_ONCE = 4096
 
-_TILE = ["length", "cell", "tile"]
-_INDEX_SCHEMA = """node binary, copies long, vector {vector_type}, length int, home int,
-    visits array<struct<cell: int, bits: binary, norm: float, alignment: float, along_centre: float>>"""
-_ADMISSION_SCHEMA = "length int, cell int, tile long, resides boolean, node binary"
+_BUCKET = ["length", "band", "bucket"]
+_TILE = [*_BUCKET, "tile"]
+_INDEX_SCHEMA = "node binary, copies long, vector {vector_type}, length int, sketch binary, buckets array<long>"
+_ADMISSION_SCHEMA = "length int, band int, bucket long, tile long, side int, node binary"
 _FINDING_SCHEMA = "node binary, root binary, links long"
 
 
@@ -45,17 +42,25 @@ _FINDING_SCHEMA = "node binary, root binary, links long"
 class EmbeddingSettings:
     """What makes two vectors near duplicates, and how thoroughly they are searched for.
 
-    The cells lose no pair. One is missed only if its estimate is more than ``confidence_deviations`` too low, which
-    is rare even at the threshold. There are about as many cells as the square root of the number of vectors. They
-    are fitted on 32 vectors each, but on no more than about ``max_sample_values`` components in all.
+    At any size, a pair right at the threshold shares no bucket with a chance of at most ``miss_rate``, and a closer
+    pair far more rarely. A rate of 0 screens every pair, at a quadratic cost. A pair is also missed if its estimate
+    is more than ``confidence_deviations`` too low. Buckets hold at most ``bucket_vectors`` on average, and one of
+    over ``block_vectors`` is split.
     """
 
     threshold: float = 0.9
     confidence_deviations: float = 2.5
-    max_sample_values: int = 1 << 23
-    block_vectors: int = 1024
+    miss_rate: float = 0.001
+    bucket_vectors: int = 1024
+    block_vectors: int = 2048
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.miss_rate < 1:
+            raise ValueError(f"the miss rate must be from 0 to below 1, not {self.miss_rate}")
+        if min(self.bucket_vectors, self.block_vectors) < 1:
+            raise ValueError("buckets and blocks must hold at least one vector")
+
 
 def near_duplicate_vectors(rows: DataFrame, settings: EmbeddingSettings = EmbeddingSettings()) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for each row with ``vec_id`` and ``embedding``.
@@ -64,7 +69,8 @@ def near_duplicate_vectors(rows: DataFrame, settings: EmbeddingSettings = Embedd
     rows linked directly, repeats included. The component's id is the smallest that links lead to, and its row is kept.
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing, and vectors of
-    different lengths never link. A row with a null id has its links, but names no component and is never kept.
+    different lengths never link. A very long one is searched like any other, in memory proportional to its length.
+    A row with a null id has its links, but names no component and is never kept.
     """
     is_single = rows.select("embedding").dtypes[0][1] == "array<float>"
     vector_type = "array<float>" if is_single else "array<double>"
@@ -72,18 +78,18 @@ def near_duplicate_vectors(rows: DataFrame, settings: EmbeddingSettings = Embedd
     vectors = vectors.withColumn("node", F.when(_is_usable(F.col("vector")), fingerprint("vector")))
 
     def build() -> DataFrame:
-        usable = vectors.where("node IS NOT NULL")
+        members = stage(vectors)
+        usable = members.where("node IS NOT NULL")
         nodes = stage(usable.groupBy("node").agg(F.count("*").alias("copies"), F.first("vector").alias("vector")))
-        search = _Search(nodes.sparkSession.sparkContext.broadcast(_fit_cells(nodes, settings)), settings)
+        search = _Search(nodes.count(), settings)
         indexed = stage(map_chunks(nodes, search.index, _INDEX_SCHEMA.format(vector_type=vector_type)))
-        admitted = map_groups(_tiles(indexed, settings), _TILE, search.screen, _ADMISSION_SCHEMA)
-        details = indexed.select("node", "copies", "vector", "home", F.col("visits.cell").alias("visited"))
-        compare = partial(_compare, threshold=settings.threshold)
-        found = stage(map_groups(admitted.join(details, "node"), _TILE, compare, _FINDING_SCHEMA))
+        admitted = stage(map_groups(_tiles(indexed, settings.block_vectors), _TILE, search.screen, _ADMISSION_SCHEMA))
+        details = indexed.select("node", "copies", "vector", "sketch")
+        found = stage(map_groups(admitted.join(details, "node"), _TILE, search.compare, _FINDING_SCHEMA))
 
         tallies = found.select("node", "links").unionByName(nodes.selectExpr("node", "copies - 1 AS links"))
         totals = tallies.where("links > 0").groupBy("node").agg(F.sum("links").alias("n_links"))
-        counted = stage(lookup(stage(vectors.select("vec_id", "node")), totals, ["node"]))
+        counted = stage(lookup(members.select("vec_id", "node"), totals, ["node"]))
         return with_class_ids(counted, connected_components(found.where("node != root")), "vec_id")
 
     return stage_result(build).select(
@@ -95,63 +101,73 @@ def near_duplicate_vectors(rows: DataFrame, settings: EmbeddingSettings = Embedd
 
 
 class _Search:
-    """The task code that needs the cells of each vector length. A length that the sample lacks has a single cell."""
+    """The task code of the three steps. It keeps the rotations of one vector length at a time."""
 
-    def __init__(self, fitted: Broadcast, settings: EmbeddingSettings):
-        self._fitted, self._settings, self._known = fitted, settings, {}
+    def __init__(self, nodes: int, settings: EmbeddingSettings):
+        self._bands = plan_bands(nodes, settings.bucket_vectors, settings.threshold, settings.miss_rate, settings.seed)
+        self._settings, self._sketchers = settings, {}
 
     def index(self, chunks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """Each node with its home, and with a code for each cell that it visits."""
+        """Each node with its sketch and its buckets."""
         parts = (chunk[low : low + _ROWS_AT_ONCE] for chunk in chunks for low in range(0, len(chunk), _ROWS_AT_ONCE))
         return (self._index(part.take(rows), length) for part in parts for length, rows in _by_length(part["vector"]))
 
     def screen(self, chunk: pa.RecordBatch, tile_offsets: np.ndarray) -> Iterator[Columns]:
-        """The residents and visitors of each tile that are part of an open pair."""
-        admitted = []
-        for residents, visitors in _sides(chunk, tile_offsets):
-            _, places = numbered(pa.concat_arrays([visitors["node"], residents["node"]]))
-            differ = places[: len(visitors), None] != places[len(visitors) :]
-            is_open = differ & (self._upper_bounds(visitors, residents) >= self._settings.threshold - _ROUNDING_SLACK)
-            admitted += [visitors.filter(is_open.any(axis=1)), residents.filter(is_open.any(axis=0))]
-        if admitted:
-            yield pa.concat_batches(admitted)
+        """The nodes of each tile that are part of an open pair."""
+        admitted = np.zeros(len(chunk), bool)
+        for first, tile, left, right in _sides(chunk, tile_offsets):
+            sketcher, sketches = self._sketches(tile)
+            bounds, deviations = sketcher.cosines(sketches[left], sketches[right])
+            deviations *= self._settings.confidence_deviations
+            bounds += deviations
+            left, right, _ = self._own_pairs(tile, left, right, bounds >= self._settings.threshold - _ROUNDING_SLACK)
+            admitted[first + left] = admitted[first + right] = True
+        yield chunk.filter(admitted)
+
+    def compare(self, chunk: pa.RecordBatch, tile_offsets: np.ndarray) -> Iterator[Columns]:
+        """For each node with links in a tile, how many rows they lead to and the smallest node that they connect."""
+        for _, tile, left, right in _sides(chunk, tile_offsets):
+            vectors, copies = _rescaled(tile["vector"]), values(tile, "copies")
+            norms = np.linalg.norm(vectors, axis=1)
+            cosines = vectors[left] @ vectors[right].T
+            cosines /= np.outer(norms[left], norms[right])
+            left, right, linked = self._own_pairs(tile, left, right, cosines >= self._settings.threshold)
+            if not len(left):
+                continue
+            nodes, places = numbered(tile["node"].take(np.concatenate([left, right])))
+            links = np.bincount(places, np.concatenate([linked @ copies[right], copies[left] @ linked]))
+            one, other = np.nonzero(linked)
+            roots = smallest_connected(len(nodes), places[one], places[len(left) + other])
+            yield {"node": nodes, "root": nodes.take(roots), "links": links.astype(np.int64)}
 
     def _index(self, nodes: pa.RecordBatch, length: int) -> Columns:
-        cells, radius = self._cells(length), math.sqrt(max(2 - 2 * self._settings.threshold, 0))
-        rotated = cells.rotate(_matrix(nodes["vector"]))
-        home, nearby = cells.locate(rotated, radius)
-        visitor, cell = np.nonzero(nearby)
-        offsets = rotated[visitor] - cells.centres[cell]
-        codes = encode(offsets)
-        visits = {
-            "cell": cell,
-            "bits": binary_array(np.arange(len(cell) + 1) * codes.bits.shape[1], codes.bits.ravel()),
-            "norm": codes.norm,
-            "alignment": codes.alignment,
-            "along_centre": np.einsum("ij,ij->i", offsets, cells.centres[cell]),
-        }
+        vectors, rows = _rescaled(nodes["vector"]), np.arange(len(nodes) + 1)
+        sketches = self._sketcher(length).sketch(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
         return {
             **dict(zip(nodes.column_names, nodes.columns)),
             "length": np.full(len(nodes), length),
-            "home": home,
-            "visits": list_array(offsets_of(nearby.sum(axis=1)), pa.record_batch(visits).to_struct_array()),
+            "sketch": binary_array(rows * sketches[0].nbytes, sketches.ravel().view(np.uint8)),
+            "buckets": list_array(rows * self._bands.count, self._bands.buckets(sketches["bits"]).ravel()),
         }
 
-    def _upper_bounds(self, visitors: pa.RecordBatch, residents: pa.RecordBatch) -> np.ndarray:
-        cells = self._cells(residents["length"][0].as_py())
-        centre, rotated = cells.centres[residents["cell"][0].as_py()], cells.rotate(_matrix(residents["vector"]))
-        bits = Texts(visitors["bits"]).data.reshape(len(visitors), -1)
-        codes = Codes(bits, values(visitors, "norm"), values(visitors, "alignment"))
-        # <v, r> = <v - c, r - c> + <v - c, c> + <c, r>, of which only the first term is estimated.
-        estimates, deviations = estimate_products(codes, rotated - centre)
-        cosines = estimates + values(visitors, "along_centre")[:, None] + rotated @ centre
-        return cosines + self._settings.confidence_deviations * deviations
+    def _own_pairs(
+        self, tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray, pairs: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Narrow a matrix of pairs to those that this tile counts: each once, in the first band where it meets."""
+        if left is right:
+            pairs = np.triu(pairs, 1)
+        left, right, pairs = _occupied(left, right, pairs)
+        buckets = self._bands.buckets(self._sketches(tile)[1]["bits"])
+        return _occupied(left, right, first_meetings(pairs, buckets[left], buckets[right], tile["band"][0].as_py()))
+
+    def _sketches(self, tile: pa.RecordBatch) -> tuple[Sketcher, np.ndarray]:
+        sketcher = self._sketcher(tile["length"][0].as_py())
+        return sketcher, Texts(tile["sketch"]).data.view(sketcher.layout).reshape(len(tile), 2)
 
-    def _cells(self, length: int) -> Cells:
-        if length not in self._known:
-            fields = self._fitted.value.get(length)
-            self._known[length] = Cells(*fields) if fields else single_cell(length, self._settings.seed)
-        return self._known[length]
+    def _sketcher(self, length: int) -> Sketcher:
+        if length not in self._sketchers:
+            self._sketchers = {length: Sketcher(length, self._settings.seed)}
+        return self._sketchers[length]
 
 
 def _is_usable(vector: Column) -> Column:
@@ -160,70 +176,44 @@ def _is_usable(vector: Column) -> Column:
     return finite & F.exists(vector, lambda value: value != 0)
 
 
-def _fit_cells(nodes: DataFrame, settings: EmbeddingSettings) -> dict[int, tuple]:
-    """The fields of the ``Cells`` for each length in a bounded sample, as plain values that any task can load."""
-    count, all_values = nodes.agg(F.count("*"), F.sum(F.size("vector"))).first()
-    if not count:
-        return {}
-    share = min(1.0, _SAMPLE_PER_CELL / math.sqrt(count), settings.max_sample_values / all_values)
-    chosen = nodes.where(F.abs(F.xxhash64("node") / 2.0**63) <= share)
-    sample = chosen.select("node", "vector").toArrow().sort_by("node")["vector"].combine_chunks()
-    return {
-        length: tuple(fit_cells(_matrix(sample.take(rows)), math.ceil(len(rows) / _SAMPLE_PER_CELL), settings.seed))
-        for length, rows in _by_length(sample)
-    }
-
-
-def _tiles(indexed: DataFrame, settings: EmbeddingSettings) -> DataFrame:
-    """Residents as vectors and visitors as codes, such that each two of a cell meet in exactly one tile."""
-    residents = indexed.selectExpr("length", "home AS cell", "true AS resides", "node", "vector")
-    visitors = indexed.selectExpr("length", "false AS resides", "node", "inline(visits)")
-    guests = residents.unionByName(visitors, allowMissingColumns=True)
-    layouts = guests.groupBy("length", "cell").agg(
-        F.expr(f"ceil(count_if(resides) / {settings.block_vectors}) AS resident_blocks"),
-        F.expr(f"ceil(count_if(NOT resides) / {settings.block_vectors}) AS visitor_blocks"),
-    )
-    # There is one layout per cell, and the bounded sample bounds the cells.
-    placed = guests.join(F.broadcast(layouts.where("resident_blocks > 0")), ["length", "cell"]).selectExpr(
-        "*",
-        "pmod(hash(node), if(resides, resident_blocks, visitor_blocks)) AS block",
-        "explode(sequence(0, if(resides, visitor_blocks, resident_blocks) - 1)) AS partner",
+def _tiles(indexed: DataFrame, block_vectors: int) -> DataFrame:
+    """The sketches by ``tile``, such that each two of a bucket meet in exactly one.
+
+    ``side`` is -1 and 1 for the two blocks of a tile, or 0 where a block meets itself.
+    """
+    entries = indexed.selectExpr("length", "node", "sketch", "posexplode(buckets) AS (band, bucket)")
+    crowded = stage(entries.groupBy(*_BUCKET).agg(F.count("*").alias("nodes")).where(F.col("nodes") > block_vectors))
+    (hot,) = find_hot_keys(crowded, _BUCKET, row_count="nodes")
+    return (
+        lookup(entries, crowded, _BUCKET, hot=hot, spread_by=["node"])
+        .withColumn("blocks", F.expr(f"coalesce(ceil(nodes / {block_vectors}), 1)"))
+        .selectExpr("*", "pmod(xxhash64(node), blocks) AS block", "explode(sequence(0, blocks - 1)) AS partner")
+        .withColumn("tile", F.expr("least(block, partner) * blocks + greatest(block, partner)"))
+        .selectExpr(*_TILE, "int(sign(block - partner)) AS side", "node", "sketch")
     )
-    tile = F.expr("if(resides, block * visitor_blocks + partner, partner * visitor_blocks + block)")
-    return placed.select(*guests.columns, tile.alias("tile"))
-
-
-def _compare(chunk: pa.RecordBatch, tile_offsets: np.ndarray, threshold: float) -> Iterator[Columns]:
-    """For each node with links in a tile, how many rows they lead to and the smallest node that they connect."""
-    for residents, visitors in _sides(chunk, tile_offsets):
-        left, right = rescaled(_matrix(visitors["vector"])), rescaled(_matrix(residents["vector"]))
-        cosines = left @ right.T / np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
-        nodes, places = numbered(pa.concat_arrays([visitors["node"], residents["node"]]))
-        visitor_places, resident_places = np.split(places, [len(visitors)])
-        linked = (cosines >= threshold) & _counts_here(visitors, residents, visitor_places[:, None] < resident_places)
-        partners = np.concatenate([linked @ values(residents, "copies"), values(visitors, "copies") @ linked])
-        links = np.bincount(places, partners).astype(np.int64)
-        visitor, resident = np.nonzero(linked)
-        roots = smallest_connected(len(nodes), visitor_places[visitor], resident_places[resident])
-        yield {"node": nodes.filter(links > 0), "root": nodes.take(roots[links > 0]), "links": links[links > 0]}
-
-
-def _counts_here(visitors: pa.RecordBatch, residents: pa.RecordBatch, visitor_is_smaller: np.ndarray) -> np.ndarray:
-    """Whether a pair is this tile's to count. Two that visit each other count where the visitor is the smaller node."""
-    homes, home = np.unique(values(visitors, "home"), return_inverse=True)
-    resident, visited = owners_of(list_lengths(residents["visited"])), residents["visited"].flatten().to_numpy()
-    relevant = np.isin(visited, homes)
-    visits_back = np.zeros((len(homes), len(residents)), bool)
-    visits_back[np.searchsorted(homes, visited[relevant]), resident[relevant]] = True
-    return visitor_is_smaller | ~visits_back[home]
-
-
-def _sides(chunk: pa.RecordBatch, tile_offsets: np.ndarray) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
-    """The residents and the visitors of each tile that has both."""
-    for tile in (chunk[low:high] for low, high in zip(tile_offsets, tile_offsets[1:])):
-        resides = values(tile, "resides")
-        if resides.any() and not resides.all():
-            yield tile.filter(resides), tile.filter(~resides)
+
+
+def _sides(
+    chunk: pa.RecordBatch, tile_offsets: np.ndarray
+) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """For each tile with a pair, its offset, its rows, and which of them are on the left and on the right.
+
+    Within one block the smaller node is on the left, so an estimate does not depend on the order of the rows.
+    """
+    for low, high in pairwise(tile_offsets):
+        tile = chunk[low:high]
+        sides = values(tile, "side")
+        if sides.min() < sides.max():
+            yield low, tile, np.flatnonzero(sides < 0), np.flatnonzero(sides > 0)
+        elif len(tile) > 1 and not sides.any():
+            in_order = np.argsort(numbered(tile["node"])[1])
+            yield low, tile, in_order, in_order
+
+
+def _occupied(left: np.ndarray, right: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A matrix of pairs, and what its rows and columns stand for, without the empty ones."""
+    rows, columns = pairs.any(axis=1), pairs.any(axis=0)
+    return left[rows], right[columns], pairs[rows].compress(columns, axis=1)
 
 
 def _by_length(vectors: pa.ListArray) -> Iterator[tuple[int, np.ndarray]]:
@@ -231,5 +221,7 @@ def _by_length(vectors: pa.ListArray) -> Iterator[tuple[int, np.ndarray]]:
     return ((int(length), np.flatnonzero(lengths == length)) for length in np.unique(lengths))
 
 
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+def _rescaled(vectors: pa.ListArray) -> np.ndarray:
+    """The vectors as rows of doubles whose squares neither overflow nor vanish. Powers of two change no digit."""
+    matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(float)
+    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])

@@ -5,8 +5,9 @@ import math
 import numpy as np
 import pytest
 
-from candlemill.llm.binary_codes import encode, estimate_products, random_rotation
+from candlemill.llm.binary_codes import Rotation, Sketcher, encode, estimate_products, random_rotation
 from candlemill.llm.embedding_dedup import EmbeddingSettings, near_duplicate_vectors
+from candlemill.llm.sign_bands import Banding, plan_bands
 from candlemill.sources.literals import small_table
 from tests.llm.corpus import as_if_large, with_clashing_columns
 from tests.support import assert_rows
@@ -46,6 +47,42 @@ def test_estimates_are_unbiased_and_within_their_bounds():
     assert (np.abs(errors) < 2.5 * deviations).mean(axis=0).min() > 0.98
 
 
+@pytest.mark.parametrize("length", [48, 1500])
+def test_two_sketches_give_an_unbiased_cosine_within_its_bounds(length):
+    random, cosines = np.random.default_rng(4), [-0.5, 0.0, 0.9, 1.0]
+    vector = unit(random.standard_normal((1, length)) + 2)
+    others = np.concatenate([at_cosine(random, vector, cosine) for cosine in cosines])
+    sketchers = (Sketcher(length, seed) for seed in range(200))
+    trials = np.array([sketcher.cosines(sketcher.sketch(vector), sketcher.sketch(others)) for sketcher in sketchers])
+    errors, deviations = trials[:, 0, 0] - cosines, trials[:, 1, 0]
+    assert np.abs(errors.mean(axis=0)).max() < 0.02
+    assert (np.abs(errors) < 2.5 * deviations).mean() > 0.98
+
+
+@pytest.mark.parametrize("length", [1, 130, 5001])
+def test_a_rotation_keeps_products_and_can_be_undone(length):
+    vectors, rotation = unit(np.random.default_rng(5).standard_normal((4, length))), Rotation(length, 0)
+    rotated = rotation.apply(vectors)
+    np.testing.assert_allclose(rotated @ rotated.T, vectors @ vectors.T, atol=1e-5)
+    np.testing.assert_allclose(rotation.undo(rotated), vectors, atol=1e-5)
+
+
+@pytest.mark.parametrize(("length", "vectors"), [(64, 10**4), (64, 10**9), (768, 10**6)])
+def test_the_bands_of_any_size_keep_their_miss_rate(length, vectors):
+    random, sketcher, bands = np.random.default_rng(6), Sketcher(length, 0), plan_bands(vectors, 1024, 0.9, 0.01)
+    originals = unit(random.standard_normal((4000, length)))
+    sides = originals, at_cosine(random, originals, 0.9)
+    left, right = (bands.buckets(sketcher.sketch(side)["bits"]) for side in sides)
+    assert (left != right).all(axis=1).mean() < 0.015
+    assert (left[1:] == left[:-1]).mean() < 3 * 1024 / vectors + 1e-5
+
+
+def test_bands_grow_slowly_and_a_miss_rate_of_zero_has_one_bucket():
+    million, five_million = (plan_bands(vectors, 1024, 0.9, 0.001).count for vectors in (10**6, 5 * 10**6))
+    assert million < five_million < 2 * million
+    assert plan_bands(10**6, 1024, 0.9, 0) == plan_bands(0, 1024, 0.9, 0.001) == Banding(1, 0)
+
+
 def test_pairs_at_the_threshold_are_recalled_and_none_below_it_is_linked(spark):
     random = np.random.default_rng(1)
     originals = unit(random.standard_normal((2000, 64)))
@@ -55,7 +92,7 @@ def test_pairs_at_the_threshold_are_recalled_and_none_below_it_is_linked(spark):
     assert links[:, 0].mean() > 0.98 and links.max() == 1 and not links[:, 1].any()
 
 
-def test_a_crowded_cell_in_small_tiles_counts_every_link_once(spark):
+def test_a_crowded_bucket_in_small_tiles_counts_every_link_once(spark):
     random = np.random.default_rng(2)
     centre = np.repeat(unit(random.standard_normal((1, 24))), 150, axis=0)
     chain = [unit(random.standard_normal((1, 24)))]
@@ -69,7 +106,7 @@ def test_a_crowded_cell_in_small_tiles_counts_every_link_once(spark):
         assert_rows(near_duplicate_vectors(table(spark, enumerate(vectors.tolist())), tiled), brute_force(vectors))
 
 
-def test_large_groups_with_cells_of_their_own_are_linked_to_each_other(spark):
+def test_large_tight_groups_are_linked_to_each_other(spark):
     random = np.random.default_rng(3)
     firsts = unit(random.standard_normal((3, 1, 64)))
     seconds = [at_cosine(random, first, cosine) for first, cosine in zip(firsts, (0.91, 0.93, 0.95))]
@@ -78,6 +115,23 @@ def test_large_groups_with_cells_of_their_own_are_linked_to_each_other(spark):
     assert_rows(near_duplicate_vectors(table(spark, enumerate(vectors.tolist()))), brute_force(vectors))
 
 
+def test_a_pair_that_meets_in_many_bands_and_split_buckets_counts_once(spark):
+    random = np.random.default_rng(7)
+    centres = np.repeat(unit(random.standard_normal((3, 40))), [120, 30, 2], axis=0)
+    vectors = random.permutation(np.concatenate([at_cosine(random, centres, 0.99), random.standard_normal((150, 40))]))
+    narrow = EmbeddingSettings(bucket_vectors=8, block_vectors=25)
+    with as_if_large(spark):
+        assert_rows(near_duplicate_vectors(table(spark, enumerate(vectors.tolist())), narrow), brute_force(vectors))
+
+
+def test_very_long_vectors_link_among_themselves(spark):
+    random = np.random.default_rng(8)
+    stray = unit(random.standard_normal((1, 50_001)))
+    long_ones = np.concatenate([stray, at_cosine(random, stray, 0.91), at_cosine(random, stray, 0.89)])
+    found = near_duplicate_vectors(table(spark, enumerate([*long_ones.tolist(), [1.0, 2.0]])))
+    assert_rows(found, [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True), (3, 0, 3, True)])
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [*enumerate(unusable, start=100), (1, [1.0, 0.0, 0.0, 0.0]), (2, [9.0, 3.0, 3.0, 1.0]), (3, [1.0, 0.0])]
