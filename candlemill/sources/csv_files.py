@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.cells import read_as
 from candlemill.functions.csv_text import header_names, lower_names
-from candlemill.functions.formulas import formulas, named
+from candlemill.functions.formulas import named
 from candlemill.operators.frames import union_all
 from candlemill.schemas import Schema, ddl
 from candlemill.sources.file_scans import file_digests, place_in_file, scan_in_blocks
@@ -33,20 +33,29 @@ NUMBERS_PER_FILE = 10**12
 # A scan's files are broadcast with their numbers, so more files with one header take several scans.
 MAX_FILES_PER_SCAN = 50_000
 
+_LINES = "line_seq bigint, file_name string, header string, line string"
 _PATH_OF_URI = "url_decode(replace({}, '+', '%2B')) AS path"
 
 
 class _File(NamedTuple):
     number: int
     uri: str
+    header_place: int
+    header: str
+
+    @property
+    def path(self) -> str:
+        return unquote(self.uri)
 
 
 def read_csv_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """One row per record of the files: ``line_seq``, ``file_name``, ``header`` and ``line``.
 
-    ``line_seq`` follows file path and then position, although large files are read in parallel blocks.
+    ``line_seq`` rises by file path and then by position, with gaps. Only the headers are read here: the lines are
+    scanned in parallel blocks, without a copy. A file's header is its first line that is not blank.
     """
-    return _stored_records(spark.read.text(paths)).select("line_seq", "file_name", "header", "line")
+    scans = [_scan_lines(spark, some) for some in batched(_headed_files(spark, paths), MAX_FILES_PER_SCAN)]
+    return union_all(scans) if scans else small_table(spark, [], _LINES)
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: Schema, order_column: str | None = None) -> DataFrame:
@@ -59,14 +68,11 @@ def read_csv_table(spark: SparkSession, path: str, schema: Schema, order_column:
     written ``NULL``; a blank line is no record. A file that lacks a column of ``schema`` raises ``ValueError``.
     """
     names = [name for name in schema if name != order_column]
-    # A scan names a local file with one slash after the scheme, and its listing with three.
-    uris = sorted((uri.replace(":///", ":/", 1) for uri in spark.read.text(path).inputFiles()), key=unquote)
-    headers = Files(spark).first_lines(list(map(unquote, uris)))
-    distinct = small_table(spark, [(header,) for header in set(headers) if header], "header string")
+    files = _headed_files(spark, path)
+    distinct = small_table(spark, {(file.header,) for file in files}, "header string")
     columns, alike = dict(distinct.select("header", lower_names(header_names("header"))).collect()), defaultdict(list)
-    for number, (uri, header) in enumerate(zip(uris, headers, strict=True)):
-        if header:
-            alike[_places(names, columns[header], unquote(uri)), len(columns[header])].append(_File(number, uri))
+    for file in files:
+        alike[_places(names, columns[file.header], file.path), len(columns[file.header])].append(file)
 
     scans = [
         _scan_cells(spark, some, dict(zip(names, places)), width, order_column)
@@ -117,6 +123,14 @@ def _literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def _headed_files(spark: SparkSession, paths: str | list[str]) -> list[_File]:
+    """The files that have a header, numbered in the order of their paths."""
+    # A scan names a local file with one slash after the scheme, and its listing with three.
+    uris = sorted((uri.replace(":///", ":/", 1) for uri in spark.read.text(paths).inputFiles()), key=unquote)
+    headers = Files(spark).first_lines(list(map(unquote, uris)))
+    return [_File(number, uri, *header) for number, (uri, header) in enumerate(zip(uris, headers)) if header]
+
+
 def _places(names: Sequence[str], header: list[str], path: str) -> tuple[int, ...]:
     """Where a file's header has each of the columns."""
     spellings = {name: [one for one in (name, *COLUMN_ALIASES.get(name, ())) if one in header] for name in names}
@@ -132,7 +146,7 @@ def _scan_cells(
 
     def read(reader: DataFrameReader) -> DataFrame:
         columns = ddl({f"cell_{place}": "string" for place in range(width)})
-        records = reader.csv([_literal(unquote(file.uri)) for file in files], columns, header=True, escape='"')
+        records = reader.csv([_literal(file.path) for file in files], columns, header=True, escape='"')
         origin = {"_uri": "_metadata.file_path", "_place": place_in_file()} if order else {}
         return records.select(*named({name: f"cell_{place}" for name, place in places.items()} | origin))
 
@@ -144,6 +158,20 @@ def _scan_cells(
     return numbered.select(*places, F.expr("_first + _place").alias(order))
 
 
+def _scan_lines(spark: SparkSession, files: Sequence[_File]) -> DataFrame:
+    """The records of the files, each beside its file's name and header. Spark broadcasts those if they are small."""
+
+    def read(reader: DataFrameReader) -> DataFrame:
+        lines = reader.text([_literal(file.path) for file in files])
+        return lines.select(*named({"uri": "_metadata.file_path", "place": place_in_file(), "line": "value"}))
+
+    described = [(*file, file.path.rpartition("/")[2]) for file in files]
+    schema = "number bigint, uri string, header_place bigint, header string, file_name string"
+    lines = scan_in_blocks(spark, read).join(small_table(spark, described, schema), "uri", "left")
+    records = lines.where("place > header_place AND line != ''")
+    return records.selectExpr(f"number * {NUMBERS_PER_FILE} + place AS line_seq", "file_name", "header", "line")
+
+
 def _placed_lines(text: DataFrame) -> DataFrame:
     """The lines that are not empty. Their ids depend on how the scan is cut into tasks, so store them before use."""
     return text.where("value != ''").selectExpr(
@@ -160,21 +188,16 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 def _stored_records(text: DataFrame) -> DataFrame:
     lines = materialize(_placed_lines(text))
-    named_files = materialize(_headers(lines).withColumn("file_name", F.substring_index("path", "/", -1)))
-    return _records(lines).join(named_files, "path")
+    return _records(lines).join(materialize(_headers(lines)), "path")
 
 
 def _records(lines: DataFrame) -> DataFrame:
-    """Stored lines without the headers, with their order as ``line_seq`` and their number in the file from 0."""
+    """Stored lines without the headers, with their number in the file from 0."""
     blocks = lines.groupBy("path", "block_start").agg(*named({"first_id": "min(scan_id)", "size": "count(*)"}))
     # There is one row per input split here, no more than Spark itself lists to plan the scan.
-    starts = {
-        "all_before": "sum(size) OVER (ORDER BY path, block_start) - size",
-        "own_before": "sum(size) OVER (PARTITION BY path ORDER BY block_start) - size",
-    }
-    placed = lines.join(materialize(blocks.withColumns(formulas(starts))), ["path", "block_start"])
-    numbers = {"line_seq": "all_before + scan_id - first_id", "row_index": "own_before + scan_id - first_id - 1"}
-    return placed.withColumns(formulas(numbers)).where("row_index >= 0")
+    before = F.expr("sum(size) OVER (PARTITION BY path ORDER BY block_start) - size")
+    placed = lines.join(materialize(blocks.withColumn("before", before)), ["path", "block_start"])
+    return placed.withColumn("row_index", F.expr("before + scan_id - first_id - 1")).where("row_index >= 0")
 
 
 def _pieces(records: DataFrame) -> DataFrame:

@@ -61,18 +61,18 @@ class Files:
         finally:
             stream.close()
 
-    def first_lines(self, paths: Sequence[str]) -> list[str | None]:
-        """The first line that is not blank of each text file, compressed or not. Only its start is fetched."""
+    def first_lines(self, paths: Sequence[str]) -> list[tuple[int, str] | None]:
+        """Each text file's first line that is not blank, after its number from 1. Only the file's start is fetched."""
         codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._configuration)
         buffered, decoded = self._jvm.java.io.BufferedReader, self._jvm.java.io.InputStreamReader
 
-        def first_line(path: str) -> str | None:
+        def first_line(path: str) -> tuple[int, str] | None:
             file_system, located = self._locate(path)
             stream, codec = file_system.open(located), codecs.getCodec(located)
             try:
                 lines = buffered(decoded(stream if codec is None else codec.createInputStream(stream), "UTF-8"))
                 texts = (line.removeprefix("\ufeff") for line in iter(lines.readLine, None))
-                return next((text for text in texts if max(text, default="") > " "), None)
+                return next(((place, text) for place, text in enumerate(texts, 1) if max(text, default="") > " "), None)
             finally:
                 stream.close()
 
