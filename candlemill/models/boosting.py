@@ -8,7 +8,10 @@ A tree needs a pass for each level, so several grow at once, each one level behi
 chosen on residuals that lack the last few trees, which a small learning rate barely changes. Its last splits and all
 its leaf values, which are Newton steps, are fitted on the residuals of all earlier trees.
 
-MLlib's boosting takes several jobs per tree, cannot be continued or cut, and does not start from the best constant.
+Three or more classes share their trees, whose leaves hold a value for each. They take no more passes or stored tables
+than two, and stop early together, by their joint loss.
+
+MLlib's boosting takes several jobs per tree, cannot be continued or cut, and separates only two classes.
 """
 
 import math
@@ -32,6 +35,7 @@ from candlemill.models.histograms import (
     Tree,
     binned,
     chances,
+    constant_scores,
     histogram_size,
     summed_answers,
 )
@@ -50,6 +54,9 @@ MIN_TASK_VALUES, MAX_TASK_VALUES = 1_000_000, 100_000_000
 # No task, and not the driver, adds up the sums of more tasks than this.
 FAN_IN = 32
 
+# The chance that a class starts from if no training row has it.
+UNSEEN_CLASS_CHANCE = 1e-12
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -77,20 +84,20 @@ class Boosting:
         if not 2 <= self.bins <= MAX_BINS:
             raise ValueError(f"an input has from 2 to {MAX_BINS} bins, not {self.bins}")
 
-    def estimator(self, classify: bool = False) -> "Booster":
-        """The estimator with these settings."""
-        return Booster(self, classify)
+    def estimator(self, classify: bool = False, classes: int = 2) -> "Booster":
+        """The estimator with these settings. A classifier's labels are 0 to ``classes - 1``."""
+        return Booster(self, classify, classes)
 
 
 class BoostedTrees(Model):
-    """A fitted ensemble. It adds a ``prediction``, or the ``probability`` of both classes, to rows with ``features``.
+    """A fitted ensemble. It adds a ``prediction``, or the ``probability`` of each class, to rows with ``features``.
 
     ``gains`` is each input's reduction in training error. ``losses`` holds the mean training and held-out loss after
     0, 1, 2, ... trees, including those that early stopping then cut off.
     """
 
     def __init__(
-        self, classifies: bool, edges: list[np.ndarray], base: float, trees: list[Tree], gains: list, losses: list
+        self, classifies: bool, edges: list[np.ndarray], base: list, trees: list[Tree], gains: list, losses: list
     ):
         super().__init__()
         self.classifies, self.edges, self.base = classifies, edges, base
@@ -116,23 +123,26 @@ class BoostedTrees(Model):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         classifies, edges, base, trees = self.classifies, self.edges, self.base, self.trees
 
-        @F.arrow_udf("double")
-        def answer(vectors: pa.Array) -> pa.Array:
-            scores = summed_answers(trees, binned(vectors, edges), base)
-            return pa.array(chances(scores) if classifies else scores)
+        @F.arrow_udf("array<double>")
+        def answers(vectors: pa.Array) -> pa.Array:
+            scores = summed_answers(trees, binned(vectors, edges), constant_scores(base, len(vectors)))
+            by_row = (chances(scores) if classifies else scores).T.ravel()
+            return pa.ListArray.from_arrays(np.arange(0, len(by_row) + 1, len(base)), by_row)
 
-        predicted = answer(vector_to_array(F.col("features")))
-        if classifies:
-            return dataset.withColumn("probability", array_to_vector(F.array(1 - predicted, predicted)))
-        return dataset.withColumn("prediction", predicted)
+        predicted = answers(vector_to_array(F.col("features")))
+        if not classifies:
+            return dataset.withColumn("prediction", predicted[0])
+        by_class = predicted if len(base) > 1 else F.array(1 - predicted[0], predicted[0])
+        return dataset.withColumn("probability", array_to_vector(by_class))
 
 
 class Booster(Estimator):
     """Fits ``BoostedTrees`` on a ``features`` vector, a ``label`` and, if the rows have one, a ``weight``."""
 
-    def __init__(self, settings: Boosting, classify: bool = False):
+    def __init__(self, settings: Boosting, classify: bool = False, classes: int = 2):
         super().__init__()
         self.settings, self.classify = settings, classify
+        self.outputs = classes if classify and classes > 2 else 1
 
     def fit_watching(self, train: DataFrame, held_out: DataFrame | None) -> BoostedTrees:
         """Fit, and measure the loss of the ``held_out`` rows after every tree. They can only stop the fit.
@@ -141,7 +151,7 @@ class Booster(Estimator):
         """
         settings, rows = self.settings, _marked(train, held_out=False)
         rows = rows if held_out is None else rows.union(_marked(held_out, held_out=True))
-        trained, watched = _summaries(rows)
+        trained, watched = _summaries(rows, self.outputs)
         base, loss = self._start(trained)
         edges = _bin_edges(rows.where("NOT held_out"), trained, settings.bins)
         blocks = _blocks(rows, edges, base, trained.value_count + (watched.value_count if watched else 0))
@@ -167,16 +177,19 @@ class Booster(Estimator):
     def _fit(self, dataset: DataFrame) -> BoostedTrees:
         return self.fit_watching(dataset, None)
 
-    def _start(self, trained: Row | None) -> tuple[float, Loss]:
+    def _start(self, trained: Row | None) -> tuple[list[float], Loss]:
         """The constant with the least training loss, without the digits that the order of a sum could change."""
         if trained is None:
             raise ValueError("boosting needs training rows")
-        if self.classify and not 0 < trained.mean < 1:
-            raise ValueError("the training rows hold only one class")
-        base = math.log(trained.mean / (1 - trained.mean)) if self.classify else trained.mean
+        base = np.array(trained.means)
+        if self.classify:
+            if not 0 < base.max() < 1:
+                raise ValueError("the training rows hold only one class")
+            base = np.log(base / (1 - base) if self.outputs == 1 else np.maximum(base, UNSEEN_CLASS_CHANCE))
         # No sum comes near 32 times its bound, so none needs more than the 53 bits of a double.
         bounds = (trained.weight * (1 if self.classify else trained.magnitude), trained.weight)
-        return float(np.float32(base)), Loss(self.classify, *(2.0 ** (math.frexp(bound)[1] - 48) for bound in bounds))
+        units = (2.0 ** (math.frexp(bound)[1] - 48) for bound in bounds)
+        return base.astype(np.float32).tolist(), Loss(self.classify, self.outputs, *units)
 
     def _sapling(self, number: int, input_count: int) -> Sapling:
         random = np.random.default_rng([self.settings.seed, number])
@@ -193,28 +206,31 @@ class Booster(Estimator):
             return (block.after(unstored).tally(loss, saplings, sampling, bins) for block in Block.read(batches))
 
         sums = _added_up(residuals, tallies)
-        ends = np.cumsum([histogram_size(sapling, bins) for sapling in saplings], dtype=int)
+        ends = np.cumsum([histogram_size(sapling, loss, bins) for sapling in saplings], dtype=int)
         return sums[:2].tolist(), np.split(sums[2:], ends)
 
     def _deepened(self, sapling: Sapling, histograms: np.ndarray, gains: np.ndarray) -> Sapling:
         """The sapling with one more level. What its splits gain is added to ``gains``, by input."""
         settings, tree = self.settings, sapling.tree
-        by_input = histograms.reshape(len(sapling.inputs), 2, -1, settings.bins).cumsum(axis=-1)
-        left = by_input.transpose(1, 2, 0, 3).reshape(2, by_input.shape[2], -1)
+        nodes = np.arange(2 ** len(tree.cuts))
+        by_input = histograms.reshape(len(sapling.inputs), 2, self.outputs, len(nodes), settings.bins).cumsum(axis=-1)
+        left = np.moveaxis(by_input, 0, -2).reshape(2, self.outputs, len(nodes), -1)
         whole = left[..., -1:]
         right = whole - left
 
         def fit(sums: np.ndarray) -> np.ndarray:
-            return sums[0] ** 2 / (sums[1] + settings.l2)
+            return (sums[0] ** 2 / (sums[1] + settings.l2)).sum(axis=0)
 
-        offers = (fit(left) + fit(right) - fit(whole)) * (np.minimum(left[1], right[1]) >= settings.min_leaf_weight)
-        nodes, gained = np.arange(len(offers)), offers.max(axis=1)
+        is_allowed = np.minimum(left[1].sum(axis=0), right[1].sum(axis=0)) >= settings.min_leaf_weight
+        offers = (fit(left) + fit(right) - fit(whole)) * is_allowed
+        gained = offers.max(axis=1)
         room = (settings.max_leaves or math.inf) - sapling.leaves
         splits = (gained > 0) & (np.argsort(np.argsort(-gained, kind="stable")) < room)
         chosen = np.where(splits, offers.argmax(axis=1), settings.bins - 1)
         inputs, cuts = sapling.inputs[chosen // settings.bins], chosen % settings.bins
         np.add.at(gains, inputs, gained * splits)
-        slopes, curvatures = np.stack([left[:, nodes, chosen], right[:, nodes, chosen]], axis=-1).reshape(2, -1)
+        children = np.stack([left[..., nodes, chosen], right[..., nodes, chosen]], axis=-1)
+        slopes, curvatures = children.reshape(2, self.outputs, -1)
         values = settings.learning_rate * slopes / (curvatures + settings.l2)
         deeper = Tree((*tree.inputs, inputs), (*tree.cuts, cuts), values)
         return replace(sapling, tree=deeper, leaves=sapling.leaves + int(splits.sum()))
@@ -233,13 +249,14 @@ def _marked(rows: DataFrame, held_out: bool) -> DataFrame:
     return marked.withColumn("draw", F.xxhash64("inputs", "label"))
 
 
-def _summaries(rows: DataFrame) -> tuple[Row | None, Row | None]:
-    """The size and the labels' weighted mean and magnitude, of the training rows and of the held-out ones."""
+def _summaries(rows: DataFrame, outputs: int) -> tuple[Row | None, Row | None]:
+    """The size and the targets' weighted means and magnitude, of the training rows and of the held-out ones."""
+    targets = ["label"] if outputs == 1 else [f"double(label = {number})" for number in range(outputs)]
     measures = {
         "input_count": "max(size(inputs))",
         "value_count": "sum(size(inputs))",
         "weight": "sum(weight)",
-        "mean": "sum(weight * label) / sum(weight)",
+        "means": F.array(*(F.expr(f"sum(weight * {target}) / sum(weight)") for target in targets)),
         "magnitude": "sqrt(sum(weight * label * label) / sum(weight))",
     }
     parts = {part.held_out: part for part in rows.groupBy("held_out").agg(*named(measures)).collect()}
@@ -258,14 +275,14 @@ def _bin_edges(train: DataFrame, summary: Row, bins: int) -> list[np.ndarray]:
     return list(map(np.unique, columns[np.arange(1, bins) * len(columns) // bins].T))
 
 
-def _blocks(rows: DataFrame, edges: list[np.ndarray], base: float, value_count: int) -> DataFrame:
+def _blocks(rows: DataFrame, edges: list[np.ndarray], base: list[float], value_count: int) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             is_held_out = batch["held_out"].to_numpy(zero_copy_only=False)
             for held_out in np.unique(is_held_out).tolist():
                 part = batch.filter(is_held_out == held_out)
                 columns = (part[name].to_numpy() for name in ("label", "weight", "draw"))
-                yield Block(held_out, binned(part["inputs"], edges), *columns, np.full(len(part), base)).row()
+                yield Block(held_out, binned(part["inputs"], edges), *columns, constant_scores(base, len(part))).row()
 
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = math.ceil(max(value_count / MAX_TASK_VALUES, min(cores, value_count / MIN_TASK_VALUES)))

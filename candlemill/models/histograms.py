@@ -19,7 +19,7 @@ BLOCK_SCHEMA = "held_out boolean, bins binary, labels binary, weights binary, dr
 class Tree:
     """Full levels of splits. Node ``n`` of a level sends a row to ``2n + 1`` of the next if its bin is above the cut.
 
-    A node that does not split has a cut that no bin is above. ``values`` are those of the leaves, once it is finished.
+    A node that does not split has a cut that no bin is above. ``values`` holds each output's leaf values.
     """
 
     inputs: tuple[np.ndarray, ...] = ()
@@ -47,31 +47,44 @@ class Sapling:
 
 @dataclass(frozen=True)
 class Loss:
-    """Squared error, or the natural log loss of labels 0 and 1 with log-odds as scores.
+    """Squared error, or the natural log loss of classes that are numbered from 0.
+
+    A row has one score for each of the ``outputs``. Two classes need one, their log-odds. More classes have one each,
+    and their chances are the softmax of those.
 
     Slopes and curvatures are rounded to powers of two so coarse that all their sums are exact. A fit then gives the
     same trees however its rows are divided among tasks.
     """
 
     classifies: bool
+    outputs: int
     slope_unit: float
     curvature_unit: float
 
     def of(self, labels: np.ndarray, scores: np.ndarray) -> np.ndarray:
         """The loss of each row."""
-        return np.logaddexp(0, scores) - labels * scores if self.classifies else (labels - scores) ** 2
+        if not self.classifies:
+            return (labels - scores[0]) ** 2
+        total = np.logaddexp(0, scores[0]) if self.outputs == 1 else np.logaddexp.reduce(scores)
+        return total - (self._targets(labels) * scores).sum(axis=0)
 
     def derivatives(self, block: "Block") -> tuple[np.ndarray, np.ndarray]:
-        """Each row's weighted residual, and the weighted curvature of its loss."""
+        """By output, each row's weighted residual, and the weighted curvature of its loss."""
         predicted = chances(block.scores) if self.classifies else block.scores
-        slopes = block.weights * (block.labels - predicted)
-        curvatures = block.weights * predicted * (1 - predicted) if self.classifies else block.weights
+        slopes = block.weights * (self._targets(block.labels) - predicted)
+        curvatures = block.weights * predicted * (1 - predicted) if self.classifies else block.weights[None]
+        if self.outputs > 1:
+            # All classes step at once, which would overshoot by this factor (Friedman, 2001).
+            curvatures *= self.outputs / (self.outputs - 1)
         return _rounded(slopes, self.slope_unit), _rounded(curvatures, self.curvature_unit)
 
+    def _targets(self, labels: np.ndarray) -> np.ndarray:
+        return labels[None] if self.outputs == 1 else labels == np.arange(self.outputs)[:, None]
+
 
 @dataclass(frozen=True)
 class Block:
-    """Some thousands of rows, all for training or all held out: ``bins`` by input, and their ``scores`` so far."""
+    """Some thousands of rows, all for training or all held out: ``bins`` by input, and ``scores`` by output."""
 
     held_out: bool
     bins: np.ndarray
@@ -85,8 +98,8 @@ class Block:
         """The blocks that rows of ``BLOCK_SCHEMA`` hold."""
         types = (np.uint8, np.float64, np.float64, np.uint64, np.float64)
         for held_out, *cells in (row for batch in batches for row in zip(*batch.columns)):
-            bins, labels, *rest = (np.frombuffer(cell.as_buffer(), kind) for cell, kind in zip(cells, types))
-            yield cls(held_out.as_py(), bins.reshape(-1, len(labels)), labels, *rest)
+            bins, labels, *rest, scores = (np.frombuffer(cell.as_buffer(), kind) for cell, kind in zip(cells, types))
+            yield cls(held_out.as_py(), bins.reshape(-1, len(labels)), labels, *rest, scores.reshape(-1, len(labels)))
 
     def row(self) -> pa.RecordBatch:
         """The block as one row of ``BLOCK_SCHEMA``."""
@@ -99,24 +112,24 @@ class Block:
 
     def tally(self, loss: Loss, saplings: Sequence[Sapling], sampling: float, bin_count: int) -> np.ndarray:
         """The summed training and held-out loss, then for each sapling the derivatives by input, node and bin."""
-        sizes = [histogram_size(sapling, bin_count) for sapling in saplings]
+        sizes = [histogram_size(sapling, loss, bin_count) for sapling in saplings]
         sums = np.zeros(2 + sum(sizes))
         sums[int(self.held_out)] = (self.weights * loss.of(self.labels, self.scores)).sum()
         if self.held_out:
             return sums
-        derivatives = np.stack(loss.derivatives(self))
+        derivatives = np.concatenate(loss.derivatives(self))
         for sapling, part in zip(saplings, np.split(sums[2:], np.cumsum(sizes, dtype=int))):
             drawn = derivatives * (self.draws * np.uint64(sapling.multiplier) >> np.uint64(40) < sampling * 2**24)
             firsts = sapling.tree.nodes(self.bins) * bin_count
-            for bins, histograms in zip(self.bins[sapling.inputs], part.reshape(len(sapling.inputs), 2, -1)):
+            for bins, histograms in zip(self.bins[sapling.inputs], part.reshape(len(sapling.inputs), len(drawn), -1)):
                 cells = firsts + bins
                 histograms[:] = [np.bincount(cells, weights, histograms.shape[1]) for weights in drawn]
         return sums
 
 
-def histogram_size(sapling: Sapling, bin_count: int) -> int:
+def histogram_size(sapling: Sapling, loss: Loss, bin_count: int) -> int:
     """How many sums the next level of a sapling is chosen from."""
-    return len(sapling.inputs) * 2 * 2 ** len(sapling.tree.cuts) * bin_count
+    return len(sapling.inputs) * 2 * loss.outputs * 2 ** len(sapling.tree.cuts) * bin_count
 
 
 def binned(vectors: pa.Array, edges: Sequence[np.ndarray]) -> np.ndarray:
@@ -125,14 +138,19 @@ def binned(vectors: pa.Array, edges: Sequence[np.ndarray]) -> np.ndarray:
     return np.array([np.searchsorted(own, column) for own, column in zip(edges, columns)], np.uint8)
 
 
-def summed_answers(trees: Sequence[Tree], bins: np.ndarray, start: np.ndarray | float) -> np.ndarray:
-    """``start`` plus each row's leaf value in every tree."""
-    return sum((tree.values.take(tree.nodes(bins)) for tree in trees), start + np.zeros(bins.shape[1]))
+def summed_answers(trees: Sequence[Tree], bins: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """By output, ``start`` plus each row's leaf value in every tree."""
+    return sum((tree.values.take(tree.nodes(bins), axis=1) for tree in trees), start)
+
+
+def constant_scores(base: Sequence[float], rows: int) -> np.ndarray:
+    """The scores of rows that no tree has seen yet."""
+    return np.outer(base, np.ones(rows))
 
 
-def chances(log_odds: np.ndarray) -> np.ndarray:
-    """The logistic function, in a form that cannot overflow."""
-    return (1 + np.tanh(log_odds / 2)) / 2
+def chances(scores: np.ndarray) -> np.ndarray:
+    """The logistic function of one output or the softmax of several, in forms that cannot overflow."""
+    return (1 + np.tanh(scores / 2)) / 2 if len(scores) == 1 else np.exp(scores - np.logaddexp.reduce(scores))
 
 
 def _rounded(values: np.ndarray, unit: float) -> np.ndarray:

@@ -109,7 +109,7 @@ SIGNAL_MODEL = ModelSpec(
     outputs=PROBABILITY_COLUMNS,
     classes=3,
     ensemble=Forest(depth=6, min_leaf_rows=30),
-    boosting=Boosting(trees=500, depth=4, learning_rate=0.025, bins=64),
+    boosting=Boosting(trees=500, depth=4, learning_rate=0.025, bins=64, min_leaf_weight=100, patience=50),
 )
 OUTPERFORMANCE_MODEL = ModelSpec(
     "outperformance",

@@ -1,9 +1,7 @@
 """Fitting, scoring, saving and reloading the tree models."""
 
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.ml import Model
 from pyspark.ml.classification import RandomForestClassificationModel
@@ -17,10 +15,10 @@ from candlemill.models.examples import FEATURES, class_label, in_fixed_layout, i
 from candlemill.models.specs import ModelSpec
 from candlemill.operators.splits import Fold
 from candlemill.schemas import require_columns
-from candlemill.session import concurrently
 from candlemill.sources.literals import small_table
 from candlemill.sources.warehouse import Warehouse
 
+_ENSEMBLE_FOLDER = "ensemble"
 _MODEL_CLASSES = {
     "RandomForestRegressionModel": RandomForestRegressionModel,
     "RandomForestClassificationModel": RandomForestClassificationModel,
@@ -30,10 +28,7 @@ _MODEL_CLASSES = {
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A fitted model with all that scoring needs to know.
-
-    It has one member, except that boosting, which only separates two classes, has one per class of a larger task.
-    """
+    """A fitted model with all that scoring needs to know."""
 
     name: str
     inputs: Sequence[str]
@@ -42,24 +37,22 @@ class TreeModel:
     horizon: int
     log_scale: bool
     baseline: str | None
-    members: Sequence[Model]
+    ensemble: Model
 
     @classmethod
     def fit(cls, spec: ModelSpec, examples: DataFrame, fold: Fold, weight: Column | None = None) -> "TreeModel":
         """Fit on the fold's training period. Its validation period can only stop boosting early."""
         train, validation = fold.train.of(examples), fold.validation and fold.validation.of(examples)
-
-        def fit_member(label: Column) -> Model:
-            estimator = spec.ensemble.estimator(classify=spec.classes is not None)
-            columns = (FEATURES, F.lit(1.0 if weight is None else weight).alias("weight"), label)
-            if isinstance(spec.ensemble, Boosting):
-                return estimator.fit_watching(train.select(*columns), validation and validation.select(*columns))
+        columns = (FEATURES, F.lit(1.0 if weight is None else weight).alias("weight"), _label(spec))
+        classify = spec.classes is not None
+        if isinstance(spec.ensemble, Boosting):
+            booster = spec.ensemble.estimator(classify, spec.classes or 2)
+            ensemble = booster.fit_watching(train.select(*columns), validation and validation.select(*columns))
+        else:
             laid_out = in_fixed_layout(train, fold.train.rows, len(spec.inputs))
-            return estimator.setWeightCol("weight").fit(laid_out.select(*columns))
-
-        members = concurrently(examples.sparkSession, *(partial(fit_member, label) for label in _labels(spec)))
+            ensemble = spec.ensemble.estimator(classify).setWeightCol("weight").fit(laid_out.select(*columns))
         task = (spec.name, spec.inputs, spec.outputs, spec.target, spec.horizon)
-        return cls(*task, spec.log_scale, spec.baseline, members)
+        return cls(*task, spec.log_scale, spec.baseline, ensemble)
 
     @staticmethod
     def is_saved(warehouse: Warehouse, name: str) -> bool:
@@ -73,17 +66,15 @@ class TreeModel:
         if not versions:
             raise FileNotFoundError(f"the warehouse at {warehouse.root} has no {name} model")
         card = warehouse.commit_note(versions[-1])["model"]
-        members = [_MODEL_CLASSES[kind].load(f"{versions[-1]}/{place}") for place, kind in enumerate(card["members"])]
-        return cls(**card | {"members": members})
+        return cls(**card | {"ensemble": _MODEL_CLASSES[card["ensemble"]].load(f"{versions[-1]}/{_ENSEMBLE_FOLDER}")})
 
     def save(self, warehouse: Warehouse) -> str:
         """Store the model as the newest ``models/<name>``, with its input list and horizon. Returns the folder."""
 
         def write(folder: str) -> None:
-            for place, member in enumerate(self.members):
-                member.save(f"{folder}/{place}")
+            self.ensemble.save(f"{folder}/{_ENSEMBLE_FOLDER}")
 
-        card = vars(self) | {"members": [type(member).__name__ for member in self.members]}
+        card = vars(self) | {"ensemble": type(self.ensemble).__name__}
         return warehouse.commit(f"models/{self.name}", write, {"model": card})
 
     def score(self, rows: DataFrame, fill_value: float | None = None) -> DataFrame:
@@ -95,52 +86,40 @@ class TreeModel:
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """The examples with the output columns in place of their input vector."""
-        classifies = _classifies(self.members[0])
-        answer = vector_to_array(F.col("probability")) if classifies else F.col("prediction")
-        scored, answers = examples, []
-        for place, member in enumerate(self.members):
-            scored = member.transform(scored).select(*scored.columns, answer.alias(f"_answer_{place}"))
-            answers.append(F.col(f"_answer_{place}"))
-
-        if not classifies:
-            level = answers[0] + _baseline(self)
-            values = [F.sinh(level) if self.log_scale else level]
-        elif len(self.members) > 1:
-            values = [own[1] / sum(answer[1] for answer in answers) for own in answers]
-        elif len(self.outputs) > 1:
-            values = [answers[0][place] for place in range(len(self.outputs))]
+        if _classifies(self.ensemble):
+            by_class = vector_to_array(F.col("probability"))
+            values = [by_class[place] for place in (range(len(self.outputs)) if len(self.outputs) > 1 else [1])]
         else:
-            values = [answers[0][1]]
+            level = F.col("prediction") + _baseline(self)
+            values = [F.sinh(level) if self.log_scale else level]
         outputs = [value.alias(name) for name, value in zip(self.outputs, values, strict=True)]
-        return scored.select(*examples.columns, *outputs).drop(FEATURES)
+        return self.ensemble.transform(examples).select(*examples.columns, *outputs).drop(FEATURES)
 
     def importances(self, spark: SparkSession, folder: str) -> DataFrame:
         """Each input's share of the reduction in training error over all trees, of the model saved in ``folder``."""
-        gains = Counter()
-        for place, member in enumerate(self.members):
-            gains.update(_gains(spark, member, f"{folder}/{place}"))
+        gains = _gains(spark, self.ensemble, f"{folder}/{_ENSEMBLE_FOLDER}")
         shares = {name: gains.get(place, 0) / (sum(gains.values()) or 1) for place, name in enumerate(self.inputs)}
         ranked = sorted(shares.items(), key=lambda pair: (-pair[1], pair[0]))
         rows = [(name, gain, rank) for rank, (name, gain) in enumerate(ranked, start=1)]
         return small_table(spark, rows, "feature string, importance double, rank int")
 
 
-def _classifies(member: Model) -> bool:
-    return member.classifies if isinstance(member, BoostedTrees) else member.hasParam("probabilityCol")
+def _classifies(ensemble: Model) -> bool:
+    return ensemble.classifies if isinstance(ensemble, BoostedTrees) else ensemble.hasParam("probabilityCol")
 
 
-def _gains(spark: SparkSession, member: Model, folder: str) -> dict[int, float]:
+def _gains(spark: SparkSession, ensemble: Model, folder: str) -> dict[int, float]:
     """By how much the splits on each input reduce the training error.
 
     A forest's split reduces it by its gain times the weight of its rows. MLlib's own figure scales every tree to the
     same total first, so a tree that corrects little would count as much as any other.
     """
-    if isinstance(member, BoostedTrees):
-        return dict(enumerate(member.gains))
+    if isinstance(ensemble, BoostedTrees):
+        return dict(enumerate(ensemble.gains))
     splits = spark.read.parquet(f"{folder}/data").select("nodeData.*").where("leftChild >= 0")
     # A classifier's statistics are the weights of its classes; a regressor's begin with the total weight.
     of_classes = "aggregate(impurityStats, 0D, (total, part) -> total + part)"
-    weight = of_classes if _classifies(member) else "impurityStats[0]"
+    weight = of_classes if _classifies(ensemble) else "impurityStats[0]"
     return dict(splits.groupBy("split.featureIndex").agg(F.expr(f"sum(gain * {weight})")).collect())
 
 
@@ -152,11 +131,9 @@ def _baseline(task: ModelSpec | TreeModel) -> Column:
     return F.asinh(value) if task.log_scale else value
 
 
-def _labels(spec: ModelSpec) -> list[Column]:
-    """What each member learns."""
+def _label(spec: ModelSpec) -> Column:
+    """What the trees learn."""
     target = F.col(spec.target)
     if spec.classes is None:
-        return [((F.asinh(target) if spec.log_scale else target) - _baseline(spec)).alias("label")]
-    if isinstance(spec.ensemble, Boosting) and spec.classes > 2:
-        return [class_label(target == number, 2) for number in range(spec.classes)]
-    return [class_label(target, spec.classes)]
+        return ((F.asinh(target) if spec.log_scale else target) - _baseline(spec)).alias("label")
+    return class_label(target, spec.classes)

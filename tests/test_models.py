@@ -88,26 +88,26 @@ def test_scoring_uses_the_saved_model_on_the_chosen_day(spark, market, model, ou
     assert_rows(on_sunday.select(*SESSION_KEY, "predicted_return"), scores(model, friday))
 
 
-def test_boosting_learns_three_classes_with_one_member_each(outcomes, warehouse):
+def test_boosting_learns_three_classes_with_shared_trees(outcomes, warehouse):
     fit(SIGNAL_MODEL.boosted(trees=3, learning_rate=0.5), outcomes).save(warehouse)
     boosted = TreeModel.load(warehouse, SIGNAL_MODEL.name)
     held_out = boosted.score(outcomes.where("trading_date >= '2025-01-01'").dropna()).toArrow().to_pandas()
     chances = held_out[list(boosted.outputs)].to_numpy()
-    assert len(boosted.members) == 3 and np.allclose(chances.sum(axis=1), 1)
+    assert [len(tree.values) for tree in boosted.ensemble.trees] == [3, 3, 3] and np.allclose(chances.sum(axis=1), 1)
     assert (chances.argmax(axis=1) == held_out.target_label).mean() > 0.5
 
 
 def test_boosting_stops_when_the_validation_rows_stop_improving(outcomes):
     spec = replace(RETURN_MODEL, splits=(0.7, 0.85)).boosted(trees=200, learning_rate=0.9)
-    assert 1 <= len(fit(spec, outcomes).members[0].trees) < 20
+    assert 1 <= len(fit(spec, outcomes).ensemble.trees) < 20
 
 
 def test_boosting_gets_past_trees_that_do_not_help_and_ends_at_the_best(outcomes):
     spec = replace(RETURN_MODEL, splits=(0.7, 0.85)).boosted(trees=16, depth=1, learning_rate=0.5, sampling=0.03)
     with examples_for(spec, outcomes) as examples:
         fold = Calendar.of(examples).split(*spec.splits)
-        stopped = TreeModel.fit(spec, examples, fold).members[0]
-        whole = TreeModel.fit(replace(spec, ensemble=replace(spec.ensemble, patience=None)), examples, fold).members[0]
+        stopped = TreeModel.fit(spec, examples, fold).ensemble
+        whole = TreeModel.fit(replace(spec, ensemble=replace(spec.ensemble, patience=None)), examples, fold).ensemble
     kept, unstopped = ([loss for _, loss in member.losses[1 : len(member.trees) + 1]] for member in (stopped, whole))
     assert kept == pytest.approx(unstopped[: np.argmin(unstopped) + 1], rel=1e-9)
     assert (np.diff(kept) > 0).any()
