@@ -15,7 +15,7 @@ from candlemill.functions.csv_text import header_names, lower_names
 from candlemill.functions.formulas import named
 from candlemill.operators.frames import union_all
 from candlemill.schemas import Schema, ddl
-from candlemill.sources.file_scans import file_digests, place_in_file, scan_in_blocks
+from candlemill.sources.file_scans import file_digests, place_in_file, record_pieces, scan_in_blocks
 from candlemill.sources.files import Files
 from candlemill.sources.literals import small_table
 from candlemill.sources.scratch import materialize
@@ -34,7 +34,7 @@ NUMBERS_PER_FILE = 10**12
 MAX_FILES_PER_SCAN = 50_000
 
 _LINES = "line_seq bigint, file_name string, header string, line string"
-_PATH_OF_URI = "url_decode(replace({}, '+', '%2B')) AS path"
+_PATH_OF_URI = "url_decode(replace(uri, '+', '%2B'))"
 
 
 class _File(NamedTuple):
@@ -88,16 +88,16 @@ def read_upload_folder(spark: SparkSession, root: str, whole_file_bytes: int = W
     """The files ``<root>/<layer>/<table_name>/*.csv`` as pieces: a header and records from ``first_row`` on.
 
     ``file_id`` stands for a path and its checksum, so new content under an old name is a new file. The checksum is
-    the MD5 of the file's bytes. A small file is one piece; a large one is never held whole by any task.
+    the MD5 of the file's bytes. A small file is one piece; a large one is never copied, or held whole by any task.
     """
     pattern = f"{root}/*/*/*.csv"
     files = spark.read.format("binaryFile").load(pattern)
     is_small = F.col("length") <= whole_file_bytes
     pieces = as_single_pieces(files.where(is_small).selectExpr("path", "string(content) AS content"))
     if not files.where(~is_small).isEmpty():
-        records = _stored_records(spark.read.text(pattern).where(F.col("_metadata.file_size") > whole_file_bytes))
-        digests = file_digests(spark, pattern, whole_file_bytes).selectExpr(_PATH_OF_URI.format("uri"), "file_checksum")
-        pieces = pieces.unionByName(_pieces(records).join(materialize(digests), "path"))
+        digests = materialize(file_digests(spark, pattern, whole_file_bytes))
+        large = record_pieces(spark, pattern, LINES_PER_PIECE, whole_file_bytes).join(digests, "uri", "left")
+        pieces = pieces.unionByName(large.withColumn("path", F.expr(_PATH_OF_URI)).drop("uri"))
     return pieces.withColumn("parts", F.split("path", "/")).selectExpr(
         "xxhash64(slice(parts, -3, 3), file_checksum) AS file_id",
         "element_at(parts, -3) AS layer",
@@ -170,37 +170,3 @@ def _scan_lines(spark: SparkSession, files: Sequence[_File]) -> DataFrame:
     lines = scan_in_blocks(spark, read).join(small_table(spark, described, schema), "uri", "left")
     records = lines.where("place > header_place AND line != ''")
     return records.selectExpr(f"number * {NUMBERS_PER_FILE} + place AS line_seq", "file_name", "header", "line")
-
-
-def _placed_lines(text: DataFrame) -> DataFrame:
-    """The lines that are not empty. Their ids depend on how the scan is cut into tasks, so store them before use."""
-    return text.where("value != ''").selectExpr(
-        _PATH_OF_URI.format("_metadata.file_path"),
-        "_metadata.file_block_start AS block_start",
-        "monotonically_increasing_id() AS scan_id",
-        "value AS line",
-    )
-
-
-def _headers(lines: DataFrame) -> DataFrame:
-    return lines.where("block_start = 0").groupBy("path").agg(F.min_by("line", "scan_id").alias("header"))
-
-
-def _stored_records(text: DataFrame) -> DataFrame:
-    lines = materialize(_placed_lines(text))
-    return _records(lines).join(materialize(_headers(lines)), "path")
-
-
-def _records(lines: DataFrame) -> DataFrame:
-    """Stored lines without the headers, with their number in the file from 0."""
-    blocks = lines.groupBy("path", "block_start").agg(*named({"first_id": "min(scan_id)", "size": "count(*)"}))
-    # There is one row per input split here, no more than Spark itself lists to plan the scan.
-    before = F.expr("sum(size) OVER (PARTITION BY path ORDER BY block_start) - size")
-    placed = lines.join(materialize(blocks.withColumn("before", before)), ["path", "block_start"])
-    return placed.withColumn("row_index", F.expr("before + scan_id - first_id - 1")).where("row_index >= 0")
-
-
-def _pieces(records: DataFrame) -> DataFrame:
-    first_row = F.expr(f"row_index - row_index % {LINES_PER_PIECE} AS first_row")
-    content = F.expr(r"concat_ws('\n', header, sort_array(collect_list(struct(row_index, line))).line) AS content")
-    return records.groupBy("path", "header", first_row).agg(content).drop("header")

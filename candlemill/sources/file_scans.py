@@ -1,9 +1,9 @@
-"""Scans of text files whose tasks are cut in a known way, and the checksums of files of any size."""
+"""Scans of text files whose tasks are cut in a known way, and the pieces and checksums of files of any size."""
 
 import codecs
 import hashlib
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import batched, chain, islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.session import handed_to, sibling_session
+from candlemill.sources.scratch import materialize
 
 # A block size that no file reaches.
 _WHOLE_FILE = "16t"
@@ -37,7 +38,43 @@ def place_in_file() -> Column:
 
     A line takes more than a byte, so the places rise through the file. They are the same whenever it is read.
     """
-    return F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND(2**33 - 1) + 1
+    return F.col("_metadata.file_block_start") + _number_in_task() + 1
+
+
+def _number_in_task() -> Column:
+    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+
+
+def record_pieces(spark: SparkSession, paths: str | list[str], size: int, larger_than: int = 0) -> DataFrame:
+    """The text files of over that many bytes as ``uri``, ``first_row`` and ``content``: a header and some records.
+
+    Empty lines are left out, and the first other line is the header. A first pass counts the lines of each block. Each
+    task then packs the records of its own block, ``size`` at a time, so no line is stored or shuffled by itself.
+    """
+
+    def read(reader: DataFrameReader) -> DataFrame:
+        text = reader.text(paths).where(F.col("_metadata.file_size") > larger_than).where("value != ''")
+        return text.selectExpr("_metadata.file_path AS uri", "_metadata.file_block_start AS block", "value AS line")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is None:
+            return
+        origin = {name: first[name][0].as_py() for name in ("uri", "block")}
+        own = chain.from_iterable(batch["line"].to_numpy(zero_copy_only=False) for batch in chain([first], batches))
+        for number, records in enumerate(batched(islice(own, int(origin["block"] == 0), None), size)):
+            yield pa.RecordBatch.from_pylist([origin | {"skipped": number * size, "records": b"\n".join(records)}])
+
+    lines = scan_in_blocks(spark, read)
+    counted = lines.groupBy("uri", "block").agg(F.count("*").alias("lines"))
+    # There is one row per block here, no more than Spark itself lists to plan the scan.
+    before = F.expr("greatest(sum(lines) OVER (PARTITION BY uri ORDER BY block) - lines - 1, 0) AS before")
+    headers = lines.where("block = 0").withColumn("number", _number_in_task()).where("number = 0")
+    blocks = materialize(counted.select("uri", "block", before).join(headers.select("uri", "line"), "uri"))
+    as_bytes = lines.withColumn("line", F.col("line").cast("binary"))
+    packed = as_bytes.mapInArrow(pack, "uri string, block bigint, skipped bigint, records binary")
+    return packed.join(blocks, ["uri", "block"], "left").selectExpr(
+        "uri", "before + skipped AS first_row", r"concat_ws('\n', line, string(records)) AS content"
+    )
 
 
 def file_digests(spark: SparkSession, paths: str | list[str], larger_than: int = 0) -> DataFrame:

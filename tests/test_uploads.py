@@ -116,7 +116,8 @@ def test_a_large_file_is_read_in_pieces_that_give_the_same_lines(spark, data):
     data.write("files/mart/desk report/big [1].csv", "\r\n".join(["\ufeffSymbol,Note", *records]))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 65_536}):
         whole, pieces = (read_upload_folder(spark, f"{data.path}/files", limit) for limit in (1 << 20, 100))
-    assert (whole.count(), pieces.count(), len(set(column(pieces, "file_id")))) == (1, 3, 1)
+    # The file spans seven blocks, and each is one piece.
+    assert (whole.count(), pieces.count(), len(set(column(pieces, "file_id")))) == (1, 7, 1)
     whole, pieces = map(file_lines, (whole, pieces))
     assert pieces.orderBy("row_index").collect() == whole.orderBy("row_index").collect()
 
