@@ -5,9 +5,11 @@ from threading import get_ident
 
 import pytest
 
-from candlemill.models.specs import RETURN_MODEL, Forest
+from candlemill.models.logistic import LogisticModel
+from candlemill.models.specs import RETURN_MODEL, RISK_MODEL, Forest
 from candlemill.models.trees import TreeModel
 from candlemill.plans import validation
+from candlemill.plans.risk_training import train_risk_model
 from tests.samples import trending_market
 from tests.support import DataFolder, assert_rows
 
@@ -44,3 +46,15 @@ def test_folds_that_fill_the_cluster_are_fitted_in_turn(spark, market, monkeypat
     threads = before_each_fit(monkeypatch, get_ident)
     assert_rows(validation.return_sliding_validation(spark, market, **options), side_by_side)
     assert len(threads) == 2 and len(set(threads)) == 1
+
+
+def test_the_risk_models_read_their_stored_rows_in_turn_without_a_cache(spark, market, monkeypatch):
+    def look() -> tuple[int, set[int]]:
+        return get_ident(), set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    fill_the_cluster(monkeypatch)
+    _, cached_before = look()
+    trees, baseline = before_each_fit(monkeypatch, look), before_each_fit(monkeypatch, look, LogisticModel)
+    assert not train_risk_model(spark, market, spec=replace(RISK_MODEL, ensemble=FEW_TREES)).isEmpty()
+    threads, caches = zip(*trees, *baseline)
+    assert threads[0] == threads[1] and set.union(*caches) <= cached_before
