@@ -1,12 +1,14 @@
 """What the jobs keep on disk while they run, and that saving space changes no result."""
 
+from contextlib import suppress
 from dataclasses import replace
+from pathlib import Path
 from threading import get_ident
 
 import pytest
 
 from candlemill.models.logistic import LogisticModel
-from candlemill.models.specs import RETURN_MODEL, RISK_MODEL, Forest
+from candlemill.models.specs import RETURN_MODEL, RISK_MODEL, SIGNAL_MODEL, Forest
 from candlemill.models.trees import TreeModel
 from candlemill.plans import validation
 from candlemill.plans.risk_training import train_risk_model
@@ -33,6 +35,20 @@ def before_each_fit(monkeypatch, look, model=TreeModel) -> list:
     return seen
 
 
+def shuffle_files(spark) -> dict[str, int]:
+    """The size of each shuffle file of the local session."""
+    sizes = {}
+    for folder in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString():
+        for file in Path(folder).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[file.name] = file.stat().st_size
+    return sizes
+
+
+def shuffle_bytes_since(spark, earlier: dict[str, int]) -> int:
+    return sum(size for name, size in shuffle_files(spark).items() if name not in earlier)
+
+
 def fill_the_cluster(monkeypatch) -> None:
     """Let any fit count as large, in the partitions of a small one."""
     monkeypatch.setattr("candlemill.models.examples.VALUES_PER_PARTITION", 1)
@@ -58,3 +74,12 @@ def test_the_risk_models_read_their_stored_rows_in_turn_without_a_cache(spark, m
     assert not train_risk_model(spark, market, spec=replace(RISK_MODEL, ensemble=FEW_TREES)).isEmpty()
     threads, caches = zip(*trees, *baseline)
     assert threads[0] == threads[1] and set.union(*caches) <= cached_before
+
+
+def test_a_fold_frees_its_shuffled_rows_before_the_next_starts(spark, market, monkeypatch):
+    fill_the_cluster(monkeypatch)
+    earlier = shuffle_files(spark)
+    held = before_each_fit(monkeypatch, lambda: shuffle_bytes_since(spark, earlier))
+    validation.signal_walk_forward(spark, market, spec=replace(SIGNAL_MODEL, ensemble=FEW_TREES))
+    # The training rows of the smallest fold take over 500,000 bytes.
+    assert len(held) == 4 and max(held) - held[0] < 300_000
