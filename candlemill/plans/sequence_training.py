@@ -9,7 +9,7 @@ from candlemill.models.specs import SEQUENCE_RETURN_MODEL, SEQUENCE_SIGNAL_MODEL
 from candlemill.models.trees import TreeModel
 from candlemill.operators.class_metrics import sweep_gate
 from candlemill.operators.forecasts import settled_return_forecasts
-from candlemill.operators.sequences import with_windows
+from candlemill.operators.sequences import STEP_INPUTS, with_windows
 from candlemill.operators.signal_tables import with_signals
 from candlemill.operators.splits import Calendar
 from candlemill.plans.market_data import MarketData
@@ -27,9 +27,9 @@ def train_sequence_signal_model(
     """Learn signals from windows, tune the confidence gate on the validation year and score the test period."""
     market = MarketData(spark, data_dir, warehouse_dir)
     warehouse = market.warehouse
-    windows = _windows(market, spec)
+    steps, windows = _steps_and_windows(market, spec)
     fold = Calendar.of(windows).split(*spec.splits)
-    model = TreeModel.fit(spec, windows, fold)
+    model = TreeModel.fit(spec, windows, fold, steps=steps)
     validation, test = model.predict(fold.validation.of(windows)), model.predict(fold.test.of(windows))
     gates, scores = concurrently(
         spark,
@@ -55,19 +55,20 @@ def train_sequence_return_model(
 ) -> DataFrame:
     """Learn the five-session return from windows, publish its errors and return the test forecasts."""
     market = MarketData(spark, data_dir, warehouse_dir)
-    windows = _windows(market, spec)
+    steps, windows = _steps_and_windows(market, spec)
     fold = Calendar.of(windows).split(*spec.splits)
-    model = TreeModel.fit(spec, windows, fold)
+    model = TreeModel.fit(spec, windows, fold, steps=steps)
     scores = save_and_test(model, model.predict(fold.test.of(windows)), market.warehouse)
     settled = settled_return_forecasts(scores)
     ReturnMarts(settled, market.warehouse, spec.name).summary()
     return settled.select(*SESSION_KEY, "actual_return", "predicted_return", "prediction_error")
 
 
-def _windows(market: MarketData, spec: ModelSpec) -> DataFrame:
+def _steps_and_windows(market: MarketData, spec: ModelSpec) -> tuple[DataFrame, DataFrame]:
     """Windows are thirty times the size of the stored steps, so they are built anew for each use and not cached."""
     steps = scaled_steps(market, spec.horizon, scaling_table=f"models/{spec.name}_scaling")
-    return as_examples(spec, with_windows(steps), F.flatten("inputs"), STEP_OUTCOME)
+    windows = as_examples(spec, with_windows(steps), F.flatten("inputs"), STEP_OUTCOME)
+    return as_examples(spec, steps, F.array(*STEP_INPUTS).cast("array<float>"), ()), windows
 
 
 JOBS = (train_sequence_signal_model, train_sequence_return_model)
