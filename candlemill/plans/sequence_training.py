@@ -19,6 +19,7 @@ from candlemill.plans.training import save_and_test
 from candlemill.plans.training_sets import STEP_OUTCOME, scaled_steps
 from candlemill.schemas import PROBABILITY_COLUMNS, SESSION_KEY
 from candlemill.session import concurrently
+from candlemill.sources.scratch import materialize
 
 
 def train_sequence_signal_model(
@@ -65,10 +66,15 @@ def train_sequence_return_model(
 
 
 def _steps_and_windows(market: MarketData, spec: ModelSpec) -> tuple[DataFrame, DataFrame]:
-    """Windows are thirty times the size of the stored steps, so they are built anew for each use and not cached."""
-    steps = scaled_steps(market, spec.horizon, scaling_table=f"models/{spec.name}_scaling")
+    """Windows are thirty times the size of the stored steps, so they are built anew for each use and not cached.
+
+    The steps are stored by symbol, in the precision of a window, so that building one takes no shuffle.
+    """
+    scaled = scaled_steps(market, spec.horizon, scaling_table=f"models/{spec.name}_scaling")
+    narrowed = scaled.withColumns({name: F.col(name).cast("float") for name in STEP_INPUTS})
+    steps = materialize(narrowed, buckets=market.buckets)
     windows = as_examples(spec, with_windows(steps), F.flatten("inputs"), STEP_OUTCOME)
-    return as_examples(spec, steps, F.array(*STEP_INPUTS).cast("array<float>"), ()), windows
+    return as_examples(spec, steps, STEP_INPUTS, ()), windows
 
 
 JOBS = (train_sequence_signal_model, train_sequence_return_model)

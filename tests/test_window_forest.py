@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from candlemill.models import trees, window_forest
 from candlemill.models.examples import as_examples
-from candlemill.models.specs import Forest, ModelSpec
+from candlemill.models.specs import SEQUENCE_SIGNAL_MODEL, Forest, ModelSpec
 from candlemill.models.trees import TreeModel
 from candlemill.operators.sequences import with_windows
 from candlemill.operators.splits import Calendar, Fold
+from candlemill.plans.sequence_training import train_sequence_signal_model
+from candlemill.plans.training_sets import sequence_windows
 from candlemill.sources.literals import small_table
-from tests.samples import weekdays
-from tests.support import assert_rows
+from tests.samples import trending_market, weekdays
+from tests.support import assert_rows, plan_of
 
 INPUTS = tuple(f"{name}_{age}" for age in (2, 1, 0) for name in "ab")
 REGRESSOR = ModelSpec("level", INPUTS, "level", ("answer",), splits=(0.8,), ensemble=Forest(3, 3, min_leaf_rows=20))
@@ -79,3 +81,20 @@ def test_neither_test_rows_nor_tasks_nor_saving_change_an_answer(steps, warehous
     test = fold.test.of(windows)
     assert_rows(TreeModel.load(warehouse, "level").predict(test), model.predict(test).collect(), tolerance=0)
     assert model.predict(test).corr("answer", "level") > 0.6
+
+
+def test_the_signal_job_scores_every_test_window_without_shuffling_one(spark, data, monkeypatch):
+    market, plans, predict = trending_market(data).path, [], TreeModel.predict
+
+    def watched(model: TreeModel, windows: DataFrame) -> DataFrame:
+        plans.append(plan_of(windows))
+        return predict(model, windows)
+
+    monkeypatch.setattr(TreeModel, "predict", watched)
+    signals = train_sequence_signal_model(spark, market, spec=replace(SEQUENCE_SIGNAL_MODEL, ensemble=Forest(4, 3)))
+    assert len(plans) == 2 and not any("Exchange" in plan for plan in plans)
+    expected = sequence_windows(spark, market).where("split = 'test'").select("symbol", "trading_date", "target_label")
+    assert_rows(signals.select(*expected.columns), expected.collect())
+    rows = signals.toArrow().to_pandas()
+    assert np.allclose(rows[list(SEQUENCE_SIGNAL_MODEL.outputs)].sum(axis=1), 1)
+    assert (rows.predicted_label == rows.target_label).groupby(rows.target_label).mean().mean() > 0.4
