@@ -4,11 +4,12 @@ from contextlib import suppress
 from dataclasses import replace
 from pathlib import Path
 from threading import get_ident
+from time import sleep
 
 import pytest
 
 from candlemill.models.logistic import LogisticModel
-from candlemill.models.specs import RETURN_MODEL, RISK_MODEL, SIGNAL_MODEL, Forest
+from candlemill.models.specs import PRICE_MODEL, RETURN_MODEL, RISK_MODEL, SIGNAL_MODEL, Forest
 from candlemill.models.trees import TreeModel
 from candlemill.plans import validation
 from candlemill.plans.risk_training import train_risk_model
@@ -83,3 +84,18 @@ def test_a_fold_frees_its_shuffled_rows_before_the_next_starts(spark, market, mo
     validation.signal_walk_forward(spark, market, spec=replace(SIGNAL_MODEL, ensemble=FEW_TREES))
     # The training rows of the smallest fold take over 500,000 bytes.
     assert len(held) == 4 and max(held) - held[0] < 300_000
+
+
+def test_the_split_statistics_of_finished_folds_do_not_pile_up(spark, market, monkeypatch):
+    def look() -> dict[str, int]:
+        # Spark removes the files in the background.
+        for _ in range(100):
+            if not seen or not shuffle_bytes_since(spark, seen[0]):
+                break
+            sleep(0.1)
+        return shuffle_files(spark)
+
+    fill_the_cluster(monkeypatch)
+    seen = before_each_fit(monkeypatch, look)
+    validation.price_walk_forward(spark, market, spec=replace(PRICE_MODEL, ensemble=FEW_TREES))
+    assert len(seen) == 4 and all(later.keys() <= seen[0].keys() for later in seen)
