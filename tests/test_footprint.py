@@ -12,9 +12,11 @@ from candlemill.models.logistic import LogisticModel
 from candlemill.models.specs import PRICE_MODEL, RETURN_MODEL, RISK_MODEL, SIGNAL_MODEL, Forest
 from candlemill.models.trees import TreeModel
 from candlemill.plans import validation
+from candlemill.plans.features import build_feature_table
+from candlemill.plans.market_data import FEATURES_TABLE
 from candlemill.plans.risk_training import train_risk_model
-from tests.samples import trending_market
-from tests.support import DataFolder, assert_rows
+from tests.samples import flat_bars, numbered, trending_market
+from tests.support import DataFolder, assert_rows, settings
 
 FEW_TREES = Forest(trees=2, depth=2)
 
@@ -99,3 +101,16 @@ def test_the_split_statistics_of_finished_folds_do_not_pile_up(spark, market, mo
     seen = before_each_fit(monkeypatch, look)
     validation.price_walk_forward(spark, market, spec=replace(PRICE_MODEL, ensemble=FEW_TREES))
     assert len(seen) == 4 and all(later.keys() <= seen[0].keys() for later in seen)
+
+
+def test_the_feature_table_gets_more_buckets_as_it_grows(spark, data, warehouse, monkeypatch):
+    data.add("trusted_bars", numbered([bar for number in range(40) for bar in flat_bars(f"S{number}", [1, 2, 3] * 5)]))
+    data.add("company_listings", [(0, "S1", None, None, "Banks", None)])
+    with settings(spark, {"spark.sql.shuffle.partitions": 2}):
+        in_two = build_feature_table(spark, data.path)
+        monkeypatch.setattr("candlemill.sources.buckets.MAX_BUCKET_ROWS", 100)
+        in_six = build_feature_table(spark, data.path, warehouse.root)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+    assert (len(in_two.inputFiles()), len(in_six.inputFiles())) == (2, 6)
+    assert warehouse.last_note(FEATURES_TABLE)["buckets"][0] == 6
+    assert_rows(in_six, in_two.collect(), tolerance=0)
