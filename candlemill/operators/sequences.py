@@ -61,7 +61,7 @@ class RobustScaling:
 
     @classmethod
     def fit(cls, train: DataFrame, inputs: Sequence[str] = STEP_INPUTS) -> "RobustScaling":
-        """Exact quartiles of the training rows, which should be a stored table. Empty if there are none."""
+        """Exact quartiles of the training rows, which should be stored or cached. Empty if there are none."""
         cells = train.unpivot([], list(inputs), "input", "value")
         found = exact_quantiles(cells, "input", "value", QUARTILES)
         return cls({name: (median, (q3 - q1) or 1.0) for name, (q1, median, q3) in sorted(found.items())})

@@ -15,8 +15,10 @@ from candlemill.plans import validation
 from candlemill.plans.features import build_feature_table
 from candlemill.plans.market_data import FEATURES_TABLE
 from candlemill.plans.risk_training import train_risk_model
+from candlemill.plans.training_sets import sequence_windows
+from candlemill.schemas import SESSION_KEY, VALUE_COLUMNS
 from tests.samples import flat_bars, numbered, trending_market
-from tests.support import DataFolder, assert_rows, settings
+from tests.support import DataFolder, assert_rows, plan_of, settings
 
 FEW_TREES = Forest(trees=2, depth=2)
 
@@ -114,3 +116,9 @@ def test_the_feature_table_gets_more_buckets_as_it_grows(spark, data, warehouse,
     assert (len(in_two.inputFiles()), len(in_six.inputFiles())) == (2, 6)
     assert warehouse.last_note(FEATURES_TABLE)["buckets"][0] == 6
     assert_rows(in_six, in_two.collect(), tolerance=0)
+
+
+def test_windows_are_cut_from_stored_sessions_without_a_shuffle(spark, market):
+    windows = sequence_windows(spark, market)
+    assert "Exchange" not in plan_of(windows)
+    assert spark.read.parquet(*windows.inputFiles()).columns == [*SESSION_KEY, *VALUE_COLUMNS]
