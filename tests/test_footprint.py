@@ -11,14 +11,14 @@ import pytest
 from candlemill.models.logistic import LogisticModel
 from candlemill.models.specs import PRICE_MODEL, RETURN_MODEL, RISK_MODEL, SIGNAL_MODEL, Forest
 from candlemill.models.trees import TreeModel
-from candlemill.plans import validation
+from candlemill.plans import training, validation
 from candlemill.plans.features import build_feature_table
 from candlemill.plans.market_data import FEATURES_TABLE
 from candlemill.plans.risk_training import train_risk_model
 from candlemill.plans.training_sets import sequence_windows
 from candlemill.schemas import SESSION_KEY, VALUE_COLUMNS
 from tests.samples import flat_bars, numbered, trending_market
-from tests.support import DataFolder, assert_rows, plan_of, settings
+from tests.support import DataFolder, assert_rows, plan_of, scans_of, settings
 
 FEW_TREES = Forest(trees=2, depth=2)
 
@@ -122,3 +122,15 @@ def test_windows_are_cut_from_stored_sessions_without_a_shuffle(spark, market):
     windows = sequence_windows(spark, market)
     assert "Exchange" not in plan_of(windows)
     assert spark.read.parquet(*windows.inputFiles()).columns == [*SESSION_KEY, *VALUE_COLUMNS]
+
+
+def test_the_market_mean_and_the_labels_share_one_thinning_of_the_bars(spark, market, monkeypatch):
+    scans, label = [], training.with_outperformance
+
+    def watched(outcomes):
+        scans.append(scans_of(label(outcomes), "trusted_bars"))
+        return label(outcomes)
+
+    monkeypatch.setattr(training, "with_outperformance", watched)
+    spec = replace(training.OUTPERFORMANCE_MODEL, ensemble=FEW_TREES)
+    assert not training.train_outperformance_model(spark, market, spec=spec).isEmpty() and scans == [0]
