@@ -73,6 +73,20 @@ def test_neither_test_rows_nor_the_layout_influence_the_fit(spark, model, outcom
     assert_rows(scores(refitted, outcomes), scores(model, outcomes), tolerance=0)
 
 
+def test_a_forest_reads_its_training_rows_once(spark, outcomes):
+    spec, reads = replace(SIGNAL_MODEL, ensemble=SMALL_FOREST.ensemble), spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted_weight(_):
+        reads.add(1)
+        return 1.0
+
+    with examples_for(spec, outcomes) as examples:
+        fold = Calendar.of(examples).split(*spec.splits)
+        TreeModel.fit(spec, examples.withColumn("counted", counted_weight("symbol")), fold, F.col("counted"))
+    assert reads.value == fold.train.rows
+
+
 def test_rows_without_an_input_are_dropped_or_filled(model, outcomes):
     assert model.score(outcomes).count() < model.score(outcomes, fill_value=0.0).count() == outcomes.count()
     with pytest.raises(ValueError, match="ma_50"):
