@@ -5,6 +5,7 @@ import pytest
 
 from candlemill.models import histograms
 from candlemill.models.histograms import Block, Loss, Sapling, Tree, enlarged, tally
+from candlemill.models.specs import OUTPERFORMANCE_MODEL, RETURN_MODEL, RISK_MODEL
 
 INPUTS, BINS = 5, 16
 
@@ -56,3 +57,15 @@ def test_saplings_that_share_their_sums_get_exactly_their_own_histograms(monkeyp
     found = tally(enlarged(blocks), loss, saplings, 0.7, BINS)
     assert found[2:].tolist() == np.concatenate([sums.ravel() for sums in expected]).tolist()
     assert found[:2] == pytest.approx([part.weights @ loss.of(part.labels, part.scores) for part in (train, held_out)])
+
+
+@pytest.mark.parametrize(("spec", "tables"), [(RETURN_MODEL, 2), (OUTPERFORMANCE_MODEL, 1), (RISK_MODEL, 1)])
+def test_a_pass_of_the_learning_curves_does_not_add_the_rows_for_each_tree_apart(monkeypatch, spec, tables):
+    random, settings, added = np.random.default_rng(0), spec.boosting, []
+    monkeypatch.setattr(histograms._JointSums, "add", lambda _, block, *__: added.append(len(block.labels)))
+    bins = random.integers(0, BINS, (len(spec.inputs), 40), np.uint8)
+    block = Block(False, bins, np.zeros(40), np.ones(40), np.zeros(40, np.uint64), np.zeros((1, 40)))
+    inputs = settings.estimator()._sapling(0, len(spec.inputs)).inputs
+    saplings = [Sapling(made_up_tree(random, depth), inputs, 1) for depth in reversed(range(settings.depth))]
+    tally([block], Loss(False, 1, 1.0, 1.0), saplings, settings.sampling, settings.bins)
+    assert added == [40] * tables
