@@ -11,9 +11,10 @@ import pytest
 from candlemill.models.logistic import LogisticModel
 from candlemill.models.specs import PRICE_MODEL, RETURN_MODEL, RISK_MODEL, SIGNAL_MODEL, Forest
 from candlemill.models.trees import TreeModel
+from candlemill.operators.splits import Period
 from candlemill.plans import training, validation
 from candlemill.plans.features import build_feature_table
-from candlemill.plans.market_data import FEATURES_TABLE
+from candlemill.plans.market_data import FEATURES_TABLE, MarketData
 from candlemill.plans.risk_training import train_risk_model
 from candlemill.plans.training_sets import sequence_windows
 from candlemill.schemas import SESSION_KEY, VALUE_COLUMNS
@@ -69,6 +70,30 @@ def test_folds_that_fill_the_cluster_are_fitted_in_turn(spark, market, monkeypat
     assert len(threads) == 2 and len(set(threads)) == 1
 
 
+def test_sliding_folds_keep_no_cache_of_the_examples(spark, market, monkeypatch):
+    def look() -> set[int]:
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    fill_the_cluster(monkeypatch)
+    cached_before, caches = look(), before_each_fit(monkeypatch, look)
+    validation.return_sliding_validation(spark, market, spec=replace(RETURN_MODEL, ensemble=FEW_TREES), test_days=70)
+    assert len(caches) == 2 and set.union(*caches) <= cached_before
+
+
+def test_a_period_has_the_outcomes_of_the_whole_history_even_across_halts(spark, data):
+    closes = [100 + number * 7 % 13 / 3 for number in range(260)]
+    halted, ended = flat_bars("HALT", closes), flat_bars("END", closes[:100])
+    bars = [*flat_bars("ALL", closes), *halted[:70], *halted[130:150], *halted[230:], *ended]
+    data.add("trusted_bars", numbered(bars)).add("company_listings", [(0, "ALL", None, None, "Banks", None)])
+    market = MarketData(spark, data.path)
+    whole, outcomes_in = market.outcomes(with_sector=True, horizon=3), market.outcomes_by_period(True, 3)
+    days = sorted(row.trading_date for row in whole.where("symbol = 'ALL'").collect())
+    assert_rows(outcomes_in(), whole.collect(), tolerance=0)
+    for first, last in ((0, 20), (135, 160), (250, 259)):
+        period = Period(days[first], days[last], 0)
+        assert_rows(outcomes_in(period), period.of(whole).collect(), tolerance=0)
+
+
 def test_the_risk_models_read_their_stored_rows_in_turn_without_a_cache(spark, market, monkeypatch):
     def look() -> tuple[int, set[int]]:
         return get_ident(), set(spark.sparkContext._jsc.getPersistentRDDs())
