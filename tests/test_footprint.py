@@ -115,6 +115,23 @@ def test_a_fold_frees_its_shuffled_rows_before_the_next_starts(spark, market, mo
     assert len(held) == 4 and max(held) - held[0] < 300_000
 
 
+def test_growing_folds_start_without_the_shuffled_bars(spark, market, monkeypatch):
+    def look() -> int:
+        # Spark removes the files in the background.
+        for _ in range(50):
+            if shuffle_bytes_since(spark, earlier) < 100_000:
+                break
+            sleep(0.1)
+        return shuffle_bytes_since(spark, earlier)
+
+    fill_the_cluster(monkeypatch)
+    earlier = shuffle_files(spark)
+    held = before_each_fit(monkeypatch, look)
+    validation.signal_walk_forward(spark, market, spec=replace(SIGNAL_MODEL, ensemble=FEW_TREES))
+    # The shuffled bars take over 200,000 bytes.
+    assert len(held) == 4 and max(held) < 100_000
+
+
 def test_the_split_statistics_of_finished_folds_do_not_pile_up(spark, market, monkeypatch):
     def look() -> dict[str, int]:
         # Spark removes the files in the background.
