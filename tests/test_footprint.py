@@ -7,7 +7,9 @@ from threading import get_ident
 from time import sleep
 
 import pytest
+from pyspark.sql import functions as F
 
+from candlemill.models.examples import FEATURES, examples_for, in_fixed_layout, trainable_examples
 from candlemill.models.logistic import LogisticModel
 from candlemill.models.specs import PRICE_MODEL, RETURN_MODEL, RISK_MODEL, SIGNAL_MODEL, Forest
 from candlemill.models.trees import TreeModel
@@ -147,6 +149,27 @@ def test_the_split_statistics_of_finished_folds_do_not_pile_up(spark, market, mo
     assert len(seen) == 4 and all(later.keys() <= seen[0].keys() for later in seen)
 
 
+@pytest.mark.parametrize("inputs", [SIGNAL_MODEL.inputs, RISK_MODEL.inputs, ("body_ratio", "volume")])
+def test_the_layout_of_a_fit_keeps_every_input_even_if_a_ratio_is_not_that_of_its_formula(spark, market, inputs):
+    altered = F.expr("if(day(trading_date) = 3, 7, price_vs_ma20)")
+    outcomes = MarketData(spark, market).outcomes(with_sector=True).withColumns({"ma5_vs_ma20": altered})
+    examples = trainable_examples(replace(SIGNAL_MODEL, inputs=inputs), outcomes.where("symbol < 'T02'"))
+    plain = examples.repartition(8, *SESSION_KEY).sortWithinPartitions(*SESSION_KEY).select(FEATURES, "target_label")
+    assert in_fixed_layout(examples, 1, inputs, F.col("target_label")).collect() == plain.collect() != []
+
+
+def test_a_forest_does_not_shuffle_the_ratios_of_its_inputs(spark, market):
+    def shuffled(rows) -> int:
+        earlier = shuffle_files(spark)
+        rows.collect()
+        return shuffle_bytes_since(spark, earlier)
+
+    with examples_for(SIGNAL_MODEL, MarketData(spark, market).outcomes(), ()) as examples:
+        whole = examples.select(*SESSION_KEY, FEATURES).repartition(8, *SESSION_KEY)
+        laid_out = in_fixed_layout(examples, examples.count(), SIGNAL_MODEL.inputs)
+        assert 0 < shuffled(laid_out) < 0.8 * shuffled(whole)
+
+
 def test_the_feature_table_gets_more_buckets_as_it_grows(spark, data, warehouse, monkeypatch):
     data.add("trusted_bars", numbered([bar for number in range(40) for bar in flat_bars(f"S{number}", [1, 2, 3] * 5)]))
     data.add("company_listings", [(0, "S1", None, None, "Banks", None)])
